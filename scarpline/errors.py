@@ -1,0 +1,5 @@
+"""Errors that the user of a job can act on."""
+
+
+class InputError(ValueError):
+    """An input is missing, empty or lacks a required column."""

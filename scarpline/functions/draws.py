@@ -1,0 +1,39 @@
+"""Repeatable random draws.
+
+A draw is a hash of a seed, a purpose and the row's key. Unlike ``rand``, it does not depend on
+partitioning or row order, so a retried task and a rerun both draw the same values. Draws for
+different purposes are independent.
+"""
+
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MANTISSA_BITS = 53
+
+# Cumulative probabilities of a Poisson variable with mean 1, until they reach 1 within 1e-10.
+_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+
+
+def random_bits(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A random 64-bit integer; sorting by it shuffles the rows."""
+    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *key)
+
+
+def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A double that is uniform on [0, 1)."""
+    bits = F.shiftrightunsigned(random_bits(seed, purpose, *key), 64 - _MANTISSA_BITS)
+    return bits / float(2**_MANTISSA_BITS)
+
+
+def random_index(size: int, seed: int, purpose: str, *key: Column | str) -> Column:
+    """An integer that is uniform on 0 to ``size`` - 1."""
+    return F.pmod(random_bits(seed, purpose, *key), F.lit(size))
+
+
+def bootstrap_count(seed: int, purpose: str, *key: Column | str) -> Column:
+    """How often a bootstrap sample holds the row; 0 for about 37% of the rows."""
+    draw = uniform(seed, purpose, *key)
+    return F.size(F.filter(F.lit(list(_POISSON_STEPS)), lambda step: step <= draw))

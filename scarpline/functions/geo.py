@@ -1,0 +1,70 @@
+"""Plane geometry on degrees of latitude and longitude."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scarpline import study
+
+PIXEL = ("pixel_row", "pixel_col")
+MAP_CELL = ("map_row", "map_col")
+
+
+@dataclass(frozen=True)
+class Box:
+    """A rectangle of latitudes and longitudes."""
+
+    south: float
+    north: float
+    west: float
+    east: float
+
+    def strictly_contains(self, latitude: Column, longitude: Column) -> Column:
+        """Whether a place lies inside the box and not on its border."""
+        between_parallels = (latitude > self.south) & (latitude < self.north)
+        return between_parallels & (longitude > self.west) & (longitude < self.east)
+
+
+def length(rise: Column, run: Column) -> Column:
+    """The length of a vector in the plane."""
+    return F.sqrt(rise * rise + run * run)
+
+
+def floor_div(number: Column, divisor: int) -> Column:
+    """Integer division towards minus infinity, so negative cells are as wide as the others."""
+    by = F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, by), by)
+
+
+def cell_of(names: tuple[str, str], per_degree: float) -> dict[str, Column]:
+    """Row and column of the grid cell that holds ``latitude`` and ``longitude``, by name."""
+    row, col = names
+    return {
+        row: F.floor(F.col("latitude") * float(per_degree)),
+        col: F.floor(F.col("longitude") * float(per_degree)),
+    }
+
+
+def pixel_of() -> dict[str, Column]:
+    """``pixel_row`` and ``pixel_col`` of ``latitude`` and ``longitude``."""
+    return cell_of(PIXEL, study.PIXELS_PER_DEGREE)
+
+
+def map_cell_of(stride: int) -> dict[str, Column]:
+    """``map_row`` and ``map_col`` of ``latitude`` and ``longitude``."""
+    return cell_of(MAP_CELL, study.PIXELS_PER_DEGREE / stride)
+
+
+def map_cell_centre(stride: int) -> dict[str, Column]:
+    """``latitude`` and ``longitude`` of the middle of a map cell."""
+    return {
+        coordinate: (F.col(index) * stride + stride / 2) / study.PIXELS_PER_DEGREE
+        for coordinate, index in zip(("latitude", "longitude"), MAP_CELL)
+    }
+
+
+def is_centre_pixel(stride: int) -> Column:
+    """Whether a pixel is the one that stands for its map cell."""
+    in_row, in_col = (F.pmod(index, F.lit(stride)) == stride // 2 for index in PIXEL)
+    return in_row & in_col

@@ -1,0 +1,25 @@
+"""Raw rainfall readings.
+
+A reading is masked (null or NaN: nothing was measured), a fill value (negative or absurdly
+large: counted as a dry day) or a depth in millimetres.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_LARGEST_READING = 1e10
+
+
+def unmasked(reading: Column) -> Column:
+    """The reading, with NaN turned into null."""
+    return F.when(~F.isnan(reading), reading)
+
+
+def is_fill_value(reading: Column) -> Column:
+    """Whether the reading is a fill value; null if it is masked."""
+    return ~unmasked(reading).between(0.0, _LARGEST_READING)
+
+
+def clean_rain(reading: Column) -> Column:
+    """The depth in millimetres: null where masked, 0 for a fill value."""
+    return F.when(is_fill_value(reading), 0.0).otherwise(unmasked(reading))

@@ -1,0 +1,67 @@
+"""From probabilities to decisions, risk classes and colours."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scarpline import study
+
+
+def predicted_label(probability: Column) -> Column:
+    """1 above the decision threshold, else 0; null stays null."""
+    return (probability > study.DECISION_THRESHOLD).cast("int")
+
+
+def clip_unit(value: Column) -> Column:
+    """Clip to [0, 1]. Unlike with ``greatest`` and ``least``, null stays null."""
+    return F.when(value < 0.0, 0.0).when(value > 1.0, 1.0).otherwise(value)
+
+
+def masked_probability(
+    probability: Column, slope: Column, elevation: Column, zoning: study.Zoning
+) -> Column:
+    """0 on flat land, null on high-alpine land even if it is flat, clipped elsewhere."""
+    rated = F.when(slope < zoning.min_slope, 0.0).otherwise(clip_unit(probability))
+    if zoning.max_elevation is None:
+        return rated
+    return F.when(elevation > zoning.max_elevation, None).otherwise(rated)
+
+
+def risk_class(probability: Column, edges: Sequence[float]) -> Column:
+    """The name of a probability's class. An edge belongs to the class above it."""
+    *lower, highest = study.RISK_COLOURS
+    name = F.when(probability.isNull(), study.MASKED_CLASS)
+    for edge, below in zip(edges, lower, strict=True):
+        name = name.when(probability < edge, below)
+    return name.otherwise(highest)
+
+
+def shaded_colour(class_name: Column, shade: Column) -> dict[str, Column]:
+    """``red``, ``green`` and ``blue`` (0 to 255) of a class colour laid over the relief.
+
+    Unshaded ground is white, and the masked class is transparent.
+    """
+    grey = F.coalesce(shade, F.lit(1.0)) * 255.0
+    classes = F.lit(list(study.RISK_COLOURS))
+    colours = [bytes.fromhex(code.removeprefix("#")) for code in study.RISK_COLOURS.values()]
+    channels = {}
+    for channel, levels in zip(("red", "green", "blue"), zip(*colours)):
+        level = F.try_element_at(F.map_from_arrays(classes, F.lit(list(levels))), class_name)
+        blended = level * study.RISK_OPACITY + grey * (1.0 - study.RISK_OPACITY)
+        channels[channel] = F.coalesce(blended, grey)
+    return channels
+
+
+def scenario_list(scenarios: Sequence[study.Scenario]) -> Column:
+    """The scenarios as an array of (``scenario``, ``rainfall``, ``rainfall_3d_cum``)."""
+    return F.array(
+        *(
+            F.struct(
+                F.lit(scenario.name).alias("scenario"),
+                F.lit(float(scenario.rainfall)).alias("rainfall"),
+                F.lit(float(scenario.rainfall_3d_cum)).alias("rainfall_3d_cum"),
+            )
+            for scenario in scenarios
+        )
+    )

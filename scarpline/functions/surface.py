@@ -1,0 +1,54 @@
+"""Terrain and vegetation measures of a single pixel.
+
+A gradient is a pair: metres of rise per metre eastward, and per metre northward.
+"""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scarpline.functions.geo import length
+
+# Least slope tangent in the wetness index, which would be infinite on level ground.
+_LEAST_TANGENT = 0.001
+
+# Linear scaling from stored satellite readings to surface reflectance.
+_REFLECTANCE_SCALE = 0.0000275
+_REFLECTANCE_OFFSET = -0.2
+
+
+def slope(eastward: Column, northward: Column) -> Column:
+    """Steepness in degrees."""
+    return F.degrees(F.atan(length(eastward, northward)))
+
+
+def aspect(eastward: Column, northward: Column) -> Column:
+    """Compass bearing of the way downhill, from 0 up to 360; 0 on level ground."""
+    uphill = F.degrees(F.atan2(eastward, northward))
+    return F.when((eastward == 0) & (northward == 0), 0.0).otherwise((uphill + 180.0) % 360.0)
+
+
+def wetness(flow_accum: Column, slope_degrees: Column) -> Column:
+    """Topographic wetness index, ln(flow / tan(slope)); null unless the flow is positive."""
+    tangent = F.greatest(F.tan(F.radians(slope_degrees)), F.lit(_LEAST_TANGENT))
+    return F.when(slope_degrees.isNotNull() & (flow_accum > 0), F.log(flow_accum / tangent))
+
+
+def illumination(eastward: Column, northward: Column, azimuth: float, altitude: float) -> Column:
+    """Cosine of the angle between the ground's normal and a light placed in degrees."""
+    level = math.cos(math.radians(altitude))
+    to_east = level * math.sin(math.radians(azimuth))
+    to_north = level * math.cos(math.radians(azimuth))
+    facing = math.sin(math.radians(altitude)) - eastward * to_east - northward * to_north
+    return facing / F.sqrt(eastward * eastward + northward * northward + 1.0)
+
+
+def reflectance(reading: Column) -> Column:
+    """Surface reflectance of a stored satellite reading."""
+    return reading * _REFLECTANCE_SCALE + _REFLECTANCE_OFFSET
+
+
+def normalised_difference(first: Column, second: Column) -> Column:
+    """(first - second) / (first + second); null where the sum is 0."""
+    return F.try_divide(first - second, first + second)

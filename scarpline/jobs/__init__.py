@@ -1,0 +1,6 @@
+"""Batch jobs that store their results.
+
+A job takes a session, the folder of input tables and ``out_dir``, the folder for its result
+tables; without one it uses a new folder under ``spark.checkpoint.dir``. It reports through
+``logging`` and returns its main result.
+"""

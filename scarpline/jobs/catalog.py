@@ -1,0 +1,104 @@
+"""Jobs that extend the stored catalog and report on it."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.jobs.reporting import preview
+from scarpline.operators import catalog
+from scarpline.session import checkpoint
+from scarpline.sources.store import StoredTable, Workspace
+from scarpline.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+
+def _stored_catalog(spark: SparkSession, data_dir: str, workspace: Workspace) -> StoredTable:
+    """The workspace's catalog, which starts as a copy of the input table."""
+    stored = workspace.table("slide_reports")
+    if not stored.exists():
+        stored.replace(read_table(spark, data_dir, "slide_reports"))
+    return stored
+
+
+def append_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the hand-entered events to the stored catalog as they are, and return the catalog.
+
+    Every run appends them again; ``merge_new_reports`` is the job that can be repeated.
+    """
+    entries = read_table(spark, data_dir, "added_reports")
+    stored = _stored_catalog(spark, data_dir, Workspace(spark, out_dir))
+    earlier = stored.read()
+    before = earlier.count()
+    added = stored.append(catalog.as_catalog_rows(entries, earlier)).count()
+    log.info("The catalog grew from %d to %d rows.", before, before + added)
+    return stored.read()
+
+
+def merge_new_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add to the stored catalog the hand-entered events that it does not hold yet.
+
+    Entries without a readable date or a place go to ``rejected_entries``. Returns every distinct
+    entry with what became of it; a second run finds the inserted ones ``known``.
+    """
+    workspace = Workspace(spark, out_dir)
+    entries = read_table(spark, data_dir, "added_reports")
+    stored = _stored_catalog(spark, data_dir, workspace)
+    earlier = stored.read()
+    outcomes = checkpoint(catalog.classify_entries(entries, earlier))
+    counts = dict(outcomes.groupBy("status").count().collect())
+
+    workspace.table("rejected_entries").replace(outcomes.where("status = 'rejected'"))
+    if "inserted" in counts:
+        stored.append(catalog.as_catalog_rows(outcomes.where("status = 'inserted'"), earlier))
+    log.info("Hand-entered events: %s.", counts)
+    return outcomes
+
+
+def check_recent_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: tuple[int, int] = study.RECENT_YEARS,
+) -> DataFrame:
+    """Check that the catalog has events in the years with recent rainfall, and store them."""
+    events = catalog.events_in_years(read_table(spark, data_dir, "slide_reports"), years)
+    events = events.select("event_id", "event_time", "latitude", "longitude")
+    recent = Workspace(spark, out_dir).table("recent_events").replace(events)
+    count = recent.count()
+    if count:
+        log.info("Found %d events from %d to %d, such as:", count, *years)
+        log.info("%s", "\n".join(preview(recent, 5)))
+    else:
+        log.error("There is no event from %d to %d; check how dates are written.", *years)
+    return recent.withColumn("recent_events", F.lit(count).cast("bigint"))
+
+
+def dated_region_reports(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
+    """The region's reports with their ``event_time``. Those without go to ``undated_reports``."""
+    reports = catalog.in_region(read_table(spark, data_dir, "slide_reports"))
+    timed = catalog.with_event_time(reports)
+    workspace.table("undated_reports").replace(timed.where("event_time IS NULL").drop("event_time"))
+    return timed.dropna(subset="event_time")
+
+
+def seasonality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When the region's slides happen and what sets them off: events by month and top triggers.
+
+    Also stores ``region_events`` with year and month, and ``event_scatter`` for plotting them.
+    """
+    workspace = Workspace(spark, out_dir)
+    dated = catalog.with_year_and_month(dated_region_reports(spark, data_dir, workspace))
+    events = workspace.table("region_events").replace(dated)
+    workspace.table("event_scatter").replace(
+        events.select("longitude", "latitude", "landslide_trigger", "landslide_size")
+    )
+    months = catalog.monthly_counts(events).selectExpr(
+        "'month' AS section", "month AS position", "month_name AS item", "events"
+    )
+    triggers = catalog.top_values(events, "landslide_trigger").selectExpr(
+        "'trigger' AS section", "position", "landslide_trigger AS item", "events"
+    )
+    return workspace.table("seasonality").replace(months.unionByName(triggers))

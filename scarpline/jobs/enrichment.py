@@ -1,0 +1,99 @@
+"""One-pass jobs that add rainfall and terrain to the catalog's own rows.
+
+They are older than the feature table and keep their own rules, on which their readers rely: a
+file serves the year marked in its name, whichever that is; a place halfway between two grid
+points takes the larger; and readings are passed on as stored, fill values included.
+"""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline.functions.rain import unmasked
+from scarpline.jobs.catalog import dated_region_reports
+from scarpline.jobs.reporting import warn_about
+from scarpline.operators import catalog, rain_files, terrain
+from scarpline.operators.rain_lookup import RainGrid
+from scarpline.session import checkpoint
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+# Names of the rainfall variable that each job accepts, matched exactly.
+_MATCHED_VARIABLES = ("RAINFALL",)
+_ENRICHED_VARIABLES = ("RAINFALL", "rain", "rf")
+
+
+def _with_daily_rainfall(
+    events: DataFrame, rain_cells: DataFrame, served: DataFrame, variables: Sequence[str]
+) -> DataFrame:
+    readable = served.where(F.col("variable_name").isin(*variables)).dropna(subset="epoch")
+    found = RainGrid(rain_cells, readable, ties="larger").nearest(events, F.col("event_day"))
+    return found.select(*events.columns, unmasked(F.col("rain_mm")).alias("daily_rainfall_mm"))
+
+
+def _events_by_day(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
+    dated = dated_region_reports(spark, data_dir, workspace)
+    return dated.withColumn("event_day", F.to_date("event_time")).drop("event_time")
+
+
+def match_rain_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the region's events whose year has a rainfall file, with the rain of their day.
+
+    They go to ``events_with_rainfall``. If no event has such a year, all go to
+    ``events_template`` instead, so that later steps can be tried on the table's shape.
+    """
+    workspace = Workspace(spark, out_dir)
+    events = _events_by_day(spark, data_dir, workspace)
+    served = rain_files.marked_year_files(read_table(spark, data_dir, "rain_files"))
+    # Years have four digits, which bounds the broadcast.
+    matched = events.withColumn("year", F.year("event_day")).join(
+        F.broadcast(served.select("year", "file_id")), "year"
+    )
+    rain_cells = read_table(spark, data_dir, "rain_cells")
+    result = _with_daily_rainfall(matched.drop("year"), rain_cells, served, _MATCHED_VARIABLES)
+    if matched.isEmpty():
+        log.warning("No event lies in a year with a rainfall file; writing a template instead.")
+        workspace.table("events_template").replace(events)
+    else:
+        result = workspace.table("events_with_rainfall").replace(result)
+    return result.select(
+        "event_id", "event_day", "latitude", "longitude", "file_id", "daily_rainfall_mm"
+    )
+
+
+def enrich_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, demo_dates: bool = False
+) -> DataFrame:
+    """Store the region's events with the day's rain, elevation, slope and aspect.
+
+    Events without rainfall or elevation are left out of ``enriched_events``. With ``demo_dates``
+    the events are first moved to random days for which there is rainfall.
+    """
+    workspace = Workspace(spark, out_dir)
+    headers = read_table(spark, data_dir, "rain_files")
+    yearless = rain_files.with_marked_year(headers).where("year IS NULL")
+    warn_about(yearless.select("file_name"), "Skipped files that are not cubes of a named year")
+
+    events = _events_by_day(spark, data_dir, workspace).dropna(subset=["latitude", "longitude"])
+    if demo_dates:
+        shifted = catalog.with_shifted_day(events.drop("event_day"))
+        events = shifted.withColumnRenamed("shifted_day", "event_day")
+    rain_cells = read_table(spark, data_dir, "rain_cells")
+    served = rain_files.marked_year_files(headers)
+    rained_on = _with_daily_rainfall(events, rain_cells, served, _ENRICHED_VARIABLES)
+    rained_on = checkpoint(rained_on.dropna(subset="daily_rainfall_mm"))
+
+    bands = {"elevation": "elevation_m", "slope": "slope_deg", "aspect": "aspect_deg"}
+    relief = terrain.with_slope_and_aspect(read_table(spark, data_dir, "dem_pixels"))
+    sampled = terrain.sample_at(rained_on, relief).dropna(subset="elevation")
+    enriched = workspace.table("enriched_events").replace(
+        sampled.withColumnsRenamed(bands).select(*rained_on.columns, *bands.values())
+    )
+    return enriched.select(
+        *("event_id", "event_day", "latitude", "longitude", "event_title", "daily_rainfall_mm"),
+        *bands.values(),
+    )

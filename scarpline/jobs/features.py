@@ -1,0 +1,60 @@
+"""Stage two: from labelled points to the training table."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.dates import in_years
+from scarpline.jobs.points import POINTS_TABLE
+from scarpline.operators import features
+from scarpline.plans.rainfall import rain_grid
+from scarpline.plans.terrain import terrain_bands
+from scarpline.session import checkpoint
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+FEATURE_TABLE = "feature_table"
+
+
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+) -> DataFrame:
+    """Store the labelled points that have all nine features, as ``feature_table``.
+
+    The points are the inspected ones or, if ``staged``, those that stage one left in ``out_dir``.
+    A year without rainfall gives 0, which keeps the point; masked rain, a void or a place off the
+    raster drops it.
+    """
+    workspace = Workspace(spark, out_dir)
+    if staged:
+        points = workspace.table(POINTS_TABLE).read().withColumnRenamed("event_time", "event_date")
+    else:
+        points = read_table(spark, data_dir, "survey_points")
+    bands, rain = terrain_bands(spark, data_dir), rain_grid(spark, data_dir)
+    measured = checkpoint(
+        features.with_point_features(points.select(*features.POINT_COLUMNS), bands, rain)
+    )
+    _report(measured)
+    return workspace.table(FEATURE_TABLE).replace(measured.where(features.is_complete()))
+
+
+def _report(measured: DataFrame) -> None:
+    complete = features.is_complete()
+    points, uncovered, dry, slides, safe = measured.agg(
+        F.count("*"),
+        F.count_if(~in_years(F.col("event_date"), study.RAIN_YEARS)),
+        F.count_if(F.col("rainfall") == 0),
+        F.count_if(complete & (F.col("label") == 1)),
+        F.count_if(complete & (F.col("label") == 0)),
+    ).first()
+    if uncovered:
+        log.warning("%d points lie outside %d-%d and count as dry.", uncovered, *study.RAIN_YEARS)
+    if points and dry == points:
+        log.warning("Rainfall is 0 at every point; the rain_file_audit query may tell why.")
+    dropped = points - slides - safe
+    log.info("Dropped %d incomplete points (%.1f%%).", dropped, 100 * dropped / max(points, 1))
+    log.info("Kept %d slides and %d safe points.", slides, safe)

@@ -1,0 +1,67 @@
+"""Jobs that bring published files into table form.
+
+With the data folder as their ``out_dir``, the tables they write are the other jobs' input.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.dates import read_epoch
+from scarpline.jobs.reporting import warn_about
+from scarpline.operators import rain_archive, rain_files
+from scarpline.operators.joins import lookup_join
+from scarpline.sources import rain_cubes
+from scarpline.sources.catalog_csv import read_catalog_csv
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_table
+
+
+def catalog_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the catalog from CSV files and store it as the typed table ``slide_reports``."""
+    reports = read_catalog_csv(spark, csv_path)
+    return Workspace(spark, out_dir).table("slide_reports").replace(reports)
+
+
+def rain_cube_decode(spark: SparkSession, cube_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode a folder of NetCDF rainfall cubes into ``rain_files`` and ``rain_cells``.
+
+    Files that will not open are reported and skipped. Returns every value with its file name,
+    day and grid point; the day is null where the file's time units name no date.
+    """
+    workspace = Workspace(spark, out_dir)
+    found = rain_cubes.read_headers(spark, cube_dir)
+    warn_about(found.dropna(subset="error").select("file_name", "error"), "Unreadable cubes")
+    readable = found.where("error IS NULL")
+    cells = workspace.table("rain_cells").replace(rain_cubes.read_cells(readable))
+    headers = workspace.table("rain_files").replace(readable.drop("path", "values", "error"))
+
+    epochs = headers.select("file_id", "file_name", read_epoch(F.col("time_units")).alias("epoch"))
+    return lookup_join(cells, epochs, ["file_id"], "inner").selectExpr(
+        "file_name",
+        "time_offset",
+        "date_add(epoch, try_cast(time_offset AS int)) AS day",
+        *("lat", "lon", "rain_mm"),
+    )
+
+
+def rain_archive_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: tuple[int, int] = study.RAIN_YEARS,
+) -> DataFrame:
+    """Store the cleaned daily rainfall of ``years`` in ``rain_archive``, one folder per year.
+
+    A year that is loaded again replaces its earlier load, and other years stay as they are.
+    Returns the whole archive.
+    """
+    headers = read_table(spark, data_dir, "rain_files")
+    usable = rain_files.usable_years(headers, years)
+    skipped = headers.join(F.broadcast(usable), "file_id", "left_anti")
+    warn_about(skipped.select("file_name"), "Rainfall files left out of this load")
+
+    archive = Workspace(spark, out_dir).table("rain_archive")
+    days = rain_archive.daily_rain(read_table(spark, data_dir, "rain_cells"), usable)
+    archive.append(days, partition_by="year")
+    return archive.read_latest_partitions("year", rain_archive.ARCHIVE_SCHEMA)

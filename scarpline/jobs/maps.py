@@ -1,0 +1,133 @@
+"""Stage three, second half: from a forest to susceptibility maps and their overlays."""
+
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.errors import InputError
+from scarpline.functions.geo import MAP_CELL
+from scarpline.jobs.training import FOREST_TABLE
+from scarpline.model.forest import Forest
+from scarpline.model.training import ForestSettings, fit_forest
+from scarpline.operators import features, grids, terrain, zoning
+from scarpline.operators.joins import shuffle_join
+from scarpline.plans.districts import district_label_points, district_rings
+from scarpline.plans.forest import plot_forest
+from scarpline.plans.terrain import TERRAIN_TABLES, hillshade, terrain_grid
+from scarpline.plans.training import training_matrix
+from scarpline.plans.zonation import risk_zones
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import fingerprint
+
+log = logging.getLogger(__name__)
+
+MAP_SCHEMA = """
+    scenario string, map_row bigint, map_col bigint, slope double, elevation double,
+    raw_probability double, probability double, risk_class string"""
+
+
+def build_map_grid(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stride: int = study.FINE_ZONING.stride,
+) -> DataFrame:
+    """The terrain grid on which maps are scored, built once and then read from ``out_dir``.
+
+    Grids are kept apart by cell size and by the state of the terrain tables, so a run never takes
+    a grid of another size or one made from older data.
+    """
+    inputs = fingerprint(spark, data_dir, TERRAIN_TABLES)
+    table = Workspace(spark, out_dir).table(f"map_grid_{stride}px_{inputs}")
+    stored = table.exists()
+    grid = table.read() if stored else table.replace(terrain_grid(spark, data_dir, stride))
+    log.info("%s a map grid of %d cells.", "Reusing" if stored else "Built", grid.count())
+    return grid
+
+
+def zone_scenarios(forest: Forest, grid: DataFrame, rules: study.Zoning) -> DataFrame:
+    """Score a terrain grid under every scenario, then smooth, mask and class the scores."""
+    cell = ["scenario", *MAP_CELL]
+    cells = features.under_scenarios(grid)
+    scored = forest.score(cells, "raw_probability").select(
+        *cell, "slope", "elevation", "raw_probability", F.lit(True).alias("on_land")
+    )
+    laid_out = shuffle_join(grids.full_grid(cells, "scenario"), scored, cell, "left")
+    smoothed = grids.with_smoothed(laid_out, "scenario", "raw_probability", rules.sigma)
+    return zoning.with_zones(smoothed.where("on_land").drop("on_land", *grids.GRID_INDEX), rules)
+
+
+def scenario_risk_maps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    staged: bool = False,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Store a susceptibility map per rainfall scenario, with hillshade and district overlays.
+
+    The forest is trained on the field plots or, if ``staged``, is the one stored in ``out_dir``.
+    ``risk_maps`` gets one folder per scenario.
+    """
+    workspace = Workspace(spark, out_dir)
+    if staged:
+        forest = Forest.load(workspace.table(FOREST_TABLE))
+    else:
+        forest = plot_forest(spark, data_dir, settings)
+    rules = study.FINE_ZONING
+    grid = build_map_grid(spark, data_dir, workspace.root, rules.stride)
+    maps = workspace.table("risk_maps").replace(zone_scenarios(forest, grid, rules), "scenario")
+
+    heights = grid.select(*MAP_CELL, "elevation")
+    shades = terrain.with_hillshade(heights, rules.stride * study.PIXEL_METRES, MAP_CELL)
+    workspace.table("map_hillshade").replace(shades.drop("elevation"))
+    _store_districts(spark, data_dir, workspace)
+    return maps
+
+
+def scenario_risk_maps_coarse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Store overview maps: larger cells, wide smoothing, even classes and no alpine mask.
+
+    The forest does without the rain-times-slope feature. ``coarse_risk_maps`` gets one folder per
+    scenario; its cells are ``grid_row`` and ``grid_col``, not to be joined with finer map cells.
+    """
+    workspace = Workspace(spark, out_dir)
+    matrix = training_matrix(spark, data_dir, study.MEASURED_FEATURES)
+    forest = fit_forest(matrix, "plot_id", settings)
+    rules = study.COARSE_ZONING
+    grid = build_map_grid(spark, data_dir, workspace.root, rules.stride)
+    zones = zone_scenarios(forest, grid, rules).drop("elevation")
+    zones = zones.withColumnsRenamed({"map_row": "grid_row", "map_col": "grid_col"})
+    maps = workspace.table("coarse_risk_maps").replace(zones, "scenario")
+    _store_districts(spark, data_dir, workspace)
+    return maps
+
+
+def shaded_risk_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Colour the zonation of each hazard outlook over the hillshade, ready for drawing.
+
+    ``shaded_maps`` gets one folder per layer.
+    """
+    shades = terrain.at_map_cells(hillshade(spark, data_dir), study.FINE_ZONING.stride)
+    zones = risk_zones(spark, data_dir).select("layer", *MAP_CELL, "risk_class")
+    # Folder names cannot hold every text, so the layer also stays in the rows.
+    coloured = zoning.with_colours(zones, shades).withColumn("map", F.col("layer"))
+    return Workspace(spark, out_dir).table("shaded_maps").replace(coloured, "map").drop("map")
+
+
+def _store_districts(spark: SparkSession, data_dir: str, workspace: Workspace) -> None:
+    """Store the outlines and their labels. They only decorate the maps, so failing is no error."""
+    try:
+        workspace.table("district_outlines").replace(district_rings(spark, data_dir))
+        workspace.table("district_labels").replace(district_label_points(spark, data_dir))
+    except (InputError, PySparkException, Py4JJavaError) as error:
+        log.warning("The maps come without districts, which could not be read: %s", error)

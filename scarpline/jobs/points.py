@@ -1,0 +1,62 @@
+"""Stage one: from the raw catalog to labelled points."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scarpline.errors import InputError
+from scarpline.operators import catalog, ranking, sampling, terrain
+from scarpline.operators.features import label_counts
+from scarpline.session import checkpoint
+from scarpline.sources.catalog_csv import read_catalog_csv
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_table, small_table
+
+log = logging.getLogger(__name__)
+
+POINTS_TABLE = "training_points"
+
+_RESULT = "event_id bigint, event_time timestamp_ntz, latitude double, longitude double, label int"
+
+
+def build_training_points(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_path: str | None = None,
+    rules: sampling.SamplingRules = sampling.SamplingRules(),
+) -> DataFrame:
+    """Store the region's slides and five random safe points for each, as ``training_points``.
+
+    The catalog is read from the CSV files at ``csv_path`` if given, else from the data folder.
+    The stored points are shuffled and have a stable ``point_id``. If the region has no usable
+    event, the job says so, stores nothing and returns no rows.
+    """
+    if csv_path:
+        reports = read_catalog_csv(spark, csv_path)
+    else:
+        reports = read_table(spark, data_dir, "slide_reports")
+    events = checkpoint(catalog.clean_events(reports))
+    if events.isEmpty():
+        log.error("The catalog has no usable event in the study region; no points were stored.")
+        return small_table(spark, [], _RESULT)
+    box = terrain.extent(read_table(spark, data_dir, "dem_pixels"))
+    if box is None:
+        raise InputError("Table dem_pixels is empty, so there is no land to draw safe points from.")
+
+    table = Workspace(spark, out_dir).table(POINTS_TABLE)
+    points = table.replace(sampling.labelled_points(events, box, rules))
+    counts = label_counts(points)
+    slides, safe = counts[1], counts.get(0, 0)
+    log.info("Stored %d slides and %d safe points (1:%d).", slides, safe, safe // slides)
+    return points.drop("point_id")
+
+
+def seeded_shuffle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the inspected points in one repeatable random order, as ``shuffled_points``.
+
+    The files, taken by name, hold the rows in the order of their ``position``.
+    """
+    shuffled = ranking.seeded_shuffle(read_table(spark, data_dir, "survey_points"), ["point_id"])
+    stored = Workspace(spark, out_dir).table("shuffled_points").replace(shuffled)
+    return stored.select("point_id", "label", "position")

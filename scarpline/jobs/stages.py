@@ -1,0 +1,49 @@
+"""All three stages in one run, each reading the table that the one before it stored."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scarpline.jobs.features import FEATURE_TABLE, build_feature_table
+from scarpline.jobs.maps import MAP_SCHEMA, scenario_risk_maps
+from scarpline.jobs.points import POINTS_TABLE, build_training_points
+from scarpline.jobs.training import METRICS_TABLE, train_and_evaluate
+from scarpline.model.training import ForestSettings
+from scarpline.operators.features import label_counts
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+
+def catalog_to_risk_maps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_path: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Go from the raw catalog, rasters and rainfall to the scenario maps, and return those.
+
+    A stage whose result is already in ``out_dir`` is skipped, so a stopped run goes on where it
+    was and ends with the same maps. New input or settings therefore need a new ``out_dir``.
+    Without training rows of both labels there is nothing to learn, and no maps are made.
+    """
+    workspace = Workspace(spark, out_dir)
+
+    def is_due(table: str) -> bool:
+        if finished := workspace.table(table).exists():
+            log.info("Going on from the stored %s.", table)
+        return not finished
+
+    if is_due(POINTS_TABLE):
+        if build_training_points(spark, data_dir, workspace.root, csv_path).isEmpty():
+            return small_table(spark, [], MAP_SCHEMA)
+    if is_due(FEATURE_TABLE):
+        build_feature_table(spark, data_dir, workspace.root, staged=True)
+    if len(label_counts(workspace.table(FEATURE_TABLE).read())) < 2:
+        log.error("The training table lacks slides or safe points; no maps were made.")
+        return small_table(spark, [], MAP_SCHEMA)
+    if is_due(METRICS_TABLE):
+        train_and_evaluate(spark, data_dir, workspace.root, staged=True, settings=settings)
+    return scenario_risk_maps(spark, data_dir, workspace.root, staged=True)

@@ -1,0 +1,91 @@
+"""Stage three, first half: from the training table to a stored and evaluated forest."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scarpline import study
+from scarpline.jobs.features import FEATURE_TABLE
+from scarpline.model import shapley, validation
+from scarpline.model.training import ForestSettings, fit_forest
+from scarpline.operators import features, metrics, ranking
+from scarpline.plans.training import training_matrix
+from scarpline.session import checkpoint
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+FOREST_TABLE = "forest"
+METRICS_TABLE = "model_metrics"
+
+
+def train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    staged: bool = False,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Validate the forest, fit it on all rows, and store it with its evaluation tables.
+
+    The rows are the field plots or, if ``staged``, the table that stage two left in ``out_dir``.
+    Returns ``model_metrics``, which is stored last: a ``value`` per ``metric`` and ``subject``.
+    The areas and the out-of-bag accuracy are measured on unseen rows. Confusion counts, precision,
+    recall and F1 describe the fit to the training rows and flatter the model.
+    """
+    workspace = Workspace(spark, out_dir)
+    if staged:
+        key = "point_id"
+        matrix = features.training_matrix(workspace.table(FEATURE_TABLE).read(), key)
+    else:
+        key, matrix = "plot_id", training_matrix(spark, data_dir)
+
+    folds = validation.cross_validate(matrix, key, settings)
+    unseen = validation.out_of_bag(matrix, key, settings)
+    forest = fit_forest(matrix, key, settings)
+    forest.save(workspace.table(FOREST_TABLE))
+    log.info("Stored a forest of %d trees on %s.", forest.size, ", ".join(forest.features))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return workspace.table(name).replace(rows)
+
+    outcomes = checkpoint(metrics.outcome_counts(forest.score(matrix), "probability"))
+    store("confusion_matrix", metrics.confusion_matrix(outcomes))
+    report = store("classification_report", metrics.classification_report(outcomes))
+    importances = store("feature_importances", forest.importances().coalesce(1))
+    sample = checkpoint(ranking.seeded_sample(matrix, key, seed=settings.seed))
+    effects = shapley.summarise(store("explanations", shapley.explain(forest, sample, key)))
+
+    figures = [
+        *(("fold_auc", str(fold), area) for fold, area in folds.areas.items()),
+        ("auc_mean", "all", folds.mean),
+        ("auc_std", "all", folds.spread),
+        ("oob_accuracy", "all", unseen.accuracy),
+        *(("confusion", name, float(n)) for name, n in outcomes.first().asDict().items()),
+        *(
+            (measure, line.item, line[measure])
+            for line in report.where(report.item.isin(*study.LABEL_NAMES)).collect()
+            for measure in ("precision", "recall", "f1")
+        ),
+        *(("importance", row.feature, row.importance) for row in importances.collect()),
+        *(("mean_abs_shap", row.feature, row.mean_abs_contribution) for row in effects.collect()),
+    ]
+    summary = small_table(spark, figures, "metric string, subject string, value double")
+    return store(METRICS_TABLE, summary.coalesce(1))
+
+
+def shap_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Rank the features by their mean absolute contribution over every field plot.
+
+    Each plot's feature values and contributions are stored as ``all_explanations``.
+    """
+    matrix = training_matrix(spark, data_dir)
+    explanations = shapley.explain(fit_forest(matrix, "plot_id", settings), matrix, "plot_id")
+    stored = Workspace(spark, out_dir).table("all_explanations").replace(explanations)
+    return shapley.summarise(stored)

@@ -1,0 +1 @@
+"""The class-weighted random forest: training, scoring, validation and explanations."""

@@ -1,0 +1,143 @@
+"""A fitted forest, held as a table of its nodes.
+
+The table is what gets stored, and what scores, importances and explanations are read from. Its
+size is bounded by the number and depth of the trees, whatever the size of the training data, so
+it can be broadcast. As flat arrays it reaches a task many times faster than a Spark ML model,
+which is deserialised object by object for every task.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline.functions.risk import predicted_label
+from scarpline.operators.features import is_complete
+from scarpline.session import task_count
+from scarpline.sources.store import StoredTable
+from scarpline.sources.tables import small_table
+
+# Trees that were fitted together form a grove. Nodes count from 0 at the root. A row goes
+# ``left`` if its ``feature`` is at most the ``threshold``; a leaf points to itself. ``cover`` is
+# the training weight in a node, ``share`` the part of it with label 1, and ``gain`` the decrease
+# in Gini impurity by its split.
+NODE_SCHEMA = """
+    grove int, tree int, node int, feature smallint, threshold double, left int, right int,
+    cover double, share double, gain double"""
+
+Tree = dict[str, np.ndarray]
+_TREE_FIELDS = ("feature", "threshold", "left", "right", "cover", "share")
+
+
+class Forest:
+    """The trees in ``nodes``, whose feature numbers are positions in ``features``."""
+
+    def __init__(self, nodes: DataFrame, features: Sequence[str]):
+        self.nodes = nodes
+        self.features = tuple(features)
+
+    def save(self, table: StoredTable) -> None:
+        """Store the forest together with its ordered feature names."""
+        table.replace(self.nodes.withMetadata("feature", {"names": list(self.features)}))
+
+    @classmethod
+    def load(cls, table: StoredTable) -> "Forest":
+        """The forest that was last saved to ``table``."""
+        nodes = table.read()
+        return cls(nodes, nodes.schema["feature"].metadata["names"])
+
+    @cached_property
+    def groves(self) -> dict[int, Broadcast]:
+        """The trees of each grove, broadcast on their own so that a task fetches what it needs."""
+        place = ["grove", "tree", "node"]
+        table = self.nodes.select(*place, *_TREE_FIELDS).toArrow()
+        table = table.sort_by([(name, "ascending") for name in place])
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        roots = np.flatnonzero(columns["node"] == 0)
+        groves: dict[int, list[Tree]] = {}
+        for start, stop in zip(roots, [*roots[1:], len(table)]):
+            tree = {name: columns[name][start:stop] for name in _TREE_FIELDS}
+            groves.setdefault(int(columns["grove"][start]), []).append(tree)
+        context = self.nodes.sparkSession.sparkContext
+        return {grove: context.broadcast(trees) for grove, trees in groves.items()}
+
+    @property
+    def grove_sizes(self) -> dict[int, int]:
+        """The number of trees in each grove."""
+        return {grove: len(trees.value) for grove, trees in self.groves.items()}
+
+    @property
+    def size(self) -> int:
+        """The number of trees."""
+        return sum(self.grove_sizes.values())
+
+    def with_votes(self, rows: DataFrame) -> DataFrame:
+        """Add ``votes``: for each grove, the sum of its trees' probabilities of label 1.
+
+        It is null if a feature is. Walking hundreds of trees costs far more than shuffling a
+        row, so the rows are first spread evenly over the cluster.
+        """
+        groves, width = list(self.groves.values()), len(self.features)
+
+        @F.arrow_udf("array<double>")
+        def votes(vectors: pa.Array) -> pa.Array:
+            values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            sums = np.zeros((len(values), len(groves)))
+            for index, grove in enumerate(groves):
+                sums[:, index] = sum(_leaf_shares(tree, values) for tree in grove.value)
+            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(groves), sums.ravel())
+
+        spread = rows.repartition(task_count(rows.sparkSession))
+        cast = votes(F.array(*self.features).cast("array<double>"))
+        return spread.withColumn("votes", F.when(is_complete(self.features), cast))
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of label 1, from the features matched by name; null if one is."""
+        total = F.aggregate("votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
+        mean = F.try_divide(total, F.lit(self.size))
+        return self.with_votes(rows).withColumn(name, mean).drop("votes")
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` and the ``prediction`` that follows from it."""
+        return self.score(rows).withColumn("prediction", predicted_label(F.col("probability")))
+
+    def importances(self) -> DataFrame:
+        """Each feature's share of a tree's decrease in impurity, averaged over the trees.
+
+        Gives ``feature``, ``importance``, ``position`` and ``top_three``, largest first. The
+        importances add up to 1, or are all 0 if no tree splits.
+        """
+        gains = (
+            self.nodes.where("gain > 0")
+            .groupBy("grove", "tree", "feature")
+            .agg(F.sum(F.col("gain") * F.col("cover")).alias("gain"))
+            .toPandas()
+            .sort_values(["grove", "tree", "feature"])
+        )
+        shares = gains.gain / gains.groupby(["grove", "tree"]).gain.transform("sum")
+        means = shares.groupby(gains.feature).sum() / shares.sum()
+        found = {name: float(means.get(index, 0.0)) for index, name in enumerate(self.features)}
+        ranked = sorted(found, key=lambda name: (-found[name], name))
+        return small_table(
+            self.nodes.sparkSession,
+            [(name, found[name], place, place <= 3) for place, name in enumerate(ranked, start=1)],
+            "feature string, importance double, position int, top_three boolean",
+        )
+
+
+def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """The share of label 1 in the leaf of each row; all rows descend together, level by level."""
+    children = np.column_stack([tree["left"], tree["right"]]).ravel().astype(np.intp)
+    feature, threshold = tree["feature"].astype(np.intp), tree["threshold"]
+    flat, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
+    nodes = np.zeros(len(values), np.intp)
+    while True:
+        goes_right = flat[row_starts + feature[nodes]] > threshold[nodes]
+        reached = children[2 * nodes + goes_right]
+        if np.array_equal(reached, nodes):
+            return tree["share"][nodes]
+        nodes = reached

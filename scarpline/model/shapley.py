@@ -1,0 +1,156 @@
+"""Exact Shapley explanations of the forest's probability.
+
+A set of known features is worth the forest's expected output when splits on the other features
+are followed both ways, in proportion to the training weight on each side (Lundberg et al. 2020).
+That worth is a sum over leaves, and each leaf's term is a product over features:
+
+    share of the leaf * product of (met[j] if j is known else passing[j])
+
+where met[j] is 1 if the row meets all conditions on feature j along the way to the leaf, and
+passing[j] is the part of the training weight that does. Feature i of such a product gets
+
+    (met[i] - passing[i]) * integral over t in [0, 1] of
+        product over j != i of ((1 - t) * passing[j] + t * met[j])
+
+which is a polynomial, so Gauss-Legendre quadrature gives it exactly. A row enters only through
+the set of features that it misses. Each leaf is therefore solved once per such set, and the rows
+look their answer up.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline.model.forest import Forest, Tree
+from scarpline.session import task_count
+from scarpline.sources.tables import small_table
+
+# Large enough to pay for solving every leaf, small enough for the sums to stay in cache.
+_BLOCK_ROWS = 16_384
+
+# Answers are looked up in a table with one line per set of features.
+_MOST_FEATURES = 16
+
+# Partial sums are multiples of this step, so that they add up exactly in any order.
+_SUM_STEP = 2.0**-48
+
+
+def explain(forest: Forest, rows: DataFrame, key: str, block_rows: int = _BLOCK_ROWS) -> DataFrame:
+    """One row per complete input row and ``feature``, with its ``contribution``.
+
+    ``base_value`` and a row's contributions add up to its ``probability``. The work is cut by
+    blocks of rows and by groves, and the groves' parts are then summed per ``key``. ``rows`` is
+    read twice, so it should be a plain scan or a checkpoint.
+    """
+    features, groves, trees = list(forest.features), forest.groves, forest.size
+    if len(features) > _MOST_FEATURES:
+        raise ValueError(f"At most {_MOST_FEATURES} features can be explained.")
+    parts = [f"part_{index}" for index in range(len(features))]
+
+    def explain_block(block: pa.Table) -> pa.Table:
+        values = np.stack([block[name].to_numpy() for name in features])
+        sums = _contributions(groves[block["grove"][0].as_py()].value, values)
+        shares = np.rint(sums / trees / _SUM_STEP) * _SUM_STEP
+        kept = {name: block[name] for name in (key, *features)}
+        return pa.table({**kept, **dict(zip(parts, shares.T))})
+
+    blocks = max(1, math.ceil(rows.count() / block_rows))
+    tasks = max(1, min(blocks * len(groves), 4 * task_count(rows.sparkSession)))
+    inputs = rows.select(key, *features).dropna()
+    pieces = (
+        inputs.withColumn("grove", F.explode(F.lit(list(groves)).cast("array<int>")))
+        .withColumn("piece", F.col("grove") * blocks + F.pmod(F.xxhash64(key), F.lit(blocks)))
+        .withColumn("task", (F.col("piece") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "piece")
+        .applyInArrow(explain_block, inputs.withColumns(dict.fromkeys(parts, F.lit(0.0))).schema)
+    )
+    summed = pieces.groupBy(key).agg(
+        *(F.first(name).alias(name) for name in features),
+        *(F.sum(part).alias(part) for part in parts),
+    )
+    roots = [tree["share"][0] for grove in groves.values() for tree in grove.value]
+    base_value = F.lit(math.fsum(roots) / trees if trees else None).cast("double")
+    entries = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("feature_value"),
+            F.col(part).alias("contribution"),
+        )
+        for name, part in zip(features, parts)
+    )
+    return forest.score(summed).select(
+        key, F.inline(F.array(*entries)), base_value.alias("base_value"), "probability"
+    )
+
+
+def summarise(explanations: DataFrame) -> DataFrame:
+    """The features ranked by their mean absolute contribution; ties go to the smaller name."""
+    means = explanations.groupBy("feature").agg(
+        F.count("*").alias("plots"),
+        F.avg("contribution").alias("mean_contribution"),
+        F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
+        F.first("base_value").alias("base_value"),
+        F.avg("probability").alias("mean_probability"),
+    )
+    ranked = sorted(means.collect(), key=lambda row: (-row.mean_abs_contribution, row.feature))
+    return small_table(
+        explanations.sparkSession,
+        [(*row[:4], position, *row[4:]) for position, row in enumerate(ranked, start=1)],
+        """feature string, plots bigint, mean_contribution double, mean_abs_contribution double,
+        position int, base_value double, mean_probability double""",
+    )
+
+
+def _contributions(trees: list[Tree], values: np.ndarray) -> np.ndarray:
+    """Rows by features: the Shapley values summed over trees. ``values`` is features by rows."""
+    width, count = values.shape
+    points, weights = np.polynomial.legendre.leggauss((width + 1) // 2)
+    t, weights = (points + 1) / 2, weights / 2
+    all_sets = np.arange(2**width)
+    subsets = {}
+
+    answers = np.zeros((len(all_sets), width))
+    total, looked_up = np.zeros((count, width)), np.empty((count, width))
+    for tree in trees:
+        for share, used, passing, missed in _leaves(tree, values):
+            if used not in subsets:
+                sets = all_sets[all_sets & ~used == 0]
+                subsets[used] = sets, (sets[:, None] >> np.arange(width) & 1).astype(float)
+            sets, members = subsets[used]
+
+            if_missed = np.outer(passing, 1 - t)
+            if_met = if_missed + t
+            products = np.exp(members @ np.log(if_missed / if_met))
+            products *= share * weights * if_met.prod(axis=0)
+            gains = products @ ((1 - passing) / if_met.T)
+            losses = products @ (1 / (t - 1))
+            answers[sets] = np.where(members, losses[:, None], gains)
+            total += answers.take(missed, axis=0, out=looked_up, mode="clip")
+    return total
+
+
+def _leaves(tree: Tree, values: np.ndarray) -> Iterator[tuple[float, int, np.ndarray, np.ndarray]]:
+    """Per leaf: its share, the features on its path, passing, and what each row misses.
+
+    Sets of features are bit masks.
+    """
+    width, count = values.shape
+    pending = [(0, 0, np.ones(width), np.zeros(count, np.uint16))]
+    while pending:
+        node, used, passing, missed = pending.pop()
+        left, right = tree["left"][node], tree["right"][node]
+        if left == node:
+            yield tree["share"][node], used, passing, missed
+            continue
+        feature = int(tree["feature"][node])
+        goes_right = values[feature] > tree["threshold"][node]
+        for child, misses in ((left, goes_right), (right, ~goes_right)):
+            narrowed = passing.copy()
+            narrowed[feature] *= tree["cover"][child] / tree["cover"][node]
+            also_missed = missed | misses * np.uint16(1 << feature)
+            pending.append((child, used | 1 << feature, narrowed, also_missed))

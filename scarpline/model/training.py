@@ -1,0 +1,153 @@
+"""Fitting the forest with Spark ML.
+
+Trees are independent, so the forest is fitted as several groves at once, each on all the rows.
+A single fit alternates between the cluster and serial bookkeeping for every level of the trees;
+side by side, one grove's bookkeeping overlaps the tasks of the others.
+"""
+
+import logging
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.draws import bootstrap_count
+from scarpline.model.forest import NODE_SCHEMA, Forest
+from scarpline.operators.features import balanced_weights, label_counts
+from scarpline.session import checkpoint, run_concurrently, scratch_path
+from scarpline.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+# Weights are multiples of this step, so that their sums are exact in any order. Otherwise ties
+# between splits would be broken by which task finishes first, and no run would repeat another.
+_WEIGHT_STEP = 2.0**-12
+
+# Spark ML seeds each partition with the seed plus its number, so groves keep far apart.
+_SEED_GAP = 1_000_003
+
+_TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, impurityStats: array<double>, gain: double, leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How the trees are grown. ``trees`` and ``max_depth`` bound the size of the model."""
+
+    trees: int = 300
+    min_leaf_rows: int = 5
+    max_depth: int = 15
+    max_bins: int = 32
+    groves: int = 10
+    seed: int = study.SEED
+
+    @property
+    def grove_sizes(self) -> list[int]:
+        """The trees shared out over the groves as evenly as possible."""
+        groves = min(self.groves, self.trees)
+        return [len(range(grove, self.trees, groves)) for grove in range(groves)]
+
+    def draws_of(self, key: str, grove: int) -> Column:
+        """How often a row occurs in the bootstrap sample that a whole grove shares."""
+        return bootstrap_count(self.seed, f"grove {grove}", key)
+
+
+def fit_forest(
+    matrix: DataFrame,
+    key: str,
+    settings: ForestSettings = ForestSettings(),
+    shared_draws: bool = False,
+) -> Forest:
+    """Fit a forest that predicts ``label`` from every other column except the unique ``key``.
+
+    Rows are weighted so that both labels count alike, and each split chooses among the square
+    root of the number of features. Every tree draws its own bootstrap sample, unless
+    ``shared_draws`` gives each grove one that is known by ``ForestSettings.draws_of``. The forest
+    depends on the rows alone, not on their order or partitioning. Without rows it has no trees.
+    """
+    spark = matrix.sparkSession
+    features = [name for name in matrix.columns if name not in (key, "label")]
+    counts = label_counts(matrix)
+    if not counts:
+        log.warning("There are no rows to train on; the forest will score nothing.")
+        return Forest(small_table(spark, [], NODE_SCHEMA), features)
+    examples = checkpoint(_examples(matrix, key, features, counts))
+
+    def fit_grove(grove: int) -> DataFrame:
+        rows = examples
+        if shared_draws:
+            weight = F.col("weight") * settings.draws_of(key, grove)
+            rows = examples.withColumn("weight", weight).where("weight > 0")
+            if rows.isEmpty():
+                return small_table(spark, [], NODE_SCHEMA)
+        learner = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=settings.grove_sizes[grove],
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy=str(math.isqrt(len(features))),
+            bootstrap=not shared_draws,
+            seed=settings.seed + grove * _SEED_GAP,
+            cacheNodeIds=True,
+        )
+        return node_table(spark, learner.fit(rows), grove)
+
+    groves = run_concurrently(spark, fit_grove, range(len(settings.grove_sizes)))
+    return Forest(reduce(DataFrame.unionByName, groves), features)
+
+
+def _examples(
+    matrix: DataFrame, key: str, features: Sequence[str], counts: dict[int, int]
+) -> DataFrame:
+    """Weighted feature vectors, laid out by their key so that bootstrap draws repeat."""
+    weights = balanced_weights(counts)
+    safe, slide = (round(weights.get(label, 0) / _WEIGHT_STEP) * _WEIGHT_STEP for label in (0, 1))
+    # Every partition ships statistics for every open node, so partitions should be few and large.
+    rows = sum(counts.values())
+    partitions = max(1, math.isqrt(rows // 10_000), rows // 1_000_000)
+    laid_out = matrix.repartition(partitions, key).sortWithinPartitions(key)
+    return (
+        VectorAssembler(inputCols=list(features), outputCol="features")
+        .transform(laid_out)
+        .select(
+            key,
+            "features",
+            F.col("label").cast("double").alias("label", metadata=_TWO_LABELS),
+            F.when(F.col("label") == 1, slide).otherwise(safe).alias("weight"),
+        )
+    )
+
+
+def node_table(
+    spark: SparkSession, model: RandomForestClassificationModel, grove: int = 0
+) -> DataFrame:
+    """The nodes of a Spark ML forest, read from the Parquet files in which it is saved."""
+    path = scratch_path(spark, "grove")
+    model.save(path)
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
+    # On a handful of rows, a tree's bootstrap sample may be empty; such a tree has no vote.
+    covered = saved.withColumn("cover", F.expr("impurityStats[0] + impurityStats[1]"))
+    return covered.where("cover > 0").selectExpr(
+        f"{grove} AS grove",
+        "treeID AS tree",
+        "id AS node",
+        "CAST(greatest(split.featureIndex, 0) AS smallint) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "if(leftChild < 0, id, leftChild) AS left",
+        "if(rightChild < 0, id, rightChild) AS right",
+        "cover",
+        "impurityStats[1] / cover AS share",
+        "greatest(gain, 0D) AS gain",
+    )

@@ -1,0 +1,111 @@
+"""Scores from trees that have not seen the row: cross-validation and out-of-bag estimates."""
+
+import logging
+import statistics
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.risk import predicted_label
+from scarpline.model.training import ForestSettings, fit_forest
+from scarpline.operators.metrics import roc_auc
+from scarpline.operators.ranking import stratified_folds
+from scarpline.session import checkpoint, run_concurrently
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class CrossValidation:
+    """Out-of-fold ``scores``, and the area under the ROC curve of each fold.
+
+    An area is None for a fold that lacks a label, and is then left out of mean and spread.
+    """
+
+    scores: DataFrame
+    areas: dict[int, float | None]
+
+    @property
+    def mean(self) -> float | None:
+        """The mean of the areas."""
+        return statistics.fmean(self._known) if self._known else None
+
+    @property
+    def spread(self) -> float | None:
+        """The population standard deviation of the areas."""
+        return statistics.pstdev(self._known) if self._known else None
+
+    @property
+    def _known(self) -> list[float]:
+        return [area for area in self.areas.values() if area is not None]
+
+
+@dataclass(frozen=True)
+class OutOfBag:
+    """Out-of-bag ``scores``, and the share of the scored rows whose label they predict."""
+
+    scores: DataFrame
+    accuracy: float | None
+
+
+def cross_validate(
+    matrix: DataFrame,
+    key: str,
+    settings: ForestSettings = ForestSettings(),
+    folds: int = study.FOLDS,
+) -> CrossValidation:
+    """Score each stratified fold with a forest fitted, and weighted, on the other folds only.
+
+    The scores hold ``key``, ``label``, ``fold``, ``probability`` and the fold's ``fold_auc``.
+    """
+    dealt = stratified_folds(matrix, key, folds, settings.seed)
+    # The folds run side by side, so they share out the fits that may run at once.
+    per_fold = replace(settings, groves=max(1, settings.groves // folds))
+    numbers = range(1, folds + 1)
+
+    def score_fold(fold: int) -> DataFrame:
+        held_out = F.col("fold") == fold
+        forest = fit_forest(dealt.where(~held_out).drop("fold"), key, per_fold)
+        return forest.score(dealt.where(held_out)).select(key, "label", "fold", "probability")
+
+    scored = run_concurrently(matrix.sparkSession, score_fold, numbers)
+    scores = checkpoint(reduce(DataFrame.unionByName, scored))
+    measured = dict(roc_auc(scores, "probability", ["fold"]).select("fold", "auc").collect())
+    areas = {fold: measured.get(fold) for fold in numbers}
+    by_fold = F.lit(list(areas.values())).cast("array<double>")
+    result = CrossValidation(scores.withColumn("fold_auc", by_fold[F.col("fold") - 1]), areas)
+    log.info("Area under the ROC curve: mean %s, deviation %s.", result.mean, result.spread)
+    return result
+
+
+def out_of_bag(
+    matrix: DataFrame, key: str, settings: ForestSettings = ForestSettings()
+) -> OutOfBag:
+    """Score each row with the trees whose bootstrap sample left it out.
+
+    Spark ML does not tell which rows a tree drew, so here the trees of a grove share one sample
+    that follows from the rows' keys. With ten groves, one row in a hundred is in every sample
+    and gets no score. The scores hold ``key``, ``label``, ``oob_trees`` and ``oob_probability``.
+    """
+    forest = fit_forest(matrix, key, settings, shared_draws=True)
+    sizes = forest.grove_sizes
+    left_out = [settings.draws_of(key, grove) == 0 for grove in sizes]
+    trees, votes = F.lit(0), F.lit(0.0)
+    for index, (unseen, size) in enumerate(zip(left_out, sizes.values())):
+        trees += F.when(unseen, size).otherwise(0)
+        votes += F.when(unseen, F.col("votes")[index]).otherwise(0.0)
+    scores = checkpoint(
+        forest.with_votes(matrix).select(
+            key,
+            "label",
+            trees.alias("oob_trees"),
+            F.try_divide(votes, trees).alias("oob_probability"),
+        )
+    )
+    correct = predicted_label(F.col("oob_probability")) == F.col("label")
+    accuracy = scores.agg(F.avg(correct.cast("int"))).first()[0]
+    log.info("Out-of-bag accuracy: %s.", accuracy)
+    return OutOfBag(scores, accuracy)

@@ -1,0 +1,141 @@
+"""Cleaning, checking and summarising the event catalog."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.dates import in_years, read_timestamp
+from scarpline.functions.draws import random_index
+from scarpline.operators.joins import probe_join
+from scarpline.session import checkpoint
+
+DIVISION = ("country_name", "admin_division_name")
+EVENT_COLUMNS = (
+    "event_id",
+    "event_time",
+    "latitude",
+    "longitude",
+    "landslide_trigger",
+    "landslide_size",
+)
+
+
+def in_region(reports: DataFrame, region: study.Region = study.REGION) -> DataFrame:
+    """The reports of one division. Names must match exactly."""
+    country, division = map(F.col, DIVISION)
+    return reports.where((country == region.country) & (division == region.division))
+
+
+def with_event_time(reports: DataFrame) -> DataFrame:
+    """Add ``event_time``, null where ``event_date`` cannot be read."""
+    return reports.withColumn("event_time", read_timestamp(F.col("event_date")))
+
+
+def _is_located() -> Column:
+    return F.isnotnull("latitude") & F.isnotnull("longitude")
+
+
+def clean_events(reports: DataFrame, region: study.Region = study.REGION) -> DataFrame:
+    """The region's reports that have a readable date and both coordinates; repeats stay."""
+    dated = with_event_time(in_region(reports, region).where(_is_located()))
+    return dated.where(F.isnotnull("event_time")).select(*EVENT_COLUMNS)
+
+
+def with_status(reports: DataFrame) -> DataFrame:
+    """Add ``event_time`` and a ``status``: ``bad_date``, ``no_coordinates`` or ``clean``."""
+    status = F.when(F.isnull("event_time"), "bad_date").when(~_is_located(), "no_coordinates")
+    return with_event_time(reports).withColumn("status", status.otherwise("clean"))
+
+
+def events_in_years(reports: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """The reports dated in a span of years, both ends included, with their ``event_time``."""
+    return with_event_time(reports).where(in_years(F.col("event_time"), years))
+
+
+def quality_by_division(reports: DataFrame) -> DataFrame:
+    """Per division: how many reports are usable, and what is wrong with the others."""
+    undated = F.isnull("event_time")
+    return (
+        with_event_time(reports)
+        .groupBy(*DIVISION)
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            F.count_if(F.isnull("event_date")).alias("null_dates"),
+            F.count_if(undated & F.isnotnull("event_date")).alias("unreadable_dates"),
+            F.count_if(~_is_located()).alias("null_coordinates"),
+            F.count_if(~undated & _is_located()).alias("usable"),
+        )
+    )
+
+
+def with_year_and_month(rows: DataFrame, moment: str = "event_time") -> DataFrame:
+    """Add the ``year`` and ``month`` of a date or timestamp column."""
+    return rows.withColumns({"year": F.year(moment), "month": F.month(moment)})
+
+
+def monthly_counts(events: DataFrame) -> DataFrame:
+    """``events`` per calendar ``month``, all years together, with the ``month_name``."""
+    months = events.groupBy(
+        F.month("event_time").alias("month"), F.monthname("event_time").alias("month_name")
+    )
+    return months.agg(F.count("*").alias("events"))
+
+
+def top_values(events: DataFrame, column: str, size: int = 5) -> DataFrame:
+    """The most frequent values of a column: ``position`` from 1, the value, and ``events``.
+
+    Nulls are left out, and ties go to the smaller value.
+    """
+    counts = events.dropna(subset=column).groupBy(column).count()
+    entries = counts.select(F.struct((-F.col("count")).alias("order"), column).alias("entry"))
+    leaders = entries.orderBy("entry").limit(size)
+    return (
+        leaders.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select(F.posexplode("entries").alias("index", "entry"))
+        .selectExpr("index + 1 AS position", f"entry.{column}", "-entry.order AS events")
+    )
+
+
+def with_shifted_day(
+    reports: DataFrame, period: tuple[date, date] = study.DEMO_PERIOD, seed: int = study.SEED
+) -> DataFrame:
+    """Add ``shifted_day``, a random day of the period, for trials where rainfall is short.
+
+    Versions of one event share their day. Hand-entered events, which have no id, are told apart
+    by date and place.
+    """
+    start, end = period
+    event = F.coalesce("event_id", F.xxhash64("event_date", "latitude", "longitude"))
+    offset = random_index((end - start).days, seed, "shifted day", event)
+    return reports.withColumn("shifted_day", F.date_add(F.lit(start), offset.cast("int")))
+
+
+def as_catalog_rows(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``entries`` with exactly the catalog's columns; those they lack are null."""
+    return catalog.limit(0).unionByName(entries, allowMissingColumns=True).select(*catalog.columns)
+
+
+def classify_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct hand-entered events, with their number of ``copies`` and a ``status``.
+
+    An entry without a readable date or a place is ``rejected``. It is ``known`` if the catalog
+    has a report with the same day, place and title, and otherwise to be ``inserted``.
+    """
+    # Structs compare null fields as equal, which is what untitled events need.
+    day = read_timestamp(F.col("event_date")).cast("date").alias("day")
+    identity = F.struct(day, "latitude", "longitude", "event_title").alias("identity")
+    distinct = checkpoint(
+        entries.groupBy(*entries.columns).agg(F.count("*").alias("copies")).select("*", identity)
+    )
+    known = catalog.select(identity).distinct().withColumn("known", F.lit(True))
+    status = (
+        F.when(F.isnull("identity.day") | ~_is_located(), "rejected")
+        .when(F.col("known"), "known")
+        .otherwise("inserted")
+    )
+    return probe_join(distinct, known, ["identity"]).select(
+        *entries.columns, "copies", status.alias("status")
+    )

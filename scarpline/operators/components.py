@@ -1,0 +1,100 @@
+"""Connected components of a graph whose nodes are grid cells and whose links are short.
+
+Links inside a tile are resolved by that tile's task. What remains are links across tile
+borders, between whole components; these are resolved in blocks of tiles, and so on until one
+block spans the grid. The number of steps depends on the grid's extent, not on the length of a
+chain, and a task sees only the borders inside its block however large a component grows.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scarpline.functions.geo import floor_div
+from scarpline.operators.joins import shuffle_join
+from scarpline.operators.tiles import tile_side
+from scarpline.session import checkpoint
+
+_BLOCK_GROWTH = 16
+
+
+def label_components(
+    cells: DataFrame, links: DataFrame, position: tuple[str, str], layer: Sequence[str] = ()
+) -> DataFrame:
+    """Add a ``component`` number that cells of a layer share exactly if links connect them.
+
+    ``links`` holds the ``layer`` and ``position`` columns of one cell and ``other_row`` and
+    ``other_col`` of another. ``cells`` is read twice, so it should be a checkpoint.
+    """
+    row, col = map(F.col, position)
+    extent = cells.agg(F.min(row), F.max(row), F.min(col), F.max(col)).first()
+    first_row, last_row, first_col, last_col = (bound or 0 for bound in extent)
+    width = max(last_row - first_row, last_col - first_col) + 1
+
+    def node(at_row: Column, at_col: Column) -> Column:
+        return (at_row - first_row) * width + (at_col - first_col)
+
+    start, end = node(row, col), node(F.col("other_row"), F.col("other_col"))
+    edges = links.select(
+        *layer, start.alias("start"), end.alias("end"), start.alias("node"), end.alias("root")
+    )
+    roots = _find_roots(edges, list(layer), width, tile_side(cells))
+    return _follow(cells.withColumn("component", start), "component", roots, layer)
+
+
+def _find_roots(edges: DataFrame, layer: list[str], width: int, side: int) -> DataFrame:
+    """The ``root`` of every ``node`` that is not a root itself.
+
+    An edge joins ``node`` and ``root``; ``start`` and ``end`` say where on the grid it lies.
+    """
+
+    def block(place: str) -> Column:
+        block_row = floor_div(F.col(place), width * side)
+        return block_row * width + floor_div(F.col(place) % width, side)
+
+    def resolve(block_edges: pa.Table) -> pa.Table:
+        nodes, roots = _join_up(block_edges["node"].to_numpy(), block_edges["root"].to_numpy())
+        keys = {name: pa.repeat(block_edges[name][0], len(nodes)) for name in layer}
+        return pa.table({**keys, "node": nodes, "root": roots})
+
+    spans_grid = side >= width
+    if not spans_grid:
+        edges = checkpoint(edges)
+    inside = block("start") == block("end")
+    inner = edges.where(inside).select(*layer, "node", "root", block("start").alias("block"))
+    roots = inner.groupBy(*layer, "block").applyInArrow(resolve, inner.drop("block").schema)
+    if spans_grid:
+        return roots
+
+    crossing = edges.where(~inside)
+    if crossing.isEmpty():
+        return roots
+    roots = checkpoint(roots)
+    crossing = _follow(_follow(crossing, "node", roots, layer), "root", roots, layer)
+    above = checkpoint(_find_roots(crossing, layer, width, side * _BLOCK_GROWTH))
+    return _follow(roots, "root", above, layer).unionByName(above)
+
+
+def _follow(rows: DataFrame, column: str, roots: DataFrame, layer: Sequence[str]) -> DataFrame:
+    """Replace the nodes in ``column`` by their roots."""
+    steps = roots.select(*layer, F.col("node").alias(column), F.col("root").alias("_next"))
+    joined = shuffle_join(rows, steps, [*layer, column], "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
+
+
+def _join_up(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that are not the least of their component, and that least node for each."""
+    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = parent != np.arange(len(nodes))
+    return nodes[moved], nodes[parent[moved]]

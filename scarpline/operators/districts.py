@@ -1,0 +1,121 @@
+"""District outlines laid over points and maps.
+
+``rings`` are outer rings as ``sources.geojson.outer_rings`` gives them.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.geo import MAP_CELL, Box, cell_of, map_cell_centre
+from scarpline.operators.joins import lookup_join, shuffle_join
+from scarpline.session import checkpoint
+
+_CELL = ("strip", "column")
+_CELLS_PER_DEGREE = 16.0
+
+# For an edge e: positive if the place lies to its left, 0 if on the line through it.
+_SIDE = "((e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1))"
+_CROSSED_GOING_EAST = f"(e.y1 > latitude) != (e.y2 > latitude) AND ({_SIDE} > 0) = (e.y2 > e.y1)"
+_TOUCHED = f"""
+    latitude >= least(e.y1, e.y2) AND latitude <= greatest(e.y1, e.y2)
+    AND longitude >= least(e.x1, e.x2) AND longitude <= greatest(e.x1, e.x2)
+    AND {_SIDE} = 0"""
+_IN_RING = f"""
+    size(filter(edges, e -> {_CROSSED_GOING_EAST})) % 2 = 1 OR exists(edges, e -> {_TOUCHED})"""
+
+
+def label_points(rings: DataFrame, box: Box | None) -> DataFrame:
+    """Where to print each ring's name: the mean of its vertices, if that lies inside ``box``."""
+    labels = rings.selectExpr(
+        "district_id",
+        "ring_no",
+        "name",
+        "size(ring) AS vertices",
+        "try_divide(aggregate(ring, 0D, (sum, v) -> sum + v[0]), size(ring)) AS longitude",
+        "try_divide(aggregate(ring, 0D, (sum, v) -> sum + v[1]), size(ring)) AS latitude",
+    )
+    if box is None:
+        return labels.limit(0)
+    return labels.where(box.strictly_contains(F.col("latitude"), F.col("longitude")))
+
+
+def locate(places: DataFrame, rings: DataFrame) -> DataFrame:
+    """One row per place and ``district_id`` that holds it, inside a ring or on its edge.
+
+    Rings are cut into thin strips of latitude, filed under the grid cells that they span. A
+    place meets only the strips of its own cell, and only those few edges can decide whether it
+    is inside by the even-odd rule. The rows of ``places`` must be distinct.
+    """
+    strips = checkpoint(_ring_strips(rings))
+    edge_count = strips.agg(F.sum(F.size("edges"))).first()[0] or 0
+    filed = places.withColumns(cell_of(_CELL, _CELLS_PER_DEGREE))
+    inside = lookup_join(filed, strips, _CELL, "inner", edge_count).where(_IN_RING)
+    return inside.select(*places.columns, "district_id").distinct()
+
+
+def _ring_strips(rings: DataFrame) -> DataFrame:
+    def cells_between(first: Column, last: Column) -> Column:
+        ends = (F.floor(end * _CELLS_PER_DEGREE) for end in (first, last))
+        return F.explode(F.sequence(*ends))
+
+    edges = rings.selectExpr(
+        "district_id",
+        "ring_no",
+        """inline(zip_with(
+            ring,
+            concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)),
+            (a, b) -> struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2)))""",
+    )
+    return (
+        edges.withColumn("strip", cells_between(F.col("y1"), F.col("y2")))
+        .groupBy("district_id", "ring_no", "strip")
+        .agg(
+            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
+            F.min(F.least("x1", "x2")).alias("west"),
+            F.max(F.greatest("x1", "x2")).alias("east"),
+        )
+        .withColumn("column", cells_between(F.col("west"), F.col("east")))
+        .select(*_CELL, "district_id", "edges")
+    )
+
+
+def _names(rings: DataFrame) -> DataFrame:
+    return rings.select("district_id", "name").distinct()
+
+
+def event_counts(rings: DataFrame, events: DataFrame) -> DataFrame:
+    """Every district with its number of ``events`` and the times of the first and the last."""
+    sites = events.groupBy("latitude", "longitude").agg(
+        F.count("*").alias("events"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    )
+    counts = (
+        locate(sites, rings)
+        .groupBy("district_id")
+        .agg(
+            F.sum("events").alias("events"),
+            F.min("first_event").alias("first_event"),
+            F.max("last_event").alias("last_event"),
+        )
+    )
+    return shuffle_join(_names(rings), counts, ["district_id"], "left").fillna(0, ["events"])
+
+
+def risk_summary(
+    rings: DataFrame, zones: DataFrame, stride: int = study.FINE_ZONING.stride
+) -> DataFrame:
+    """Per district, layer and risk class: the map ``cells`` centred in it and their ``share``."""
+    cells = zones.select("layer", *MAP_CELL, "risk_class", "probability")
+    classes = (
+        locate(checkpoint(cells).withColumns(map_cell_centre(stride)), rings)
+        .groupBy("district_id", "layer", "risk_class")
+        .agg(F.count("*").alias("cells"), F.avg("probability").alias("mean_probability"))
+    )
+    share = F.col("cells") / F.sum("cells").over(Window.partitionBy("district_id", "layer"))
+    return shuffle_join(classes, _names(rings), ["district_id"], "inner").select(
+        *("district_id", "layer", "risk_class", "name", "cells"),
+        share.alias("share"),
+        "mean_probability",
+    )

@@ -1,0 +1,102 @@
+"""Feature tables: assembling, checking and preparing them for the model."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.errors import InputError
+from scarpline.functions.risk import scenario_list
+from scarpline.operators import terrain
+from scarpline.operators.rain_lookup import RainGrid
+from scarpline.session import checkpoint
+
+log = logging.getLogger(__name__)
+
+POINT_COLUMNS = ("point_id", "event_date", "latitude", "longitude", "label")
+
+
+def is_complete(features: Sequence[str] = study.MEASURED_FEATURES) -> Column:
+    """Whether a row has a value for every feature."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features))
+
+
+def with_point_features(points: DataFrame, bands: DataFrame, rain: RainGrid) -> DataFrame:
+    """Add the seven terrain bands and the two rainfall features to each point; nulls stay.
+
+    Points need a unique ``point_id``, ``event_date``, ``latitude`` and ``longitude``.
+    """
+    rained_on = rain.with_rain_features(points, ["point_id"], F.to_date("event_date"))
+    return terrain.sample_at(checkpoint(rained_on), bands).select(
+        *points.columns, *study.TERRAIN_BANDS, *study.RAIN_FEATURES
+    )
+
+
+def with_interaction(rows: DataFrame) -> DataFrame:
+    """Add ``rain_slope_danger``: soaked ground matters more the steeper it is."""
+    return rows.withColumn("rain_slope_danger", F.col("rainfall_3d_cum") * F.col("slope"))
+
+
+def available_features(rows: DataFrame, wanted: Sequence[str] = study.MODEL_FEATURES) -> list[str]:
+    """The wanted features that ``rows`` has, in the wanted order."""
+    return [name for name in wanted if name in rows.columns]
+
+
+def training_matrix(
+    rows: DataFrame, key: str, wanted: Sequence[str] = study.MODEL_FEATURES
+) -> DataFrame:
+    """``key``, ``label`` and the wanted features of the complete rows.
+
+    Feature columns that the table lacks are reported, and the others are used.
+    """
+    if {"rainfall_3d_cum", "slope"} <= set(rows.columns):
+        rows = with_interaction(rows)
+    features = available_features(rows, wanted)
+    if not features:
+        raise InputError(f"The training table has none of the features {', '.join(wanted)}.")
+    if missing := [name for name in wanted if name not in features]:
+        log.warning("The training table lacks %s; using the other features.", ", ".join(missing))
+    return rows.where(is_complete(features)).select(key, "label", *features)
+
+
+def under_scenarios(
+    grid: DataFrame, scenarios: Sequence[study.Scenario] = study.SCENARIOS
+) -> DataFrame:
+    """Each cell of a terrain grid once per ``scenario``, with all ten features."""
+    return with_interaction(grid.select("*", F.inline(scenario_list(scenarios))))
+
+
+def label_counts(rows: DataFrame) -> dict[int, int]:
+    """The number of rows with each of the two labels that occurs."""
+    return dict(sorted(rows.groupBy("label").count().collect()))
+
+
+def balanced_weights(counts: dict[int, int]) -> dict[int, float]:
+    """The row weight that gives every label the same share of the total weight."""
+    total = sum(counts.values())
+    return {label: total / (len(counts) * count) for label, count in counts.items()}
+
+
+def quality_by_label(
+    rows: DataFrame, features: Sequence[str] = study.MEASURED_FEATURES
+) -> DataFrame:
+    """Per label and feature: its gaps, zeros and mean, and the rows that any gap costs."""
+    profiles = (
+        F.expr(f"""struct(
+            '{name}' AS feature,
+            count_if(`{name}` IS NULL) AS missing,
+            count_if(`{name}` = 0) AS zeros,
+            avg(`{name}`) AS mean_value)""")
+        for name in features
+    )
+    by_label = rows.groupBy("label").agg(
+        F.count("*").alias("plots"),
+        F.count_if(~is_complete(features)).alias("dropped"),
+        F.array(*profiles).alias("profiles"),
+    )
+    return by_label.select("*", F.inline("profiles")).selectExpr(
+        *("label", "feature", "plots", "missing", "zeros", "mean_value", "dropped"),
+        "100 * dropped / plots AS dropped_percent",
+    )

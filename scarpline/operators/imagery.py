@@ -1,0 +1,67 @@
+"""A cloud-free composite of satellite scenes, and the vegetation index read from it."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.geo import PIXEL
+from scarpline.functions.surface import normalised_difference, reflectance
+from scarpline.operators.joins import hot_keys, lookup_join, shuffle_join
+
+
+def clear_scenes(
+    scenes: DataFrame,
+    period: tuple[date, date] = study.SCENE_PERIOD,
+    max_cloud: float = study.MAX_CLOUD_PERCENT,
+) -> DataFrame:
+    """The scenes taken in the period, its end excluded, with less than ``max_cloud`` percent."""
+    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in period)
+    taken = F.col("acquired_at")
+    return scenes.where((taken >= start) & (taken < end) & (F.col("cloud_cover") < max_cloud))
+
+
+def readings_of(scene_pixels: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The pixel readings that belong to one of ``scenes``."""
+    return lookup_join(scene_pixels, scenes.select("scene_id"), ["scene_id"], "left_semi")
+
+
+def with_pixel_counts(scenes: DataFrame, scene_pixels: DataFrame) -> DataFrame:
+    """Add each scene's distinct ``pixels``, and the ``complete_pixels`` that have both bands."""
+    counts = (
+        readings_of(scene_pixels, scenes)
+        .selectExpr("scene_id", *PIXEL, "sr_b4 IS NOT NULL AND sr_b5 IS NOT NULL AS complete")
+        .distinct()
+        .groupBy("scene_id")
+        .agg(F.count("*").alias("pixels"), F.count_if("complete").alias("complete_pixels"))
+    )
+    counted = shuffle_join(scenes, counts, ["scene_id"], "left")
+    return counted.fillna(0, ["pixels", "complete_pixels"])
+
+
+def median_composite(readings: DataFrame) -> DataFrame:
+    """Per pixel: its ``observations`` and the exact median of each band. Repeats count once.
+
+    With evenly spread pixels, one shuffle serves both the removal of repeats and the medians.
+    If some pixel is hot, each of the two steps aggregates before it shuffles instead.
+    """
+    if not hot_keys(readings, PIXEL):
+        readings = readings.repartition(*PIXEL)
+    return (
+        readings.distinct()
+        .groupBy(*PIXEL)
+        .agg(
+            F.count("*").alias("observations"),
+            F.median("sr_b4").alias("median_b4"),
+            F.median("sr_b5").alias("median_b5"),
+        )
+    )
+
+
+def with_vegetation_index(composite: DataFrame) -> DataFrame:
+    """Add the ``red`` and ``nir`` reflectance of the medians, and their index ``ndvi``."""
+    scaled = composite.withColumns(
+        {"red": reflectance(F.col("median_b4")), "nir": reflectance(F.col("median_b5"))}
+    )
+    return scaled.withColumn("ndvi", normalised_difference(F.col("nir"), F.col("red")))

@@ -1,0 +1,87 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Rasters and rainfall compress to a byte or two per row, so Spark's estimate from file sizes
+would broadcast tables that do not fit in memory. The joins here broadcast only what they have
+counted, and otherwise shuffle with the hot keys salted.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline.session import task_count
+
+BROADCAST_ROWS_SETTING = "spark.scarpline.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = 500_000
+
+# Hot keys are looked for in a sample. It steers where rows go and never changes a result.
+_SAMPLE_SHARE = 0.01
+_HOT_SAMPLE_ROWS = 20
+_MOST_HOT_KEYS = 256
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether a table of narrow rows may be broadcast; ``size`` saves counting them."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return (table.count() if size is None else size) <= limit
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the most frequent keys among those that hold thousands of rows.
+
+    The list is bounded; any milder skew that remains is left to adaptive execution.
+    """
+    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
+    counts = sampled.groupBy(F.xxhash64(*keys).alias("key")).count()
+    hottest = counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).orderBy(F.desc("count"))
+    return [row.key for row in hottest.limit(_MOST_HOT_KEYS).collect()]
+
+
+def shuffle_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two large tables whose keys are evenly spread. Sort-merge, so it can spill."""
+    return rows.join(table.hint("merge"), list(keys), how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join skewed ``rows`` to a large ``table`` that has few rows per key.
+
+    The rows of a hot key are dealt over all tasks, and only that key's table rows are copied to
+    meet them. ``how`` is ``inner`` or one of the left joins.
+    """
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return shuffle_join(rows, table, keys, how)
+    salts = task_count(rows.sparkSession)
+    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
+    # The partition id parts identical rows, and unlike rand() is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copied = table.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    )
+    return shuffle_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, size: int | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that is usually small but grows with the data.
+
+    ``size`` is the table's row count if it is known; a row that holds an array should count
+    once per element.
+    """
+    if fits_broadcast(table, size):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def probe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a far larger ``table`` that has one row per key.
+
+    While the rows are few, their keys filter the table before it is shuffled. ``rows`` is read
+    more than once, so it should be a plain scan or a checkpoint.
+    """
+    if fits_broadcast(rows):
+        table = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    return salted_join(rows, table, keys, "left")

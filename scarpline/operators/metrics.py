@@ -1,0 +1,139 @@
+"""How well scores tell the two labels apart.
+
+Every function takes rows with a ``label`` of 0 or 1 and a score column, and ignores rows without
+a score. ``by`` names grouping columns, in which null is a group like any other.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.risk import predicted_label
+from scarpline.operators.quantiles import SKETCH_ACCURACY
+from scarpline.session import checkpoint
+
+# Outcomes by (label, prediction).
+OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("positives", "negatives")]
+
+
+def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """``positives``, ``negatives`` and the exact area ``auc`` under the ROC curve, per group.
+
+    The area is the share of positive-negative pairs that the score orders rightly, ties counting
+    half; null without both labels. Distinct scores are cut into ranges of equal size. Pairs
+    within a range are counted there, and pairs across ranges follow from the ranges' totals, so
+    a large group is spread over many tasks.
+    """
+    tallies = (
+        rows.dropna(subset=score)
+        .groupBy(*by, score)
+        .agg(
+            F.count_if(F.col("label") == 1).alias("positives"),
+            F.count_if(F.col("label") == 0).alias("negatives"),
+        )
+        .repartitionByRange(*by, score)
+        .withColumn("score_range", F.spark_partition_id())
+    )
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+    up_to_score = F.sum(negatives).over(Window.partitionBy(*by, "score_range").orderBy(score))
+    ranges = (
+        tallies.withColumn("wins", positives * (up_to_score - negatives / 2))
+        .groupBy(*by, "score_range")
+        .agg(*_totals(), F.sum("wins").alias("wins"))
+    )
+    # A group has at most one range per shuffle partition.
+    wins = F.expr("""
+        aggregate(
+            sort_array(collect_list(struct(score_range, positives, negatives, wins))),
+            struct(0D AS below, 0D AS wins),
+            (sum, next) -> struct(
+                sum.below + next.negatives AS below,
+                sum.wins + next.wins + next.positives * sum.below AS wins),
+            sum -> sum.wins)""")
+    auc = F.try_divide(wins, F.sum(positives) * F.sum(negatives))
+    areas = ranges.groupBy(*by).agg(*_totals(), auc.alias("auc"))
+    return areas.fillna(0, ["positives", "negatives"])
+
+
+def approximate_roc_auc(rows: DataFrame, score: str, tolerance: float = 0.002) -> DataFrame:
+    """``roc_auc`` over all rows, off by less than ``tolerance``, without shuffling the scores.
+
+    Scores are binned at quantiles of the negatives, each cut being a bin of its own. Only pairs
+    that share a bin between two cuts can be miscounted, by a half each, and such a bin holds
+    little more than ``tolerance`` of the negatives.
+    """
+    # Adding 0 turns -0 into 0, which the binning would otherwise tell apart.
+    scored = rows.dropna(subset=score).select("label", (F.col(score) + 0.0).alias(score))
+    steps = math.ceil(1 / tolerance)
+    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    sketch = F.percentile_approx(score, shares, max(SKETCH_ACCURACY, 4 * steps))
+    cuts = scored.where("label = 0").agg(sketch).first()[0] or [0.0]
+    splits = sorted({-math.inf, *cuts, *(math.nextafter(c, math.inf) for c in cuts), math.inf})
+    binned = Bucketizer(splits=splits, inputCol=score, outputCol="bin").transform(scored)
+    return roc_auc(binned, "bin")
+
+
+def with_auc_spread(areas: DataFrame) -> DataFrame:
+    """Add ``auc_mean`` and ``auc_std``, the mean and population deviation over all groups."""
+    areas = checkpoint(areas)
+    spread = areas.agg(F.avg("auc").alias("auc_mean"), F.stddev_pop("auc").alias("auc_std"))
+    return areas.withColumns(
+        {name: F.lit(value).cast("double") for name, value in spread.first().asDict().items()}
+    )
+
+
+def outcome_counts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the true and false negatives and positives: ``tn``, ``fp``, ``fn``, ``tp``."""
+    label, prediction = F.col("label"), predicted_label(F.col(score))
+    counts = (
+        F.count_if((label == actual) & (prediction == predicted)).alias(name)
+        for name, (actual, predicted) in OUTCOMES.items()
+    )
+    return rows.dropna(subset=score).groupBy(*by).agg(*counts)
+
+
+def confusion_matrix(outcomes: DataFrame) -> DataFrame:
+    """``outcome_counts`` as four rows per group: ``label``, ``prediction`` and ``points``."""
+    entries = ", ".join(f"{label}, {guess}, {name}" for name, (label, guess) in OUTCOMES.items())
+    stacked = outcomes.selectExpr("*", f"stack(4, {entries}) AS (label, prediction, points)")
+    return stacked.drop(*OUTCOMES)
+
+
+def classification_report(outcomes: DataFrame) -> DataFrame:
+    """``outcome_counts`` as five rows per group of precision, recall, F1 and support.
+
+    There is an ``item`` for each class, for their plain and their support-weighted mean, and for
+    accuracy, which stands under ``f1``. A ratio with nothing to divide by is 0.
+    """
+
+    def ratio(part: str, whole: str) -> str:
+        return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+    def of_class(hits: str, false_alarms: str, misses: str) -> list[str]:
+        return [
+            ratio(hits, f"{hits} + {false_alarms}"),
+            ratio(hits, f"{hits} + {misses}"),
+            ratio(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+        ]
+
+    safe, slide = of_class("tn", "fn", "fp"), of_class("tp", "fp", "fn")
+    total = "tn + fp + fn + tp"
+    weighted = [ratio(f"{a} * (tn + fp) + {b} * (tp + fn)", total) for a, b in zip(safe, slide)]
+    items = {
+        study.LABEL_NAMES[0]: [*safe, "tn + fp"],
+        study.LABEL_NAMES[1]: [*slide, "tp + fn"],
+        "accuracy": ["NULL", "NULL", ratio("tn + tp", total), total],
+        "macro avg": [*(f"({a} + {b}) / 2" for a, b in zip(safe, slide)), total],
+        "weighted avg": [*weighted, total],
+    }
+    entries = ", ".join(f"'{item}', {', '.join(values)}" for item, values in items.items())
+    stacked = f"stack({len(items)}, {entries}) AS (item, precision, recall, f1, support)"
+    return outcomes.selectExpr("*", stacked).drop(*OUTCOMES)

@@ -1,0 +1,223 @@
+"""Which slides lie within a given distance of a place.
+
+Distances are planar, in degrees, and "within" means strictly nearer than the radius.
+
+Events are first reduced to distinct sites and the sites are packed into grid cells, so a place
+meets only the cells around it, in an equi-join. A crowded cell is not listed but subdivided,
+level by level, and keeps its totals and bounding box. A place that has such a cell wholly in or
+out of reach never looks inside, so a dense belt of slides costs no join of all with all.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.geo import cell_of, floor_div, length
+from scarpline.operators.components import label_components
+from scarpline.operators.joins import lookup_join, shuffle_join
+from scarpline.session import checkpoint
+
+_PLACE = ("latitude", "longitude")
+_CELL = ("cell_row", "cell_col")
+_TOP_CELL = ("other_row", "other_col")
+
+# A top-level cell's diagonal is shorter than the radius, so its sites all reach one another.
+_TOP_SIDE_IN_RADII = 0.7
+_SUBDIVISION = 4
+# Cells at this level are about as small as doubles can tell apart.
+_DEEPEST_LEVEL = 20
+_LISTED_SITES = 128
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The cells of one size, filed under the coarser cell from which a place reaches them.
+
+    Each ``cell`` has a bounding box, a ``delegate`` (one of its sites, carrying the totals of
+    all) and, unless it is crowded, its ``members``. ``size`` counts the listed sites.
+    """
+
+    cells: DataFrame
+    size: int
+
+
+class SiteIndex:
+    """The sites of ``events`` (``event_id``, ``latitude``, ``longitude``), ready for searching.
+
+    Places passed to the methods need ``latitude``, ``longitude`` and a unique ``key``.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        radius: float = study.BUFFER_DEGREES,
+        listed_sites: int = _LISTED_SITES,
+    ):
+        self._radius = radius
+        self._per_degree = 1 / (radius * _TOP_SIDE_IN_RADII)
+        self._sites = checkpoint(
+            events.groupBy(*_PLACE).agg(
+                F.min("event_id").alias("event_id"), F.count("*").alias("events")
+            )
+        )
+        self._levels = list(self._build_levels(listed_sites))
+
+    def outside(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The places that have no event within the radius."""
+        reached = self._search(places, key, opens=self._nothing_found()).select(*key).distinct()
+        return shuffle_join(places, reached, key, "left_anti").select(*places.columns)
+
+    def count_within(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The key of every place, with the ``events`` and distinct ``sites`` within the radius."""
+        found = self._search(places, key, opens=self._straddles()).select(*key, "events", "sites")
+        nothing = places.selectExpr(*key, "0L AS events", "0L AS sites")
+        return (
+            found.unionByName(nothing)
+            .groupBy(*key)
+            .agg(F.sum("events").alias("events"), F.sum("sites").alias("sites"))
+        )
+
+    def nearest(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
+        """For places within reach: the nearest ``event_id``, its ``distance``, and all ``events``.
+
+        Among events equally near, the smallest id wins.
+        """
+        may_be_nearer = F.col("gap") <= F.col("best")
+        found = self._search(places, key, opens=self._straddles() | may_be_nearer)
+        return (
+            found.groupBy(*key)
+            .agg(
+                F.min(F.struct("distance", "event_id")).alias("nearest"),
+                F.sum("events").alias("events"),
+            )
+            .select(*key, "nearest.*", "events")
+        )
+
+    def clusters(self) -> DataFrame:
+        """Every site with the cluster that chains of events within the radius tie it into.
+
+        A cluster is named by its anchor, the site of least latitude and then longitude.
+        """
+        sites = self._sites.withColumns(cell_of(_CELL, self._per_degree))
+        reached = self._search(self._sites, _PLACE, opens=self._nothing_found())
+        links = reached.withColumns(cell_of(_CELL, self._per_degree)).select(*_CELL, *_TOP_CELL)
+        cells = checkpoint(
+            label_components(sites.select(*_CELL).distinct(), links.distinct(), _CELL)
+        )
+        cell_count = cells.count()
+        labelled = lookup_join(sites, cells, _CELL, "inner", cell_count)
+        totals = labelled.groupBy("component").agg(
+            F.min(F.struct(*_PLACE)).alias("anchor"),
+            F.count("*").alias("cluster_sites"),
+            F.sum("events").alias("cluster_events"),
+        )
+        return lookup_join(labelled, totals, ["component"], "inner", cell_count).select(
+            *_PLACE,
+            "events",
+            F.col("anchor.latitude").alias("anchor_latitude"),
+            F.col("anchor.longitude").alias("anchor_longitude"),
+            "cluster_sites",
+            "cluster_events",
+        )
+
+    def _straddles(self) -> Column:
+        return F.col("span") >= self._radius
+
+    def _nothing_found(self) -> Column:
+        return F.col("best") >= self._radius
+
+    def _build_levels(self, listed_sites: int) -> Iterator[_Level]:
+        sites = self._sites
+        for depth in range(_DEEPEST_LEVEL + 1):
+            sites = sites.withColumns(cell_of(_CELL, self._per_degree * _SUBDIVISION**depth))
+            counts = sites.groupBy(*_CELL).count()
+            crowded = counts.where(F.col("count") > listed_sites).select(*_CELL)
+            crowded_count = crowded.count() if depth < _DEEPEST_LEVEL else 0
+            if not crowded_count:
+                yield self._pack(sites.withColumn("crowded", F.lit(None)), depth)
+                return
+            crowded = crowded.withColumn("crowded", F.lit(True))
+            sites = checkpoint(lookup_join(sites, crowded, _CELL, "left", crowded_count))
+            yield self._pack(sites, depth)
+            sites = sites.where("crowded").drop("crowded")
+
+    def _pack(self, sites: DataFrame, depth: int) -> _Level:
+        site = F.expr("struct(latitude, longitude, event_id, events, 1L AS sites)")
+        delegate = F.min(site).withField("events", F.sum("events")).withField("sites", F.count("*"))
+        cells = sites.groupBy(*_CELL).agg(
+            F.min("latitude").alias("south"),
+            F.max("latitude").alias("north"),
+            F.min("longitude").alias("west"),
+            F.max("longitude").alias("east"),
+            delegate.alias("delegate"),
+            F.collect_list(F.when(F.isnull("crowded"), site)).alias("members"),
+        )
+        filed = cells.select(F.struct("*").alias("cell"))
+        for name, low, high in zip(_CELL, ("south", "west"), ("north", "east")):
+            if depth:
+                home = floor_div(F.col(f"cell.{name}"), _SUBDIVISION)
+            else:
+                home = F.explode(self._cells_in_reach(F.col(f"cell.{low}"), F.col(f"cell.{high}")))
+            filed = filed.withColumn(name, home)
+        filed = checkpoint(filed)
+        return _Level(filed, filed.agg(F.sum(F.size("cell.members") + 1)).first()[0] or 0)
+
+    def _cells_in_reach(self, low: Column, high: Column) -> Column:
+        # The margin is wider than any floating-point error in a distance.
+        reach = self._radius * (1 + 1e-6)
+        return F.sequence(
+            F.floor((low - reach) * self._per_degree), F.floor((high + reach) * self._per_degree)
+        )
+
+    def _search(self, places: DataFrame, key: Sequence[str], opens: Column) -> DataFrame:
+        """One row per place and site or delegate within the radius, with its top-level cell.
+
+        ``opens`` says when a crowded cell must be looked into rather than be taken by its
+        delegate. It may use the least (``gap``) and greatest (``span``) distance to the cell's
+        box, and the distance to the nearest delegate of that top-level cell (``best``).
+        """
+        latitude, longitude = map(F.col, _PLACE)
+        to_south, to_north = F.col("cell.south") - latitude, latitude - F.col("cell.north")
+        to_west, to_east = F.col("cell.west") - longitude, longitude - F.col("cell.east")
+        zero = F.lit(0.0)
+        gap = length(F.greatest(to_south, to_north, zero), F.greatest(to_west, to_east, zero))
+        span = length(F.least(to_south, to_north), F.least(to_west, to_east))
+
+        def distance_to(site: str) -> Column:
+            return length(
+                F.col(f"{site}.latitude") - latitude, F.col(f"{site}.longitude") - longitude
+            )
+
+        def own_cell(names: Sequence[str]) -> dict[str, Column]:
+            return {name: F.col(f"cell.{field}") for name, field in zip(names, _CELL)}
+
+        place = list(dict.fromkeys([*key, *_PLACE]))
+        carried = [*place, *_TOP_CELL]
+        found = []
+        frontier = places.select(*place).withColumns(cell_of(_CELL, self._per_degree))
+        for level in self._levels:
+            met = lookup_join(frontier, level.cells, _CELL, "inner", level.size)
+            met = met.where(gap < self._radius)
+            if level is self._levels[0]:
+                met = met.withColumns(own_cell(_TOP_CELL))
+            found.append(met.select(*carried, F.explode("cell.members").alias("site")))
+            if level is self._levels[-1]:
+                break
+            best = F.min(distance_to("cell.delegate")).over(Window.partitionBy(*key, *_TOP_CELL))
+            crowded = checkpoint(
+                met.where(F.size("cell.members") == 0)
+                .withColumns({"gap": gap, "span": span, "best": best, **own_cell(_CELL)})
+                .select(*carried, *_CELL, opens.alias("open"), F.col("cell.delegate").alias("site"))
+            )
+            found.append(crowded.where("NOT open").select(*carried, "site"))
+            frontier = crowded.where("open").select(*carried, *_CELL)
+        return (
+            reduce(DataFrame.unionByName, found)
+            .withColumn("distance", distance_to("site"))
+            .where(F.col("distance") < self._radius)
+            .select(*carried, "distance", "site.event_id", "site.events", "site.sites")
+        )

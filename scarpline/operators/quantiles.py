@@ -1,0 +1,131 @@
+"""Medians of whole columns, exact and approximate.
+
+Spark's ``median`` gathers every distinct value of a column in one task. Here a quantile sketch
+only proposes a narrow span around the middle and exact counts confirm it. Each step shrinks the
+span a thousandfold and shuffles nothing but counts.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+# A sketch of this accuracy misplaces a quantile by at most 1 / accuracy of the rows.
+SKETCH_ACCURACY = 10_000
+
+# A span is listed value by value once the sketch guarantees that it holds no more rows.
+_LISTED_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The values at ``ranks`` (from 0) among a column's ``size`` values in [low, high]."""
+
+    column: str
+    low: float
+    high: float
+    size: int
+    ranks: tuple[int, ...]
+
+    @property
+    def value(self) -> Column:
+        value = F.col(self.column).cast("double")
+        return F.when(value.between(self.low, self.high), value)
+
+    def propose(self, accuracy: int) -> Column:
+        """Two values that should enclose the wanted ones."""
+        shares = [
+            max(self.ranks[0] / self.size - 2 / accuracy, 0.0),
+            min((self.ranks[-1] + 1) / self.size + 2 / accuracy, 1.0),
+        ]
+        return F.percentile_approx(self.value, shares, accuracy)
+
+    def piece(self, first: float, last: float, listed: bool) -> Column:
+        """A tag shared by the values below, at, between and above the two proposed ones."""
+        value = self.value
+        side = F.signum(value - first) + F.signum(value - last)
+        own = F.when(F.lit(listed) & value.between(first, last), value)
+        return F.struct(side.alias("side"), own.alias("own"), value.alias("value"))
+
+
+def exact_medians(
+    rows: DataFrame,
+    columns: Sequence[str],
+    accuracy: int = SKETCH_ACCURACY,
+    listed_rows: int = _LISTED_ROWS,
+) -> dict[str, float]:
+    """The exact median of each column that has any value, by name.
+
+    ``rows`` is scanned a few times, so it should be a stored table or a checkpoint. The two
+    tuning arguments trade scans for memory and do not affect the result.
+    """
+    sizes = rows.agg(*(F.count(column) for column in columns)).first()
+    searches = [
+        _Search(column, -math.inf, math.inf, size, ((size - 1) // 2, size // 2))
+        for column, size in zip(columns, sizes)
+        if size
+    ]
+    middles = defaultdict(list)
+    while searches:
+        narrowed = []
+        for search, pieces in zip(searches, _count_pieces(rows, searches, accuracy, listed_rows)):
+            before = 0
+            for piece in pieces:
+                ranks = tuple(r - before for r in search.ranks if 0 <= r - before < piece.size)
+                if ranks and piece.low == piece.high:
+                    middles[search.column] += [piece.low] * len(ranks)
+                elif ranks:
+                    span = _Search(search.column, piece.low, piece.high, piece.size, ranks)
+                    narrowed.append(span)
+                before += piece.size
+        searches = narrowed
+    return {column: (lower + upper) / 2 for column, (lower, upper) in middles.items()}
+
+
+def _count_pieces(
+    rows: DataFrame, searches: list[_Search], accuracy: int, listed_rows: int
+) -> list[list[Row]]:
+    """Cut each search's span into pieces, and give their ``low``, ``high`` and ``size``."""
+    proposals = rows.agg(*(search.propose(accuracy) for search in searches)).first()
+    # Each proposal lies at most three sketch errors away from the wanted ranks.
+    tags = [
+        search.piece(first, last, listed=6 * search.size / accuracy <= listed_rows)
+        for search, (first, last) in zip(searches, proposals)
+    ]
+    counted = (
+        rows.select(F.posexplode(F.array(*tags)).alias("search", "tag"))
+        .select("search", "tag.*")
+        .dropna(subset="value")
+        .groupBy("search", "side", "own")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+    )
+    pieces = [[] for _ in searches]
+    for piece in sorted(counted.collect(), key=lambda piece: piece.low):
+        pieces[piece.search].append(piece)
+    return pieces
+
+
+def fill_with_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace nulls by their column's exact median, and count them per row in ``filled``."""
+    medians = exact_medians(rows, columns)
+    filled = sum((F.col(column).isNull().cast("int") for column in medians), F.lit(0))
+    return rows.withColumn("filled", filled).withColumns(
+        {column: F.coalesce(column, F.lit(median)) for column, median in medians.items()}
+    )
+
+
+def approximate_medians(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Per column: its ``present`` and ``missing`` values and a sketched ``median``, in one scan."""
+    summaries = (
+        F.struct(
+            F.lit(column).alias(name),
+            F.count(column).alias("present"),
+            F.count_if(F.isnull(column)).alias("missing"),
+            F.percentile_approx(column, 0.5, SKETCH_ACCURACY).cast("double").alias("median"),
+        )
+        for column in columns
+    )
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -1,0 +1,106 @@
+"""Daily rainfall per grid point, and what can be read from it."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.rain import clean_rain
+from scarpline.functions.risk import scenario_list
+from scarpline.operators.catalog import with_year_and_month
+from scarpline.operators.quantiles import SKETCH_ACCURACY
+from scarpline.sources.tables import small_table
+
+ARCHIVE_SCHEMA = "day date, lat double, lon double, year int, rainfall double"
+
+
+def served_cells(rain_cells: DataFrame, years: DataFrame) -> DataFrame:
+    """The cells of each year's file, with that ``year`` and their ``day``.
+
+    ``years`` has one row of ``year``, ``file_id`` and ``epoch`` per calendar year, so it is small
+    enough to collect and broadcast. Its file ids are pushed into the scan.
+    """
+    served = years.select("year", "file_id", F.unix_date("epoch")).collect()
+    epochs = small_table(rain_cells.sparkSession, served, "year int, file_id bigint, epoch int")
+    return (
+        rain_cells.where(F.col("file_id").isin([row.file_id for row in served]))
+        .join(F.broadcast(epochs), "file_id")
+        .withColumn("day", F.expr("date_from_unix_date(CAST(epoch + time_offset AS int))"))
+        .select("year", "day", "lat", "lon", "rain_mm")
+    )
+
+
+def daily_rain(rain_cells: DataFrame, years: DataFrame) -> DataFrame:
+    """The cleaned archive: each year's own days, from that year's file."""
+    cells = served_cells(rain_cells, years).where(F.year("day") == F.col("year"))
+    return cells.select("day", "lat", "lon", "year", clean_rain(F.col("rain_mm")).alias("rainfall"))
+
+
+def with_antecedent(archive: DataFrame, days: int = study.ANTECEDENT_DAYS) -> DataFrame:
+    """Add ``rainfall_3d_cum``, the rain of the days before; null unless all of them are known.
+
+    A grid point has at most one row per day, which bounds its window.
+    """
+    history = Window.partitionBy("lat", "lon").orderBy("day")
+    unbroken = F.lag("day", days).over(history) == F.date_sub("day", days)
+    total = reduce(add, (F.lag("rainfall", back).over(history) for back in range(days, 0, -1)))
+    return archive.withColumn("rainfall_3d_cum", F.when(unbroken, total))
+
+
+def heaviest_per_year(rolling: DataFrame) -> DataFrame:
+    """Each year's wettest day and grid point among those with a known antecedent total.
+
+    Ties go to the earliest day, then the smallest coordinates.
+    """
+    columns = ("day", "lat", "lon", *study.RAIN_FEATURES)
+    wettest_first = F.struct((-F.col("rainfall")).alias("dryness"), *columns)
+    return (
+        rolling.dropna(subset=list(study.RAIN_FEATURES))
+        .groupBy("year")
+        .agg(F.min(wettest_first).alias("storm"))
+        .select("year", *(f"storm.{name}" for name in columns))
+    )
+
+
+def reached_scenarios(
+    rolling: DataFrame, scenarios: Sequence[study.Scenario] = study.SCENARIOS
+) -> DataFrame:
+    """One row per day, grid point and ``scenario`` whose two rainfall values are both reached."""
+    # Six decimals absorb the error of adding up readings that meet a threshold exactly.
+    soaked = F.round("rainfall_3d_cum", 6) >= F.col("level.rainfall_3d_cum")
+    return (
+        rolling.withColumn("level", F.explode(scenario_list(scenarios)))
+        .where(soaked & (F.col("rainfall") >= F.col("level.rainfall")))
+        .select("level.scenario", "day", "lat", "lon", *study.RAIN_FEATURES)
+    )
+
+
+def monthly_rain_and_events(archive: DataFrame, events: DataFrame) -> DataFrame:
+    """Each month's rainfall over the whole grid, beside its number of events."""
+    rain = (
+        with_year_and_month(archive, "day")
+        .groupBy("year", "month")
+        .agg(
+            F.count("rainfall").alias("readings"),
+            F.avg("rainfall").alias("mean_rainfall"),
+            F.max("rainfall").alias("max_rainfall"),
+        )
+    )
+    slides = with_year_and_month(events).groupBy("year", "month").agg(F.count("*").alias("events"))
+    return rain.join(slides, ["year", "month"], "full").fillna(0, ["readings", "events"])
+
+
+def wet_day_quantiles(archive: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Sketched percentiles of the rainfall on wet days, by calendar month."""
+    sketch = F.percentile_approx("rainfall", [p / 100 for p in percents], SKETCH_ACCURACY)
+    return (
+        archive.where("rainfall > 0")
+        .groupBy(F.month("day").alias("month"))
+        .agg(
+            F.count("*").alias("readings"),
+            *(sketch[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+        )
+    )

@@ -1,0 +1,123 @@
+"""Which rainfall file serves which year, and what is in each file."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.dates import read_epoch
+from scarpline.functions.rain import is_fill_value, unmasked
+from scarpline.operators.joins import shuffle_join
+from scarpline.sources.schemas import CUBE_DIMENSIONS, CUBE_SUFFIX, RAIN_VARIABLES
+
+_HEADER = ("file_name", "file_id", "variable_name", "dimension_names", "time_units")
+
+# In the publisher's file names, the year directly follows this marker.
+_YEAR_MARKER = "ind"
+
+
+def _is_cube() -> Column:
+    return F.col("file_name").endswith(CUBE_SUFFIX)
+
+
+def _first_file_per_year(candidates: DataFrame) -> DataFrame:
+    """The header with the smallest name, then id, for each ``year``; adds its ``epoch``."""
+    header = F.when(F.isnotnull("file_id"), F.struct(*_HEADER))
+    chosen = candidates.groupBy("year").agg(F.min(header).alias("header"))
+    return chosen.select("year", "header.*").withColumn("epoch", read_epoch(F.col("time_units")))
+
+
+def year_files(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
+    """Each accepted ``year`` with its ``file_id``, ``epoch`` and ``status``.
+
+    A year's file is the first cube that has the year anywhere in its name. The status is ``ok``
+    or says why the year is unusable: ``no_file``, ``bad_variable``, ``bad_dimensions`` or
+    ``bad_units``.
+    """
+    every_year = F.explode(F.sequence(*map(F.lit, years))).alias("year")
+    named = (
+        rain_files.where(_is_cube())
+        .select(every_year, *_HEADER)
+        .where(F.col("file_name").contains(F.col("year").cast("string")))
+    )
+    calendar = rain_files.sparkSession.range(1, numPartitions=1).select(every_year)
+    chosen = _first_file_per_year(named.unionByName(calendar, allowMissingColumns=True))
+
+    dimensions = F.transform("dimension_names", lambda name: F.upper(name))
+    has_axes = [F.arrays_overlap(dimensions, F.lit(list(n))) for n in CUBE_DIMENSIONS.values()]
+    status = (
+        F.when(F.isnull("file_id"), "no_file")
+        .when(_fails(F.upper("variable_name").isin(*RAIN_VARIABLES)), "bad_variable")
+        .when(_fails(*has_axes), "bad_dimensions")
+        .when(F.isnull("epoch"), "bad_units")
+        .otherwise("ok")
+    )
+    return chosen.select("year", "file_id", "epoch", status.alias("status"))
+
+
+def _fails(*checks: Column) -> Column:
+    """Whether any check is false or null."""
+    return ~F.forall(F.array(*checks), lambda passed: passed.eqNullSafe(True))
+
+
+def usable_years(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
+    """``year``, ``file_id`` and ``epoch`` of the accepted years whose file can be read."""
+    return year_files(rain_files, years).where("status = 'ok'").drop("status")
+
+
+def with_marked_year(rain_files: DataFrame) -> DataFrame:
+    """Add the ``year`` that follows the first marker in a cube's name; null if none does."""
+    after_marker = F.get(F.split("file_name", _YEAR_MARKER, limit=2), 1)
+    year = F.regexp_extract(after_marker, r"^\d{4}", 0).try_cast("int")
+    return rain_files.withColumn("year", F.when(_is_cube(), year))
+
+
+def marked_year_files(rain_files: DataFrame) -> DataFrame:
+    """The header and ``epoch`` of the first file for every ``year`` marked in a file name."""
+    return _first_file_per_year(with_marked_year(rain_files).dropna(subset="year"))
+
+
+def audit(rain_files: DataFrame, rain_cells: DataFrame) -> DataFrame:
+    """For every file: the sizes and ends of its axes, and its gaps, masks and fill values.
+
+    One scan tallies the readings under each of their three coordinates, so only the axes are
+    shuffled, however large a cube is.
+    """
+    reading = F.col("rain_mm")
+    coordinates = F.array("lat", "lon", F.col("time_offset").cast("double"))
+    axes = (
+        rain_cells.select("file_id", "rain_mm", F.posexplode(coordinates).alias("axis", "value"))
+        .groupBy("file_id", "axis", "value")
+        .agg(
+            F.count("*").alias("cells"),
+            F.count_if(F.isnull(unmasked(reading))).alias("masked"),
+            F.count_if(is_fill_value(reading)).alias("fill_values"),
+        )
+    )
+    lat, lon, offset = (F.when(F.col("axis") == axis, F.col("value")) for axis in range(3))
+    tallies = ("cells", "masked", "fill_values")
+    per_file = axes.groupBy("file_id").agg(
+        *(F.sum(F.when(F.col("axis") == 0, F.col(name))).alias(name) for name in tallies),
+        F.count(lat).alias("lats"),
+        F.count(lon).alias("lons"),
+        F.count(offset).alias("days"),
+        F.min(lat).alias("min_lat"),
+        F.max(lat).alias("max_lat"),
+        F.min(lon).alias("min_lon"),
+        F.max(lon).alias("max_lon"),
+        F.min(offset).cast("bigint").alias("first_offset"),
+        F.max(offset).cast("bigint").alias("last_offset"),
+    )
+    epochs = rain_files.select("file_id", read_epoch(F.col("time_units")).alias("epoch"))
+    return (
+        shuffle_join(epochs, per_file, ["file_id"], "left")
+        .selectExpr(
+            "file_id",
+            *("cells", "lats", "lons", "days", "min_lat", "max_lat", "min_lon", "max_lon"),
+            "date_add(epoch, try_cast(first_offset AS int)) AS first_day",
+            "date_add(epoch, try_cast(last_offset AS int)) AS last_day",
+            "last_offset - first_offset + 1 - days AS missing_days",
+            "masked",
+            "fill_values",
+        )
+        .fillna(0, [*tallies, "lats", "lons", "days", "missing_days"])
+    )

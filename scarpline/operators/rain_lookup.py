@@ -1,0 +1,172 @@
+"""Rainfall at arbitrary places and days, from the nearest reading in that year's cube.
+
+Latitude, longitude and day are each snapped to the nearest value on the cube's own axis, however
+far that is. Axes may be irregular and differ from year to year, so each is held as a table of
+the gaps between its values, filed in equal bins. Snapping is then an equi-join on year and bin,
+and fetching the reading an equi-join on the three snapped values.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.dates import in_years
+from scarpline.functions.rain import clean_rain
+from scarpline.operators.joins import lookup_join, probe_join
+from scarpline.operators.rain_archive import served_cells
+from scarpline.session import checkpoint
+
+_AXES = ("cell_lat", "cell_lon", "cell_day")
+
+
+@dataclass(frozen=True)
+class _Bins:
+    """Equal bins over one axis of all years, about as many as a year has values."""
+
+    least: float = 0.0
+    greatest: float = 0.0
+    values: int = 0
+    years: int = 1
+
+    @property
+    def last(self) -> int:
+        return self.values // self.years
+
+    @property
+    def filed_gaps(self) -> int:
+        """At most this many rows file the gaps: one per gap and one per bin border crossed."""
+        return self.values + self.years * self.last
+
+    def of(self, value: Column) -> Column:
+        share = (value - self.least) / (self.greatest - self.least or 1.0)
+        return F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * self.last)
+
+
+def _day_of_year(day: Column, year: Column) -> Column:
+    """Days since the year began. A cube may hold days outside its year."""
+    return F.datediff(day, F.make_date(year, F.lit(1), F.lit(1))).cast("double")
+
+
+class RainGrid:
+    """The cubes named in ``years`` (``year``, ``file_id``, ``epoch``), ready for lookups.
+
+    ``ties`` says whether a value halfway between two on an axis takes the smaller or the larger.
+    """
+
+    def __init__(
+        self,
+        rain_cells: DataFrame,
+        years: DataFrame,
+        ties: Literal["smaller", "larger"] = "smaller",
+    ):
+        self._ties = ties
+        self._readings = served_cells(rain_cells, years).select(
+            F.col("year").alias("rain_year"),
+            F.col("lat").alias("cell_lat"),
+            F.col("lon").alias("cell_lon"),
+            _day_of_year(F.col("day"), F.col("year")).alias("cell_day"),
+            "rain_mm",
+        )
+        along = Window.partitionBy("rain_year", "axis").orderBy("below")
+        self._gaps = checkpoint(
+            self._readings.select("rain_year", F.posexplode(F.array(*_AXES)).alias("axis", "below"))
+            .distinct()
+            .select(
+                "*",
+                F.lead("below").over(along).alias("above"),
+                F.isnull(F.lag("below").over(along)).alias("is_first"),
+            )
+        )
+        extents = self._gaps.groupBy("axis").agg(
+            F.min("below"), F.max("below"), F.count("*"), F.count_if("is_first")
+        )
+        self._bins = {axis: _Bins(*extent) for axis, *extent in extents.collect()}
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no year has any reading."""
+        return not self._bins
+
+    def nearest(self, points: DataFrame, day: Column) -> DataFrame:
+        """Add the nearest ``cell_lat``, ``cell_lon`` and ``rain_day``, and two forms of its rain.
+
+        ``rain_mm`` is the reading as stored. ``rainfall`` is the cleaned reading, and 0 in a year
+        without a cube, where all the others are null.
+        """
+        snapped = points.withColumn("rain_year", F.year(day))
+        targets = (F.col("latitude"), F.col("longitude"), _day_of_year(day, F.col("rain_year")))
+        for axis, target in enumerate(targets):
+            snapped = self._snap(snapped, axis, target)
+        found = probe_join(checkpoint(snapped), self._readings, ["rain_year", *_AXES])
+        rainfall = F.when(F.isnull("cell_day"), 0.0).otherwise(clean_rain(F.col("rain_mm")))
+        return found.select(
+            *points.columns,
+            "cell_lat",
+            "cell_lon",
+            F.expr("date_add(make_date(rain_year, 1, 1), CAST(cell_day AS int)) AS rain_day"),
+            "rain_mm",
+            rainfall.alias("rainfall"),
+        )
+
+    def with_rain_features(
+        self, points: DataFrame, key: Sequence[str], day: Column, days: int = study.ANTECEDENT_DAYS
+    ) -> DataFrame:
+        """Add ``rainfall`` on the day and ``rainfall_3d_cum``, its sum over the days before.
+
+        Each day is looked up in its own year's cube, all in one join. One masked day makes the
+        sum null. ``key`` must be unique.
+        """
+        lagged = points.withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        found = self.nearest(lagged, F.date_sub(day, "days_back"))
+        on_the_day, *before = (
+            F.max(F.when(F.col("days_back") == back, F.col("rainfall"))) for back in range(days + 1)
+        )
+        totals = found.groupBy(*key).agg(
+            *(F.first(name).alias(name) for name in points.columns if name not in key),
+            on_the_day.alias("rainfall"),
+            reduce(add, before).alias("rainfall_3d_cum"),
+        )
+        return totals.select(*points.columns, *study.RAIN_FEATURES)
+
+    def _snap(self, points: DataFrame, axis: int, target: Column) -> DataFrame:
+        """Add the value on ``axis`` that is nearest to ``target``; null if either is absent."""
+        bins = self._bins.get(axis, _Bins())
+        below, above, is_first = F.col("below"), F.col("above"), F.col("is_first")
+        # The first and the last gap of an axis reach out to all that lies beyond them.
+        covered = F.sequence(
+            F.when(is_first, 0).otherwise(bins.of(below)),
+            F.when(above.isNull(), bins.last).otherwise(bins.of(above)),
+        )
+        filed = self._gaps.where(F.col("axis") == axis).withColumn("bin", F.explode(covered))
+        binned = points.withColumn("bin", F.when(target.isNotNull(), bins.of(target)))
+        met = lookup_join(binned, filed, ["rain_year", "bin"], "left", bins.filed_gaps)
+
+        in_gap = (is_first | (target >= below)) & (above.isNull() | (target < above))
+        down, up = target - below, above - target
+        goes_up = up < down if self._ties == "smaller" else up <= down
+        nearest = F.when(goes_up, above).otherwise(below).alias(_AXES[axis])
+        return met.where(below.isNull() | in_gap).select(*points.columns, nearest)
+
+
+def coverage_by_label(points: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
+    """How many points of each label are dry, wet, masked or dated outside the rainfall years.
+
+    ``all_zero`` is the telltale of cubes that match no point in time, place or naming.
+    """
+    dry = F.count_if(F.col("rainfall") == 0)
+    return points.groupBy("label").agg(
+        F.count("*").alias("points"),
+        F.count_if(~in_years(F.col("event_date"), years)).alias("outside_years"),
+        dry.alias("zero_rain"),
+        F.count_if(F.col("rainfall") > 0).alias("wet"),
+        F.count_if(F.isnull("rainfall")).alias("null_rain"),
+        F.avg("rainfall").alias("mean_rainfall"),
+        F.avg("rainfall_3d_cum").alias("mean_3d_cum"),
+        (dry == F.count("*")).alias("all_zero"),
+    )

@@ -1,0 +1,61 @@
+"""Global row numbers, and the random orders, folds and samples built on them."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.draws import random_bits
+from scarpline.session import checkpoint
+
+# monotonically_increasing_id() keeps the partition above these bits and the row within them.
+_ROW_BITS = 33
+
+
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0
+) -> DataFrame:
+    """Sort the rows and number them without gaps, with no task seeing more than its share.
+
+    Each range of the order is numbered on its own and then moved up by the sizes of the ranges
+    before it. Rows that tie in ``order_by`` should be identical; the partition they came from
+    lets a large group of them span several ranges.
+    """
+    ranges = checkpoint(
+        rows.withColumn(name, F.spark_partition_id())
+        .repartitionByRange(*order_by, name)
+        .sortWithinPartitions(*order_by)
+        .withColumn(name, F.monotonically_increasing_id())
+    )
+    range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
+    first_number = F.get(F.expr(f"array({', '.join(f'{n}L' for n in starts)})"), range_no)
+    return ranges.withColumn(name, first_number + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+
+
+def seeded_shuffle(
+    rows: DataFrame, key: Sequence[str], name: str = "position", seed: int = study.SEED
+) -> DataFrame:
+    """Put the rows in a repeatable random order and number them from 0."""
+    return number_rows(rows, [random_bits(seed, "shuffle", *key), *key], name)
+
+
+def stratified_folds(
+    rows: DataFrame, key: str, folds: int = study.FOLDS, seed: int = study.SEED
+) -> DataFrame:
+    """Add a random ``fold`` from 1. Within each ``label``, fold sizes differ by at most one.
+
+    The labels are laid end to end, each shuffled, and the rows are dealt out in turn.
+    """
+    dealt = number_rows(rows, ["label", random_bits(seed, "fold", key), key], "fold")
+    return dealt.withColumn("fold", (F.col("fold") % folds + 1).cast("int"))
+
+
+def seeded_sample(
+    rows: DataFrame, key: str, size: int = study.EXPLAINED_ROWS, seed: int = study.SEED
+) -> DataFrame:
+    """A repeatable uniform sample of exactly ``size`` rows, or all rows if there are fewer."""
+    return rows.orderBy(random_bits(seed, "sample", key), key).limit(size)

@@ -1,0 +1,118 @@
+"""Safe points to set against the known slides.
+
+A classifier needs places where nothing happened. They are drawn over the whole study box and
+kept out of a buffer around every slide, since ground beside a slide is hardly safer.
+"""
+
+import logging
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.draws import random_index, uniform
+from scarpline.functions.geo import Box
+from scarpline.operators.joins import shuffle_join
+from scarpline.operators.proximity import SiteIndex
+from scarpline.operators.ranking import number_rows, seeded_shuffle
+from scarpline.session import checkpoint
+
+log = logging.getLogger(__name__)
+
+# Each batch of candidates is this much larger than the acceptance rate so far calls for.
+_OVERDRAW = 2.0
+
+_POINT_COLUMNS = ("event_id", "event_time", "latitude", "longitude")
+
+
+@dataclass(frozen=True)
+class SamplingRules:
+    """How many safe points are wanted, how far from any slide, and how hard to try."""
+
+    per_event: int = study.NEGATIVES_PER_EVENT
+    radius: float = study.BUFFER_DEGREES
+    attempts_per_point: int = study.ATTEMPTS_PER_NEGATIVE
+    seed: int = study.SEED
+
+
+def first_accepted(
+    candidates: DataFrame, key: str, events: DataFrame, rules: SamplingRules = SamplingRules()
+) -> DataFrame:
+    """Fill the quota of safe points from given candidates, tried in the order of ``key``.
+
+    Adds ``attempt`` and ``accepted_no``, both counted from 1.
+    """
+    quota = events.count() * rules.per_event
+    tried = number_rows(candidates, [key], "attempt", start=1)
+    allowed = tried.where(F.col("attempt") <= quota * rules.attempts_per_point)
+    accepted = _take_first(SiteIndex(events, rules.radius).outside(allowed, [key]), quota)
+    _warn_of_shortfall(accepted.count(), quota)
+    return accepted
+
+
+def draw_safe_places(
+    events: DataFrame, box: Box, rules: SamplingRules = SamplingRules()
+) -> DataFrame:
+    """Random safe places in ``box``: ``attempt``, ``latitude`` and ``longitude``.
+
+    The result is that of trying numbered candidates one by one until the quota is full or the
+    attempts run out. They are in fact tried in a few large batches, sized by the acceptance rate
+    seen so far.
+    """
+    quota = events.count() * rules.per_event
+    limit = quota * rules.attempts_per_point
+    index = SiteIndex(events, rules.radius)
+
+    batches, tried, found = [], 0, 0
+    while not batches or (found < quota and tried < limit):
+        tries_per_point = (tried + 1) / (found + 1)
+        until = min(limit, tried + math.ceil((quota - found) * tries_per_point * _OVERDRAW))
+        candidates = random_places(events.sparkSession, box, range(tried, until), rules.seed)
+        batches.append(checkpoint(index.outside(candidates, ["attempt"])))
+        tried, found = until, found + batches[-1].count()
+    _warn_of_shortfall(found, quota)
+    return _take_first(reduce(DataFrame.unionByName, batches), quota).drop("accepted_no")
+
+
+def random_places(spark: SparkSession, box: Box, attempts: range, seed: int) -> DataFrame:
+    """A stretch of the endless sequence of uniform places in ``box``, numbered by ``attempt``."""
+    return spark.range(attempts.start, attempts.stop).select(
+        F.col("id").alias("attempt"),
+        (uniform(seed, "latitude", "id") * (box.north - box.south) + box.south).alias("latitude"),
+        (uniform(seed, "longitude", "id") * (box.east - box.west) + box.west).alias("longitude"),
+    )
+
+
+def labelled_points(
+    events: DataFrame, box: Box, rules: SamplingRules = SamplingRules()
+) -> DataFrame:
+    """Events (``label`` 1) and safe points (0) in one shuffled table, numbered by ``point_id``.
+
+    A safe point borrows the time of a random event. That gives it rainfall, and from the same
+    seasons as the slides, so that the model cannot tell the labels apart by date alone.
+    """
+    slides = number_rows(events.select(*_POINT_COLUMNS), _POINT_COLUMNS, "origin")
+    slide_count = slides.count()
+    lender = random_index(max(slide_count, 1), rules.seed, "borrowed time", "attempt")
+    places = draw_safe_places(slides, box, rules).withColumn("origin", lender)
+    safe = shuffle_join(places, slides.select("origin", "event_time"), ["origin"], "inner")
+
+    points = slides.withColumn("label", F.lit(1)).unionByName(
+        safe.withColumns({"origin": F.col("attempt") + slide_count, "label": F.lit(0)}),
+        allowMissingColumns=True,
+    )
+    shuffled = seeded_shuffle(points.drop("attempt"), ["origin"], "point_id", rules.seed)
+    return shuffled.select("point_id", *_POINT_COLUMNS, "label")
+
+
+def _take_first(accepted: DataFrame, quota: int) -> DataFrame:
+    numbered = number_rows(accepted, ["attempt"], "accepted_no", start=1)
+    return numbered.where(F.col("accepted_no") <= quota)
+
+
+def _warn_of_shortfall(found: int, quota: int) -> None:
+    if found < quota * study.SHORTFALL_WARNING_SHARE:
+        log.warning("Found only %d of the %d safe points wanted.", found, quota)

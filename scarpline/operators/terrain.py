@@ -1,0 +1,180 @@
+"""Terrain bands derived from an elevation raster, whose rows rise northward.
+
+A measure that needs a neighbour which is absent or void is null, so the raster's edge has no
+slope or curvature. All neighbourhood bands come from one pass over the same tiles.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions import surface
+from scarpline.functions.geo import MAP_CELL, PIXEL, Box, floor_div, is_centre_pixel, pixel_of
+from scarpline.functions.risk import clip_unit
+from scarpline.operators import imagery
+from scarpline.operators.joins import probe_join, shuffle_join
+from scarpline.operators.tiles import focal
+from scarpline.session import checkpoint
+
+_NEIGHBOURS = ("east", "west", "north", "south")
+
+# Below this range of illumination the relief counts as evenly lit and is not stretched.
+_LEAST_CONTRAST = 1e-6
+
+
+def _neighbours(heights: np.ndarray) -> list[np.ndarray]:
+    """The height of the next pixel to the east, west, north and south."""
+    padded = np.pad(heights, 1, constant_values=np.nan)
+    return [padded[1:-1, 2:], padded[1:-1, :-2], padded[2:, 1:-1], padded[:-2, 1:-1]]
+
+
+def _laplacian(heights: np.ndarray) -> list[np.ndarray]:
+    """The eight surrounding heights added up, less eight times the pixel's own."""
+    padded = np.pad(heights, 1, constant_values=np.nan)
+    columns = padded[:-2] + padded[1:-1] + padded[2:]
+    return [columns[:, :-2] + columns[:, 1:-1] + columns[:, 2:] - 9 * heights]
+
+
+def _circle_totals(heights: np.ndarray, radius: int) -> list[np.ndarray]:
+    """The number and the sum of the known heights in a circle, added up chord by chord."""
+    rows, cols = heights.shape
+    terms = np.stack([~np.isnan(heights), np.nan_to_num(heights)])
+    running = np.pad(terms, [(0, 0), (radius, radius), (radius + 1, radius)]).cumsum(axis=2)
+    totals = np.zeros_like(terms)
+    for rise in range(-radius, radius + 1):
+        half_chord = math.isqrt(radius**2 - rise**2)
+        line = running[:, radius + rise :][:, :rows]
+        totals += line[:, :, radius + 1 + half_chord :][:, :, :cols]
+        totals -= line[:, :, radius - half_chord :][:, :, :cols]
+    return list(totals)
+
+
+def _slope_bands(spacing: float) -> dict[str, Column]:
+    eastward = (F.col("east") - F.col("west")) / (2 * spacing)
+    northward = (F.col("north") - F.col("south")) / (2 * spacing)
+    known = F.isnotnull("elevation")
+    return {
+        "slope": F.when(known, surface.slope(eastward, northward)),
+        "aspect": F.when(known, surface.aspect(eastward, northward)),
+    }
+
+
+def _position_bands() -> dict[str, Column]:
+    mean = F.try_divide("circle_sum", "pixels")
+    return {
+        "pixels": F.col("pixels").cast("int"),
+        "mean_elevation": mean,
+        "tpi": F.col("elevation") - mean,
+    }
+
+
+def with_slope_and_aspect(dem: DataFrame, spacing: float = study.PIXEL_METRES) -> DataFrame:
+    """Add ``slope`` and ``aspect`` in degrees, from the four adjacent pixels."""
+    around = focal(dem, "elevation", 1, _neighbours, _NEIGHBOURS)
+    return around.withColumns(_slope_bands(spacing)).drop(*_NEIGHBOURS)
+
+
+def with_curvature(dem: DataFrame) -> DataFrame:
+    """Add ``curvature`` in metres: positive in hollows, negative on ridges, 0 on any plane."""
+    return focal(dem, "elevation", 1, _laplacian, ["curvature"])
+
+
+def with_topographic_position(dem: DataFrame, radius: int = study.TPI_RADIUS_PIXELS) -> DataFrame:
+    """Add the known ``pixels`` in the radius, their ``mean_elevation``, and ``tpi`` above it."""
+
+    def kernel(heights: np.ndarray) -> list[np.ndarray]:
+        return _circle_totals(heights, radius)
+
+    around = focal(dem, "elevation", radius, kernel, ["pixels", "circle_sum"])
+    return around.withColumns(_position_bands()).drop("circle_sum")
+
+
+def with_wetness(slopes: DataFrame, flow_cells: DataFrame) -> DataFrame:
+    """Add the ``flow_accum`` of the coarser flow raster, and the wetness index ``twi``."""
+    flow_cell = {
+        name: floor_div(F.col(index), study.PIXELS_PER_FLOW_CELL)
+        for name, index in zip(("flow_row", "flow_col"), PIXEL)
+    }
+    joined = shuffle_join(slopes.withColumns(flow_cell), flow_cells, list(flow_cell), "left")
+    twi = surface.wetness(F.col("flow_accum"), F.col("slope"))
+    return joined.withColumn("twi", twi).drop(*flow_cell)
+
+
+def terrain_bands(
+    dem: DataFrame,
+    flow_cells: DataFrame,
+    scene_readings: DataFrame,
+    where: Column | None = None,
+    spacing: float = study.PIXEL_METRES,
+    radius: int = study.TPI_RADIUS_PIXELS,
+) -> DataFrame:
+    """Every pixel of ``dem`` with the seven terrain bands.
+
+    ``where`` is a condition on ``pixel_row`` and ``pixel_col`` for callers that want only some
+    pixels. Neighbourhoods still see them all, but the joins and the composite are spared.
+    """
+
+    def kernel(heights: np.ndarray) -> list[np.ndarray]:
+        return _neighbours(heights) + _laplacian(heights) + _circle_totals(heights, radius)
+
+    outputs = [*_NEIGHBOURS, "curvature", "pixels", "circle_sum"]
+    relief = focal(dem, "elevation", max(radius, 1), kernel, outputs)
+    if where is not None:
+        relief, scene_readings = relief.where(where), scene_readings.where(where)
+    relief = relief.withColumns({**_slope_bands(spacing), **_position_bands()})
+    vegetation = imagery.with_vegetation_index(imagery.median_composite(scene_readings))
+    stacked = shuffle_join(
+        with_wetness(relief, flow_cells), vegetation.select(*PIXEL, "ndvi"), PIXEL, "left"
+    )
+    return stacked.select(*PIXEL, *study.TERRAIN_BANDS)
+
+
+def with_hillshade(
+    raster: DataFrame,
+    spacing: float = study.PIXEL_METRES,
+    position: tuple[str, str] = PIXEL,
+    azimuth: float = 315.0,
+    altitude: float = 45.0,
+    exaggeration: float = 1.5,
+) -> DataFrame:
+    """Add the ``light`` that falls on each cell, and ``shade``: that stretched to [0, 1].
+
+    A cell with only one neighbour on an axis takes the gradient towards that neighbour.
+    """
+
+    def gradient(ahead: Column, behind: Column) -> Column:
+        own = F.col("elevation")
+        rise = F.coalesce((ahead - behind) / 2, ahead - own, own - behind)
+        return F.when(own.isNotNull(), rise / spacing * exaggeration)
+
+    east, west, north, south = map(F.col, _NEIGHBOURS)
+    falling = surface.illumination(gradient(east, west), gradient(north, south), azimuth, altitude)
+    around = focal(raster, "elevation", 1, _neighbours, _NEIGHBOURS, position)
+    lit = checkpoint(around.select(*raster.columns, falling.alias("light")))
+
+    light = F.col("light")
+    darkest, brightest = lit.agg(F.min(light), F.max(light)).first()
+    if darkest is None or brightest - darkest <= _LEAST_CONTRAST:
+        return lit.withColumn("shade", clip_unit(light))
+    return lit.withColumn("shade", (light - darkest) / (brightest - darkest))
+
+
+def sample_at(points: DataFrame, raster: DataFrame) -> DataFrame:
+    """Add to each point its pixel and that pixel's bands; null where the raster has no pixel."""
+    return probe_join(points.withColumns(pixel_of()), raster, PIXEL)
+
+
+def at_map_cells(raster: DataFrame, stride: int) -> DataFrame:
+    """The centre pixels of a raster, keyed by ``map_row`` and ``map_col`` instead."""
+    cell = [floor_div(F.col(index), stride).alias(name) for name, index in zip(MAP_CELL, PIXEL)]
+    return raster.where(is_centre_pixel(stride)).select(*cell, *raster.drop(*PIXEL).columns)
+
+
+def extent(raster: DataFrame) -> Box | None:
+    """The box that the raster covers; None if it has no pixel."""
+    row, col = map(F.col, PIXEL)
+    edges = raster.agg(F.min(row), F.max(row) + 1, F.min(col), F.max(col) + 1).first()
+    return None if edges[0] is None else Box(*(edge / study.PIXELS_PER_DEGREE for edge in edges))

@@ -1,0 +1,66 @@
+"""Neighbourhood operations on a raster held as one row per cell.
+
+The raster is cut into square tiles, and cells near a border are also sent to the tiles beside
+it as a halo. That takes a single shuffle whatever the size of the neighbourhood, where a
+self-join would copy each cell once per neighbour. No task sees more than a tile and its halo.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from scarpline.functions.geo import PIXEL, floor_div
+
+TILE_SIDE_SETTING = "spark.scarpline.tileSide"
+_DEFAULT_TILE_SIDE = 256
+
+Kernel = Callable[[np.ndarray], Sequence[np.ndarray]]
+
+
+def tile_side(cells: DataFrame) -> int:
+    """The side of a tile, in cells."""
+    return int(cells.sparkSession.conf.get(TILE_SIDE_SETTING, str(_DEFAULT_TILE_SIDE)))
+
+
+def focal(
+    cells: DataFrame,
+    value: str,
+    reach: int,
+    kernel: Kernel,
+    outputs: Sequence[str],
+    position: tuple[str, str] = PIXEL,
+    layer: Sequence[str] = (),
+) -> DataFrame:
+    """Add to every cell the ``outputs`` that ``kernel`` computes from the cells around it.
+
+    The kernel gets a rectangle of ``value`` as a matrix, NaN where a cell is null or absent, and
+    returns one matrix of the same shape per output; NaN becomes null. It may look ``reach``
+    cells in each direction: where the rectangle ends sooner, so does the raster. ``position``
+    names the row and column, which are unique within each ``layer``.
+    """
+    side = tile_side(cells)
+    columns = cells.columns
+
+    def run_kernel(tile: pa.Table) -> pa.Table:
+        rows, cols = (tile[index].to_numpy() for index in position)
+        tile_row, tile_col = tile["_tile_row"][0].as_py(), tile["_tile_col"][0].as_py()
+        own = (rows // side == tile_row) & (cols // side == tile_col)
+        rows, cols = rows - rows.min(), cols - cols.min()
+        matrix = np.full((rows.max() + 1, cols.max() + 1), np.nan)
+        matrix[rows, cols] = tile[value].to_numpy()
+        result = tile.select(columns).filter(own)
+        own_cells = (rows[own], cols[own])
+        for name, band in zip(outputs, kernel(matrix), strict=True):
+            result = result.append_column(name, pa.array(band[own_cells], from_pandas=True))
+        return result
+
+    haloed = cells
+    for name, index in zip(("_tile_row", "_tile_col"), map(F.col, position)):
+        reached = F.sequence(floor_div(index - reach, side), floor_div(index + reach, side))
+        haloed = haloed.withColumn(name, F.explode(reached))
+    schema = StructType([*cells.schema, *(StructField(name, DoubleType()) for name in outputs)])
+    return haloed.groupBy(*layer, "_tile_row", "_tile_col").applyInArrow(run_kernel, schema)

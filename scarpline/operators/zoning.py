@@ -1,0 +1,118 @@
+"""Zonation maps, and the tables that compare and describe them.
+
+A map has one row per ``layer`` and map cell, with a ``probability`` and a ``risk_class``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions import risk
+from scarpline.functions.geo import MAP_CELL, map_cell_of
+from scarpline.operators.components import label_components
+from scarpline.operators.joins import shuffle_join
+from scarpline.session import checkpoint
+
+
+def with_zones(cells: DataFrame, zoning: study.Zoning = study.FINE_ZONING) -> DataFrame:
+    """Turn ``smoothed`` into a masked ``probability`` and its ``risk_class``.
+
+    The masks read ``slope`` and ``elevation``; where these are null they mask nothing.
+    """
+    masked = risk.masked_probability(F.col("smoothed"), F.col("slope"), F.col("elevation"), zoning)
+    rated = cells.withColumn("probability", masked).drop("smoothed")
+    return rated.withColumn("risk_class", risk.risk_class(F.col("probability"), zoning.edges))
+
+
+def with_colours(zones: DataFrame, shades: DataFrame) -> DataFrame:
+    """Add ``red``, ``green`` and ``blue``: the class colour over the cell's ``shade``."""
+    shaded = shuffle_join(zones, shades.select(*MAP_CELL, "shade"), MAP_CELL, "left")
+    colour = risk.shaded_colour(F.col("risk_class"), F.col("shade"))
+    return shaded.withColumns(colour).select(*zones.columns, *colour)
+
+
+def class_shifts(zones: DataFrame) -> DataFrame:
+    """For every two layers, how many shared ``cells`` go from each class to each other.
+
+    Cells with the same classes in all layers are counted together first, so layers are paired
+    once per such pattern and not once per cell.
+    """
+    patterns = (
+        zones.groupBy(*MAP_CELL)
+        .agg(F.sort_array(F.collect_list(F.struct("layer", "risk_class"))).alias("pattern"))
+        .groupBy("pattern")
+        .count()
+    )
+    shifts = (
+        patterns.selectExpr("*", "posexplode(pattern) AS (index, a)")
+        .selectExpr("*", "explode(slice(pattern, index + 2, size(pattern))) AS b")
+        .groupBy(
+            F.col("a.layer").alias("layer_a"),
+            F.col("b.layer").alias("layer_b"),
+            F.col("a.risk_class").alias("class_a"),
+            F.col("b.risk_class").alias("class_b"),
+        )
+        .agg(F.sum("count").alias("cells"))
+    )
+    shared = F.sum("cells").over(Window.partitionBy("layer_a", "layer_b"))
+    return shifts.withColumn("share", F.col("cells") / shared)
+
+
+def events_by_class(
+    zones: DataFrame, events: DataFrame, stride: int = study.FINE_ZONING.stride
+) -> DataFrame:
+    """Each class's share of its layer's area and of the events on that layer.
+
+    On a useful map the ``frequency_ratio`` of the two rises with the class.
+    """
+    hits = events.withColumns(map_cell_of(stride)).groupBy(*MAP_CELL).count()
+    classes = (
+        shuffle_join(zones, hits, MAP_CELL, "left")
+        .groupBy("layer", "risk_class")
+        .agg(F.count("*").alias("cells"), F.coalesce(F.sum("count"), F.lit(0)).alias("events"))
+    )
+    area_share, event_share = (
+        F.try_divide(name, F.sum(name).over(Window.partitionBy("layer")))
+        for name in ("cells", "events")
+    )
+    return classes.select(
+        "layer",
+        "risk_class",
+        "cells",
+        area_share.alias("area_share"),
+        "events",
+        event_share.alias("event_share"),
+        (event_share / area_share).alias("frequency_ratio"),
+    )
+
+
+def patches(zones: DataFrame, classes: Sequence[str] = study.HIGH_RISK_CLASSES) -> DataFrame:
+    """The contiguous areas of the given classes, named by their first cell, with size and extent.
+
+    Cells touch along a side, not at a corner.
+    """
+    cell = ["layer", *MAP_CELL]
+    chosen = zones.where(F.col("risk_class").isin(*classes))
+    chosen = checkpoint(chosen.select(*cell, "probability"))
+    steps = chosen.selectExpr(
+        "layer",
+        "map_row AS other_row",
+        "map_col AS other_col",
+        "stack(2, map_row + 1, map_col, map_row, map_col + 1) AS (map_row, map_col)",
+    )
+    links = shuffle_join(steps, chosen, cell, "left_semi")
+    return (
+        label_components(chosen, links, MAP_CELL, ["layer"])
+        .groupBy("layer", "component")
+        .agg(
+            F.min(F.struct(*MAP_CELL)).alias("first"),
+            F.count("*").alias("cells"),
+            F.max("map_row").alias("max_row"),
+            F.min("map_col").alias("min_col"),
+            F.max("map_col").alias("max_col"),
+            F.max("probability").alias("max_probability"),
+        )
+        .select("layer", "first.*", "cells", "max_row", "min_col", "max_col", "max_probability")
+    )

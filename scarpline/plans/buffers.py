@@ -1,0 +1,59 @@
+"""Queries on the exclusion buffers around the catalogued slides."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.geo import PIXEL
+from scarpline.operators import sampling
+from scarpline.operators.proximity import SiteIndex
+from scarpline.plans.catalog import clean_events
+from scarpline.sources.tables import read_table
+
+
+def _safe_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = read_table(spark, data_dir, "survey_points").where("label = 0")
+    return points.select("point_id", "event_date", "latitude", "longitude")
+
+
+def exclude_within_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspected safe points that lie outside the buffer of every slide."""
+    slides = SiteIndex(clean_events(spark, data_dir))
+    return slides.outside(_safe_points(spark, data_dir), ["point_id"])
+
+
+def nearest_event_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For inspected points inside a buffer: the nearest slide, and how many are that close."""
+    slides = SiteIndex(clean_events(spark, data_dir))
+    points = read_table(spark, data_dir, "survey_points")
+    return slides.nearest(points, ["point_id", "label"]).select(
+        "point_id",
+        "label",
+        "event_id",
+        F.col("distance").alias("distance_deg"),
+        (F.col("distance") * study.KM_PER_DEGREE).alias("distance_km"),
+        F.col("events").alias("events_within"),
+    )
+
+
+def first_accepted_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota of safe points, filled from the inspected ones in the order of their ids."""
+    candidates = _safe_points(spark, data_dir).drop("event_date")
+    return sampling.first_accepted(candidates, "point_id", clean_events(spark, data_dir))
+
+
+def exclusion_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pixels the buffers close to sampling, and how many slides close each."""
+    centres = read_table(spark, data_dir, "dem_pixels").withColumns(
+        {
+            coordinate: (F.col(index) + 0.5) / study.PIXELS_PER_DEGREE
+            for coordinate, index in zip(("latitude", "longitude"), PIXEL)
+        }
+    )
+    counts = SiteIndex(clean_events(spark, data_dir)).count_within(centres, PIXEL)
+    return counts.withColumn("excluded", F.col("events") > 0)
+
+
+def event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slide-prone belts: sites that lie in one another's buffers, directly or through a chain."""
+    return SiteIndex(clean_events(spark, data_dir)).clusters()

@@ -1,0 +1,47 @@
+"""Queries that check the labelled field plots and prepare them for the model."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scarpline import study
+from scarpline.operators import features, quantiles, ranking
+from scarpline.sources.tables import read_table, small_table
+
+
+def training_matrix(
+    spark: SparkSession, data_dir: str, wanted: Sequence[str] = study.MODEL_FEATURES
+) -> DataFrame:
+    """The model's input: complete plots only, with rain times slope as a tenth feature."""
+    plots = read_table(spark, data_dir, "field_plots", optional_columns=study.MEASURED_FEATURES)
+    return features.training_matrix(plots, "plot_id", wanted)
+
+
+def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By label, which features have gaps and how many plots that costs."""
+    return features.quality_by_label(read_table(spark, data_dir, "field_plots"))
+
+
+def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All plots with their gaps filled by column medians, as an alternative to dropping them."""
+    plots = read_table(spark, data_dir, "field_plots")
+    return quantiles.fill_with_medians(plots, study.MEASURED_FEATURES)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plots of each label, and the weight that keeps the rare slides from being ignored."""
+    counts = features.label_counts(training_matrix(spark, data_dir))
+    weights = features.balanced_weights(counts)
+    rows = [(label, count, weights[label]) for label, count in counts.items()]
+    return small_table(spark, rows, "label int, plots bigint, weight double")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows dealt at random into five folds of equal class balance."""
+    labels = training_matrix(spark, data_dir).select("plot_id", "label")
+    return ranking.stratified_folds(labels, "plot_id")
+
+
+def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeatable sample of training rows on which the model is explained."""
+    return ranking.seeded_sample(training_matrix(spark, data_dir), "plot_id")

@@ -1,0 +1,70 @@
+"""Spark sessions and the shared scratch space that jobs use."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column costs more than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the recommended settings. The library works with any other too."""
+    builder = SparkSession.builder.appName("scarpline")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="scarpline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to occupy the cluster."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply a Spark action to a handful of items at once, so that their jobs overlap."""
+    items = list(items)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]

@@ -1,0 +1,47 @@
+"""The event catalog as CSV, the form in which it is published."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from scarpline.errors import InputError
+from scarpline.sources import files
+from scarpline.sources.schemas import SCHEMAS
+from scarpline.sources.tables import require_columns
+
+REQUIRED_COLUMNS = ("event_date", "latitude", "longitude", "country_name", "admin_division_name")
+
+# RFC 4180: quotes are doubled, backslashes mean nothing, and spaces belong to the value.
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file, or a folder of files with the same header, as the typed catalog.
+
+    Columns are matched by name: unknown ones are left out, and absent optional ones are null,
+    as are empty values and numbers that cannot be read. ``event_date`` stays text. Quoted
+    values may span lines, so Spark cannot split a file: a large catalog should come in many.
+    """
+    if not any(entry.size for entry in files.list_folder(spark, path)):
+        raise InputError(f"The catalog is missing: there are no CSV files at {path}.")
+    reader = spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
+    header = reader.csv(path).columns
+    require_columns(header, REQUIRED_COLUMNS, path)
+
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["slide_reports"])}
+    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in header}
+    return reader.schema(in_file).csv(path).withColumns(absent).select(*types)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Export a flat table to a new folder of CSV files, without loss of precision."""
+    rows.write.options(
+        emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT
+    ).csv(path)

@@ -1,0 +1,48 @@
+"""Listing folders on any file system that Spark can read."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder; ``modified`` is in milliseconds since 1970."""
+
+    name: str
+    path: str
+    size: int
+    modified: int
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[Entry]:
+    """The entries of a folder in order of name; none if the folder is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    entries = (_entry(status, status.getLen()) for status in file_system.listStatus(location))
+    return sorted(entries, key=lambda entry: entry.name)
+
+
+def describe(spark: SparkSession, path: str) -> Entry:
+    """The entry at ``path``, with the size of everything below it."""
+    file_system, location = _locate(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    return _entry(file_system.getFileStatus(location), size)
+
+
+def _entry(status, size: int) -> Entry:
+    location = status.getPath()
+    return Entry(location.getName(), location.toString(), size, status.getModificationTime())
+
+
+def _locate(spark: SparkSession, path: str):
+    # PySpark has no file system API of its own, so this goes through Hadoop's.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,136 @@
+"""Result tables that a stopped job never leaves half written.
+
+Every write goes to a new subfolder of the table and counts only once Spark has put its
+``_SUCCESS`` marker there. Nothing is overwritten or deleted: a reader sees the old table or the
+new one, and a job may read the table that it is extending. A table has one writer at a time.
+"""
+
+import hashlib
+import uuid
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from scarpline.errors import InputError
+from scarpline.session import scratch_path
+from scarpline.sources import files
+
+# Subfolders are named write=<number>-<kind>-<origin>-<attempt>; Spark reads that as a column.
+_WRITE = "write"
+_WHOLE, _ADDED = "whole", "added"
+
+
+class _Write(NamedTuple):
+    number: int
+    origin: str
+    folder: str
+
+
+def _code(origin: str) -> str:
+    return hashlib.sha256(origin.encode()).hexdigest()[:16]
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A Parquet table: its last whole write, plus the rows added since."""
+
+    spark: SparkSession
+    path: str
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._writes())
+
+    def write_count(self) -> int:
+        """How many writes make up the table."""
+        return len(self._writes())
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the table's content, and return them as stored."""
+        return self._write(rows, _WHOLE, partition_by)
+
+    def append(
+        self, rows: DataFrame, partition_by: str | None = None, origin: str | None = None
+    ) -> DataFrame:
+        """Add ``rows`` without rewriting the others, and return the added rows as stored.
+
+        Rows from an ``origin`` that the table already holds are not added a second time.
+        """
+        return self._write(rows, _ADDED, partition_by, origin)
+
+    def read(self) -> DataFrame:
+        """All rows. Raises ``InputError`` if no write has finished."""
+        return self._scan(self._folders()).drop(_WRITE)
+
+    def read_latest(self, *key: str) -> DataFrame:
+        """For each key, the row that was written last."""
+        rows = self._scan(self._folders())
+        columns = rows.drop(_WRITE).columns
+        values = F.struct(*(name for name in columns if name not in key))
+        latest = rows.groupBy(*key).agg(F.max_by(values, _WRITE).alias("latest"))
+        return latest.select(*key, "latest.*").select(*columns)
+
+    def read_latest_partitions(self, column: str, schema: str) -> DataFrame:
+        """For each value of the partition column, the rows of the last write that has it."""
+        latest = {
+            entry.name: entry.path
+            for folder in self._folders()
+            for entry in files.list_folder(self.spark, folder)
+            if entry.name.startswith(f"{column}=")
+        }
+        declared = StructType.fromDDL(schema)
+        return self._scan(list(latest.values()) or self._folders(), declared).select(declared.names)
+
+    def _write(
+        self, rows: DataFrame, kind: str, partition_by: str | None, origin: str | None = None
+    ) -> DataFrame:
+        attempt = uuid.uuid4().hex
+        code, writes = _code(origin or attempt), self._writes()
+        folder = next((write.folder for write in writes if write.origin == code), None)
+        if folder is None:
+            number = writes[-1].number + 1 if writes else 0
+            folder = f"{self.path}/{_WRITE}={number:010d}-{kind}-{code}-{attempt[:8]}"
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(folder, partitionBy=partition_by)
+        return self._scan([folder], rows.schema).select(*rows.columns)
+
+    def _writes(self) -> list[_Write]:
+        """The finished writes that make up the table, oldest first."""
+        found = []
+        for entry in reversed(files.list_folder(self.spark, self.path)):
+            column, _, label = entry.name.partition("=")
+            if column == _WRITE and files.exists(self.spark, f"{entry.path}/_SUCCESS"):
+                number, kind, origin, _ = label.split("-")
+                found.append(_Write(int(number), origin, entry.path))
+                if kind == _WHOLE:
+                    break
+        return found[::-1]
+
+    def _folders(self) -> list[str]:
+        folders = [write.folder for write in self._writes()]
+        if not folders:
+            raise InputError(f"No table is stored at {self.path}; run the job that writes it.")
+        return folders
+
+    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
+
+class Workspace:
+    """The folder of a job's results; a new one in the shared folder if none is named."""
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        self.spark = spark
+        self.root = str(out_dir) if out_dir else scratch_path(spark, "results")
+
+    def path(self, name: str) -> str:
+        """The location of a result."""
+        return f"{self.root}/{name}"
+
+    def table(self, name: str) -> StoredTable:
+        """The result table of that name, whether or not it has been written."""
+        return StoredTable(self.spark, self.path(name))

@@ -1,0 +1,87 @@
+"""The input tables of a data folder.
+
+A table is a Parquet file or folder named ``<name>.parquet``. A stored table named ``<name>``, as
+the loading jobs write it, takes its place.
+"""
+
+import hashlib
+import logging
+from collections.abc import Collection, Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from scarpline.errors import InputError
+from scarpline.sources import files
+from scarpline.sources.schemas import SCHEMAS
+from scarpline.sources.store import StoredTable
+
+log = logging.getLogger(__name__)
+
+_PLAIN_SUFFIX = ".parquet"
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, optional_columns: Collection[str] = ()
+) -> DataFrame:
+    """Read an input table with its declared columns and types.
+
+    Raises ``InputError`` if the table is missing, or any column other than the optional ones.
+    """
+    path = _locate(spark, data_dir, name)
+    plain = path.endswith(_PLAIN_SUFFIX)
+    rows = spark.read.parquet(path) if plain else StoredTable(spark, path).read()
+    declared = StructType.fromDDL(SCHEMAS[name])
+    require_columns(rows.columns, set(declared.names) - set(optional_columns), path)
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in declared
+            if field.name in rows.columns
+        )
+    )
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that a job can do without; if it is missing, warn and give no rows."""
+    if _find(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    log.warning("Table %s is missing from %s; going on without it.", name, data_dir)
+    return small_table(spark, [], SCHEMAS[name])
+
+
+def require_columns(present: Collection[str], required: Iterable[str], source: str) -> None:
+    """Raise ``InputError`` if a required column is not present."""
+    missing = sorted(set(required) - set(present))
+    if missing:
+        raise InputError(f"{source} lacks the required columns {', '.join(missing)}.")
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A short code that changes when one of the tables is moved, rewritten or extended."""
+    entries = [files.describe(spark, _locate(spark, data_dir, name)) for name in names]
+    return hashlib.sha256(repr(entries).encode()).hexdigest()[:12]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows held in the query plan itself, so that reading them starts no Python worker."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema=to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
+def _find(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    path = f"{data_dir}/{name}"
+    if StoredTable(spark, path).exists():
+        return path
+    return path + _PLAIN_SUFFIX if files.exists(spark, path + _PLAIN_SUFFIX) else None
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = _find(spark, data_dir, name)
+    if path is None:
+        raise InputError(f"Table {name} is missing from {data_dir}.")
+    return path

@@ -1,0 +1,77 @@
+"""What the streaming jobs share: their source, their progress and their writes."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from scarpline.sources.schemas import SCHEMAS
+from scarpline.sources.store import StoredTable, Workspace
+
+# An upserted table is rewritten without its superseded rows once it has this many writes.
+_COMPACTION_WRITES = 64
+
+
+def read_deliveries(
+    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", True).parquet(landing_dir)
+
+
+class StreamJob(ABC):
+    """A streaming query that stores each batch in the tables of a workspace."""
+
+    # The input table whose rows arrive, and the name under which progress is kept.
+    source: str
+    name: str
+
+    def __init__(self, workspace: Workspace):
+        self.workspace = workspace
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The part of the work that runs on the stream itself and may keep state."""
+        return arrivals
+
+    @abstractmethod
+    def store(self, batch: DataFrame, origin: str) -> None:
+        """Store a batch. After a stop it comes again with the same ``origin``."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What has been stored so far."""
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Look for arrivals at an interval such as ``5 minutes``; without one, catch up and end."""
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.store(batch, f"{self.name} {query_id} {batch_id}")
+
+        return (
+            self.prepare(arrivals)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", self.workspace.path(f"progress/{self.name}"))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(store_batch)
+            .start()
+        )
+
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        """Work through all that has arrived, and return the result."""
+        self.start(arrivals).awaitTermination()
+        return self.result()
+
+
+def upsert(
+    table: StoredTable, rows: DataFrame, key: Sequence[str], compact_at: int = _COMPACTION_WRITES
+) -> None:
+    """Store ``rows`` as the latest for their keys, to be read with ``read_latest``.
+
+    Only the changed rows are written, and writing them again changes nothing.
+    """
+    table.append(rows)
+    if table.write_count() >= compact_at:
+        table.replace(table.read_latest(*key))

@@ -1,0 +1,83 @@
+"""Streaming jobs on arriving inspected points and field plots."""
+
+from pyspark.sql import DataFrame
+
+from scarpline import study
+from scarpline.jobs.features import FEATURE_TABLE
+from scarpline.jobs.training import FOREST_TABLE
+from scarpline.model.forest import Forest
+from scarpline.model.training import ForestSettings
+from scarpline.operators import features
+from scarpline.plans.forest import plot_forest
+from scarpline.plans.rainfall import rain_grid
+from scarpline.plans.terrain import TERRAIN_TABLES, terrain_bands
+from scarpline.session import checkpoint
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import fingerprint
+from scarpline.streaming.base import StreamJob
+
+
+class PointFeatures(StreamJob):
+    """Extend ``feature_table`` with newly inspected points, and quarantine incomplete ones.
+
+    Terrain and rainfall are those in ``data_dir`` when the job is made. The terrain bands are
+    computed once and stored, also for later starts.
+    """
+
+    source, name = "survey_points", "point_features"
+
+    def __init__(self, workspace: Workspace, data_dir: str):
+        super().__init__(workspace)
+        spark = workspace.spark
+        bands = workspace.table(f"terrain_bands_{fingerprint(spark, data_dir, TERRAIN_TABLES)}")
+        if not bands.exists():
+            bands.replace(terrain_bands(spark, data_dir))
+        self._bands = bands.read()
+        self._rain = rain_grid(spark, data_dir)
+        self.training = workspace.table(FEATURE_TABLE)
+        self.quarantine = workspace.table("quarantined_points")
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(*features.POINT_COLUMNS)
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        measured = checkpoint(features.with_point_features(batch, self._bands, self._rain))
+        self.training.append(measured.where(features.is_complete()), origin=origin)
+        self.quarantine.append(measured.where(~features.is_complete()), origin=origin)
+
+    def result(self) -> DataFrame:
+        points = self.training.read().unionByName(self.quarantine.read())
+        return points.select(
+            *("point_id", "label", *study.TERRAIN_BANDS, *study.RAIN_FEATURES),
+            features.is_complete().alias("complete"),
+        )
+
+
+class PlotScores(StreamJob):
+    """Append the stored forest's verdict on each arriving plot to ``plot_scores``.
+
+    If the workspace has no forest yet, one is trained on the field plots in ``data_dir`` and
+    stored, so that every later start scores with the same trees.
+    """
+
+    source, name = "field_plots", "plot_scores"
+
+    def __init__(
+        self, workspace: Workspace, data_dir: str, settings: ForestSettings = ForestSettings()
+    ):
+        super().__init__(workspace)
+        stored = workspace.table(FOREST_TABLE)
+        if not stored.exists():
+            plot_forest(workspace.spark, data_dir, settings).save(stored)
+        self._forest = Forest.load(stored)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        verdicts = self._forest.predict(features.with_interaction(arrivals))
+        scored = features.is_complete(self._forest.features).alias("scored")
+        return verdicts.select("plot_id", scored, "probability", "prediction")
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        self.workspace.table(self.name).append(batch, origin=origin)
+
+    def result(self) -> DataFrame:
+        return self.workspace.table(self.name).read()

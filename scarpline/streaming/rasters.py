@@ -1,0 +1,98 @@
+"""Streaming jobs on arriving rainfall and satellite pixels.
+
+Any past reading may be needed again, and all of them are far too many for a state store. Each
+batch is therefore added to a stored table of readings, and only the part of the result that it
+touches is computed again, by the same operators as at rest.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.geo import PIXEL
+from scarpline.operators import imagery, rain_archive, rain_files
+from scarpline.operators.joins import lookup_join, shuffle_join
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_table
+from scarpline.streaming.base import StreamJob, upsert
+
+
+class ScenarioAlerts(StreamJob):
+    """Append to ``scenario_alerts`` each grid point and day whose rain reaches a scenario.
+
+    An alert is written once, as soon as the day and the three before it have all arrived.
+    """
+
+    source, name = "rain_cells", "scenario_alerts"
+    _DAY_AND_PLACE = ("day", "lat", "lon")
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        data_dir: str,
+        scenarios: Sequence[study.Scenario] = study.SCENARIOS,
+    ):
+        super().__init__(workspace)
+        self._years = rain_files.usable_years(read_table(workspace.spark, data_dir, "rain_files"))
+        self._scenarios = scenarios
+        self.readings = workspace.table("delivered_rain")
+        self.alerts = workspace.table(self.name)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return rain_archive.daily_rain(arrivals, self._years).drop("year")
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        arrived = self.readings.append(batch, origin=origin)
+        span, day = study.ANTECEDENT_DAYS, F.col("day")
+        earliest_needed, first_touched, last_touched = arrived.agg(
+            F.date_sub(F.min(day), span), F.min(day), F.date_add(F.max(day), span)
+        ).first()
+        touched = day.between(first_touched, last_touched)
+        history = self.readings.read().where(day.between(earliest_needed, last_touched))
+
+        # Few days are wet enough for any scenario, and only they need the days before them.
+        least = min(scenario.rainfall for scenario in self._scenarios)
+        needed = history.where(touched & (F.col("rainfall") >= least)).select(
+            F.explode(F.sequence(F.date_sub(day, span), day)).alias("day"), "lat", "lon"
+        )
+        spells = lookup_join(history, needed, self._DAY_AND_PLACE, "left_semi").distinct()
+        due = rain_archive.reached_scenarios(rain_archive.with_antecedent(spells), self._scenarios)
+        if self.alerts.exists():
+            raised = self.alerts.read().where(touched)
+            due = shuffle_join(due, raised, ["scenario", *self._DAY_AND_PLACE], "left_anti")
+        self.alerts.append(due, origin=origin)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+
+class VegetationIndex(StreamJob):
+    """Keep the exact median composite and its index current in ``vegetation_index``.
+
+    The scene headers are those in ``data_dir`` when the job is made.
+    """
+
+    source, name = "scene_pixels", "vegetation_index"
+
+    def __init__(self, workspace: Workspace, data_dir: str):
+        super().__init__(workspace)
+        self._scenes = imagery.clear_scenes(read_table(workspace.spark, data_dir, "scenes"))
+        self.readings = workspace.table("delivered_pixels")
+        self.composite = workspace.table(self.name)
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        arrived = self.readings.append(imagery.readings_of(batch, self._scenes), origin=origin)
+        row, col = map(F.col, PIXEL)
+        count, *box = arrived.agg(
+            F.count("*"), F.min(row), F.max(row), F.min(col), F.max(col)
+        ).first()
+        # Scenes are compact, so the batch's bounding box lets the scan skip most stored files.
+        nearby = self.readings.read().where(row.between(*box[:2]) & col.between(*box[2:]))
+        history = lookup_join(nearby, arrived.select(*PIXEL).distinct(), PIXEL, "left_semi", count)
+        indexed = imagery.with_vegetation_index(imagery.median_composite(history))
+        upsert(self.composite, indexed.drop("red", "nir"), PIXEL)
+
+    def result(self) -> DataFrame:
+        return self.composite.read_latest(*PIXEL)

@@ -1,0 +1,87 @@
+"""Streaming jobs on arriving slide reports.
+
+Reports come years late, so these jobs have no watermark. Their state is one small row per event,
+spread over Spark's state store.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.operators import catalog
+from scarpline.sources.store import Workspace
+from scarpline.streaming.base import StreamJob, upsert
+
+
+class CleanEvents(StreamJob):
+    """Append the region's usable reports to ``clean_events``, and quarantine the others."""
+
+    source, name = "slide_reports", "clean_events"
+
+    def __init__(self, workspace: Workspace, region: study.Region = study.REGION):
+        super().__init__(workspace)
+        self._region = region
+        self.events = workspace.table("clean_events")
+        self.quarantine = workspace.table("quarantined_reports")
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return catalog.with_status(catalog.in_region(arrivals, self._region)).select(
+            "event_id", "event_date", "event_time", "latitude", "longitude", "status"
+        )
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        self.events.append(batch.where("status = 'clean'"), origin=origin)
+        self.quarantine.append(batch.where("status != 'clean'"), origin=origin)
+
+    def result(self) -> DataFrame:
+        return self.events.read().unionByName(self.quarantine.read())
+
+
+class MonthlyEventCounts(StreamJob):
+    """Keep the number of ``reports`` and of distinct ``events`` per division and month."""
+
+    source, name = "slide_reports", "monthly_event_counts"
+    _KEY = (*catalog.DIVISION, "year", "month")
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        dated = catalog.with_event_time(arrivals).dropna(subset="event_time")
+        reports = catalog.with_year_and_month(dated).select(*self._KEY, "event_id")
+        # Counting first sightings keeps the ids of a busy month out of any single state row.
+        sightings = reports.withColumn("is_first", F.lit(False)).unionByName(
+            reports.dropDuplicates().withColumn("is_first", F.lit(True))
+        )
+        return sightings.groupBy(*self._KEY).agg(
+            F.count_if(~F.col("is_first")).alias("reports"), F.count_if("is_first").alias("events")
+        )
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        upsert(self.workspace.table(self.name), batch, self._KEY)
+
+    def result(self) -> DataFrame:
+        return self.workspace.table(self.name).read_latest(*self._KEY)
+
+
+class LatestReports(StreamJob):
+    """Keep the version of each event that was filed last, whichever arrives first."""
+
+    source, name = "slide_reports", "latest_reports"
+
+    # Versions are compared by these fields in turn, null being least, so ties have one winner.
+    _VERSION = (
+        "submitted_at",
+        "event_date",
+        "latitude",
+        "longitude",
+        "landslide_size",
+        "fatality_count",
+    )
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        latest = arrivals.groupBy("event_id").agg(F.max(F.struct(*self._VERSION)).alias("version"))
+        return latest.select("event_id", "version.*")
+
+    def store(self, batch: DataFrame, origin: str) -> None:
+        upsert(self.workspace.table(self.name), batch, ["event_id"])
+
+    def result(self) -> DataFrame:
+        return self.workspace.table(self.name).read_latest("event_id")
