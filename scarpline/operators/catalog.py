@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scarpline import study
+from scarpline import settings, study
 from scarpline.functions.dates import in_years, read_timestamp
 from scarpline.functions.draws import random_index
 from scarpline.operators.joins import probe_join
@@ -22,8 +22,9 @@ EVENT_COLUMNS = (
 )
 
 
-def in_region(reports: DataFrame, region: study.Region = study.REGION) -> DataFrame:
-    """The reports of one division. Names must match exactly."""
+def in_region(reports: DataFrame, region: study.Region | None = None) -> DataFrame:
+    """The reports of one division, by default the one under study. Names must match exactly."""
+    region = region or settings.region(reports.sparkSession)
     country, division = map(F.col, DIVISION)
     return reports.where((country == region.country) & (division == region.division))
 
@@ -37,7 +38,7 @@ def _is_located() -> Column:
     return F.isnotnull("latitude") & F.isnotnull("longitude")
 
 
-def clean_events(reports: DataFrame, region: study.Region = study.REGION) -> DataFrame:
+def clean_events(reports: DataFrame, region: study.Region | None = None) -> DataFrame:
     """The region's reports that have a readable date and both coordinates; repeats stay."""
     dated = with_event_time(in_region(reports, region).where(_is_located()))
     return dated.where(F.isnotnull("event_time")).select(*EVENT_COLUMNS)

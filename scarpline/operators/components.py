@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scarpline import settings
 from scarpline.functions.geo import floor_div
 from scarpline.operators.joins import shuffle_join
-from scarpline.operators.tiles import tile_side
 from scarpline.session import checkpoint
 
 _BLOCK_GROWTH = 16
@@ -41,7 +41,7 @@ def label_components(
     edges = links.select(
         *layer, start.alias("start"), end.alias("end"), start.alias("node"), end.alias("root")
     )
-    roots = _find_roots(edges, list(layer), width, tile_side(cells))
+    roots = _find_roots(edges, list(layer), width, settings.tile_side(cells.sparkSession))
     return _follow(cells.withColumn("component", start), "component", roots, layer)
 
 

@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scarpline import settings
 from scarpline.functions.geo import MAP_CELL
 from scarpline.operators.joins import shuffle_join
-from scarpline.operators.tiles import focal, tile_side
+from scarpline.operators.tiles import focal
 from scarpline.session import task_count
 
 GRID_INDEX = ("row_index", "col_index")
@@ -26,13 +27,14 @@ def full_grid(cells: DataFrame, layer: str) -> DataFrame:
     one tile, and each tile is handed its two stretches and unfolds its own cells, so a large
     layer is laid out by many tasks.
     """
+    side = settings.tile_side(cells.sparkSession)
     along_axis = Window.partitionBy(layer, "axis").orderBy("line")
     stretches = (
         cells.select(layer, F.posexplode(F.array(*MAP_CELL)).alias("axis", "line"))
         .distinct()
         .repartition(layer)
         .withColumn("index", F.row_number().over(along_axis).cast("bigint") - 1)
-        .groupBy(layer, "axis", F.expr(f"index div {tile_side(cells)}").alias("stretch"))
+        .groupBy(layer, "axis", F.expr(f"index div {side}").alias("stretch"))
         .agg(F.collect_list(F.struct("line", "index")).alias("lines"))
     )
 

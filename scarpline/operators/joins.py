@@ -10,21 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scarpline import settings
 from scarpline.session import task_count
 
-BROADCAST_ROWS_SETTING = "spark.scarpline.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 500_000
-
 # Hot keys are looked for in a sample. It steers where rows go and never changes a result.
 _SAMPLE_SHARE = 0.01
 _HOT_SAMPLE_ROWS = 20
 _MOST_HOT_KEYS = 256
 
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
+
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     """Whether a table of narrow rows may be broadcast; ``size`` saves counting them."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return (table.count() if size is None else size) <= limit
+    return (table.count() if size is None else size) <= settings.broadcast_rows(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -52,7 +52,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hot = hot_keys(rows, keys)
     if not hot:
         return shuffle_join(rows, table, keys, how)
-    salts = task_count(rows.sparkSession)
+    salts = task_count(rows.sparkSession) * _SALTS_PER_TASK
     is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
     # The partition id parts identical rows, and unlike rand() is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))

@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from scarpline import settings
 from scarpline.functions.geo import PIXEL, floor_div
 
-TILE_SIDE_SETTING = "spark.scarpline.tileSide"
-_DEFAULT_TILE_SIDE = 256
-
 Kernel = Callable[[np.ndarray], Sequence[np.ndarray]]
 
 
-def tile_side(cells: DataFrame) -> int:
-    """The side of a tile, in cells."""
-    return int(cells.sparkSession.conf.get(TILE_SIDE_SETTING, str(_DEFAULT_TILE_SIDE)))
-
-
 def focal(
     cells: DataFrame,
     value: str,
@@ -42,7 +35,7 @@ def focal(
     cells in each direction: where the rectangle ends sooner, so does the raster. ``position``
     names the row and column, which are unique within each ``layer``.
     """
-    side = tile_side(cells)
+    side = settings.tile_side(cells.sparkSession)
     columns = cells.columns
 
     def run_kernel(tile: pa.Table) -> pa.Table:

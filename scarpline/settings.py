@@ -1,0 +1,28 @@
+"""Settings that a deployment gives as Spark configuration, so that they reach every job."""
+
+from pyspark.sql import SparkSession
+
+from scarpline import study
+
+COUNTRY = "spark.scarpline.country"
+DIVISION = "spark.scarpline.division"
+BROADCAST_ROWS = "spark.scarpline.broadcastRows"
+TILE_SIDE = "spark.scarpline.tileSide"
+
+
+def region(spark: SparkSession) -> study.Region:
+    """The division under study."""
+    return study.Region(
+        spark.conf.get(COUNTRY, study.REGION.country),
+        spark.conf.get(DIVISION, study.REGION.division),
+    )
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a join may broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+
+
+def tile_side(spark: SparkSession) -> int:
+    """The side, in cells, of the raster tile that one task works on at a time."""
+    return int(spark.conf.get(TILE_SIDE, "256"))

@@ -7,7 +7,6 @@ spread over Spark's state store.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scarpline import study
 from scarpline.operators import catalog
 from scarpline.sources.store import Workspace
 from scarpline.streaming.base import StreamJob, upsert
@@ -18,14 +17,13 @@ class CleanEvents(StreamJob):
 
     source, name = "slide_reports", "clean_events"
 
-    def __init__(self, workspace: Workspace, region: study.Region = study.REGION):
+    def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self._region = region
         self.events = workspace.table("clean_events")
         self.quarantine = workspace.table("quarantined_reports")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return catalog.with_status(catalog.in_region(arrivals, self._region)).select(
+        return catalog.with_status(catalog.in_region(arrivals)).select(
             "event_id", "event_date", "event_time", "latitude", "longitude", "status"
         )
 

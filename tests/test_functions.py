@@ -1,0 +1,123 @@
+import math
+from datetime import date, datetime
+
+import numpy as np
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions import dates, draws, geo, rain, risk, surface
+
+
+@pytest.fixture
+def evaluate(table):
+    """The values of an expression over the given rows, in their order."""
+
+    def run(expression, schema: str, rows) -> list:
+        rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+        return [value for (value,) in table(rows, schema).select(expression).collect()]
+
+    return run
+
+
+def test_readable_dates(evaluate, configure):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    expected = {
+        "07/31/2020 01:05:00 PM": datetime(2020, 7, 31, 13, 5),
+        "01/01/2021 12:00:00 AM": datetime(2021, 1, 1),
+        "01/01/2021 12:30:59 PM": datetime(2021, 1, 1, 12, 30, 59),
+        "  2020-02-29 ": datetime(2020, 2, 29),
+        "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
+        "1582-10-10": datetime(1582, 10, 10),
+    }
+    assert evaluate(dates.read_timestamp(F.col("t")), "t string", expected) == [*expected.values()]
+
+
+def test_unreadable_dates_are_null(evaluate):
+    texts = [
+        *(None, "", "unknown", "2021-02-29", "0000-01-01", "2020-7-31", "2019-07", "2020-07-31\n"),
+        *("\t2020-07-31", "2020-07-31T13:05:00", "2020-07-31 24:00:00", "2020-07-31 13:05:60"),
+        *("07/31/2020 00:05:00 AM", "07/31/2020 13:05:00 PM", "07/31/2020 01:05:00 pm", "07/31/2020"),
+        *("31/07/2020 10:00:00 AM", "٢٠٢٠-٠٧-٣١", "2020-07-31 13:05:00.5"),
+    ]
+    assert set(evaluate(dates.read_timestamp(F.col("t")), "t string", texts)) == {None}
+
+
+def test_strict_reading_names_the_bad_date(evaluate):
+    strict = dates.read_timestamp(F.col("t"), strict=True)
+    assert evaluate(strict, "t string", ["2020-07-31", None]) == [datetime(2020, 7, 31), None]
+    with pytest.raises(PySparkException, match="Unreadable date: soon"):
+        evaluate(strict, "t string", ["soon"])
+
+
+def test_epochs(evaluate):
+    expected = {
+        "days since 1900-12-31": date(1900, 12, 31),
+        "days since  2017-01-01 00:00 ": date(2017, 1, 1),
+        "2022-07-01T00:00:00": date(2022, 7, 1),
+        **dict.fromkeys(["Days since 2000-01-01", "days since 2000-1-1", "hours since 2000-01-01"]),
+    }
+    assert evaluate(dates.read_epoch(F.col("t")), "t string", expected) == [*expected.values()]
+
+
+def test_draws_are_uniform_and_independent(spark):
+    drawn = spark.range(20_000).select(
+        draws.uniform(1, "a", "id").alias("a"),
+        draws.uniform(1, "b", "id").alias("b"),
+        draws.uniform(2, "a", "id").alias("reseeded"),
+        draws.bootstrap_count(1, "c", "id").alias("copies"),
+    )
+    values = drawn.toPandas()
+    assert 0 <= values.a.min() and values.a.max() < 1
+    assert np.histogram(values.a, 10, (0, 1))[0] == pytest.approx([2000] * 10, abs=200)
+    assert values.corr().to_numpy() == pytest.approx(np.eye(4), abs=0.03)
+    assert values.copies.mean() == pytest.approx(1, abs=0.03)
+    assert (values.copies == 0).mean() == pytest.approx(1 / math.e, abs=0.015)
+
+
+def test_floor_div_goes_towards_minus_infinity(evaluate):
+    numbers = [-6, -5, -1, 0, 4, 5, 2**60 + 1]
+    assert evaluate(geo.floor_div(F.col("n"), 5), "n bigint", numbers) == [n // 5 for n in numbers]
+
+
+def test_masked_rain_is_null_and_fill_values_are_dry(evaluate):
+    readings = [None, math.nan, -999.0, 1e20, 0.0, 3.5, 1e10]
+    cleaned = evaluate(rain.clean_rain(F.col("mm")), "mm double", readings)
+    assert cleaned == [None, None, 0.0, 0.0, 0.0, 3.5, 1e10]
+
+
+def test_aspect_points_downhill(evaluate):
+    rising = [(0.0, -1.0), (-1.0, 0.0), (0.0, 1.0), (1.0, 0.0), (1.0, -1.0), (0.0, 0.0)]
+    bearings = evaluate(surface.aspect(F.col("e"), F.col("n")), "e double, n double", rising)
+    assert bearings == [0, 90, 180, 270, 315, 0]
+
+
+def test_wetness_is_finite_or_null(evaluate):
+    rows = [(10, 45.0), (10, 0.0), (0, 45.0), (-1, 45.0), (None, 45.0), (10, None)]
+    values = evaluate(surface.wetness(F.col("f"), F.col("s")), "f bigint, s double", rows)
+    assert values[:2] == pytest.approx([math.log(10), math.log(10_000)])
+    assert set(values[2:]) == {None}
+
+
+def test_index_of_opposite_reflectances_is_null(evaluate):
+    index = surface.normalised_difference(F.col("a"), F.col("b"))
+    assert evaluate(index, "a double, b double", [(0.75, 0.25), (0.1, -0.1)]) == [0.5, None]
+
+
+@pytest.mark.parametrize("zoning", [study.FINE_ZONING, study.COARSE_ZONING])
+def test_an_edge_belongs_to_the_higher_class(evaluate, zoning):
+    values = [0.0, *zoning.edges, 1.0, None]
+    classes = evaluate(risk.risk_class(F.col("p"), zoning.edges), "p double", values)
+    assert classes == [*study.RISK_COLOURS, "Very High", "Masked"]
+
+
+def test_masks(evaluate):
+    rows = [(None, 4.9, 0.0), (0.7, 4.9, 5001.0), (1.2, 5.0, 5000.0), (-0.1, None, None)]
+
+    def masked(zoning: study.Zoning) -> list:
+        expression = risk.masked_probability(F.col("p"), F.col("s"), F.col("e"), zoning)
+        return evaluate(expression, "p double, s double, e double", rows)
+
+    assert masked(study.FINE_ZONING) == [0.0, None, 1.0, 0.0]
+    assert masked(study.COARSE_ZONING) == [0.0, 0.0, 1.0, 0.0]

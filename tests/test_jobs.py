@@ -1,0 +1,217 @@
+"""What the jobs store, report and refuse. Their exact rows are tested against SQL elsewhere."""
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from scarpline import study
+from scarpline.errors import InputError
+from scarpline.jobs import catalog, enrichment, features, maps, points, stages, training
+from scarpline.model.forest import Forest
+from scarpline.model.training import ForestSettings
+from scarpline.plans import forest
+from scarpline.plans.catalog import clean_events
+from scarpline.plans.training import training_matrix
+from scarpline.sources.catalog_csv import write_csv
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_table
+from tests.awkward_tables import HOME
+from tests.brute_force import blurred, pairwise_auc
+from tests.compare import assert_same_rows, rows_of
+
+SMALL = ForestSettings(trees=8, groves=2, max_depth=5)
+
+
+@pytest.fixture
+def out(spark, tmp_path):
+    return Workspace(spark, tmp_path / "out")
+
+
+def test_appending_repeats_and_merging_does_not(spark, awkward_dir, out, caplog):
+    reports = read_table(spark, awkward_dir, "slide_reports").count()
+    first = catalog.merge_new_reports(spark, awkward_dir, out.root).toPandas().status.value_counts()
+    merged = rows_of(out.table("slide_reports").read())
+    assert len(merged) == reports + first["inserted"]
+    assert out.table("rejected_entries").read().count() == first["rejected"]
+
+    catalog.merge_new_reports(spark, awkward_dir, out.root)
+    assert rows_of(out.table("slide_reports").read()) == merged
+
+    longer = len(merged) + read_table(spark, awkward_dir, "added_reports").count()
+    assert catalog.append_reports(spark, awkward_dir, out.root).count() == longer
+    assert f"from {len(merged)} to {longer} rows" in caplog.text
+
+
+def test_seasonality_stores_every_report_of_the_region_somewhere(spark, awkward_dir, out):
+    catalog.seasonality_report(spark, awkward_dir, out.root)
+    reports = read_table(spark, awkward_dir, "slide_reports")
+    events, undated = out.table("region_events").read(), out.table("undated_reports").read()
+    assert events.columns == [*reports.columns, "event_time", "year", "month"]
+    in_region = reports.where(reports.country_name == study.REGION.country)
+    assert_same_rows(events.select(*reports.columns).unionByName(undated), in_region)
+    assert out.table("event_scatter").read().count() == events.count()
+
+
+def test_a_catalog_from_before_the_rainfall(spark, data_with, out, caplog):
+    report = {"event_id": 1, "event_date": "1990-07-01", "latitude": 28.8, "longitude": 77.7, **HOME}
+    data_dir = data_with(slide_reports=[{**report, "event_id": n} for n in range(20)])
+
+    assert catalog.check_recent_events(spark, data_dir, out.root).isEmpty()
+    assert "no event from 2020 to 2024" in caplog.text
+    assert enrichment.match_rain_by_year(spark, data_dir, out.root).isEmpty()
+    assert out.table("events_template").read().count() == 20
+    assert not out.table("events_with_rainfall").exists()
+    assert enrichment.enrich_catalog(spark, data_dir, out.root).isEmpty()
+    assert not enrichment.enrich_catalog(spark, data_dir, out.root, demo_dates=True).isEmpty()
+    assert "source_link" in out.table("enriched_events").read().columns
+
+
+def test_training_points_from_csv(spark, tiny_dir, out, caplog):
+    write_csv(read_table(spark, tiny_dir, "slide_reports").repartition(3), out.path("csv"))
+    labelled = points.build_training_points(spark, tiny_dir, out.root, out.path("csv"))
+    events = clean_events(spark, tiny_dir).select(*labelled.columns[:4])
+    assert_same_rows(labelled.where("label = 1").drop("label"), events)
+    assert f"{events.count()} slides and {5 * events.count()} safe points (1:5)" in caplog.text
+    assert rows_of(labelled) == rows_of(points.build_training_points(spark, tiny_dir))
+
+
+def test_without_events_no_stage_has_anything_to_work_on(spark, data_with, out, caplog):
+    data_dir = data_with(slide_reports=[])
+    assert stages.catalog_to_risk_maps(spark, data_dir, out.root).isEmpty()
+    assert "no usable event" in caplog.text
+    for stage in (features.build_feature_table, training.train_and_evaluate, maps.scenario_risk_maps):
+        with pytest.raises(InputError, match="No table is stored"):
+            stage(spark, data_dir, out.root, staged=True)
+
+
+def test_features_without_rainfall_files_are_dry(spark, data_with, out, caplog):
+    data_dir = data_with(rain_files=None, rain_cells=None)
+    table = features.build_feature_table(spark, data_dir, out.root)
+    assert rows_of(table.select(*study.RAIN_FEATURES).distinct()) == [(0.0, 0.0)]
+    for report in ("no usable rainfall file", "0 at every point", "outside 2008-2025", "Dropped"):
+        assert report in caplog.text
+
+
+def test_a_stored_grid_is_reused_only_if_it_is_whole_and_fits(
+    spark, tiny_dir, awkward_dir, tmp_path, caplog
+):
+    def build(data_dir: str, **options) -> tuple[str, list]:
+        caplog.clear()
+        grid = rows_of(maps.build_map_grid(spark, data_dir, str(tmp_path), **options))
+        return caplog.messages[-1].split()[0], grid
+
+    action, grid = build(tiny_dir)
+    assert action == "Built"
+    assert build(tiny_dir) == ("Reusing", grid)
+    (marker,) = tmp_path.glob("*/*/_SUCCESS")
+    marker.unlink()
+    assert build(tiny_dir) == ("Built", grid)
+    assert build(tiny_dir, stride=8)[0] == build(awkward_dir)[0] == "Built"
+
+
+def test_evaluation_goes_on_without_absent_features(spark, small_dir, tmp_path, out, caplog):
+    plots = read_table(spark, small_dir, "field_plots").drop("slope")
+    plots.write.parquet(f"{tmp_path}/field_plots.parquet")
+    kept = [name for name in study.MEASURED_FEATURES if name != "slope"]
+
+    result = training.train_and_evaluate(spark, str(tmp_path), out.root, settings=SMALL)
+    figures = result.toPandas().set_index(["metric", "subject"]).value.sort_index()
+    assert "lacks slope, rain_slope_danger" in caplog.text
+    assert len(figures) == 18 + 2 * len(kept)
+    assert figures["auc_mean", "all"] == pytest.approx(figures["fold_auc"].mean())
+    assert figures["importance"].sum() == pytest.approx(1)
+
+    stored = Forest.load(out.table("forest"))
+    assert list(stored.features) == kept
+    scored = stored.predict(plots.dropna()).toPandas()
+    (tn, fp), (fn, tp) = pd.crosstab(scored.label, scored.prediction).to_numpy()
+    assert figures["confusion"].to_dict() == {"tn": tn, "fp": fp, "fn": fn, "tp": tp}
+    assert figures["recall", "Landslide"] == pytest.approx(tp / (tp + fn))
+    sizes = {"confusion_matrix": 4, "classification_report": 5, "explanations": 300 * len(kept)}
+    assert {name: out.table(name).read().count() for name in sizes} == sizes
+
+
+def assert_zoned(cells: pd.DataFrame, rules: study.Zoning, reach: int) -> None:
+    """The maps follow from their raw probabilities: smoothed, masked and classed."""
+    assert set(cells.scenario) == {scenario.name for scenario in study.SCENARIOS}
+    for _, layer in cells.groupby("scenario"):
+        layer = layer.set_index(list(layer.columns[1:3]))
+        raw = layer.raw_probability.unstack().sort_index().sort_index(axis=1)
+        raw.iloc[:, :] = blurred(raw.to_numpy(), rules.sigma, reach)
+        expected = raw.stack().reindex(layer.index).mask(layer.slope < 5, 0)
+        if rules.max_elevation:
+            expected = expected.mask(layer.elevation > 5000)
+        np.testing.assert_allclose(layer.probability, expected, atol=1e-12)
+        names = np.array(list(study.RISK_COLOURS))[np.digitize(expected.fillna(0), rules.edges)]
+        assert list(layer.risk_class) == list(np.where(expected.isna(), "Masked", names))
+
+
+def test_scenario_maps(spark, awkward_dir, out, as_if_large):
+    zones = maps.scenario_risk_maps(spark, awkward_dir, out.root, settings=SMALL)
+    assert_zoned(zones.toPandas(), study.FINE_ZONING, reach=6)
+    raw = forest.scenario_probabilities(spark, awkward_dir, SMALL)
+    assert rows_of(zones.select(*raw.columns)) == rows_of(raw)
+    assert out.table("map_hillshade").read().count() * 3 == zones.count()
+    assert out.table("district_outlines").exists() and out.table("district_labels").exists()
+
+
+def test_coarse_maps_do_without_unreadable_districts(spark, data_with, out, caplog):
+    data_dir = data_with(districts=None)
+    with open(f"{data_dir}/districts.parquet", "w") as broken:
+        broken.write("Made up for the test: not Parquet.")
+    zones = maps.scenario_risk_maps_coarse(spark, data_dir, out.root, SMALL)
+    assert_zoned(zones.toPandas(), study.COARSE_ZONING, reach=14)
+    assert "without districts" in caplog.text
+
+
+def test_a_stopped_run_goes_on_and_ends_with_the_same_maps(
+    spark, tiny_dir, out, monkeypatch, caplog
+):
+    def stop(*args, **options):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stages, "train_and_evaluate", stop)
+        stages.catalog_to_risk_maps(spark, tiny_dir, out.root, settings=SMALL)
+    resumed = stages.catalog_to_risk_maps(spark, tiny_dir, out.root, settings=SMALL)
+    assert "from the stored training_points" in caplog.text
+    assert "from the stored feature_table" in caplog.text
+    assert out.table("model_metrics").read().count() == 38
+    assert_zoned(resumed.toPandas(), study.FINE_ZONING, reach=6)
+    assert rows_of(resumed) == rows_of(stages.catalog_to_risk_maps(spark, tiny_dir, settings=SMALL))
+
+
+def test_the_full_forest_predicts_places_it_has_never_seen(spark, small_dir, caplog):
+    scored = forest.score_survey_points(spark, small_dir).toPandas()
+    assert len(scored) == features.build_feature_table(spark, small_dir).count()
+    assert pairwise_auc(scored.label, scored.probability) > 0.7
+    assert "area under the ROC curve" in caplog.text
+
+
+def test_explanations_agree_with_the_scores(spark, tiny_dir, out):
+    scores = forest.forest_fit_predict(spark, tiny_dir, SMALL).select("plot_id", "probability")
+    explained = forest.shap_values(spark, tiny_dir, SMALL)
+    assert rows_of(explained.select(*scores.columns).distinct()) == rows_of(scores)
+    summary = training.shap_summary(spark, tiny_dir, out.root, SMALL).collect()
+    assert [row.plots for row in summary] == [training_matrix(spark, tiny_dir).count()] * 10
+    assert rows_of(out.table("all_explanations").read()) == rows_of(explained)
+
+
+def test_the_storm_day_is_the_earliest_of_the_worst(spark, data_with):
+    days = ["2020-07-05", "2020-07-04", "2020-07-04 09:00:00", "2020-07-05", "2020-01-01"]
+    header = {"variable_name": "rf", "dimension_names": ["t", "lat", "lon"]}
+    data_dir = data_with(
+        slide_reports=[{"event_date": d, "latitude": 0.0, "longitude": 0.0, **HOME} for d in days],
+        rain_files=[{"file_id": 1, "file_name": "2020.nc", "time_units": "2020-07-01", **header}],
+        rain_cells=[
+            {"file_id": 1, "time_offset": offset, "lat": 29.0, "lon": lon, "rain_mm": mm}
+            for offset in range(5)
+            for lon, mm in ((77.5, 2.0**offset), (77.9, None))
+        ],
+    )
+    cells = forest.storm_day_probabilities(spark, data_dir, SMALL).toPandas()
+    west, east = cells[cells.map_col < 3885], cells[cells.map_col >= 3885]
+    assert set(cells.storm_day.astype(str)) == {"2020-07-04"}
+    assert set(zip(west.rainfall, west.rainfall_3d_cum)) == {(8.0, 7.0)}
+    assert west.probability.between(0, 1).all()
+    assert len(east) and east.probability.isna().all()

@@ -1,0 +1,57 @@
+import pytest
+from pyspark.sql import functions as F
+
+from scarpline import settings
+from scarpline.operators import imagery, joins
+from tests.compare import physical_plan, rows_of
+
+
+@pytest.fixture
+def skewed(spark):
+    """A third of the rows are copies of one row, and some have no key."""
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 100 = 1 THEN NULL ELSE id % 5000 END")
+    return spark.range(0, 30_000, 1, 16).select(key.alias("key"))
+
+
+@pytest.fixture
+def names(spark):
+    return spark.range(0, 4000).selectExpr("CAST(id AS int) AS key", "concat('n', id) AS name")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(skewed, names, how):
+    salted = joins.salted_join(skewed, names, ["key"], how)
+    assert "_salt" in physical_plan(salted)
+    assert rows_of(salted) == rows_of(skewed.join(names, "key", how))
+
+
+def test_a_hot_key_is_spread_over_tasks(skewed, names, as_if_large):
+    joined = joins.salted_join(skewed, names, ["key"], "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == 7").task
+    assert tasks.value_counts(normalize=True).max() <= 0.5
+
+
+def test_lookups_broadcast_only_up_to_the_limit(skewed, names, configure):
+    configure({settings.BROADCAST_ROWS: 4000})
+    assert "BroadcastHashJoin" in physical_plan(joins.lookup_join(skewed, names, ["key"], "left"))
+    configure({settings.BROADCAST_ROWS: 3999})
+    assert "Broadcast" not in physical_plan(joins.lookup_join(skewed, names, ["key"], "left"))
+
+
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_probing_is_a_left_join(skewed, names, configure, limit):
+    configure({settings.BROADCAST_ROWS: limit})
+    probed = joins.probe_join(skewed, names, ["key"])
+    assert ("Broadcast" in physical_plan(probed)) == bool(limit)
+    assert rows_of(probed) == rows_of(skewed.join(names, "key", "left"))
+
+
+def test_composite_of_a_pixel_that_holds_most_rows(spark):
+    readings = spark.range(9000).selectExpr(
+        "id % 3 AS scene_id",
+        "if(id < 3, 1, 0) AS pixel_row",
+        "0 AS pixel_col",
+        "CAST(id % 3 * 10 AS int) AS sr_b4",
+        "CAST(nullif(id % 3, 0) AS int) AS sr_b5",
+    )
+    assert rows_of(imagery.median_composite(readings)) == [(r, 0, 3, 10.0, 1.5) for r in (0, 1)]

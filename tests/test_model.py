@@ -1,0 +1,175 @@
+import math
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from scarpline.model import shapley, validation
+from scarpline.model.forest import Forest
+from scarpline.model.training import ForestSettings, fit_forest, node_table
+from scarpline.sources.store import Workspace
+from tests.brute_force import pairwise_auc
+from tests.compare import assert_same_rows, rows_of
+
+FEATURES = ["strong", "weak", "noise", "constant"]
+SMALL = ForestSettings(trees=12, groves=2, max_depth=6)
+
+
+@pytest.fixture(scope="module")
+def plots() -> pd.DataFrame:
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({name: rng.normal(size=600).round(1) for name in FEATURES}).assign(constant=1.0)
+    danger = 2 * rows.strong + rows.weak + rng.normal(size=600)
+    return rows.assign(id=range(600), label=(danger > 2).astype("int32"))
+
+
+@pytest.fixture(scope="module")
+def matrix(spark, plots):
+    return spark.createDataFrame(pa.Table.from_pandas(plots))
+
+
+@pytest.fixture(scope="module")
+def forest(matrix):
+    return fit_forest(matrix, "id", SMALL)
+
+
+def test_the_node_table_scores_and_ranks_as_spark_ml_does(spark, matrix):
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(matrix)
+    vectors = vectors.withColumn("weight", F.col("label") * 3.0 + 1.0)
+    model = RandomForestClassifier(numTrees=9, maxDepth=9, weightCol="weight", seed=1).fit(vectors)
+    forest = Forest(node_table(spark, model), FEATURES)
+
+    expected = model.transform(vectors).select("id", vector_to_array("probability")[1])
+    assert_same_rows(forest.score(matrix).select("id", "probability"), expected)
+    importances = forest.importances().select("feature", "importance")
+    assert_same_rows(importances, zip(FEATURES, model.featureImportances.toArray()))
+
+
+def test_importances_find_the_signal(forest):
+    ranked = forest.importances().collect()
+    assert [row.feature for row in ranked] == FEATURES
+    assert [(row.position, row.top_three) for row in ranked] == [(n, n < 4) for n in (1, 2, 3, 4)]
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+    assert ranked[-1].importance == 0
+
+
+def test_both_labels_weigh_the_same(forest):
+    roots = forest.nodes.where("node = 0").toPandas()
+    assert len(roots) == forest.size == SMALL.trees
+    assert roots.share.mean() == pytest.approx(0.5, abs=0.04)
+    assert roots.share.nunique() == SMALL.trees
+
+
+def test_the_forest_does_not_depend_on_the_layout(matrix, forest):
+    again = fit_forest(matrix.repartition(5).sortWithinPartitions("noise"), "id", SMALL)
+    assert rows_of(again.nodes) == rows_of(forest.nodes)
+
+
+def test_a_stored_forest_matches_features_by_name(spark, matrix, forest, tmp_path):
+    stored = Workspace(spark, tmp_path).table("forest")
+    forest.save(stored)
+    reordered = Forest.load(stored).predict(matrix.select(*reversed(matrix.columns)))
+    columns = ("id", "probability", "prediction")
+    assert rows_of(reordered.select(*columns)) == rows_of(forest.predict(matrix).select(*columns))
+
+
+def test_a_missing_feature_gives_no_score(matrix, forest):
+    gappy = matrix.where("id < 2").withColumn("weak", F.expr("nullif(id, 0)"))
+    first, second = forest.predict(gappy).orderBy("id").collect()
+    assert (first.probability, first.prediction) == (None, None)
+    assert second.prediction == (second.probability > 0.5)
+
+
+@pytest.mark.parametrize(("label", "rows"), [(0, 40), (1, 40), (1, 1)])
+def test_a_single_label_is_predicted_with_certainty(matrix, label, rows):
+    alike = matrix.where(F.col("id") < rows).withColumn("label", F.lit(label))
+    forest = fit_forest(alike, "id", SMALL)
+    assert {row.probability for row in forest.score(matrix).collect()} == {label}
+    assert {row.importance for row in forest.importances().collect()} == {0}
+
+
+def test_without_rows_nothing_is_scored(matrix):
+    forest = fit_forest(matrix.limit(0), "id", SMALL)
+    assert {row.probability for row in forest.score(matrix).collect()} == {None}
+
+
+def test_cross_validation(matrix):
+    result = validation.cross_validate(matrix, "id", SMALL)
+    scores = result.scores.toPandas()
+    assert sorted(scores.id) == list(range(600))
+    for fold, rows in scores.groupby("fold"):
+        assert result.areas[fold] == pytest.approx(pairwise_auc(rows.label, rows.probability))
+        assert set(rows.fold_auc) == {result.areas[fold]}
+    assert result.mean > 0.88
+    assert result.spread == pytest.approx(np.std(list(result.areas.values())))
+
+
+def test_out_of_bag(matrix):
+    result = validation.out_of_bag(matrix, "id", ForestSettings(trees=20, max_depth=6))
+    scores = result.scores.toPandas()
+    assert (scores.oob_probability.isna() == (scores.oob_trees == 0)).all()
+    assert scores.oob_trees.mean() == pytest.approx(20 / math.e, rel=0.06)
+    scored = scores.dropna()
+    assert len(scored) > 0.97 * 600
+    assert pairwise_auc(scored.label, scored.oob_probability) > 0.88
+    assert result.accuracy == pytest.approx(((scored.oob_probability > 0.5) == scored.label).mean())
+
+
+def test_held_out_scores_learn_nothing_from_random_labels(matrix):
+    coin = matrix.withColumn("label", F.pmod(F.hash("id"), F.lit(2)))
+    deep = ForestSettings(trees=16, groves=4, min_leaf_rows=1, max_depth=12)
+    seen = fit_forest(coin, "id", deep).score(coin).toPandas()
+    unseen = validation.out_of_bag(coin, "id", deep).scores.toPandas().dropna()
+    assert pairwise_auc(seen.label, seen.probability) > 0.9
+    assert pairwise_auc(unseen.label, unseen.oob_probability) < 0.6
+    assert validation.cross_validate(coin, "id", deep).mean < 0.6
+
+
+def worth(trees: list[dict], row: np.ndarray, known: tuple[int, ...]) -> float:
+    """The forest's expected output when only the known features decide the way."""
+
+    def descend(tree: dict, at: int) -> float:
+        node = tree[at]
+        if node.left == at:
+            return node.share
+        if node.feature in known:
+            return descend(tree, node.left if row[node.feature] <= node.threshold else node.right)
+        return sum(tree[c].cover * descend(tree, c) for c in (node.left, node.right)) / node.cover
+
+    return sum(descend(tree, 0) for tree in trees) / len(trees)
+
+
+def test_contributions_are_the_shapley_values(matrix, plots, forest):
+    nodes = forest.nodes.toPandas().groupby(["grove", "tree"])
+    trees = [{node.node: node for node in tree.itertuples()} for _, tree in nodes]
+    everyone = tuple(range(len(FEATURES)))
+    expected = []
+    for number, row in enumerate(plots[FEATURES].to_numpy()[:6]):
+        for feature, name in enumerate(FEATURES):
+            others = [other for other in everyone if other != feature]
+            value = sum(
+                (worth(trees, row, (*known, feature)) - worth(trees, row, known))
+                / (len(FEATURES) * math.comb(len(others), size))
+                for size in everyone
+                for known in combinations(others, size)
+            )
+            ends = worth(trees, row, ()), worth(trees, row, everyone)
+            expected.append((number, name, row[feature], value, *ends))
+    assert_same_rows(shapley.explain(forest, matrix.where("id < 6"), "id"), expected)
+
+
+def test_explanations_add_up_whatever_the_blocks(matrix, forest):
+    explained = shapley.explain(forest, matrix, "id", block_rows=70)
+    assert rows_of(explained) == rows_of(shapley.explain(forest, matrix, "id"))
+    summary = shapley.summarise(explained).toPandas().sort_values("position")
+    assert list(summary.feature) == FEATURES
+    assert set(summary.plots) == {600}
+    assert summary.mean_abs_contribution.iloc[-1] == 0
+    total = summary.base_value + summary.mean_contribution.sum()
+    assert list(total) == pytest.approx(list(summary.mean_probability), abs=1e-9)

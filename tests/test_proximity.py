@@ -1,0 +1,98 @@
+"""The site index against distances between all places and all events."""
+
+import numpy as np
+import pytest
+
+from scarpline.operators.proximity import SiteIndex
+from scarpline.plans import buffers, catalog
+from tests.brute_force import connected_groups, distances
+from tests.compare import assert_same_rows
+
+RADIUS = 0.05
+EVENTS = "event_id bigint, latitude double, longitude double"
+PLACES = "id bigint, latitude double, longitude double"
+
+
+def scatter(seed: int) -> np.ndarray:
+    """Places about the origin: a thin spread, a dense spot, and a lattice of exact distances."""
+    rng = np.random.default_rng(seed)
+    return np.concatenate(
+        [
+            rng.uniform(-0.6, 0.6, (150, 2)),
+            rng.normal((0.1, -0.02), 0.02, (250, 2)),
+            rng.integers(-4, 5, (60, 2)) * RADIUS,
+            [(0.3, 0.3)] * 40,
+        ]
+    )
+
+
+def numbered(places: np.ndarray) -> list[tuple]:
+    return [(number, *place) for number, place in enumerate(places.tolist())]
+
+
+def expected_clusters(events: np.ndarray) -> list[tuple]:
+    sites, counts = np.unique(events, axis=0, return_counts=True)
+    near = distances(sites, sites) < RADIUS
+    return [
+        (*sites[site], int(counts[site]), *sites[min(group)], len(group), int(counts[group].sum()))
+        for group in connected_groups(range(len(sites)), lambda site: np.flatnonzero(near[site]))
+        for site in group
+    ]
+
+
+@pytest.fixture(scope="module", params=[128, 6], ids=["listed", "subdivided"])
+def index(request, spark):
+    events = spark.createDataFrame(numbered(scatter(1)), EVENTS)
+    return SiteIndex(events, RADIUS, listed_sites=request.param)
+
+
+@pytest.fixture
+def places(table):
+    return table(numbered(scatter(2)), PLACES)
+
+
+def test_outside(index, places):
+    free = distances(scatter(2), scatter(1)).min(axis=1) >= RADIUS
+    expected = [place for place in numbered(scatter(2)) if free[place[0]]]
+    assert_same_rows(index.outside(places, ["id"]), expected)
+
+
+def test_count_within(index, places):
+    expected = [
+        (number, int(near.sum()), len(np.unique(scatter(1)[near], axis=0)))
+        for number, near in enumerate(distances(scatter(2), scatter(1)) < RADIUS)
+    ]
+    assert_same_rows(index.count_within(places, ["id"]), expected)
+
+
+def test_nearest(index, places):
+    expected = [
+        (number, row.min(), int(row.argmin()), int((row < RADIUS).sum()))
+        for number, row in enumerate(distances(scatter(2), scatter(1)))
+        if row.min() < RADIUS
+    ]
+    assert_same_rows(index.nearest(places, ["id"]), expected)
+
+
+def test_clusters(index, as_if_large):
+    assert_same_rows(index.clusters(), expected_clusters(scatter(1)))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_clusters_of_the_catalog(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    events = np.array(catalog.clean_events(spark, data_dir).select("latitude", "longitude").collect())
+    assert_same_rows(buffers.event_clusters(spark, data_dir), expected_clusters(events))
+
+
+def test_a_place_at_exactly_the_radius_is_outside(table):
+    index = SiteIndex(table([(1, 0.0, 0.0)], EVENTS), RADIUS)
+    places = table([(1, RADIUS, 0.0), (2, 0.0, np.nextafter(RADIUS, 0))], PLACES)
+    assert_same_rows(index.outside(places, ["id"]), [(1, RADIUS, 0.0)])
+
+
+def test_without_events(table, places):
+    index = SiteIndex(table([], EVENTS))
+    assert index.outside(places, ["id"]).count() == places.count()
+    assert index.nearest(places, ["id"]).isEmpty()
+    assert index.clusters().isEmpty()

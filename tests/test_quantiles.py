@@ -1,0 +1,55 @@
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+
+from scarpline.operators import quantiles
+from scarpline.plans import rainfall, terrain
+from tests.compare import assert_same_rows
+
+
+@pytest.mark.parametrize("size", [1, 2, 3000, 3001])
+@pytest.mark.parametrize("tuning", [{}, {"accuracy": 40, "listed_rows": 0}], ids=["usual", "steps"])
+def test_exact_medians(spark, size, tuning):
+    rng = np.random.default_rng(size)
+    values = pd.DataFrame(
+        {
+            "spread": rng.normal(size=size),
+            "mostly_zero": rng.exponential(size=size) * (rng.random(size) < 0.4),
+            "two_halves": np.arange(size) % 2 * 10.0,
+            "gappy": np.where(np.arange(size) % 3 == 1, np.nan, rng.integers(-5, 5, size)),
+        }
+    )
+    rows = spark.createDataFrame(pa.Table.from_pandas(values)).repartition(3)
+    assert quantiles.exact_medians(rows, rows.columns, **tuning) == values.median().to_dict()
+
+
+def test_a_column_without_values_stays_empty(table):
+    rows = table([(1.0, None), (None, None), (4.0, None)], "a double, b double")
+    filled = quantiles.fill_with_medians(rows, ["a", "b"])
+    assert_same_rows(filled, [(1.0, None, 0), (2.5, None, 1), (4.0, None, 0)])
+    assert quantiles.exact_medians(rows.limit(0), ["a"]) == {}
+
+
+def assert_near_quantile(estimate: float, values: pd.Series, share: float) -> None:
+    assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
+    assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
+
+
+def test_sketched_band_medians(spark, small_dir):
+    bands = terrain.terrain_bands(spark, small_dir).toPandas()
+    estimates = terrain.band_medians_approx(spark, small_dir).collect()
+    assert [row.band for row in estimates] == list(bands.columns[2:])
+    for band, present, missing, median in estimates:
+        assert (present, missing) == (bands[band].count(), bands[band].isna().sum())
+        assert_near_quantile(median, bands[band].dropna(), 0.5)
+
+
+def test_sketched_rain_quantiles(spark, small_dir):
+    wet = rainfall.daily_rain(spark, small_dir).toPandas().query("rainfall > 0")
+    months = wet.rainfall.groupby(pd.to_datetime(wet.day).dt.month)
+    estimates = rainfall.rain_quantiles_approx(spark, small_dir).collect()
+    assert {row.month: row.readings for row in estimates} == months.size().to_dict()
+    for month, _, *found in estimates:
+        for estimate, share in zip(found, (0.5, 0.95, 0.99), strict=True):
+            assert_near_quantile(estimate, months.get_group(month), share)

@@ -1,0 +1,68 @@
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+
+from scarpline.jobs.points import seeded_shuffle
+from scarpline.operators import ranking
+from scarpline.plans import training
+from tests.compare import rows_of
+
+
+@pytest.fixture
+def labelled(spark):
+    return spark.range(1003).selectExpr("id", "CAST(id % 6 = 0 AS int) AS label")
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+def test_rows_are_numbered_in_order_without_gaps(spark, as_if_large, size):
+    rows = spark.range(size).selectExpr("if(id % 3 = 0, 40, id * 7919 % 101) AS value")
+    numbered = ranking.number_rows(rows, ["value"], "number", start=1).select("number", "value")
+    assert rows_of(numbered) == [(n, value) for n, (value,) in enumerate(rows_of(rows), start=1)]
+
+
+def test_folds_are_balanced_and_follow_no_order(labelled, as_if_large):
+    dealt = ranking.stratified_folds(labelled, "id").toPandas().sort_values("id")
+    for _, rows in dealt.groupby("label"):
+        sizes = rows.fold.value_counts()
+        assert sorted(sizes.index) == [1, 2, 3, 4, 5]
+        assert sizes.max() - sizes.min() <= 1
+        assert (rows.fold.diff() % 5).value_counts(normalize=True).max() < 0.35
+
+
+@pytest.mark.parametrize(
+    "draw",
+    [
+        lambda rows, **seed: ranking.stratified_folds(rows, "id", **seed),
+        lambda rows, **seed: ranking.seeded_shuffle(rows, ["id"], **seed),
+        lambda rows, **seed: ranking.seeded_sample(rows, "id", **seed),
+    ],
+    ids=["folds", "shuffle", "sample"],
+)
+def test_draws_depend_on_the_seed_and_not_on_the_layout(labelled, draw):
+    drawn = rows_of(draw(labelled))
+    assert rows_of(draw(labelled.repartition(7).sortWithinPartitions("label"))) == drawn
+    assert rows_of(draw(labelled, seed=1)) != drawn
+
+
+def test_every_training_row_gets_a_fold(spark, awkward_dir):
+    dealt = training.stratified_folds(spark, awkward_dir)
+    matrix = training.training_matrix(spark, awkward_dir)
+    assert rows_of(dealt.drop("fold")) == rows_of(matrix.select("plot_id", "label"))
+
+
+def test_the_sample_has_300_rows_or_all(spark, tiny_dir, small_dir):
+    sample = rows_of(training.explanation_sample(spark, small_dir))
+    matrix = rows_of(training.training_matrix(spark, small_dir))
+    assert len(set(sample) & set(matrix)) == len(sample) == 300
+    assert len(set(sample) & set(matrix[: len(matrix) // 2])) == pytest.approx(150, abs=35)
+    everything = rows_of(training.training_matrix(spark, tiny_dir))
+    assert rows_of(training.explanation_sample(spark, tiny_dir)) == everything
+
+
+def test_shuffled_points_are_stored_in_position_order(spark, tiny_dir, tmp_path, as_if_large):
+    points = seeded_shuffle(spark, tiny_dir, str(tmp_path)).toPandas()
+    files = sorted(tmp_path.glob("shuffled_points/*/*.parquet"))
+    stored = np.concatenate([pq.ParquetFile(path).read()["position"] for path in files])
+    assert len(files) > 1
+    assert stored.tolist() == list(range(len(points)))
+    assert points.corr("spearman").position.drop("position").abs().max() < 4 / len(points) ** 0.5

@@ -1,0 +1,115 @@
+"""Terrain bands, smoothing and patches on rasters small enough to work out by hand."""
+
+import math
+from itertools import product
+
+import numpy as np
+import pytest
+
+from scarpline import settings
+from scarpline.operators import grids, terrain, zoning
+from scarpline.plans import zonation
+from scarpline.sources.schemas import SCHEMAS
+from tests.brute_force import blurred, connected_groups
+from tests.compare import assert_same_rows
+
+SAMPLES = "layer string, map_row bigint, map_col bigint, score double"
+ZONES = "layer string, map_row bigint, map_col bigint, probability double, risk_class string"
+
+
+@pytest.fixture
+def dem(table):
+    def make(height, side: int = 1):
+        pixels = product(range(-side, side + 1), repeat=2)
+        return table([(r, c, float(height(r, c))) for r, c in pixels], SCHEMAS["dem_pixels"])
+
+    return make
+
+
+def centre(raster):
+    return raster.where("pixel_row = 0 AND pixel_col = 0").first()
+
+
+def test_a_plane_that_rises_to_the_east(dem):
+    plane = dem(lambda row, col: 30 * col)
+    sloped = terrain.with_slope_and_aspect(plane, spacing=30)
+    assert (centre(sloped).slope, centre(sloped).aspect) == (45, 270)
+    assert sloped.dropna().count() == 1
+    assert centre(terrain.with_curvature(plane)).curvature == 0
+
+
+def test_a_lone_peak(dem, as_if_large):
+    peak = dem(lambda row, col: 317 * (row == col == 0), side=12)
+    assert centre(terrain.with_curvature(peak)).curvature == -8 * 317
+    position = centre(terrain.with_topographic_position(peak))
+    assert (position.pixels, position.mean_elevation, position.tpi) == (317, 1, 316)
+
+
+def test_evenly_lit_ground_is_not_stretched(dem):
+    shaded = terrain.with_hillshade(dem(lambda row, col: 100)).collect()
+    assert [cell.shade for cell in shaded] == pytest.approx([math.sqrt(0.5)] * 9)
+
+
+@pytest.mark.parametrize(("sigma", "reach"), [(1.5, 6), (3.5, 14)])
+def test_smoothing_mirrors_as_often_as_needed(table, as_if_large, sigma, reach):
+    rng = np.random.default_rng(3)
+    layers = {"wide": rng.random((35, 41)), "narrow": rng.random((2, 19))}
+    layers["wide"][0, 3] = np.nan
+    samples = [
+        (name, row * 2 - 9, col - 5, score)
+        for name, matrix in layers.items()
+        for (row, col), score in np.ndenumerate(matrix)
+        if not np.isnan(score)
+    ]
+    grid = grids.cell_means(table(samples, SAMPLES), "layer", "score")
+    for name, cells in grids.with_smoothed(grid, "layer", "mean", sigma).toPandas().groupby("layer"):
+        smoothed = cells.pivot(index="map_row", columns="map_col", values="smoothed")
+        np.testing.assert_allclose(smoothed, blurred(layers[name], sigma, reach), atol=1e-12)
+
+
+def test_smoothing_leaves_an_even_layer_exactly_as_it_is(table):
+    samples = table([("a", r, c, 0.3) for r, c in product(range(9), repeat=2)], SAMPLES)
+    grid = grids.with_smoothed(grids.cell_means(samples, "layer", "score"), "layer", "mean", 1.5)
+    assert {cell.smoothed for cell in grid.collect()} == {0.3}
+
+
+def expected_patches(zones) -> list[tuple]:
+    high = {
+        (cell.layer, cell.map_row, cell.map_col): cell.probability
+        for cell in zones.collect()
+        if cell.risk_class in ("High", "Very High")
+    }
+
+    def beside(cell: tuple) -> list[tuple]:
+        layer, row, col = cell
+        return [(layer, row + r, col + c) for r, c in ((0, 1), (1, 0), (0, -1), (-1, 0))]
+
+    def describe(patch: list[tuple]) -> tuple:
+        _, rows, cols = zip(*patch)
+        return *min(patch), len(patch), max(rows), min(cols), max(cols), max(map(high.get, patch))
+
+    return [describe(patch) for patch in connected_groups(high, beside)]
+
+
+@pytest.mark.parametrize("tile_side", [2, 256])
+def test_patches_follow_paths_of_any_length(table, configure, tile_side):
+    configure({settings.TILE_SIDE: tile_side})
+    rng = np.random.default_rng(5)
+    shapes = {
+        "serpent": lambda r, c: r % 2 == 0 or c == (24 if r % 4 == 1 else -20),
+        "chequers": lambda r, c: (r + c) % 2 == 0,
+        "blots": lambda r, c: rng.random() < 0.58,
+    }
+    cells = [
+        (layer, r, c, rng.random(), "High" if is_high(r, c) else "Low")
+        for (layer, is_high), r, c in product(shapes.items(), range(-20, 21), range(-20, 25))
+    ]
+    zones = table(cells, ZONES)
+    assert_same_rows(zoning.patches(zones), expected_patches(zones))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_patches_of_the_outlooks(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = expected_patches(zonation.risk_zones(spark, data_dir))
+    assert_same_rows(zonation.high_risk_patches(spark, data_dir), expected)

@@ -1,0 +1,80 @@
+from collections import Counter
+from datetime import date, datetime
+
+import numpy as np
+import pytest
+
+from scarpline import settings
+from scarpline.functions.geo import Box
+from scarpline.operators import catalog, sampling
+from scarpline.plans.catalog import clean_events, shift_event_dates
+from tests.brute_force import distances
+from tests.compare import rows_of
+
+EVENTS = "event_id bigint, event_time timestamp_ntz, latitude double, longitude double"
+STORM, QUIET = datetime(2020, 7, 31, 13), datetime(2021, 1, 5)
+
+
+@pytest.mark.parametrize(
+    ("half_side", "is_short"), [(0.5, False), (0.04, False), (0.0365, True), (0.01, True)]
+)
+def test_safe_places_are_the_first_accepted_candidates(spark, table, caplog, half_side, is_short):
+    events = table([(n, STORM, 0.0, 0.0) for n in range(6)], EVENTS)
+    box = Box(-half_side, half_side, -half_side, half_side)
+    candidates = np.array(rows_of(sampling.random_places(spark, box, range(6 * 250), seed=42)))
+    accepted = candidates[distances(candidates[:, 1:], np.zeros((1, 2)))[:, 0] >= 0.05]
+
+    assert rows_of(sampling.draw_safe_places(events, box)) == list(map(tuple, accepted[:30]))
+    assert ("Found only" in caplog.text) == is_short
+
+
+def test_given_candidates_count_only_up_to_the_attempt_limit(table, caplog):
+    events = table([(1, STORM, 0.0, 0.0)], EVENTS)
+    places = [(n * 3, 0.0 if n < 248 else 1.0, 0.0) for n in range(300)]
+    candidates = table(places, "id bigint, latitude double, longitude double")
+    accepted = sampling.first_accepted(candidates, "id", events)
+    assert rows_of(accepted.select("attempt", "accepted_no")) == [(249, 1), (250, 2)]
+    assert "Found only 2 of the 5" in caplog.text
+
+
+def test_labelled_points(table):
+    slides = [(n // 2 or None, QUIET if n % 4 == 0 else STORM, 9.0, 9.0) for n in range(400)]
+    events, box = table(slides, EVENTS), Box(-1.0, 1.0, 10.0, 14.0)
+    labelled = sampling.labelled_points(events, box)
+    points = labelled.toPandas()
+    safe = points[points.label == 0]
+
+    assert sorted(points.point_id) == list(range(2400))
+    assert abs(points.point_id.corr(points.label)) < 0.08
+    assert rows_of(labelled.where("label = 1").drop("point_id", "label")) == rows_of(slides)
+    assert safe.event_id.isna().all()
+    assert Counter(safe.event_time) == pytest.approx({STORM: 1500, QUIET: 500}, abs=80)
+    quarters = np.histogram2d(safe.latitude, safe.longitude, 2, [(-1, 1), (10, 14)])[0]
+    assert quarters.sum() == 2000
+    assert quarters.ravel() == pytest.approx([500] * 4, abs=80)
+    assert rows_of(sampling.labelled_points(events.repartition(5), box)) == rows_of(labelled)
+
+
+def test_shifted_days_fill_the_period(spark):
+    reports = spark.range(400).selectExpr(
+        "if(id < 200, id, NULL) AS event_id", "'?' AS event_date", "id AS latitude", "0 AS longitude"
+    )
+    shifted = catalog.with_shifted_day(reports, (date(2020, 2, 27), date(2020, 3, 2)))
+    days = [date(2020, 2, 27), date(2020, 2, 28), date(2020, 2, 29), date(2020, 3, 1)]
+    counts = Counter(row.shifted_day for row in shifted.collect())
+    assert counts == pytest.approx(dict.fromkeys(days, 100), abs=35)
+
+
+def test_every_report_of_the_region_is_shifted(spark, awkward_dir):
+    shifted = shift_event_dates(spark, awkward_dir).toPandas()
+    assert shifted.shifted_day.between(date(2020, 6, 1), date(2024, 9, 29)).all()
+    assert shifted.event_date.isna().any() and shifted.latitude.isna().any()
+
+
+def test_the_region_is_a_setting(spark, data_with, configure):
+    report = {"event_date": "2020-01-01", "latitude": 1.0, "longitude": 2.0}
+    names = {"country_name": "Elsewhere", "admin_division_name": "Low Vale"}
+    data_dir = data_with(slide_reports=[{"event_id": 1, **report, **names}])
+    assert clean_events(spark, data_dir).count() == 0
+    configure({settings.COUNTRY: "Elsewhere", settings.DIVISION: "Low Vale"})
+    assert clean_events(spark, data_dir).count() == 1

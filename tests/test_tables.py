@@ -1,0 +1,111 @@
+"""Input tables, stored tables and the catalog as CSV."""
+
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from scarpline.errors import InputError
+from scarpline.jobs.loading import catalog_csv_load
+from scarpline.session import scratch_path
+from scarpline.sources.catalog_csv import read_catalog_csv, write_csv
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import fingerprint, read_table
+from tests.compare import assert_same_rows, rows_of
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    return Workspace(spark, tmp_path).table("numbers")
+
+
+def test_scratch_space_is_the_configured_checkpoint_folder(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    assert Path(scratch_path(spark, "anything")).parent == tmp_path
+
+
+def test_missing_table_or_column_is_named(spark, table, tmp_path):
+    with pytest.raises(InputError, match="dem_pixels is missing"):
+        read_table(spark, str(tmp_path), "dem_pixels")
+    table([(1, 2)], "pixel_row int, pixel_col int").write.parquet(f"{tmp_path}/dem_pixels.parquet")
+    with pytest.raises(InputError, match="lacks the required columns elevation"):
+        read_table(spark, str(tmp_path), "dem_pixels")
+    lenient = read_table(spark, str(tmp_path), "dem_pixels", optional_columns=["elevation"])
+    assert lenient.dtypes == [("pixel_row", "bigint"), ("pixel_col", "bigint")]
+
+
+def test_replace_and_append(spark, stored):
+    with pytest.raises(InputError, match="No table is stored"):
+        stored.read()
+    stored.replace(spark.range(2))
+    stored.append(stored.read())
+    assert rows_of(stored.read()) == [(0,), (0,), (1,), (1,)]
+    stored.replace(stored.read().where("id = 1"))
+    assert rows_of(stored.read()) == [(1,), (1,)]
+
+
+def test_a_failed_write_leaves_the_old_table(spark, stored):
+    stored.replace(spark.range(2))
+    failing = spark.range(0, 8, 1, 4).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")
+    )
+    for write in (stored.replace, stored.append):
+        with pytest.raises(PySparkException, match="stopped"):
+            write(failing)
+    assert rows_of(stored.read()) == [(0,), (1,)]
+    stored.append(spark.range(5, 6))
+    assert rows_of(stored.read()) == [(0,), (1,), (5,)]
+
+
+def test_rows_of_one_origin_are_added_once(spark, stored):
+    for origin in ("first", "second", "first"):
+        stored.append(spark.range(1), origin=origin)
+    assert stored.read().count() == 2
+
+
+def test_latest_row_per_key_also_for_null_keys(table, stored):
+    stored.append(table([("a", 1), ("b", 1), (None, 1)], "key string, value int"))
+    stored.append(table([("a", None), (None, 2)], "key string, value int"))
+    assert_same_rows(stored.read_latest("key"), [("a", None), ("b", 1), (None, 2)])
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
+def test_the_catalog_survives_csv(spark, request, tmp_path, folder):
+    reports = read_table(spark, request.getfixturevalue(folder), "slide_reports")
+    long_text = reports.limit(1).withColumn("event_description", F.repeat(F.lit('",\n\\'), 50_000))
+    reports = reports.unionByName(long_text)
+    write_csv(reports.repartition(3), f"{tmp_path}/csv")
+
+    loaded = catalog_csv_load(spark, f"{tmp_path}/csv", f"{tmp_path}/data")
+    assert loaded.dtypes == reports.dtypes
+    assert rows_of(loaded) == rows_of(reports.replace("", None))
+    assert rows_of(read_table(spark, f"{tmp_path}/data", "slide_reports")) == rows_of(loaded)
+
+
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_bytes(
+        b"longitude,photo,event_date,latitude,admin_division_name,country_name\r\n"
+        b'2.5,"a,b",2020-01-01,n/a,Hills,Land\r\n'
+    )
+    (row,) = read_catalog_csv(spark, str(path)).collect()
+    assert (row.event_id, row.event_date, row.latitude) == (None, "2020-01-01", None)
+    assert (row.longitude, row.country_name) == (2.5, "Land")
+
+
+def test_missing_csv_or_column_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="no CSV files"):
+        read_catalog_csv(spark, str(tmp_path))
+    (tmp_path / "part.csv").write_text("event_date,latitude,country_name,admin_division_name\n")
+    with pytest.raises(InputError, match="lacks the required columns longitude"):
+        read_catalog_csv(spark, str(tmp_path))
+
+
+def test_fingerprint_follows_the_data(spark, stored, tmp_path):
+    stored.replace(spark.range(2))
+    before = fingerprint(spark, str(tmp_path), ["numbers"])
+    assert fingerprint(spark, str(tmp_path), ["numbers"]) == before
+    stored.append(spark.range(1))
+    assert fingerprint(spark, str(tmp_path), ["numbers"]) != before
