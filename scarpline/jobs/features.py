@@ -11,7 +11,7 @@ from scarpline.jobs.points import POINTS_TABLE
 from scarpline.operators import features
 from scarpline.plans.rainfall import rain_grid
 from scarpline.plans.terrain import terrain_bands
-from scarpline.session import checkpoint
+from scarpline.session import materialize
 from scarpline.sources.store import Workspace
 from scarpline.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def build_feature_table(
     else:
         points = read_table(spark, data_dir, "survey_points")
     bands, rain = terrain_bands(spark, data_dir), rain_grid(spark, data_dir)
-    measured = checkpoint(
+    measured = materialize(
         features.with_point_features(points.select(*features.POINT_COLUMNS), bands, rain)
     )
     _report(measured)

@@ -1,6 +1,7 @@
 """Scores from trees that have not seen the row: cross-validation and out-of-bag estimates."""
 
 import logging
+import math
 import statistics
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -63,7 +64,7 @@ def cross_validate(
     """
     dealt = stratified_folds(matrix, key, folds, settings.seed)
     # The folds run side by side, so they share out the fits that may run at once.
-    per_fold = replace(settings, groves=max(1, settings.groves // folds))
+    per_fold = replace(settings, groves=math.ceil(settings.groves / folds))
     numbers = range(1, folds + 1)
 
     def score_fold(fold: int) -> DataFrame:
@@ -82,15 +83,15 @@ def cross_validate(
 
 
 def out_of_bag(
-    matrix: DataFrame, key: str, settings: ForestSettings = ForestSettings()
+    matrix: DataFrame, key: str, settings: ForestSettings = ForestSettings(), samples: int = 10
 ) -> OutOfBag:
     """Score each row with the trees whose bootstrap sample left it out.
 
-    Spark ML does not tell which rows a tree drew, so here the trees of a grove share one sample
-    that follows from the rows' keys. With ten groves, one row in a hundred is in every sample
+    Spark ML does not tell which rows a tree drew, so here the trees share a few ``samples``
+    that follow from the rows' keys. With ten of them, one row in a hundred is in every sample
     and gets no score. The scores hold ``key``, ``label``, ``oob_trees`` and ``oob_probability``.
     """
-    forest = fit_forest(matrix, key, settings, shared_draws=True)
+    forest = fit_forest(matrix, key, replace(settings, groves=samples), shared_draws=True)
     sizes = forest.grove_sizes
     left_out = [settings.draws_of(key, grove) == 0 for grove in sizes]
     trees, votes = F.lit(0), F.lit(0.0)

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 from scarpline import study
 from scarpline.functions.geo import MAP_CELL, Box, cell_of, map_cell_centre
 from scarpline.operators.joins import lookup_join, shuffle_join
-from scarpline.session import checkpoint
+from scarpline.session import checkpoint, materialize
 
 _CELL = ("strip", "column")
 _CELLS_PER_DEGREE = 16.0
 
-# For an edge e: positive if the place lies to its left, 0 if on the line through it.
-_SIDE = "((e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1))"
-_CROSSED_GOING_EAST = f"(e.y1 > latitude) != (e.y2 > latitude) AND ({_SIDE} > 0) = (e.y2 > e.y1)"
-_TOUCHED = f"""
-    latitude >= least(e.y1, e.y2) AND latitude <= greatest(e.y1, e.y2)
-    AND longitude >= least(e.x1, e.x2) AND longitude <= greatest(e.x1, e.x2)
-    AND {_SIDE} = 0"""
-_IN_RING = f"""
-    size(filter(edges, e -> {_CROSSED_GOING_EAST})) % 2 = 1 OR exists(edges, e -> {_TOUCHED})"""
+# For an edge from (x1, y1) to (x2, y2): positive if the place lies to its left, 0 if in line.
+_SIDE = "((x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1))"
+_ABREAST = "latitude BETWEEN least(y1, y2) AND greatest(y1, y2) AND longitude <= greatest(x1, x2)"
+_CROSSED_GOING_EAST = f"(y1 > latitude) != (y2 > latitude) AND ({_SIDE} > 0) = (y2 > y1)"
+_TOUCHED = f"longitude >= least(x1, x2) AND {_SIDE} = 0"
 
 
 def label_points(rings: DataFrame, box: Box | None) -> DataFrame:
@@ -50,8 +46,17 @@ def locate(places: DataFrame, rings: DataFrame) -> DataFrame:
     strips = checkpoint(_ring_strips(rings))
     edge_count = strips.agg(F.sum(F.size("edges"))).first()[0] or 0
     filed = places.withColumns(cell_of(_CELL, _CELLS_PER_DEGREE))
-    inside = lookup_join(filed, strips, _CELL, "inner", edge_count).where(_IN_RING)
-    return inside.select(*places.columns, "district_id").distinct()
+    return (
+        lookup_join(filed, strips, _CELL, "inner", edge_count)
+        .where("longitude BETWEEN west AND east")
+        .select(*places.columns, "district_id", "ring_no", F.inline("edges"))
+        .where(_ABREAST)
+        .groupBy(*places.columns, "district_id", "ring_no")
+        .agg(F.expr(f"count_if({_CROSSED_GOING_EAST}) % 2 = 1 OR any({_TOUCHED}) AS inside"))
+        .where("inside")
+        .select(*places.columns, "district_id")
+        .distinct()
+    )
 
 
 def _ring_strips(rings: DataFrame) -> DataFrame:
@@ -76,7 +81,6 @@ def _ring_strips(rings: DataFrame) -> DataFrame:
             F.max(F.greatest("x1", "x2")).alias("east"),
         )
         .withColumn("column", cells_between(F.col("west"), F.col("east")))
-        .select(*_CELL, "district_id", "edges")
     )
 
 
@@ -107,9 +111,10 @@ def risk_summary(
     rings: DataFrame, zones: DataFrame, stride: int = study.FINE_ZONING.stride
 ) -> DataFrame:
     """Per district, layer and risk class: the map ``cells`` centred in it and their ``share``."""
-    cells = zones.select("layer", *MAP_CELL, "risk_class", "probability")
+    cells = materialize(zones.select("layer", *MAP_CELL, "risk_class", "probability"))
+    centres = cells.select(*MAP_CELL).distinct().withColumns(map_cell_centre(stride))
     classes = (
-        locate(checkpoint(cells).withColumns(map_cell_centre(stride)), rings)
+        shuffle_join(cells, locate(centres, rings), MAP_CELL, "inner")
         .groupBy("district_id", "layer", "risk_class")
         .agg(F.count("*").alias("cells"), F.avg("probability").alias("mean_probability"))
     )

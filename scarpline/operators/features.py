@@ -10,8 +10,8 @@ from scarpline import study
 from scarpline.errors import InputError
 from scarpline.functions.risk import scenario_list
 from scarpline.operators import terrain
+from scarpline.operators.joins import shuffle_join
 from scarpline.operators.rain_lookup import RainGrid
-from scarpline.session import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +28,10 @@ def with_point_features(points: DataFrame, bands: DataFrame, rain: RainGrid) ->
 
     Points need a unique ``point_id``, ``event_date``, ``latitude`` and ``longitude``.
     """
-    rained_on = rain.with_rain_features(points, ["point_id"], F.to_date("event_date"))
-    return terrain.sample_at(checkpoint(rained_on), bands).select(
-        *points.columns, *study.TERRAIN_BANDS, *study.RAIN_FEATURES
-    )
+    key = ["point_id"]
+    ground = terrain.sample_at(points, bands).select(*points.columns, *study.TERRAIN_BANDS)
+    weather = rain.with_rain_features(points, key, F.to_date("event_date"))
+    return shuffle_join(ground, weather.select(*key, *study.RAIN_FEATURES), key, "left")
 
 
 def with_interaction(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scarpline import study
@@ -10,6 +10,8 @@ from scarpline.functions.geo import PIXEL
 from scarpline.functions.surface import normalised_difference, reflectance
 from scarpline.operators.joins import hot_keys, lookup_join, shuffle_join
 
+_COMPOSITE = (*PIXEL, "observations", "median_b4", "median_b5")
+
 
 def clear_scenes(
     scenes: DataFrame,
@@ -43,20 +45,29 @@ def with_pixel_counts(scenes: DataFrame, scene_pixels: DataFrame) -> DataFrame:
 def median_composite(readings: DataFrame) -> DataFrame:
     """Per pixel: its ``observations`` and the exact median of each band. Repeats count once.
 
-    With evenly spread pixels, one shuffle serves both the removal of repeats and the medians.
-    If some pixel is hot, each of the two steps aggregates before it shuffles instead.
+    A satellite passes a pixel some hundred times at most, so its readings normally fit in a short
+    list, which takes one shuffle. If any pixel is found to hold thousands of rows, no list is
+    built: repeats are removed first and the medians are taken from counts of the readings.
     """
-    if not hot_keys(readings, PIXEL):
-        readings = readings.repartition(*PIXEL)
-    return (
-        readings.distinct()
-        .groupBy(*PIXEL)
-        .agg(
-            F.count("*").alias("observations"),
-            F.median("sr_b4").alias("median_b4"),
-            F.median("sr_b5").alias("median_b5"),
-        )
+    if hot_keys(readings, PIXEL):
+        pixels = readings.distinct().groupBy(*PIXEL)
+        measures = [F.count("*"), F.median("sr_b4"), F.median("sr_b5")]
+        return pixels.agg(*measures).toDF(*_COMPOSITE)
+    seen = F.collect_set(F.struct("scene_id", "sr_b4", "sr_b5")).alias("seen")
+    gathered = readings.groupBy(*PIXEL).agg(seen)
+    lists = gathered.selectExpr(
+        *PIXEL,
+        "size(seen) AS scenes",
+        "sort_array(array_compact(seen.sr_b4)) AS red",
+        "sort_array(array_compact(seen.sr_b5)) AS nir",
     )
+    return lists.select(*PIXEL, "scenes", _middle("red"), _middle("nir")).toDF(*_COMPOSITE)
+
+
+def _middle(ordered: str) -> Column:
+    lower = f"get({ordered}, CAST((size({ordered}) - 1) div 2 AS int))"
+    upper = f"get({ordered}, CAST(size({ordered}) div 2 AS int))"
+    return F.expr(f"{lower} / 2 + {upper} / 2")
 
 
 def with_vegetation_index(composite: DataFrame) -> DataFrame:

@@ -76,12 +76,15 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
-def probe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a far larger ``table`` that has one row per key.
+def probe_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Left-join ``rows``, ``size`` in number, to a far larger ``table`` with one row per key.
 
-    While the rows are few, their keys filter the table before it is shuffled. ``rows`` is read
-    more than once, so it should be a plain scan or a checkpoint.
+    While the rows are few, their keys pick no more than as many rows out of the table, and
+    neither side is shuffled. ``rows`` is read more than once, so it should be cheap to compute.
     """
-    if fits_broadcast(rows):
-        table = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-    return salted_join(rows, table, keys, "left")
+    if not fits_broadcast(rows, size):
+        return salted_join(rows, table, keys, "left")
+    picked = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    return rows.join(F.broadcast(picked), list(keys), "left")

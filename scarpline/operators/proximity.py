@@ -19,14 +19,17 @@ from scarpline import study
 from scarpline.functions.geo import cell_of, floor_div, length
 from scarpline.operators.components import label_components
 from scarpline.operators.joins import lookup_join, shuffle_join
-from scarpline.session import checkpoint
+from scarpline.session import checkpoint, materialize
 
 _PLACE = ("latitude", "longitude")
 _CELL = ("cell_row", "cell_col")
 _TOP_CELL = ("other_row", "other_col")
+_HAS_LIST = "size(cell.members) > 0"
 
 # A top-level cell's diagonal is shorter than the radius, so its sites all reach one another.
 _TOP_SIDE_IN_RADII = 0.7
+# Such a cell can be reached from at most five by five others.
+_MOST_TOP_FILINGS = 25
 _SUBDIVISION = 4
 # Cells at this level are about as small as doubles can tell apart.
 _DEEPEST_LEVEL = 20
@@ -35,15 +38,43 @@ _LISTED_SITES = 128
 
 @dataclass(frozen=True)
 class _Level:
-    """The cells of one size, filed under the coarser cell from which a place reaches them.
+    """What a place meets in one step of a search, filed under the cell that it comes from.
 
-    Each ``cell`` has a bounding box, a ``delegate`` (one of its sites, carrying the totals of
-    all) and, unless it is crowded, its ``members``. ``size`` counts the listed sites.
+    Each ``cell`` has a bounding box, a ``delegate`` (a central site that carries the totals of
+    all) and either a list of its ``members`` or none. At the top, a cell that is not crowded
+    shows its list at once. Deeper cells show their box first, and their list or their parts one
+    level later. ``size`` bounds the entries of the level.
     """
 
     cells: DataFrame
     size: int
 
+    def plus(self, other: "_Level") -> "_Level":
+        return _Level(self.cells.unionByName(other.cells), self.size + other.size)
+
+
+def _pack(sites: DataFrame, per_degree: float) -> DataFrame:
+    """One row per occupied cell. Only the sites of cells that are not ``crowded`` are listed."""
+    site = F.expr("struct(latitude, longitude, event_id, events, 1L AS sites)")
+    off_centre = length(*(F.col(x) * per_degree - F.col(n) - 0.5 for x, n in zip(_PLACE, _CELL)))
+    central = F.min_by(site, F.struct(off_centre, *_PLACE))
+    delegate = central.withField("events", F.sum("events")).withField("sites", F.count("*"))
+    cells = sites.groupBy(*_CELL).agg(
+        F.min("latitude").alias("south"),
+        F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"),
+        F.max("longitude").alias("east"),
+        delegate.alias("delegate"),
+        F.collect_list(F.when(F.isnull("crowded"), site)).alias("members"),
+    )
+    return cells.select(*_CELL, F.struct("*").alias("cell"))
+
+
+def _boxes_under_parents(cells: DataFrame) -> DataFrame:
+    parent = [floor_div(F.col(name), _SUBDIVISION).alias(name) for name in _CELL]
+    unlisted = F.col("cell").withField("members", F.slice("cell.members", 1, 0))
+    return cells.select(*parent, unlisted.alias("cell"))
+
 
 class SiteIndex:
     """The sites of ``events`` (``event_id``, ``latitude``, ``longitude``), ready for searching.
@@ -103,7 +134,7 @@ class SiteIndex:
         A cluster is named by its anchor, the site of least latitude and then longitude.
         """
         sites = self._sites.withColumns(cell_of(_CELL, self._per_degree))
-        reached = self._search(self._sites, _PLACE, opens=self._nothing_found())
+        reached = self._search(self._sites, _PLACE, opens=self._nothing_found(), apart=_TOP_CELL)
         links = reached.withColumns(cell_of(_CELL, self._per_degree)).select(*_CELL, *_TOP_CELL)
         cells = checkpoint(
             label_components(sites.select(*_CELL).distinct(), links.distinct(), _CELL)
@@ -131,40 +162,39 @@ class SiteIndex:
         return F.col("best") >= self._radius
 
     def _build_levels(self, listed_sites: int) -> Iterator[_Level]:
-        sites = self._sites
+        sites, lists_above = self._sites, []
         for depth in range(_DEEPEST_LEVEL + 1):
-            sites = sites.withColumns(cell_of(_CELL, self._per_degree * _SUBDIVISION**depth))
+            per_degree = self._per_degree * _SUBDIVISION**depth
+            sites = sites.withColumns(cell_of(_CELL, per_degree))
             counts = sites.groupBy(*_CELL).count()
-            crowded = counts.where(F.col("count") > listed_sites).select(*_CELL)
-            crowded_count = crowded.count() if depth < _DEEPEST_LEVEL else 0
+            is_crowded = (F.col("count") > listed_sites) & (depth < _DEEPEST_LEVEL)
+            cell_count, crowded_count, listed = counts.agg(
+                F.count("*"), F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("count")))
+            ).first()
+            if crowded_count:
+                crowded = counts.where(is_crowded).select(*_CELL, F.lit(True).alias("crowded"))
+                sites = checkpoint(lookup_join(sites, crowded, _CELL, "left", crowded_count))
+            else:
+                sites = sites.withColumn("crowded", F.lit(None))
+            cells = _pack(sites, per_degree)
+
+            if depth == 0:
+                size = (crowded_count + (listed or 0)) * _MOST_TOP_FILINGS
+                yield _Level(self._file_under_neighbours(cells), size)
+            else:
+                boxes = _Level(_boxes_under_parents(cells), cell_count)
+                yield reduce(_Level.plus, lists_above, boxes)
+                lists_above = [_Level(cells.where(_HAS_LIST), listed or 0)]
             if not crowded_count:
-                yield self._pack(sites.withColumn("crowded", F.lit(None)), depth)
-                return
-            crowded = crowded.withColumn("crowded", F.lit(True))
-            sites = checkpoint(lookup_join(sites, crowded, _CELL, "left", crowded_count))
-            yield self._pack(sites, depth)
+                break
             sites = sites.where("crowded").drop("crowded")
+        yield from lists_above
 
-    def _pack(self, sites: DataFrame, depth: int) -> _Level:
-        site = F.expr("struct(latitude, longitude, event_id, events, 1L AS sites)")
-        delegate = F.min(site).withField("events", F.sum("events")).withField("sites", F.count("*"))
-        cells = sites.groupBy(*_CELL).agg(
-            F.min("latitude").alias("south"),
-            F.max("latitude").alias("north"),
-            F.min("longitude").alias("west"),
-            F.max("longitude").alias("east"),
-            delegate.alias("delegate"),
-            F.collect_list(F.when(F.isnull("crowded"), site)).alias("members"),
-        )
-        filed = cells.select(F.struct("*").alias("cell"))
+    def _file_under_neighbours(self, cells: DataFrame) -> DataFrame:
         for name, low, high in zip(_CELL, ("south", "west"), ("north", "east")):
-            if depth:
-                home = floor_div(F.col(f"cell.{name}"), _SUBDIVISION)
-            else:
-                home = F.explode(self._cells_in_reach(F.col(f"cell.{low}"), F.col(f"cell.{high}")))
-            filed = filed.withColumn(name, home)
-        filed = checkpoint(filed)
-        return _Level(filed, filed.agg(F.sum(F.size("cell.members") + 1)).first()[0] or 0)
+            reached = self._cells_in_reach(F.col(f"cell.{low}"), F.col(f"cell.{high}"))
+            cells = cells.withColumn(name, F.explode(reached))
+        return cells
 
     def _cells_in_reach(self, low: Column, high: Column) -> Column:
         # The margin is wider than any floating-point error in a distance.
@@ -173,12 +203,15 @@ class SiteIndex:
             F.floor((low - reach) * self._per_degree), F.floor((high + reach) * self._per_degree)
         )
 
-    def _search(self, places: DataFrame, key: Sequence[str], opens: Column) -> DataFrame:
+    def _search(
+        self, places: DataFrame, key: Sequence[str], opens: Column, apart: Sequence[str] = ()
+    ) -> DataFrame:
         """One row per place and site or delegate within the radius, with its top-level cell.
 
-        ``opens`` says when a crowded cell must be looked into rather than be taken by its
+        ``opens`` says when a cell without a list must be looked into rather than be taken by its
         delegate. It may use the least (``gap``) and greatest (``span``) distance to the cell's
-        box, and the distance to the nearest delegate of that top-level cell (``best``).
+        box, and the distance to the nearest delegate (``best``), found apart for each value of the
+        ``apart`` columns.
         """
         latitude, longitude = map(F.col, _PLACE)
         to_south, to_north = F.col("cell.south") - latitude, latitude - F.col("cell.north")
@@ -207,14 +240,14 @@ class SiteIndex:
             found.append(met.select(*carried, F.explode("cell.members").alias("site")))
             if level is self._levels[-1]:
                 break
-            best = F.min(distance_to("cell.delegate")).over(Window.partitionBy(*key, *_TOP_CELL))
-            crowded = checkpoint(
-                met.where(F.size("cell.members") == 0)
+            best = F.min(distance_to("cell.delegate")).over(Window.partitionBy(*key, *apart))
+            boxes = materialize(
+                met.where(f"NOT {_HAS_LIST}")
                 .withColumns({"gap": gap, "span": span, "best": best, **own_cell(_CELL)})
                 .select(*carried, *_CELL, opens.alias("open"), F.col("cell.delegate").alias("site"))
             )
-            found.append(crowded.where("NOT open").select(*carried, "site"))
-            frontier = crowded.where("open").select(*carried, *_CELL)
+            found.append(boxes.where("NOT open").select(*carried, "site"))
+            frontier = boxes.where("open").select(*carried, *_CELL)
         return (
             reduce(DataFrame.unionByName, found)
             .withColumn("distance", distance_to("site"))

@@ -18,24 +18,26 @@ ARCHIVE_SCHEMA = "day date, lat double, lon double, year int, rainfall double"
 
 
 def served_cells(rain_cells: DataFrame, years: DataFrame) -> DataFrame:
-    """The cells of each year's file, with that ``year`` and their ``day``.
+    """The cells of each year's file with their ``day``, the ``year`` and its first and last day.
 
     ``years`` has one row of ``year``, ``file_id`` and ``epoch`` per calendar year, so it is small
     enough to collect and broadcast. Its file ids are pushed into the scan.
     """
-    served = years.select("year", "file_id", F.unix_date("epoch")).collect()
-    epochs = small_table(rain_cells.sparkSession, served, "year int, file_id bigint, epoch int")
+    served = years.select("year", "file_id", "epoch").collect()
+    calendar = small_table(years.sparkSession, served, "year int, file_id bigint, epoch date")
+    calendar = calendar.selectExpr(
+        "*", "make_date(year, 1, 1) AS first_day", "make_date(year, 12, 31) AS last_day"
+    )
     return (
         rain_cells.where(F.col("file_id").isin([row.file_id for row in served]))
-        .join(F.broadcast(epochs), "file_id")
-        .withColumn("day", F.expr("date_from_unix_date(CAST(epoch + time_offset AS int))"))
-        .select("year", "day", "lat", "lon", "rain_mm")
+        .join(F.broadcast(calendar), "file_id")
+        .withColumn("day", F.expr("date_add(epoch, CAST(time_offset AS int))"))
     )
 
 
 def daily_rain(rain_cells: DataFrame, years: DataFrame) -> DataFrame:
     """The cleaned archive: each year's own days, from that year's file."""
-    cells = served_cells(rain_cells, years).where(F.year("day") == F.col("year"))
+    cells = served_cells(rain_cells, years).where("day BETWEEN first_day AND last_day")
     return cells.select("day", "lat", "lon", "year", clean_rain(F.col("rain_mm")).alias("rainfall"))
 
 

@@ -22,7 +22,7 @@ from scarpline.operators.joins import lookup_join, probe_join
 from scarpline.operators.rain_archive import served_cells
 from scarpline.session import checkpoint
 
-_AXES = ("cell_lat", "cell_lon", "cell_day")
+_AXES = ("cell_day", "cell_lat", "cell_lon")
 
 
 @dataclass(frozen=True)
@@ -48,11 +48,6 @@ class _Bins:
         return F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * self.last)
 
 
-def _day_of_year(day: Column, year: Column) -> Column:
-    """Days since the year began. A cube may hold days outside its year."""
-    return F.datediff(day, F.make_date(year, F.lit(1), F.lit(1))).cast("double")
-
-
 class RainGrid:
     """The cubes named in ``years`` (``year``, ``file_id``, ``epoch``), ready for lookups.
 
@@ -66,11 +61,12 @@ class RainGrid:
         ties: Literal["smaller", "larger"] = "smaller",
     ):
         self._ties = ties
-        self._readings = served_cells(rain_cells, years).select(
-            F.col("year").alias("rain_year"),
-            F.col("lat").alias("cell_lat"),
-            F.col("lon").alias("cell_lon"),
-            _day_of_year(F.col("day"), F.col("year")).alias("cell_day"),
+        # Days count from the start of the cube's year, also those that lie outside it.
+        self._readings = served_cells(rain_cells, years).selectExpr(
+            "year AS rain_year",
+            "CAST(datediff(day, first_day) AS double) AS cell_day",
+            "lat AS cell_lat",
+            "lon AS cell_lon",
             "rain_mm",
         )
         along = Window.partitionBy("rain_year", "axis").orderBy("below")
@@ -97,13 +93,12 @@ class RainGrid:
         """Add the nearest ``cell_lat``, ``cell_lon`` and ``rain_day``, and two forms of its rain.
 
         ``rain_mm`` is the reading as stored. ``rainfall`` is the cleaned reading, and 0 in a year
-        without a cube, where all the others are null.
+        without a cube, where all the others are null. ``points`` should be cheap to compute.
         """
-        snapped = points.withColumn("rain_year", F.year(day))
-        targets = (F.col("latitude"), F.col("longitude"), _day_of_year(day, F.col("rain_year")))
-        for axis, target in enumerate(targets):
-            snapped = self._snap(snapped, axis, target)
-        found = probe_join(checkpoint(snapped), self._readings, ["rain_year", *_AXES])
+        snapped = points.withColumns({"rain_year": F.year(day), "day_no": F.dayofyear(day) - 1})
+        for axis, target in enumerate(("day_no", "latitude", "longitude")):
+            snapped = self._snap(snapped, axis, F.col(target))
+        found = probe_join(snapped, self._readings, [*_AXES, "rain_year"], points.count())
         rainfall = F.when(F.isnull("cell_day"), 0.0).otherwise(clean_rain(F.col("rain_mm")))
         return found.select(
             *points.columns,

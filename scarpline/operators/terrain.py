@@ -17,7 +17,7 @@ from scarpline.functions.risk import clip_unit
 from scarpline.operators import imagery
 from scarpline.operators.joins import probe_join, shuffle_join
 from scarpline.operators.tiles import focal
-from scarpline.session import checkpoint
+from scarpline.session import materialize
 
 _NEIGHBOURS = ("east", "west", "north", "south")
 
@@ -153,7 +153,7 @@ def with_hillshade(
     east, west, north, south = map(F.col, _NEIGHBOURS)
     falling = surface.illumination(gradient(east, west), gradient(north, south), azimuth, altitude)
     around = focal(raster, "elevation", 1, _neighbours, _NEIGHBOURS, position)
-    lit = checkpoint(around.select(*raster.columns, falling.alias("light")))
+    lit = materialize(around.select(*raster.columns, falling.alias("light")))
 
     light = F.col("light")
     darkest, brightest = lit.agg(F.min(light), F.max(light)).first()

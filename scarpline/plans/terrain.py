@@ -6,7 +6,7 @@ from scarpline import study
 from scarpline.functions.geo import MAP_CELL, PIXEL, is_centre_pixel, map_cell_centre
 from scarpline.operators import imagery, quantiles, terrain
 from scarpline.operators.features import is_complete
-from scarpline.session import checkpoint
+from scarpline.session import materialize
 from scarpline.sources.tables import read_table
 
 TERRAIN_TABLES = ("dem_pixels", "flow_cells", "scenes", "scene_pixels")
@@ -98,7 +98,7 @@ def terrain_grid(
     same features on the map as in training.
     """
     centres = terrain_bands(spark, data_dir, is_centre_pixel(stride))
-    cells = checkpoint(terrain.at_map_cells(centres, stride))
+    cells = materialize(terrain.at_map_cells(centres, stride))
     centre = map_cell_centre(stride)
     filled = quantiles.fill_with_medians(cells, study.TERRAIN_BANDS).withColumns(centre)
     return filled.select(*MAP_CELL, *centre, *study.TERRAIN_BANDS)

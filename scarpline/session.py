@@ -14,6 +14,9 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rasters and rainfall take only a few bytes per row, so the usual splits would be huge tasks.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,11 +54,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
+    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss.
+
+    Partitions and their order are kept. Tables the size of a raster are cheaper to ``materialize``.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later scans read only the columns they need."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to occupy the cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

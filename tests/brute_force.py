@@ -37,3 +37,46 @@ def blurred(matrix: np.ndarray, sigma: float, reach: int) -> np.ndarray:
     padded = np.pad(matrix, reach, mode="symmetric")
     windows = np.lib.stride_tricks.sliding_window_view(padded, weights.shape)
     return (windows * weights).sum(axis=(2, 3)) / weights.sum()
+
+
+def plain_forest(
+    values: np.ndarray, labels: np.ndarray, queries: np.ndarray, trees: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of ``queries``, and importances, from a textbook class-weighted forest.
+
+    Its trees have no depth limit and try every threshold, with at least five rows per leaf.
+    """
+    rng = np.random.default_rng(0)
+    count, width = values.shape
+    balanced = np.eye(2)[labels] * count / (2 * np.bincount(labels))
+    probabilities, importances = np.zeros(len(queries)), np.zeros(width)
+
+    def impurity(weights: np.ndarray) -> np.ndarray:
+        return 2 * weights.prod(axis=-1) / weights.sum(axis=-1)
+
+    def best_split(weights: np.ndarray, column: np.ndarray) -> tuple[float, float]:
+        order = column.argsort()
+        column, left, total = column[order], weights[order].cumsum(axis=0), weights.sum(axis=0)
+        cuts = np.flatnonzero(column[:-1] < column[1:])
+        cuts = cuts[(cuts >= 4) & (cuts < len(column) - 5)]
+        if not len(cuts):
+            return 0.0, 0.0
+        gains = impurity(total) - impurity(left[cuts]) - impurity(total - left[cuts])
+        return gains.max(), column[cuts[gains.argmax()] :][:2].mean()
+
+    for _ in range(trees):
+        copies = np.bincount(rng.integers(count, size=count), minlength=count)
+        weights, gains = balanced * copies[:, None], np.zeros(width)
+        nodes = [(np.flatnonzero(copies), np.arange(len(queries)))]
+        for rows, asked in nodes:
+            tried = rng.choice(width, int(width**0.5), replace=False)
+            gain, cut, feature = max((*best_split(weights[rows], values[rows, f]), f) for f in tried)
+            if gain <= 1e-9:
+                probabilities[asked] += weights[rows, 1].sum() / weights[rows].sum() / trees
+                continue
+            gains[feature] += gain
+            for side in (np.less_equal, np.greater):
+                kept, passed = side(values[rows, feature], cut), side(queries[asked, feature], cut)
+                nodes.append((rows[kept], asked[passed]))
+        importances += gains / gains.sum() / trees
+    return probabilities, importances
