@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scarpline.errors import InputError
 from scarpline.jobs import catalog as catalog_jobs
-from scarpline.jobs import enrichment, features, loading, maps, points, stages
+from scarpline.jobs import drawing, enrichment, features, loading, maps, points, stages
 from scarpline.jobs import training as training_jobs
 from scarpline.model.training import ForestSettings
 from scarpline.plans import (
@@ -42,7 +42,8 @@ JOBS = (
     maps.build_map_grid,
     maps.scenario_risk_maps,
     maps.scenario_risk_maps_coarse,
-    maps.shaded_risk_map,
+    drawing.shaded_risk_map,
+    drawing.risk_map_images,
     training_jobs.shap_summary,
     points.seeded_shuffle,
     loading.catalog_csv_load,

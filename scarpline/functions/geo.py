@@ -9,6 +9,8 @@ from scarpline import study
 
 PIXEL = ("pixel_row", "pixel_col")
 MAP_CELL = ("map_row", "map_col")
+# Published overview maps name their larger cells differently, so that nobody joins the two.
+COARSE_CELL = ("grid_row", "grid_col")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.jobs.reporting import preview
+from scarpline.jobs.reporting import first_lines
 from scarpline.operators import catalog
 from scarpline.session import checkpoint
 from scarpline.sources.store import StoredTable, Workspace
@@ -70,7 +70,7 @@ def check_recent_events(
     count = recent.count()
     if count:
         log.info("Found %d events from %d to %d, such as:", count, *years)
-        log.info("%s", "\n".join(preview(recent, 5)))
+        log.info("%s", "\n".join(first_lines(recent, 5)))
     else:
         log.error("There is no event from %d to %d; check how dates are written.", *years)
     return recent.withColumn("recent_events", F.lit(count).cast("bigint"))

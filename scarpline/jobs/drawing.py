@@ -1,0 +1,72 @@
+"""Jobs that colour zonation maps and draw them as images."""
+
+import logging
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from scarpline import study
+from scarpline.functions.geo import MAP_CELL
+from scarpline.jobs.maps import HILLSHADE_TABLE, MAPS_TABLE
+from scarpline.operators import districts, images, terrain, zoning
+from scarpline.plans.terrain import hillshade
+from scarpline.plans.zonation import risk_zones
+from scarpline.sources import files, geojson
+from scarpline.sources.store import Workspace
+from scarpline.sources.tables import read_optional_table
+
+log = logging.getLogger(__name__)
+
+_STRIDE = study.FINE_ZONING.stride
+
+
+def _coloured_outlooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = risk_zones(spark, data_dir).select("layer", *MAP_CELL, "risk_class")
+    return zoning.with_colours(zones, terrain.at_map_cells(hillshade(spark, data_dir), _STRIDE))
+
+
+def _coloured_scenarios(workspace: Workspace) -> DataFrame:
+    zones = workspace.table(MAPS_TABLE).read().withColumnRenamed("scenario", "layer")
+    return zoning.with_colours(zones, workspace.table(HILLSHADE_TABLE).read())
+
+
+def shaded_risk_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Colour the zonation of each hazard outlook over the hillshade, ready for drawing.
+
+    ``shaded_maps`` gets one folder per layer.
+    """
+    # Folder names cannot hold every text, so the layer also stays in the rows.
+    coloured = _coloured_outlooks(spark, data_dir).withColumn("map", F.col("layer"))
+    return Workspace(spark, out_dir).table("shaded_maps").replace(coloured, "map").drop("map")
+
+
+def risk_map_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+) -> DataFrame:
+    """Draw zonation maps as PNG tiles: risk classes over the relief, under district outlines.
+
+    The maps are those of the hazard outlooks or, if ``staged``, the scenario maps in ``out_dir``.
+    The tiles are stored in ``map_images`` and as files in a new folder beside it.
+    """
+    workspace = Workspace(spark, out_dir)
+    coloured = _coloured_scenarios(workspace) if staged else _coloured_outlooks(spark, data_dir)
+    rings = geojson.outer_rings(read_optional_table(spark, data_dir, "districts"))
+    outlined = images.with_outlines(coloured, districts.outline_cells(rings, _STRIDE))
+    tiles = workspace.table("map_images").replace(images.render_tiles(outlined))
+
+    folder = files.qualified(spark, workspace.path(f"images-{uuid.uuid4().hex[:12]}"))
+
+    def save(partition: Iterator[Row]) -> None:
+        file_system, root = files.in_task(folder)
+        file_system.create_dir(root)
+        for tile in partition:
+            name = f"{quote(tile.layer, safe='')}_{tile.tile_row}_{tile.tile_col}.png"
+            with file_system.open_output_stream(f"{root}/{name}") as image:
+                image.write(tile.png)
+
+    tiles.foreachPartition(save)
+    log.info("The images are in %s.", folder)
+    return tiles.drop("png")

@@ -9,11 +9,9 @@ from scarpline import study
 from scarpline.functions.dates import in_years
 from scarpline.jobs.points import POINTS_TABLE
 from scarpline.operators import features
-from scarpline.plans.rainfall import rain_grid
-from scarpline.plans.terrain import terrain_bands
+from scarpline.plans.training import point_features
 from scarpline.session import materialize
 from scarpline.sources.store import Workspace
-from scarpline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +28,10 @@ def build_feature_table(
     raster drops it.
     """
     workspace = Workspace(spark, out_dir)
+    points = None
     if staged:
         points = workspace.table(POINTS_TABLE).read().withColumnRenamed("event_time", "event_date")
-    else:
-        points = read_table(spark, data_dir, "survey_points")
-    bands, rain = terrain_bands(spark, data_dir), rain_grid(spark, data_dir)
-    measured = materialize(
-        features.with_point_features(points.select(*features.POINT_COLUMNS), bands, rain)
-    )
+    measured = materialize(point_features(spark, data_dir, points))
     _report(measured)
     return workspace.table(FEATURE_TABLE).replace(measured.where(features.is_complete()))
 

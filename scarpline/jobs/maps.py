@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scarpline import study
 from scarpline.errors import InputError
-from scarpline.functions.geo import MAP_CELL
+from scarpline.functions.geo import COARSE_CELL, MAP_CELL
 from scarpline.jobs.training import FOREST_TABLE
 from scarpline.model.forest import Forest
 from scarpline.model.training import ForestSettings, fit_forest
@@ -17,14 +17,15 @@ from scarpline.operators import features, grids, terrain, zoning
 from scarpline.operators.joins import shuffle_join
 from scarpline.plans.districts import district_label_points, district_rings
 from scarpline.plans.forest import plot_forest
-from scarpline.plans.terrain import TERRAIN_TABLES, hillshade, terrain_grid
+from scarpline.plans.terrain import TERRAIN_TABLES, terrain_grid
 from scarpline.plans.training import training_matrix
-from scarpline.plans.zonation import risk_zones
 from scarpline.sources.store import Workspace
 from scarpline.sources.tables import fingerprint
 
 log = logging.getLogger(__name__)
 
+MAPS_TABLE = "risk_maps"
+HILLSHADE_TABLE = "map_hillshade"
 MAP_SCHEMA = """
     scenario string, map_row bigint, map_col bigint, slope double, elevation double,
     raw_probability double, probability double, risk_class string"""
@@ -80,11 +81,8 @@ def scenario_risk_maps(
         forest = plot_forest(spark, data_dir, settings)
     rules = study.FINE_ZONING
     grid = build_map_grid(spark, data_dir, workspace.root, rules.stride)
-    maps = workspace.table("risk_maps").replace(zone_scenarios(forest, grid, rules), "scenario")
-
-    heights = grid.select(*MAP_CELL, "elevation")
-    shades = terrain.with_hillshade(heights, rules.stride * study.PIXEL_METRES, MAP_CELL)
-    workspace.table("map_hillshade").replace(shades.drop("elevation"))
+    maps = workspace.table(MAPS_TABLE).replace(zone_scenarios(forest, grid, rules), "scenario")
+    workspace.table(HILLSHADE_TABLE).replace(terrain.shade_map_cells(grid, rules.stride))
     _store_districts(spark, data_dir, workspace)
     return maps
 
@@ -98,7 +96,7 @@ def scenario_risk_maps_coarse(
     """Store overview maps: larger cells, wide smoothing, even classes and no alpine mask.
 
     The forest does without the rain-times-slope feature. ``coarse_risk_maps`` gets one folder per
-    scenario; its cells are ``grid_row`` and ``grid_col``, not to be joined with finer map cells.
+    scenario, and its cells are named by ``grid_row`` and ``grid_col``.
     """
     workspace = Workspace(spark, out_dir)
     matrix = training_matrix(spark, data_dir, study.MEASURED_FEATURES)
@@ -106,24 +104,12 @@ def scenario_risk_maps_coarse(
     rules = study.COARSE_ZONING
     grid = build_map_grid(spark, data_dir, workspace.root, rules.stride)
     zones = zone_scenarios(forest, grid, rules).drop("elevation")
-    zones = zones.withColumnsRenamed({"map_row": "grid_row", "map_col": "grid_col"})
+    zones = zones.withColumnsRenamed(dict(zip(MAP_CELL, COARSE_CELL)))
     maps = workspace.table("coarse_risk_maps").replace(zones, "scenario")
     _store_districts(spark, data_dir, workspace)
     return maps
 
 
-def shaded_risk_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Colour the zonation of each hazard outlook over the hillshade, ready for drawing.
-
-    ``shaded_maps`` gets one folder per layer.
-    """
-    shades = terrain.at_map_cells(hillshade(spark, data_dir), study.FINE_ZONING.stride)
-    zones = risk_zones(spark, data_dir).select("layer", *MAP_CELL, "risk_class")
-    # Folder names cannot hold every text, so the layer also stays in the rows.
-    coloured = zoning.with_colours(zones, shades).withColumn("map", F.col("layer"))
-    return Workspace(spark, out_dir).table("shaded_maps").replace(coloured, "map").drop("map")
-
-
 def _store_districts(spark: SparkSession, data_dir: str, workspace: Workspace) -> None:
     """Store the outlines and their labels. They only decorate the maps, so failing is no error."""
     try:

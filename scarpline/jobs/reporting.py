@@ -9,14 +9,14 @@ log = logging.getLogger(__name__)
 _LISTED_ROWS = 50
 
 
-def preview(rows: DataFrame, size: int) -> list[str]:
+def first_lines(rows: DataFrame, size: int) -> list[str]:
     """The first rows in the order of their columns, as lines of text."""
     return [", ".join(map(str, row)) for row in rows.orderBy(*rows.columns).take(size)]
 
 
 def warn_about(rows: DataFrame, heading: str) -> None:
     """List rows that need someone's attention, if there are any."""
-    lines = preview(rows, _LISTED_ROWS + 1)
+    lines = first_lines(rows, _LISTED_ROWS + 1)
     if len(lines) > _LISTED_ROWS:
         lines[-1] = f"and {rows.count() - _LISTED_ROWS} more"
     if lines:

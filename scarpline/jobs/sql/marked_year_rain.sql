@@ -7,7 +7,9 @@ WITH served AS (
     QUALIFY row_number() OVER (PARTITION BY digits ORDER BY file_name, file_id) = 1
 ), axes AS (
     SELECT file_id,
-        list(DISTINCT lat) AS lats, list(DISTINCT lon) AS lons, list(DISTINCT time_offset) AS offsets
+        list(DISTINCT lat) AS lats,
+        list(DISTINCT lon) AS lons,
+        list(DISTINCT time_offset) AS offsets
     FROM rain_cells
     GROUP BY file_id
 ), snapped AS (

@@ -32,7 +32,8 @@ def train_and_evaluate(
     The rows are the field plots or, if ``staged``, the table that stage two left in ``out_dir``.
     Returns ``model_metrics``, which is stored last: a ``value`` per ``metric`` and ``subject``.
     The areas and the out-of-bag accuracy are measured on unseen rows. Confusion counts, precision,
-    recall and F1 describe the fit to the training rows and flatter the model.
+    recall and F1 describe the fit to the training rows and flatter the model;
+    ``out_of_fold_report`` has them for unseen rows.
     """
     workspace = Workspace(spark, out_dir)
     if staged:
@@ -53,9 +54,12 @@ def train_and_evaluate(
     outcomes = checkpoint(metrics.outcome_counts(forest.score(matrix), "probability"))
     store("confusion_matrix", metrics.confusion_matrix(outcomes))
     report = store("classification_report", metrics.classification_report(outcomes))
+    held_out = metrics.outcome_counts(folds.scores, "probability")
+    store("out_of_fold_report", metrics.classification_report(held_out))
     importances = store("feature_importances", forest.importances().coalesce(1))
     sample = checkpoint(ranking.seeded_sample(matrix, key, seed=settings.seed))
-    effects = shapley.summarise(store("explanations", shapley.explain(forest, sample, key)))
+    explanations = store("explanations", shapley.explain(forest, sample, key))
+    effects = shapley.summarise(explanations, forest.features)
 
     figures = [
         *(("fold_auc", str(fold), area) for fold, area in folds.areas.items()),
@@ -86,6 +90,7 @@ def shap_summary(
     Each plot's feature values and contributions are stored as ``all_explanations``.
     """
     matrix = training_matrix(spark, data_dir)
-    explanations = shapley.explain(fit_forest(matrix, "plot_id", settings), matrix, "plot_id")
+    forest = fit_forest(matrix, "plot_id", settings)
+    explanations = shapley.explain(forest, matrix, "plot_id")
     stored = Workspace(spark, out_dir).table("all_explanations").replace(explanations)
-    return shapley.summarise(stored)
+    return shapley.summarise(stored, forest.features)

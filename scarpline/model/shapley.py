@@ -18,7 +18,7 @@ look their answer up.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +88,7 @@ def explain(forest: Forest, rows: DataFrame, key: str, block_rows: int = _BLOCK_
     )
 
 
-def summarise(explanations: DataFrame) -> DataFrame:
+def summarise(explanations: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features ranked by their mean absolute contribution; ties go to the smaller name."""
     means = explanations.groupBy("feature").agg(
         F.count("*").alias("plots"),
@@ -97,7 +97,8 @@ def summarise(explanations: DataFrame) -> DataFrame:
         F.first("base_value").alias("base_value"),
         F.avg("probability").alias("mean_probability"),
     )
-    ranked = sorted(means.collect(), key=lambda row: (-row.mean_abs_contribution, row.feature))
+    rows = means.collect() or [(name, 0, 0.0, 0.0, None, None) for name in features]
+    ranked = sorted(rows, key=lambda row: (-row[3], row[0]))
     return small_table(
         explanations.sparkSession,
         [(*row[:4], position, *row[4:]) for position, row in enumerate(ranked, start=1)],

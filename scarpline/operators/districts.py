@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import MAP_CELL, Box, cell_of, map_cell_centre
+from scarpline.functions.geo import MAP_CELL, Box, cell_of, map_cell_centre, map_cell_of
 from scarpline.operators.joins import lookup_join, shuffle_join
 from scarpline.session import checkpoint, materialize
 
@@ -59,12 +59,24 @@ def locate(places: DataFrame, rings: DataFrame) -> DataFrame:
     )
 
 
-def _ring_strips(rings: DataFrame) -> DataFrame:
-    def cells_between(first: Column, last: Column) -> Column:
-        ends = (F.floor(end * _CELLS_PER_DEGREE) for end in (first, last))
-        return F.explode(F.sequence(*ends))
+def outline_cells(rings: DataFrame, stride: int) -> DataFrame:
+    """The map cells that draw the rings as unbroken lines."""
+    per_degree = study.PIXELS_PER_DEGREE / stride
+    steps = f"ceil(greatest(abs(x2 - x1), abs(y2 - y1)) * {per_degree}) + 1 AS steps"
+    dots = (
+        _edges(rings)
+        .selectExpr("*", steps)
+        .selectExpr("*", "explode(sequence(0, steps)) AS step")
+        .selectExpr(
+            "y1 + (y2 - y1) * step / steps AS latitude",
+            "x1 + (x2 - x1) * step / steps AS longitude",
+        )
+    )
+    return dots.withColumns(map_cell_of(stride)).select(*MAP_CELL).distinct()
+
 
-    edges = rings.selectExpr(
+def _edges(rings: DataFrame) -> DataFrame:
+    return rings.selectExpr(
         "district_id",
         "ring_no",
         """inline(zip_with(
@@ -72,8 +84,16 @@ def _ring_strips(rings: DataFrame) -> DataFrame:
             concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)),
             (a, b) -> struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2)))""",
     )
+
+
+def _ring_strips(rings: DataFrame) -> DataFrame:
+    def cells_between(first: Column, last: Column) -> Column:
+        ends = (F.floor(end * _CELLS_PER_DEGREE) for end in (first, last))
+        return F.explode(F.sequence(*ends))
+
     return (
-        edges.withColumn("strip", cells_between(F.col("y1"), F.col("y2")))
+        _edges(rings)
+        .withColumn("strip", cells_between(F.col("y1"), F.col("y2")))
         .groupBy("district_id", "ring_no", "strip")
         .agg(
             F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),

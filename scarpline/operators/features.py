@@ -34,6 +34,18 @@ def with_point_features(points: DataFrame, bands: DataFrame, rain: RainGrid) ->
     return shuffle_join(ground, weather.select(*key, *study.RAIN_FEATURES), key, "left")
 
 
+def losses_by_label(measured: DataFrame) -> DataFrame:
+    """Per label, how many points lack terrain or rainfall, and how many are dropped for it."""
+    dropped = F.count_if(~is_complete())
+    return measured.groupBy("label").agg(
+        F.count("*").alias("points"),
+        F.count_if(~is_complete(study.TERRAIN_BANDS)).alias("without_terrain"),
+        F.count_if(~is_complete(study.RAIN_FEATURES)).alias("without_rain"),
+        dropped.alias("dropped"),
+        (100 * dropped / F.count("*")).alias("dropped_percent"),
+    )
+
+
 def with_interaction(rows: DataFrame) -> DataFrame:
     """Add ``rain_slope_danger``: soaked ground matters more the steeper it is."""
     return rows.withColumn("rain_slope_danger", F.col("rainfall_3d_cum") * F.col("slope"))

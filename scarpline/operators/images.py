@@ -1,0 +1,71 @@
+"""Coloured map cells as PNG images, one per tile, so that a map of any size can be drawn."""
+
+import struct
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scarpline import settings
+from scarpline.functions.geo import MAP_CELL, floor_div
+from scarpline.operators.joins import shuffle_join
+
+_CHANNELS = ("red", "green", "blue")
+_TILE = ("tile_row", "tile_col")
+
+# Outlines are a dark grey that lets a little of the map through.
+_OUTLINE_GREY = 0x22
+_OUTLINE_OPACITY = 0.8
+
+_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_PNG_RGBA = 6
+
+
+def with_outlines(coloured: DataFrame, outline_cells: DataFrame) -> DataFrame:
+    """Darken the cells through which an outline runs."""
+    marks = outline_cells.withColumn("on_outline", F.lit(True))
+    cover = F.when(F.col("on_outline"), _OUTLINE_OPACITY).otherwise(0.0)
+    inked = {name: F.col(name) * (1 - cover) + cover * _OUTLINE_GREY for name in _CHANNELS}
+    marked = shuffle_join(coloured, marks, MAP_CELL, "left")
+    return marked.withColumns(inked).select(*coloured.columns)
+
+
+def render_tiles(coloured: DataFrame) -> DataFrame:
+    """A ``png`` for each ``layer``, ``tile_row`` and ``tile_col``, with its number of ``cells``.
+
+    A cell is one pixel, north is up, and places without a cell are transparent. Tile (0, 0) has
+    map cell (0, 0) in its south-west corner.
+    """
+    side = settings.tile_side(coloured.sparkSession)
+
+    def render(tile: pa.Table) -> pa.Table:
+        rows, cols = (tile[index].to_numpy() % side for index in MAP_CELL)
+        levels = [*(tile[name].to_numpy() for name in _CHANNELS), np.full(len(tile), 255)]
+        pixels = np.zeros((side, side, 4), np.uint8)
+        pixels[side - 1 - rows, cols] = np.rint(np.column_stack(levels))
+        names = {name: tile[name][:1] for name in ("layer", *_TILE)}
+        return pa.table({**names, "cells": [len(tile)], "png": [_png(pixels)]})
+
+    tiles = {name: floor_div(F.col(index), side) for name, index in zip(_TILE, MAP_CELL)}
+    return (
+        coloured.select("layer", *MAP_CELL, *_CHANNELS)
+        .withColumns(tiles)
+        .groupBy("layer", *_TILE)
+        .applyInArrow(
+            render, "layer string, tile_row bigint, tile_col bigint, cells bigint, png binary"
+        )
+    )
+
+
+def _png(pixels: np.ndarray) -> bytes:
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        return struct.pack(f">I4s{len(data)}sI", len(data), kind, data, zlib.crc32(kind + data))
+
+    height, width, _ = pixels.shape
+    header = struct.pack(">2I5B", width, height, 8, _PNG_RGBA, 0, 0, 0)
+    # Each line starts with its filter type, here 0 for none.
+    lines = np.pad(pixels.reshape(height, -1), [(0, 0), (1, 0)])
+    body = chunk(b"IDAT", zlib.compress(lines.tobytes()))
+    return _PNG_SIGNATURE + chunk(b"IHDR", header) + body + chunk(b"IEND", b"")

@@ -27,15 +27,15 @@ def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     return (table.count() if size is None else size) <= settings.broadcast_rows(table.sparkSession)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys among those that hold thousands of rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The most frequent keys among those with thousands of rows: sampled rows by key hash.
 
-    The list is bounded; any milder skew that remains is left to adaptive execution.
+    Their number is bounded; any milder skew that remains is left to adaptive execution.
     """
     sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
     counts = sampled.groupBy(F.xxhash64(*keys).alias("key")).count()
     hottest = counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in hottest.limit(_MOST_HOT_KEYS).collect()]
+    return dict(hottest.limit(_MOST_HOT_KEYS).collect())
 
 
 def shuffle_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -46,20 +46,19 @@ def shuffle_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join skewed ``rows`` to a large ``table`` that has few rows per key.
 
-    The rows of a hot key are dealt over all tasks, and only that key's table rows are copied to
-    meet them. ``how`` is ``inner`` or one of the left joins.
+    The rows of a hot key are dealt over the more tasks the hotter it is, and only that key's
+    table rows are copied to meet them. ``how`` is ``inner`` or one of the left joins.
     """
     hot = hot_keys(rows, keys)
     if not hot:
         return shuffle_join(rows, table, keys, how)
-    salts = task_count(rows.sparkSession) * _SALTS_PER_TASK
-    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
+    most = task_count(rows.sparkSession) * _SALTS_PER_TASK
+    entries = ", ".join(f"{code}L, {min(sampled, most)}" for code, sampled in hot.items())
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = F.when(key_hash.isin(*hot), F.expr(f"map({entries})")[key_hash]).otherwise(1)
     # The partition id parts identical rows, and unlike rand() is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return shuffle_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 

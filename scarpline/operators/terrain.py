@@ -162,6 +162,12 @@ def with_hillshade(
     return lit.withColumn("shade", (light - darkest) / (brightest - darkest))
 
 
+def shade_map_cells(grid: DataFrame, stride: int) -> DataFrame:
+    """``light`` and ``shade`` of each map cell, from the elevations of the cells around it."""
+    heights = grid.select(*MAP_CELL, "elevation")
+    return with_hillshade(heights, stride * study.PIXEL_METRES, MAP_CELL).drop("elevation")
+
+
 def sample_at(points: DataFrame, raster: DataFrame) -> DataFrame:
     """Add to each point its pixel and that pixel's bands; null where the raster has no pixel."""
     return probe_join(points.withColumns(pixel_of()), raster, PIXEL)

@@ -16,10 +16,9 @@ from scarpline.model.training import ForestSettings, fit_forest
 from scarpline.operators import features, metrics
 from scarpline.plans.catalog import clean_events
 from scarpline.plans.rainfall import rain_grid
-from scarpline.plans.terrain import terrain_bands, terrain_grid
-from scarpline.plans.training import explanation_sample, training_matrix
+from scarpline.plans.terrain import terrain_grid
+from scarpline.plans.training import explanation_sample, point_features, training_matrix
 from scarpline.session import checkpoint
-from scarpline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -89,9 +88,7 @@ def score_survey_points(
 ) -> DataFrame:
     """The forest's verdict on the inspected points: a test on places it has never seen."""
     forest = plot_forest(spark, data_dir, settings)
-    points = read_table(spark, data_dir, "survey_points").select(*features.POINT_COLUMNS)
-    bands, rain = terrain_bands(spark, data_dir), rain_grid(spark, data_dir)
-    complete = features.with_point_features(points, bands, rain).where(features.is_complete())
+    complete = point_features(spark, data_dir).where(features.is_complete())
     scored = checkpoint(
         forest.predict(features.with_interaction(complete)).select(
             "point_id", "label", "rain_slope_danger", "probability", "prediction"

@@ -29,6 +29,15 @@ def rain_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_files.year_files(read_table(spark, data_dir, "rain_files"))
 
 
+def rain_file_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year marked in each file's name, and whether the one-pass jobs take that file for it."""
+    headers = read_table(spark, data_dir, "rain_files")
+    # Years have four digits, which bounds the broadcast.
+    chosen = rain_files.marked_year_files(headers).select("year", F.col("file_id").alias("chosen"))
+    marked = rain_files.with_marked_year(headers).join(F.broadcast(chosen), "year", "left")
+    return marked.selectExpr("file_id", "file_name", "year", "file_id <=> chosen AS serves")
+
+
 def rain_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cube's axes, gaps and bad values: the place to look when rainfall comes out 0."""
     return rain_files.audit(
@@ -86,5 +95,5 @@ def monthly_rain_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of wet-day rainfall by month, to judge how extreme a scenario is."""
+    """Estimated percentiles of wet-day rainfall by month, to show how extreme a scenario is."""
     return rain_archive.wet_day_quantiles(daily_rain(spark, data_dir))

@@ -4,7 +4,8 @@ WITH inside AS (
     FROM (SELECT DISTINCT longitude AS x, latitude AS y FROM clean_events)
     JOIN ring_edges ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY district_id, ring_no, x, y
-    HAVING count(*) FILTER ((y1 > y) != (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+    HAVING count(*) FILTER ((y1 > y) != (y2 > y)
+            AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
         OR bool_or(x BETWEEN least(x1, x2) AND greatest(x1, x2)
             AND (x2 - x1) * (y - y1) = (y2 - y1) * (x - x1))
 )

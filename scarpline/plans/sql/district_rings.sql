@@ -3,7 +3,8 @@ WITH parsed AS (
     FROM districts
 ), polygons AS (
     SELECT district_id,
-        coalesce(facts ->> 'ADM2_NAME', facts ->> 'DISTRICT', facts ->> 'district', 'Unknown') AS name,
+        coalesce(facts ->> 'ADM2_NAME', facts ->> 'DISTRICT', facts ->> 'district', 'Unknown')
+            AS name,
         CASE shape ->> 'type'
             WHEN 'Polygon' THEN [TRY_CAST(json_extract(shape, 'coordinates') AS DOUBLE[][][])]
             WHEN 'MultiPolygon' THEN TRY_CAST(json_extract(shape, 'coordinates') AS DOUBLE[][][][])

@@ -1,7 +1,9 @@
 -- needs: grid_cell_means
 -- Mirroring repeats the grid with a period of twice its size.
 WITH sized AS (
-    SELECT *, 2 * (max(row_index) OVER whole + 1) AS rows, 2 * (max(col_index) OVER whole + 1) AS cols
+    SELECT *,
+        2 * (max(row_index) OVER whole + 1) AS rows,
+        2 * (max(col_index) OVER whole + 1) AS cols
     FROM grid_cell_means
     WINDOW whole AS (PARTITION BY layer)
 ), taps AS (

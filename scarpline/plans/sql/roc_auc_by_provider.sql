@@ -6,9 +6,11 @@ WITH ranked AS (
     FROM survey_points
     WHERE warning_score IS NOT NULL
 ), areas AS (
-    SELECT provider, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
-        (sum(mean_rank * label) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
-            AS auc
+    SELECT provider,
+        count(*) FILTER (label = 1) AS positives,
+        count(*) FILTER (label = 0) AS negatives,
+        (sum(mean_rank * label) - positives * (positives + 1) / 2)
+            / nullif(positives * negatives, 0) AS auc
     FROM ranked
     GROUP BY provider
 )

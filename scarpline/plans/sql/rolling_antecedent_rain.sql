@@ -1,6 +1,7 @@
 -- needs: daily_rain
 SELECT day, lat, lon, rainfall,
-    CASE WHEN count(rainfall) OVER earlier = 3 THEN sum(rainfall) OVER earlier END AS rainfall_3d_cum
+    CASE WHEN count(rainfall) OVER earlier = 3
+        THEN sum(rainfall) OVER earlier END AS rainfall_3d_cum
 FROM daily_rain
 WINDOW earlier AS (
     PARTITION BY lat, lon ORDER BY day

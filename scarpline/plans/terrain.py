@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scarpline import study
-from scarpline.functions.geo import MAP_CELL, PIXEL, is_centre_pixel, map_cell_centre
+from scarpline.functions.geo import COARSE_CELL, MAP_CELL, PIXEL, is_centre_pixel, map_cell_centre
 from scarpline.operators import imagery, quantiles, terrain
 from scarpline.operators.features import is_complete
 from scarpline.session import materialize
@@ -77,8 +77,9 @@ def terrain_bands(spark: SparkSession, data_dir: str, where: Column | None = Non
 
 def sample_terrain_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven bands at every inspected point, and whether all of them are known."""
-    points = read_table(spark, data_dir, "survey_points").select("point_id", "latitude", "longitude")
-    return terrain.sample_at(points, terrain_bands(spark, data_dir)).select(
+    points = read_table(spark, data_dir, "survey_points")
+    places = points.select("point_id", "latitude", "longitude")
+    return terrain.sample_at(places, terrain_bands(spark, data_dir)).select(
         "point_id", *PIXEL, *study.TERRAIN_BANDS, is_complete(study.TERRAIN_BANDS).alias("complete")
     )
 
@@ -102,3 +103,16 @@ def terrain_grid(
     centre = map_cell_centre(stride)
     filled = quantiles.fill_with_medians(cells, study.TERRAIN_BANDS).withColumns(centre)
     return filled.select(*MAP_CELL, *centre, *study.TERRAIN_BANDS)
+
+
+def coarse_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terrain grid of the overview maps, with a sixteenth as many cells."""
+    grid = terrain_grid(spark, data_dir, study.COARSE_ZONING.stride)
+    return grid.withColumnsRenamed(dict(zip(MAP_CELL, COARSE_CELL)))
+
+
+def map_hillshade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relief of the map cells, voids filled, as it lies under the scenario maps."""
+    stride = study.FINE_ZONING.stride
+    heights = terrain.at_map_cells(_dem(spark, data_dir), stride)
+    return terrain.shade_map_cells(quantiles.fill_with_medians(heights, ["elevation"]), stride)

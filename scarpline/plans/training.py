@@ -1,4 +1,4 @@
-"""Queries that check the labelled field plots and prepare them for the model."""
+"""Queries that check labelled plots and points and prepare them for the model."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scarpline import study
 from scarpline.operators import features, quantiles, ranking
+from scarpline.plans.rainfall import rain_grid
+from scarpline.plans.terrain import terrain_bands
 from scarpline.sources.tables import read_table, small_table
 
 
@@ -17,6 +19,21 @@ def training_matrix(
     return features.training_matrix(plots, "plot_id", wanted)
 
 
+def point_features(
+    spark: SparkSession, data_dir: str, points: DataFrame | None = None
+) -> DataFrame:
+    """The nine features, gaps included, of the inspected points or of other labelled ``points``."""
+    if points is None:
+        points = read_table(spark, data_dir, "survey_points")
+    bands, rain = terrain_bands(spark, data_dir), rain_grid(spark, data_dir)
+    return features.with_point_features(points.select(*features.POINT_COLUMNS), bands, rain)
+
+
+def feature_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By label, how many inspected points the training table loses, to terrain and to rainfall."""
+    return features.losses_by_label(point_features(spark, data_dir))
+
+
 def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """By label, which features have gaps and how many plots that costs."""
     return features.quality_by_label(read_table(spark, data_dir, "field_plots"))

@@ -1,7 +1,9 @@
-"""Listing folders on any file system that Spark can read."""
+"""Files and folders on the file systems that Spark reads."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,18 @@ def describe(spark: SparkSession, path: str) -> Entry:
     return _entry(file_system.getFileStatus(location), size)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same in every task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A file system and the path within it, for Python tasks, which cannot reach Hadoop's."""
+    uri = qualified_path.replace("s3a://", "s3://", 1)
+    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
 def _entry(status, size: int) -> Entry:
     location = status.getPath()
     return Entry(location.getName(), location.toString(), size, status.getModificationTime())

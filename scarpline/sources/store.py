@@ -7,6 +7,7 @@ new one, and a job may read the table that it is extending. A table has one writ
 
 import hashlib
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,19 +19,16 @@ from scarpline.errors import InputError
 from scarpline.session import scratch_path
 from scarpline.sources import files
 
-# Subfolders are named write=<number>-<kind>-<origin>-<attempt>; Spark reads that as a column.
+# Subfolders are named write=<number>-<kind>-<origin>; Spark reads that as a column.
 _WRITE = "write"
 _WHOLE, _ADDED = "whole", "added"
 
 
 class _Write(NamedTuple):
-    number: int
-    origin: str
     folder: str
-
-
-def _code(origin: str) -> str:
-    return hashlib.sha256(origin.encode()).hexdigest()[:16]
+    number: str
+    kind: str
+    origin: str
 
 
 @dataclass(frozen=True)
@@ -42,11 +40,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return any(self._finished(self._attempts()))
 
     def write_count(self) -> int:
         """How many writes make up the table."""
-        return len(self._writes())
+        return len(self._folders())
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
@@ -87,30 +85,35 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, kind: str, partition_by: str | None, origin: str | None = None
     ) -> DataFrame:
-        attempt = uuid.uuid4().hex
-        code, writes = _code(origin or attempt), self._writes()
-        folder = next((write.folder for write in writes if write.origin == code), None)
-        if folder is None:
-            number = writes[-1].number + 1 if writes else 0
-            folder = f"{self.path}/{_WRITE}={number:010d}-{kind}-{code}-{attempt[:8]}"
+        earlier = self._attempts()
+        code = hashlib.sha256((origin or uuid.uuid4().hex).encode()).hexdigest()[:16]
+        if done := next(self._finished(write for write in earlier if write.origin == code), None):
+            folder = done.folder
+        else:
+            number = int(earlier[0].number) + 1 if earlier else 0
+            folder = f"{self.path}/{_WRITE}={number:010d}-{kind}-{code}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, partitionBy=partition_by)
         return self._scan([folder], rows.schema).select(*rows.columns)
 
-    def _writes(self) -> list[_Write]:
-        """The finished writes that make up the table, oldest first."""
-        found = []
-        for entry in reversed(files.list_folder(self.spark, self.path)):
-            column, _, label = entry.name.partition("=")
-            if column == _WRITE and files.exists(self.spark, f"{entry.path}/_SUCCESS"):
-                number, kind, origin, _ = label.split("-")
-                found.append(_Write(int(number), origin, entry.path))
-                if kind == _WHOLE:
-                    break
-        return found[::-1]
+    def _attempts(self) -> list[_Write]:
+        """All writes that were begun, newest first."""
+        return [
+            _Write(entry.path, *entry.name.removeprefix(f"{_WRITE}=").split("-"))
+            for entry in reversed(files.list_folder(self.spark, self.path))
+            if entry.name.startswith(f"{_WRITE}=")
+        ]
+
+    def _finished(self, writes: Iterable[_Write]) -> Iterator[_Write]:
+        return (write for write in writes if files.exists(self.spark, f"{write.folder}/_SUCCESS"))
 
     def _folders(self) -> list[str]:
-        folders = [write.folder for write in self._writes()]
+        """The folders that make up the table, oldest first."""
+        folders = []
+        for write in self._finished(self._attempts()):
+            folders.insert(0, write.folder)
+            if write.kind == _WHOLE:
+                break
         if not folders:
             raise InputError(f"No table is stored at {self.path}; run the job that writes it.")
         return folders

@@ -27,7 +27,10 @@ DATES = (
     *("2021-03-14 02:30:00", "2007-06-01", "2019-06-03", "2022-06-02", "2023-06-01", "2026-02-01"),
     *("2021-02-29", "31/07/2020 10:00:00 AM", "2020-7-31", "2020-07-31\n", "", "soon", None),
 )
-TEXTS = ('a, "quoted" word', "back\\slash\\", "two\nlines\r\nand\rmore", " padded ", "Čaj 山", "", None)
+TEXTS = (
+    *('a, "quoted" word', "back\\slash\\", "two\nlines\r\nand\rmore", " padded ", "Čaj 山"),
+    *("", None),
+)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> None:
@@ -119,8 +122,9 @@ def _plots(rng: random.Random) -> list[dict]:
 
 def _rain(rng: random.Random) -> dict[str, list[dict]]:
     axes, regular = ["time", "lat", "lon"], (-0.25, 0.0, 0.25)
+    patchy_year = [0, 2, 212, 362, 364, 365, 367]
     headers = [
-        ("g_ind2020.nc", "RAINFALL", axes, "days since 2020-01-01", [0, 2, 212, 362, 364, 365, 367]),
+        ("g_ind2020.nc", "RAINFALL", axes, "days since 2020-01-01", patchy_year),
         ("g_ind2021_b.nc", "RAINFALL", axes, "days since 2021-01-01", range(3)),
         ("g_ind2021_a.nc", "rf", ["T", "Lon", "Lat"], " days since  2021-01-05T00", range(-5, 3)),
         ("g_ind2007.nc", "RAINFALL", None, "days since 2007-06-01", range(2)),
@@ -196,9 +200,10 @@ def _imagery(rng: random.Random) -> dict[str, list[dict]]:
 
 
 def _outlooks(rng: random.Random) -> list[dict]:
+    square = product(range(-11, 12), repeat=2)
     layers = {
         "full": list(product(range(-11, 12), range(-12, 11))),
-        "Full": [(r, c) for r, c in product(range(-11, 12), repeat=2) if r != 2 and (r, c) != (9, 9)],
+        "Full": [(r, c) for r, c in square if r != 2 and (r, c) != (9, 9)],
         "a/b=c": list(product(range(-1, 1), range(-1, 2))),
         "": [(0, 0)],
         None: [(0, 0), (1, 1)],

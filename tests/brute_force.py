@@ -70,7 +70,8 @@ def plain_forest(
         nodes = [(np.flatnonzero(copies), np.arange(len(queries)))]
         for rows, asked in nodes:
             tried = rng.choice(width, int(width**0.5), replace=False)
-            gain, cut, feature = max((*best_split(weights[rows], values[rows, f]), f) for f in tried)
+            splits = [(*best_split(weights[rows], values[rows, f]), f) for f in tried]
+            gain, cut, feature = max(splits)
             if gain <= 1e-9:
                 probabilities[asked] += weights[rows, 1].sum() / weights[rows].sum() / trees
                 continue

@@ -1,0 +1,66 @@
+import struct
+import zlib
+
+import numpy as np
+
+from scarpline import settings
+from scarpline.jobs.drawing import risk_map_images, shaded_risk_map
+from scarpline.operators import districts, images
+from scarpline.sources.store import Workspace
+from tests.awkward_tables import rectangle
+from tests.compare import rows_of
+
+COLOURED = "layer string, map_row bigint, map_col bigint, red double, green double, blue double"
+RINGS = "district_id bigint, ring_no int, ring array<array<double>>"
+
+
+def decode(png: bytes) -> np.ndarray:
+    """The pixels of an unfiltered RGBA image, after checking every chunk."""
+    assert png[:8] == b"\x89PNG\r\n\x1a\n"
+    chunks, at = {}, 8
+    while at < len(png):
+        end = at + 8 + int.from_bytes(png[at : at + 4], "big")
+        assert zlib.crc32(png[at + 4 : end]) == int.from_bytes(png[end : end + 4], "big")
+        chunks[png[at + 4 : at + 8]], at = png[at + 8 : end], end + 4
+    assert list(chunks) == [b"IHDR", b"IDAT", b"IEND"]
+    width, height = struct.unpack(">2I", chunks[b"IHDR"][:8])
+    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+    return lines[:, 1:].reshape(height, width, 4)
+
+
+def test_every_cell_comes_back_out_of_its_tile(table, configure):
+    configure({settings.TILE_SIDE: 4})
+    cells = [("a", r, c, r + 9.0, c + 9.0, 255.0) for r in range(-5, 3) for c in range(-2, r + 5)]
+    drawn = [
+        (tile.layer, tile.tile_row * 4 + 3 - y, tile.tile_col * 4 + x, *pixels[y, x, :3] * 1.0)
+        for tile in images.render_tiles(table(cells, COLOURED)).collect()
+        for pixels in [decode(tile.png)]
+        for y, x in np.argwhere(pixels[:, :, 3])
+    ]
+    assert sorted(drawn) == cells
+
+
+def test_outlines_are_unbroken(table):
+    rings = table([(1, 0, rectangle(-0.03, -0.01, 0.07, 0.05))], RINGS)
+    border = [(r, c) for r in range(-1, 3) for c in range(-2, 4) if r in (-1, 2) or c in (-2, 3)]
+    assert rows_of(districts.outline_cells(rings, stride=2)) == border
+
+
+def test_images_of_the_outlooks(spark, awkward_dir, tmp_path):
+    tiles = risk_map_images(spark, awkward_dir, str(tmp_path)).collect()
+    pictures = [decode(path.read_bytes()) for path in tmp_path.glob("images-*/*.png")]
+    assert len(pictures) == len(tiles)
+    opaque = np.concatenate([pixels[pixels[:, :, 3] > 0] for pixels in pictures])
+    assert len(opaque) == shaded_risk_map(spark, awkward_dir).count()
+    assert 0 < (opaque[:, :3].max(axis=1) < 80).mean() < 0.5
+
+
+def test_images_of_stored_scenario_maps_without_districts(spark, table, tmp_path):
+    out = Workspace(spark, tmp_path)
+    cell = "map_row bigint, map_col bigint"
+    zones = table([(0, 0, "monsoon", "Very High")], f"{cell}, scenario string, risk_class string")
+    out.table("risk_maps").replace(zones, partition_by="scenario")
+    out.table("map_hillshade").replace(table([(0, 0, 0.0)], f"{cell}, shade double"))
+    risk_map_images(spark, out.root, out.root, staged=True)
+    (path,) = tmp_path.glob("images-*/monsoon_0_0.png")
+    assert decode(path.read_bytes())[-1, 0].tolist() == [140, 16, 18, 255]

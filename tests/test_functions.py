@@ -38,8 +38,8 @@ def test_unreadable_dates_are_null(evaluate):
     texts = [
         *(None, "", "unknown", "2021-02-29", "0000-01-01", "2020-7-31", "2019-07", "2020-07-31\n"),
         *("\t2020-07-31", "2020-07-31T13:05:00", "2020-07-31 24:00:00", "2020-07-31 13:05:60"),
-        *("07/31/2020 00:05:00 AM", "07/31/2020 13:05:00 PM", "07/31/2020 01:05:00 pm", "07/31/2020"),
-        *("31/07/2020 10:00:00 AM", "٢٠٢٠-٠٧-٣١", "2020-07-31 13:05:00.5"),
+        *("07/31/2020 00:05:00 AM", "07/31/2020 13:05:00 PM", "07/31/2020 01:05:00 pm"),
+        *("07/31/2020", "31/07/2020 10:00:00 AM", "٢٠٢٠-٠٧-٣١", "2020-07-31 13:05:00.5"),
     ]
     assert set(evaluate(dates.read_timestamp(F.col("t")), "t string", texts)) == {None}
 

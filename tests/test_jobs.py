@@ -53,7 +53,7 @@ def test_seasonality_stores_every_report_of_the_region_somewhere(spark, awkward_
 
 
 def test_a_catalog_from_before_the_rainfall(spark, data_with, out, caplog):
-    report = {"event_id": 1, "event_date": "1990-07-01", "latitude": 28.8, "longitude": 77.7, **HOME}
+    report = {"event_date": "1990-07-01", "latitude": 28.8, "longitude": 77.7, **HOME}
     data_dir = data_with(slide_reports=[{**report, "event_id": n} for n in range(20)])
 
     assert catalog.check_recent_events(spark, data_dir, out.root).isEmpty()
@@ -79,7 +79,8 @@ def test_without_events_no_stage_has_anything_to_work_on(spark, data_with, out,
     data_dir = data_with(slide_reports=[])
     assert stages.catalog_to_risk_maps(spark, data_dir, out.root).isEmpty()
     assert "no usable event" in caplog.text
-    for stage in (features.build_feature_table, training.train_and_evaluate, maps.scenario_risk_maps):
+    later = (features.build_feature_table, training.train_and_evaluate, maps.scenario_risk_maps)
+    for stage in later:
         with pytest.raises(InputError, match="No table is stored"):
             stage(spark, data_dir, out.root, staged=True)
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from scarpline.model import shapley, validation
 from scarpline.model.forest import Forest
 from scarpline.model.training import ForestSettings, fit_forest, node_table
+from scarpline.plans.training import training_matrix
 from scarpline.sources.store import Workspace
-from tests.brute_force import pairwise_auc
+from tests.brute_force import pairwise_auc, plain_forest
 from tests.compare import assert_same_rows, rows_of
 
 FEATURES = ["strong", "weak", "noise", "constant"]
@@ -24,9 +25,9 @@ SMALL = ForestSettings(trees=12, groves=2, max_depth=6)
 @pytest.fixture(scope="module")
 def plots() -> pd.DataFrame:
     rng = np.random.default_rng(2)
-    rows = pd.DataFrame({name: rng.normal(size=600).round(1) for name in FEATURES}).assign(constant=1.0)
+    rows = pd.DataFrame({name: rng.normal(size=600).round(1) for name in FEATURES})
     danger = 2 * rows.strong + rows.weak + rng.normal(size=600)
-    return rows.assign(id=range(600), label=(danger > 2).astype("int32"))
+    return rows.assign(constant=1.0, id=range(600), label=(danger > 2).astype("int32"))
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +174,16 @@ def test_explanations_add_up_whatever_the_blocks(matrix, forest):
     assert summary.mean_abs_contribution.iloc[-1] == 0
     total = summary.base_value + summary.mean_contribution.sum()
     assert list(total) == pytest.approx(list(summary.mean_probability), abs=1e-9)
+
+
+def test_the_full_forest_agrees_with_a_textbook_forest(spark, small_dir):
+    matrix = training_matrix(spark, small_dir)
+    forest = fit_forest(matrix, "plot_id")
+    scored = forest.score(matrix).toPandas()
+    values = scored[list(forest.features)].to_numpy()
+    probabilities, importances = plain_forest(values, scored.label.to_numpy(), values, trees=100)
+
+    assert forest.size == 300
+    assert (scored.probability - probabilities).abs().mean() < 0.04
+    found = dict(forest.importances().select("feature", "importance").collect())
+    assert found == pytest.approx(dict(zip(forest.features, importances)), abs=0.06)

@@ -81,8 +81,8 @@ def test_clusters(index, as_if_large):
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_clusters_of_the_catalog(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    events = np.array(catalog.clean_events(spark, data_dir).select("latitude", "longitude").collect())
-    assert_same_rows(buffers.event_clusters(spark, data_dir), expected_clusters(events))
+    events = catalog.clean_events(spark, data_dir).select("latitude", "longitude").collect()
+    assert_same_rows(buffers.event_clusters(spark, data_dir), expected_clusters(np.array(events)))
 
 
 def test_a_place_at_exactly_the_radius_is_outside(table):

@@ -62,7 +62,8 @@ def test_smoothing_mirrors_as_often_as_needed(table, as_if_large, sigma, reach):
         if not np.isnan(score)
     ]
     grid = grids.cell_means(table(samples, SAMPLES), "layer", "score")
-    for name, cells in grids.with_smoothed(grid, "layer", "mean", sigma).toPandas().groupby("layer"):
+    result = grids.with_smoothed(grid, "layer", "mean", sigma).toPandas()
+    for name, cells in result.groupby("layer"):
         smoothed = cells.pivot(index="map_row", columns="map_col", values="smoothed")
         np.testing.assert_allclose(smoothed, blurred(layers[name], sigma, reach), atol=1e-12)
 

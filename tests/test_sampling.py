@@ -57,7 +57,10 @@ def test_labelled_points(table):
 
 def test_shifted_days_fill_the_period(spark):
     reports = spark.range(400).selectExpr(
-        "if(id < 200, id, NULL) AS event_id", "'?' AS event_date", "id AS latitude", "0 AS longitude"
+        "if(id < 200, id, NULL) AS event_id",
+        "'?' AS event_date",
+        "id AS latitude",
+        "0 AS longitude",
     )
     shifted = catalog.with_shifted_day(reports, (date(2020, 2, 27), date(2020, 3, 2)))
     days = [date(2020, 2, 27), date(2020, 2, 28), date(2020, 2, 29), date(2020, 3, 1)]

@@ -68,7 +68,8 @@ def test_clean_events(spark, awkward_dir, workspace, run_with_crash):
     columns = ("event_id", "event_time", "latitude", "longitude")
     stored = workspace.table("clean_events").read()
     assert_same_rows(stored.select(*columns), clean_events(spark, awkward_dir).select(*columns))
-    assert result.count() == catalog.in_region(read_table(spark, awkward_dir, "slide_reports")).count()
+    reports = read_table(spark, awkward_dir, "slide_reports")
+    assert result.count() == catalog.in_region(reports).count()
     statuses = result.selectExpr("status", "event_time IS NULL").distinct()
     assert rows_of(statuses) == [("bad_date", True), ("clean", False), ("no_coordinates", False)]
 
@@ -115,7 +116,8 @@ def test_plot_scores_come_from_the_first_stored_forest(
 def test_scenario_alerts(spark, tiny_dir, workspace, run_with_crash):
     expected = rain_archive.reached_scenarios(rainfall.rolling_antecedent_rain(spark, tiny_dir))
     assert not expected.isEmpty()
-    assert_same_rows(run_with_crash(lambda: ScenarioAlerts(workspace, tiny_dir), tiny_dir), expected)
+    alerts = run_with_crash(lambda: ScenarioAlerts(workspace, tiny_dir), tiny_dir)
+    assert_same_rows(alerts, expected)
 
 
 def test_a_late_day_completes_an_alert_once(data_with, workspace, deliver):

@@ -23,7 +23,7 @@ def stored(spark, tmp_path):
 def test_scratch_space_is_the_configured_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     configure({"spark.checkpoint.dir": str(tmp_path)})
-    assert Path(scratch_path(spark, "anything")).parent == tmp_path
+    assert Path(scratch_path(spark, "anything")).parents[1] == tmp_path
 
 
 def test_missing_table_or_column_is_named(spark, table, tmp_path):
