@@ -57,7 +57,7 @@ def median_composite(readings: DataFrame) -> DataFrame:
     gathered = readings.groupBy(*PIXEL).agg(seen)
     lists = gathered.selectExpr(
         *PIXEL,
-        "size(seen) AS scenes",
+        "CAST(size(seen) AS bigint) AS scenes",
         "sort_array(array_compact(seen.sr_b4)) AS red",
         "sort_array(array_compact(seen.sr_b5)) AS nir",
     )

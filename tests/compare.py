@@ -29,16 +29,17 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
-    """Run ``sql`` in DuckDB over the tables of a folder, and compare columns and rows."""
+    """Run ``sql`` in DuckDB over the tables of a folder, and compare columns, types and rows."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
-        expected = connection.sql(sql)
-        assert actual.column_names == expected.columns
-        assert_same_rows(actual, expected.fetchall())
+        expected = pa.table(connection.sql(sql))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n\n{expected.schema}"
+    assert_same_rows(actual, expected)
 
 
 def _order(row: tuple) -> tuple:
