@@ -58,6 +58,7 @@ def rain_archive_load(
     """
     headers = read_table(spark, data_dir, "rain_files")
     usable = rain_files.usable_years(headers, years)
+    # There is at most one usable file per year, which bounds the broadcast.
     skipped = headers.join(F.broadcast(usable), "file_id", "left_anti")
     warn_about(skipped.select("file_name"), "Rainfall files left out of this load")
 

@@ -136,8 +136,8 @@ def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
     flat, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
     nodes = np.zeros(len(values), np.intp)
     while True:
-        goes_right = flat[row_starts + feature[nodes]] > threshold[nodes]
-        reached = children[2 * nodes + goes_right]
+        goes_right = flat.take(row_starts + feature.take(nodes)) > threshold.take(nodes)
+        reached = children.take(nodes + nodes + goes_right)
         if np.array_equal(reached, nodes):
-            return tree["share"][nodes]
+            return tree["share"].take(nodes)
         nodes = reached

@@ -85,6 +85,13 @@ def monthly_counts(events: DataFrame) -> DataFrame:
     return months.agg(F.count("*").alias("events"))
 
 
+def worst_day(events: DataFrame) -> date | None:
+    """The day with the most events, the earliest of several; None without events."""
+    days = events.groupBy(F.to_date("event_time").alias("day")).count()
+    worst = days.orderBy(F.desc("count"), "day").first()
+    return worst.day if worst else None
+
+
 def top_values(events: DataFrame, column: str, size: int = 5) -> DataFrame:
     """The most frequent values of a column: ``position`` from 1, the value, and ``events``.
 

@@ -5,9 +5,10 @@ would broadcast tables that do not fit in memory. The joins here broadcast only
 counted, and otherwise shuffle with the hot keys salted.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scarpline import settings
@@ -21,6 +22,9 @@ _MOST_HOT_KEYS = 256
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 8
 
+# At three bits per key in words of 64, about one in twenty-five absent keys passes the sieve.
+_KEYS_PER_SIEVE_WORD = 8
+
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     """Whether a table of narrow rows may be broadcast; ``size`` saves counting them."""
@@ -54,7 +58,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return shuffle_join(rows, table, keys, how)
     most = task_count(rows.sparkSession) * _SALTS_PER_TASK
     entries = ", ".join(f"{code}L, {min(sampled, most)}" for code, sampled in hot.items())
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     salts = F.when(key_hash.isin(*hot), F.expr(f"map({entries})")[key_hash]).otherwise(1)
     # The partition id parts identical rows, and unlike rand() is the same when a task is retried.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
@@ -81,9 +85,29 @@ def probe_join(
     """Left-join ``rows``, ``size`` in number, to a far larger ``table`` with one row per key.
 
     While the rows are few, their keys pick no more than as many rows out of the table, and
-    neither side is shuffled. ``rows`` is read more than once, so it should be cheap to compute.
+    neither side is shuffled. A moderate number of keys still sieves the table before it is
+    shuffled. ``rows`` is read more than once, so it should be cheap to compute.
     """
-    if not fits_broadcast(rows, size):
-        return salted_join(rows, table, keys, "left")
-    picked = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-    return rows.join(F.broadcast(picked), list(keys), "left")
+    size = rows.count() if size is None else size
+    if fits_broadcast(rows, size):
+        picked = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        return rows.join(F.broadcast(picked), list(keys), "left")
+    if fits_broadcast(rows, words := math.ceil(size / _KEYS_PER_SIEVE_WORD)):
+        table = _sieved(table, rows, _key_hash(rows, keys), words)
+    return salted_join(rows, table, keys, "left")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same on both sides of a join, even if their types differ."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _sieved(table: DataFrame, rows: DataFrame, key_hash: Column, words: int) -> DataFrame:
+    """The table rows whose key occurs in ``rows``, and a few more: a Bloom filter as a join."""
+    word = F.pmod(F.shiftright("_hash", 18), F.lit(words))
+    bits = F.expr(" | ".join(f"(1L << int((_hash >> {shift}) & 63))" for shift in (0, 6, 12)))
+    hashed = rows.select(key_hash.alias("_hash"))
+    sieve = hashed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    sifted = table.withColumn("_hash", key_hash).join(F.broadcast(sieve), passes, "left_semi")
+    return sifted.drop("_hash")

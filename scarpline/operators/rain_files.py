@@ -76,6 +76,20 @@ def marked_year_files(rain_files: DataFrame) -> DataFrame:
     return _first_file_per_year(with_marked_year(rain_files).dropna(subset="year"))
 
 
+def events_served(rain_files: DataFrame, events: DataFrame) -> DataFrame:
+    """Each file's marked ``year``, whether it ``serves`` that year, and for how many ``events``."""
+    # Years have four digits, which bounds both broadcasts.
+    per_year = events.groupBy(F.year("event_time").alias("year")).count()
+    chosen = marked_year_files(rain_files).join(F.broadcast(per_year), "year", "left")
+    serving = chosen.selectExpr("file_id", "true AS serves", "count AS events")
+    return (
+        with_marked_year(rain_files)
+        .select("file_id", "file_name", "year")
+        .join(F.broadcast(serving), "file_id", "left")
+        .fillna({"serves": False, "events": 0})
+    )
+
+
 def audit(rain_files: DataFrame, rain_cells: DataFrame) -> DataFrame:
     """For every file: the sizes and ends of its axes, and its gaps, masks and fill values.
 

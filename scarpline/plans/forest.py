@@ -13,7 +13,7 @@ from scarpline.functions.geo import MAP_CELL
 from scarpline.model import shapley, validation
 from scarpline.model.forest import Forest
 from scarpline.model.training import ForestSettings, fit_forest
-from scarpline.operators import features, metrics
+from scarpline.operators import catalog, features, metrics
 from scarpline.plans.catalog import clean_events
 from scarpline.plans.rainfall import rain_grid
 from scarpline.plans.terrain import terrain_grid
@@ -106,9 +106,8 @@ def storm_day_probabilities(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The catalog's worst day replayed: every map cell scored with the rain that fell on it."""
-    days = clean_events(spark, data_dir).groupBy(F.to_date("event_time").alias("day")).count()
-    worst = days.orderBy(F.desc("count"), "day").first()
-    storm_day = F.lit(worst.day if worst else None).cast("date")
+    worst = catalog.worst_day(clean_events(spark, data_dir))
+    storm_day = F.lit(worst and worst.isoformat()).cast("date")
     cells = terrain_grid(spark, data_dir).withColumn("storm_day", storm_day)
     rained_on = rain_grid(spark, data_dir).with_rain_features(
         cells.dropna(subset="storm_day"), MAP_CELL, storm_day

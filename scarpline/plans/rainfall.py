@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.operators import rain_archive, rain_files
+from scarpline.operators import catalog, rain_archive, rain_files
 from scarpline.operators.features import POINT_COLUMNS
 from scarpline.operators.rain_lookup import RainGrid, coverage_by_label
 from scarpline.plans.catalog import clean_events
@@ -30,12 +30,13 @@ def rain_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_file_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year marked in each file's name, and whether the one-pass jobs take that file for it."""
+    """The year marked in each file's name, and how many of the region's events the file serves.
+
+    This is the choice that the one-pass jobs make, so it shows which files they need at all.
+    """
+    reports = catalog.in_region(read_table(spark, data_dir, "slide_reports"))
     headers = read_table(spark, data_dir, "rain_files")
-    # Years have four digits, which bounds the broadcast.
-    chosen = rain_files.marked_year_files(headers).select("year", F.col("file_id").alias("chosen"))
-    marked = rain_files.with_marked_year(headers).join(F.broadcast(chosen), "year", "left")
-    return marked.selectExpr("file_id", "file_name", "year", "file_id <=> chosen AS serves")
+    return rain_files.events_served(headers, catalog.with_event_time(reports))
 
 
 def rain_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

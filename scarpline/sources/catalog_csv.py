@@ -11,11 +11,12 @@ from scarpline.sources.tables import require_columns
 
 REQUIRED_COLUMNS = ("event_date", "latitude", "longitude", "country_name", "admin_division_name")
 
-# RFC 4180: quotes are doubled, backslashes mean nothing, and spaces belong to the value.
+# RFC 4180: quotes are doubled, no other character escapes, and spaces belong to the value.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

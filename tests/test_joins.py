@@ -38,11 +38,15 @@ def test_lookups_broadcast_only_up_to_the_limit(skewed, names, configure):
     assert "Broadcast" not in physical_plan(joins.lookup_join(skewed, names, ["key"], "left"))
 
 
-@pytest.mark.parametrize("limit", [0, 100_000])
-def test_probing_is_a_left_join(skewed, names, configure, limit):
+@pytest.mark.parametrize(
+    ("limit", "broadcasts", "shuffles"),
+    [(0, False, True), (4000, True, True), (30_000, True, False)],
+)
+def test_probing_is_a_left_join_at_any_size(skewed, names, configure, limit, broadcasts, shuffles):
     configure({settings.BROADCAST_ROWS: limit})
     probed = joins.probe_join(skewed, names, ["key"])
-    assert ("Broadcast" in physical_plan(probed)) == bool(limit)
+    plan = physical_plan(probed)
+    assert ("Broadcast" in plan, "SortMergeJoin" in plan) == (broadcasts, shuffles)
     assert rows_of(probed) == rows_of(skewed.join(names, "key", "left"))
 
 

@@ -1,5 +1,6 @@
 """Input tables, stored tables and the catalog as CSV."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,10 @@ from scarpline.sources.store import Workspace
 from scarpline.sources.tables import fingerprint, read_table
 from tests.compare import assert_same_rows, rows_of
 
+SHORT_CSV = """
+    event_date string, latitude double, longitude double, country_name string,
+    admin_division_name string"""
+
 
 @pytest.fixture
 def stored(spark, tmp_path):
@@ -84,6 +89,16 @@ def test_the_catalog_survives_csv(spark, request, tmp_path, folder):
     assert rows_of(read_table(spark, f"{tmp_path}/data", "slide_reports")) == rows_of(loaded)
 
 
+def test_any_text_survives_csv(spark, table, tmp_path):
+    # Made-up gibberish from the characters that CSV readers treat specially.
+    pieces = ['"', "'", ",", "\\", "\n", "\r", "\t", " ", "\0", "#", "\ufeff", "\u2028", "a", "😀"]
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product(pieces, repeat=size)]
+    reports = table([(text, 1.0, 2.0, text, text) for text in [*texts, "null", "NaN"]], SHORT_CSV)
+    write_csv(reports, f"{tmp_path}/csv")
+    loaded = read_catalog_csv(spark, f"{tmp_path}/csv").select(*reports.columns)
+    assert_same_rows(loaded, reports)
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(
