@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scarpline import study
 
+PLACE = ("latitude", "longitude")
 PIXEL = ("pixel_row", "pixel_col")
 MAP_CELL = ("map_row", "map_col")
 # Published overview maps name their larger cells differently, so that nobody joins the two.
@@ -33,19 +34,14 @@ def length(rise: Column, run: Column) -> Column:
     return F.sqrt(rise * rise + run * run)
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, so negative cells are as wide as the others."""
-    by = F.lit(divisor)
-    return F.call_function("div", number - F.pmod(number, by), by)
+def floor_div(number: str, divisor: int) -> Column:
+    """An SQL expression divided towards minus infinity, so that cell 0 is as wide as the others."""
+    return F.expr(f"({number} - pmod({number}, {divisor})) div {divisor}")
 
 
 def cell_of(names: tuple[str, str], per_degree: float) -> dict[str, Column]:
     """Row and column of the grid cell that holds ``latitude`` and ``longitude``, by name."""
-    row, col = names
-    return {
-        row: F.floor(F.col("latitude") * float(per_degree)),
-        col: F.floor(F.col("longitude") * float(per_degree)),
-    }
+    return {name: F.expr(f"floor({place} * {per_degree}D)") for name, place in zip(names, PLACE)}
 
 
 def pixel_of() -> dict[str, Column]:
@@ -58,15 +54,14 @@ def map_cell_of(stride: int) -> dict[str, Column]:
     return cell_of(MAP_CELL, study.PIXELS_PER_DEGREE / stride)
 
 
-def map_cell_centre(stride: int) -> dict[str, Column]:
-    """``latitude`` and ``longitude`` of the middle of a map cell."""
+def centre_of(position: tuple[str, str], stride: int = 1) -> dict[str, Column]:
+    """``latitude`` and ``longitude`` of the middle of a cell that is ``stride`` pixels wide."""
     return {
-        coordinate: (F.col(index) * stride + stride / 2) / study.PIXELS_PER_DEGREE
-        for coordinate, index in zip(("latitude", "longitude"), MAP_CELL)
+        place: F.expr(f"({index} + 0.5D) * {stride} / {study.PIXELS_PER_DEGREE}")
+        for place, index in zip(PLACE, position)
     }
 
 
 def is_centre_pixel(stride: int) -> Column:
     """Whether a pixel is the one that stands for its map cell."""
-    in_row, in_col = (F.pmod(index, F.lit(stride)) == stride // 2 for index in PIXEL)
-    return in_row & in_col
+    return F.expr(" AND ".join(f"pmod({index}, {stride}) = {stride // 2}" for index in PIXEL))

@@ -36,7 +36,7 @@ def rain_cube_decode(spark: SparkSession, cube_dir: str, out_dir: str | None = N
     cells = workspace.table("rain_cells").replace(rain_cubes.read_cells(readable))
     headers = workspace.table("rain_files").replace(readable.drop("path", "values", "error"))
 
-    epochs = headers.select("file_id", "file_name", read_epoch(F.col("time_units")).alias("epoch"))
+    epochs = headers.select("file_id", "file_name", read_epoch("time_units").alias("epoch"))
     return lookup_join(cells, epochs, ["file_id"], "inner").selectExpr(
         "file_name",
         "time_offset",

@@ -31,7 +31,7 @@ def in_region(reports: DataFrame, region: study.Region | None = None) -> DataFra
 
 def with_event_time(reports: DataFrame) -> DataFrame:
     """Add ``event_time``, null where ``event_date`` cannot be read."""
-    return reports.withColumn("event_time", read_timestamp(F.col("event_date")))
+    return reports.withColumn("event_time", read_timestamp("event_date"))
 
 
 def _is_located() -> Column:
@@ -133,7 +133,7 @@ def classify_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     has a report with the same day, place and title, and otherwise to be ``inserted``.
     """
     # Structs compare null fields as equal, which is what untitled events need.
-    day = read_timestamp(F.col("event_date")).cast("date").alias("day")
+    day = read_timestamp("event_date").cast("date").alias("day")
     identity = F.struct(day, "latitude", "longitude", "event_title").alias("identity")
     distinct = checkpoint(
         entries.groupBy(*entries.columns).agg(F.count("*").alias("copies")).select("*", identity)

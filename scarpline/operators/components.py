@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scarpline import settings
-from scarpline.functions.geo import floor_div
 from scarpline.operators.joins import shuffle_join
 from scarpline.session import checkpoint
 
@@ -29,31 +28,28 @@ def label_components(
     ``links`` holds the ``layer`` and ``position`` columns of one cell and ``other_row`` and
     ``other_col`` of another. ``cells`` is read twice, so it should be a checkpoint.
     """
-    row, col = map(F.col, position)
+    row, col = position
     extent = cells.agg(F.min(row), F.max(row), F.min(col), F.max(col)).first()
     first_row, last_row, first_col, last_col = (bound or 0 for bound in extent)
     width = max(last_row - first_row, last_col - first_col) + 1
 
-    def node(at_row: Column, at_col: Column) -> Column:
-        return (at_row - first_row) * width + (at_col - first_col)
+    def node(at_row: str, at_col: str) -> Column:
+        return F.expr(f"({at_row} - {first_row}) * {width} + {at_col} - {first_col}")
 
-    start, end = node(row, col), node(F.col("other_row"), F.col("other_col"))
-    edges = links.select(
-        *layer, start.alias("start"), end.alias("end"), start.alias("node"), end.alias("root")
-    )
+    ends = node(row, col), node("other_row", "other_col")
+    edges = links.select(*layer, *ends, *ends).toDF(*layer, "here", "there", "node", "root")
     roots = _find_roots(edges, list(layer), width, settings.tile_side(cells.sparkSession))
-    return _follow(cells.withColumn("component", start), "component", roots, layer)
+    return _follow(cells.withColumn("component", node(row, col)), "component", roots, layer)
 
 
 def _find_roots(edges: DataFrame, layer: list[str], width: int, side: int) -> DataFrame:
     """The ``root`` of every ``node`` that is not a root itself.
 
-    An edge joins ``node`` and ``root``; ``start`` and ``end`` say where on the grid it lies.
+    An edge joins ``node`` and ``root``; ``here`` and ``there`` say where on the grid it lies.
     """
 
-    def block(place: str) -> Column:
-        block_row = floor_div(F.col(place), width * side)
-        return block_row * width + floor_div(F.col(place) % width, side)
+    def block(place: str) -> str:
+        return f"{place} div {width * side} * {width} + {place} % {width} div {side}"
 
     def resolve(block_edges: pa.Table) -> pa.Table:
         nodes, roots = _join_up(block_edges["node"].to_numpy(), block_edges["root"].to_numpy())
@@ -63,13 +59,13 @@ def _find_roots(edges: DataFrame, layer: list[str], width: int, side: int) -> Da
     spans_grid = side >= width
     if not spans_grid:
         edges = checkpoint(edges)
-    inside = block("start") == block("end")
-    inner = edges.where(inside).select(*layer, "node", "root", block("start").alias("block"))
+    inside = f"{block('here')} = {block('there')}"
+    inner = edges.where(inside).selectExpr(*layer, "node", "root", f"{block('here')} AS block")
     roots = inner.groupBy(*layer, "block").applyInArrow(resolve, inner.drop("block").schema)
     if spans_grid:
         return roots
 
-    crossing = edges.where(~inside)
+    crossing = edges.where(f"NOT {inside}")
     if crossing.isEmpty():
         return roots
     roots = checkpoint(roots)

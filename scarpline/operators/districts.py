@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import MAP_CELL, Box, cell_of, map_cell_centre, map_cell_of
+from scarpline.functions.geo import MAP_CELL, Box, cell_of, centre_of, map_cell_of
 from scarpline.operators.joins import lookup_join, shuffle_join
 from scarpline.session import checkpoint, materialize
 
@@ -132,7 +132,7 @@ def risk_summary(
 ) -> DataFrame:
     """Per district, layer and risk class: the map ``cells`` centred in it and their ``share``."""
     cells = materialize(zones.select("layer", *MAP_CELL, "risk_class", "probability"))
-    centres = cells.select(*MAP_CELL).distinct().withColumns(map_cell_centre(stride))
+    centres = cells.select(*MAP_CELL).distinct().withColumns(centre_of(MAP_CELL, stride))
     classes = (
         shuffle_join(cells, locate(centres, rings), MAP_CELL, "inner")
         .groupBy("district_id", "layer", "risk_class")

@@ -48,7 +48,7 @@ def render_tiles(coloured: DataFrame) -> DataFrame:
         names = {name: tile[name][:1] for name in ("layer", *_TILE)}
         return pa.table({**names, "cells": [len(tile)], "png": [_png(pixels)]})
 
-    tiles = {name: floor_div(F.col(index), side) for name, index in zip(_TILE, MAP_CELL)}
+    tiles = {name: floor_div(index, side) for name, index in zip(_TILE, MAP_CELL)}
     return (
         coloured.select("layer", *MAP_CELL, *_CHANNELS)
         .withColumns(tiles)

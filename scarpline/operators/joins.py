@@ -50,8 +50,8 @@ def shuffle_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join skewed ``rows`` to a large ``table`` that has few rows per key.
 
-    The rows of a hot key are dealt over the more tasks the hotter it is, and only that key's
-    table rows are copied to meet them. ``how`` is ``inner`` or one of the left joins.
+    The hotter a key is, the more tasks its rows are dealt over, and only the table rows of hot
+    keys are copied to meet them. ``how`` is ``inner`` or one of the left joins.
     """
     hot = hot_keys(rows, keys)
     if not hot:
@@ -61,7 +61,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     key_hash = _key_hash(rows, keys)
     salts = F.when(key_hash.isin(*hot), F.expr(f"map({entries})")[key_hash]).otherwise(1)
     # The partition id parts identical rows, and unlike rand() is the same when a task is retried.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    dealt = rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return shuffle_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 

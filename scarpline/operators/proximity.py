@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import cell_of, floor_div, length
+from scarpline.functions.geo import PLACE, cell_of, floor_div
 from scarpline.operators.components import label_components
 from scarpline.operators.joins import lookup_join, shuffle_join
 from scarpline.session import checkpoint, materialize
 
-_PLACE = ("latitude", "longitude")
 _CELL = ("cell_row", "cell_col")
 _TOP_CELL = ("other_row", "other_col")
 _HAS_LIST = "size(cell.members) > 0"
@@ -36,6 +35,22 @@ _DEEPEST_LEVEL = 20
 _LISTED_SITES = 128
 
 
+def _length(rise: str, run: str) -> str:
+    return f"sqrt(({rise}) * ({rise}) + ({run}) * ({run}))"
+
+
+def _distance_to(site: str) -> str:
+    return _length(f"{site}.latitude - latitude", f"{site}.longitude - longitude")
+
+
+# The least and the greatest distance from a place to a cell's box. They take the same steps as
+# the distance to a site, so they bound it exactly, also in floating point.
+_BEYOND_ROWS = "cell.south - latitude, latitude - cell.north"
+_BEYOND_COLS = "cell.west - longitude, longitude - cell.east"
+_GAP = _length(f"greatest({_BEYOND_ROWS}, 0D)", f"greatest({_BEYOND_COLS}, 0D)")
+_SPAN = _length(f"least({_BEYOND_ROWS})", f"least({_BEYOND_COLS})")
+
+
 @dataclass(frozen=True)
 class _Level:
     """What a place meets in one step of a search, filed under the cell that it comes from.
@@ -56,8 +71,8 @@ class _Level:
 def _pack(sites: DataFrame, per_degree: float) -> DataFrame:
     """One row per occupied cell. Only the sites of cells that are not ``crowded`` are listed."""
     site = F.expr("struct(latitude, longitude, event_id, events, 1L AS sites)")
-    off_centre = length(*(F.col(x) * per_degree - F.col(n) - 0.5 for x, n in zip(_PLACE, _CELL)))
-    central = F.min_by(site, F.struct(off_centre, *_PLACE))
+    offsets = (f"{place} * {per_degree}D - {index} - 0.5D" for place, index in zip(PLACE, _CELL))
+    central = F.min_by(site, F.struct(F.expr(_length(*offsets)), *PLACE))
     delegate = central.withField("events", F.sum("events")).withField("sites", F.count("*"))
     cells = sites.groupBy(*_CELL).agg(
         F.min("latitude").alias("south"),
@@ -71,7 +86,7 @@ def _pack(sites: DataFrame, per_degree: float) -> DataFrame:
 
 
 def _boxes_under_parents(cells: DataFrame) -> DataFrame:
-    parent = [floor_div(F.col(name), _SUBDIVISION).alias(name) for name in _CELL]
+    parent = [floor_div(name, _SUBDIVISION).alias(name) for name in _CELL]
     unlisted = F.col("cell").withField("members", F.slice("cell.members", 1, 0))
     return cells.select(*parent, unlisted.alias("cell"))
 
@@ -90,8 +105,10 @@ class SiteIndex:
     ):
         self._radius = radius
         self._per_degree = 1 / (radius * _TOP_SIDE_IN_RADII)
+        self._straddles = f"{_SPAN} >= {radius}D"
+        self._nothing_found = f"best >= {radius}D"
         self._sites = checkpoint(
-            events.groupBy(*_PLACE).agg(
+            events.groupBy(*PLACE).agg(
                 F.min("event_id").alias("event_id"), F.count("*").alias("events")
             )
         )
@@ -99,12 +116,12 @@ class SiteIndex:
 
     def outside(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
         """The places that have no event within the radius."""
-        reached = self._search(places, key, opens=self._nothing_found()).select(*key).distinct()
+        reached = self._search(places, key, opens=self._nothing_found).select(*key).distinct()
         return shuffle_join(places, reached, key, "left_anti").select(*places.columns)
 
     def count_within(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
         """The key of every place, with the ``events`` and distinct ``sites`` within the radius."""
-        found = self._search(places, key, opens=self._straddles()).select(*key, "events", "sites")
+        found = self._search(places, key, opens=self._straddles).select(*key, "events", "sites")
         nothing = places.selectExpr(*key, "0L AS events", "0L AS sites")
         return (
             found.unionByName(nothing)
@@ -117,8 +134,7 @@ class SiteIndex:
 
         Among events equally near, the smallest id wins.
         """
-        may_be_nearer = F.col("gap") <= F.col("best")
-        found = self._search(places, key, opens=self._straddles() | may_be_nearer)
+        found = self._search(places, key, opens=f"{self._straddles} OR {_GAP} <= best")
         return (
             found.groupBy(*key)
             .agg(
@@ -134,7 +150,7 @@ class SiteIndex:
         A cluster is named by its anchor, the site of least latitude and then longitude.
         """
         sites = self._sites.withColumns(cell_of(_CELL, self._per_degree))
-        reached = self._search(self._sites, _PLACE, opens=self._nothing_found(), apart=_TOP_CELL)
+        reached = self._search(self._sites, PLACE, opens=self._nothing_found, apart=_TOP_CELL)
         links = reached.withColumns(cell_of(_CELL, self._per_degree)).select(*_CELL, *_TOP_CELL)
         cells = checkpoint(
             label_components(sites.select(*_CELL).distinct(), links.distinct(), _CELL)
@@ -142,12 +158,12 @@ class SiteIndex:
         cell_count = cells.count()
         labelled = lookup_join(sites, cells, _CELL, "inner", cell_count)
         totals = labelled.groupBy("component").agg(
-            F.min(F.struct(*_PLACE)).alias("anchor"),
+            F.min(F.struct(*PLACE)).alias("anchor"),
             F.count("*").alias("cluster_sites"),
             F.sum("events").alias("cluster_events"),
         )
         return lookup_join(labelled, totals, ["component"], "inner", cell_count).select(
-            *_PLACE,
+            *PLACE,
             "events",
             F.col("anchor.latitude").alias("anchor_latitude"),
             F.col("anchor.longitude").alias("anchor_longitude"),
@@ -155,12 +171,6 @@ class SiteIndex:
             "cluster_events",
         )
 
-    def _straddles(self) -> Column:
-        return F.col("span") >= self._radius
-
-    def _nothing_found(self) -> Column:
-        return F.col("best") >= self._radius
-
     def _build_levels(self, listed_sites: int) -> Iterator[_Level]:
         sites, lists_above = self._sites, []
         for depth in range(_DEEPEST_LEVEL + 1):
@@ -191,66 +201,51 @@ class SiteIndex:
         yield from lists_above
 
     def _file_under_neighbours(self, cells: DataFrame) -> DataFrame:
-        for name, low, high in zip(_CELL, ("south", "west"), ("north", "east")):
-            reached = self._cells_in_reach(F.col(f"cell.{low}"), F.col(f"cell.{high}"))
-            cells = cells.withColumn(name, F.explode(reached))
-        return cells
-
-    def _cells_in_reach(self, low: Column, high: Column) -> Column:
         # The margin is wider than any floating-point error in a distance.
         reach = self._radius * (1 + 1e-6)
-        return F.sequence(
-            F.floor((low - reach) * self._per_degree), F.floor((high + reach) * self._per_degree)
-        )
+        for name, low, high in zip(_CELL, ("south", "west"), ("north", "east")):
+            first = f"floor((cell.{low} - {reach}D) * {self._per_degree}D)"
+            last = f"floor((cell.{high} + {reach}D) * {self._per_degree}D)"
+            cells = cells.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+        return cells
 
     def _search(
-        self, places: DataFrame, key: Sequence[str], opens: Column, apart: Sequence[str] = ()
+        self, places: DataFrame, key: Sequence[str], opens: str, apart: Sequence[str] = ()
     ) -> DataFrame:
         """One row per place and site or delegate within the radius, with its top-level cell.
 
-        ``opens`` says when a cell without a list must be looked into rather than be taken by its
-        delegate. It may use the least (``gap``) and greatest (``span``) distance to the cell's
-        box, and the distance to the nearest delegate (``best``), found apart for each value of the
-        ``apart`` columns.
+        ``opens`` is the SQL condition on which a cell without a list is looked into, and not taken
+        by its delegate. It may use ``best``, the place's distance to the nearest delegate on this
+        level, which is found apart for each value of the ``apart`` columns.
         """
-        latitude, longitude = map(F.col, _PLACE)
-        to_south, to_north = F.col("cell.south") - latitude, latitude - F.col("cell.north")
-        to_west, to_east = F.col("cell.west") - longitude, longitude - F.col("cell.east")
-        zero = F.lit(0.0)
-        gap = length(F.greatest(to_south, to_north, zero), F.greatest(to_west, to_east, zero))
-        span = length(F.least(to_south, to_north), F.least(to_west, to_east))
-
-        def distance_to(site: str) -> Column:
-            return length(
-                F.col(f"{site}.latitude") - latitude, F.col(f"{site}.longitude") - longitude
-            )
 
         def own_cell(names: Sequence[str]) -> dict[str, Column]:
             return {name: F.col(f"cell.{field}") for name, field in zip(names, _CELL)}
 
-        place = list(dict.fromkeys([*key, *_PLACE]))
+        place = list(dict.fromkeys([*key, *PLACE]))
         carried = [*place, *_TOP_CELL]
         found = []
         frontier = places.select(*place).withColumns(cell_of(_CELL, self._per_degree))
         for level in self._levels:
             met = lookup_join(frontier, level.cells, _CELL, "inner", level.size)
-            met = met.where(gap < self._radius)
+            met = met.where(f"{_GAP} < {self._radius}D")
             if level is self._levels[0]:
                 met = met.withColumns(own_cell(_TOP_CELL))
             found.append(met.select(*carried, F.explode("cell.members").alias("site")))
             if level is self._levels[-1]:
                 break
-            best = F.min(distance_to("cell.delegate")).over(Window.partitionBy(*key, *apart))
+            rivals = Window.partitionBy(*key, *apart)
             boxes = materialize(
                 met.where(f"NOT {_HAS_LIST}")
-                .withColumns({"gap": gap, "span": span, "best": best, **own_cell(_CELL)})
-                .select(*carried, *_CELL, opens.alias("open"), F.col("cell.delegate").alias("site"))
+                .withColumn("best", F.min(F.expr(_distance_to("cell.delegate"))).over(rivals))
+                .withColumns(own_cell(_CELL))
+                .selectExpr(*carried, *_CELL, f"{opens} AS open", "cell.delegate AS site")
             )
             found.append(boxes.where("NOT open").select(*carried, "site"))
             frontier = boxes.where("open").select(*carried, *_CELL)
         return (
             reduce(DataFrame.unionByName, found)
-            .withColumn("distance", distance_to("site"))
+            .withColumn("distance", F.expr(_distance_to("site")))
             .where(F.col("distance") < self._radius)
             .select(*carried, "distance", "site.event_id", "site.events", "site.sites")
         )

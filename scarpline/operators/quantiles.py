@@ -31,24 +31,23 @@ class _Search:
     ranks: tuple[int, ...]
 
     @property
-    def value(self) -> Column:
-        value = F.col(self.column).cast("double")
-        return F.when(value.between(self.low, self.high), value)
+    def value(self) -> str:
+        """SQL for the column's value; null outside the span."""
+        value = f"double(`{self.column}`)"
+        return f"if({value} BETWEEN double('{self.low}') AND double('{self.high}'), {value}, NULL)"
 
     def propose(self, accuracy: int) -> Column:
         """Two values that should enclose the wanted ones."""
-        shares = [
-            max(self.ranks[0] / self.size - 2 / accuracy, 0.0),
-            min((self.ranks[-1] + 1) / self.size + 2 / accuracy, 1.0),
-        ]
-        return F.percentile_approx(self.value, shares, accuracy)
+        below = max(self.ranks[0] / self.size - 2 / accuracy, 0.0)
+        above = min((self.ranks[-1] + 1) / self.size + 2 / accuracy, 1.0)
+        return F.expr(f"percentile_approx({self.value}, array({below}D, {above}D), {accuracy})")
 
     def piece(self, first: float, last: float, listed: bool) -> Column:
         """A tag shared by the values below, at, between and above the two proposed ones."""
-        value = self.value
-        side = F.signum(value - first) + F.signum(value - last)
-        own = F.when(F.lit(listed) & value.between(first, last), value)
-        return F.struct(side.alias("side"), own.alias("own"), value.alias("value"))
+        return F.expr(f"""struct(
+            sign({self.value} - {first}D) + sign({self.value} - {last}D) AS side,
+            if({listed} AND {self.value} BETWEEN {first}D AND {last}D, {self.value}, NULL) AS own,
+            {self.value} AS value)""")
 
 
 def exact_medians(

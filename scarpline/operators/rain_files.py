@@ -1,5 +1,7 @@
 """Which rainfall file serves which year, and what is in each file."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def _first_file_per_year(candidates: DataFrame) -> DataFrame:
     """The header with the smallest name, then id, for each ``year``; adds its ``epoch``."""
     header = F.when(F.isnotnull("file_id"), F.struct(*_HEADER))
     chosen = candidates.groupBy("year").agg(F.min(header).alias("header"))
-    return chosen.select("year", "header.*").withColumn("epoch", read_epoch(F.col("time_units")))
+    return chosen.select("year", "header.*").withColumn("epoch", read_epoch("time_units"))
 
 
 def year_files(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
@@ -42,21 +44,25 @@ def year_files(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS)
     calendar = rain_files.sparkSession.range(1, numPartitions=1).select(every_year)
     chosen = _first_file_per_year(named.unionByName(calendar, allowMissingColumns=True))
 
-    dimensions = F.transform("dimension_names", lambda name: F.upper(name))
-    has_axes = [F.arrays_overlap(dimensions, F.lit(list(n))) for n in CUBE_DIMENSIONS.values()]
-    status = (
-        F.when(F.isnull("file_id"), "no_file")
-        .when(_fails(F.upper("variable_name").isin(*RAIN_VARIABLES)), "bad_variable")
-        .when(_fails(*has_axes), "bad_dimensions")
-        .when(F.isnull("epoch"), "bad_units")
-        .otherwise("ok")
+    dimensions = "transform(dimension_names, name -> upper(name))"
+    has_axes = " AND ".join(
+        f"arrays_overlap({dimensions}, array({_quoted(spellings)}))"
+        for spellings in CUBE_DIMENSIONS.values()
     )
-    return chosen.select("year", "file_id", "epoch", status.alias("status"))
+    status = f"""
+        CASE
+            WHEN file_id IS NULL THEN 'no_file'
+            WHEN (upper(variable_name) IN ({_quoted(RAIN_VARIABLES)})) IS NOT TRUE
+                THEN 'bad_variable'
+            WHEN ({has_axes}) IS NOT TRUE THEN 'bad_dimensions'
+            WHEN epoch IS NULL THEN 'bad_units'
+            ELSE 'ok'
+        END AS status"""
+    return chosen.selectExpr("year", "file_id", "epoch", status)
 
 
-def _fails(*checks: Column) -> Column:
-    """Whether any check is false or null."""
-    return ~F.forall(F.array(*checks), lambda passed: passed.eqNullSafe(True))
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f"'{name}'" for name in names)
 
 
 def usable_years(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
@@ -121,7 +127,7 @@ def audit(rain_files: DataFrame, rain_cells: DataFrame) -> DataFrame:
         F.min(offset).cast("bigint").alias("first_offset"),
         F.max(offset).cast("bigint").alias("last_offset"),
     )
-    epochs = rain_files.select("file_id", read_epoch(F.col("time_units")).alias("epoch"))
+    epochs = rain_files.select("file_id", read_epoch("time_units").alias("epoch"))
     return (
         shuffle_join(epochs, per_file, ["file_id"], "left")
         .selectExpr(

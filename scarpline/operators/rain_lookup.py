@@ -43,9 +43,10 @@ class _Bins:
         """At most this many rows file the gaps: one per gap and one per bin border crossed."""
         return self.values + self.years * self.last
 
-    def of(self, value: Column) -> Column:
-        share = (value - self.least) / (self.greatest - self.least or 1.0)
-        return F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * self.last)
+    def of(self, column: str) -> str:
+        """SQL for the bin of a column; the outer bins also hold all that lies beyond them."""
+        share = f"({column} - {self.least}D) / {self.greatest - self.least or 1.0}D"
+        return f"if({column} IS NULL, NULL, floor(least(greatest({share}, 0D), 1D) * {self.last}))"
 
 
 class RainGrid:
@@ -97,7 +98,7 @@ class RainGrid:
         """
         snapped = points.withColumns({"rain_year": F.year(day), "day_no": F.dayofyear(day) - 1})
         for axis, target in enumerate(("day_no", "latitude", "longitude")):
-            snapped = self._snap(snapped, axis, F.col(target))
+            snapped = self._snap(snapped, axis, target)
         found = probe_join(snapped, self._readings, [*_AXES, "rain_year"], points.count())
         rainfall = F.when(F.isnull("cell_day"), 0.0).otherwise(clean_rain(F.col("rain_mm")))
         return found.select(
@@ -129,24 +130,21 @@ class RainGrid:
         )
         return totals.select(*points.columns, *study.RAIN_FEATURES)
 
-    def _snap(self, points: DataFrame, axis: int, target: Column) -> DataFrame:
+    def _snap(self, points: DataFrame, axis: int, target: str) -> DataFrame:
         """Add the value on ``axis`` that is nearest to ``target``; null if either is absent."""
         bins = self._bins.get(axis, _Bins())
-        below, above, is_first = F.col("below"), F.col("above"), F.col("is_first")
         # The first and the last gap of an axis reach out to all that lies beyond them.
-        covered = F.sequence(
-            F.when(is_first, 0).otherwise(bins.of(below)),
-            F.when(above.isNull(), bins.last).otherwise(bins.of(above)),
-        )
-        filed = self._gaps.where(F.col("axis") == axis).withColumn("bin", F.explode(covered))
-        binned = points.withColumn("bin", F.when(target.isNotNull(), bins.of(target)))
+        first = f"if(is_first, 0, {bins.of('below')})"
+        last = f"coalesce({bins.of('above')}, {bins.last})"
+        gaps = self._gaps.where(f"axis = {axis}")
+        filed = gaps.selectExpr("*", f"explode(sequence({first}, {last})) AS bin")
+        binned = points.selectExpr("*", f"{bins.of(target)} AS bin")
         met = lookup_join(binned, filed, ["rain_year", "bin"], "left", bins.filed_gaps)
 
-        in_gap = (is_first | (target >= below)) & (above.isNull() | (target < above))
-        down, up = target - below, above - target
-        goes_up = up < down if self._ties == "smaller" else up <= down
-        nearest = F.when(goes_up, above).otherwise(below).alias(_AXES[axis])
-        return met.where(below.isNull() | in_gap).select(*points.columns, nearest)
+        in_gap = f"(is_first OR {target} >= below) AND (above IS NULL OR {target} < above)"
+        nearer = "<" if self._ties == "smaller" else "<="
+        nearest = f"if(above - {target} {nearer} {target} - below, above, below) AS {_AXES[axis]}"
+        return met.where(f"below IS NULL OR {in_gap}").select(*points.columns, F.expr(nearest))
 
 
 def coverage_by_label(points: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:

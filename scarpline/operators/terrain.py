@@ -95,7 +95,7 @@ def with_topographic_position(dem: DataFrame, radius: int = study.TPI_RADIUS_PIX
 def with_wetness(slopes: DataFrame, flow_cells: DataFrame) -> DataFrame:
     """Add the ``flow_accum`` of the coarser flow raster, and the wetness index ``twi``."""
     flow_cell = {
-        name: floor_div(F.col(index), study.PIXELS_PER_FLOW_CELL)
+        name: floor_div(index, study.PIXELS_PER_FLOW_CELL)
         for name, index in zip(("flow_row", "flow_col"), PIXEL)
     }
     joined = shuffle_join(slopes.withColumns(flow_cell), flow_cells, list(flow_cell), "left")
@@ -175,7 +175,7 @@ def sample_at(points: DataFrame, raster: DataFrame) -> DataFrame:
 
 def at_map_cells(raster: DataFrame, stride: int) -> DataFrame:
     """The centre pixels of a raster, keyed by ``map_row`` and ``map_col`` instead."""
-    cell = [floor_div(F.col(index), stride).alias(name) for name, index in zip(MAP_CELL, PIXEL)]
+    cell = [floor_div(index, stride).alias(name) for name, index in zip(MAP_CELL, PIXEL)]
     return raster.where(is_centre_pixel(stride)).select(*cell, *raster.drop(*PIXEL).columns)
 
 

@@ -52,8 +52,8 @@ def focal(
         return result
 
     haloed = cells
-    for name, index in zip(("_tile_row", "_tile_col"), map(F.col, position)):
-        reached = F.sequence(floor_div(index - reach, side), floor_div(index + reach, side))
-        haloed = haloed.withColumn(name, F.explode(reached))
+    for name, index in zip(("_tile_row", "_tile_col"), position):
+        first, last = floor_div(f"{index} - {reach}", side), floor_div(f"{index} + {reach}", side)
+        haloed = haloed.withColumn(name, F.explode(F.sequence(first, last)))
     schema = StructType([*cells.schema, *(StructField(name, DoubleType()) for name in outputs)])
     return haloed.groupBy(*layer, "_tile_row", "_tile_col").applyInArrow(run_kernel, schema)

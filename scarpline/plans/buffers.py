@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import PIXEL
+from scarpline.functions.geo import PIXEL, centre_of
 from scarpline.operators import sampling
 from scarpline.operators.proximity import SiteIndex
 from scarpline.plans.catalog import clean_events
@@ -44,12 +44,7 @@ def first_accepted_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pixels the buffers close to sampling, and how many slides close each."""
-    centres = read_table(spark, data_dir, "dem_pixels").withColumns(
-        {
-            coordinate: (F.col(index) + 0.5) / study.PIXELS_PER_DEGREE
-            for coordinate, index in zip(("latitude", "longitude"), PIXEL)
-        }
-    )
+    centres = read_table(spark, data_dir, "dem_pixels").withColumns(centre_of(PIXEL))
     counts = SiteIndex(clean_events(spark, data_dir)).count_within(centres, PIXEL)
     return counts.withColumn("excluded", F.col("events") > 0)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scarpline import study
-from scarpline.functions.geo import COARSE_CELL, MAP_CELL, PIXEL, is_centre_pixel, map_cell_centre
+from scarpline.functions.geo import COARSE_CELL, MAP_CELL, PIXEL, centre_of, is_centre_pixel
 from scarpline.operators import imagery, quantiles, terrain
 from scarpline.operators.features import is_complete
 from scarpline.session import materialize
@@ -100,7 +100,7 @@ def terrain_grid(
     """
     centres = terrain_bands(spark, data_dir, is_centre_pixel(stride))
     cells = materialize(terrain.at_map_cells(centres, stride))
-    centre = map_cell_centre(stride)
+    centre = centre_of(MAP_CELL, stride)
     filled = quantiles.fill_with_medians(cells, study.TERRAIN_BANDS).withColumns(centre)
     return filled.select(*MAP_CELL, *centre, *study.TERRAIN_BANDS)
 

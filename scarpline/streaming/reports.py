@@ -23,16 +23,17 @@ class CleanEvents(StreamJob):
         self.quarantine = workspace.table("quarantined_reports")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return catalog.with_status(catalog.in_region(arrivals)).select(
-            "event_id", "event_date", "event_time", "latitude", "longitude", "status"
-        )
+        return catalog.with_status(catalog.in_region(arrivals))
 
     def store(self, batch: DataFrame, origin: str) -> None:
         self.events.append(batch.where("status = 'clean'"), origin=origin)
         self.quarantine.append(batch.where("status != 'clean'"), origin=origin)
 
     def result(self) -> DataFrame:
-        return self.events.read().unionByName(self.quarantine.read())
+        reports = self.events.read().unionByName(self.quarantine.read())
+        return reports.select(
+            "event_id", "event_date", "event_time", "latitude", "longitude", "status"
+        )
 
 
 class MonthlyEventCounts(StreamJob):

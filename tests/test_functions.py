@@ -31,7 +31,7 @@ def test_readable_dates(evaluate, configure):
         "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
         "1582-10-10": datetime(1582, 10, 10),
     }
-    assert evaluate(dates.read_timestamp(F.col("t")), "t string", expected) == [*expected.values()]
+    assert evaluate(dates.read_timestamp("t"), "t string", expected) == [*expected.values()]
 
 
 def test_unreadable_dates_are_null(evaluate):
@@ -41,11 +41,11 @@ def test_unreadable_dates_are_null(evaluate):
         *("07/31/2020 00:05:00 AM", "07/31/2020 13:05:00 PM", "07/31/2020 01:05:00 pm"),
         *("07/31/2020", "31/07/2020 10:00:00 AM", "٢٠٢٠-٠٧-٣١", "2020-07-31 13:05:00.5"),
     ]
-    assert set(evaluate(dates.read_timestamp(F.col("t")), "t string", texts)) == {None}
+    assert set(evaluate(dates.read_timestamp("t"), "t string", texts)) == {None}
 
 
 def test_strict_reading_names_the_bad_date(evaluate):
-    strict = dates.read_timestamp(F.col("t"), strict=True)
+    strict = dates.read_timestamp("t", strict=True)
     assert evaluate(strict, "t string", ["2020-07-31", None]) == [datetime(2020, 7, 31), None]
     with pytest.raises(PySparkException, match="Unreadable date: soon"):
         evaluate(strict, "t string", ["soon"])
@@ -58,7 +58,7 @@ def test_epochs(evaluate):
         "2022-07-01T00:00:00": date(2022, 7, 1),
         **dict.fromkeys(["Days since 2000-01-01", "days since 2000-1-1", "hours since 2000-01-01"]),
     }
-    assert evaluate(dates.read_epoch(F.col("t")), "t string", expected) == [*expected.values()]
+    assert evaluate(dates.read_epoch("t"), "t string", expected) == [*expected.values()]
 
 
 def test_draws_are_uniform_and_independent(spark):
@@ -78,7 +78,7 @@ def test_draws_are_uniform_and_independent(spark):
 
 def test_floor_div_goes_towards_minus_infinity(evaluate):
     numbers = [-6, -5, -1, 0, 4, 5, 2**60 + 1]
-    assert evaluate(geo.floor_div(F.col("n"), 5), "n bigint", numbers) == [n // 5 for n in numbers]
+    assert evaluate(geo.floor_div("n", 5), "n bigint", numbers) == [n // 5 for n in numbers]
 
 
 def test_masked_rain_is_null_and_fill_values_are_dry(evaluate):

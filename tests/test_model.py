@@ -168,7 +168,7 @@ def test_contributions_are_the_shapley_values(matrix, plots, forest):
 def test_explanations_add_up_whatever_the_blocks(matrix, forest):
     explained = shapley.explain(forest, matrix, "id", block_rows=70)
     assert rows_of(explained) == rows_of(shapley.explain(forest, matrix, "id"))
-    summary = shapley.summarise(explained).toPandas().sort_values("position")
+    summary = shapley.summarise(explained, FEATURES).toPandas().sort_values("position")
     assert list(summary.feature) == FEATURES
     assert set(summary.plots) == {600}
     assert summary.mean_abs_contribution.iloc[-1] == 0
