@@ -3,13 +3,11 @@
 The library turns an event catalog, gridded daily rainfall and terrain rasters into labelled
 training points, a random forest and classed risk maps.
 
-``functions``  column expressions
-``sources``    readers and stored tables
-``operators``  DataFrame-to-DataFrame building blocks
-``model``      the forest, its validation and its explanations
-``plans``      read-only queries over a folder of input tables
-``jobs``       batch jobs that store their results
+``plans``      the batch jobs and queries, one module per subject
 ``streaming``  jobs that keep stored tables current as data arrives
+``sources``    input schemas, the NetCDF loader, and where results and scratch data go
+``operators``  the few distributed algorithms that several subjects share
+``functions``  column expressions that read dates from text
 """
 
 import sys

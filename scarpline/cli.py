@@ -3,188 +3,238 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from types import ModuleType
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
-from scarpline.errors import InputError
-from scarpline.jobs import catalog as catalog_jobs
-from scarpline.jobs import drawing, enrichment, features, loading, maps, points, stages
-from scarpline.jobs import training as training_jobs
-from scarpline.model.training import ForestSettings
 from scarpline.plans import (
-    buffers,
     catalog,
     districts,
     evaluation,
+    features,
     forest,
+    maps,
     rainfall,
+    safe_points,
     terrain,
-    training,
+    training_data,
     zonation,
 )
-from scarpline.session import build_session
-from scarpline.sources.catalog_csv import write_csv
-from scarpline.sources.store import Workspace
-from scarpline.streaming.base import read_deliveries
-from scarpline.streaming.points import PlotScores, PointFeatures
-from scarpline.streaming.rasters import ScenarioAlerts, VegetationIndex
-from scarpline.streaming.reports import CleanEvents, LatestReports, MonthlyEventCounts
+from scarpline.sources import rain_cubes
+from scarpline.streaming import deliveries
 
 log = logging.getLogger("scarpline")
 
 JOBS = (
-    stages.catalog_to_risk_maps,
-    points.build_training_points,
+    maps.catalog_to_risk_maps,
+    safe_points.build_training_points,
     features.build_feature_table,
-    training_jobs.train_and_evaluate,
-    maps.build_map_grid,
+    forest.train_and_evaluate,
+    forest.forest_fit_predict,
+    forest.shap_summary,
+    terrain.build_map_grid,
     maps.scenario_risk_maps,
     maps.scenario_risk_maps_coarse,
-    drawing.shaded_risk_map,
-    drawing.risk_map_images,
-    training_jobs.shap_summary,
-    points.seeded_shuffle,
-    loading.catalog_csv_load,
-    loading.rain_cube_decode,
-    loading.rain_archive_load,
-    catalog_jobs.append_reports,
-    catalog_jobs.merge_new_reports,
-    catalog_jobs.check_recent_events,
-    catalog_jobs.seasonality_report,
-    enrichment.enrich_catalog,
-    enrichment.match_rain_by_year,
+    maps.shaded_risk_map,
+    maps.risk_map_images,
+    training_data.seeded_shuffle,
+    catalog.catalog_csv_load,
+    catalog.append_reports,
+    catalog.merge_new_reports,
+    catalog.check_recent_events,
+    catalog.seasonality_report,
+    rain_cubes.rain_cube_decode,
+    rainfall.rain_archive_load,
+    features.enrich_catalog,
+    features.match_rain_by_year,
 )
-STREAMS = (
-    CleanEvents,
-    MonthlyEventCounts,
-    LatestReports,
-    PointFeatures,
-    PlotScores,
-    ScenarioAlerts,
-    VegetationIndex,
+QUERIES = (
+    catalog.clean_events,
+    catalog.catalog_quality_report,
+    catalog.shift_event_dates,
+    safe_points.exclude_within_buffer,
+    safe_points.nearest_event_distance,
+    safe_points.first_accepted_points,
+    safe_points.exclusion_mask,
+    safe_points.event_clusters,
+    rainfall.rain_year_files,
+    rainfall.rain_file_audit,
+    rainfall.daily_rain,
+    rainfall.rolling_antecedent_rain,
+    rainfall.storm_scenarios,
+    rainfall.monthly_rain_and_events,
+    rainfall.rain_quantiles_approx,
+    rainfall.point_rain_nearest,
+    rainfall.point_rain_antecedent,
+    rainfall.rain_coverage_report,
+    terrain.slope_aspect,
+    terrain.terrain_curvature,
+    terrain.topographic_position,
+    terrain.wetness_index,
+    terrain.hillshade,
+    terrain.scene_selection,
+    terrain.median_composite,
+    terrain.vegetation_index,
+    terrain.terrain_bands,
+    terrain.sample_terrain_at_points,
+    terrain.band_medians_approx,
+    terrain.terrain_grid,
+    terrain.coarse_terrain_grid,
+    terrain.map_hillshade,
+    features.point_features,
+    features.feature_loss_report,
+    features.rain_file_years,
+    training_data.training_matrix,
+    training_data.feature_quality_report,
+    training_data.impute_medians,
+    training_data.class_weights,
+    training_data.stratified_folds,
+    training_data.explanation_sample,
+    evaluation.roc_auc_by_provider,
+    evaluation.roc_auc_approx,
+    evaluation.confusion_matrix,
+    evaluation.classification_report,
+    forest.forest_cross_validation,
+    forest.forest_out_of_bag,
+    forest.forest_importances,
+    forest.shap_values,
+    forest.score_survey_points,
+    maps.scenario_features,
+    maps.scenario_probabilities,
+    maps.storm_day_probabilities,
+    zonation.flatten_map_features,
+    zonation.grid_cell_means,
+    zonation.gaussian_smooth,
+    zonation.risk_zones,
+    zonation.risk_class_shift,
+    zonation.events_by_risk_class,
+    zonation.high_risk_patches,
+    districts.district_rings,
+    districts.district_label_points,
+    districts.district_event_counts,
+    districts.district_risk_summary,
 )
-_QUERY_MODULES = (
-    catalog,
-    buffers,
-    rainfall,
-    terrain,
-    zonation,
-    districts,
-    training,
-    evaluation,
-    forest,
+STREAMS = (
+    deliveries.stream_clean_events,
+    deliveries.stream_monthly_event_counts,
+    deliveries.stream_latest_reports,
+    deliveries.stream_point_features,
+    deliveries.stream_score_plots,
+    deliveries.stream_scenario_alerts,
+    deliveries.stream_vegetation_index,
 )
-
-
-def _settings_with(trees: str) -> ForestSettings:
-    return ForestSettings(trees=int(trees))
-
+KINDS = {
+    "job": ("run a batch job and store its results", JOBS),
+    "query": ("show or export the result of a query", QUERIES),
+    "stream": ("keep tables current from arriving files", STREAMS),
+}
 
 # The option for each parameter that a job, query or stream may take.
-_OPTIONS = {
+OPTIONS = {
     "data_dir": ("--data", {"help": "folder of the input tables"}),
     "csv_path": ("--catalog-csv", {"help": "CSV file or folder that holds the event catalog"}),
     "cube_dir": ("--cubes", {"help": "folder of NetCDF rainfall files"}),
+    "landing_dir": ("--landing", {"help": "folder to which Parquet files are delivered"}),
     "out_dir": ("--out", {"required": True, "help": "folder for the result tables"}),
-    "workspace": ("--out", {"metavar": "OUT_DIR", "help": "folder for results and progress"}),
     "years": ("--years", {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}),
+    "seed": ("--seed", {"type": int, "help": "seed of the random draws"}),
     "staged": ("--staged", {"action": "store_true", "help": "go on from the stage before"}),
     "demo_dates": ("--demo-dates", {"action": "store_true", "help": "move events to random days"}),
-    "settings": ("--trees", {"type": _settings_with, "metavar": "N", "help": "size of the forest"}),
+    "strict_dates": ("--strict-dates", {"action": "store_true", "help": "fail on a bad date"}),
+    "settings": (
+        "--trees",
+        {
+            "type": lambda trees: forest.ForestSettings(trees=int(trees)),
+            "metavar": "N",
+            "help": "size of the forest",
+        },
+    ),
+    "trigger": (
+        "--every",
+        {
+            "type": lambda interval: {"processingTime": interval},
+            "metavar": "INTERVAL",
+            "help": "keep watching, at an interval such as '5 minutes'; else catch up and end",
+        },
+    ),
 }
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A long job, or one batch of a stream, generates more classes than are cached by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def queries_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
-    """The public functions of a module that return a DataFrame."""
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
-    ]
+# These suit the data and apply where the deployment sets nothing else. No job depends on them.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rasters and rainfall take only a few bytes per row, so the usual splits would be huge tasks.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streaming state grows with the catalog, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, query and stream, with options that follow from its parameters."""
     parser = argparse.ArgumentParser("scarpline", description="Landslide susceptibility on Spark.")
-    parser.add_argument("--master", help="Spark master; by default the one that Spark is set to")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-    kinds = parser.add_subparsers(required=True)
-
-    def add_kind(name: str, purpose: str, run: Callable):
-        kind = kinds.add_parser(name, help=purpose)
-        kind.set_defaults(run=run)
-        return kind.add_subparsers(required=True, metavar="NAME")
-
-    jobs = add_kind("job", "run a batch job and store its results", _run_job)
-    for job in JOBS:
-        _add_command(jobs, job.__name__, job)
-
-    queries = add_kind("query", "show or export the result of a query", _run_query)
-    for query in (query for module in _QUERY_MODULES for query in queries_of(module)):
-        export = _add_command(queries, query.__name__, query).add_mutually_exclusive_group()
-        export.add_argument("--to-parquet", metavar="NEW_DIR")
-        export.add_argument("--to-csv", metavar="NEW_DIR")
-
-    streams = add_kind("stream", "keep tables current from arriving files", _run_stream)
-    for stream in STREAMS:
-        command = _add_command(streams, stream.name, stream)
-        command.add_argument("--landing", required=True, help=f"where {stream.source} rows arrive")
-        command.add_argument("--every", help="interval such as '5 minutes'; else catch up and end")
+    kinds = parser.add_subparsers(required=True, dest="kind")
+    for kind, (purpose, targets) in KINDS.items():
+        commands = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
+        for target in targets:
+            description = inspect.getdoc(target)
+            command = commands.add_parser(
+                target.__name__.removeprefix("stream_"),
+                help=description.splitlines()[0],
+                description=description,
+                argument_default=argparse.SUPPRESS,
+            )
+            command.set_defaults(target=target)
+            for parameter in inspect.signature(target).parameters.values():
+                if parameter.name in OPTIONS:
+                    flag, details = OPTIONS[parameter.name]
+                    details = {"required": parameter.default is parameter.empty, **details}
+                    command.add_argument(flag, dest=parameter.name, **details)
+            if kind == "query":
+                export = command.add_mutually_exclusive_group()
+                export.add_argument("--to-parquet", metavar="NEW_DIR")
+                export.add_argument("--to-csv", metavar="NEW_DIR")
     return parser
 
 
-def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentParser:
-    description = inspect.getdoc(target)
-    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    command.set_defaults(target=target)
-    for parameter in inspect.signature(target).parameters.values():
-        if parameter.name in _OPTIONS:
-            flag, details = _OPTIONS[parameter.name]
-            details = {"required": parameter.default is parameter.empty, **details}
-            command.add_argument(flag, dest=parameter.name, default=argparse.SUPPRESS, **details)
-    return command
-
-
-def _run_job(spark: SparkSession, target: Callable, **options) -> int:
-    result = target(spark, **options)
-    result.show()
-    return int(result.isEmpty())
-
-
-def _run_query(
-    spark: SparkSession, target: Callable, to_parquet: str | None, to_csv: str | None, **options
-) -> int:
-    result = target(spark, **options)
-    if to_parquet:
-        result.write.parquet(to_parquet)
-    elif to_csv:
-        write_csv(result, to_csv)
-    else:
-        result.show()
-    return 0
-
-
-def _run_stream(
-    spark: SparkSession, target: type, workspace: str, landing: str, every: str | None, **options
-) -> int:
-    job = target(Workspace(spark, workspace), **options)
-    job.start(read_deliveries(spark, landing, job.source), every).awaitTermination()
-    return 0
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a job gives no rows, and 2 for unusable input."""
     options = vars(build_parser().parse_args(arguments))
+    kind, target = options.pop("kind"), options.pop("target")
+    to_parquet, to_csv = options.pop("to_parquet", None), options.pop("to_csv", None)
+    given = dict(entry.partition("=")[::2] for entry in options.pop("conf"))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark_settings = dict(entry.partition("=")[::2] for entry in options.pop("conf"))
-    spark = build_session(options.pop("master"), spark_settings)
+    builder = SparkSession.builder.appName("scarpline").config(map=STARTUP_SETTINGS | given)
+    spark = builder.getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
     try:
-        return options.pop("run")(spark, **options)
-    except InputError as error:
+        result = target(spark, **options)
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 2
+    if to_parquet:
+        result.write.parquet(to_parquet)
+    elif to_csv:
+        result.write.options(**catalog.CSV_EXPORT).csv(to_csv)
+    else:
+        result.show()
+    return int(kind == "job" and result.isEmpty())

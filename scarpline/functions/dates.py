@@ -1,4 +1,4 @@
-"""Dates written as text."""
+"""Dates written as text, in the event catalog and in the headers of rainfall files."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,35 +10,28 @@ _ISO = rf"^{_ISO_DAY}( ([01]\d|2[0-3]){_MINUTES_SECONDS})?\z"
 _MONTH_FIRST = rf"^\d\d/\d\d/{_YEAR} (0[1-9]|1[0-2]){_MINUTES_SECONDS} [AP]M\z"
 
 
-def read_timestamp(column: str, strict: bool = False) -> Column:
+def parse_event_time(column: str, strict: bool = False) -> Column:
     """Read ``07/31/2020 01:05:00 PM``, ``2020-07-31`` or ``2020-07-31 13:05:00``.
 
     Surrounding spaces are ignored. Any other text gives null, or fails the job if ``strict``.
     The result has no time zone and does not depend on that of the session, so an hour that a
     clock change skips is as readable as any other.
     """
-    text = f"trim(`{column}`)"
-    timestamp = f"""
-        try_cast(
-            CASE
-                WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN concat(
-                    substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2), ' ',
-                    string(int(substr({text}, 12, 2)) % 12 + if(endswith({text}, 'PM'), 12, 0)),
-                    substr({text}, 14, 6))
-                WHEN {text} RLIKE r'{_ISO}' THEN {text}
-            END AS timestamp_ntz)"""
-    if strict:
-        failure = f"raise_error(concat('Unreadable date: ', {text}))"
-        timestamp = f"if({text} IS NULL, NULL, coalesce({timestamp}, {failure}))"
-    return F.expr(timestamp)
-
-
-def read_epoch(column: str) -> Column:
+    text = F.trim(column)
+    month, day, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    hour = F.substring(text, 12, 2).cast("int") % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    reordered = F.concat(
+        F.concat_ws("-", year, month, day), F.lit(" "), hour.cast("string"), text.substr(14, 6)
+    )
+    iso = F.when(text.rlike(_MONTH_FIRST), reordered).when(text.rlike(_ISO), text)
+    timestamp = iso.try_cast("timestamp_ntz")
+    if not strict:
+        return timestamp
+    failure = F.raise_error(F.concat(F.lit("Unreadable date: "), text))
+    return F.when(text.isNotNull(), F.coalesce(timestamp, failure))
+
+
+def parse_epoch(column: str) -> Column:
     """The date in units such as ``days since 1900-12-31 00:00``; null if there is none."""
-    day = f"left(trim(replace(`{column}`, 'days since ')), 10)"
-    return F.expr(f"try_cast(if({day} RLIKE r'{_ISO_DAY}', {day}, NULL) AS date)")
-
-
-def in_years(moment: Column, years: tuple[int, int]) -> Column:
-    """Whether a date or timestamp lies in a span of years, both ends included."""
-    return F.year(moment).between(*years)
+    day = F.substring(F.trim(F.replace(column, F.lit("days since "))), 1, 10)
+    return F.when(day.rlike(_ISO_DAY), day).try_cast("date")

@@ -1 +1 @@
-"""Building blocks that take DataFrames and return DataFrames."""
+"""Distributed algorithms that the jobs of several subjects share."""

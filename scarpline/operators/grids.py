@@ -1,101 +1,154 @@
-"""Map layers laid out as full grids, and their smoothing.
+"""Work on grids that are held as one row per cell: neighbourhoods and connected areas.
 
-A layer's grid is spanned by the map rows and columns that occur in it. Cells are neighbours if
-they are next to each other on that grid, even where a whole row or column between is absent.
+Both cut the grid into square tiles, so that no task sees more than a tile however large the
+grid, a layer of it or a connected area grows.
 """
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from scarpline import settings
-from scarpline.functions.geo import MAP_CELL
-from scarpline.operators.joins import shuffle_join
-from scarpline.operators.tiles import focal
-from scarpline.session import task_count
+from scarpline import study
+from scarpline.sources.folders import ensure_checkpoint_dir
 
-GRID_INDEX = ("row_index", "col_index")
+# Connected areas are merged in blocks whose side grows by this factor from step to step.
+BLOCK_GROWTH = 16
 
-# The Gaussian is cut off at this many standard deviations.
-_TRUNCATION = 4.0
 
+def apply_kernel(
+    cells: DataFrame,
+    value: str,
+    reach: int,
+    kernel: Callable[[np.ndarray], Sequence[np.ndarray]],
+    outputs: Sequence[str],
+    position: Sequence[str] = study.PIXEL,
+    layer: Sequence[str] = (),
+) -> DataFrame:
+    """Add to every cell the ``outputs`` that ``kernel`` computes from the cells around it.
 
-def full_grid(cells: DataFrame, layer: str) -> DataFrame:
-    """Every cell of each layer's grid, with its ``row_index`` and ``col_index`` from 0.
+    Cells near a tile's border are also sent to the tiles beside it, as a halo. That takes a single
+    shuffle whatever the neighbourhood, where a self-join would copy each cell once per neighbour.
 
-    An axis is no longer than the globe has map rows or columns. Both are cut into stretches of
-    one tile, and each tile is handed its two stretches and unfolds its own cells, so a large
-    layer is laid out by many tasks.
+    The kernel gets a rectangle of ``value``, which becomes a double, as a matrix with NaN where a
+    cell is null or absent. It returns one matrix of that shape per output; NaN becomes null. It
+    may look ``reach`` cells in each direction: where the rectangle ends sooner, so does the grid.
+    ``position`` names the row and column, which are unique within each ``layer``.
     """
-    side = settings.tile_side(cells.sparkSession)
-    along_axis = Window.partitionBy(layer, "axis").orderBy("line")
-    stretches = (
-        cells.select(layer, F.posexplode(F.array(*MAP_CELL)).alias("axis", "line"))
-        .distinct()
-        .repartition(layer)
-        .withColumn("index", F.row_number().over(along_axis).cast("bigint") - 1)
-        .groupBy(layer, "axis", F.expr(f"index div {side}").alias("stretch"))
-        .agg(F.collect_list(F.struct("line", "index")).alias("lines"))
-    )
-
-    whole_layer = Window.partitionBy(layer)
-    is_row, stretch = F.col("axis") == 0, F.col("stretch")
-    last_row, last_col = (F.max(F.when(on, stretch)).over(whole_layer) for on in (is_row, ~is_row))
-    tiles = (
-        stretches.withColumn("last_across", F.when(is_row, last_col).otherwise(last_row))
-        .withColumn("across", F.expr("explode(sequence(0, last_across))"))
-        .withColumn("tile", F.expr("if(axis = 0, array(stretch, across), array(across, stretch))"))
-        .repartition(task_count(cells.sparkSession), layer, "tile")
-        .groupBy(layer, "tile")
-        .agg(
-            F.any_value(F.when(is_row, F.col("lines")), True).alias("rows"),
-            F.any_value(F.when(~is_row, F.col("lines")), True).alias("cols"),
-        )
+    side = study.TILE_SIDE
+    cells = cells.withColumn(value, F.col(value).cast("double"))
+    columns = cells.columns
+
+    def run_kernel(tile: pa.Table) -> pa.Table:
+        rows, cols = (tile[index].to_numpy() for index in position)
+        tile_row, tile_col = tile["tile_row"][0].as_py(), tile["tile_col"][0].as_py()
+        own = (rows // side == tile_row) & (cols // side == tile_col)
+        rows, cols = rows - rows.min(), cols - cols.min()
+        matrix = np.full((rows.max() + 1, cols.max() + 1), np.nan)
+        matrix[rows, cols] = tile[value].to_numpy()
+        result = tile.select(columns).filter(own)
+        own_cells = (rows[own], cols[own])
+        for name, band in zip(outputs, kernel(matrix), strict=True):
+            result = result.append_column(name, pa.array(band[own_cells], from_pandas=True))
+        return result
+
+    tile_rows, tile_cols = (
+        F.sequence(F.floor((F.col(index) - reach) / side), F.floor((F.col(index) + reach) / side))
+        for index in position
     )
+    schema = StructType([*cells.schema, *(StructField(name, DoubleType()) for name in outputs)])
     return (
-        tiles.select(layer, "cols", F.inline("rows").alias("map_row", "row_index"))
-        .select(layer, "map_row", "row_index", F.inline("cols").alias("map_col", "col_index"))
-        .select(layer, *MAP_CELL, *GRID_INDEX)
+        cells.withColumn("tile_row", F.explode(tile_rows))
+        .withColumn("tile_col", F.explode(tile_cols))
+        .groupBy(*layer, "tile_row", "tile_col")
+        .applyInArrow(run_kernel, schema)
     )
 
 
-def cell_means(samples: DataFrame, layer: str, value: str) -> DataFrame:
-    """Each layer's full grid with the number of ``samples`` in a cell and their ``mean``.
+def label_components(
+    cells: DataFrame, links: DataFrame, position: Sequence[str], layer: Sequence[str] = ()
+) -> DataFrame:
+    """Add a ``component`` number that cells of a layer share exactly if short links connect them.
+
+    Links inside a tile are resolved by that tile's task. What remains are links across tile
+    borders, between whole components; these are resolved in blocks of tiles, and so on until one
+    block spans the grid. The number of steps depends on the grid's extent, not on the length of a
+    chain, and a task sees only the borders inside its block.
 
-    Samples without a layer or a cell are left out.
+    ``links`` holds the ``layer`` and ``position`` columns of one cell and ``other_row`` and
+    ``other_col`` of another. ``cells`` is read twice, so it should be a checkpoint.
     """
-    placed = samples.dropna(subset=[layer, *MAP_CELL])
-    means = placed.groupBy(layer, *MAP_CELL).agg(
-        F.count(value).alias("samples"), F.avg(value).alias("mean")
+    ensure_checkpoint_dir(cells.sparkSession)
+    row, col = position
+    extent = cells.agg(F.min(row), F.max(row), F.min(col), F.max(col)).first()
+    first_row, last_row, first_col, last_col = (bound or 0 for bound in extent)
+    width = max(last_row - first_row, last_col - first_col) + 1
+
+    here = (F.col(row) - first_row) * width + F.col(col) - first_col
+    there = (F.col("other_row") - first_row) * width + F.col("other_col") - first_col
+    edges = links.select(
+        *layer, here.alias("here"), there.alias("there"), here.alias("node"), there.alias("root")
     )
-    grid = shuffle_join(full_grid(placed, layer), means, [layer, *MAP_CELL], "left")
-    return grid.fillna(0, ["samples"])
+    roots = _find_roots(edges, layer, width, study.TILE_SIDE)
+    return _replace_by_roots(cells.withColumn("component", here), "component", roots, layer)
 
 
-def gaussian_weights(sigma: float) -> np.ndarray:
-    """The weights of a one-dimensional Gaussian, centred and adding up to 1."""
-    reach = int(_TRUNCATION * sigma + 0.5)
-    weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
-    return weights / weights.sum()
+def _find_roots(edges: DataFrame, layer: Sequence[str], width: int, side: int) -> DataFrame:
+    """The ``root`` of every ``node`` that is not a root itself.
 
-
-def with_smoothed(grid: DataFrame, layer: str, value: str, sigma: float) -> DataFrame:
-    """Add ``smoothed``: ``value`` on a full grid, blurred by a Gaussian of ``sigma`` cells.
-
-    The grid is mirrored at its edges. A null within reach of the Gaussian makes the result null.
+    An edge joins ``node`` and ``root``; ``here`` and ``there`` say where on the grid it lies.
     """
-    weights = gaussian_weights(sigma)
-    reach = len(weights) // 2
 
-    def blur_rows(matrix: np.ndarray) -> np.ndarray:
-        size = len(matrix)
-        there_and_back = np.arange(-reach, size + reach) % (2 * size)
-        mirrored = matrix[np.minimum(there_and_back, 2 * size - 1 - there_and_back)]
-        # Weighing differences keeps an even layer exactly as it is, also on a class edge.
-        pull = sum(w * (mirrored[k : k + size] - matrix) for k, w in enumerate(weights))
-        return matrix + pull
+    def block_of(place: str) -> Column:
+        return F.floor(F.col(place) / (width * side)) * width + F.floor(F.col(place) % width / side)
+
+    def resolve(block_edges: pa.Table) -> pa.Table:
+        nodes, roots = _union_find(block_edges["node"].to_numpy(), block_edges["root"].to_numpy())
+        keys = {name: pa.repeat(block_edges[name][0], len(nodes)) for name in layer}
+        return pa.table({**keys, "node": nodes, "root": roots})
+
+    spans_grid = side >= width
+    if not spans_grid:
+        edges = edges.checkpoint()
+    is_inside = block_of("here") == block_of("there")
+    inner = edges.where(is_inside).select(*layer, "node", "root", block_of("here").alias("block"))
+    roots = inner.groupBy(*layer, "block").applyInArrow(resolve, inner.drop("block").schema)
+    crossing = edges.where(~is_inside)
+    if spans_grid or crossing.isEmpty():
+        return roots
+
+    roots = roots.checkpoint()
+    for end in ("node", "root"):
+        crossing = _replace_by_roots(crossing, end, roots, layer)
+    above = _find_roots(crossing, layer, width, side * BLOCK_GROWTH).checkpoint()
+    return _replace_by_roots(roots, "root", above, layer).unionByName(above)
+
+
+def _replace_by_roots(
+    rows: DataFrame, column: str, roots: DataFrame, layer: Sequence[str]
+) -> DataFrame:
+    """Move the nodes in ``column`` one step up; a node that is its own root stays."""
+    steps = roots.select(*layer, F.col("node").alias(column), F.col("root").alias("next_node"))
+    return (
+        rows.join(steps.hint("merge"), [*layer, column], "left")
+        .withColumn(column, F.coalesce("next_node", column))
+        .select(*rows.columns)
+    )
 
-    def kernel(matrix: np.ndarray) -> list[np.ndarray]:
-        return [blur_rows(blur_rows(matrix).T).T]
 
-    return focal(grid, value, reach, kernel, ["smoothed"], GRID_INDEX, [layer])
+def _union_find(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that are not the least of their component, and that least node for each."""
+    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = parent != np.arange(len(nodes))
+    return nodes[moved], nodes[parent[moved]]

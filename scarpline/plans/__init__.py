@@ -1 +1,5 @@
-"""Read-only queries. Each takes a session and the folder of input tables."""
+"""Batch jobs and queries, one module per subject.
+
+Each takes a session and ``data_dir``, the folder of input tables, and returns a DataFrame. Those
+that store tables also take ``out_dir``; without one they use a new folder in the scratch space.
+"""

@@ -1,23 +1,290 @@
-"""Queries on the event catalog."""
+"""The event catalog: loading it, cleaning it, extending it and reporting on it.
 
-from pyspark.sql import DataFrame, SparkSession
+The catalog lists reports of slides from all over the world. Dates are free text, reports repeat,
+and corrections reuse an event's id. Every delivered row counts unless a job says otherwise.
+"""
 
-from scarpline.operators import catalog
-from scarpline.sources.tables import read_table
+import logging
+from datetime import date
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study region's usable events: those with a readable date and both coordinates."""
-    return catalog.clean_events(read_table(spark, data_dir, "slide_reports"))
+from scarpline import study
+from scarpline.functions.dates import parse_event_time
+from scarpline.sources.folders import finished_folders, new_folder, scratch_folder
+from scarpline.sources.schemas import SCHEMAS
 
+log = logging.getLogger(__name__)
 
-def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every division, how many reports are usable and why the others are not."""
-    return catalog.quality_by_division(read_table(spark, data_dir, "slide_reports"))
+REQUIRED_COLUMNS = ("event_date", "latitude", "longitude", "country_name", "admin_division_name")
+
+# RFC 4180: quotes are doubled, no other character escapes, and spaces belong to the value.
+CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+CSV_EXPORT = {**CSV_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+# Loading
+
+
+def read_catalog_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read a CSV file, or a folder of files with the same header, as the typed catalog.
+
+    Columns are matched by name: unknown ones are left out, and absent optional ones are null,
+    as are empty values and numbers that cannot be read. ``event_date`` stays text. Quoted
+    values may span lines, so Spark cannot split a file: a large catalog should come in many.
+    """
+    reader = spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT)
+    try:
+        header = reader.csv(csv_path).columns
+    except AnalysisException as error:
+        raise FileNotFoundError(f"The catalog is missing: no CSV files at {csv_path}.") from error
+    if missing := [name for name in REQUIRED_COLUMNS if name not in header]:
+        raise ValueError(f"{csv_path} lacks the required columns {', '.join(missing)}.")
+
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["slide_reports"])}
+    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in header}
+    return reader.schema(in_file).csv(csv_path).withColumns(absent).select(*types)
+
+
+def catalog_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the catalog from CSV files and store it as the typed table ``slide_reports``.
+
+    ``out_dir`` is meant to be a data folder that has no catalog yet; one that has is refused.
+    """
+    table = f"{out_dir or scratch_folder(spark)}/slide_reports.parquet"
+    read_catalog_csv(spark, csv_path).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+# Cleaning
+
+
+def in_study_region(spark: SparkSession) -> Column:
+    """Whether a report is from the region that the session studies. Names must match exactly."""
+    country = spark.conf.get(study.COUNTRY_SETTING, study.COUNTRY)
+    division = spark.conf.get(study.DIVISION_SETTING, study.DIVISION)
+    return (F.col("country_name") == country) & (F.col("admin_division_name") == division)
+
+
+def clean_events(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The study region's usable events: those with a readable date and both coordinates.
+
+    The catalog is read from the CSV files at ``csv_path`` if given, else from the data folder.
+    """
+    if csv_path:
+        reports = read_catalog_csv(spark, csv_path)
+    else:
+        reports = spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+    return (
+        reports.where(in_study_region(spark))
+        .select(
+            "event_id",
+            parse_event_time("event_date").alias("event_time"),
+            "latitude",
+            "longitude",
+            "landslide_trigger",
+            "landslide_size",
+        )
+        .dropna(subset=["event_time", "latitude", "longitude"])
+    )
+
+
+def shifted_day(period: tuple[date, date] = study.DEMO_PERIOD) -> Column:
+    """A random day of the period, its end excluded, that stands in for a report's own.
+
+    Versions of one event share their day. Hand-entered events, which have no id, are told apart
+    by date and place.
+    """
+    start, end = period
+    event = F.coalesce("event_id", F.xxhash64("event_date", "latitude", "longitude"))
+    draw = F.xxhash64(F.lit(f"{study.SEED}:shifted day"), event)
+    return F.date_add(F.lit(start), F.pmod(draw, F.lit((end - start).days)).cast("int"))
 
 
 def shift_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's reports moved to random days that have rainfall, for demonstrations only."""
-    reports = catalog.in_region(read_table(spark, data_dir, "slide_reports"))
-    shifted = catalog.with_shifted_day(reports)
-    return shifted.select("event_id", "event_date", "latitude", "longitude", "shifted_day")
+    return (
+        spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+        .where(in_study_region(spark))
+        .select("event_id", "event_date", "latitude", "longitude")
+        .withColumn("shifted_day", shifted_day())
+    )
+
+
+# Extending. The stored catalog is all finished writes of ``out_dir/catalog`` together: first a
+# copy of the input table, then one write per addition, which counts whole or not at all.
+
+
+def append_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the hand-entered events to the stored catalog as they are, and return the catalog.
+
+    Every run appends them again; ``merge_new_reports`` is the job that can be repeated.
+    """
+    catalog = f"{out_dir or scratch_folder(spark)}/catalog"
+    reports = spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+    entries = spark.read.parquet(f"{data_dir}/added_reports.parquet")
+    if not finished_folders(spark, catalog):
+        reports.write.parquet(new_folder(spark, catalog))
+
+    before = spark.read.parquet(*finished_folders(spark, catalog)).count()
+    entries.to(reports.schema).write.parquet(new_folder(spark, catalog))
+    longer = spark.read.parquet(*finished_folders(spark, catalog))
+    log.info("The catalog grew from %d to %d rows.", before, longer.count())
+    return longer
+
+
+def merge_new_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add to the stored catalog the hand-entered events that it does not hold yet.
+
+    Returns every distinct entry with its number of ``copies`` and a ``status``. An entry without a
+    readable date or a place is ``rejected`` and goes to ``rejected_entries``. It is ``known`` if a
+    delivered report has the same day, place and title, and otherwise ``inserted``. A second run
+    gives the same statuses and adds nothing.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    reports = spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+    entries = spark.read.parquet(f"{data_dir}/added_reports.parquet")
+
+    # Structs compare null fields as equal, which is what untitled events need.
+    day = parse_event_time("event_date").cast("date").alias("day")
+    identity = F.struct(day, "latitude", "longitude", "event_title").alias("identity")
+    delivered = reports.select(identity).distinct().withColumn("is_known", F.lit(True))
+    status = (
+        F.when(F.isnull("identity.day") | F.isnull("latitude") | F.isnull("longitude"), "rejected")
+        .when(F.col("is_known"), "known")
+        .otherwise("inserted")
+    )
+    outcomes_folder = new_folder(spark, f"{out_dir}/entry_outcomes")
+    (
+        entries.groupBy(*entries.columns)
+        .agg(F.count("*").alias("copies"))
+        .select("*", identity)
+        .join(delivered.hint("merge"), "identity", "left")
+        .select(*entries.columns, "copies", status.alias("status"))
+        .write.parquet(outcomes_folder)
+    )
+    outcomes = spark.read.parquet(outcomes_folder)
+    rejected = outcomes.where(F.col("status") == "rejected")
+    rejected.write.parquet(new_folder(spark, f"{out_dir}/rejected_entries"))
+
+    catalog = f"{out_dir}/catalog"
+    inserted = outcomes.where(F.col("status") == "inserted")
+    if stored := finished_folders(spark, catalog):
+        entered = spark.read.parquet(*stored).where(F.isnull("event_id")).select(identity).distinct()
+        inserted = inserted.select("*", identity).join(entered.hint("merge"), "identity", "anti")
+    else:
+        reports.write.parquet(new_folder(spark, catalog))
+    inserted.to(reports.schema).write.parquet(new_folder(spark, catalog))
+    log.info("Hand-entered events: %s.", dict(outcomes.groupBy("status").count().collect()))
+    return outcomes
+
+
+# Reporting
+
+
+def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every division, how many reports are usable and why the others are not."""
+    is_dated = F.isnotnull("event_time")
+    is_located = F.isnotnull("latitude") & F.isnotnull("longitude")
+    return (
+        spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+        .withColumn("event_time", parse_event_time("event_date"))
+        .groupBy("country_name", "admin_division_name")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_distinct("event_id").alias("distinct_events"),
+            F.count_if(F.isnull("event_date")).alias("null_dates"),
+            F.count_if(~is_dated & F.isnotnull("event_date")).alias("unreadable_dates"),
+            F.count_if(~is_located).alias("null_coordinates"),
+            F.count_if(is_dated & is_located).alias("usable"),
+        )
+    )
+
+
+def check_recent_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: tuple[int, int] = study.RECENT_YEARS,
+) -> DataFrame:
+    """Check that the catalog has events in the years with recent rainfall, and store them."""
+    folder = new_folder(spark, f"{out_dir or scratch_folder(spark)}/recent_events")
+    (
+        spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+        .withColumn("event_time", parse_event_time("event_date"))
+        .where(F.year("event_time").between(*years))
+        .select("event_id", "event_time", "latitude", "longitude")
+        .write.parquet(folder)
+    )
+    recent = spark.read.parquet(folder)
+    count = recent.count()
+    if count:
+        examples = "\n".join(map(str, recent.orderBy(*recent.columns).take(5)))
+        log.info("Found %d events from %d to %d, such as:\n%s", count, *years, examples)
+    else:
+        log.error("There is no event from %d to %d; check how dates are written.", *years)
+    return recent.withColumn("recent_events", F.lit(count).cast("bigint"))
+
+
+def seasonality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict_dates: bool = False
+) -> DataFrame:
+    """When the region's slides happen and what sets them off: events by month and top triggers.
+
+    Also stores ``region_events`` with year and month, and ``event_scatter`` for plotting them.
+    Reports with an unreadable date go to ``undated_reports``, or fail the job if ``strict_dates``.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    reports = (
+        spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+        .where(in_study_region(spark))
+        .withColumn("event_time", parse_event_time("event_date", strict_dates))
+    )
+    undated = reports.where(F.isnull("event_time")).drop("event_time")
+    undated.write.parquet(new_folder(spark, f"{out_dir}/undated_reports"))
+
+    events_folder = new_folder(spark, f"{out_dir}/region_events")
+    (
+        reports.dropna(subset="event_time")
+        .withColumns({"year": F.year("event_time"), "month": F.month("event_time")})
+        .write.parquet(events_folder)
+    )
+    events = spark.read.parquet(events_folder)
+    scatter = events.select("longitude", "latitude", "landslide_trigger", "landslide_size")
+    scatter.write.parquet(new_folder(spark, f"{out_dir}/event_scatter"))
+
+    months = (
+        events.groupBy(F.col("month").alias("position"), F.monthname("event_time").alias("item"))
+        .agg(F.count("*").alias("events"))
+        .select(F.lit("month").alias("section"), "position", "item", "events")
+    )
+    # Negated counts sort the most frequent trigger first, and ties by the smaller text.
+    triggers = (
+        events.dropna(subset="landslide_trigger")
+        .groupBy(F.col("landslide_trigger").alias("item"))
+        .agg((-F.count("*")).alias("negated"))
+        .orderBy("negated", "item")
+        .limit(5)
+        .agg(F.sort_array(F.collect_list(F.struct("negated", "item"))).alias("leaders"))
+        .select(F.posexplode("leaders").alias("index", "leader"))
+        .select(
+            F.lit("trigger").alias("section"),
+            (F.col("index") + 1).alias("position"),
+            "leader.item",
+            (-F.col("leader.negated")).alias("events"),
+        )
+    )
+    report_folder = new_folder(spark, f"{out_dir}/seasonality")
+    months.unionByName(triggers).write.parquet(report_folder)
+    return spark.read.parquet(report_folder)

@@ -1,116 +1,663 @@
-"""Queries that train the forest on the field plots and put it to work.
+"""Stage three, first half: fitting, validating and explaining the class-weighted random forest.
 
-Each trains afresh. To train once and score often, see ``jobs.training`` and ``Forest.load``.
+Spark ML grows the trees. A fitted forest is then kept as a table of its nodes, from which scores,
+importances and explanations are read. As flat arrays, the trees take a fraction of the memory of a
+Spark ML model and are broadcast once, where the model is deserialised anew for every task.
+
+The queries here each train afresh on the field plots. To train once and score often, run
+``train_and_evaluate`` and read its ``forest`` table back into a ``Forest``.
 """
 
 import logging
+import math
+import statistics
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, inheritable_thread_target
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import MAP_CELL
-from scarpline.model import shapley, validation
-from scarpline.model.forest import Forest
-from scarpline.model.training import ForestSettings, fit_forest
-from scarpline.operators import catalog, features, metrics
-from scarpline.plans.catalog import clean_events
-from scarpline.plans.rainfall import rain_grid
-from scarpline.plans.terrain import terrain_grid
-from scarpline.plans.training import explanation_sample, point_features, training_matrix
-from scarpline.session import checkpoint
+from scarpline.plans.evaluation import confusion_rows, outcome_counts, report_rows, roc_auc
+from scarpline.plans.features import is_complete, point_features
+from scarpline.plans.training_data import (
+    balanced_weights,
+    model_input,
+    rows_to_explain,
+    training_matrix,
+    with_folds,
+)
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    finished_folders,
+    new_folder,
+    scratch_folder,
+)
 
 log = logging.getLogger(__name__)
 
+# Trees that were fitted together form a grove. Nodes count from 0 at the root. A row goes
+# ``left`` if its ``feature`` is at most the ``threshold``; a leaf points to itself. ``cover`` is
+# the training weight in a node, ``share`` the part of it with label 1, and ``gain`` the decrease
+# in Gini impurity by its split.
+NODE_SCHEMA = """
+    grove int, tree int, node int, feature smallint, threshold double, left int, right int,
+    cover double, share double, gain double"""
 
-def plot_forest(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+Tree = dict[str, np.ndarray]
+TREE_FIELDS = ("feature", "threshold", "left", "right", "cover", "share")
+
+# Weights are multiples of this step, so that their sums are exact in any order. Otherwise ties
+# between splits would be broken by which task finishes first, and no run would repeat another.
+WEIGHT_STEP = 2.0**-12
+# The parts of a Shapley value are multiples of this step, for the same reason.
+CONTRIBUTION_STEP = 2.0**-48
+
+# Spark ML seeds each partition with the seed plus its number, so groves keep far apart.
+SEED_GAP = 1_000_003
+
+# With ten shared samples, one row in a hundred is in every sample and gets no out-of-bag score.
+OUT_OF_BAG_SAMPLES = 10
+
+# Rows are explained in blocks large enough to pay for solving every leaf, and small enough for
+# their sums to stay in cache. A leaf's answers have one line per set of features.
+EXPLAINED_BLOCK_ROWS = 16_384
+MOST_EXPLAINED_FEATURES = 16
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How the trees are grown. ``trees`` and ``max_depth`` bound the size of the model."""
+
+    trees: int = 300
+    min_leaf_rows: int = 5
+    max_depth: int = 15
+    max_bins: int = 32
+    groves: int = 6
+    seed: int = study.SEED
+
+
+class Forest:
+    """A table of ``nodes``. The metadata of its ``feature`` column names the features in order."""
+
+    def __init__(self, nodes: DataFrame):
+        self.nodes = nodes
+        self.features: list[str] = nodes.schema["feature"].metadata["names"]
+
+    @cached_property
+    def groves(self) -> dict[int, Broadcast]:
+        """The trees of each grove, broadcast on their own so that a task fetches what it needs.
+
+        Their size is bounded by the settings, whatever the size of the training data.
+        """
+        place = ["grove", "tree", "node"]
+        table = self.nodes.select(*place, *TREE_FIELDS).toArrow()
+        table = table.sort_by([(name, "ascending") for name in place])
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        roots = np.flatnonzero(columns["node"] == 0)
+        groves: dict[int, list[Tree]] = {}
+        for start, stop in zip(roots, [*roots[1:], len(table)]):
+            tree = {name: columns[name][start:stop] for name in TREE_FIELDS}
+            groves.setdefault(int(columns["grove"][start]), []).append(tree)
+        context = self.nodes.sparkSession.sparkContext
+        return {grove: context.broadcast(trees) for grove, trees in groves.items()}
+
+    @property
+    def size(self) -> int:
+        """The number of trees."""
+        return sum(len(trees.value) for trees in self.groves.values())
+
+
+# Fitting
+
+
+def bootstrap_copies(key: str, grove: int, seed: int) -> Column:
+    """How often a row occurs in the sample that a whole grove shares; 0 for about 37% of rows."""
+    # The count is Poisson with mean 1, read off the cumulative probabilities by a uniform draw.
+    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(13))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:grove {grove}"), key), 11) / 2.0**53
+    return F.size(F.filter(F.lit(list(steps)), lambda step: step <= draw))
+
+
+def fit_forest(
+    matrix: DataFrame,
+    key: str,
+    settings: ForestSettings = ForestSettings(),
+    shared_draws: bool = False,
 ) -> Forest:
-    """The forest fitted on all complete field plots."""
-    return fit_forest(training_matrix(spark, data_dir), "plot_id", settings)
+    """Fit a forest that predicts ``label`` from every other column except the unique ``key``.
+
+    Rows are weighted so that both labels count alike, and each split chooses among the square
+    root of the number of features. Every tree draws its own bootstrap sample, unless
+    ``shared_draws`` gives each grove one that is known by ``bootstrap_copies``. The forest depends
+    on the rows alone, not on their order or partitioning. Without rows it has no trees.
+
+    A single fit alternates between the cluster and serial bookkeeping for every level of the
+    trees. Several groves are therefore fitted at once, each on all the rows, so that one grove's
+    bookkeeping overlaps the tasks of the others.
+    """
+    spark = matrix.sparkSession
+    ensure_checkpoint_dir(spark)
+    features = [name for name in matrix.columns if name not in (key, "label")]
+    labels = balanced_weights(matrix).collect()
+    weights = {row.label: round(row.weight / WEIGHT_STEP) * WEIGHT_STEP for row in labels}
+
+    # Every partition ships statistics for every open node, so partitions should be few and large.
+    # Rows are laid out by their key, so that the bootstrap draws repeat.
+    row_count = sum(row.plots for row in labels)
+    partitions = max(1, math.isqrt(row_count // 10_000), row_count // 1_000_000)
+    two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    weight = F.when(F.col("label") == 1, weights.get(1, 0.0)).otherwise(weights.get(0, 0.0))
+    examples = (
+        VectorAssembler(inputCols=features, outputCol="features")
+        .transform(matrix.repartition(partitions, key).sortWithinPartitions(key))
+        .select(
+            key,
+            "features",
+            F.col("label").cast("double").alias("label", metadata=two_labels),
+            weight.alias("weight"),
+        )
+        .checkpoint()
+    )
+
+    def fit_grove(grove: int) -> DataFrame | None:
+        rows = examples
+        if shared_draws:
+            drawn_weight = F.col("weight") * bootstrap_copies(key, grove, settings.seed)
+            rows = examples.withColumn("weight", drawn_weight).where(F.col("weight") > 0)
+        if rows.isEmpty():
+            return None
+        learner = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=len(range(grove, settings.trees, settings.groves)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy=str(math.isqrt(len(features))),
+            bootstrap=not shared_draws,
+            seed=settings.seed + grove * SEED_GAP,
+            cacheNodeIds=True,
+        )
+        return node_table(spark, learner.fit(rows), grove)
+
+    with ThreadPoolExecutor(settings.groves) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(spark)(fit_grove), grove)
+            for grove in range(min(settings.groves, settings.trees))
+        ]
+        groves = [fit.result() for fit in fits if fit.result() is not None]
+    if not groves:
+        log.warning("There are no rows to train on; the forest will score nothing.")
+        groves = [spark.createDataFrame([], NODE_SCHEMA)]
+    nodes = reduce(DataFrame.unionByName, groves)
+    return Forest(nodes.withMetadata("feature", {"names": features}))
+
+
+def node_table(spark: SparkSession, model: RandomForestClassificationModel, grove: int) -> DataFrame:
+    """The nodes of a Spark ML forest, read from the Parquet files in which it is saved."""
+    path = scratch_folder(spark, "grove")
+    model.save(path)
+    safe_weight, slide_weight = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    is_leaf = F.col("leftChild") < 0
+    # On a handful of rows, a tree's bootstrap sample may be empty; such a tree has no vote.
+    return (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .where(safe_weight + slide_weight > 0)
+        .select(
+            F.lit(grove).alias("grove"),
+            F.col("treeID").alias("tree"),
+            F.col("id").alias("node"),
+            F.greatest("split.featureIndex", F.lit(0)).cast("smallint").alias("feature"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+            F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
+            F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
+            (safe_weight + slide_weight).alias("cover"),
+            (slide_weight / (safe_weight + slide_weight)).alias("share"),
+            F.greatest("gain", F.lit(0.0)).alias("gain"),
+        )
+    )
+
+
+# Scoring
+
+
+def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """The share of label 1 in the leaf of each row; all rows descend together, level by level."""
+    children = np.column_stack([tree["left"], tree["right"]]).ravel().astype(np.intp)
+    feature, threshold = tree["feature"].astype(np.intp), tree["threshold"]
+    flat, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
+    nodes = np.zeros(len(values), np.intp)
+    while True:
+        goes_right = flat.take(row_starts + feature.take(nodes)) > threshold.take(nodes)
+        reached = children.take(nodes + nodes + goes_right)
+        if np.array_equal(reached, nodes):
+            return tree["share"].take(nodes)
+        nodes = reached
+
+
+def with_votes(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``votes``: for each grove, the sum of its trees' probabilities of label 1.
+
+    Features are matched by name, and a row that lacks one gets null. Walking hundreds of trees
+    costs far more than shuffling a row, so the rows are first spread evenly over the cluster.
+    """
+    groves, width = list(forest.groves.values()), len(forest.features)
+
+    @F.arrow_udf("array<double>")
+    def count_votes(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        sums = np.zeros((len(values), len(groves)))
+        for index, grove in enumerate(groves):
+            sums[:, index] = sum(_leaf_shares(tree, values) for tree in grove.value)
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(groves), sums.ravel())
+
+    votes = count_votes(F.array(*forest.features).cast("array<double>"))
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("votes", F.when(is_complete(forest.features), votes))
+
+
+def with_scores(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Add the ``probability`` of a slide, the mean over all trees, and the ``prediction``."""
+    total = F.aggregate("votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
+    return (
+        with_votes(rows, forest)
+        .withColumn("probability", F.try_divide(total, F.lit(forest.size)))
+        .withColumn("prediction", (F.col("probability") > study.DECISION_THRESHOLD).cast("int"))
+        .drop("votes")
+    )
 
 
 def forest_fit_predict(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Fit the forest on the field plots, store it as ``forest``, and score its training rows."""
+    matrix = training_matrix(spark, data_dir)
+    folder = new_folder(spark, f"{out_dir or scratch_folder(spark)}/forest")
+    fit_forest(matrix, "plot_id", settings).nodes.write.parquet(folder)
+    forest = Forest(spark.read.parquet(folder))
+    return with_scores(matrix, forest).select("plot_id", "label", "probability", "prediction")
+
+
+def score_survey_points(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """The forest's probability and prediction for its own training rows."""
-    scored = plot_forest(spark, data_dir, settings).predict(training_matrix(spark, data_dir))
-    return scored.select("plot_id", "label", "probability", "prediction")
+    """The forest's verdict on the inspected points: a test on places it has never seen."""
+    forest = fit_forest(training_matrix(spark, data_dir), "plot_id", settings)
+    points = model_input(point_features(spark, data_dir), "point_id")
+    scored = (
+        with_scores(points, forest)
+        .select("point_id", "label", "rain_slope_danger", "probability", "prediction")
+        .checkpoint()
+    )
+    log.info(
+        "On the inspected points: area under the ROC curve %s, outcomes %s.",
+        roc_auc(scored, "probability").first().auc,
+        outcome_counts(scored, "probability").first().asDict(),
+    )
+    return scored
+
+
+# Scores from trees that have not seen the row
+
+
+def cross_validate(
+    matrix: DataFrame, key: str, settings: ForestSettings
+) -> tuple[DataFrame, dict[tuple[str, str], float | None]]:
+    """Score each stratified fold with a forest fitted, and weighted, on the other folds only.
+
+    Returns the rows' ``key``, ``label``, ``fold``, ``probability`` and ``fold_auc``, and the areas
+    with their mean and deviation by metric and subject. A fold that lacks a label has no area.
+    """
+    dealt = with_folds(matrix, key, settings.seed)
+    folds = range(1, study.FOLDS + 1)
+    # The folds run side by side, so they share out the fits that may run at once.
+    per_fold = replace(settings, groves=math.ceil(settings.groves / study.FOLDS))
+
+    def score_fold(fold: int) -> DataFrame:
+        is_held_out = F.col("fold") == fold
+        forest = fit_forest(dealt.where(~is_held_out).drop("fold"), key, per_fold)
+        scored = with_scores(dealt.where(is_held_out), forest)
+        return scored.select(key, "label", "fold", "probability")
+
+    with ThreadPoolExecutor(study.FOLDS) as pool:
+        in_session = inheritable_thread_target(matrix.sparkSession)
+        runs = [pool.submit(in_session(score_fold), fold) for fold in folds]
+        scores = reduce(DataFrame.unionByName, [run.result() for run in runs]).checkpoint()
+
+    measured = dict(roc_auc(scores, "probability", ["fold"]).select("fold", "auc").collect())
+    areas = [measured.get(fold) for fold in folds]
+    known = [area for area in areas if area is not None]
+    mean, deviation = (statistics.fmean(known), statistics.pstdev(known)) if known else (None, None)
+    log.info("Area under the ROC curve: mean %s, deviation %s.", mean, deviation)
+
+    figures = {("fold_auc", str(fold)): area for fold, area in zip(folds, areas)}
+    figures |= {("auc_mean", "all"): mean, ("auc_std", "all"): deviation}
+    fold_auc = F.element_at(F.lit(areas).cast("array<double>"), F.col("fold"))
+    return scores.withColumn("fold_auc", fold_auc), figures
 
 
 def forest_cross_validation(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Every plot's probability from a forest that has not seen its fold, and that fold's area."""
-    return validation.cross_validate(training_matrix(spark, data_dir), "plot_id", settings).scores
+    scores, _ = cross_validate(training_matrix(spark, data_dir), "plot_id", settings)
+    return scores
+
+
+def out_of_bag(
+    matrix: DataFrame, key: str, settings: ForestSettings
+) -> tuple[DataFrame, float | None]:
+    """Score each row with the trees whose bootstrap sample left it out.
+
+    Spark ML does not tell which rows a tree drew, so here the trees share a few samples that
+    follow from the rows' keys. Returns the rows' ``key``, ``label``, ``oob_trees`` and
+    ``oob_probability``, and the share of the scored rows whose label that predicts.
+    """
+    forest = fit_forest(matrix, key, replace(settings, groves=OUT_OF_BAG_SAMPLES), shared_draws=True)
+    trees, votes = F.lit(0), F.lit(0.0)
+    for index, (grove, grove_trees) in enumerate(forest.groves.items()):
+        is_unseen = bootstrap_copies(key, grove, settings.seed) == 0
+        trees += F.when(is_unseen, len(grove_trees.value)).otherwise(0)
+        votes += F.when(is_unseen, F.col("votes")[index]).otherwise(0.0)
+    probability = F.try_divide(votes, trees)
+    scores = (
+        with_votes(matrix, forest)
+        .select(key, "label", trees.alias("oob_trees"), probability.alias("oob_probability"))
+        .checkpoint()
+    )
+
+    prediction = (F.col("oob_probability") > study.DECISION_THRESHOLD).cast("int")
+    accuracy = scores.agg(F.avg((prediction == F.col("label")).cast("int"))).first()[0]
+    log.info("Out-of-bag accuracy: %s.", accuracy)
+    return scores, accuracy
 
 
 def forest_out_of_bag(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Every plot's probability from the trees that left it out, and the resulting accuracy."""
-    result = validation.out_of_bag(training_matrix(spark, data_dir), "plot_id", settings)
-    return result.scores.withColumn("oob_accuracy", F.lit(result.accuracy).cast("double"))
+    scores, accuracy = out_of_bag(training_matrix(spark, data_dir), "plot_id", settings)
+    return scores.withColumn("oob_accuracy", F.lit(accuracy).cast("double"))
+
+
+# Which features matter
+
+
+def rank_importances(forest: Forest) -> DataFrame:
+    """Each feature's share of a tree's decrease in impurity, averaged over the trees.
+
+    Gives ``feature``, ``importance``, ``position`` and ``top_three``, largest first. The
+    importances add up to 1, or are all 0 if no tree splits.
+    """
+    share_of_tree = F.col("gain") / F.sum("gain").over(Window.partitionBy("grove", "tree"))
+    shares = dict(
+        forest.nodes.where(F.col("gain") > 0)
+        .groupBy("grove", "tree", "feature")
+        .agg(F.sum(F.col("gain") * F.col("cover")).alias("gain"))
+        .select("feature", share_of_tree.alias("share"))
+        .groupBy("feature")
+        .agg(F.round(F.sum("share"), 10))
+        .collect()
+    )
+    total = math.fsum(shares.values()) or 1.0
+    found = {name: shares.get(index, 0.0) / total for index, name in enumerate(forest.features)}
+    ranked = sorted(found, key=lambda name: (-found[name], name))
+    return forest.nodes.sparkSession.createDataFrame(
+        [(name, found[name], place, place <= 3) for place, name in enumerate(ranked, start=1)],
+        "feature string, importance double, position int, top_three boolean",
+    )
 
 
 def forest_importances(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The features ranked by how much the forest gains from splitting on them."""
-    return plot_forest(spark, data_dir, settings).importances()
+    return rank_importances(fit_forest(training_matrix(spark, data_dir), "plot_id", settings))
 
 
-def shap_values(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
-) -> DataFrame:
-    """The probability of each sampled plot, split into one contribution per feature."""
-    sample = checkpoint(explanation_sample(spark, data_dir))
-    return shapley.explain(plot_forest(spark, data_dir, settings), sample, "plot_id")
+def _leaves(tree: Tree, values: np.ndarray) -> Iterator[tuple[float, int, np.ndarray, np.ndarray]]:
+    """Per leaf: its share, the features on its path, ``passing``, and those each row misses.
+
+    Sets of features are bit masks.
+    """
+    width, count = values.shape
+    pending = [(0, 0, np.ones(width), np.zeros(count, np.uint16))]
+    while pending:
+        node, used, passing, missed = pending.pop()
+        left, right = tree["left"][node], tree["right"][node]
+        if left == node:
+            yield tree["share"][node], used, passing, missed
+            continue
+        feature = int(tree["feature"][node])
+        goes_right = values[feature] > tree["threshold"][node]
+        for child, misses in ((left, goes_right), (right, ~goes_right)):
+            narrowed = passing.copy()
+            narrowed[feature] *= tree["cover"][child] / tree["cover"][node]
+            also_missed = missed | misses * np.uint16(1 << feature)
+            pending.append((child, used | 1 << feature, narrowed, also_missed))
+
+
+def _shapley_sums(trees: list[Tree], values: np.ndarray) -> np.ndarray:
+    """Rows by features: the exact Shapley values summed over trees, for ``values`` by feature.
+
+    A set of known features is worth the forest's expected output when splits on the other
+    features are followed both ways, in proportion to the training weight on each side (Lundberg
+    et al. 2020). That worth is a sum over leaves, and each leaf's term is a product over features:
+
+        share of the leaf * product of (met[j] if j is known else passing[j])
+
+    where met[j] is 1 if the row meets all conditions on feature j along the way to the leaf, and
+    passing[j] is the part of the training weight that does. Feature i of such a product gets
+
+        (met[i] - passing[i]) * integral over t in [0, 1] of
+            product over j != i of ((1 - t) * passing[j] + t * met[j])
+
+    which is a polynomial, so Gauss-Legendre quadrature gives it exactly. A row enters only through
+    the set of features that it misses. Each leaf is therefore solved once per such set, and the
+    rows look their answer up.
+    """
+    width, count = values.shape
+    points, weights = np.polynomial.legendre.leggauss((width + 1) // 2)
+    t, weights = (points + 1) / 2, weights / 2
+    all_sets = np.arange(2**width)
+    subsets = {}
+
+    answers = np.zeros((len(all_sets), width))
+    total, looked_up = np.zeros((count, width)), np.empty((count, width))
+    for tree in trees:
+        for share, used, passing, missed in _leaves(tree, values):
+            if not share:
+                continue
+            if used not in subsets:
+                sets = all_sets[all_sets & ~used == 0]
+                subsets[used] = sets, (sets[:, None] >> np.arange(width) & 1).astype(float)
+            sets, members = subsets[used]
+
+            if_missed = np.outer(passing, 1 - t)
+            if_met = if_missed + t
+            products = np.exp(members @ np.log(if_missed / if_met))
+            products *= share * weights * if_met.prod(axis=0)
+            gains = products @ ((1 - passing) / if_met.T)
+            losses = products @ (1 / (t - 1))
+            answers[sets] = np.where(members, losses[:, None], gains)
+            total += answers.take(missed, axis=0, out=looked_up, mode="clip")
+    return total
 
 
-def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every map cell under every rainfall scenario, ready for scoring."""
-    cells = features.under_scenarios(terrain_grid(spark, data_dir))
-    return cells.select("scenario", *MAP_CELL, *study.MODEL_FEATURES)
+def explain(rows: DataFrame, key: str, forest: Forest) -> DataFrame:
+    """One row per complete input row and ``feature``, with its Shapley ``contribution``.
 
+    ``base_value`` and a row's contributions add up to its ``probability``. The work is cut by
+    blocks of rows and by groves, and the groves' parts are then summed per ``key``. ``rows`` is
+    read twice, so it should be a plain scan or a checkpoint.
+    """
+    features, groves, tree_count = forest.features, forest.groves, forest.size
+    if len(features) > MOST_EXPLAINED_FEATURES:
+        raise ValueError(f"At most {MOST_EXPLAINED_FEATURES} features can be explained.")
+    parts = [f"part_{index}" for index in range(len(features))]
 
-def scenario_probabilities(
+    def explain_block(block: pa.Table) -> pa.Table:
+        values = np.stack([block[name].to_numpy() for name in features])
+        sums = _shapley_sums(groves[block["grove"][0].as_py()].value, values)
+        shares = np.rint(sums / tree_count / CONTRIBUTION_STEP) * CONTRIBUTION_STEP
+        kept = {name: block[name] for name in (key, *features)}
+        return pa.table({**kept, **dict(zip(parts, shares.T))})
+
+    # Pieces are few and costly, so they are dealt to the tasks in turn and not by their hash.
+    inputs = rows.select(key, *features).dropna()
+    blocks = max(1, math.ceil(inputs.count() / EXPLAINED_BLOCK_ROWS))
+    tasks = max(1, min(blocks * len(groves), 4 * rows.sparkSession.sparkContext.defaultParallelism))
+    summed = (
+        inputs.withColumn("grove", F.explode(F.lit(list(groves)).cast("array<int>")))
+        .withColumn("piece", F.col("grove") * blocks + F.pmod(F.xxhash64(key), F.lit(blocks)))
+        .withColumn("task", (F.col("piece") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "piece")
+        .applyInArrow(explain_block, inputs.withColumns(dict.fromkeys(parts, F.lit(0.0))).schema)
+        .groupBy(key)
+        .agg(
+            *(F.first(name).alias(name) for name in features),
+            *(F.sum(part).alias(part) for part in parts),
+        )
+    )
+
+    root_shares = [tree["share"][0] for grove in groves.values() for tree in grove.value]
+    base_value = F.lit(statistics.fmean(root_shares) if root_shares else None).cast("double")
+    entries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("feature_value"),
+            F.col(part).alias("contribution"),
+        )
+        for name, part in zip(features, parts)
+    ]
+    return with_scores(summed, forest).select(
+        key, F.inline(F.array(*entries)), base_value.alias("base_value"), "probability"
+    )
+
+
+def shap_values(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """The forest's probability for every map cell and scenario, before smoothing and masks."""
-    forest = plot_forest(spark, data_dir, settings)
-    scored = forest.score(scenario_features(spark, data_dir), "raw_probability")
-    return scored.select("scenario", *MAP_CELL, "raw_probability")
+    """The probability of each sampled plot, split into one contribution per feature."""
+    matrix = training_matrix(spark, data_dir)
+    forest = fit_forest(matrix, "plot_id", settings)
+    return explain(rows_to_explain(matrix, "plot_id").checkpoint(), "plot_id", forest)
 
 
-def score_survey_points(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+def shap_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """The forest's verdict on the inspected points: a test on places it has never seen."""
-    forest = plot_forest(spark, data_dir, settings)
-    complete = point_features(spark, data_dir).where(features.is_complete())
-    scored = checkpoint(
-        forest.predict(features.with_interaction(complete)).select(
-            "point_id", "label", "rain_slope_danger", "probability", "prediction"
+    """Rank the features by their mean absolute contribution over every field plot.
+
+    Ties go to the smaller name. Each plot's feature values and contributions are stored as
+    ``all_explanations``, the table behind a summary figure.
+    """
+    matrix = training_matrix(spark, data_dir)
+    forest = fit_forest(matrix, "plot_id", settings)
+    folder = new_folder(spark, f"{out_dir or scratch_folder(spark)}/all_explanations")
+    explain(matrix, "plot_id", forest).write.parquet(folder)
+
+    means = (
+        spark.read.parquet(folder)
+        .groupBy("feature")
+        .agg(
+            F.count("*"),
+            F.avg("contribution"),
+            F.avg(F.abs("contribution")),
+            F.first("base_value"),
+            F.avg("probability"),
         )
+        .collect()
+    ) or [(name, 0, 0.0, 0.0, None, None) for name in forest.features]
+    ranked = sorted(means, key=lambda row: (-row[3], row[0]))
+    return spark.createDataFrame(
+        [(*row[:4], position, *row[4:]) for position, row in enumerate(ranked, start=1)],
+        """feature string, plots bigint, mean_contribution double, mean_abs_contribution double,
+        position int, base_value double, mean_probability double""",
     )
-    log.info(
-        "On the inspected points: area under the ROC curve %s, outcomes %s.",
-        metrics.roc_auc(scored, "probability").first().auc,
-        metrics.outcome_counts(scored, "probability").first().asDict(),
-    )
-    return scored
 
 
-def storm_day_probabilities(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+# The whole stage
+
+
+def train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    staged: bool = False,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """The catalog's worst day replayed: every map cell scored with the rain that fell on it."""
-    worst = catalog.worst_day(clean_events(spark, data_dir))
-    storm_day = F.lit(worst and worst.isoformat()).cast("date")
-    cells = terrain_grid(spark, data_dir).withColumn("storm_day", storm_day)
-    rained_on = rain_grid(spark, data_dir).with_rain_features(
-        cells.dropna(subset="storm_day"), MAP_CELL, storm_day
+    """Validate the forest, fit it on all rows, and store it with its evaluation tables.
+
+    The rows are the field plots or, if ``staged``, the ``feature_table`` that stage two or the
+    stream of inspected points left in ``out_dir``. Returns ``model_metrics``, which is stored
+    last: a ``value`` per ``metric`` and ``subject``.
+
+    The areas and the out-of-bag accuracy are measured on unseen rows. Confusion counts, precision,
+    recall and F1 describe the fit to the training rows and flatter the model;
+    ``out_of_fold_report`` has them for unseen rows.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    if staged:
+        table = f"{out_dir}/feature_table"
+        folders = finished_folders(spark, table)[-1:] + finished_folders(spark, f"{table}/batch=*")
+        if not folders:
+            raise FileNotFoundError(f"No table is stored at {table}; run the job that writes it.")
+        key, matrix = "point_id", model_input(spark.read.parquet(*folders), "point_id")
+    else:
+        key, matrix = "plot_id", training_matrix(spark, data_dir)
+
+    held_out, figures = cross_validate(matrix, key, settings)
+    held_out_report = report_rows(outcome_counts(held_out, "probability"))
+    held_out_report.write.parquet(new_folder(spark, f"{out_dir}/out_of_fold_report"))
+    _, figures["oob_accuracy", "all"] = out_of_bag(matrix, key, settings)
+
+    forest = fit_forest(matrix, key, settings)
+    forest.nodes.write.parquet(new_folder(spark, f"{out_dir}/forest"))
+    log.info("Stored a forest of %d trees on %s.", forest.size, ", ".join(forest.features))
+
+    scores = with_scores(matrix, forest).select("label", "probability").checkpoint()
+    outcomes = outcome_counts(scores, "probability").checkpoint()
+    report = report_rows(outcomes)
+    confusion_rows(outcomes).write.parquet(new_folder(spark, f"{out_dir}/confusion_matrix"))
+    report.write.parquet(new_folder(spark, f"{out_dir}/classification_report"))
+    for outcome, count in outcomes.first().asDict().items():
+        figures["confusion", outcome] = float(count)
+    for line in report.where(F.col("item").isin(*study.LABEL_NAMES)).collect():
+        figures |= {(name, line.item): line[name] for name in ("precision", "recall", "f1")}
+
+    importances = rank_importances(forest)
+    in_order = importances.repartition(1).sortWithinPartitions("position")
+    in_order.write.parquet(new_folder(spark, f"{out_dir}/feature_importances"))
+    figures |= {("importance", row.feature): row.importance for row in importances.collect()}
+
+    explanations_folder = new_folder(spark, f"{out_dir}/explanations")
+    sample = rows_to_explain(matrix, key).checkpoint()
+    explain(sample, key, forest).write.parquet(explanations_folder)
+    explanations = spark.read.parquet(explanations_folder)
+    effects = dict(explanations.groupBy("feature").agg(F.avg(F.abs("contribution"))).collect())
+    figures |= {("mean_abs_shap", name): effects.get(name, 0.0) for name in forest.features}
+
+    metrics = spark.createDataFrame(
+        [(metric, subject, value) for (metric, subject), value in figures.items()],
+        "metric string, subject string, value double",
     )
-    scored = plot_forest(spark, data_dir, settings).score(features.with_interaction(rained_on))
-    return scored.select(*MAP_CELL, "storm_day", *study.RAIN_FEATURES, "probability")
+    metrics_folder = new_folder(spark, f"{out_dir}/model_metrics")
+    metrics.repartition(1).write.parquet(metrics_folder)
+    return spark.read.parquet(metrics_folder)

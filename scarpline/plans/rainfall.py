@@ -1,100 +1,447 @@
-"""Queries on the yearly rainfall cubes."""
+"""Gridded daily rainfall: choosing each year's file, the cleaned archive, and lookups at points.
+
+Rainfall comes as one cube of day, latitude and longitude per year. A reading is masked (null or
+NaN: nothing was measured), a fill value (negative or absurdly large: counted as a dry day) or a
+depth in millimetres. A year without a usable file counts as dry.
+"""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.operators import catalog, rain_archive, rain_files
-from scarpline.operators.features import POINT_COLUMNS
-from scarpline.operators.rain_lookup import RainGrid, coverage_by_label
+from scarpline.functions.dates import parse_epoch
+from scarpline.operators.ordering import SKETCH_ACCURACY
+from scarpline.operators.skew import skewed_lookup
 from scarpline.plans.catalog import clean_events
-from scarpline.sources.tables import read_optional_table, read_table
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    finished_folders,
+    matching_paths,
+    new_folder,
+    scratch_folder,
+)
+from scarpline.sources.schemas import CUBE_DIMENSIONS, CUBE_SUFFIX, RAIN_VARIABLES, SCHEMAS
+from scarpline.study import ANTECEDENT_DAYS, RAIN_FEATURES
 
 log = logging.getLogger(__name__)
 
+LARGEST_READING = 1e10
+AXES = ["cell_day", "cell_lat", "cell_lon"]
 
-def rain_grid(spark: SparkSession, data_dir: str) -> RainGrid:
-    """The usable cubes, ready for lookups. Without any, every lookup gives 0."""
-    years = rain_files.usable_years(read_optional_table(spark, data_dir, "rain_files"))
-    grid = RainGrid(read_optional_table(spark, data_dir, "rain_cells"), years)
-    if grid.is_empty:
-        log.warning("There is no usable rainfall file; both rainfall features will be 0.")
-    return grid
+
+def clean_rainfall(reading: Column) -> Column:
+    """The depth in millimetres: null where masked, 0 for a fill value."""
+    is_fill_value = ~reading.between(0.0, LARGEST_READING)
+    return F.when(F.isnan(reading), None).when(is_fill_value, 0.0).otherwise(reading)
+
+
+# The files
+
+
+def choose_year_files(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
+    """Each accepted ``year`` with its ``file_id``, ``epoch`` and ``status``.
+
+    A year's file is the first cube, by name and then id, that has the year anywhere in its name.
+    The status is ``ok`` or says why the year is unusable: ``no_file``, ``bad_variable``,
+    ``bad_dimensions`` or ``bad_units``.
+    """
+    every_year = F.explode(F.sequence(*map(F.lit, years))).alias("year")
+    dimensions = F.transform("dimension_names", F.upper)
+    has_lat, has_lon, has_time = (
+        F.arrays_overlap(dimensions, F.lit(list(spellings)))
+        for spellings in CUBE_DIMENSIONS.values()
+    )
+    status = (
+        F.when(~F.upper("variable_name").isin(*RAIN_VARIABLES).eqNullSafe(True), "bad_variable")
+        .when(~(has_lat & has_lon & has_time).eqNullSafe(True), "bad_dimensions")
+        .when(F.isnull("epoch"), "bad_units")
+        .otherwise("ok")
+    )
+    candidates = (
+        rain_files.where(F.col("file_name").endswith(CUBE_SUFFIX))
+        .select("*", parse_epoch("time_units").alias("epoch"), every_year)
+        .where(F.col("file_name").contains(F.col("year").cast("string")))
+        .withColumn("file", F.struct("file_name", "file_id", "epoch", status.alias("status")))
+    )
+    calendar = rain_files.sparkSession.range(1, numPartitions=1).select(every_year)
+    return (
+        candidates.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("year")
+        .agg(F.min("file").alias("file"))
+        .select("year", "file.file_id", "file.epoch", "file.status")
+        .fillna({"status": "no_file"})
+    )
 
 
 def rain_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and epoch of every accepted year, or the reason why the year is unusable."""
-    return rain_files.year_files(read_table(spark, data_dir, "rain_files"))
+    return choose_year_files(spark.read.parquet(f"{data_dir}/rain_files.parquet"))
 
 
-def rain_file_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year marked in each file's name, and how many of the region's events the file serves.
+def rain_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cube's axes, gaps and bad values: the place to look when rainfall comes out 0.
 
-    This is the choice that the one-pass jobs make, so it shows which files they need at all.
+    One scan tallies the readings under each of their three coordinates, so only the axes are
+    shuffled, however large a cube is.
     """
-    reports = catalog.in_region(read_table(spark, data_dir, "slide_reports"))
-    headers = read_table(spark, data_dir, "rain_files")
-    return rain_files.events_served(headers, catalog.with_event_time(reports))
+    rain_files = spark.read.parquet(f"{data_dir}/rain_files.parquet")
+    rain_cells = spark.read.parquet(f"{data_dir}/rain_cells.parquet")
+
+    reading = F.col("rain_mm")
+    is_masked = reading.isNull() | F.isnan(reading)
+    coordinates = F.array("lat", "lon", F.col("time_offset").cast("double"))
+    axes = (
+        rain_cells.select("file_id", "rain_mm", F.posexplode(coordinates).alias("axis", "value"))
+        .groupBy("file_id", "axis", "value")
+        .agg(
+            F.count("*").alias("cells"),
+            F.count_if(is_masked).alias("masked"),
+            F.count_if(~is_masked & ~reading.between(0.0, LARGEST_READING)).alias("fill_values"),
+        )
+    )
+    lat, lon, offset = (F.when(F.col("axis") == axis, F.col("value")) for axis in range(3))
+    tallies = ["cells", "masked", "fill_values"]
+    per_file = axes.groupBy("file_id").agg(
+        *(F.sum(F.when(F.col("axis") == 0, F.col(name))).alias(name) for name in tallies),
+        F.count(lat).alias("lats"),
+        F.count(lon).alias("lons"),
+        F.count(offset).alias("days"),
+        F.min(lat).alias("min_lat"),
+        F.max(lat).alias("max_lat"),
+        F.min(lon).alias("min_lon"),
+        F.max(lon).alias("max_lon"),
+        F.min(offset).cast("bigint").alias("first_offset"),
+        F.max(offset).cast("bigint").alias("last_offset"),
+    )
+    first_offset, last_offset = F.col("first_offset"), F.col("last_offset")
+    return (
+        rain_files.select("file_id", parse_epoch("time_units").alias("epoch"))
+        .join(per_file.hint("merge"), "file_id", "left")
+        .select(
+            "file_id",
+            *("cells", "lats", "lons", "days", "min_lat", "max_lat", "min_lon", "max_lon"),
+            F.date_add("epoch", first_offset.try_cast("int")).alias("first_day"),
+            F.date_add("epoch", last_offset.try_cast("int")).alias("last_day"),
+            (last_offset - first_offset + 1 - F.col("days")).alias("missing_days"),
+            "masked",
+            "fill_values",
+        )
+        .fillna(0, [*tallies, "lats", "lons", "days", "missing_days"])
+    )
 
 
-def rain_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cube's axes, gaps and bad values: the place to look when rainfall comes out 0."""
-    return rain_files.audit(
-        read_table(spark, data_dir, "rain_files"), read_table(spark, data_dir, "rain_cells")
+# The daily archive
+
+
+def cells_of_years(rain_cells: DataFrame, year_files: DataFrame) -> DataFrame:
+    """The cells of each year's file, with their ``day``, that ``year`` and its ``first_day``.
+
+    ``year_files`` has one ``file_id`` and ``epoch`` per calendar ``year``, so it is small enough
+    to collect and broadcast. Its file ids are pushed into the scan.
+    """
+    first_day = F.make_date("year", F.lit(1), F.lit(1)).alias("first_day")
+    chosen = year_files.select("year", "file_id", "epoch", first_day).dropna().toArrow()
+    return (
+        rain_cells.where(F.col("file_id").isin(chosen["file_id"].to_pylist()))
+        .join(F.broadcast(rain_cells.sparkSession.createDataFrame(chosen)), "file_id")
+        .withColumn("day", F.date_add("epoch", F.col("time_offset").cast("int")))
+    )
+
+
+def daily_readings(rain_cells: DataFrame, year_files: DataFrame) -> DataFrame:
+    """Cleaned ``rainfall`` per day and grid point: each usable year's own days, from its file."""
+    return (
+        cells_of_years(rain_cells, year_files.where(F.col("status") == "ok"))
+        .where(F.year("day") == F.col("year"))
+        .select("day", "lat", "lon", "year", clean_rainfall(F.col("rain_mm")).alias("rainfall"))
     )
 
 
 def daily_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rainfall per day and grid point, over all usable years."""
-    years = rain_files.usable_years(read_table(spark, data_dir, "rain_files"))
-    return rain_archive.daily_rain(read_table(spark, data_dir, "rain_cells"), years)
+    rain_cells = spark.read.parquet(f"{data_dir}/rain_cells.parquet")
+    return daily_readings(rain_cells, rain_year_files(spark, data_dir))
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "survey_points").select(*POINT_COLUMNS)
+def rain_archive_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: tuple[int, int] = study.RAIN_YEARS,
+) -> DataFrame:
+    """Store the cleaned daily rainfall of ``years`` in ``rain_archive``, one folder per year.
 
+    A year that is loaded again replaces its earlier load, and other years stay as they are.
+    Returns the whole archive: for each year, the last finished load that has it.
+    """
+    archive = f"{out_dir or scratch_folder(spark)}/rain_archive"
+    rain_files = spark.read.parquet(f"{data_dir}/rain_files.parquet")
+    rain_cells = spark.read.parquet(f"{data_dir}/rain_cells.parquet")
 
-def _points_with_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = rain_grid(spark, data_dir)
-    return grid.with_rain_features(_points(spark, data_dir), ["point_id"], F.to_date("event_date"))
-
+    # There is at most one usable file per year, which bounds the broadcast.
+    year_files = choose_year_files(rain_files, years)
+    usable = year_files.where(F.col("status") == "ok")
+    skipped = rain_files.join(F.broadcast(usable), "file_id", "left_anti").select("file_name")
+    for file in skipped.toLocalIterator():
+        log.warning("Rainfall file left out of this load: %s", file.file_name)
 
-def point_rain_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each inspected point's rainfall, with the grid point and day that it was taken from."""
-    found = rain_grid(spark, data_dir).nearest(_points(spark, data_dir), F.to_date("event_date"))
-    return found.select("point_id", "cell_lat", "cell_lon", "rain_day", "rainfall")
+    days = daily_readings(rain_cells, year_files)
+    days.write.partitionBy("year").parquet(new_folder(spark, archive))
 
+    latest = {
+        folder.rpartition("/")[2]: folder
+        for load in finished_folders(spark, archive)
+        for folder in matching_paths(spark, f"{load}/year=*")
+    }
+    stored = spark.read.schema(days.schema).option("basePath", archive).parquet(*latest.values())
+    return stored.select(*days.columns)
 
-def point_rain_antecedent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each inspected point's rainfall on its day, and the total of the three days before."""
-    return _points_with_rain(spark, data_dir).select(
-        "point_id", F.to_date("event_date").alias("event_day"), *study.RAIN_FEATURES
-    )
 
+def antecedent_total() -> Column:
+    """A grid point's rain over the three days before a row's; null unless all three are known.
 
-def rain_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By label, how many inspected points are dry, wet, masked or outside the rainfall years."""
-    return coverage_by_label(_points_with_rain(spark, data_dir))
+    A grid point has at most one row per day, which bounds its window.
+    """
+    history = Window.partitionBy("lat", "lon").orderBy("day")
+    is_unbroken = F.lag("day", ANTECEDENT_DAYS).over(history) == F.date_sub("day", ANTECEDENT_DAYS)
+    total = sum(F.lag("rainfall", back).over(history) for back in range(ANTECEDENT_DAYS, 0, -1))
+    return F.when(is_unbroken, total)
 
 
 def rolling_antecedent_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total of the three days before, for every day and grid point."""
-    return rain_archive.with_antecedent(daily_rain(spark, data_dir)).drop("year")
+    """The total of the three days before, for every day and grid point: how soaked the land is."""
+    return daily_rain(spark, data_dir).select(
+        "day", "lat", "lon", "rainfall", antecedent_total().alias("rainfall_3d_cum")
+    )
 
 
 def storm_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's heaviest day with its antecedent total: candidates for mapped scenarios."""
-    return rain_archive.heaviest_per_year(rain_archive.with_antecedent(daily_rain(spark, data_dir)))
+    """Each year's heaviest day with its antecedent total: candidates for mapped scenarios.
+
+    Ties go to the earliest day, then the smallest coordinates.
+    """
+    wettest_first = Window.partitionBy("year").orderBy(F.desc("rainfall"), "day", "lat", "lon")
+    # Spark keeps only each task's best row of a year before it shuffles by year.
+    return (
+        rolling_antecedent_rain(spark, data_dir)
+        .dropna(subset=RAIN_FEATURES)
+        .select(F.year("day").alias("year"), "*")
+        .withColumn("rank", F.row_number().over(wettest_first))
+        .where(F.col("rank") == 1)
+        .drop("rank")
+    )
 
 
 def monthly_rain_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rainfall over the whole grid, beside the region's number of slides."""
-    archive, events = daily_rain(spark, data_dir), clean_events(spark, data_dir)
-    return rain_archive.monthly_rain_and_events(archive, events)
+    rain = (
+        daily_rain(spark, data_dir)
+        .groupBy("year", F.month("day").alias("month"))
+        .agg(
+            F.count("rainfall").alias("readings"),
+            F.avg("rainfall").alias("mean_rainfall"),
+            F.max("rainfall").alias("max_rainfall"),
+        )
+    )
+    slides = (
+        clean_events(spark, data_dir)
+        .groupBy(F.year("event_time").alias("year"), F.month("event_time").alias("month"))
+        .agg(F.count("*").alias("events"))
+    )
+    return rain.join(slides, ["year", "month"], "full").fillna(0, ["readings", "events"])
 
 
 def rain_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of wet-day rainfall by month, to show how extreme a scenario is."""
-    return rain_archive.wet_day_quantiles(daily_rain(spark, data_dir))
+    sketch = F.percentile_approx("rainfall", [0.5, 0.95, 0.99], SKETCH_ACCURACY)
+    return (
+        daily_rain(spark, data_dir)
+        .where(F.col("rainfall") > 0)
+        .groupBy(F.month("day").alias("month"))
+        .agg(
+            F.count("*").alias("readings"),
+            sketch[0].alias("p50"),
+            sketch[1].alias("p95"),
+            sketch[2].alias("p99"),
+        )
+    )
+
+
+# Rainfall at points. Day, latitude and longitude are each snapped to the nearest value on the axis
+# of that year's cube, however far that is. Axes may be irregular and differ from year to year, so
+# each is held as a table of the gaps between its values, filed in equal bins. Snapping is then an
+# equi-join on year and bin, and fetching the reading an equi-join on the three snapped values.
+
+
+class RainGrid(NamedTuple):
+    """The ``readings`` of the yearly cubes, the ``gaps`` on their axes, and each axis's extent."""
+
+    readings: DataFrame
+    gaps: DataFrame
+    extents: dict[int, Row]
+
+
+def index_cubes(rain_cells: DataFrame, year_files: DataFrame) -> RainGrid:
+    """Find the axes of the cubes named in ``year_files``, in one scan."""
+    ensure_checkpoint_dir(rain_cells.sparkSession)
+    # Days count from the start of the cube's year, also those that lie outside it.
+    readings = cells_of_years(rain_cells, year_files).select(
+        F.col("year").alias("rain_year"),
+        F.datediff("day", "first_day").cast("double").alias("cell_day"),
+        F.col("lat").alias("cell_lat"),
+        F.col("lon").alias("cell_lon"),
+        "rain_mm",
+    )
+    along = Window.partitionBy("rain_year", "axis").orderBy("below")
+    gaps = (
+        readings.select("rain_year", F.posexplode(F.array(*AXES)).alias("axis", "below"))
+        .distinct()
+        .withColumn("above", F.lead("below").over(along))
+        .withColumn("is_first", F.isnull(F.lag("below").over(along)))
+        .checkpoint()
+    )
+    extents = gaps.groupBy("axis").agg(
+        F.min("below").alias("least"),
+        F.max("below").alias("greatest"),
+        F.count("*").alias("gaps"),
+        F.count_if("is_first").alias("years"),
+    )
+    return RainGrid(readings, gaps, {extent.axis: extent for extent in extents.collect()})
+
+
+def rain_grid(spark: SparkSession, data_dir: str) -> RainGrid:
+    """The usable cubes of a data folder, ready for lookups. Without any, every lookup gives 0."""
+    if len(matching_paths(spark, f"{data_dir}/rain_{{files,cells}}.parquet")) == 2:
+        rain_files = spark.read.parquet(f"{data_dir}/rain_files.parquet")
+        rain_cells = spark.read.parquet(f"{data_dir}/rain_cells.parquet")
+    else:
+        rain_files = spark.createDataFrame([], SCHEMAS["rain_files"])
+        rain_cells = spark.createDataFrame([], SCHEMAS["rain_cells"])
+    grid = index_cubes(rain_cells, choose_year_files(rain_files).where(F.col("status") == "ok"))
+    if not grid.extents:
+        log.warning("There is no usable rainfall file; both rainfall features will be 0.")
+    return grid
+
+
+def _snap(points: DataFrame, grid: RainGrid, axis: int, target: Column, ties_up: bool) -> DataFrame:
+    """Add the value on ``axis`` that is nearest to ``target``; null if either is absent."""
+    _, least, greatest, gap_count, years = grid.extents.get(axis, (axis, 0.0, 0.0, 0, 1))
+    last_bin = gap_count // years
+
+    def bin_of(value: Column) -> Column:
+        share = (value - least) / (greatest - least or 1.0)
+        return F.floor(F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share) * last_bin)
+
+    # The first and the last gap of an axis reach out to all that lies beyond them.
+    below, above, is_first = F.col("below"), F.col("above"), F.col("is_first")
+    bins = F.sequence(
+        F.when(is_first, 0).otherwise(bin_of(below)), F.coalesce(bin_of(above), F.lit(last_bin))
+    )
+    filed = grid.gaps.where(F.col("axis") == axis).withColumn("bin", F.explode(bins))
+    # There is one row per gap, and one more for each border between bins that a gap crosses.
+    filed_count = gap_count + years * last_bin
+
+    is_in_gap = (is_first | (target >= below)) & (above.isNull() | (target < above))
+    upward, downward = above - target, target - below
+    nearest = F.when(upward <= downward if ties_up else upward < downward, above).otherwise(below)
+    binned = points.withColumn("bin", bin_of(target))
+    return (
+        skewed_lookup(binned, filed, ["rain_year", "bin"], "left", filed_count)
+        .where(below.isNull() | is_in_gap)
+        .select(*points.columns, nearest.alias(AXES[axis]))
+    )
+
+
+def with_nearest_reading(
+    points: DataFrame, grid: RainGrid, day: Column, ties_up: bool = False
+) -> DataFrame:
+    """Add the nearest ``cell_lat``, ``cell_lon`` and ``rain_day``, and two forms of its rain.
+
+    ``rain_mm`` is the reading as stored. ``rainfall`` is the cleaned reading, and 0 in a year
+    without a cube, where all the others are null. Halfway between two values on an axis a point
+    takes the smaller, or the larger if ``ties_up``. ``points`` should be cheap to compute.
+    """
+    snapped = points.withColumn("rain_year", F.year(day))
+    for axis, target in enumerate([F.dayofyear(day) - 1, F.col("latitude"), F.col("longitude")]):
+        snapped = _snap(snapped, grid, axis, target, ties_up)
+
+    # While the points are few they pick their readings out of the scan, and nothing is shuffled.
+    keys, readings, point_count = [*AXES, "rain_year"], grid.readings, points.count()
+    if point_count <= study.BROADCAST_ROWS:
+        readings = readings.join(F.broadcast(snapped.select(*keys)), keys, "left_semi")
+    rainfall = F.when(F.isnull("cell_day"), 0.0).otherwise(clean_rainfall(F.col("rain_mm")))
+    return skewed_lookup(snapped, readings, keys, "left", point_count).select(
+        *points.columns,
+        "cell_lat",
+        "cell_lon",
+        F.date_add(F.trunc(day, "year"), F.col("cell_day").cast("int")).alias("rain_day"),
+        "rain_mm",
+        rainfall.alias("rainfall"),
+    )
+
+
+def with_rain_features(points: DataFrame, key: list[str], grid: RainGrid, day: Column) -> DataFrame:
+    """Add ``rainfall`` on the day and ``rainfall_3d_cum``, its sum over the three days before.
+
+    Each day is looked up in its own year's cube, all in one join. One masked day makes the sum
+    null. ``key`` must be unique among the points.
+    """
+    days_back = range(ANTECEDENT_DAYS + 1)
+    lagged = points.withColumn("days_back", F.explode(F.lit(list(days_back))))
+    on_the_day, *before = (
+        F.max(F.when(F.col("days_back") == back, F.col("rainfall"))) for back in days_back
+    )
+    return (
+        with_nearest_reading(lagged, grid, F.date_sub(day, "days_back"))
+        .groupBy(*key)
+        .agg(
+            *(F.first(name).alias(name) for name in points.columns if name not in key),
+            on_the_day.alias("rainfall"),
+            sum(before).alias("rainfall_3d_cum"),
+        )
+    )
+
+
+def point_rain_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inspected point's rainfall, with the grid point and day that it was taken from."""
+    points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select(
+        "point_id", "latitude", "longitude", F.to_date("event_date").alias("event_day")
+    )
+    found = with_nearest_reading(points, rain_grid(spark, data_dir), F.col("event_day"))
+    return found.select("point_id", "cell_lat", "cell_lon", "rain_day", "rainfall")
+
+
+def point_rain_antecedent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inspected point's rainfall on its day, and the total of the three days before."""
+    points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select(
+        "point_id", "latitude", "longitude", F.to_date("event_date").alias("event_day")
+    )
+    found = with_rain_features(points, ["point_id"], rain_grid(spark, data_dir), F.col("event_day"))
+    return found.select("point_id", "event_day", *RAIN_FEATURES)
+
+
+def rain_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By label, how many inspected points are dry, wet, masked or outside the rainfall years.
+
+    ``all_zero`` is the telltale of cubes that match no point in time, place or naming.
+    """
+    points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select(
+        "point_id", "label", "latitude", "longitude", F.to_date("event_date").alias("event_day")
+    )
+    return (
+        with_rain_features(points, ["point_id"], rain_grid(spark, data_dir), F.col("event_day"))
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if(~F.year("event_day").between(*study.RAIN_YEARS)).alias("outside_years"),
+            F.count_if(F.col("rainfall") == 0).alias("zero_rain"),
+            F.count_if(F.col("rainfall") > 0).alias("wet"),
+            F.count_if(F.isnull("rainfall")).alias("null_rain"),
+            F.avg("rainfall").alias("mean_rainfall"),
+            F.avg("rainfall_3d_cum").alias("mean_3d_cum"),
+        )
+        .withColumn("all_zero", F.col("zero_rain") == F.col("points"))
+    )

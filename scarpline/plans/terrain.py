@@ -1,93 +1,388 @@
-"""Queries on the elevation raster, the flow raster and the satellite scenes."""
+"""The seven terrain bands, from the elevation raster, the flow raster and satellite scenes.
 
+Slope, aspect, curvature and topographic position come from the elevations around a pixel, in one
+pass over tiles of the raster. A measure that needs a neighbour which is absent or void is null, so
+the raster's edge has no slope or curvature. Wetness adds the coarser flow raster, and the
+vegetation index is read from a median composite of years of clear scenes.
+"""
+
+import logging
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import COARSE_CELL, MAP_CELL, PIXEL, centre_of, is_centre_pixel
-from scarpline.operators import imagery, quantiles, terrain
-from scarpline.operators.features import is_complete
-from scarpline.session import materialize
-from scarpline.sources.tables import read_table
+from scarpline.operators.grids import apply_kernel
+from scarpline.operators.ordering import SKETCH_ACCURACY, exact_medians
+from scarpline.operators.skew import hot_keys, skewed_lookup
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    fingerprint,
+    finished_folders,
+    latest_folder,
+    new_folder,
+    scratch_folder,
+)
+from scarpline.study import MAP_CELL, PIXEL, PIXELS_PER_DEGREE, TERRAIN_BANDS
+
+log = logging.getLogger(__name__)
 
 TERRAIN_TABLES = ("dem_pixels", "flow_cells", "scenes", "scene_pixels")
+ADJACENT = ("east", "west", "north", "south")
+
+# Least slope tangent in the wetness index, which would be infinite on level ground.
+LEAST_TANGENT = 0.001
+
+# The hillshade's light in degrees, and how much heights are exaggerated under it.
+LIGHT_AZIMUTH, LIGHT_ALTITUDE, EXAGGERATION = 315.0, 45.0, 1.5
+# Below this range of illumination the relief counts as evenly lit and is not stretched.
+LEAST_CONTRAST = 1e-6
+
+# Linear scaling from stored satellite readings to surface reflectance.
+REFLECTANCE_SCALE, REFLECTANCE_OFFSET = 0.0000275, -0.2
+# A pixel has one reading per scene, so with no more scenes than this its readings fit in a list.
+LISTED_SCENES = 100_000
+
+
+# Kernels: each takes a tile of heights, NaN where unknown, and returns matrices of its shape.
+
+
+def _adjacent_heights(heights: np.ndarray) -> list[np.ndarray]:
+    """The height of the next pixel to the east, west, north and south."""
+    padded = np.pad(heights, 1, constant_values=np.nan)
+    return [padded[1:-1, 2:], padded[1:-1, :-2], padded[2:, 1:-1], padded[:-2, 1:-1]]
 
 
-def _dem(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dem_pixels")
+def _laplacian(heights: np.ndarray) -> list[np.ndarray]:
+    """The eight surrounding heights added up, less eight times the pixel's own."""
+    padded = np.pad(heights, 1, constant_values=np.nan)
+    columns = padded[:-2] + padded[1:-1] + padded[2:]
+    return [columns[:, :-2] + columns[:, 1:-1] + columns[:, 2:] - 9 * heights]
+
+
+def _circle_totals(heights: np.ndarray, radius: int = study.TPI_RADIUS_PIXELS) -> list[np.ndarray]:
+    """The number and the sum of the known heights in a circle, added up chord by chord."""
+    rows, cols = heights.shape
+    terms = np.stack([~np.isnan(heights), np.nan_to_num(heights)])
+    running = np.pad(terms, [(0, 0), (radius, radius), (radius + 1, radius)]).cumsum(axis=2)
+    totals = np.zeros_like(terms)
+    for rise in range(-radius, radius + 1):
+        half_chord = math.isqrt(radius**2 - rise**2)
+        line = running[:, radius + rise :][:, :rows]
+        totals += line[:, :, radius + 1 + half_chord :][:, :, :cols]
+        totals -= line[:, :, radius - half_chord :][:, :, :cols]
+    return list(totals)
+
+
+# Relief
+
+
+def _slope_and_aspect() -> dict[str, Column]:
+    """Steepness and downhill bearing in degrees, from the ``ADJACENT`` heights.
+
+    The bearing runs clockwise from north, and is 0 on level ground.
+    """
+    run = F.when(F.isnotnull("elevation"), 2 * study.PIXEL_METRES)
+    eastward = (F.col("east") - F.col("west")) / run
+    northward = (F.col("north") - F.col("south")) / run
+    downhill = (F.degrees(F.atan2(eastward, northward)) + 180.0) % 360.0
+    return {
+        "slope": F.degrees(F.atan(F.sqrt(eastward * eastward + northward * northward))),
+        "aspect": F.when((eastward == 0) & (northward == 0), 0.0).otherwise(downhill),
+    }
 
 
-def _clear_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    scenes = imagery.clear_scenes(read_table(spark, data_dir, "scenes"))
-    return imagery.readings_of(read_table(spark, data_dir, "scene_pixels"), scenes)
+def sloped_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pixel with its ``elevation``, ``slope`` and ``aspect``."""
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    around = apply_kernel(dem, "elevation", 1, _adjacent_heights, ADJACENT)
+    return around.withColumns(_slope_and_aspect()).select(*PIXEL, "elevation", "slope", "aspect")
 
 
 def slope_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel's steepness and downhill direction, in degrees."""
-    return terrain.with_slope_and_aspect(_dem(spark, data_dir)).drop("elevation")
+    return sloped_pixels(spark, data_dir).drop("elevation")
 
 
 def terrain_curvature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pixel's curvature, which tells hollows, where water gathers, from ridges."""
-    return terrain.with_curvature(_dem(spark, data_dir)).drop("elevation")
+    """Every pixel's curvature in metres: positive in hollows, negative on ridges, 0 on a plane."""
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    return apply_kernel(dem, "elevation", 1, _laplacian, ["curvature"]).select(*PIXEL, "curvature")
 
 
 def topographic_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far every pixel stands above the mean elevation of its surroundings."""
-    return terrain.with_topographic_position(_dem(spark, data_dir)).drop("elevation")
+    """How far every pixel stands above the mean of the known elevations in a circle around it."""
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    outputs = ["pixels", "circle_sum"]
+    circles = apply_kernel(dem, "elevation", study.TPI_RADIUS_PIXELS, _circle_totals, outputs)
+    mean_elevation = F.try_divide("circle_sum", "pixels")
+    return circles.select(
+        *PIXEL,
+        F.col("pixels").cast("int"),
+        mean_elevation.alias("mean_elevation"),
+        (F.col("elevation") - mean_elevation).alias("tpi"),
+    )
+
+
+def _with_wetness(slopes: DataFrame, flow_cells: DataFrame) -> DataFrame:
+    """Add ``flow_accum`` and ``twi``, ln(flow / tan(slope)); null unless the flow is positive."""
+    flow_cell = {
+        "flow_row": F.floor(F.col("pixel_row") / study.PIXELS_PER_FLOW_CELL),
+        "flow_col": F.floor(F.col("pixel_col") / study.PIXELS_PER_FLOW_CELL),
+    }
+    flow = F.col("flow_accum")
+    tangent = F.greatest(F.tan(F.radians("slope")), F.lit(LEAST_TANGENT))
+    return (
+        slopes.withColumns(flow_cell)
+        .join(flow_cells.hint("merge"), list(flow_cell), "left")
+        .withColumn("twi", F.when(F.isnotnull("slope") & (flow > 0), F.log(flow / tangent)))
+    )
 
 
 def wetness_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel's topographic wetness index: high where much water meets little slope."""
-    slopes = terrain.with_slope_and_aspect(_dem(spark, data_dir))
-    wetness = terrain.with_wetness(slopes, read_table(spark, data_dir, "flow_cells"))
+    flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
+    wetness = _with_wetness(sloped_pixels(spark, data_dir), flow_cells)
     return wetness.select(*PIXEL, "flow_accum", "twi")
 
 
+def shade_relief(heights: DataFrame, position: Sequence[str], spacing: float) -> DataFrame:
+    """The ``light`` on cells that lie ``spacing`` metres apart, and that stretched to ``shade``.
+
+    Light is the cosine between the ground's normal and the sun. A cell with only one neighbour on
+    an axis takes the gradient towards that neighbour. Shade runs from 0 to 1 over the whole grid.
+    """
+    ensure_checkpoint_dir(heights.sparkSession)
+    own = F.col("elevation")
+    east, west, north, south = map(F.col, ADJACENT)
+    eastward = F.coalesce((east - west) / 2, east - own, own - west) / spacing * EXAGGERATION
+    northward = F.coalesce((north - south) / 2, north - own, own - south) / spacing * EXAGGERATION
+    azimuth, altitude = math.radians(LIGHT_AZIMUTH), math.radians(LIGHT_ALTITUDE)
+    rise_to_sun = eastward * math.sin(azimuth) + northward * math.cos(azimuth)
+    facing = math.sin(altitude) - rise_to_sun * math.cos(altitude)
+    cosine = facing / F.sqrt(eastward * eastward + northward * northward + 1.0)
+    heights = heights.select(*position, "elevation")
+    lit = (
+        apply_kernel(heights, "elevation", 1, _adjacent_heights, ADJACENT, position)
+        .select(*position, F.when(own.isNotNull(), cosine).alias("light"))
+        .checkpoint()
+    )
+
+    light = F.col("light")
+    darkest, brightest = lit.agg(F.min(light), F.max(light)).first()
+    if darkest is None or brightest - darkest <= LEAST_CONTRAST:
+        return lit.withColumn("shade", F.when(light < 0, 0.0).when(light > 1, 1.0).otherwise(light))
+    return lit.withColumn("shade", (light - darkest) / (brightest - darkest))
+
+
 def hillshade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relief lit from the north-west, as the background of maps."""
-    return terrain.with_hillshade(_dem(spark, data_dir)).drop("elevation")
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    return shade_relief(dem, PIXEL, study.PIXEL_METRES)
+
+
+# Vegetation
+
+
+def is_clear_scene() -> Column:
+    """Whether a scene was taken in the composite's period, its end excluded, under little cloud."""
+    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in study.SCENE_PERIOD)
+    taken = F.col("acquired_at")
+    return (taken >= start) & (taken < end) & (F.col("cloud_cover") < study.MAX_CLOUD_PERCENT)
 
 
 def scene_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenes that pass the date and cloud filter, and how many pixels each contributes."""
-    scenes = imagery.clear_scenes(read_table(spark, data_dir, "scenes")).drop("product_name")
-    return imagery.with_pixel_counts(scenes, read_table(spark, data_dir, "scene_pixels"))
+    scenes = spark.read.parquet(f"{data_dir}/scenes.parquet").where(is_clear_scene())
+    scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet")
+    ids = scenes.select("scene_id")
+    counts = (
+        skewed_lookup(scene_pixels, ids, ["scene_id"], "left_semi", ids.count())
+        .select("scene_id", *PIXEL, (F.isnotnull("sr_b4") & F.isnotnull("sr_b5")).alias("complete"))
+        .distinct()
+        .groupBy("scene_id")
+        .agg(F.count("*").alias("pixels"), F.count_if("complete").alias("complete_pixels"))
+    )
+    return (
+        scenes.select("scene_id", "acquired_at", "cloud_cover")
+        .join(counts.hint("merge"), "scene_id", "left")
+        .fillna(0, ["pixels", "complete_pixels"])
+    )
+
+
+def composite_pixels(scene_pixels: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Per pixel, over the clear scenes: ``observations``, exact medians, reflectance and ``ndvi``.
+
+    Repeated readings count once. A satellite passes a pixel some hundred times, so its readings
+    normally fit in a short list, which takes one shuffle. If some pixel may hold too many for
+    that, repeats are removed first and the medians are taken from counts of the 16-bit readings.
+    """
+    ids = scenes.where(is_clear_scene()).select("scene_id")
+    scene_count = ids.count()
+    readings = skewed_lookup(scene_pixels, ids, ["scene_id"], "left_semi", scene_count)
+
+    def middle(ordered: str) -> Column:
+        lower = F.get(ordered, F.shiftright(F.size(ordered) - 1, 1))
+        upper = F.get(ordered, F.shiftright(F.size(ordered), 1))
+        return lower / 2 + upper / 2
+
+    if scene_count <= LISTED_SCENES or hot_keys(scene_pixels, PIXEL).isEmpty():
+        medians = (
+            readings.groupBy(*PIXEL)
+            .agg(F.collect_set(F.struct("scene_id", "sr_b4", "sr_b5")).alias("seen"))
+            .select(
+                *PIXEL,
+                F.size("seen").cast("bigint").alias("observations"),
+                F.sort_array(F.array_compact("seen.sr_b4")).alias("sr_b4"),
+                F.sort_array(F.array_compact("seen.sr_b5")).alias("sr_b5"),
+            )
+            .withColumns({"median_b4": middle("sr_b4"), "median_b5": middle("sr_b5")})
+            .drop("sr_b4", "sr_b5")
+        )
+    else:
+        medians = (
+            readings.distinct()
+            .groupBy(*PIXEL)
+            .agg(
+                F.count("*").alias("observations"),
+                F.median("sr_b4").alias("median_b4"),
+                F.median("sr_b5").alias("median_b5"),
+            )
+        )
+
+    red = F.col("median_b4") * REFLECTANCE_SCALE + REFLECTANCE_OFFSET
+    nir = F.col("median_b5") * REFLECTANCE_SCALE + REFLECTANCE_OFFSET
+    return medians.withColumns({"red": red, "nir": nir, "ndvi": F.try_divide(nir - red, nir + red)})
 
 
 def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One median red and near-infrared reading per pixel, over years of clear scenes."""
-    return imagery.median_composite(_clear_readings(spark, data_dir))
+    scenes = spark.read.parquet(f"{data_dir}/scenes.parquet")
+    scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet")
+    composite = composite_pixels(scene_pixels, scenes)
+    return composite.select(*PIXEL, "observations", "median_b4", "median_b5")
 
 
 def vegetation_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reflectance and vegetation index of every observed pixel."""
-    indexed = imagery.with_vegetation_index(median_composite(spark, data_dir))
-    return indexed.select(*PIXEL, "red", "nir", "ndvi")
-
-
-def terrain_bands(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """The seven-band terrain raster; ``where`` may pick pixels by row and column."""
-    return terrain.terrain_bands(
-        _dem(spark, data_dir),
-        read_table(spark, data_dir, "flow_cells"),
-        _clear_readings(spark, data_dir),
-        where,
+    """The reflectance and vegetation index of every observed pixel; bare ground slides sooner."""
+    scenes = spark.read.parquet(f"{data_dir}/scenes.parquet")
+    scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet")
+    return composite_pixels(scene_pixels, scenes).select(*PIXEL, "red", "nir", "ndvi")
+
+
+# All seven bands
+
+
+def terrain_bands(
+    spark: SparkSession, data_dir: str, stride: int = 1, few_pixels: DataFrame | None = None
+) -> DataFrame:
+    """The seven-band terrain raster. A null band never drops a pixel, and nothing is filled in.
+
+    A caller may ask for only the centre pixels of cells ``stride`` pixels wide, or for only
+    ``few_pixels``, which it has counted to be few enough to broadcast. Neighbourhoods still see
+    every pixel, but the joins and the composite are spared the others.
+    """
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
+    scenes = spark.read.parquet(f"{data_dir}/scenes.parquet")
+    scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet")
+
+    def kernel(heights: np.ndarray) -> list[np.ndarray]:
+        return _adjacent_heights(heights) + _laplacian(heights) + _circle_totals(heights)
+
+    outputs = [*ADJACENT, "curvature", "pixels", "circle_sum"]
+    relief = apply_kernel(dem, "elevation", study.TPI_RADIUS_PIXELS, kernel, outputs)
+    if stride > 1:
+        relief = relief.where(_is_centre_pixel(stride))
+        scene_pixels = scene_pixels.where(_is_centre_pixel(stride))
+    if few_pixels is not None:
+        relief = relief.join(F.broadcast(few_pixels), PIXEL, "left_semi")
+        scene_pixels = scene_pixels.join(F.broadcast(few_pixels), PIXEL, "left_semi")
+
+    tpi = F.col("elevation") - F.try_divide("circle_sum", "pixels")
+    relief = relief.withColumns({**_slope_and_aspect(), "tpi": tpi})
+    return (
+        _with_wetness(relief, flow_cells)
+        .join(composite_pixels(scene_pixels, scenes).hint("merge"), PIXEL, "left")
+        .select(*PIXEL, *TERRAIN_BANDS)
+    )
+
+
+def with_terrain(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
+    """Add to each point its pixel and that pixel's bands; null where the raster has no pixel.
+
+    While the points are few, only their pixels are worked out, and the points are not shuffled.
+    """
+    located = points.withColumns(
+        {
+            "pixel_row": F.floor(F.col("latitude") * PIXELS_PER_DEGREE),
+            "pixel_col": F.floor(F.col("longitude") * PIXELS_PER_DEGREE),
+        }
     )
+    point_count = points.count()
+    few_pixels = located.select(*PIXEL) if point_count <= study.BROADCAST_ROWS else None
+    bands = terrain_bands(spark, data_dir, few_pixels=few_pixels)
+    return skewed_lookup(located, bands, PIXEL, "left", point_count)
 
 
 def sample_terrain_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven bands at every inspected point, and whether all of them are known."""
-    points = read_table(spark, data_dir, "survey_points")
-    places = points.select("point_id", "latitude", "longitude")
-    return terrain.sample_at(places, terrain_bands(spark, data_dir)).select(
-        "point_id", *PIXEL, *study.TERRAIN_BANDS, is_complete(study.TERRAIN_BANDS).alias("complete")
-    )
+    points = spark.read.parquet(f"{data_dir}/survey_points.parquet")
+    sampled = with_terrain(spark, data_dir, points.select("point_id", "latitude", "longitude"))
+    complete = F.forall(F.array(*TERRAIN_BANDS), F.isnotnull)
+    return sampled.select("point_id", *PIXEL, *TERRAIN_BANDS, complete.alias("complete"))
 
 
 def band_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's gaps and estimated median over the whole raster, in a single pass."""
-    bands = terrain_bands(spark, data_dir)
-    return quantiles.approximate_medians(bands, study.TERRAIN_BANDS, "band")
+    summaries = [
+        F.struct(
+            F.lit(band).alias("band"),
+            F.count(band).alias("present"),
+            F.count_if(F.isnull(band)).alias("missing"),
+            F.percentile_approx(band, 0.5, SKETCH_ACCURACY).alias("median"),
+        )
+        for band in TERRAIN_BANDS
+    ]
+    totals = terrain_bands(spark, data_dir).agg(F.array(*summaries).alias("summaries"))
+    return totals.select(F.inline("summaries"))
+
+
+# The grid of map cells
+
+
+class Box(NamedTuple):
+    """A rectangle of latitudes and longitudes."""
+
+    south: float
+    north: float
+    west: float
+    east: float
+
+
+def study_box(dem: DataFrame) -> Box | None:
+    """The box that the elevation raster covers; None if it has no pixel."""
+    row, col = PIXEL
+    edges = dem.agg(F.min(row), F.max(row) + 1, F.min(col), F.max(col) + 1).first()
+    return None if edges[0] is None else Box(*(edge / PIXELS_PER_DEGREE for edge in edges))
+
+
+def _is_centre_pixel(stride: int) -> Column:
+    row, col = (F.pmod(index, F.lit(stride)) for index in PIXEL)
+    return (row == stride // 2) & (col == stride // 2)
+
+
+def at_map_cells(raster: DataFrame, stride: int = study.FINE_ZONING.stride) -> DataFrame:
+    """The pixels at the centres of map cells ``stride`` pixels wide, keyed by their map cell."""
+    return raster.where(_is_centre_pixel(stride)).select(
+        F.floor(F.col("pixel_row") / stride).alias("map_row"),
+        F.floor(F.col("pixel_col") / stride).alias("map_col"),
+        *(name for name in raster.columns if name not in PIXEL),
+    )
 
 
 def terrain_grid(
@@ -98,21 +393,46 @@ def terrain_grid(
     Bands are computed at the raster's own resolution and then picked, so the model is shown the
     same features on the map as in training.
     """
-    centres = terrain_bands(spark, data_dir, is_centre_pixel(stride))
-    cells = materialize(terrain.at_map_cells(centres, stride))
-    centre = centre_of(MAP_CELL, stride)
-    filled = quantiles.fill_with_medians(cells, study.TERRAIN_BANDS).withColumns(centre)
-    return filled.select(*MAP_CELL, *centre, *study.TERRAIN_BANDS)
+    ensure_checkpoint_dir(spark)
+    cells = at_map_cells(terrain_bands(spark, data_dir, stride), stride).checkpoint()
+    return cells.fillna(exact_medians(cells, TERRAIN_BANDS)).select(
+        *MAP_CELL,
+        ((F.col("map_row") + 0.5) * stride / PIXELS_PER_DEGREE).alias("latitude"),
+        ((F.col("map_col") + 0.5) * stride / PIXELS_PER_DEGREE).alias("longitude"),
+        *TERRAIN_BANDS,
+    )
 
 
 def coarse_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terrain grid of the overview maps, with a sixteenth as many cells."""
     grid = terrain_grid(spark, data_dir, study.COARSE_ZONING.stride)
-    return grid.withColumnsRenamed(dict(zip(MAP_CELL, COARSE_CELL)))
+    return grid.withColumnsRenamed({"map_row": "grid_row", "map_col": "grid_col"})
+
+
+def build_map_grid(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stride: int = study.FINE_ZONING.stride,
+) -> DataFrame:
+    """The terrain grid on which maps are scored, built once and then read from ``out_dir``.
+
+    Grids are kept apart by cell size and by the state of the terrain tables, so a run never takes
+    a grid of another size or one made from older data.
+    """
+    inputs = fingerprint(spark, [f"{data_dir}/{name}.parquet" for name in TERRAIN_TABLES])
+    table = f"{out_dir or scratch_folder(spark)}/map_grid_{stride}px_{inputs}"
+    is_stored = bool(finished_folders(spark, table))
+    if not is_stored:
+        terrain_grid(spark, data_dir, stride).write.parquet(new_folder(spark, table))
+    grid = spark.read.parquet(latest_folder(spark, table))
+    log.info("%s a map grid of %d cells.", "Reusing" if is_stored else "Built", grid.count())
+    return grid
 
 
 def map_hillshade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relief of the map cells, voids filled, as it lies under the scenario maps."""
-    stride = study.FINE_ZONING.stride
-    heights = terrain.at_map_cells(_dem(spark, data_dir), stride)
-    return terrain.shade_map_cells(quantiles.fill_with_medians(heights, ["elevation"]), stride)
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    heights = at_map_cells(dem.withColumn("elevation", F.col("elevation").cast("double")))
+    filled = heights.fillna(exact_medians(heights, ["elevation"]))
+    return shade_relief(filled, MAP_CELL, study.FINE_ZONING.stride * study.PIXEL_METRES)

@@ -1,55 +1,261 @@
-"""Queries that turn an outside agency's hazard outlooks into zonation maps and examine them."""
+"""From hazard scores to zonation maps, and the tables that compare and describe such maps.
 
-from pyspark.sql import DataFrame, SparkSession
+The queries work on an outside agency's hazard outlooks, which come as scattered point features in
+several layers. A layer's grid is spanned by the map rows and columns that occur in it. Cells are
+neighbours if they are next to each other on that grid, even where a whole row between is absent.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.functions.geo import MAP_CELL
-from scarpline.operators import grids, terrain, zoning
-from scarpline.operators.joins import shuffle_join
+from scarpline.operators.grids import apply_kernel, label_components
 from scarpline.plans.catalog import clean_events
-from scarpline.sources import geojson
-from scarpline.sources.tables import read_table
+from scarpline.plans.terrain import at_map_cells, sloped_pixels
+from scarpline.sources.folders import ensure_checkpoint_dir
+from scarpline.study import FINE_ZONING, MAP_CELL, MAP_CELLS_PER_DEGREE
+
+GRID_INDEX = ("row_index", "col_index")
+
+# The Gaussian is cut off at this many standard deviations.
+TRUNCATION = 4.0
+
+
+# Laying scores on a grid
 
 
 def flatten_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloaded point features as plain rows with their map cell."""
-    points = geojson.flatten_points(read_table(spark, data_dir, "outlook_cells"))
-    return points.select("feature_id", "layer", "longitude", "latitude", *MAP_CELL, "score")
+    """The downloaded point features as plain rows with their map cell.
+
+    Whatever is absent from a feature is null; no feature is dropped.
+    """
+    longitude, latitude = F.get("geometry.coordinates", 0), F.get("geometry.coordinates", 1)
+    return spark.read.parquet(f"{data_dir}/outlook_cells.parquet").select(
+        "feature_id",
+        "properties.layer",
+        longitude.alias("longitude"),
+        latitude.alias("latitude"),
+        F.floor(latitude * MAP_CELLS_PER_DEGREE).alias("map_row"),
+        F.floor(longitude * MAP_CELLS_PER_DEGREE).alias("map_col"),
+        "properties.score",
+    )
+
+
+def full_grid(cells: DataFrame, layer: str) -> DataFrame:
+    """Every cell of each layer's grid, with its ``row_index`` and ``col_index`` from 0.
+
+    An axis is no longer than the globe has map rows or columns. Both are cut into stretches of
+    one tile, and each tile is handed its two stretches and unfolds its own cells, so a large
+    layer is laid out by many tasks.
+    """
+    along_axis = Window.partitionBy(layer, "axis").orderBy("line")
+    stretches = (
+        cells.select(layer, F.posexplode(F.array(*MAP_CELL)).alias("axis", "line"))
+        .distinct()
+        .repartition(layer)
+        .withColumn("index", F.row_number().over(along_axis).cast("bigint") - 1)
+        .groupBy(layer, "axis", F.floor(F.col("index") / study.TILE_SIDE).alias("stretch"))
+        .agg(F.collect_list(F.struct("line", "index")).alias("lines"))
+    )
+
+    whole_layer = Window.partitionBy(layer)
+    is_row, stretch = F.col("axis") == 0, F.col("stretch")
+    last_row, last_col = (F.max(F.when(on, stretch)).over(whole_layer) for on in (is_row, ~is_row))
+    tile = F.when(is_row, F.array(stretch, "across")).otherwise(F.array("across", stretch))
+    tiles = (
+        stretches.withColumn("last_across", F.when(is_row, last_col).otherwise(last_row))
+        .withColumn("across", F.explode(F.sequence(F.lit(0), "last_across")))
+        .withColumn("tile", tile)
+        .repartition(cells.sparkSession.sparkContext.defaultParallelism, layer, "tile")
+        .groupBy(layer, "tile")
+        .agg(
+            F.any_value(F.when(is_row, F.col("lines")), True).alias("rows"),
+            F.any_value(F.when(~is_row, F.col("lines")), True).alias("cols"),
+        )
+    )
+    return (
+        tiles.select(layer, "cols", F.inline("rows").alias("map_row", "row_index"))
+        .select(layer, "map_row", "row_index", F.inline("cols").alias("map_col", "col_index"))
+        .select(layer, *MAP_CELL, *GRID_INDEX)
+    )
 
 
 def grid_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer on its full grid: repeated cells are averaged, and absent ones shown."""
-    means = grids.cell_means(flatten_map_features(spark, data_dir), "layer", "score")
-    return means.withColumnRenamed("mean", "mean_score")
+    placed = flatten_map_features(spark, data_dir).dropna(subset=["layer", *MAP_CELL])
+    means = placed.groupBy("layer", *MAP_CELL).agg(
+        F.count("score").alias("samples"), F.avg("score").alias("mean_score")
+    )
+    grid = full_grid(placed, "layer").join(means.hint("merge"), ["layer", *MAP_CELL], "left")
+    return grid.fillna(0, ["samples"])
+
+
+# Smoothing, masking and classing
+
+
+def with_smoothed(grid: DataFrame, layer: str, value: str, sigma: float) -> DataFrame:
+    """Add ``smoothed``: ``value`` on a full grid, blurred by a Gaussian of ``sigma`` cells.
+
+    The grid is mirrored at its edges. A null within reach of the Gaussian makes the result null.
+    """
+    reach = int(TRUNCATION * sigma + 0.5)
+    weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
+    weights /= weights.sum()
+
+    def blur_rows(matrix: np.ndarray) -> np.ndarray:
+        size = len(matrix)
+        there_and_back = np.arange(-reach, size + reach) % (2 * size)
+        mirrored = matrix[np.minimum(there_and_back, 2 * size - 1 - there_and_back)]
+        # Weighing differences keeps an even layer exactly as it is, also on a class edge.
+        pull = sum(w * (mirrored[k : k + size] - matrix) for k, w in enumerate(weights))
+        return matrix + pull
+
+    def kernel(matrix: np.ndarray) -> list[np.ndarray]:
+        return [blur_rows(blur_rows(matrix).T).T]
+
+    return apply_kernel(grid, value, reach, kernel, ["smoothed"], GRID_INDEX, [layer])
 
 
 def gaussian_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer smoothed, so that zones follow the land and not single cells."""
     means = grid_cell_means(spark, data_dir).drop("samples")
-    smoothed = grids.with_smoothed(means, "layer", "mean_score", study.FINE_ZONING.sigma)
+    smoothed = with_smoothed(means, "layer", "mean_score", FINE_ZONING.sigma)
     return smoothed.select("layer", *MAP_CELL, "smoothed")
 
 
+def with_risk_classes(cells: DataFrame, zoning: study.Zoning) -> DataFrame:
+    """Turn ``smoothed`` into a masked ``probability`` and its ``risk_class``.
+
+    The probability is 0 on flat land, null on high-alpine land even if that is flat, and clipped
+    to [0, 1] elsewhere. A null ``slope`` or ``elevation`` masks nothing. A value on an edge
+    belongs to the class above it.
+    """
+    smoothed = F.col("smoothed")
+    probability = (
+        F.when(F.col("elevation") > F.lit(zoning.max_elevation), None)
+        .when((F.col("slope") < zoning.min_slope) | (smoothed < 0), 0.0)
+        .when(smoothed > 1, 1.0)
+        .otherwise(smoothed)
+    )
+    *lower_classes, highest_class = study.RISK_COLOURS
+    risk_class = F.when(F.isnull("probability"), study.MASKED_CLASS)
+    for edge, name in zip(zoning.edges, lower_classes, strict=True):
+        risk_class = risk_class.when(F.col("probability") < edge, name)
+    return (
+        cells.withColumn("probability", probability)
+        .withColumn("risk_class", risk_class.otherwise(highest_class))
+        .drop("smoothed")
+    )
+
+
 def risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zonation maps: smoothed scores, masked on flat and high-alpine land, in five classes."""
-    slopes = terrain.with_slope_and_aspect(read_table(spark, data_dir, "dem_pixels"))
-    ground = terrain.at_map_cells(slopes, study.FINE_ZONING.stride)
-    cells = shuffle_join(gaussian_smooth(spark, data_dir), ground, MAP_CELL, "left")
-    return zoning.with_zones(cells).select(
+    ground = at_map_cells(sloped_pixels(spark, data_dir))
+    cells = gaussian_smooth(spark, data_dir).join(ground.hint("merge"), MAP_CELL, "left")
+    return with_risk_classes(cells, FINE_ZONING).select(
         "layer", *MAP_CELL, "slope", "elevation", "probability", "risk_class"
     )
 
 
+# Comparing and describing maps
+
+
 def risk_class_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How cells move between risk classes from one map to another."""
-    return zoning.class_shifts(risk_zones(spark, data_dir))
+    """For every two maps, how many of their shared cells go from each risk class to each other.
+
+    Cells with the same classes in all layers are counted together first, so layers are paired
+    once per such pattern and not once per cell.
+    """
+    patterns = (
+        risk_zones(spark, data_dir)
+        .groupBy(*MAP_CELL)
+        .agg(F.sort_array(F.collect_list(F.struct("layer", "risk_class"))).alias("pattern"))
+        .groupBy("pattern")
+        .count()
+    )
+    later_layers = F.slice("pattern", F.col("index") + 2, F.size("pattern"))
+    shared_cells = F.sum("cells").over(Window.partitionBy("layer_a", "layer_b"))
+    return (
+        patterns.select("*", F.posexplode("pattern").alias("index", "a"))
+        .withColumn("b", F.explode(later_layers))
+        .groupBy(
+            F.col("a.layer").alias("layer_a"),
+            F.col("b.layer").alias("layer_b"),
+            F.col("a.risk_class").alias("class_a"),
+            F.col("b.risk_class").alias("class_b"),
+        )
+        .agg(F.sum("count").alias("cells"))
+        .withColumn("share", F.col("cells") / shared_cells)
+    )
 
 
 def events_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each map against history: the share of area and of catalogued slides in each class."""
-    return zoning.events_by_class(risk_zones(spark, data_dir), clean_events(spark, data_dir))
+    """Each map against history: the share of area and of catalogued slides in each class.
+
+    On a useful map the ``frequency_ratio`` of the two rises with the class.
+    """
+    slides_per_cell = (
+        clean_events(spark, data_dir)
+        .groupBy(
+            F.floor(F.col("latitude") * MAP_CELLS_PER_DEGREE).alias("map_row"),
+            F.floor(F.col("longitude") * MAP_CELLS_PER_DEGREE).alias("map_col"),
+        )
+        .count()
+    )
+    whole_layer = Window.partitionBy("layer")
+    area_share = F.col("cells") / F.sum("cells").over(whole_layer)
+    event_share = F.try_divide("events", F.sum("events").over(whole_layer))
+    return (
+        risk_zones(spark, data_dir)
+        .join(slides_per_cell.hint("merge"), MAP_CELL, "left")
+        .groupBy("layer", "risk_class")
+        .agg(F.count("*").alias("cells"), F.coalesce(F.sum("count"), F.lit(0)).alias("events"))
+        .select(
+            "layer",
+            "risk_class",
+            "cells",
+            area_share.alias("area_share"),
+            "events",
+            event_share.alias("event_share"),
+            (event_share / area_share).alias("frequency_ratio"),
+        )
+    )
+
+
+def outline_patches(zones: DataFrame) -> DataFrame:
+    """The contiguous high-risk areas of each layer, named by their first cell.
+
+    Cells touch along a side, not at a corner.
+    """
+    ensure_checkpoint_dir(zones.sparkSession)
+    cells = (
+        zones.where(F.col("risk_class").isin(*study.HIGH_RISK_CLASSES))
+        .select("layer", *MAP_CELL, "probability")
+        .checkpoint()
+    )
+    row, col = F.col("map_row"), F.col("map_col")
+    north = F.struct((row + 1).alias("map_row"), col)
+    east = F.struct(row, (col + 1).alias("map_col"))
+    steps = cells.select(
+        "layer", row.alias("other_row"), col.alias("other_col"), F.inline(F.array(north, east))
+    )
+    links = steps.join(cells.hint("merge"), ["layer", *MAP_CELL], "left_semi")
+    return (
+        label_components(cells, links, MAP_CELL, ["layer"])
+        .groupBy("layer", "component")
+        .agg(
+            F.min(F.struct(*MAP_CELL)).alias("first"),
+            F.count("*").alias("cells"),
+            F.max("map_row").alias("max_row"),
+            F.min("map_col").alias("min_col"),
+            F.max("map_col").alias("max_col"),
+            F.max("probability").alias("max_probability"),
+        )
+        .select("layer", "first.*", "cells", "max_row", "min_col", "max_col", "max_probability")
+    )
 
 
 def high_risk_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contiguous high-risk areas of each map, with their size and extent."""
-    return zoning.patches(risk_zones(spark, data_dir))
+    return outline_patches(risk_zones(spark, data_dir))

@@ -19,7 +19,7 @@ SCHEMAS = {
         file_id bigint, file_name string, variable_name string, dimension_names array<string>,
         time_units string""",
     "rain_cells": "file_id bigint, time_offset bigint, lat double, lon double, rain_mm double",
-    "dem_pixels": "pixel_row bigint, pixel_col bigint, elevation double",
+    "dem_pixels": "pixel_row bigint, pixel_col bigint, elevation int",
     "flow_cells": "flow_row bigint, flow_col bigint, flow_accum bigint",
     "scenes": "scene_id bigint, product_name string, acquired_at timestamp_ntz, cloud_cover double",
     "scene_pixels": "scene_id bigint, pixel_row bigint, pixel_col bigint, sr_b4 int, sr_b5 int",

@@ -1,7 +1 @@
-"""Jobs that keep stored tables current as data arrives.
-
-Each job is made for a workspace. ``start`` attaches it to a streaming DataFrame, and ``result``
-reads what it has stored so far. Results do not depend on the order of arrival or on the cut into
-batches; nothing is dropped for being late; and a job that is started again in the same workspace
-goes on where it stopped, without losing or doubling rows.
-"""
+"""Jobs that keep stored tables current as data arrives."""

@@ -1,17 +1,9 @@
-"""Settings of the study. Operators take them as defaults."""
+"""The constants of the study, and the two sizes by which its jobs divide their work."""
 
 from dataclasses import dataclass
 from datetime import date
 
 
-@dataclass(frozen=True)
-class Region:
-    """An administrative division, spelled exactly as in the catalog."""
-
-    country: str
-    division: str
-
-
 @dataclass(frozen=True)
 class Scenario:
     """Rain assumed to fall on the whole map: mm on the day, and over the three days before."""
@@ -37,11 +29,23 @@ class Zoning:
     max_elevation: float | None = None
 
 
-REGION = Region("Orvania", "High Tessary")
+# The region as the catalog spells it, unless the session's configuration names another.
+COUNTRY, COUNTRY_SETTING = "Orvania", "spark.scarpline.country"
+DIVISION, DIVISION_SETTING = "High Tessary", "spark.scarpline.division"
+
+# Random draws are hashes of this seed, a purpose and the row's key. Unlike rand(), they do not
+# depend on partitioning or row order, so a retried task and a rerun draw the same values.
 SEED = 42
 
-# Raster geometry.
+# The most rows that a join may broadcast, and the side in cells of the tile that a task holds.
+BROADCAST_ROWS = 500_000
+TILE_SIDE = 256
+
+# Raster geometry. Rows rise northward and columns eastward.
+PIXEL = ["pixel_row", "pixel_col"]
+MAP_CELL = ["map_row", "map_col"]
 PIXELS_PER_DEGREE = 100
+MAP_CELLS_PER_DEGREE = 50
 KM_PER_DEGREE = 111.0
 PIXEL_METRES = 1110.0
 PIXELS_PER_FLOW_CELL = 5

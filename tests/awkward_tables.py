@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from scarpline import study
 from scarpline.sources.schemas import SCHEMAS
 
-HOME = {"country_name": study.REGION.country, "admin_division_name": study.REGION.division}
+HOME = {"country_name": study.COUNTRY, "admin_division_name": study.DIVISION}
 ROWS, COLS = range(-19, 22), range(-23, 20)
 
 DATES = (
@@ -154,10 +154,10 @@ def _rain(rng: random.Random) -> dict[str, list[dict]]:
 
 
 def _rasters(rng: random.Random) -> dict[str, list[dict]]:
-    def height(row: int, col: int) -> float:
+    def height(row: int, col: int) -> int:
         if col < -15:
-            return 5200.0 if row > 10 else 300.0
-        return float(round(3000 + 2300 * math.sin(row / 6) * math.cos(col / 7) + rng.gauss(0, 30)))
+            return 5200 if row > 10 else 300
+        return round(3000 + 2300 * math.sin(row / 6) * math.cos(col / 7) + rng.gauss(0, 30))
 
     pixels = [
         {"pixel_row": row, "pixel_col": col, "elevation": _sometimes(rng, height(row, col), 0.01)}
@@ -231,7 +231,7 @@ def rectangle(west: float, south: float, east: float, north: float) -> list[list
 
 def _districts() -> list[dict]:
     def facts(**names) -> str:
-        return json.dumps({"ADM1_NAME": study.REGION.division, "extra": {"a": [1]}, **names})
+        return json.dumps({"ADM1_NAME": study.DIVISION, "extra": {"a": [1]}, **names})
 
     def shape(kind: str, coordinates: list) -> str:
         return json.dumps({"coordinates": coordinates, "type": kind})

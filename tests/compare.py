@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -56,6 +57,12 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
+def assert_near_quantile(estimate: float, values: pd.Series, share: float) -> None:
+    """The estimate's rank is off by no more than a thousandth of the values."""
+    assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
+    assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of ``explain``."""
     with contextlib.redirect_stdout(io.StringIO()) as text:

@@ -2,11 +2,15 @@ import logging
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from scarpline import settings
-from scarpline.session import build_session
-from scarpline.sources.tables import small_table
+from scarpline import study
+from scarpline.cli import DEFAULT_SETTINGS, STARTUP_SETTINGS
+from scarpline.sources.folders import latest_folder
 from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -14,15 +18,16 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS | DEFAULT_SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     logging.getLogger("scarpline").setLevel(logging.INFO)
@@ -65,7 +70,37 @@ def data_with(spark, tiny_dir, tmp_path_factory):
 @pytest.fixture
 def table(spark):
     """Make a DataFrame from rows and a schema."""
-    return lambda rows, schema: small_table(spark, rows, schema)
+
+    def make(rows, schema: str):
+        declared = StructType.fromDDL(schema)
+        records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(
+            pa.Table.from_pylist(records, to_arrow_schema(declared)), declared
+        )
+
+    return make
+
+
+@pytest.fixture
+def evaluate(table):
+    """The values of an expression over the given values of one column, in their order."""
+
+    def run(expression, column: str, values) -> list:
+        rows = table([(value,) for value in values], column)
+        return [result for (result,) in rows.select(expression).collect()]
+
+    return run
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def stored(spark, out_dir):
+    """The last finished write of a table in ``out_dir``, by the table's name."""
+    return lambda name: spark.read.parquet(latest_folder(spark, f"{out_dir}/{name}"))
 
 
 @pytest.fixture
@@ -87,12 +122,12 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Send small tables down the paths of large ones: many tiles and tasks, and no broadcast."""
+    monkeypatch.setattr(study, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(study, "TILE_SIDE", 8)
     configure(
         {
-            settings.BROADCAST_ROWS: 0,
-            settings.TILE_SIDE: 8,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }

@@ -4,7 +4,6 @@ import pytest
 
 from scarpline.cli import main
 from scarpline.plans.catalog import clean_events
-from scarpline.sources.store import Workspace
 
 
 def test_a_query_is_shown_or_exported(spark, tiny_dir, tmp_path, capsys):
@@ -27,7 +26,7 @@ def test_a_stream_catches_up_and_ends(spark, tiny_dir, tmp_path):
     landing.mkdir()
     shutil.copy(f"{tiny_dir}/slide_reports.parquet", landing)
     assert main(["stream", "clean_events", "--landing", str(landing), "--out", str(tmp_path)]) == 0
-    stored = Workspace(spark, tmp_path).table("clean_events").read()
+    stored = spark.read.parquet(f"{tmp_path}/clean_events")
     assert stored.count() == clean_events(spark, tiny_dir).count()
 
 
@@ -38,7 +37,7 @@ def test_a_stage_without_its_input_stops_with_a_message(spark, tiny_dir, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("kind", "name"), [("job", "build_map_grid"), ("query", "hillshade"), ("stream", "plot_scores")]
+    ("kind", "name"), [("job", "build_map_grid"), ("query", "hillshade"), ("stream", "score_plots")]
 )
 def test_help_lists_the_commands(kind, name, capsys):
     with pytest.raises(SystemExit, match="0"):

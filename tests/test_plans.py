@@ -3,9 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from scarpline.jobs.loading import rain_archive_load
-from scarpline.plans import buffers, catalog, districts, evaluation, rainfall, terrain, zonation
+from scarpline.plans import catalog, districts, evaluation, rainfall, safe_points, terrain, zonation
 from tests.compare import physical_plan
 
 
@@ -20,8 +20,8 @@ def lines_with(label: str, plan: str) -> str:
 @pytest.mark.parametrize(
     "query",
     [
-        buffers.exclude_within_buffer,
-        buffers.nearest_event_distance,
+        safe_points.exclude_within_buffer,
+        safe_points.nearest_event_distance,
         rainfall.point_rain_antecedent,
         terrain.sample_terrain_at_points,
         zonation.risk_class_shift,
@@ -48,6 +48,11 @@ def test_number_of_shuffles(spark, tiny_dir, query, expected):
     assert shuffles(physical_plan(query(spark, tiny_dir))) == expected
 
 
+def test_storms_are_picked_before_the_shuffle_by_year(spark, tiny_dir):
+    plan = physical_plan(rainfall.storm_scenarios(spark, tiny_dir))
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_rasters_are_not_broadcast_because_their_files_are_small(spark, tiny_dir):
     assert "Broadcast" not in physical_plan(terrain.wetness_index(spark, tiny_dir))
     assert "Broadcast" not in physical_plan(zonation.risk_zones(spark, tiny_dir))
@@ -62,5 +67,5 @@ def test_the_catalog_scan_filters_by_region_and_skips_long_text(spark, tiny_dir)
 def test_rainfall_scans_skip_other_files_and_years(spark, tiny_dir):
     plan = physical_plan(rainfall.daily_rain(spark, tiny_dir))
     assert "In(file_id" in lines_with("PushedFilters", plan)
-    plan = physical_plan(rain_archive_load(spark, tiny_dir).where("year = 2020"))
+    plan = physical_plan(rainfall.rain_archive_load(spark, tiny_dir).where(F.col("year") == 2020))
     assert "= 2020" in lines_with("PartitionFilters", plan)

@@ -1,21 +1,28 @@
+import math
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from scarpline.jobs.loading import rain_archive_load
-from scarpline.operators import rain_archive
-from scarpline.operators.rain_lookup import RainGrid
+from scarpline.plans import rainfall
+from scarpline.plans.rainfall import rain_archive_load
 from scarpline.sources.schemas import SCHEMAS
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_near_quantile, assert_same_rows, rows_of
 
-YEARS = "year int, file_id bigint, epoch date"
+YEARS = "year int, file_id bigint, epoch date, status string"
 POINTS = "id int, day date, latitude double, longitude double"
 
 
 @pytest.fixture
 def years(table):
-    return table([(2013, 1, date(2013, 1, 1)), (2025, 2, date(2025, 1, 1))], YEARS)
+    return table([(2013, 1, date(2013, 1, 1), "ok"), (2025, 2, date(2025, 1, 1), "ok")], YEARS)
+
+
+def test_masked_rain_is_null_and_fill_values_are_dry(evaluate):
+    readings = [None, math.nan, -999.0, 1e20, 0.0, 3.5, 1e10]
+    cleaned = evaluate(rainfall.clean_rainfall(F.col("mm")), "mm double", readings)
+    assert cleaned == [None, None, 0.0, 0.0, 0.0, 3.5, 1e10]
 
 
 def test_the_two_storm_scenarios_are_sums_of_the_three_days_before(table, years):
@@ -32,19 +39,19 @@ def test_the_two_storm_scenarios_are_sums_of_the_three_days_before(table, years)
     columns = ("day", "rainfall", "rainfall_3d_cum")
 
     points = table([(n, day, 30.1, 79.1) for n, (day, _, _) in enumerate(storms)], POINTS)
-    looked_up = RainGrid(cells, years).with_rain_features(points, ["id"], F.col("day"))
+    grid = rainfall.index_cubes(cells, years)
+    looked_up = rainfall.with_rain_features(points, ["id"], grid, F.col("day"))
     assert_same_rows(looked_up.select(*columns), storms)
 
-    rolling = rain_archive.with_antecedent(rain_archive.daily_rain(cells, years))
+    days = rainfall.daily_readings(cells, years)
+    rolling = days.withColumn("rainfall_3d_cum", rainfall.antecedent_total())
     assert_same_rows(rolling.dropna().select(*columns), storms)
-    reached = rain_archive.reached_scenarios(rolling).select(F.year("day"), "scenario")
-    assert rows_of(reached) == [(2013, "storm_2013"), (2025, "storm_2013"), (2025, "storm_2025")]
 
 
 @pytest.mark.parametrize(
-    ("ties", "halfway"), [("smaller", (1.0, date(2013, 1, 1))), ("larger", (2.0, date(2013, 1, 3)))]
+    ("ties_up", "halfway"), [(False, (1.0, date(2013, 1, 1))), (True, (2.0, date(2013, 1, 3)))]
 )
-def test_ties_and_places_beyond_the_axes(table, years, ties, halfway):
+def test_ties_and_places_beyond_the_axes(table, years, ties_up, halfway):
     readings = [(1, offset, lat, 0.0, 1.0) for offset in (0, 2) for lat in (1.0, 2.0, 10.0)]
     points = [
         (0, date(2013, 1, 2), 1.5, 0.0),
@@ -52,8 +59,8 @@ def test_ties_and_places_beyond_the_axes(table, years, ties, halfway):
         (2, date(2013, 1, 1), -80.0, 170.0),
         (3, date(2014, 1, 1), 1.0, 0.0),
     ]
-    grid = RainGrid(table(readings, SCHEMAS["rain_cells"]), years, ties)
-    found = grid.nearest(table(points, POINTS), F.col("day"))
+    grid = rainfall.index_cubes(table(readings, SCHEMAS["rain_cells"]), years)
+    found = rainfall.with_nearest_reading(table(points, POINTS), grid, F.col("day"), ties_up)
     assert rows_of(found.select("id", "cell_lat", "rain_day", "rainfall")) == [
         (0, *halfway, 1.0),
         (1, 10.0, date(2013, 1, 3), 1.0),
@@ -62,6 +69,16 @@ def test_ties_and_places_beyond_the_axes(table, years, ties, halfway):
     ]
 
 
+def test_sketched_rain_quantiles(spark, small_dir):
+    wet = rainfall.daily_rain(spark, small_dir).toPandas().query("rainfall > 0")
+    months = wet.rainfall.groupby(pd.to_datetime(wet.day).dt.month)
+    estimates = rainfall.rain_quantiles_approx(spark, small_dir).collect()
+    assert {row.month: row.readings for row in estimates} == months.size().to_dict()
+    for month, _, *found in estimates:
+        for estimate, share in zip(found, (0.5, 0.95, 0.99), strict=True):
+            assert_near_quantile(estimate, months.get_group(month), share)
+
+
 def test_loading_a_year_again_replaces_that_year_only(spark, data_with, tmp_path, caplog):
     def cubes(depths: list[float]) -> str:
         header = {"variable_name": "rf", "dimension_names": ["t", "lat", "lon"]}

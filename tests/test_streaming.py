@@ -1,151 +1,175 @@
 """Streaming jobs end with the rows that the same work gives at rest, also after a crash."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scarpline.jobs.features import build_feature_table
-from scarpline.model.training import ForestSettings
-from scarpline.operators import catalog, features, imagery, rain_archive
-from scarpline.plans import forest, rainfall, terrain
-from scarpline.plans.catalog import clean_events
-from scarpline.sources.store import Workspace
-from scarpline.sources.tables import read_table
-from scarpline.streaming.base import read_deliveries, upsert
-from scarpline.streaming.points import PlotScores, PointFeatures
-from scarpline.streaming.rasters import ScenarioAlerts, VegetationIndex
-from scarpline.streaming.reports import CleanEvents, LatestReports, MonthlyEventCounts
+from scarpline import study
+from scarpline.functions.dates import parse_event_time
+from scarpline.plans import catalog, rainfall, terrain
+from scarpline.plans.features import build_feature_table
+from scarpline.plans.forest import ForestSettings, fit_forest, with_scores
+from scarpline.plans.training_data import training_matrix
+from scarpline.sources.folders import finished_folders
+from scarpline.streaming import deliveries
 from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
-def workspace(spark, tmp_path):
-    return Workspace(spark, tmp_path / "out")
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Land some rows of a job's source table as a new file, and let the job catch up."""
+def deliver(spark, tmp_path, out_dir):
+    """Land some rows of a table as a new file, and let a job catch up."""
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(job, data_dir: str, rows: slice):
-        source = pq.read_table(Path(data_dir) / f"{job.source}.parquet")
-        pq.write_table(source[rows], landing / f"{len(list(landing.iterdir()))}.parquet")
-        return job.catch_up(read_deliveries(spark, str(landing), job.source, files_per_batch=1))
+    def run(job, source: str, rows: slice):
+        delivery = landing / f"{len(list(landing.iterdir()))}.parquet"
+        pq.write_table(pq.read_table(source)[rows], delivery)
+        return job(spark, str(landing), out_dir=out_dir, files_per_batch=1)
 
     return run
 
 
 @pytest.fixture
-def run_with_crash(deliver):
-    """Deliver a table in three parts to a job that dies right after storing the second."""
-
-    def run(make_job, data_dir: str):
-        deliver(make_job(), data_dir, slice(0, None, 3))
-        doomed = make_job()
-        store = doomed.store
-
-        def store_and_die(batch, origin):
-            store(batch, origin)
-            raise InterruptedError("stopped before the batch was marked as done")
-
-        doomed.store = store_and_die
-        with pytest.raises(StreamingQueryException, match="stopped before"):
-            deliver(doomed, data_dir, slice(1, None, 3))
-        return deliver(make_job(), data_dir, slice(2, None, 3))
+def run_with_crash(deliver, out_dir):
+    """Deliver a table in three parts. The second is stored, but never marked as done."""
+
+    def run(job, source: str):
+        deliver(job, source, slice(0, None, 3))
+        deliver(job, source, slice(1, None, 3))
+        marks = list(Path(out_dir).glob("progress/*/commits/*1*"))
+        assert marks
+        for mark in marks:
+            mark.unlink()
+        return deliver(job, source, slice(2, None, 3))
 
     return run
 
 
-def test_clean_events(spark, awkward_dir, workspace, run_with_crash):
-    result = run_with_crash(lambda: CleanEvents(workspace), awkward_dir)
-    columns = ("event_id", "event_time", "latitude", "longitude")
-    stored = workspace.table("clean_events").read()
-    assert_same_rows(stored.select(*columns), clean_events(spark, awkward_dir).select(*columns))
-    reports = read_table(spark, awkward_dir, "slide_reports")
-    assert result.count() == catalog.in_region(reports).count()
-    statuses = result.selectExpr("status", "event_time IS NULL").distinct()
+def test_clean_events(spark, awkward_dir, out_dir, run_with_crash):
+    source = f"{awkward_dir}/slide_reports.parquet"
+    result = run_with_crash(deliveries.stream_clean_events, source)
+    at_rest = catalog.clean_events(spark, awkward_dir)
+    events = spark.read.parquet(f"{out_dir}/clean_events")
+    assert_same_rows(events.select(*at_rest.columns), at_rest)
+    in_region = spark.read.parquet(source).where(catalog.in_study_region(spark))
+    assert result.count() == in_region.count()
+    statuses = result.select("status", F.isnull("event_time")).distinct()
     assert rows_of(statuses) == [("bad_date", True), ("clean", False), ("no_coordinates", False)]
 
 
-def test_monthly_event_counts(spark, awkward_dir, workspace, run_with_crash):
+def test_monthly_event_counts(spark, awkward_dir, run_with_crash):
+    source = f"{awkward_dir}/slide_reports.parquet"
     expected = (
-        catalog.with_event_time(read_table(spark, awkward_dir, "slide_reports"))
+        spark.read.parquet(source)
+        .withColumn("event_time", parse_event_time("event_date"))
         .dropna(subset="event_time")
-        .groupBy(*catalog.DIVISION, F.year("event_time"), F.month("event_time"))
+        .groupBy("country_name", "admin_division_name", F.year("event_time"), F.month("event_time"))
         .agg(F.count("*"), F.count_distinct("event_id"))
     )
-    assert_same_rows(run_with_crash(lambda: MonthlyEventCounts(workspace), awkward_dir), expected)
+    assert_same_rows(run_with_crash(deliveries.stream_monthly_event_counts, source), expected)
 
 
-def test_latest_reports(spark, awkward_dir, workspace, run_with_crash):
-    result = run_with_crash(lambda: LatestReports(workspace), awkward_dir)
+def test_latest_reports(spark, awkward_dir, run_with_crash):
+    source = f"{awkward_dir}/slide_reports.parquet"
+    result = run_with_crash(deliveries.stream_latest_reports, source)
     newest_first = Window.partitionBy("event_id").orderBy(*map(F.desc, result.columns[1:]))
-    reports = read_table(spark, awkward_dir, "slide_reports")
-    expected = reports.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-    assert_same_rows(result, expected.select(*result.columns))
+    aged = spark.read.parquet(source).withColumn("age", F.row_number().over(newest_first))
+    assert_same_rows(result, aged.where(F.col("age") == 1).select(*result.columns))
 
 
-def test_point_features(spark, awkward_dir, workspace, run_with_crash):
-    result = run_with_crash(lambda: PointFeatures(workspace, awkward_dir), awkward_dir)
+def test_point_features(spark, awkward_dir, out_dir, run_with_crash):
+    source = f"{awkward_dir}/survey_points.parquet"
+    result = run_with_crash(partial(deliveries.stream_point_features, data_dir=awkward_dir), source)
     at_rest = build_feature_table(spark, awkward_dir)
-    assert_same_rows(workspace.table("feature_table").read(), at_rest)
-    assert result.where("complete").count() == at_rest.count()
-    points = read_table(spark, awkward_dir, "survey_points")
-    assert rows_of(result.select("point_id")) == rows_of(points.select("point_id"))
+    batches = finished_folders(spark, f"{out_dir}/feature_table/batch=*")
+    assert_same_rows(spark.read.parquet(*batches), at_rest)
+    assert result.where(F.col("complete")).count() == at_rest.count()
+    assert_same_rows(result.select("point_id"), spark.read.parquet(source).select("point_id"))
 
 
-def test_plot_scores_come_from_the_first_stored_forest(
-    spark, awkward_dir, workspace, run_with_crash
-):
+def test_plot_scores_come_from_the_first_stored_forest(spark, awkward_dir, run_with_crash):
     forests = [ForestSettings(trees=6, groves=1, max_depth=4, seed=seed) for seed in range(3)]
     starts = iter(forests)
-    result = run_with_crash(lambda: PlotScores(workspace, awkward_dir, next(starts)), awkward_dir)
-    plots = features.with_interaction(read_table(spark, awkward_dir, "field_plots"))
-    at_rest = forest.plot_forest(spark, awkward_dir, forests[0]).predict(plots)
-    expected = at_rest.select("plot_id", F.isnotnull("probability"), "probability", "prediction")
-    assert rows_of(result) == rows_of(expected)
-
 
-def test_scenario_alerts(spark, tiny_dir, workspace, run_with_crash):
-    expected = rain_archive.reached_scenarios(rainfall.rolling_antecedent_rain(spark, tiny_dir))
-    assert not expected.isEmpty()
-    alerts = run_with_crash(lambda: ScenarioAlerts(workspace, tiny_dir), tiny_dir)
-    assert_same_rows(alerts, expected)
+    def score_with_next_settings(spark, landing_dir, **options):
+        return deliveries.stream_score_plots(
+            spark, landing_dir, awkward_dir, settings=next(starts), **options
+        )
+
+    source = f"{awkward_dir}/field_plots.parquet"
+    result = run_with_crash(score_with_next_settings, source)
+    danger = F.col("rainfall_3d_cum") * F.col("slope")
+    plots = spark.read.parquet(source).withColumn("rain_slope_danger", danger)
+    first = fit_forest(training_matrix(spark, awkward_dir), "plot_id", forests[0])
+    expected = with_scores(plots, first).select(
+        "plot_id", F.isnotnull("probability"), "probability", "prediction"
+    )
+    assert rows_of(result) == rows_of(expected)
 
 
-def test_a_late_day_completes_an_alert_once(data_with, workspace, deliver):
+def test_scenario_alerts(spark, tiny_dir, run_with_crash):
+    expected = [
+        (scenario.name, *day)
+        for day in rainfall.rolling_antecedent_rain(spark, tiny_dir).dropna().collect()
+        for scenario in study.SCENARIOS
+        if day.rainfall >= scenario.rainfall
+        and round(day.rainfall_3d_cum, 6) >= scenario.rainfall_3d_cum
+    ]
+    assert expected
+    job = partial(deliveries.stream_scenario_alerts, data_dir=tiny_dir)
+    assert_same_rows(run_with_crash(job, f"{tiny_dir}/rain_cells.parquet"), expected)
+
+
+@pytest.mark.parametrize(
+    ("spell", "scenarios"),
+    [
+        ([11.55, 22.74, 46.03, 81.56], ["storm_2013"]),
+        ([116.52, 35.74, 20.93, 109.69], ["storm_2013", "storm_2025"]),
+    ],
+)
+def test_a_late_day_completes_an_alert_once(data_with, deliver, spell, scenarios):
     header = {"variable_name": "rf", "dimension_names": ["t", "lat", "lon"]}
     data_dir = data_with(
         rain_files=[{"file_id": 1, "file_name": "2020.nc", "time_units": "2020-07-01", **header}],
         rain_cells=[
             {"file_id": 1, "time_offset": offset, "lat": 1.0, "lon": 2.0, "rain_mm": mm}
-            for offset, mm in enumerate([11.55, 22.74, 46.03, 81.56])
+            for offset, mm in enumerate(spell)
         ],
     )
-    job = ScenarioAlerts(workspace, data_dir)
-    assert deliver(job, data_dir, slice(0, 0)).isEmpty()
-    assert deliver(job, data_dir, slice(1, 4)).isEmpty()
-    alert = ("storm_2013", date(2020, 7, 4), 1.0, 2.0, 81.56, 80.32)
-    assert_same_rows(deliver(job, data_dir, slice(0, 1)), [alert])
-    assert_same_rows(deliver(job, data_dir, slice(0, 4)), [alert])
+    job = partial(deliveries.stream_scenario_alerts, data_dir=data_dir)
+    source = f"{data_dir}/rain_cells.parquet"
+    assert deliver(job, source, slice(0, 0)).isEmpty()
+    assert deliver(job, source, slice(1, 4)).isEmpty()
+    alerts = [(name, date(2020, 7, 4), 1.0, 2.0, spell[3], sum(spell[:3])) for name in scenarios]
+    assert_same_rows(deliver(job, source, slice(0, 1)), alerts)
+    assert_same_rows(deliver(job, source, slice(0, 4)), alerts)
+
+
+def test_vegetation_index(spark, awkward_dir, run_with_crash):
+    job = partial(deliveries.stream_vegetation_index, data_dir=awkward_dir)
+    result = run_with_crash(job, f"{awkward_dir}/scene_pixels.parquet")
+    medians = terrain.median_composite(spark, awkward_dir)
+    at_rest = medians.join(terrain.vegetation_index(spark, awkward_dir), study.PIXEL)
+    assert_same_rows(result, at_rest.select(*result.columns))
 
 
-def test_vegetation_index(spark, awkward_dir, workspace, run_with_crash):
-    result = run_with_crash(lambda: VegetationIndex(workspace, awkward_dir), awkward_dir)
-    at_rest = imagery.with_vegetation_index(terrain.median_composite(spark, awkward_dir))
-    assert_same_rows(result, at_rest.select(*result.columns))
+def test_upserts_keep_the_newest_row_also_for_null_keys(table, out_dir, stored):
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [("a", None), (None, 2)]]):
+        deliveries.upsert(table(rows, "key string, value int"), batch_id, f"{out_dir}/t", ["key"])
+    newest = deliveries.newest_per_key(stored("t"), ["key"]).drop("batch_id")
+    assert_same_rows(newest, [("a", None), ("b", 1), (None, 2)])
 
 
-def test_upserts_are_compacted(table, workspace):
-    stored = workspace.table("counts")
-    for value in range(7):
-        upsert(stored, table([(value % 4, value)], "key int, value int"), ["key"], compact_at=3)
-        assert stored.write_count() < 3
-    assert rows_of(stored.read_latest("key")) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+def test_upserts_are_compacted(table, out_dir, stored, monkeypatch):
+    monkeypatch.setattr(deliveries, "COMPACTION_BATCHES", 3)
+    for batch_id in range(7):
+        change = table([(batch_id % 4, batch_id)], "key int, value int")
+        deliveries.upsert(change, batch_id, f"{out_dir}/t", ["key"])
+    assert stored("t").count() == 5
+    newest = deliveries.newest_per_key(stored("t"), ["key"]).drop("batch_id")
+    assert rows_of(newest) == [(0, 4), (1, 5), (2, 6), (3, 3)]

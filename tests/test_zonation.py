@@ -1,79 +1,65 @@
-"""Terrain bands, smoothing and patches on rasters small enough to work out by hand."""
+"""Smoothing, masks, classes and patches against versions worked out by brute force."""
 
-import math
 from itertools import product
 
 import numpy as np
 import pytest
 
-from scarpline import settings
-from scarpline.operators import grids, terrain, zoning
+from scarpline import study
 from scarpline.plans import zonation
-from scarpline.sources.schemas import SCHEMAS
 from tests.brute_force import blurred, connected_groups
 from tests.compare import assert_same_rows
 
-SAMPLES = "layer string, map_row bigint, map_col bigint, score double"
+CELLS = "smoothed double, slope double, elevation double"
 ZONES = "layer string, map_row bigint, map_col bigint, probability double, risk_class string"
 
 
-@pytest.fixture
-def dem(table):
-    def make(height, side: int = 1):
-        pixels = product(range(-side, side + 1), repeat=2)
-        return table([(r, c, float(height(r, c))) for r, c in pixels], SCHEMAS["dem_pixels"])
-
-    return make
-
-
-def centre(raster):
-    return raster.where("pixel_row = 0 AND pixel_col = 0").first()
-
-
-def test_a_plane_that_rises_to_the_east(dem):
-    plane = dem(lambda row, col: 30 * col)
-    sloped = terrain.with_slope_and_aspect(plane, spacing=30)
-    assert (centre(sloped).slope, centre(sloped).aspect) == (45, 270)
-    assert sloped.dropna().count() == 1
-    assert centre(terrain.with_curvature(plane)).curvature == 0
-
-
-def test_a_lone_peak(dem, as_if_large):
-    peak = dem(lambda row, col: 317 * (row == col == 0), side=12)
-    assert centre(terrain.with_curvature(peak)).curvature == -8 * 317
-    position = centre(terrain.with_topographic_position(peak))
-    assert (position.pixels, position.mean_elevation, position.tpi) == (317, 1, 316)
-
-
-def test_evenly_lit_ground_is_not_stretched(dem):
-    shaded = terrain.with_hillshade(dem(lambda row, col: 100)).collect()
-    assert [cell.shade for cell in shaded] == pytest.approx([math.sqrt(0.5)] * 9)
+def outlook(layer: str, row: int, col: int, score: float) -> dict:
+    return {
+        "geometry": {"coordinates": [(col + 0.5) / 50, (row + 0.5) / 50]},
+        "properties": {"layer": layer, "score": score},
+    }
 
 
 @pytest.mark.parametrize(("sigma", "reach"), [(1.5, 6), (3.5, 14)])
-def test_smoothing_mirrors_as_often_as_needed(table, as_if_large, sigma, reach):
+def test_smoothing_mirrors_as_often_as_needed(spark, data_with, as_if_large, sigma, reach):
     rng = np.random.default_rng(3)
     layers = {"wide": rng.random((35, 41)), "narrow": rng.random((2, 19))}
     layers["wide"][0, 3] = np.nan
     samples = [
-        (name, row * 2 - 9, col - 5, score)
+        outlook(name, row * 2 - 9, col - 5, score)
         for name, matrix in layers.items()
         for (row, col), score in np.ndenumerate(matrix)
         if not np.isnan(score)
     ]
-    grid = grids.cell_means(table(samples, SAMPLES), "layer", "score")
-    result = grids.with_smoothed(grid, "layer", "mean", sigma).toPandas()
+    grid = zonation.grid_cell_means(spark, data_with(outlook_cells=samples))
+    result = zonation.with_smoothed(grid, "layer", "mean_score", sigma).toPandas()
+    assert set(result.layer) == set(layers)
     for name, cells in result.groupby("layer"):
         smoothed = cells.pivot(index="map_row", columns="map_col", values="smoothed")
         np.testing.assert_allclose(smoothed, blurred(layers[name], sigma, reach), atol=1e-12)
 
 
-def test_smoothing_leaves_an_even_layer_exactly_as_it_is(table):
-    samples = table([("a", r, c, 0.3) for r, c in product(range(9), repeat=2)], SAMPLES)
-    grid = grids.with_smoothed(grids.cell_means(samples, "layer", "score"), "layer", "mean", 1.5)
+def test_smoothing_leaves_an_even_layer_exactly_as_it_is(spark, data_with):
+    samples = [outlook("a", row, col, 0.3) for row, col in product(range(9), repeat=2)]
+    grid = zonation.gaussian_smooth(spark, data_with(outlook_cells=samples))
     assert {cell.smoothed for cell in grid.collect()} == {0.3}
 
 
+@pytest.mark.parametrize("zoning", [study.FINE_ZONING, study.COARSE_ZONING])
+def test_an_edge_belongs_to_the_higher_class(table, zoning):
+    cells = table([(value, None, None) for value in (0.0, *zoning.edges, 1.0, None)], CELLS)
+    classes = [cell.risk_class for cell in zonation.with_risk_classes(cells, zoning).collect()]
+    assert classes == [*study.RISK_COLOURS, "Very High", "Masked"]
+
+
+@pytest.mark.parametrize(("zoning", "alpine"), [(study.FINE_ZONING, None), (study.COARSE_ZONING, 0)])
+def test_masks(table, zoning, alpine):
+    rows = [(None, 4.9, 0.0), (0.7, 4.9, 5001.0), (1.2, 5.0, 5000.0), (-0.1, None, None)]
+    zones = zonation.with_risk_classes(table(rows, CELLS), zoning)
+    assert [cell.probability for cell in zones.collect()] == [0.0, alpine, 1.0, 0.0]
+
+
 def expected_patches(zones) -> list[tuple]:
     high = {
         (cell.layer, cell.map_row, cell.map_col): cell.probability
@@ -93,8 +79,8 @@ def expected_patches(zones) -> list[tuple]:
 
 
 @pytest.mark.parametrize("tile_side", [2, 256])
-def test_patches_follow_paths_of_any_length(table, configure, tile_side):
-    configure({settings.TILE_SIDE: tile_side})
+def test_patches_follow_paths_of_any_length(table, monkeypatch, tile_side):
+    monkeypatch.setattr(study, "TILE_SIDE", tile_side)
     rng = np.random.default_rng(5)
     shapes = {
         "serpent": lambda r, c: r % 2 == 0 or c == (24 if r % 4 == 1 else -20),
@@ -106,7 +92,7 @@ def test_patches_follow_paths_of_any_length(table, configure, tile_side):
         for (layer, is_high), r, c in product(shapes.items(), range(-20, 21), range(-20, 25))
     ]
     zones = table(cells, ZONES)
-    assert_same_rows(zoning.patches(zones), expected_patches(zones))
+    assert_same_rows(zonation.outline_patches(zones), expected_patches(zones))
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
