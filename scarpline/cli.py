@@ -189,7 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     kinds = parser.add_subparsers(required=True, dest="kind")
     for kind, (purpose, targets) in KINDS.items():
-        commands = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
+        group = kinds.add_parser(kind, help=purpose)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for target in targets:
             description = inspect.getdoc(target)
             command = commands.add_parser(

@@ -111,9 +111,8 @@ def _cut_spans(
         # rows fit between the cuts, each of their values becomes a piece of its own.
         is_listed = F.lit(6 * span.size / accuracy <= listed_rows) & value.between(first, last)
         side = F.signum(value - first) + F.signum(value - last)
-        tags.append(
-            F.struct(side.alias("side"), F.when(is_listed, value).alias("own"), value.alias("value"))
-        )
+        own = F.when(is_listed, value)
+        tags.append(F.struct(side.alias("side"), own.alias("own"), value.alias("value")))
     counted = (
         rows.select(F.posexplode(F.array(*tags)).alias("span", "tag"))
         .select("span", "tag.*")

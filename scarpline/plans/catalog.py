@@ -181,8 +181,9 @@ def merge_new_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     catalog = f"{out_dir}/catalog"
     inserted = outcomes.where(F.col("status") == "inserted")
     if stored := finished_folders(spark, catalog):
-        entered = spark.read.parquet(*stored).where(F.isnull("event_id")).select(identity).distinct()
-        inserted = inserted.select("*", identity).join(entered.hint("merge"), "identity", "anti")
+        by_hand = spark.read.parquet(*stored).where(F.isnull("event_id"))
+        added = by_hand.select(identity).distinct()
+        inserted = inserted.select("*", identity).join(added.hint("merge"), "identity", "left_anti")
     else:
         reports.write.parquet(new_folder(spark, catalog))
     inserted.to(reports.schema).write.parquet(new_folder(spark, catalog))

@@ -201,7 +201,9 @@ def fit_forest(
     return Forest(nodes.withMetadata("feature", {"names": features}))
 
 
-def node_table(spark: SparkSession, model: RandomForestClassificationModel, grove: int) -> DataFrame:
+def node_table(
+    spark: SparkSession, model: RandomForestClassificationModel, grove: int
+) -> DataFrame:
     """The nodes of a Spark ML forest, read from the Parquet files in which it is saved."""
     path = scratch_folder(spark, "grove")
     model.save(path)
@@ -365,7 +367,8 @@ def out_of_bag(
     follow from the rows' keys. Returns the rows' ``key``, ``label``, ``oob_trees`` and
     ``oob_probability``, and the share of the scored rows whose label that predicts.
     """
-    forest = fit_forest(matrix, key, replace(settings, groves=OUT_OF_BAG_SAMPLES), shared_draws=True)
+    settings = replace(settings, groves=OUT_OF_BAG_SAMPLES)
+    forest = fit_forest(matrix, key, settings, shared_draws=True)
     trees, votes = F.lit(0), F.lit(0.0)
     for index, (grove, grove_trees) in enumerate(forest.groves.items()):
         is_unseen = bootstrap_copies(key, grove, settings.seed) == 0

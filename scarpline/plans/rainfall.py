@@ -41,7 +41,9 @@ def clean_rainfall(reading: Column) -> Column:
 # The files
 
 
-def choose_year_files(rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS) -> DataFrame:
+def choose_year_files(
+    rain_files: DataFrame, years: tuple[int, int] = study.RAIN_YEARS
+) -> DataFrame:
     """Each accepted ``year`` with its ``file_id``, ``epoch`` and ``status``.
 
     A year's file is the first cube, by name and then id, that has the year anywhere in its name.

@@ -123,7 +123,8 @@ def stream_monthly_event_counts(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the ``reports`` and distinct ``events`` per division and month in ``monthly_counts``."""
-    table, key = f"{out_dir}/monthly_counts", ["country_name", "admin_division_name", "year", "month"]
+    table = f"{out_dir}/monthly_counts"
+    key = ["country_name", "admin_division_name", "year", "month"]
     reports = (
         spark.readStream.schema(SCHEMAS["slide_reports"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -303,7 +304,8 @@ def stream_scenario_alerts(
     """
     delivered, alerts = f"{out_dir}/delivered_rain", f"{out_dir}/scenario_alerts"
     alert_schema = """
-        scenario string, day date, lat double, lon double, rainfall double, rainfall_3d_cum double"""
+        scenario string, day date, lat double, lon double,
+        rainfall double, rainfall_3d_cum double"""
     day, reading = F.col("day"), ["day", "lat", "lon"]
     least_rainfall = min(scenario.rainfall for scenario in study.SCENARIOS)
 

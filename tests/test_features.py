@@ -1,4 +1,4 @@
-"""What the feature jobs do when rainfall is missing. Their rows are tested against SQL elsewhere."""
+"""The feature jobs when rainfall is missing. Their rows are tested against SQL elsewhere."""
 
 from pathlib import Path
 

@@ -53,7 +53,9 @@ def test_an_edge_belongs_to_the_higher_class(table, zoning):
     assert classes == [*study.RISK_COLOURS, "Very High", "Masked"]
 
 
-@pytest.mark.parametrize(("zoning", "alpine"), [(study.FINE_ZONING, None), (study.COARSE_ZONING, 0)])
+@pytest.mark.parametrize(
+    ("zoning", "alpine"), [(study.FINE_ZONING, None), (study.COARSE_ZONING, 0.0)]
+)
 def test_masks(table, zoning, alpine):
     rows = [(None, 4.9, 0.0), (0.7, 4.9, 5001.0), (1.2, 5.0, 5000.0), (-0.1, None, None)]
     zones = zonation.with_risk_classes(table(rows, CELLS), zoning)
