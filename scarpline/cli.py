@@ -164,6 +164,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A long job, or one batch of a stream, generates more classes than are cached by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark then clears the checkpoints of this run once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

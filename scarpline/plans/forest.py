@@ -81,7 +81,7 @@ class ForestSettings:
     min_leaf_rows: int = 5
     max_depth: int = 15
     max_bins: int = 32
-    groves: int = 6
+    groves: int = 8
     seed: int = study.SEED
 
 

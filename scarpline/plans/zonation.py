@@ -223,14 +223,15 @@ def events_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outline_patches(zones: DataFrame) -> DataFrame:
-    """The contiguous high-risk areas of each layer, named by their first cell.
+def high_risk_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contiguous high-risk areas of each map, with their size and extent.
 
-    Cells touch along a side, not at a corner.
+    Cells touch along a side, not at a corner. A patch is named by its first cell.
     """
-    ensure_checkpoint_dir(zones.sparkSession)
+    ensure_checkpoint_dir(spark)
     cells = (
-        zones.where(F.col("risk_class").isin(*study.HIGH_RISK_CLASSES))
+        risk_zones(spark, data_dir)
+        .where(F.col("risk_class").isin(*study.HIGH_RISK_CLASSES))
         .select("layer", *MAP_CELL, "probability")
         .checkpoint()
     )
@@ -254,8 +255,3 @@ def outline_patches(zones: DataFrame) -> DataFrame:
         )
         .select("layer", "first.*", "cells", "max_row", "min_col", "max_col", "max_probability")
     )
-
-
-def high_risk_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contiguous high-risk areas of each map, with their size and extent."""
-    return outline_patches(risk_zones(spark, data_dir))

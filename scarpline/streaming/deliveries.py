@@ -29,7 +29,13 @@ from scarpline.plans.rainfall import (
 )
 from scarpline.plans.terrain import TERRAIN_TABLES, composite_pixels, is_clear_scene, terrain_bands
 from scarpline.plans.training_data import training_matrix
-from scarpline.sources.folders import fingerprint, finished_folders, latest_folder, new_folder
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    fingerprint,
+    finished_folders,
+    latest_folder,
+    new_folder,
+)
 from scarpline.sources.schemas import SCHEMAS
 from scarpline.study import ANTECEDENT_DAYS, PIXEL, RAIN_FEATURES, TERRAIN_BANDS
 
@@ -302,6 +308,7 @@ def stream_scenario_alerts(
 
     An alert is written once, as soon as the day and the three before it have all arrived.
     """
+    ensure_checkpoint_dir(spark)
     delivered, alerts = f"{out_dir}/delivered_rain", f"{out_dir}/scenario_alerts"
     alert_schema = """
         scenario string, day date, lat double, lon double,
@@ -336,8 +343,9 @@ def stream_scenario_alerts(
 
         earlier = finished_folders(spark, f"{alerts}/batch=*")
         raised = spark.read.schema(alert_schema).parquet(*earlier).where(is_touched)
-        new_alerts = due.join(raised.hint("merge"), ["scenario", *reading], "left_anti")
-        new_alerts.write.parquet(new_folder(spark, f"{alerts}/batch={batch_id}"))
+        fresh = due.join(raised.hint("merge"), ["scenario", *reading], "left_anti").checkpoint()
+        if not fresh.isEmpty():
+            fresh.write.parquet(new_folder(spark, f"{alerts}/batch={batch_id}"))
 
     rain_cells = (
         spark.readStream.schema(SCHEMAS["rain_cells"])

@@ -81,7 +81,7 @@ def expected_patches(zones) -> list[tuple]:
 
 
 @pytest.mark.parametrize("tile_side", [2, 256])
-def test_patches_follow_paths_of_any_length(table, monkeypatch, tile_side):
+def test_patches_follow_paths_of_any_length(spark, table, monkeypatch, tile_side):
     monkeypatch.setattr(study, "TILE_SIDE", tile_side)
     rng = np.random.default_rng(5)
     shapes = {
@@ -94,7 +94,8 @@ def test_patches_follow_paths_of_any_length(table, monkeypatch, tile_side):
         for (layer, is_high), r, c in product(shapes.items(), range(-20, 21), range(-20, 25))
     ]
     zones = table(cells, ZONES)
-    assert_same_rows(zonation.outline_patches(zones), expected_patches(zones))
+    monkeypatch.setattr(zonation, "risk_zones", lambda spark, data_dir: zones)
+    assert_same_rows(zonation.high_risk_patches(spark, "unused"), expected_patches(zones))
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
