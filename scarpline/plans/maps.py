@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from scarpline import study
 from scarpline.plans.catalog import clean_events
-from scarpline.plans.districts import district_label_points, district_rings, ring_edges
+from scarpline.plans.districts import (
+    district_label_points,
+    district_rings,
+    outer_rings,
+    region_districts,
+    ring_edges,
+)
 from scarpline.plans.features import build_feature_table
 from scarpline.plans.forest import (
     Forest,
@@ -358,7 +364,8 @@ def risk_map_images(
     coloured = with_colours(zones.withColumnRenamed("scenario", "layer"), shades)
 
     if matching_paths(spark, f"{data_dir}/districts.parquet"):
-        lines = outline_cells(district_rings(spark, data_dir)).withColumn("is_line", F.lit(True))
+        shapes = region_districts(spark, data_dir).select("outline", "geometry").distinct()
+        lines = outline_cells(outer_rings(shapes)).withColumn("is_line", F.lit(True))
         ink = F.when(F.col("is_line"), OUTLINE_OPACITY).otherwise(0.0)
         coloured = coloured.join(lines.hint("merge"), MAP_CELL, "left").withColumns(
             {name: F.col(name) * (1 - ink) + ink * OUTLINE_GREY for name in CHANNELS}

@@ -366,9 +366,9 @@ def with_nearest_reading(
     without a cube, where all the others are null. Halfway between two values on an axis a point
     takes the smaller, or the larger if ``ties_up``. ``points`` should be cheap to compute.
     """
-    snapped = points.withColumn("rain_year", F.year(day))
-    for axis, target in enumerate([F.dayofyear(day) - 1, F.col("latitude"), F.col("longitude")]):
-        snapped = _snap(snapped, grid, axis, target, ties_up)
+    snapped = points.withColumns({"rain_year": F.year(day), "day_no": F.dayofyear(day) - 1})
+    for axis, target in enumerate(["day_no", "latitude", "longitude"]):
+        snapped = _snap(snapped, grid, axis, F.col(target), ties_up)
 
     # While the points are few they pick their readings out of the scan, and nothing is shuffled.
     keys, readings, point_count = [*AXES, "rain_year"], grid.readings, points.count()

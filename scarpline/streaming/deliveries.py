@@ -42,6 +42,9 @@ from scarpline.study import ANTECEDENT_DAYS, PIXEL, RAIN_FEATURES, TERRAIN_BANDS
 CATCH_UP = {"availableNow": True}
 FILES_PER_BATCH = 1000
 
+# The copies of one event are spread over at most this many tasks.
+REPEAT_SALTS = 256
+
 # An upserted table is written afresh, without its superseded rows, once in this many batches.
 COMPACTION_BATCHES = 64
 
@@ -141,8 +144,15 @@ def stream_monthly_event_counts(
         .select(*key, "event_id")
     )
 
-    # Counting first sightings keeps the ids of a busy month out of any single state row.
-    first_sightings = reports.dropDuplicates().withColumn("is_first", F.lit(True))
+    # Counting first sightings keeps the ids of a busy month out of any single state row. A stream
+    # drops duplicates only after the shuffle, so an event's copies are first thinned under salts.
+    first_sightings = (
+        reports.withColumn("salt", F.spark_partition_id() % REPEAT_SALTS)
+        .dropDuplicates()
+        .drop("salt")
+        .dropDuplicates()
+        .withColumn("is_first", F.lit(True))
+    )
     (
         reports.withColumn("is_first", F.lit(False))
         .unionByName(first_sightings)

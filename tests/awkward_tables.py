@@ -242,6 +242,7 @@ def _districts() -> list[dict]:
     polygon = shape("Polygon", [square, hole])
     rows = [
         (facts(ADM2_NAME="Mékā", DISTRICT="other"), polygon),
+        (facts(ADM2_NAME="Same outline"), polygon),
         (facts(ADM2_NAME=None, DISTRICT="Upper", district="lower"), shape("Polygon", [bow_tie])),
         (facts(district="Mékā"), shape("MultiPolygon", [[square], [], [[]], [hole]])),
         (facts(adm2_name="wrong case"), shape("MultiPolygon", [[rectangle(5, 5, 6, 6)]])),

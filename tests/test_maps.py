@@ -17,7 +17,7 @@ from tests.compare import rows_of
 
 SMALL = ForestSettings(trees=8, groves=2, max_depth=5)
 COLOURED = "layer string, map_row bigint, map_col bigint, red double, green double, blue double"
-RINGS = "district_id bigint, ring_no int, ring array<array<double>>"
+RINGS = "outline string, ring_no int, ring array<array<double>>"
 
 
 def assert_zoned(cells: pd.DataFrame, rules: study.Zoning, reach: int) -> None:
@@ -125,7 +125,7 @@ def test_every_cell_comes_back_out_of_its_tile(table, monkeypatch):
 
 
 def test_outlines_are_unbroken(table):
-    rings = table([(1, 0, rectangle(-0.03, -0.01, 0.07, 0.05))], RINGS)
+    rings = table([("a", 0, rectangle(-0.03, -0.01, 0.07, 0.05))], RINGS)
     border = [(r, c) for r in range(-1, 3) for c in range(-2, 4) if r in (-1, 2) or c in (-2, 3)]
     assert rows_of(maps.outline_cells(rings)) == border
 
