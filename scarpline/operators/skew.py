@@ -16,8 +16,8 @@ SAMPLE_SHARE = 0.01
 HOT_SAMPLE_ROWS = 20
 MOST_HOT_KEYS = 256
 
-# Salts are hashed to tasks, so it takes several per core to load the cores evenly.
-SALTS_PER_CORE = 8
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 8
 
 
 def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,7 +50,7 @@ def skewed_lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     ensure_checkpoint_dir(rows.sparkSession)
-    most_salts = rows.sparkSession.sparkContext.defaultParallelism * SALTS_PER_CORE
+    most_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SALTS_PER_TASK
     hot = (
         hot_keys(rows, keys)
         .select(*keys, F.least("count", F.lit(most_salts)).cast("int").alias("salts"))

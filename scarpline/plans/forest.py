@@ -263,7 +263,7 @@ def with_votes(rows: DataFrame, forest: Forest) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(groves), sums.ravel())
 
     votes = count_votes(F.array(*forest.features).cast("array<double>"))
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return spread.withColumn("votes", F.when(is_complete(forest.features), votes))
 
 
@@ -521,7 +521,8 @@ def explain(rows: DataFrame, key: str, forest: Forest) -> DataFrame:
     # Pieces are few and costly, so they are dealt to the tasks in turn and not by their hash.
     inputs = rows.select(key, *features).dropna()
     blocks = max(1, math.ceil(inputs.count() / EXPLAINED_BLOCK_ROWS))
-    tasks = max(1, min(blocks * len(groves), 4 * rows.sparkSession.sparkContext.defaultParallelism))
+    most_tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(blocks * len(groves), most_tasks))
     summed = (
         inputs.withColumn("grove", F.explode(F.lit(list(groves)).cast("array<int>")))
         .withColumn("piece", F.col("grove") * blocks + F.pmod(F.xxhash64(key), F.lit(blocks)))
@@ -580,17 +581,19 @@ def shap_summary(
         spark.read.parquet(folder)
         .groupBy("feature")
         .agg(
-            F.count("*"),
-            F.avg("contribution"),
-            F.avg(F.abs("contribution")),
-            F.first("base_value"),
-            F.avg("probability"),
+            F.count("*").alias("plots"),
+            F.avg("contribution").alias("mean_contribution"),
+            F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
+            F.first("base_value").alias("base_value"),
+            F.avg("probability").alias("mean_probability"),
         )
-        .collect()
-    ) or [(name, 0, 0.0, 0.0, None, None) for name in forest.features]
-    ranked = sorted(means, key=lambda row: (-row[3], row[0]))
+    )
+    found = {row.feature: row.asDict() for row in means.collect()}
+    nothing = {"plots": 0, "mean_contribution": 0.0, "mean_abs_contribution": 0.0}
+    lines = [found.get(name, {"feature": name, **nothing}) for name in forest.features]
+    lines.sort(key=lambda line: (-line["mean_abs_contribution"], line["feature"]))
     return spark.createDataFrame(
-        [(*row[:4], position, *row[4:]) for position, row in enumerate(ranked, start=1)],
+        [{**line, "position": position} for position, line in enumerate(lines, start=1)],
         """feature string, plots bigint, mean_contribution double, mean_abs_contribution double,
         position int, base_value double, mean_probability double""",
     )

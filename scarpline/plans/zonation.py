@@ -63,11 +63,13 @@ def full_grid(cells: DataFrame, layer: str) -> DataFrame:
     is_row, stretch = F.col("axis") == 0, F.col("stretch")
     last_row, last_col = (F.max(F.when(on, stretch)).over(whole_layer) for on in (is_row, ~is_row))
     tile = F.when(is_row, F.array(stretch, "across")).otherwise(F.array("across", stretch))
+    # A tile is tiny until it unfolds, so adaptive execution must not merge the partitions.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         stretches.withColumn("last_across", F.when(is_row, last_col).otherwise(last_row))
         .withColumn("across", F.explode(F.sequence(F.lit(0), "last_across")))
         .withColumn("tile", tile)
-        .repartition(cells.sparkSession.sparkContext.defaultParallelism, layer, "tile")
+        .repartition(tasks, layer, "tile")
         .groupBy(layer, "tile")
         .agg(
             F.any_value(F.when(is_row, F.col("lines")), True).alias("rows"),

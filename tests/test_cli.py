@@ -36,6 +36,15 @@ def test_a_stage_without_its_input_stops_with_a_message(spark, tiny_dir, tmp_pat
     assert "feature_table; run the job that writes it" in caplog.text
 
 
+def test_a_missing_table_or_column_is_named(table, tmp_path, caplog):
+    arguments = ["query", "slope_aspect", "--data", str(tmp_path)]
+    assert main(arguments) == 2
+    assert "dem_pixels.parquet" in caplog.text
+    table([(1, 2)], "pixel_row int, pixel_col int").write.parquet(f"{tmp_path}/dem_pixels.parquet")
+    assert main(arguments) == 2
+    assert "`elevation`" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("kind", "name"), [("job", "build_map_grid"), ("query", "hillshade"), ("stream", "score_plots")]
 )

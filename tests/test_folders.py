@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +15,21 @@ def test_scratch_space_is_the_configured_checkpoint_folder(spark, configure, tmp
     assert Path(scratch_folder(spark)).parents[1] == tmp_path
 
 
+def session_without_checkpoint_folder(master: str) -> Mock:
+    session = Mock(conf={})
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_only_a_local_session_gets_a_temporary_folder():
+    local = session_without_checkpoint_folder("local[2]")
+    folder = Path(scratch_folder(local)).parents[1]
+    local.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        scratch_folder(session_without_checkpoint_folder("yarn"))
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, out_dir, stored):
     with pytest.raises(FileNotFoundError, match="No table is stored"):
         stored("numbers")

@@ -13,7 +13,7 @@ from scarpline import study
 from scarpline.functions.dates import parse_event_time
 from scarpline.plans import catalog, rainfall, terrain
 from scarpline.plans.features import build_feature_table
-from scarpline.plans.forest import ForestSettings, fit_forest, with_scores
+from scarpline.plans.forest import ForestSettings, fit_forest, train_and_evaluate, with_scores
 from scarpline.plans.training_data import training_matrix
 from scarpline.sources.folders import finished_folders
 from scarpline.streaming import deliveries
@@ -92,6 +92,15 @@ def test_point_features(spark, awkward_dir, out_dir, run_with_crash):
     assert_same_rows(result.select("point_id"), spark.read.parquet(source).select("point_id"))
 
 
+def test_streamed_points_can_be_trained_on(spark, tiny_dir, out_dir, deliver):
+    job = partial(deliveries.stream_point_features, data_dir=tiny_dir)
+    points = deliver(job, f"{tiny_dir}/survey_points.parquet", slice(None))
+    settings = ForestSettings(trees=2, groves=1, max_depth=2)
+    metrics = train_and_evaluate(spark, tiny_dir, out_dir, staged=True, settings=settings)
+    counted = sum(row.value for row in metrics.collect() if row.metric == "confusion")
+    assert counted == points.where(F.col("complete")).count()
+
+
 def test_plot_scores_come_from_the_first_stored_forest(spark, awkward_dir, run_with_crash):
     forests = [ForestSettings(trees=6, groves=1, max_depth=4, seed=seed) for seed in range(3)]
     starts = iter(forests)
