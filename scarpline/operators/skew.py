@@ -60,12 +60,10 @@ def skewed_lookup(
         return rows.join(table.hint("merge"), keys, how)
 
     salts = F.coalesce("salts", F.lit(1))
-    # The partition id parts identical rows, and unlike rand() is the same when a task is retried.
-    dealt = (
-        rows.join(F.broadcast(hot), keys, "left")
-        .withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-        .drop("salts")
-    )
+    # Adding the partition id gives identical rows of successive partitions successive salts. Unlike
+    # rand(), it is the same when a task is retried.
+    salt = F.pmod(F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id(), salts)
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
     copied = (
         table.join(F.broadcast(hot), keys, "left")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
