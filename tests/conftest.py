@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from scarpline import study
 from scarpline.cli import DEFAULT_SETTINGS, STARTUP_SETTINGS
+from scarpline.operators import skew
 from scarpline.sources.folders import latest_folder
 from tests import awkward_tables
 
@@ -125,7 +126,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Send small tables down the paths of large ones: many tiles and tasks, and no broadcast."""
+    """Send small tables down the paths of large ones: many tiles and tasks, and salted joins."""
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(study, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(study, "TILE_SIDE", 8)
     configure(
