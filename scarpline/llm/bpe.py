@@ -1,9 +1,9 @@
 """Byte-pair encoding by a depth-first walk over a trie of the distinct words.
 
 If a string's encoding ends in some token, what comes before that token is the encoding of the rest.
-One token per trie node therefore describes the encodings of all prefixes. A node's last token is the
-one token that ends there and that no merge would join to the last token before it. The walk works
-that out once per node, so words share the work on their common prefixes.
+One token per trie node therefore describes the encodings of all prefixes. A node's last token is
+the one token that ends there and that no merge would join to the last token before it. The walk
+works that out once per node, so words share the work on their common prefixes.
 
 Vocabularies are JSON files of the ``tokenizers`` library, whose rules for normalising and splitting
 text are used as they are. All merging is done here.
@@ -78,7 +78,8 @@ class Vocabulary:
                 self.rank[token], self.parts[token], self.merge_rank[pair] = rank, pair, rank
                 tokens[symbols(left + right)] = token
         # Every string that begins a token, with that token's id if it is one and else -1.
-        self.beginnings = {name[:end]: -1 for name in tokens for end in range(1, len(name))} | tokens
+        self.beginnings = {name[:end]: -1 for name in tokens for end in range(1, len(name))}
+        self.beginnings |= tokens
 
     def _words(self, text: str) -> list[str]:
         normal = self.splitter.normalizer.normalize_str(text)
@@ -185,7 +186,7 @@ def encode_texts(
     packed: bool = False,
     decode: bool = False,
 ) -> DataFrame:
-    """Replace the text by its ``token_ids``; with ``decode``, also add what they are ``decoded`` to.
+    """Replace the text by its ``token_ids``; with ``decode``, also add their ``decoded`` text.
 
     The ids are an array, or with ``packed`` one binary value of little-endian 32-bit integers, as
     training loaders read them. Special tokens in a text are recognised, and none is added. Nothing
@@ -237,7 +238,9 @@ def decode_tokens(
     return rows.withColumn("decoded", decode(ids_column))
 
 
-def token_digests(spark: SparkSession, sf_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, sf_dir: str, vocabulary_path: str | None = None
+) -> DataFrame:
     """Encode and decode every document; return its number of tokens and digests of both results."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return encode_texts(documents, Vocabulary(vocabulary_path), packed=True, decode=True).select(

@@ -190,12 +190,15 @@ class ItemIndex:
         group_size = max(1, EMBEDDED_WALKS_AT_ONCE // self.walks)
         for first in range(0, len(order), group_size):
             group = order[first : first + group_size]
-            embedding = self._embed(data, starts[group], ends[group], self.steps[largest[group[-1]]])
+            steps = self.steps[largest[group[-1]]]
+            embedding = self._embed(data, starts[group], ends[group], steps)
             for size, is_wanted in enumerate(sizes[:, group]):
                 if is_wanted.any():
                     yield group[is_wanted], self._signatures(embedding, size)[..., is_wanted]
 
-    def _collisions(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray):
+    def _collisions(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray
+    ):
         """Arrays of the start, item and walk of signatures that a window shares with an item."""
         for windows, signatures in self._sign(data, starts, ends, sizes):
             walks, tables, places = np.nonzero(self.has_key[_slots(signatures)])
@@ -216,7 +219,7 @@ class ItemIndex:
         return bytes(copy)
 
     def _first_successful_walks(self, trials: np.ndarray, copies: list[bytes]) -> np.ndarray:
-        """The first walk that finds each copy. Only its first windows count, to be on the safe side."""
+        """The first walk that finds each copy. For safety, only its first two windows count."""
         data, bounds = text_bytes(pa.array(copies, pa.binary()))
         phases = np.arange(len(copies)) % STRIDE
         starts = ranges(bounds[:-1] + phases, np.full(len(copies), 2), STRIDE)
@@ -268,14 +271,15 @@ class ItemIndex:
 
 
 def _item_batches(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The ids and normalised texts of the benchmark's distinct items, one pass's worth at a time."""
+    """The ids and normalised texts of the distinct items, one pass's worth at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     batch = []
     for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator():
         item = normalise(pa.array([text], pa.string()))[0].tobytes().rstrip()
         parts = -(-len(item) // LONGEST_ITEM_BYTES) if len(item) >= SHORTEST_ITEM_BYTES else 0
         for part in range(parts):
-            batch.append((item_id, item[part * len(item) // parts : (part + 1) * len(item) // parts]))
+            start, end = part * len(item) // parts, (part + 1) * len(item) // parts
+            batch.append((item_id, item[start:end]))
             if len(batch) == ITEMS_PER_PASS:
                 yield batch
                 batch = []
@@ -317,7 +321,7 @@ def mark_leaks(
         item_ids = [item_id for item_id, _ in items]
         index = ItemIndex([item for _, item in items], edit_share, target_recall, seed)
         level = logging.WARNING if index.recall < target_recall else logging.INFO
-        log.log(level, "%d walks find %.1f%% of fully edited items", index.walks, 100 * index.recall)
+        log.log(level, "Recall of fully edited items: %.3f by %d walks.", index.recall, index.walks)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

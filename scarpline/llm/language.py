@@ -1,9 +1,10 @@
 """Language identification by sparse multinomial logistic regression.
 
 A text becomes a unit vector of TF-IDF weights of its hashed character n-grams. The regression is
-trained online by follow-the-regularised-leader (FTRL-Proximal), whose L1 penalty leaves most weights
-at exactly zero. Tasks train on their own shares of the examples, and their states are averaged after
-each epoch. One temperature, fitted on examples kept out of training, calibrates the probabilities.
+trained online by follow-the-regularised-leader (FTRL-Proximal), whose L1 penalty leaves most
+weights at exactly zero. Tasks train on their own shares of the examples, and their states are
+averaged after each epoch. One temperature, fitted on examples kept out of training, calibrates the
+probabilities.
 """
 
 import math
@@ -43,7 +44,8 @@ class Training:
 
     ``most_examples`` bounds the labelled rows that the regression and its temperature learn from;
     every language may fill an equal share. Document frequencies are counted over all labelled rows.
-    ``alpha`` and ``beta`` set the learning rate of each weight, and ``l1`` and ``l2`` the penalties.
+    ``alpha`` and ``beta`` set the learning rate of each weight, and ``l1`` and ``l2`` the
+    penalties.
     """
 
     most_examples: int = 8000
@@ -198,7 +200,8 @@ def _train(
     def unpack(state: pa.Table | None) -> np.ndarray:
         dense = np.zeros((2, FEATURES * len(languages)), np.float32)
         if state is not None:
-            dense[:, state["weight"].to_numpy()] = [state[n].to_numpy() for n in ("pull", "squares")]
+            touched, pull, squares = (column.to_numpy() for column in state.columns)
+            dense[:, touched] = pull, squares
         return dense.reshape(2, FEATURES, len(languages))
 
     def run_epoch(state: pa.Table | None, epoch: int) -> pa.Table:

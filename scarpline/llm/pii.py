@@ -1,9 +1,9 @@
 """Find and redact personal data: patterns propose, boosted trees decide.
 
-Strict and loose patterns propose spans, which may overlap. Gradient-boosted trees score each span by
-its format and the words around it. The scores are calibrated on examples kept out of training, and
-each kind of data gets the threshold that meets a target precision there. Well-formed matches of the
-strict patterns are kept whatever their score.
+Strict and loose patterns propose spans, which may overlap. Gradient-boosted trees score each span
+by its format and the words around it. The scores are calibrated on examples kept out of training,
+and each kind of data gets the threshold that meets a target precision there. Well-formed matches of
+the strict patterns are kept whatever their score.
 
 Texts are handled by Spark's built-in functions alone, row by row and without a shuffle. The trees
 are fitted to a bounded table of features, and evaluated as array lookups.
@@ -80,7 +80,8 @@ UNITS = ("eur", "usd", "km", "kg", "bytes", "units", "people", "views")
 CONTEXT_CHARACTERS = 24
 
 # Formats of the made-up training examples: # is a digit, % one from 1 to 9, ~ a hexadecimal digit,
-# * a letter and ! a Luhn check digit. Ambiguous formats are personal only after a cue of their kind.
+# * a letter and ! a Luhn check digit. Ambiguous formats are personal only after a cue of their
+# kind.
 TELLING_FORMATS = {
     "email": (
         "*****.***@****.example",
@@ -90,7 +91,12 @@ TELLING_FORMATS = {
         "******* at ****** dot example",
     ),
     "ip": ("%#.1##.%#.1##", "1##.%.#.%#", "2001:db8:~~~~::~~~", "2001:db8:~~~~:~~:~~~~:~:~~~:~~~~"),
-    "card": ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "4###.####.####.###!"),
+    "card": (
+        "4##############!",
+        "5### #### #### ###!",
+        "4###-####-####-###!",
+        "4###.####.####.###!",
+    ),
     "phone": (
         "+1 (%##) 555-####",
         "+%# %## #######",
@@ -350,7 +356,7 @@ def fit_span_model(
     )
     # Unlike explode, explode_outer does not make Spark compute the array again for a filter.
     sample = (
-        examples.select("text", "spans", F.explode_outer(propose_spans(F.col("text"))).alias("candidate"))
+        examples.withColumn("candidate", F.explode_outer(propose_spans(F.col("text"))))
         .where(candidate.isNotNull())
         .select(
             F.xxhash64("text", candidate).alias("draw"),

@@ -7,9 +7,10 @@ start of one trigger to the end of the next, so no phrase suffix that holds its
 of another.
 
 *Ordering.* A suffix of the corpus is a suffix of a phrase followed by a suffix of the parse. Its
-place in corpus order thus follows from two ranks: that of the phrase suffix in the dictionary, which
-is sorted once however often the phrase occurs, and that of the parse suffix. Suffixes are compared
-no deeper than the least length, and one that agrees so far with its neighbour starts a repeat.
+place in corpus order thus follows from two ranks: that of the phrase suffix in the dictionary,
+which is sorted once however often the phrase occurs, and that of the parse suffix. Suffixes are
+compared no deeper than the least length, and one that agrees so far with its neighbour starts a
+repeat.
 
 *Distribution.* Equal stretches share their first trigger, so the order falls into independent
 slices, one per trigger. A slice with a single phrase needs no sorting, and its bytes are never
@@ -165,9 +166,8 @@ def _cut_phrases(
             triggers, pieces = (field.to_numpy() for field in shared.flatten())
             found = np.minimum(np.searchsorted(triggers, digests[:, 0]), len(triggers) - 1)
             is_shared = triggers[found] == digests[:, 0]
-            starts, rows, digests, phrase_starts, pieces = (
-                values[is_shared] for values in (starts, rows, digests, phrase_starts, pieces[found])
-            )
+            starts, rows, digests = starts[is_shared], rows[is_shared], digests[is_shared]
+            phrase_starts, pieces = phrase_starts[is_shared], pieces[found[is_shared]]
 
             content, ends = data.tobytes(), np.minimum(starts + width + reach, bounds[rows + 1])
             contexts = [
@@ -286,8 +286,8 @@ def _cut_spans(texts: pa.Array, text_keys: pa.Array, sorted_spans: pa.ListArray)
     runs = pa.StructArray.from_arrays(
         [(edge - bounds[rows]).astype(np.int32) for edge in (starts, ends)], ["start", "end"]
     )
-    content = memoryview(data)
-    kept = b"".join(content[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))
+    content, gaps = memoryview(data), zip([0, *ends.tolist()], [*starts.tolist(), len(data)])
+    kept = b"".join(content[first:end] for first, end in gaps)
     kept_bounds = bounds - np.append(0, np.cumsum(ends - starts))[run_bounds]
     buffers = [None, pa.py_buffer(kept_bounds.astype(np.int32)), pa.py_buffer(kept)]
     return pa.StructArray.from_arrays(

@@ -125,9 +125,10 @@ def top_inner_products(
     def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
         if len(asked) and len(block):
-            sizes = [pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, block)]
-            index = _ImpactIndex(_padded_matrix(block["vector"], max(1, *sizes)))
-            vectors = _padded_matrix(asked["vector"], max(1, *sizes))
+            lengths = (pc.list_value_length(side["vector"]) for side in (asked, block))
+            width = max(1, *(pc.max(length).as_py() for length in lengths))
+            index = _ImpactIndex(_padded_matrix(block["vector"], width))
+            vectors = _padded_matrix(asked["vector"], width)
             ids, query_ids = block["id"].to_numpy(), asked["id"].to_numpy()
             # The proof must leave room for the query's own rows, which are dropped afterwards.
             wanted = k + np.unique(ids, return_counts=True)[1].max()

@@ -112,9 +112,9 @@ def judge_urls(
     """Add each URL's ``host`` and ``path``, the longest ``rule`` that fits, and its ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased;
-    the path runs from there to the next ``?`` or ``#``. Both are empty for a URL that is null, empty
-    or without ``://``. URLs of any length are read whole. Among equally long rules, ``block`` wins,
-    and then the one listed first. Without a fitting rule, ``rule`` is null and the verdict is
+    the path runs from there to the next ``?`` or ``#``. Both are empty for a URL that is null,
+    empty or without ``://``. URLs of any length are read whole. Among equally long rules, ``block``
+    wins, and then the one listed first. Without a fitting rule, ``rule`` is null and the verdict is
     ``default``.
 
     Every row is judged on its own, repeated or not, so an empty table gives an empty table. Other

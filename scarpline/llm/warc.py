@@ -80,8 +80,9 @@ def write_archive(
     by all executors and hold no archive yet.
 
     A null html is empty, and a null or empty URL is ``about:blank``. Spaces, control characters and
-    non-ASCII characters in URLs are percent-encoded. A null id counts as the smallest. Repeated rows
-    give repeated records. An empty table gives an index without rows. Other columns are ignored.
+    non-ASCII characters in URLs are percent-encoded. A null id counts as the smallest. Repeated
+    rows give repeated records. An empty table gives an index without rows. Other columns are
+    ignored.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
@@ -105,12 +106,14 @@ def write_archive(
         files.create_dir(directory)
         compressor = zstandard.ZstdCompressor(write_checksum=True)
         pieces = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
-        frames = _frames((page for piece in pieces for page in piece.to_pylist()), date, frame_bytes)
+        rows = (row for piece in pieces for row in piece.to_pylist())
+        frames = _frames(rows, date, frame_bytes)
         for first_frame in frames:
             name, sizes, entries = f"{uuid.uuid4().hex}.warc.zst", [], []
             with files.open_output_stream(f"{directory}/{name}", compression=None) as bundle:
                 for content, records in chain([first_frame], frames):
-                    entries += [record | {"bundle": name, "frame": len(sizes)} for record in records]
+                    place = {"bundle": name, "frame": len(sizes)}
+                    entries += [record | place for record in records]
                     sizes.append((bundle.write(compressor.compress(content)), len(content)))
                     if bundle.tell() >= bundle_bytes:
                         break
@@ -255,7 +258,9 @@ def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
 
     responses = records.where(F.col("record_type") == "response")
     originals = responses.select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_id"), "payload_bytes"
+        F.col("record_id").alias("refers_to"),
+        F.col("page_id").alias("original_id"),
+        "payload_bytes",
     ).distinct()
     revisits = records.where(F.col("record_type") == "revisit").drop("payload_bytes")
     resolved = skewed_lookup(revisits, originals, ["refers_to"], "left", responses.count())

@@ -39,7 +39,9 @@ def library():
 def test_the_trie_encodes_like_the_library(vocabulary, library):
     draw = random.Random(5)
     names = [name.removesuffix("</w>") for name in sorted(library.get_vocab())]
-    texts = ["".join(letters) for size in range(9) for letters in itertools.product("aho", repeat=size)]
+    texts = [
+        "".join(letters) for size in range(9) for letters in itertools.product("aho", repeat=size)
+    ]
     texts += ["".join(draw.choices(names, k=3)) for _ in range(20_000)]
     texts += ["".join(draw.choices("!.*-'s😂", k=12)) for _ in range(2000)]
     texts += ["".join(chr(draw.randrange(0xD000)) for _ in range(8)) for _ in range(2000)]
@@ -51,7 +53,8 @@ def test_digests_equal_the_librarys(spark, table, tiny_dir, tmp_path, library, m
     monkeypatch.setattr(bpe, "TRIE_TEXT_BYTES", 30_000)
     monkeypatch.setattr(bpe, "OUTPUT_TEXT_BYTES", 7_000)
     texts = ODD_TEXTS + pq.read_table(f"{tiny_dir}/documents.parquet")["text"].to_pylist()
-    table(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    documents = table(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     expected = []
     for doc_id, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids

@@ -19,7 +19,9 @@ def plain(text: str) -> bytes:
 def prose(seed: int, length: int) -> str:
     """Made-up words of two to eight letters."""
     draw = random.Random(seed)
-    words = ("".join(draw.choices("etaoinshrdlucm", k=draw.randint(2, 8))) for _ in range(length // 3))
+    words = (
+        "".join(draw.choices("etaoinshrdlucm", k=draw.randint(2, 8))) for _ in range(length // 3)
+    )
     return " ".join(words)[: length - 1] + "e"
 
 
@@ -44,8 +46,11 @@ def test_fully_edited_copies_are_found_at_the_target_recall(edit_share):
     for n in range(400):
         copy = list(items[n % 100])
         for at in draw.sample(range(len(copy)), int(len(copy) * edit_share)):
-            copy[at] = draw.choice(["", "q", copy[at] + "q"] if " " not in copy[at - 1 : at + 2] else "q")
-        texts.append(f"{prose(n + 1000, n % 50 + 5)} {''.join(copy)} {prose(n + 500, n % 3 * 90 + 3)}")
+            # A deletion beside a blank could join two blanks, which would cost a second edit.
+            is_inside_word = " " not in copy[at - 1 : at + 2]
+            copy[at] = draw.choice(["", "q", copy[at] + "q"] if is_inside_word else "q")
+        before, after = prose(n + 1000, n % 50 + 5), prose(n + 500, n % 3 * 90 + 3)
+        texts.append(f"{before} {''.join(copy)} {after}")
     found = index.search(pa.array(texts))
     assert all(row % 100 == item for row, item in found)
     assert len(found) >= (0.93 if edit_share else 1) * len(texts)
@@ -64,7 +69,7 @@ def test_documents_are_judged_like_brute_force(spark, tiny_dir):
                     leaks.append((item_id, edits))
         expected.append((bool(leaks), len(leaks), leaks))
     rows = sorted(decontamination.contamination_report(spark, tiny_dir).collect())
-    assert [(row.contaminated, row.n_items, list(map(tuple, row.leaks))) for row in rows] == expected
+    assert [(row.contaminated, row.n_items, row.leaks) for row in rows] == expected
     assert any(row.contaminated for row in rows)
 
 

@@ -9,7 +9,9 @@ CLASHING = ("doc", "score", "lang_pred", "component_id", "leaks", "spans")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tiny_dir, tmp_path):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
+    rows = [
+        tuple(row.values()) for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
+    ]
     item = pq.read_table(f"{tiny_dir}/benchmark.parquet")["text"][0].as_py()
     words = max((row[1] for row in rows if row[2] == "en"), key=lambda text: len(set(text.split())))
     words = [word for word in reversed(words.split()) if word.isalpha()]
@@ -31,14 +33,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tiny_dir, tmp
         assert stage.dtypes == documents.dtypes
         kept.append(stage.collect())
         assert {row[5:] for row in kept[-1]} == {CLASHING}
-    assert [sorted(row.doc_id - 1000 for row in stage if (row.doc_id or 0) >= 1000) for stage in kept] == [
-        [0, 0, 1, 2, 3, 4, 8],
-        [0, 3, 4, 8],
-        [0, 4, 8],
-        [0, 4, 8],
-    ]
+    survivors = [sorted((row.doc_id or 0) - 1000 for row in stage) for stage in kept]
+    survivors = [[number for number in stage if number >= 0] for stage in survivors]
+    assert survivors == [[0, 0, 1, 2, 3, 4, 8], [0, 3, 4, 8], [0, 4, 8], [0, 4, 8]]
     last = {row.doc_id: row for row in kept[-1]}
-    assert last[1004][1::3][:2] == (f"{private} [EMAIL]", len(private) + 8)
+    assert (last[1004].text, last[1004].n_chars) == (f"{private} [EMAIL]", len(private) + 8)
     assert last[1000].text == clean and None in last and len(last) > 150
     assert {row.doc_id for row in tokens} == set(last)
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in tokens)

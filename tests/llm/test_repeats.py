@@ -31,13 +31,16 @@ def brute_force(texts: list[str | None], least: int) -> list[tuple[list, bytes]]
 def patchwork(least: int, seed: int) -> list[str]:
     """Texts pieced together from cuttings of a few sources, many just under or over ``least``."""
     draw = random.Random(seed)
-    sources = ["".join(draw.choices(letters, k=6 * least)) for letters in ("ab", "abcdefg é", "\0a")]
+    sources = [
+        "".join(draw.choices(letters, k=6 * least)) for letters in ("ab", "abcdefg é", "\0a")
+    ]
     sources += ["a" * 6 * least, "abc" * 2 * least]
 
     def cutting() -> str:
         start = draw.randrange(3 * least)
         length = draw.choice([3, least - 1, least, least + 1, draw.randrange(3 * least)])
-        return draw.choice(sources)[start : start + length] + draw.randbytes(draw.randrange(9)).hex()
+        source = draw.choice(sources)
+        return source[start : start + length] + draw.randbytes(draw.randrange(9)).hex()
 
     return ["".join(cutting() for _ in range(draw.randrange(4))) for _ in range(60)]
 
@@ -52,12 +55,14 @@ def test_patchwork_equals_brute_force(table, least, piece_phrases):
 
 def test_null_and_shared_ids_and_clashing_names(table):
     passage, other = "a passage that is told twice", "another line, said just once"
-    rows = [(None, f"<{passage}>"), (None, "x"), (1, f"({passage})"), (1, other), (2, None), (3, "")]
-    rows += [(4, "one whole row that is repeated")] * 2
+    rows = [(None, f"<{passage}>"), (None, "x"), (1, f"({passage})"), (1, other)]
+    rows += [(2, None), (3, ""), *[(4, "one whole row that is repeated")] * 2]
     extra = {"doc_key": F.lit("own"), "triggers": F.lit("own"), "kept": F.lit("old")}
     cleaned = remove_repeats(table(rows, DOCUMENTS).withColumns(extra), 20)
     kept = [b"<>", b"x", b"()", other.encode(), b"", b"", b"", b""]
-    assert_same_rows(cleaned.drop("removed"), [(*row, "own", "own", k) for row, k in zip(rows, kept)])
+    assert_same_rows(
+        cleaned.drop("removed"), [(*row, "own", "own", k) for row, k in zip(rows, kept)]
+    )
 
 
 def test_an_empty_table_stays_empty(table):
@@ -73,5 +78,7 @@ def test_the_report_on_documents_and_a_very_long_text(spark, table, tiny_dir, tm
     expected = []
     for doc_id, (runs, kept) in enumerate(brute_force(texts, 200)):
         size = len((texts[doc_id] or "").encode())
-        expected.append((doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        )
     assert_same_rows(repeat_removal_report(spark, str(tmp_path)), expected)

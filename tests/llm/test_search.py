@@ -35,7 +35,9 @@ def test_many_blocks_with_ties_and_odd_rows_equal_brute_force(table):
     huge = [[40.0] * 12, [1e12, -3.0], [-1e12, 2.0], [2e12]]
     rows = [*enumerate(vectors + odd + huge), (None, vectors[1]), (7, vectors[7]), (7, vectors[7])]
     given = table(rows, VECTORS).withColumns({"block": F.lit("x"), "score": F.lit("y")})
-    assert_same_rows(search.top_inner_products(given, given, k=5, block_rows=70), brute_force(rows, 5))
+    assert_same_rows(
+        search.top_inner_products(given, given, k=5, block_rows=70), brute_force(rows, 5)
+    )
 
 
 def test_fewer_candidates_than_wanted(table):

@@ -24,7 +24,9 @@ def assert_even_and_gapless(rows, shards: int, largest: int) -> None:
 
 def test_a_hot_key_is_spread_and_light_keys_stay_together(table):
     draw = random.Random(1)
-    given = [(n, 7 if n % 3 == 0 else draw.randrange(9000), draw.randint(1, 99)) for n in range(30_000)]
+    given = [
+        (n, 7 if n % 3 == 0 else draw.randrange(9000), draw.randint(1, 99)) for n in range(30_000)
+    ]
     records = table(given, RECORDS).repartition(4)
     rows = assign_shards(records, 12, F.col("key"), F.col("size")).collect()
     assert_even_and_gapless(rows, 12, 99)
@@ -37,7 +39,8 @@ def test_a_hot_key_is_spread_and_light_keys_stay_together(table):
 
 
 def test_nulls_repeats_extremes_and_clashing_names(table):
-    given = [(None, None, None), (1, 2**63 - 1, 0), (2, -(2**63), 5), (3, 0, 10**12), (4, 1, 3), (4, 1, 3)]
+    given = [(None, None, None), (1, 2**63 - 1, 0), (2, -(2**63), 5), (3, 0, 10**12)]
+    given += [(4, 1, 3)] * 2
     records = table(given, RECORDS).withColumns({"range": F.lit("kept"), "slot": F.lit("gone")})
     rows = assign_shards(records, 3, F.col("key"), F.col("size")).collect()
     assert Counter(row[:3] for row in rows) == Counter(given)
@@ -53,7 +56,8 @@ def test_an_empty_table_has_no_shards(table):
 
 def test_documents_are_sized_in_bytes_and_stored_by_shard(spark, table, tmp_path):
     texts = [None, "", "größer", "x" * 200_000, "größer"]
-    table(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    documents = table(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     report = document_shards(spark, str(tmp_path))
     assert "Python" not in physical_plan(report)
     encoded = [(text or "").encode() for text in texts]

@@ -28,9 +28,9 @@ def test_odd_pages_come_back_with_their_revisits(spark, table, tmp_path, as_if_l
     pages = table(rows, PAGES).withColumns({"payload": F.lit(0), "content_key": F.lit(0)})
     pages.write.parquet(f"{tmp_path}/pages.parquet")
 
-    expected = [described(1, "", 2), described(2, ""), described(3, forged), described(None, forged, 3)]
-    expected += [described(4, long), described(5, "twice"), described(5, "twice"), described(59, "hot")]
-    expected += [described(n, "hot", 59) for n in range(10, 59)]
+    records = [(1, "", 2), (2, ""), (3, forged), (None, forged, 3), (4, long)]
+    records += [(5, "twice"), (5, "twice"), (59, "hot"), *((n, "hot", 59) for n in range(10, 59))]
+    expected = [described(*record) for record in records]
     assert_same_rows(archived_pages(spark, str(tmp_path)), expected)
 
 
@@ -46,7 +46,9 @@ def test_bundles_are_plain_zstandard_and_are_read_frame_by_frame(spark, table, t
     entries = sorted(index.collect(), key=lambda entry: entry.page_id)
     assert len({entry.bundle for entry in entries}) > 1
     (tmp_path / "bundles" / "left-by-a-lost-task.warc.zst").write_bytes(b"cut off")
-    read = read_archive(spark, str(tmp_path)).select("page_id", "url", F.col("payload").cast("string"))
+    read = read_archive(spark, str(tmp_path)).select(
+        "page_id", "url", F.col("payload").cast("string")
+    )
     assert_same_rows(read, rows)
 
     path = tmp_path / "bundles" / entries[0].bundle
