@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept. ``run`` stores every stage as Parquet in
 the shared folder and reads it back, so a lost executor costs at most a part of one stage.
 
+Every stage reads whole texts of any length, gives an empty table for an empty table, and passes
+extra columns on unchanged, whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
@@ -21,7 +24,9 @@ LEAST_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or that are in none of the corpus's languages.
 
-    The languages are learned from ``lang``. If no row has one, only texts without letters go.
+    Null and empty texts therefore go. The languages are learned from the rows that have a ``lang``;
+    if none has, only texts without letters go. Other nulls do not matter, and repeated rows all
+    stay or all go.
     """
     model = language.fit_language_model(docs)
     if not model.languages:
@@ -34,12 +39,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near duplicates."""
+    """Keep the document with the smallest id of each group of exact and near duplicates.
+
+    Of repeated rows, one stays at most. Rows with a null id or a null or blank text all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the benchmark, verbatim or lightly edited.
+
+    Null and empty texts stay. Other nulls do not matter, and repeated rows all stay or all go.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     whole = docs.select(F.struct("*").alias("doc"))
     marked = decontamination.mark_leaks(
@@ -49,7 +60,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and update ``n_chars``. Other documents stay as they are."""
+    """Replace personal data by tags and update ``n_chars``.
+
+    No row is dropped, repeated or not. Rows without personal data, such as those with a null or
+    empty text, stay exactly as they are.
+    """
     model = pii.fit_span_model(pii.made_up_examples(spark))
     found = pii.find_personal_data(docs.select(F.struct("*").alias("doc")), model, "doc.text")
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -61,7 +76,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, their number and a digest of what they decode to."""
+    """Replace each text by its token ids, their number and a digest of what they decode to.
+
+    No row is dropped, repeated or not, and a null or empty text has no tokens. Columns named
+    ``token_ids``, ``n_tokens``, ``decoded`` or ``decoded_sha256`` give way to the results.
+    """
     return (
         bpe.encode_texts(docs, bpe.Vocabulary(), decode=True)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
