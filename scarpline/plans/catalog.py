@@ -5,12 +5,13 @@ and corrections reuse an event's id. Every delivered row counts unless a job say
 """
 
 import logging
+import math
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from scarpline import study
 from scarpline.functions.dates import parse_event_time
@@ -36,25 +37,52 @@ CSV_EXPORT = {**CSV_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd
 # Loading
 
 
-def read_catalog_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as the typed catalog.
 
-    Columns are matched by name: unknown ones are left out, and absent optional ones are null,
-    as are empty values and numbers that cannot be read. ``event_date`` stays text. Quoted
-    values may span lines, so Spark cannot split a file: a large catalog should come in many.
+    Columns are matched by name: unknown ones are left out, and absent optional ones are null, as
+    are empty values. ``event_date`` stays text. Numbers and times that cannot be read also become
+    null; they are counted in a warning, and with an ``out_dir`` their rows are copied as written to
+    ``malformed_reports``. Quoted values may span lines, so Spark cannot split a file: a large
+    catalog should come in many.
     """
     reader = spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT)
     try:
-        header = reader.csv(csv_path).columns
+        written = reader.csv(csv_path)
     except AnalysisException as error:
         raise FileNotFoundError(f"The catalog is missing: no CSV files at {csv_path}.") from error
-    if missing := [name for name in REQUIRED_COLUMNS if name not in header]:
+    if missing := [name for name in REQUIRED_COLUMNS if name not in written.columns]:
         raise ValueError(f"{csv_path} lacks the required columns {', '.join(missing)}.")
 
-    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["slide_reports"])}
-    in_file = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in header}
-    return reader.schema(in_file).csv(csv_path).withColumns(absent).select(*types)
+    names = StructType.fromDDL(SCHEMAS["slide_reports"]).names
+    absent = {name: F.lit(None).cast("string") for name in names if name not in written.columns}
+    written = written.withColumns(absent).select(*names)
+
+    def whole_number(name: str) -> Column:
+        # Spreadsheets and data frames write the integers of a column with gaps as 3.0.
+        return F.regexp_replace(name, r"(?<=\d)\.0*\s*$", "")
+
+    def finite_number(name: str) -> Column:
+        number = F.col(name).try_cast("double")
+        return F.when(F.abs(number) < math.inf, number)
+
+    filed = F.col("submitted_at").try_cast("timestamp_ntz")
+    typed = {
+        "event_id": whole_number("event_id").try_cast("bigint"),
+        "latitude": finite_number("latitude"),
+        "longitude": finite_number("longitude"),
+        "fatality_count": whole_number("fatality_count").try_cast("int"),
+        "submitted_at": F.coalesce(filed, parse_event_time("submitted_at")),
+    }
+    lost = (F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items())
+    checked = written.withColumn("unreadable", F.array_compact(F.array(*lost)))
+    losses = checked.select(F.explode("unreadable").alias("name")).groupBy("name").count().collect()
+    if losses:
+        log.warning("Unreadable values in %s became null: %s.", csv_path, dict(sorted(losses)))
+        if out_dir:
+            malformed = checked.where(F.size("unreadable") > 0)
+            malformed.write.parquet(new_folder(spark, f"{out_dir}/malformed_reports"))
+    return written.withColumns(typed)
 
 
 def catalog_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +90,9 @@ def catalog_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = N
 
     ``out_dir`` is meant to be a data folder that has no catalog yet; one that has is refused.
     """
-    table = f"{out_dir or scratch_folder(spark)}/slide_reports.parquet"
-    read_catalog_csv(spark, csv_path).write.parquet(table)
+    out_dir = out_dir or scratch_folder(spark)
+    table = f"{out_dir}/slide_reports.parquet"
+    read_catalog_csv(spark, csv_path, out_dir).write.parquet(table)
     return spark.read.parquet(table)
 
 

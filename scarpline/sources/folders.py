@@ -45,6 +45,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or [])
 
 
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, to record something about a write."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(location)
+
+
 def new_folder(spark: SparkSession, table: str) -> str:
     """The folder for a table's next write, numbered after all that were begun before."""
     begun = [int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{table}/write=*")]

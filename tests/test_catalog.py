@@ -1,7 +1,7 @@
 """What the catalog jobs store, report and refuse. Their rows are tested against SQL elsewhere."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 
@@ -53,6 +53,29 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert (row.longitude, row.country_name) == (2.5, "Land")
 
 
+def test_unreadable_csv_values_are_counted_and_kept_aside(spark, tmp_path, out_dir, stored, caplog):
+    path = tmp_path / "export.csv"
+    path.write_text(
+        "event_id,latitude,fatality_count,submitted_at,longitude,event_date,"
+        "country_name,admin_division_name\n"
+        "1,30.5,3.0,07/31/2020 01:05:00 PM,,,,\n"
+        "2,30°30'N,2.5,2020-07-31T13:05:00,,,,\n"
+        "3,NaN,,soon,,,,\n"
+    )
+    loaded = catalog.catalog_csv_load(spark, str(path), out_dir)
+    filed = datetime(2020, 7, 31, 13, 5)
+    assert rows_of(loaded.select("event_id", "latitude", "fatality_count", "submitted_at")) == [
+        (1, 30.5, 3, filed),
+        (2, None, None, filed),
+        (3, None, None, None),
+    ]
+    assert "{'fatality_count': 1, 'latitude': 2, 'submitted_at': 1}" in caplog.text
+    assert rows_of(stored("malformed_reports").select("event_id", "latitude", "unreadable")) == [
+        ("2", "30°30'N", ["latitude", "fatality_count"]),
+        ("3", "NaN", ["latitude", "submitted_at"]),
+    ]
+
+
 def test_missing_csv_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV files"):
         catalog.read_catalog_csv(spark, str(tmp_path))
