@@ -27,6 +27,8 @@ def apply_kernel(
     outputs: Sequence[str],
     position: Sequence[str] = study.PIXEL,
     layer: Sequence[str] = (),
+    is_wanted: Column | bool = True,
+    few_cells: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every cell the ``outputs`` that ``kernel`` computes from the cells around it.
 
@@ -37,6 +39,10 @@ def apply_kernel(
     cell is null or absent. It returns one matrix of that shape per output; NaN becomes null. It
     may look ``reach`` cells in each direction: where the rectangle ends sooner, so does the grid.
     ``position`` names the row and column, which are unique within each ``layer``.
+
+    Only the cells that meet ``is_wanted`` come back, and only those among ``few_cells`` if given,
+    which the caller has counted to be few enough to broadcast. Tiles that hold none of these are
+    dropped before the shuffle.
     """
     side = study.TILE_SIDE
     cells = cells.withColumn(value, F.col(value).cast("double"))
@@ -45,7 +51,7 @@ def apply_kernel(
     def run_kernel(tile: pa.Table) -> pa.Table:
         rows, cols = (tile[index].to_numpy() for index in position)
         tile_row, tile_col = tile["tile_row"][0].as_py(), tile["tile_col"][0].as_py()
-        own = (rows // side == tile_row) & (cols // side == tile_col)
+        own = (rows // side == tile_row) & (cols // side == tile_col) & tile["is_wanted"].to_numpy()
         rows, cols = rows - rows.min(), cols - cols.min()
         matrix = np.full((rows.max() + 1, cols.max() + 1), np.nan)
         matrix[rows, cols] = tile[value].to_numpy()
@@ -60,12 +66,21 @@ def apply_kernel(
         for index in position
     )
     schema = StructType([*cells.schema, *(StructField(name, DoubleType()) for name in outputs)])
-    return (
-        cells.withColumn("tile_row", F.explode(tile_rows))
+    tiled = (
+        cells.withColumn("is_wanted", F.lit(is_wanted))
+        .withColumn("tile_row", F.explode(tile_rows))
         .withColumn("tile_col", F.explode(tile_cols))
-        .groupBy(*layer, "tile_row", "tile_col")
-        .applyInArrow(run_kernel, schema)
     )
+    tile = ["tile_row", "tile_col"]
+    if few_cells is not None:
+        listed = few_cells.select(*position, F.lit(True).alias("is_listed")).distinct()
+        tiles = listed.select(*(F.floor(F.col(index) / side) for index in position)).toDF(*tile)
+        tiled = (
+            tiled.join(F.broadcast(tiles.distinct()), tile, "left_semi")
+            .join(F.broadcast(listed), list(position), "left")
+            .withColumn("is_wanted", F.col("is_wanted") & F.isnotnull("is_listed"))
+        )
+    return tiled.groupBy(*layer, *tile).applyInArrow(run_kernel, schema)
 
 
 def label_components(

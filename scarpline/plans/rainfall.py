@@ -18,9 +18,12 @@ from scarpline.operators.skew import skewed_lookup
 from scarpline.plans.catalog import clean_events
 from scarpline.sources.folders import (
     ensure_checkpoint_dir,
+    fingerprint,
     finished_folders,
+    latest_folder,
     matching_paths,
     new_folder,
+    put_marker,
     scratch_folder,
 )
 from scarpline.sources.schemas import CUBE_DIMENSIONS, CUBE_SUFFIX, RAIN_VARIABLES, SCHEMAS
@@ -176,8 +179,8 @@ def rain_archive_load(
 ) -> DataFrame:
     """Store the cleaned daily rainfall of ``years`` in ``rain_archive``, one folder per year.
 
-    A year that is loaded again replaces its earlier load, and other years stay as they are.
-    Returns the whole archive: for each year, the last finished load that has it.
+    A year that is loaded again replaces its earlier load, even by nothing, and other years stay as
+    they are. Returns the whole archive: for each year, the last finished load that covers it.
     """
     archive = f"{out_dir or scratch_folder(spark)}/rain_archive"
     rain_files = spark.read.parquet(f"{data_dir}/rain_files.parquet")
@@ -191,13 +194,17 @@ def rain_archive_load(
         log.warning("Rainfall file left out of this load: %s", file.file_name)
 
     days = daily_readings(rain_cells, year_files)
-    days.write.partitionBy("year").parquet(new_folder(spark, archive))
-
-    latest = {
-        folder.rpartition("/")[2]: folder
-        for load in finished_folders(spark, archive)
-        for folder in matching_paths(spark, f"{load}/year=*")
-    }
+    folder = new_folder(spark, archive)
+    put_marker(spark, f"{folder}/_COVERS_{years[0]}_{years[1]}")
+    days.write.mode("append").partitionBy("year").parquet(folder)
+
+    latest: dict[int, str] = {}
+    for load in finished_folders(spark, archive):
+        for marker in matching_paths(spark, f"{load}/_COVERS_*"):
+            first, last = sorted(map(int, marker.split("_")[-2:]))
+            latest = {year: path for year, path in latest.items() if not first <= year <= last}
+        for path in matching_paths(spark, f"{load}/year=*"):
+            latest[int(path.rpartition("=")[2])] = path
     stored = spark.read.schema(days.schema).option("basePath", archive).parquet(*latest.values())
     return stored.select(*days.columns)
 
@@ -279,18 +286,37 @@ def rain_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RainGrid(NamedTuple):
-    """The ``readings`` of the yearly cubes, the ``gaps`` on their axes, and each axis's extent."""
+    """The ``readings`` of the yearly cubes, the ``gaps`` on their axes, and each axis's extent.
+
+    ``files`` names the file of each year.
+    """
 
     readings: DataFrame
     gaps: DataFrame
     extents: dict[int, Row]
+    files: dict[int, int]
+
 
+def _period() -> Column:
+    """A number for a cube's year and the month of a ``cell_day``, such as 202007."""
+    first_day = F.make_date("rain_year", F.lit(1), F.lit(1))
+    month = F.month(F.date_add(first_day, F.col("cell_day").cast("int")))
+    return (F.col("rain_year") * 100 + month).alias("period")
 
-def index_cubes(rain_cells: DataFrame, year_files: DataFrame) -> RainGrid:
-    """Find the axes of the cubes named in ``year_files``, in one scan."""
-    ensure_checkpoint_dir(rain_cells.sparkSession)
+
+def index_cubes(
+    rain_cells: DataFrame, year_files: DataFrame, axes_table: str | None = None
+) -> RainGrid:
+    """Find the axes of the cubes named in ``year_files``, in one scan.
+
+    With an ``axes_table`` they are stored there, or taken from there without any scan.
+    """
+    spark = rain_cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    chosen = year_files.select("year", "file_id", "epoch").toArrow()
     # Days count from the start of the cube's year, also those that lie outside it.
-    readings = cells_of_years(rain_cells, year_files).select(
+    readings = cells_of_years(rain_cells, spark.createDataFrame(chosen)).select(
+        "file_id",
         F.col("year").alias("rain_year"),
         F.datediff("day", "first_day").cast("double").alias("cell_day"),
         F.col("lat").alias("cell_lat"),
@@ -303,26 +329,58 @@ def index_cubes(rain_cells: DataFrame, year_files: DataFrame) -> RainGrid:
         .distinct()
         .withColumn("above", F.lead("below").over(along))
         .withColumn("is_first", F.isnull(F.lag("below").over(along)))
-        .checkpoint()
     )
+    if axes_table is None:
+        gaps = gaps.checkpoint()
+    else:
+        if not finished_folders(spark, axes_table):
+            gaps.write.parquet(new_folder(spark, axes_table))
+        gaps = spark.read.parquet(latest_folder(spark, axes_table))
     extents = gaps.groupBy("axis").agg(
         F.min("below").alias("least"),
         F.max("below").alias("greatest"),
         F.count("*").alias("gaps"),
         F.count_if("is_first").alias("years"),
     )
-    return RainGrid(readings, gaps, {extent.axis: extent for extent in extents.collect()})
+    return RainGrid(
+        readings.select("*", _period()),
+        gaps,
+        {extent.axis: extent for extent in extents.collect()},
+        dict(zip(chosen["year"].to_pylist(), chosen["file_id"].to_pylist())),
+    )
+
 
+def rain_grid(
+    spark: SparkSession,
+    data_dir: str,
+    cache_dir: str | None = None,
+    years: tuple[int, int] = study.RAIN_YEARS,
+    by_month: bool = False,
+) -> RainGrid:
+    """The usable cubes of ``years``, ready for lookups. Without any, every lookup gives 0.
 
-def rain_grid(spark: SparkSession, data_dir: str) -> RainGrid:
-    """The usable cubes of a data folder, ready for lookups. Without any, every lookup gives 0."""
-    if len(matching_paths(spark, f"{data_dir}/rain_{{files,cells}}.parquet")) == 2:
+    A ``cache_dir`` keeps the axes for as long as the rainfall tables stay unchanged. With
+    ``by_month`` it also keeps the readings, one folder per month, for many small lookups.
+    """
+    paths, cache = matching_paths(spark, f"{data_dir}/rain_{{files,cells}}.parquet"), None
+    if len(paths) == 2:
         rain_files = spark.read.parquet(f"{data_dir}/rain_files.parquet")
         rain_cells = spark.read.parquet(f"{data_dir}/rain_cells.parquet")
+        if cache_dir:
+            cache = f"{cache_dir}/rain_{years[0]}_{years[1]}_{fingerprint(spark, paths)}"
     else:
         rain_files = spark.createDataFrame([], SCHEMAS["rain_files"])
         rain_cells = spark.createDataFrame([], SCHEMAS["rain_cells"])
-    grid = index_cubes(rain_cells, choose_year_files(rain_files).where(F.col("status") == "ok"))
+    is_wanted = (F.col("status") == "ok") & F.col("year").between(*years)
+    year_files = choose_year_files(rain_files).where(is_wanted)
+    grid = index_cubes(rain_cells, year_files, f"{cache}/axes" if cache else None)
+    if cache and by_month:
+        if not finished_folders(spark, f"{cache}/readings"):
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            months = grid.readings.repartitionByRange(tasks, "period", *AXES)
+            months.write.partitionBy("period").parquet(new_folder(spark, f"{cache}/readings"))
+        folder = latest_folder(spark, f"{cache}/readings")
+        grid = grid._replace(readings=spark.read.schema(grid.readings.schema).parquet(folder))
     if not grid.extents:
         log.warning("There is no usable rainfall file; both rainfall features will be 0.")
     return grid
@@ -370,12 +428,18 @@ def with_nearest_reading(
     for axis, target in enumerate(["day_no", "latitude", "longitude"]):
         snapped = _snap(snapped, grid, axis, F.col(target), ties_up)
 
-    # While the points are few they pick their readings out of the scan, and nothing is shuffled.
-    keys, readings, point_count = [*AXES, "rain_year"], grid.readings, points.count()
-    if point_count <= study.BROADCAST_ROWS:
-        readings = readings.join(F.broadcast(snapped.select(*keys)), keys, "left_semi")
+    # Only the files and months that some point needs are read. While the wanted readings are few,
+    # they are picked out of the scan, and nothing large is shuffled.
+    keys = [*AXES, "rain_year"]
+    wanted = snapped.select(*keys).dropna().distinct().checkpoint()
+    periods = dict(wanted.groupBy(_period()).count().collect())
+    files = sorted({grid.files[period // 100] for period in periods})
+    readings = grid.readings.where(F.col("file_id").isin(files) & F.col("period").isin(*periods))
+    readings, wanted_count = readings.select(*keys, "rain_mm"), sum(periods.values())
+    if wanted_count <= study.BROADCAST_ROWS:
+        readings = readings.join(F.broadcast(wanted), keys, "left_semi")
     rainfall = F.when(F.isnull("cell_day"), 0.0).otherwise(clean_rainfall(F.col("rain_mm")))
-    return skewed_lookup(snapped, readings, keys, "left", point_count).select(
+    return skewed_lookup(snapped, readings, keys, "left", wanted_count).select(
         *points.columns,
         "cell_lat",
         "cell_lon",
@@ -407,21 +471,26 @@ def with_rain_features(points: DataFrame, key: list[str], grid: RainGrid, day: C
     )
 
 
-def point_rain_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_rain_nearest(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
     """Each inspected point's rainfall, with the grid point and day that it was taken from."""
     points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select(
         "point_id", "latitude", "longitude", F.to_date("event_date").alias("event_day")
     )
-    found = with_nearest_reading(points, rain_grid(spark, data_dir), F.col("event_day"))
+    found = with_nearest_reading(points, rain_grid(spark, data_dir, cache_dir), F.col("event_day"))
     return found.select("point_id", "cell_lat", "cell_lon", "rain_day", "rainfall")
 
 
-def point_rain_antecedent(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_rain_antecedent(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
     """Each inspected point's rainfall on its day, and the total of the three days before."""
     points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select(
         "point_id", "latitude", "longitude", F.to_date("event_date").alias("event_day")
     )
-    found = with_rain_features(points, ["point_id"], rain_grid(spark, data_dir), F.col("event_day"))
+    grid = rain_grid(spark, data_dir, cache_dir)
+    found = with_rain_features(points, ["point_id"], grid, F.col("event_day"))
     return found.select("point_id", "event_day", *RAIN_FEATURES)
 
 

@@ -32,7 +32,9 @@ from scarpline.study import MAP_CELL, PIXEL, PIXELS_PER_DEGREE, TERRAIN_BANDS
 log = logging.getLogger(__name__)
 
 TERRAIN_TABLES = ("dem_pixels", "flow_cells", "scenes", "scene_pixels")
+FLOW_CELL = ["flow_row", "flow_col"]
 ADJACENT = ("east", "west", "north", "south")
+RELIEF = (*ADJACENT, "curvature", "pixels", "circle_sum")
 
 # Least slope tangent in the wetness index, which would be infinite on level ground.
 LEAST_TANGENT = 0.001
@@ -78,15 +80,20 @@ def _circle_totals(heights: np.ndarray, radius: int = study.TPI_RADIUS_PIXELS) -
     return list(totals)
 
 
+def _all_relief(heights: np.ndarray) -> list[np.ndarray]:
+    """Everything that the bands need from around a pixel, in the order of ``RELIEF``."""
+    return _adjacent_heights(heights) + _laplacian(heights) + _circle_totals(heights)
+
+
 # Relief
 
 
-def _slope_and_aspect() -> dict[str, Column]:
+def _slope_and_aspect(pixel_metres: Column | float = study.PIXEL_METRES) -> dict[str, Column]:
     """Steepness and downhill bearing in degrees, from the ``ADJACENT`` heights.
 
     The bearing runs clockwise from north, and is 0 on level ground.
     """
-    run = F.when(F.isnotnull("elevation"), 2 * study.PIXEL_METRES)
+    run = F.when(F.isnotnull("elevation"), 2 * pixel_metres)
     eastward = (F.col("east") - F.col("west")) / run
     northward = (F.col("north") - F.col("south")) / run
     downhill = (F.degrees(F.atan2(eastward, northward)) + 180.0) % 360.0
@@ -96,10 +103,12 @@ def _slope_and_aspect() -> dict[str, Column]:
     }
 
 
-def sloped_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pixel with its ``elevation``, ``slope`` and ``aspect``."""
+def sloped_pixels(
+    spark: SparkSession, data_dir: str, few_pixels: DataFrame | None = None
+) -> DataFrame:
+    """The ``elevation``, ``slope`` and ``aspect`` of every pixel, or of a few counted ones."""
     dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
-    around = apply_kernel(dem, "elevation", 1, _adjacent_heights, ADJACENT)
+    around = apply_kernel(dem, "elevation", 1, _adjacent_heights, ADJACENT, few_cells=few_pixels)
     return around.withColumns(_slope_and_aspect()).select(*PIXEL, "elevation", "slope", "aspect")
 
 
@@ -128,26 +137,30 @@ def topographic_position(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_wetness(slopes: DataFrame, flow_cells: DataFrame) -> DataFrame:
-    """Add ``flow_accum`` and ``twi``, ln(flow / tan(slope)); null unless the flow is positive."""
-    flow_cell = {
+def _flow_cell() -> dict[str, Column]:
+    """The cell of the coarser flow raster that holds a pixel."""
+    return {
         "flow_row": F.floor(F.col("pixel_row") / study.PIXELS_PER_FLOW_CELL),
         "flow_col": F.floor(F.col("pixel_col") / study.PIXELS_PER_FLOW_CELL),
     }
+
+
+def _wetness() -> Column:
+    """ln(``flow_accum`` / tan(``slope``)); null unless the flow is positive."""
     flow = F.col("flow_accum")
     tangent = F.greatest(F.tan(F.radians("slope")), F.lit(LEAST_TANGENT))
-    return (
-        slopes.withColumns(flow_cell)
-        .join(flow_cells.hint("merge"), list(flow_cell), "left")
-        .withColumn("twi", F.when(F.isnotnull("slope") & (flow > 0), F.log(flow / tangent)))
-    )
+    return F.when(F.isnotnull("slope") & (flow > 0), F.log(flow / tangent))
 
 
 def wetness_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel's topographic wetness index: high where much water meets little slope."""
     flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
-    wetness = _with_wetness(sloped_pixels(spark, data_dir), flow_cells)
-    return wetness.select(*PIXEL, "flow_accum", "twi")
+    return (
+        sloped_pixels(spark, data_dir)
+        .withColumns(_flow_cell())
+        .join(flow_cells.hint("merge"), FLOW_CELL, "left")
+        .select(*PIXEL, "flow_accum", _wetness().alias("twi"))
+    )
 
 
 def shade_relief(heights: DataFrame, position: Sequence[str], spacing: float) -> DataFrame:
@@ -284,29 +297,26 @@ def terrain_bands(
 
     A caller may ask for only the centre pixels of cells ``stride`` pixels wide, or for only
     ``few_pixels``, which it has counted to be few enough to broadcast. Neighbourhoods still see
-    every pixel, but the joins and the composite are spared the others.
+    every pixel, but the others never leave the kernel, and the composite is spared them.
     """
     dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
     flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
     scenes = spark.read.parquet(f"{data_dir}/scenes.parquet")
     scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet")
 
-    def kernel(heights: np.ndarray) -> list[np.ndarray]:
-        return _adjacent_heights(heights) + _laplacian(heights) + _circle_totals(heights)
-
-    outputs = [*ADJACENT, "curvature", "pixels", "circle_sum"]
-    relief = apply_kernel(dem, "elevation", study.TPI_RADIUS_PIXELS, kernel, outputs)
-    if stride > 1:
-        relief = relief.where(_is_centre_pixel(stride))
-        scene_pixels = scene_pixels.where(_is_centre_pixel(stride))
+    is_wanted = _is_centre_pixel(stride)
+    scene_pixels = scene_pixels.where(is_wanted)
     if few_pixels is not None:
-        relief = relief.join(F.broadcast(few_pixels), PIXEL, "left_semi")
         scene_pixels = scene_pixels.join(F.broadcast(few_pixels), PIXEL, "left_semi")
-
+    reach = study.TPI_RADIUS_PIXELS
+    relief = apply_kernel(
+        dem, "elevation", reach, _all_relief, RELIEF, is_wanted=is_wanted, few_cells=few_pixels
+    )
     tpi = F.col("elevation") - F.try_divide("circle_sum", "pixels")
-    relief = relief.withColumns({**_slope_and_aspect(), "tpi": tpi})
     return (
-        _with_wetness(relief, flow_cells)
+        relief.withColumns({**_slope_and_aspect(), **_flow_cell(), "tpi": tpi})
+        .join(flow_cells.hint("merge"), FLOW_CELL, "left")
+        .withColumn("twi", _wetness())
         .join(composite_pixels(scene_pixels, scenes).hint("merge"), PIXEL, "left")
         .select(*PIXEL, *TERRAIN_BANDS)
     )
@@ -364,13 +374,21 @@ class Box(NamedTuple):
     east: float
 
 
-def study_box(dem: DataFrame) -> Box | None:
-    """The box that the elevation raster covers; None if it has no pixel."""
-    row, col = PIXEL
-    edges = dem.agg(F.min(row), F.max(row) + 1, F.min(col), F.max(col) + 1).first()
+def study_box(dem: DataFrame, margin_pixels: int = 0) -> Box | None:
+    """The box that the elevation raster covers, less a margin; None if it has no pixel."""
+    ends = [(F.min(index) + margin_pixels, F.max(index) + 1 - margin_pixels) for index in PIXEL]
+    edges = dem.agg(*ends[0], *ends[1]).first()
     return None if edges[0] is None else Box(*(edge / PIXELS_PER_DEGREE for edge in edges))
 
 
+def stride_of(map_step: float) -> int:
+    """The side in pixels of a map cell that is ``map_step`` degrees wide."""
+    stride = round(map_step * PIXELS_PER_DEGREE)
+    if stride < 1 or not math.isclose(stride, map_step * PIXELS_PER_DEGREE):
+        raise ValueError(f"A map step must be a multiple of {1 / PIXELS_PER_DEGREE} degrees.")
+    return stride
+
+
 def _is_centre_pixel(stride: int) -> Column:
     row, col = (F.pmod(index, F.lit(stride)) for index in PIXEL)
     return (row == stride // 2) & (col == stride // 2)
@@ -436,3 +454,49 @@ def map_hillshade(spark: SparkSession, data_dir: str) -> DataFrame:
     heights = at_map_cells(dem.withColumn("elevation", F.col("elevation").cast("double")))
     filled = heights.fillna(exact_medians(heights, ["elevation"]))
     return shade_relief(filled, MAP_CELL, study.FINE_ZONING.stride * study.PIXEL_METRES)
+
+
+def resample_terrain(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    map_steps: Sequence[float] = (0.02, 0.08),
+    pixel_metres: float = study.PIXEL_METRES,
+) -> DataFrame:
+    """Average the rasters over the cells of each map step, and derive the bands at that scale.
+
+    This shows the land as a coarser survey would see it: slopes flatten, and topographic position
+    reaches ten cells. ``factor`` is the side of a cell in pixels of ``pixel_metres``. Elevations
+    are rounded to whole metres, and no gap is filled. ``resampled_terrain`` gets one folder per
+    factor.
+    """
+    dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+    flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
+    factors = sorted({stride_of(step) for step in map_steps})
+    cell = ["cell_row", "cell_col"]
+    means = (
+        dem.withColumns(_flow_cell())
+        .join(flow_cells.hint("merge"), FLOW_CELL, "left")
+        .join(vegetation_index(spark, data_dir).hint("merge"), PIXEL, "left")
+        .withColumn("factor", F.explode(F.lit(factors)))
+        .withColumn("cell_row", F.floor(F.col("pixel_row") / F.col("factor")))
+        .withColumn("cell_col", F.floor(F.col("pixel_col") / F.col("factor")))
+        .groupBy("factor", *cell)
+        .agg(
+            F.floor(F.avg("elevation") + 0.5).alias("elevation"),
+            F.avg("flow_accum").alias("flow_accum"),
+            F.avg("ndvi").alias("ndvi"),
+        )
+    )
+
+    reach, cell_metres = study.TPI_RADIUS_PIXELS, F.col("factor") * float(pixel_metres)
+    tpi = F.col("elevation") - F.try_divide("circle_sum", "pixels")
+    bands = (
+        apply_kernel(means, "elevation", reach, _all_relief, RELIEF, cell, ["factor"])
+        .withColumns({**_slope_and_aspect(cell_metres), "tpi": tpi})
+        .withColumn("twi", _wetness())
+        .select("factor", *cell, cell_metres.alias("cell_m"), *TERRAIN_BANDS)
+    )
+    folder = new_folder(spark, f"{out_dir or scratch_folder(spark)}/resampled_terrain")
+    bands.write.partitionBy("factor").parquet(folder)
+    return spark.read.schema(bands.schema).parquet(folder).select(*bands.columns)

@@ -99,3 +99,17 @@ def test_loading_a_year_again_replaces_that_year_only(spark, data_with, tmp_path
     assert rows_of(archive.select("year", "rainfall")) == [(2019, 1.0), (2019, 2.0), (2020, 9.0)]
     assert "left out of this load: 2019.nc" in caplog.text
     assert {path.name for path in tmp_path.glob("*/*/year=*")} == {"year=2019", "year=2020"}
+
+    emptied = rain_archive_load(spark, cubes([]), str(tmp_path), years=(2020, 2020))
+    assert rows_of(emptied.select("year", "rainfall")) == [(2019, 1.0), (2019, 2.0)]
+
+
+def test_axes_are_stored_once_for_each_state_of_the_rainfall(
+    spark, tiny_dir, awkward_dir, tmp_path
+):
+    fresh = rows_of(rainfall.point_rain_nearest(spark, tiny_dir))
+    for _ in range(2):
+        assert rows_of(rainfall.point_rain_nearest(spark, tiny_dir, str(tmp_path))) == fresh
+        assert len(list(tmp_path.glob("*/axes/write=*"))) == 1
+    rainfall.rain_grid(spark, awkward_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("*/axes/write=*"))) == 2

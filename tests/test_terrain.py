@@ -70,6 +70,17 @@ def test_wetness_is_finite_or_null(spark, land, flow, rise, ratio):
     assert found == pytest.approx([math.log(ratio)] if ratio else [])
 
 
+def test_a_plane_keeps_its_slope_at_any_step_and_pixel_size(spark, land, tmp_path):
+    plane = land(lambda row, col: 30 * col, side=7)
+    cells = terrain.resample_terrain(spark, plane, str(tmp_path), [0.01, 0.03], pixel_metres=30)
+    origin = cells.where((F.col("cell_row") == 0) & (F.col("cell_col") == 0))
+    found = rows_of(origin.select("factor", "cell_m", "elevation", "slope", "aspect", "curvature"))
+    assert found == [(1, 30, 0, 45, 270, 0), (3, 90, 30, 45, 270, 0)]
+    assert {path.name for path in tmp_path.glob("*/*/factor=*")} == {"factor=1", "factor=3"}
+    with pytest.raises(ValueError, match="multiple of 0.01"):
+        terrain.resample_terrain(spark, plane, map_steps=[0.025])
+
+
 def test_evenly_lit_ground_is_not_stretched(spark, land):
     shaded = terrain.hillshade(spark, land(lambda row, col: 100)).collect()
     assert [cell.shade for cell in shaded] == pytest.approx([math.sqrt(0.5)] * 9)
