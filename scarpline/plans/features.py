@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from scarpline import study
 from scarpline.functions.dates import parse_epoch, parse_event_time
 from scarpline.operators.skew import skewed_lookup
-from scarpline.plans.catalog import in_study_region, shifted_day
+from scarpline.plans.catalog import CSV_EXPORT, clean_events, in_study_region, shifted_day
 from scarpline.plans.rainfall import (
     index_cubes,
     rain_grid,
     with_nearest_reading,
     with_rain_features,
 )
-from scarpline.plans.terrain import sloped_pixels, with_terrain
+from scarpline.plans.safe_points import EVENT_COLUMNS, labelled_points
+from scarpline.plans.terrain import Box, sloped_pixels, study_box, with_terrain
 from scarpline.sources.folders import (
     ensure_checkpoint_dir,
     latest_folder,
@@ -31,6 +32,10 @@ from scarpline.study import PIXEL, RAIN_FEATURES, TERRAIN_BANDS
 log = logging.getLogger(__name__)
 
 POINT_COLUMNS = ("point_id", "event_date", "latitude", "longitude", "label")
+FEATURE_SCHEMA = """
+    point_id bigint, event_date timestamp_ntz, latitude double, longitude double, label int,
+    elevation double, slope double, aspect double, twi double, curvature double, tpi double,
+    ndvi double, rainfall double, rainfall_3d_cum double"""
 
 # In the publisher's file names, the year directly follows this marker.
 YEAR_MARKER = "ind"
@@ -49,15 +54,19 @@ def is_complete(features: Sequence[str] = study.MEASURED_FEATURES) -> Column:
 
 
 def point_features(
-    spark: SparkSession, data_dir: str, points_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    points: DataFrame | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
-    """The nine features, gaps included, of the inspected points or of those at ``points_path``."""
-    points = spark.read.parquet(points_path or f"{data_dir}/survey_points.parquet")
+    """The nine features, gaps included, of the inspected points or of other labelled ``points``."""
+    if points is None:
+        points = spark.read.parquet(f"{data_dir}/survey_points.parquet")
     ground = with_terrain(spark, data_dir, points.select(*POINT_COLUMNS))
     weather = with_rain_features(
         points.select("point_id", "event_date", "latitude", "longitude"),
         ["point_id"],
-        rain_grid(spark, data_dir),
+        rain_grid(spark, data_dir, cache_dir),
         F.to_date("event_date"),
     )
     weather = weather.select("point_id", *RAIN_FEATURES)
@@ -75,14 +84,21 @@ def build_feature_table(
     raster drops it.
     """
     ensure_checkpoint_dir(spark)
-    out_dir = out_dir or scratch_folder(spark)
-    points_path = latest_folder(spark, f"{out_dir}/training_points") if staged else None
-    measured = point_features(spark, data_dir, points_path).checkpoint()
+    cache_dir, out_dir = out_dir, out_dir or scratch_folder(spark)
+    points = None
+    if staged:
+        points = spark.read.parquet(latest_folder(spark, f"{out_dir}/training_points"))
+    measured = point_features(spark, data_dir, points, cache_dir).checkpoint()
 
     folder = new_folder(spark, f"{out_dir}/feature_table")
-    complete = is_complete()
-    measured.where(complete).write.parquet(folder)
+    measured.where(is_complete()).write.parquet(folder)
+    _report_losses(measured)
+    return spark.read.parquet(folder)
+
 
+def _report_losses(measured: DataFrame) -> None:
+    """Log how many points of each label are complete, and warn of rainfall that looks wrong."""
+    complete = is_complete()
     points, uncovered, dry, slides, safe = measured.agg(
         F.count("*"),
         F.count_if(~F.year("event_date").between(*study.RAIN_YEARS)),
@@ -97,7 +113,56 @@ def build_feature_table(
     dropped = points - slides - safe
     log.info("Dropped %d incomplete points (%.1f%%).", dropped, 100 * dropped / max(points, 1))
     log.info("Kept %d slides and %d safe points.", slides, safe)
-    return spark.read.parquet(folder)
+
+
+def catalog_to_training_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_path: str | None = None,
+    ratio: int = 3,
+    buffer: float = 0.02,
+    seed: int = 7,
+    box: Sequence[float] | None = None,
+) -> DataFrame:
+    """Run stages one and two with one's own sampling settings, handing the tables on as CSV.
+
+    ``training_points_csv`` holds all points in shuffled order. ``feature_table_csv`` holds the
+    complete ones, and ``train_and_evaluate`` takes it as ``training_csv``. Without a ``box``, safe
+    points lie on the elevation raster less its outermost pixels, which have no slope.
+
+    Returns every point with its features and whether it is ``complete``. If the region has no
+    usable event, the job says so, stores nothing and returns no rows.
+    """
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or scratch_folder(spark)
+    columns = [*EVENT_COLUMNS, "label", *TERRAIN_BANDS, *RAIN_FEATURES, "complete"]
+    events = clean_events(spark, data_dir, csv_path).select(*EVENT_COLUMNS).checkpoint()
+    if events.isEmpty():
+        log.error("The catalog has no usable event in the study region; no points were stored.")
+        nothing = spark.createDataFrame([], f"{FEATURE_SCHEMA}, event_id bigint, complete boolean")
+        return nothing.withColumnRenamed("event_date", "event_time").select(*columns)
+    if box is None:
+        dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
+        box = study_box(dem, margin_pixels=1) or (0.0, 0.0, 0.0, 0.0)
+
+    drawn = labelled_points(events, Box(*box), ratio, buffer, seed)
+    drawn = drawn.withColumnRenamed("event_time", "event_date")
+    points_folder = new_folder(spark, f"{out_dir}/training_points_csv")
+    drawn.write.options(**CSV_EXPORT).csv(points_folder)
+
+    points = spark.read.options(**CSV_EXPORT).schema(drawn.schema).csv(points_folder)
+    counts = dict(points.groupBy("label").count().collect())
+    log.info("Stored %d slides and %d safe points.", counts[1], counts.get(0, 0))
+    measured = point_features(spark, data_dir, points).checkpoint()
+    features_folder = new_folder(spark, f"{out_dir}/feature_table_csv")
+    measured.where(is_complete()).write.options(**CSV_EXPORT).csv(features_folder)
+    _report_losses(measured)
+    return (
+        measured.join(points.select("point_id", "event_id").hint("merge"), "point_id")
+        .withColumns({"event_time": F.col("event_date"), "complete": is_complete()})
+        .select(*columns)
+    )
 
 
 def feature_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,10 +312,9 @@ def enrich_catalog(
         .checkpoint()
     )
 
-    relief = sloped_pixels(spark, data_dir).dropna(subset="elevation")
     event_count = rained_on.count()
-    if event_count <= study.BROADCAST_ROWS:
-        relief = relief.join(F.broadcast(rained_on.select(*PIXEL)), PIXEL, "left_semi")
+    few_pixels = rained_on.select(*PIXEL) if event_count <= study.BROADCAST_ROWS else None
+    relief = sloped_pixels(spark, data_dir, few_pixels).dropna(subset="elevation")
     bands = {"elevation": "elevation_m", "slope": "slope_deg", "aspect": "aspect_deg"}
     enriched = skewed_lookup(rained_on, relief, PIXEL, "inner", event_count)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scarpline.plans import catalog, safe_points
+from scarpline.plans.features import catalog_to_training_csv
 from scarpline.plans.terrain import Box
 from tests.awkward_tables import HOME
 from tests.brute_force import connected_groups, distances
@@ -180,3 +181,22 @@ def test_training_points_from_csv(spark, tiny_dir, tmp_path, caplog):
     assert_same_rows(labelled.where(F.col("label") == 1).drop("label"), events)
     assert f"{events.count()} slides and {5 * events.count()} safe points (1:5)" in caplog.text
     assert rows_of(labelled) == rows_of(safe_points.build_training_points(spark, tiny_dir))
+
+
+def test_the_seed_decides_the_candidates(spark):
+    box = Box(0.0, 1.0, 0.0, 1.0)
+    first, second = (rows_of(safe_points.random_places(spark, box, range(9), s)) for s in (1, 2))
+    assert not set(first) & set(second)
+
+
+def test_no_land_gives_no_safe_points_and_no_events_give_no_files(
+    spark, data_with, tmp_path, caplog
+):
+    data_dir = data_with(slide_reports=[report(1, 0.0, 0.0)], dem_pixels=[])
+    (point,) = catalog_to_training_csv(spark, data_dir).collect()
+    assert (point.event_id, point.event_time, point.label, point.complete) == (1, STORM, 1, False)
+    assert "try a smaller buffer" in caplog.text
+
+    nothing = catalog_to_training_csv(spark, data_with(slide_reports=[]), str(tmp_path))
+    assert (nothing.collect(), nothing.columns) == ([], list(point.asDict()))
+    assert not list(tmp_path.iterdir())
