@@ -22,19 +22,16 @@ import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
+from scarpline.operators.ordering import number_rows
+from scarpline.plans.catalog import CSV_EXPORT
 from scarpline.plans.evaluation import confusion_rows, outcome_counts, report_rows, roc_auc
-from scarpline.plans.features import is_complete, point_features
-from scarpline.plans.training_data import (
-    balanced_weights,
-    model_input,
-    rows_to_explain,
-    training_matrix,
-    with_folds,
-)
+from scarpline.plans.features import FEATURE_SCHEMA, POINT_COLUMNS, is_complete, point_features
+from scarpline.plans.training_data import model_input, rows_to_explain, training_matrix, with_folds
 from scarpline.sources.folders import (
     ensure_checkpoint_dir,
     finished_folders,
@@ -53,7 +50,7 @@ NODE_SCHEMA = """
     cover double, share double, gain double"""
 
 Tree = dict[str, np.ndarray]
-TREE_FIELDS = ("feature", "threshold", "left", "right", "cover", "share")
+TREE_FIELDS = ("tree", "feature", "threshold", "left", "right", "cover", "share")
 
 # Weights are multiples of this step, so that their sums are exact in any order. Otherwise ties
 # between splits would be broken by which task finishes first, and no run would repeat another.
@@ -64,6 +61,13 @@ CONTRIBUTION_STEP = 2.0**-48
 # Spark ML seeds each partition with the seed plus its number, so groves keep far apart.
 SEED_GAP = 1_000_003
 
+# Every partition ships statistics for every open node, so partitions should not be smaller.
+FITTED_ROWS_PER_TASK = 6_000
+
+# The most nodes that are collected and broadcast, at 38 bytes each. With the default settings a
+# forest has about 20 nodes per fitted row.
+MOST_NODES = 10_000_000
+
 # With ten shared samples, one row in a hundred is in every sample and gets no out-of-bag score.
 OUT_OF_BAG_SAMPLES = 10
 
@@ -75,12 +79,18 @@ MOST_EXPLAINED_FEATURES = 16
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the trees are grown. ``trees`` and ``max_depth`` bound the size of the model."""
+    """How the trees are grown.
+
+    A forest grows with the rows that it is fitted to, so ``max_fitted_rows`` bounds its size: of
+    more labelled rows, a seeded sample with the same class balance is fitted. Scores and
+    explanations always cover every row. Spark ML allows no greater ``max_depth`` than 30.
+    """
 
     trees: int = 300
     min_leaf_rows: int = 5
-    max_depth: int = 15
-    max_bins: int = 32
+    max_depth: int = 30
+    max_bins: int = 64
+    max_fitted_rows: int = 200_000
     groves: int = 8
     seed: int = study.SEED
 
@@ -94,12 +104,11 @@ class Forest:
 
     @cached_property
     def groves(self) -> dict[int, Broadcast]:
-        """The trees of each grove, broadcast on their own so that a task fetches what it needs.
-
-        Their size is bounded by the settings, whatever the size of the training data.
-        """
+        """The trees of each grove, broadcast on their own so that a task fetches what it needs."""
+        if (node_count := self.nodes.count()) > MOST_NODES:
+            raise ValueError(f"A forest of {node_count} nodes is too large to broadcast.")
         place = ["grove", "tree", "node"]
-        table = self.nodes.select(*place, *TREE_FIELDS).toArrow()
+        table = self.nodes.select("grove", "node", *TREE_FIELDS).toArrow()
         table = table.sort_by([(name, "ascending") for name in place])
         columns = {name: table[name].to_numpy() for name in table.column_names}
         roots = np.flatnonzero(columns["node"] == 0)
@@ -127,6 +136,33 @@ def bootstrap_copies(key: str, grove: int, seed: int) -> Column:
     return F.size(F.filter(F.lit(list(steps)), lambda step: step <= draw))
 
 
+def _fitted_rows(
+    matrix: DataFrame, key: str, settings: ForestSettings
+) -> tuple[DataFrame, dict[int, int]]:
+    """The rows to fit, within the bound of the settings, and how many there are of each label."""
+    total, keys, slides = matrix.agg(
+        F.count("*"), F.count_distinct(key), F.count_if(F.col("label") == 1)
+    ).first()
+    if keys < total:
+        raise ValueError(f"The training rows must each have their own {key}.")
+    sizes = {label: size for label, size in enumerate([total - slides, slides]) if size}
+    if total <= settings.max_fitted_rows:
+        return matrix, sizes
+
+    log.warning("Fitting a sample of %d of the %d labelled rows.", settings.max_fitted_rows, total)
+    spare = settings.max_fitted_rows - len(sizes)
+    quotas = {label: 1 + size * spare // total for label, size in sizes.items()}
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{settings.seed}:fitted"), key), 11) / 2.0**53
+    # The filter lets a few more rows through than are needed, so that only those are sorted.
+    samples = [
+        matrix.where((F.col("label") == label) & (draw < (1.2 * quota + 200) / sizes[label]))
+        .orderBy(draw, key)
+        .limit(quota)
+        for label, quota in quotas.items()
+    ]
+    return reduce(DataFrame.unionByName, samples), quotas
+
+
 def fit_forest(
     matrix: DataFrame,
     key: str,
@@ -137,8 +173,9 @@ def fit_forest(
 
     Rows are weighted so that both labels count alike, and each split chooses among the square
     root of the number of features. Every tree draws its own bootstrap sample, unless
-    ``shared_draws`` gives each grove one that is known by ``bootstrap_copies``. The forest depends
-    on the rows alone, not on their order or partitioning. Without rows it has no trees.
+    ``shared_draws`` gives each grove one that is known by ``bootstrap_copies``. Every leaf holds at
+    least ``min_leaf_rows`` different rows. The forest depends on the rows alone, not on their order
+    or partitioning. Without rows it has no trees.
 
     A single fit alternates between the cluster and serial bookkeeping for every level of the
     trees. Several groves are therefore fitted at once, each on all the rows, so that one grove's
@@ -147,13 +184,15 @@ def fit_forest(
     spark = matrix.sparkSession
     ensure_checkpoint_dir(spark)
     features = [name for name in matrix.columns if name not in (key, "label")]
-    labels = balanced_weights(matrix).collect()
-    weights = {row.label: round(row.weight / WEIGHT_STEP) * WEIGHT_STEP for row in labels}
+    matrix, sizes = _fitted_rows(matrix, key, settings)
+    row_count = sum(sizes.values())
+    weights = {
+        label: round(row_count / len(sizes) / size / WEIGHT_STEP) * WEIGHT_STEP
+        for label, size in sizes.items()
+    }
 
-    # Every partition ships statistics for every open node, so partitions should be few and large.
     # Rows are laid out by their key, so that the bootstrap draws repeat.
-    row_count = sum(row.plots for row in labels)
-    partitions = max(1, math.isqrt(row_count // 10_000), row_count // 1_000_000)
+    partitions = max(1, math.ceil(row_count / FITTED_ROWS_PER_TASK))
     two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     weight = F.when(F.col("label") == 1, weights.get(1, 0.0)).otherwise(weights.get(0, 0.0))
     examples = (
@@ -198,7 +237,63 @@ def fit_forest(
         log.warning("There are no rows to train on; the forest will score nothing.")
         groves = [spark.createDataFrame([], NODE_SCHEMA)]
     nodes = reduce(DataFrame.unionByName, groves)
-    return Forest(nodes.withMetadata("feature", {"names": features}))
+    grown = Forest(nodes.withMetadata("feature", {"names": features}))
+    pruned = _without_small_leaves(grown, examples, settings.min_leaf_rows).checkpoint()
+    for trees in grown.groves.values():
+        trees.destroy()
+    if pruned.agg(F.max("depth")).first()[0] == settings.max_depth:
+        log.warning("Some trees stopped growing at depth %d.", settings.max_depth)
+    return Forest(pruned.drop("depth").withMetadata("feature", {"names": features}))
+
+
+def _without_small_leaves(forest: Forest, examples: DataFrame, least_rows: int) -> DataFrame:
+    """The nodes, with their ``depth``, once every split that leaves too few rows is undone.
+
+    Spark ML counts a row as often as a tree's bootstrap drew it. Here each row is sent down every
+    tree once, and the nodes below an undone split are dropped.
+    """
+    groves, width = forest.groves, len(forest.features)
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy().reshape(-1, width)
+            for grove, trees in groves.items():
+                counts = [
+                    np.bincount(_reached_leaves(tree, values), minlength=len(tree["left"]))
+                    for tree in trees.value
+                ]
+                numbers = [tree["tree"][0] for tree in trees.value]
+                own_grove = np.full(len(numbers), grove, np.int32)
+                yield pa.record_batch({"grove": own_grove, "tree": numbers, "rows": counts})
+
+    def prune(nodes: pa.Table, counts: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        tree = {name: nodes[name].to_numpy() for name in nodes.column_names}
+        left, right, own = tree["left"], tree["right"], tree["node"]
+        rows = np.stack(counts["rows"].to_numpy()).sum(axis=0)
+        # Children are numbered after their parent.
+        for node in np.flatnonzero(left != own)[::-1]:
+            rows[node] = rows[left[node]] + rows[right[node]]
+        is_split = (left != own) & (np.minimum(rows[left], rows[right]) >= least_rows)
+
+        depths, level = np.full(len(own), -1, np.int32), own[:1]
+        while len(level):
+            depths[level] = depths.max() + 1
+            level = level[is_split[level]]
+            level = np.append(left[level], right[level])
+        numbers = np.cumsum(depths >= 0, dtype=np.int32) - 1
+        tree["left"], tree["right"] = numbers[np.where(is_split, [left, right], own)]
+        tree |= {"node": numbers, "gain": tree["gain"] * is_split, "depth": depths}
+        return pa.table(tree).filter(depths >= 0)
+
+    counts = examples.select(vector_to_array("features").alias("values")).mapInArrow(
+        count_rows, "grove int, tree int, rows array<long>"
+    )
+    return (
+        forest.nodes.groupBy("grove", "tree")
+        .cogroup(counts.groupBy("grove", "tree"))
+        .applyInArrow(prune, f"{NODE_SCHEMA}, depth int")
+    )
 
 
 def node_table(
@@ -232,8 +327,8 @@ def node_table(
 # Scoring
 
 
-def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
-    """The share of label 1 in the leaf of each row; all rows descend together, level by level."""
+def _reached_leaves(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """The leaf of each row; all rows descend together, level by level."""
     children = np.column_stack([tree["left"], tree["right"]]).ravel().astype(np.intp)
     feature, threshold = tree["feature"].astype(np.intp), tree["threshold"]
     flat, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
@@ -242,7 +337,7 @@ def _leaf_shares(tree: Tree, values: np.ndarray) -> np.ndarray:
         goes_right = flat.take(row_starts + feature.take(nodes)) > threshold.take(nodes)
         reached = children.take(nodes + nodes + goes_right)
         if np.array_equal(reached, nodes):
-            return tree["share"].take(nodes)
+            return nodes
         nodes = reached
 
 
@@ -259,7 +354,8 @@ def with_votes(rows: DataFrame, forest: Forest) -> DataFrame:
         values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
         sums = np.zeros((len(values), len(groves)))
         for index, grove in enumerate(groves):
-            sums[:, index] = sum(_leaf_shares(tree, values) for tree in grove.value)
+            for tree in grove.value:
+                sums[:, index] += tree["share"].take(_reached_leaves(tree, values))
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(groves), sums.ravel())
 
     votes = count_votes(F.array(*forest.features).cast("array<double>"))
@@ -503,8 +599,8 @@ def explain(rows: DataFrame, key: str, forest: Forest) -> DataFrame:
     """One row per complete input row and ``feature``, with its Shapley ``contribution``.
 
     ``base_value`` and a row's contributions add up to its ``probability``. The work is cut by
-    blocks of rows and by groves, and the groves' parts are then summed per ``key``. ``rows`` is
-    read twice, so it should be a plain scan or a checkpoint.
+    blocks of rows and by groves, and the groves' parts are then summed per ``key``, which must be
+    unique. ``rows`` is read twice, so it should be a plain scan or a checkpoint.
     """
     features, groves, tree_count = forest.features, forest.groves, forest.size
     if len(features) > MOST_EXPLAINED_FEATURES:
@@ -518,9 +614,13 @@ def explain(rows: DataFrame, key: str, forest: Forest) -> DataFrame:
         kept = {name: block[name] for name in (key, *features)}
         return pa.table({**kept, **dict(zip(parts, shares.T))})
 
-    # Pieces are few and costly, so they are dealt to the tasks in turn and not by their hash.
     inputs = rows.select(key, *features).dropna()
-    blocks = max(1, math.ceil(inputs.count() / EXPLAINED_BLOCK_ROWS))
+    row_count, key_count = inputs.agg(F.count("*"), F.count_distinct(key)).first()
+    if key_count < row_count:
+        raise ValueError(f"The explained rows must each have their own {key}.")
+
+    # Pieces are few and costly, so they are dealt to the tasks in turn and not by their hash.
+    blocks = max(1, math.ceil(row_count / EXPLAINED_BLOCK_ROWS))
     most_tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(blocks * len(groves), most_tasks))
     summed = (
@@ -608,26 +708,37 @@ def train_and_evaluate(
     out_dir: str | None = None,
     staged: bool = False,
     settings: ForestSettings = ForestSettings(),
+    training_csv: str | None = None,
 ) -> DataFrame:
     """Validate the forest, fit it on all rows, and store it with its evaluation tables.
 
-    The rows are the field plots or, if ``staged``, the ``feature_table`` that stage two or the
-    stream of inspected points left in ``out_dir``. Returns ``model_metrics``, which is stored
-    last: a ``value`` per ``metric`` and ``subject``.
+    The rows are the field plots, or the feature table in the CSV files at ``training_csv``, or, if
+    ``staged``, the ``feature_table`` that stage two and the stream of inspected points left in
+    ``out_dir``. Returns ``model_metrics``, which is stored last: a ``value`` per ``metric`` and
+    ``subject``.
 
     The areas and the out-of-bag accuracy are measured on unseen rows. Confusion counts, precision,
     recall and F1 describe the fit to the training rows and flatter the model;
     ``out_of_fold_report`` has them for unseen rows.
     """
     out_dir = out_dir or scratch_folder(spark)
-    if staged:
+    points = None
+    if training_csv:
+        reader = spark.read.options(**CSV_EXPORT, enforceSchema=False, mode="FAILFAST")
+        points = reader.schema(FEATURE_SCHEMA).csv(training_csv)
+    elif staged:
         table = f"{out_dir}/feature_table"
         folders = finished_folders(spark, table)[-1:] + finished_folders(spark, f"{table}/batch=*")
         if not folders:
             raise FileNotFoundError(f"No table is stored at {table}; run the job that writes it.")
-        key, matrix = "point_id", model_input(spark.read.parquet(*folders), "point_id")
-    else:
+        points = spark.read.parquet(*folders)
+    if points is None:
         key, matrix = "plot_id", training_matrix(spark, data_dir)
+    else:
+        # Drawn and inspected points are numbered apart, so an id alone does not tell them apart.
+        # A point that came both through stage two and through the stream counts once.
+        points = number_rows(points.dropDuplicates(list(POINT_COLUMNS)), POINT_COLUMNS, "row_id")
+        key, matrix = "row_id", model_input(points, "row_id")
 
     held_out, figures = cross_validate(matrix, key, settings)
     held_out_report = report_rows(outcome_counts(held_out, "probability"))
@@ -655,7 +766,10 @@ def train_and_evaluate(
 
     explanations_folder = new_folder(spark, f"{out_dir}/explanations")
     sample = rows_to_explain(matrix, key).checkpoint()
-    explain(sample, key, forest).write.parquet(explanations_folder)
+    explained = explain(sample, key, forest)
+    if points is not None:
+        explained = points.select(key, *POINT_COLUMNS).join(F.broadcast(explained), key)
+    explained.write.parquet(explanations_folder)
     explanations = spark.read.parquet(explanations_folder)
     effects = dict(explanations.groupBy("feature").agg(F.avg(F.abs("contribution"))).collect())
     figures |= {("mean_abs_shap", name): effects.get(name, 0.0) for name in forest.features}

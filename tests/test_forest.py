@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -18,7 +19,10 @@ from scarpline.plans.forest import (
     cross_validate,
     explain,
     fit_forest,
+    forest_cross_validation,
     forest_fit_predict,
+    forest_importances,
+    forest_out_of_bag,
     node_table,
     out_of_bag,
     rank_importances,
@@ -82,6 +86,60 @@ def test_both_labels_weigh_the_same(forest):
     assert roots.share.nunique() == SMALL.trees
 
 
+@pytest.mark.parametrize("shared_draws", [False, True])
+def test_every_leaf_holds_five_different_rows(matrix, plots, shared_draws):
+    nodes = fit_forest(matrix, "id", ForestSettings(trees=20, groves=2), shared_draws).nodes
+    for _, tree in nodes.toPandas().groupby(["grove", "tree"]):
+        unvisited = {node.node: node for node in tree.itertuples()}
+        pending = [(0, plots[FEATURES].to_numpy())]
+        while pending:
+            number, rows = pending.pop()
+            node = unvisited.pop(number)
+            assert len(rows) >= 5
+            assert (node.gain == 0) == (node.left == number)
+            if node.left != number:
+                goes_left = rows[:, node.feature] <= node.threshold
+                pending += [(node.left, rows[goes_left]), (node.right, rows[~goes_left])]
+        assert len(tree) > 1 and not unvisited
+
+
+def test_trees_grow_as_deep_as_the_rows_call_for(table, caplog):
+    # In stripes of alternating labels, each split can only peel off the outermost stripe.
+    stripes = table([(n, n // 8 % 2, n // 8.0) for n in range(480)], "id int, label int, x double")
+    nodes = fit_forest(stripes, "id", ForestSettings(trees=10, groves=1)).nodes.toPandas()
+    depths = dict.fromkeys(zip(nodes.tree, nodes.node), 0)
+    for node in nodes.query("left != node").sort_values("node").itertuples():
+        for child in (node.left, node.right):
+            depths[node.tree, child] = depths[node.tree, node.node] + 1
+    assert max(depths.values()) > 15
+    fit_forest(stripes, "id", ForestSettings(trees=10, groves=1, max_depth=2))
+    assert "stopped growing at depth 2." in caplog.text
+
+
+def test_a_bound_on_fitted_rows_still_scores_and_explains_every_row(matrix, caplog):
+    settings = replace(SMALL, max_fitted_rows=150)
+    forest = fit_forest(matrix, "id", settings)
+    assert "a sample of 150 of the 600 labelled rows" in caplog.text
+    roots = forest.nodes.where(F.col("node") == 0).toPandas()
+    assert (roots.cover.mean(), roots.share.mean()) == pytest.approx((150, 0.5), rel=0.1)
+    assert rows_of(fit_forest(matrix.repartition(3), "id", settings).nodes) == rows_of(forest.nodes)
+
+    scored = with_scores(matrix, forest).dropna().toPandas()
+    assert len(scored) == 600 and pairwise_auc(scored.label, scored.probability) > 0.88
+    assert explain(matrix, "id", forest).dropna().count() == 600 * len(FEATURES)
+
+
+def test_repeated_keys_and_oversized_forests_are_refused(matrix, forest, monkeypatch):
+    doubled = matrix.withColumn("id", F.col("id") % 599)
+    with pytest.raises(ValueError, match="their own id"):
+        fit_forest(doubled, "id", SMALL)
+    with pytest.raises(ValueError, match="their own id"):
+        explain(doubled, "id", forest)
+    monkeypatch.setattr("scarpline.plans.forest.MOST_NODES", 10)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        with_scores(matrix, Forest(forest.nodes))
+
+
 def test_the_forest_does_not_depend_on_the_layout(matrix, forest):
     again = fit_forest(matrix.repartition(5).sortWithinPartitions("noise"), "id", SMALL)
     assert rows_of(again.nodes) == rows_of(forest.nodes)
@@ -218,6 +276,24 @@ def test_explanations_agree_with_the_scores(spark, tiny_dir, out_dir, stored):
     assert list(total) == pytest.approx(list(summary.mean_probability), abs=1e-9)
 
 
+def test_the_validation_queries_cover_the_field_plots(spark, small_dir):
+    plots = training_matrix(spark, small_dir).toPandas()
+    folds = forest_cross_validation(spark, small_dir, SMALL).toPandas()
+    unseen = forest_out_of_bag(spark, small_dir, replace(SMALL, trees=30)).toPandas()
+    for scores in (folds, unseen):
+        assert sorted(zip(scores.plot_id, scores.label)) == sorted(zip(plots.plot_id, plots.label))
+    unseen = unseen.dropna()
+    area = pairwise_auc(folds.label, folds.probability)
+    assert area > 0.85
+    assert area == pytest.approx(pairwise_auc(unseen.label, unseen.oob_probability), abs=0.04)
+    assert set(unseen.oob_accuracy) == {((unseen.oob_probability > 0.5) == unseen.label).mean()}
+
+    ranked = forest_importances(spark, small_dir, SMALL).toPandas().sort_values("position")
+    assert sorted(ranked.feature) == sorted(plots.columns[2:])
+    assert ranked.importance.is_monotonic_decreasing
+    assert ranked.importance.sum() == pytest.approx(1)
+
+
 def test_evaluation_goes_on_without_absent_features(
     spark, small_dir, tmp_path, out_dir, stored, caplog
 ):
