@@ -30,11 +30,14 @@ JOBS = (
     maps.catalog_to_risk_maps,
     safe_points.build_training_points,
     features.build_feature_table,
+    features.catalog_to_training_csv,
     forest.train_and_evaluate,
     forest.forest_fit_predict,
     forest.shap_summary,
     terrain.build_map_grid,
+    terrain.resample_terrain,
     maps.scenario_risk_maps,
+    maps.storm_risk_maps,
     maps.scenario_risk_maps_coarse,
     maps.shaded_risk_map,
     maps.risk_map_images,
@@ -137,19 +140,20 @@ OPTIONS = {
     "cube_dir": ("--cubes", {"help": "folder of NetCDF rainfall files"}),
     "landing_dir": ("--landing", {"help": "folder to which Parquet files are delivered"}),
     "out_dir": ("--out", {"required": True, "help": "folder for the result tables"}),
+    "training_csv": ("--training-csv", {"help": "CSV file or folder that holds a feature table"}),
+    "storms_csv": ("--storms-csv", {"help": "CSV file of name, rainfall and rainfall_3d_cum"}),
+    "cache_dir": ("--cache", {"help": "folder that keeps the rainfall axes between runs"}),
+    "ratio": ("--ratio", {"type": int, "help": "safe points per slide"}),
+    "buffer": ("--buffer", {"type": float, "help": "least degrees from a safe point to a slide"}),
+    "box": ("--box", {"type": float, "nargs": 4, "metavar": ("SOUTH", "NORTH", "WEST", "EAST")}),
+    "map_step": ("--map-step", {"type": float, "help": "side of a map cell in degrees"}),
+    "map_steps": ("--map-steps", {"type": float, "nargs": "+", "metavar": "DEGREES"}),
+    "pixel_metres": ("--pixel-metres", {"type": float, "help": "side of a raster pixel"}),
     "years": ("--years", {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}),
     "seed": ("--seed", {"type": int, "help": "seed of the random draws"}),
     "staged": ("--staged", {"action": "store_true", "help": "go on from the stage before"}),
     "demo_dates": ("--demo-dates", {"action": "store_true", "help": "move events to random days"}),
     "strict_dates": ("--strict-dates", {"action": "store_true", "help": "fail on a bad date"}),
-    "settings": (
-        "--trees",
-        {
-            "type": lambda trees: forest.ForestSettings(trees=int(trees)),
-            "metavar": "N",
-            "help": "size of the forest",
-        },
-    ),
     "trigger": (
         "--every",
         {
@@ -160,6 +164,13 @@ OPTIONS = {
     ),
 }
 
+# The option for each field of the forest's settings.
+FOREST_OPTIONS = {
+    "trees": ("--trees", "size of the forest"),
+    "max_bins": ("--bins", "candidate splits per feature"),
+    "max_fitted_rows": ("--fitted-rows", "most labelled rows that a forest is fitted to"),
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A long job, or one batch of a stream, generates more classes than are cached by default.
@@ -207,6 +218,9 @@ def build_parser() -> argparse.ArgumentParser:
                     flag, details = OPTIONS[parameter.name]
                     details = {"required": parameter.default is parameter.empty, **details}
                     command.add_argument(flag, dest=parameter.name, **details)
+                elif parameter.name == "settings":
+                    for field, (flag, meaning) in FOREST_OPTIONS.items():
+                        command.add_argument(flag, dest=field, type=int, metavar="N", help=meaning)
             if kind == "query":
                 export = command.add_mutually_exclusive_group()
                 export.add_argument("--to-parquet", metavar="NEW_DIR")
@@ -220,6 +234,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     kind, target = options.pop("kind"), options.pop("target")
     to_parquet, to_csv = options.pop("to_parquet", None), options.pop("to_csv", None)
     given = dict(entry.partition("=")[::2] for entry in options.pop("conf"))
+    if fields := {field: options.pop(field) for field in FOREST_OPTIONS if field in options}:
+        options["settings"] = forest.ForestSettings(**fields)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -4,6 +4,7 @@ import logging
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from urllib.parse import quote
 
 import numpy as np
@@ -30,13 +31,14 @@ from scarpline.plans.forest import (
     train_and_evaluate,
     with_scores,
 )
-from scarpline.plans.rainfall import rain_grid, with_rain_features
+from scarpline.plans.rainfall import rain_grid, storm_scenarios, with_rain_features
 from scarpline.plans.safe_points import build_training_points
 from scarpline.plans.terrain import (
     at_map_cells,
     build_map_grid,
     hillshade,
     shade_relief,
+    stride_of,
     terrain_grid,
 )
 from scarpline.plans.training_data import training_matrix
@@ -52,6 +54,7 @@ from scarpline.sources.folders import (
     latest_folder,
     matching_paths,
     new_folder,
+    put_marker,
     scratch_folder,
     task_file_system,
 )
@@ -63,6 +66,12 @@ MAP_SCHEMA = """
     scenario string, map_row bigint, map_col bigint, slope double, elevation double,
     raw_probability double, probability double, risk_class string"""
 
+MAP_STEP = FINE_ZONING.stride / study.PIXELS_PER_DEGREE
+
+# Storms become part of the query plan, so one run refuses a longer list than this.
+MOST_STORMS = 1000
+STORM_SCHEMA = "name string, rainfall double, rainfall_3d_cum double"
+
 CHANNELS = ("red", "green", "blue")
 
 # Outlines are a dark grey that lets a little of the map through.
@@ -82,7 +91,9 @@ def scenario_list(scenarios: Sequence[study.Scenario] = study.SCENARIOS) -> Colu
         )
         for scenario in scenarios
     ]
-    return F.array(*entries)
+    return F.array(*entries).cast(
+        "array<struct<scenario: string, rainfall: double, rainfall_3d_cum: double>>"
+    )
 
 
 def under_scenarios(
@@ -111,7 +122,10 @@ def scenario_probabilities(
 
 
 def storm_day_probabilities(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = ForestSettings(),
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """The catalog's worst day replayed: every map cell scored with the rain that fell on it.
 
@@ -126,7 +140,10 @@ def storm_day_probabilities(
     )
     storm_day = F.lit(worst.day if worst else None).cast("date")
     cells = terrain_grid(spark, data_dir).where(storm_day.isNotNull())
-    rained_on = with_rain_features(cells, MAP_CELL, rain_grid(spark, data_dir), storm_day)
+    first_day = F.date_sub(storm_day, study.ANTECEDENT_DAYS)
+    years = spark.range(1).select(F.year(first_day), F.year(storm_day)).first()
+    rain = rain_grid(spark, data_dir, cache_dir, tuple(years))
+    rained_on = with_rain_features(cells, MAP_CELL, rain, storm_day)
     features = rained_on.withColumn("rain_slope_danger", F.col("rainfall_3d_cum") * F.col("slope"))
 
     forest = fit_forest(training_matrix(spark, data_dir), "plot_id", settings)
@@ -138,18 +155,27 @@ def storm_day_probabilities(
 # Susceptibility maps
 
 
-def zone_scenarios(grid: DataFrame, forest: Forest, zoning: study.Zoning) -> DataFrame:
+def zone_scenarios(
+    grid: DataFrame,
+    forest: Forest,
+    zoning: study.Zoning,
+    scenarios: Sequence[study.Scenario] = study.SCENARIOS,
+) -> DataFrame:
     """Score a terrain grid under every scenario, then smooth, mask and class the scores."""
-    cells = under_scenarios(grid)
+    # All scenarios share their axes, so the grid is laid out once, as a single layer.
+    land = grid.withColumn("is_land", F.lit(True))
+    cells = (
+        full_grid(land, "is_land")
+        .drop("is_land")
+        .join(land.hint("merge"), MAP_CELL, "left")
+        .select("*", F.inline(scenario_list(scenarios)))
+        .withColumn("rain_slope_danger", F.col("rainfall_3d_cum") * F.col("slope"))
+    )
     scored = with_scores(cells, forest).select(
-        *("scenario", *MAP_CELL, "slope", "elevation"),
+        *("scenario", *MAP_CELL, *GRID_INDEX, "is_land", "slope", "elevation"),
         F.col("probability").alias("raw_probability"),
-        F.lit(True).alias("is_land"),
-    )
-    laid_out = full_grid(cells, "scenario").join(
-        scored.hint("merge"), ["scenario", *MAP_CELL], "left"
     )
-    smoothed = with_smoothed(laid_out, "scenario", "raw_probability", zoning.sigma)
+    smoothed = with_smoothed(scored, "scenario", "raw_probability", zoning.sigma)
     return with_risk_classes(smoothed.where(F.col("is_land")).drop("is_land", *GRID_INDEX), zoning)
 
 
@@ -169,6 +195,8 @@ def scenario_risk_maps(
     out_dir: str | None = None,
     staged: bool = False,
     settings: ForestSettings = ForestSettings(),
+    scenarios: Sequence[study.Scenario] = study.SCENARIOS,
+    zoning: study.Zoning = FINE_ZONING,
 ) -> DataFrame:
     """Store a susceptibility map per rainfall scenario, with hillshade and district overlays.
 
@@ -180,18 +208,56 @@ def scenario_risk_maps(
         forest = Forest(spark.read.parquet(latest_folder(spark, f"{out_dir}/forest")))
     else:
         forest = fit_forest(training_matrix(spark, data_dir), "plot_id", settings)
-    grid = build_map_grid(spark, data_dir, out_dir, FINE_ZONING.stride)
+    grid = build_map_grid(spark, data_dir, out_dir, zoning.stride)
 
-    maps = zone_scenarios(grid, forest, FINE_ZONING)
+    maps = zone_scenarios(grid, forest, zoning, scenarios)
     folder = new_folder(spark, f"{out_dir}/risk_maps")
     maps.write.partitionBy("scenario").parquet(folder)
 
-    relief = shade_relief(grid, MAP_CELL, FINE_ZONING.stride * study.PIXEL_METRES)
+    relief = shade_relief(grid, MAP_CELL, zoning.stride * study.PIXEL_METRES)
     relief.write.parquet(new_folder(spark, f"{out_dir}/map_hillshade"))
     _add_district_overlays(spark, data_dir, out_dir)
     return spark.read.schema(maps.schema).parquet(folder).select(*maps.columns)
 
 
+def storm_risk_maps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    storms_csv: str | None = None,
+    map_step: float = MAP_STEP,
+    staged: bool = False,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Store a susceptibility map for each of one's own storms, in cells of ``map_step`` degrees.
+
+    ``storms_csv`` has a header and the columns ``name``, ``rainfall`` and ``rainfall_3d_cum``.
+    Without it, each year's heaviest day in the rainfall archive is mapped and named by its
+    ``year``. The stored tables are those of ``scenario_risk_maps``, so they can be drawn alike.
+    """
+    if storms_csv:
+        reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+        storms = reader.schema(STORM_SCHEMA).csv(storms_csv)
+    else:
+        storms = storm_scenarios(spark, data_dir).select("year", *study.RAIN_FEATURES)
+    listed = storms.limit(MOST_STORMS + 1).collect()
+    if len(listed) > MOST_STORMS:
+        raise ValueError(f"One run maps at most {MOST_STORMS} storms.")
+    if any(None in storm for storm in listed) or len({storm[0] for storm in listed}) < len(listed):
+        raise ValueError("Every storm needs a name of its own and both rainfall values.")
+
+    scenarios = [study.Scenario(str(name), *rain) for name, *rain in listed]
+    zoning = replace(FINE_ZONING, stride=stride_of(map_step))
+    maps = scenario_risk_maps(spark, data_dir, out_dir, staged, settings, scenarios, zoning)
+    name = storms.schema[0]
+    rain = spark.range(1).select(F.inline(scenario_list(scenarios)))
+    return maps.join(F.broadcast(rain), "scenario").select(
+        F.col("scenario").cast(name.dataType).alias(name.name),
+        *(*MAP_CELL, *study.RAIN_FEATURES, "slope", "elevation"),
+        *("raw_probability", "probability", "risk_class"),
+    )
+
+
 def scenario_risk_maps_coarse(
     spark: SparkSession,
     data_dir: str,
@@ -386,5 +452,6 @@ def risk_map_images(
                 image.write(tile.png)
 
     tiles.foreachPartition(save_images)
+    put_marker(spark, f"{images_folder}/_SUCCESS")
     log.info("The images are in %s.", images_folder)
     return tiles.drop("png")

@@ -1,9 +1,19 @@
 import shutil
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from scarpline import study
 from scarpline.cli import main
-from scarpline.plans.catalog import clean_events
+from scarpline.plans.catalog import CSV_EXPORT, clean_events
+from scarpline.plans.features import FEATURE_SCHEMA, catalog_to_training_csv
+from scarpline.plans.terrain import study_box
+from scarpline.sources.folders import latest_folder
+from tests.brute_force import distances
+from tests.compare import rows_of
+
+SMALL_FOREST = ["--trees", "2", "--bins", "8", "--fitted-rows", "60"]
 
 
 def test_a_query_is_shown_or_exported(spark, tiny_dir, tmp_path, capsys):
@@ -21,6 +31,47 @@ def test_a_job_takes_its_options(spark, tiny_dir, tmp_path):
     assert {path.name for path in tmp_path.glob("*/*/year=*")} == {"year=2019", "year=2020"}
 
 
+def test_a_storm_of_ones_own_is_mapped_at_a_chosen_step(spark, tiny_dir, tmp_path, out_dir, stored):
+    storms = tmp_path / "storms.csv"
+    storms.write_text("name,rainfall,rainfall_3d_cum\ndeluge,250,600\n")
+    arguments = ["job", "storm_risk_maps", "--data", tiny_dir, "--out", out_dir, *SMALL_FOREST]
+    arguments += ["--storms-csv", str(storms), "--map-step", "0.04"]
+    assert main(arguments) == 0
+    cells = stored("risk_maps").toPandas()
+    assert set(cells.scenario) == {"deluge"}
+    assert len(cells) == stored("map_grid_4px_*").count()
+    assert set(cells.risk_class) & set(study.RISK_COLOURS)
+
+    storms.write_text("name,rainfall,rainfall_3d_cum\ntwice,1,2\ntwice,3,4\n")
+    assert main(arguments) == 2
+
+
+def test_training_csv_with_ones_own_sampling_settings(spark, tiny_dir, tmp_path, out_dir, stored):
+    south, north, west, east = study_box(spark.read.parquet(f"{tiny_dir}/dem_pixels.parquet"))
+    box = [south, (south + north) / 2, west, east]
+    folders = ["--data", tiny_dir, "--out", out_dir]
+    sampling = ["--ratio", "2", "--buffer", "0.011", "--seed", "5", "--box", *map(str, box)]
+    assert main(["job", "catalog_to_training_csv", *folders, *sampling]) == 0
+
+    points = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("*/training_points_csv/*/*.csv"))))
+    safe, slides = (rows[["latitude", "longitude"]] for _, rows in points.groupby("label"))
+    assert list(points.point_id) == list(range(3 * clean_events(spark, tiny_dir).count()))
+    assert len(safe) == 2 * len(slides) and safe.latitude.between(*box[:2]).all()
+    assert 0.011 <= distances(safe.to_numpy(), slides.to_numpy()).min() < 0.05
+
+    # The same settings give the same points again, and the CSV files have lost nothing of them.
+    again = catalog_to_training_csv(spark, tiny_dir, ratio=2, buffer=0.011, seed=5, box=box)
+    complete = rows_of(again.where(F.col("complete")).drop("event_id", "complete"))
+    table = latest_folder(spark, f"{out_dir}/feature_table_csv")
+    read = spark.read.options(**CSV_EXPORT).schema(FEATURE_SCHEMA).csv(table)
+    assert rows_of(read.drop("point_id")) == complete
+
+    training = ["--training-csv", table, *SMALL_FOREST]
+    assert main(["job", "train_and_evaluate", *folders, *training]) == 0
+    metrics = stored("model_metrics").collect()
+    assert sum(row.value for row in metrics if row.metric == "confusion") == len(complete)
+
+
 def test_a_stream_catches_up_and_ends(spark, tiny_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

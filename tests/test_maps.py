@@ -10,19 +10,20 @@ from scarpline import study
 from scarpline.plans import maps
 from scarpline.plans.features import build_feature_table
 from scarpline.plans.forest import ForestSettings, train_and_evaluate
-from scarpline.sources.folders import new_folder
+from scarpline.plans.rainfall import storm_scenarios
+from scarpline.sources.folders import finished_folders, new_folder
 from tests.awkward_tables import HOME, rectangle
 from tests.brute_force import blurred
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 
 SMALL = ForestSettings(trees=8, groves=2, max_depth=5)
 COLOURED = "layer string, map_row bigint, map_col bigint, red double, green double, blue double"
 RINGS = "outline string, ring_no int, ring array<array<double>>"
 
 
-def assert_zoned(cells: pd.DataFrame, rules: study.Zoning, reach: int) -> None:
+def assert_zoned(cells: pd.DataFrame, rules: study.Zoning, reach: int, names=None) -> None:
     """The maps follow from their raw probabilities: smoothed, masked and classed."""
-    assert set(cells.scenario) == {scenario.name for scenario in study.SCENARIOS}
+    assert set(cells.scenario) == (names or {scenario.name for scenario in study.SCENARIOS})
     for _, layer in cells.groupby("scenario"):
         layer = layer.set_index(list(layer.columns[1:3]))
         raw = layer.raw_probability.unstack().sort_index().sort_index(axis=1)
@@ -44,6 +45,19 @@ def test_scenario_maps(spark, awkward_dir, out_dir, stored, as_if_large):
     assert stored("district_outlines").count() > stored("district_labels").count() > 0
 
 
+def test_each_years_heaviest_storm_is_mapped(spark, tiny_dir, out_dir, stored):
+    zones = maps.storm_risk_maps(spark, tiny_dir, out_dir, settings=SMALL)
+    storms = storm_scenarios(spark, tiny_dir).select("year", *study.RAIN_FEATURES)
+    assert_same_rows(zones.select(*storms.columns).distinct(), storms)
+    cells = zones.withColumnRenamed("year", "scenario").toPandas()
+    assert_zoned(cells, study.FINE_ZONING, reach=6, names={row.year for row in storms.collect()})
+    assert set(cells.groupby("scenario").size()) == {stored("map_hillshade").count()}
+
+
+def test_without_storms_there_are_no_maps(spark, data_with):
+    assert maps.storm_risk_maps(spark, data_with(rain_cells=[]), settings=SMALL).collect() == []
+
+
 def test_coarse_maps_do_without_unreadable_districts(spark, data_with, out_dir, caplog):
     data_dir = data_with(districts=None)
     Path(data_dir, "districts.parquet").write_text("Made up for the test: not Parquet.")
@@ -78,19 +92,27 @@ def test_a_stopped_run_goes_on_and_ends_with_the_same_maps(
     assert rows_of(resumed) == rows_of(maps.catalog_to_risk_maps(spark, tiny_dir, settings=SMALL))
 
 
-def test_the_storm_day_is_the_earliest_of_the_worst(spark, data_with):
+def test_the_storm_day_is_the_earliest_of_the_worst(spark, data_with, out_dir, stored):
     days = ["2020-07-05", "2020-07-04", "2020-07-04 09:00:00", "2020-07-05", "2020-01-01"]
     header = {"variable_name": "rf", "dimension_names": ["t", "lat", "lon"]}
     data_dir = data_with(
         slide_reports=[{"event_date": d, "latitude": 0.0, "longitude": 0.0, **HOME} for d in days],
-        rain_files=[{"file_id": 1, "file_name": "2020.nc", "time_units": "2020-07-01", **header}],
+        rain_files=[
+            {"file_id": n, "file_name": f"{2019 + n}.nc", "time_units": "2020-07-01", **header}
+            for n in range(3)
+        ],
         rain_cells=[
-            {"file_id": 1, "time_offset": offset, "lat": 29.0, "lon": lon, "rain_mm": mm}
+            {"file_id": n, "time_offset": offset, "lat": 29.0, "lon": lon, "rain_mm": mm}
+            for n in range(3)
             for offset in range(5)
             for lon, mm in ((77.5, 2.0**offset), (77.9, None))
         ],
     )
-    cells = maps.storm_day_probabilities(spark, data_dir, SMALL).toPandas()
+    scored = maps.storm_day_probabilities(spark, data_dir, SMALL, cache_dir=out_dir)
+    # Neither the search for the axes nor the lookup reads the file of another year.
+    assert rows_of(stored("rain_*/axes").select("rain_year").distinct()) == [(2020,)]
+    assert "EqualTo(file_id,1)" in physical_plan(scored)
+    cells = scored.toPandas()
     west, east = cells[cells.map_col < 3885], cells[cells.map_col >= 3885]
     assert set(cells.storm_day.astype(str)) == {"2020-07-04"}
     assert set(zip(west.rainfall, west.rainfall_3d_cum)) == {(8.0, 7.0)}
@@ -134,6 +156,7 @@ def test_images_of_the_outlooks(spark, awkward_dir, tmp_path):
     tiles = maps.risk_map_images(spark, awkward_dir, str(tmp_path)).collect()
     pictures = [decode(path.read_bytes()) for path in tmp_path.glob("map_images/*/*.png")]
     assert len(pictures) == len(tiles)
+    assert len(finished_folders(spark, f"{tmp_path}/map_images")) == 1
     opaque = np.concatenate([pixels[pixels[:, :, 3] > 0] for pixels in pictures])
     assert len(opaque) == maps.shaded_risk_map(spark, awkward_dir).count()
     assert 0 < (opaque[:, :3].max(axis=1) < 80).mean() < 0.5
