@@ -8,16 +8,19 @@ With the default ``trigger`` a job works through what has arrived and returns it
 With one such as ``{"processingTime": "5 minutes"}`` it keeps watching.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scarpline import study
 from scarpline.functions.dates import parse_event_time
 from scarpline.operators.skew import skewed_lookup
 from scarpline.plans.catalog import in_study_region
-from scarpline.plans.features import POINT_COLUMNS, is_complete
+from scarpline.plans.features import FEATURE_SCHEMA, POINT_COLUMNS, is_complete
 from scarpline.plans.forest import Forest, ForestSettings, fit_forest, with_scores
 from scarpline.plans.maps import scenario_list
 from scarpline.plans.rainfall import (
@@ -34,6 +37,7 @@ from scarpline.sources.folders import (
     fingerprint,
     finished_folders,
     latest_folder,
+    matching_paths,
     new_folder,
 )
 from scarpline.sources.schemas import SCHEMAS
@@ -42,11 +46,88 @@ from scarpline.study import ANTECEDENT_DAYS, PIXEL, RAIN_FEATURES, TERRAIN_BANDS
 CATCH_UP = {"availableNow": True}
 FILES_PER_BATCH = 1000
 
+BAND_SCHEMA = """
+    pixel_row bigint, pixel_col bigint, elevation double, slope double, aspect double, twi double,
+    curvature double, tpi double, ndvi double, tile bigint"""
+ALERT_SCHEMA = """
+    scenario string, day date, lat double, lon double, rainfall double, rainfall_3d_cum double"""
+COMPOSITE_SCHEMA = """
+    pixel_row bigint, pixel_col bigint, observations bigint, median_b4 double, median_b5 double,
+    ndvi double"""
+
 # The copies of one event are spread over at most this many tasks.
 REPEAT_SALTS = 256
 
-# An upserted table is written afresh, without its superseded rows, once in this many batches.
-COMPACTION_BATCHES = 64
+# A part of a table is written afresh, without superseded rows, before it spans more folders.
+COMPACTION_BATCHES = 16
+ROWS_PER_FILE = 2_000_000
+
+
+# Tables that grow batch by batch. Each batch is one marked write, with a folder for every ``part``
+# that it touches: a tile of the land, or a month. The globe and the calendar bound their number. A
+# batch reads and compacts only its own parts, so its cost does not grow with the rest of the table.
+
+
+def tile_number() -> Column:
+    """One number for the tile in which a pixel lies."""
+    tile_row, tile_col = (F.floor(F.col(index) / study.TILE_SIDE) for index in PIXEL)
+    return tile_row * 1_000_000 + tile_col
+
+
+def _live_folders(
+    spark: SparkSession, table: str, parts: Collection[int] | None
+) -> dict[int, list[str]]:
+    """The folders of each part: those of finished writes, from its last compaction on."""
+    wanted = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+    finished, live = set(finished_folders(spark, table)), defaultdict(list)
+    for folder in matching_paths(spark, f"{table}/write=*/part={wanted}/is_whole=*"):
+        write, part, kind = folder.rsplit("/", 2)
+        if write in finished:
+            folders = live[int(part.removeprefix("part="))]
+            if kind == "is_whole=true":
+                folders.clear()
+            folders.append(folder)
+    return live
+
+
+def stored_parts(
+    spark: SparkSession, table: str, schema: StructType, parts: Collection[int] | None = None
+) -> DataFrame:
+    """The rows that finished batches have added to some ``parts`` of a table, or to all."""
+    folders = list(chain.from_iterable(_live_folders(spark, table, parts).values()))
+    reader = spark.read.option("basePath", table) if folders else spark.read
+    return reader.schema(schema).parquet(*folders).select(*schema.names)
+
+
+def add_to_parts(
+    rows: DataFrame, table: str, compact: Callable[[DataFrame], DataFrame] = DataFrame.distinct
+) -> list[int]:
+    """Add ``rows``, which should be a checkpoint, to their ``part`` of a table; return those parts.
+
+    A part that has grown over many batches is rewritten whole, through ``compact``.
+    """
+    spark = rows.sparkSession
+    sizes = dict(rows.groupBy("part").count().collect())
+    if not sizes:
+        return []
+    live = _live_folders(spark, table, sizes)
+    crowded = [part for part, folders in live.items() if len(folders) + 1 >= COMPACTION_BATCHES]
+    is_crowded = F.col("part").isin(crowded)
+    if crowded:
+        whole = stored_parts(spark, table, rows.schema, crowded).unionByName(rows.where(is_crowded))
+        rows = rows.where(~is_crowded).unionByName(compact(whole))
+
+    # Ranges give a small part one file, and spread a large one over many tasks.
+    batches = COMPACTION_BATCHES if crowded else 1
+    tasks = len(sizes) + batches * sum(sizes.values()) // ROWS_PER_FILE
+    tasks = min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (
+        rows.repartitionByRange(tasks, "part", F.xxhash64(*rows.columns))
+        .withColumn("is_whole", is_crowded)
+        .write.partitionBy("part", "is_whole")
+        .parquet(new_folder(spark, table))
+    )
+    return list(sizes)
 
 
 def newest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
@@ -56,20 +137,24 @@ def newest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
     return newest.select(*key, "newest.*")
 
 
-def upsert(changes: DataFrame, batch_id: int, table: str, key: list[str]) -> None:
-    """Make ``changes`` the current rows of their keys, to be read with ``newest_per_key``.
+def upsert(
+    changes: DataFrame, batch_id: int, table: str, key: list[str], part: Column | int = 0
+) -> None:
+    """Make ``changes`` the current rows of their keys, to be read with ``current_rows``.
 
     Parquet cannot be updated in place, and rewriting a large table for every batch would cost far
-    more than the batch. So only the changed rows are appended, marked with their batch. A batch
-    that is replayed appends the same rows again, which changes nothing for a reader.
+    more than the batch. So only the changed rows are added, marked with their batch. A batch that
+    is replayed adds the same rows again, which changes nothing for a reader.
     """
-    spark = changes.sparkSession
-    stored = finished_folders(spark, table)
-    folder = stored[-1] if stored else new_folder(spark, table)
-    marked = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    marked.write.mode("append").parquet(folder)
-    if (batch_id + 1) % COMPACTION_BATCHES == 0:
-        newest_per_key(spark.read.parquet(folder), key).write.parquet(new_folder(spark, table))
+    ensure_checkpoint_dir(changes.sparkSession)
+    marked = changes.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "part": F.lit(part)})
+    add_to_parts(marked.checkpoint(), table, lambda rows: newest_per_key(rows, key))
+
+
+def current_rows(spark: SparkSession, table: str, schema: StructType, key: list[str]) -> DataFrame:
+    """An upserted table as its finished batches have left it; empty before the first."""
+    versions = stored_parts(spark, table, StructType(list(schema)).add("batch_id", "long"))
+    return newest_per_key(versions, key).drop("batch_id")
 
 
 # Slide reports. The state of these jobs is one small row per event, spread over the state store.
@@ -153,7 +238,7 @@ def stream_monthly_event_counts(
         .dropDuplicates()
         .withColumn("is_first", F.lit(True))
     )
-    (
+    counts = (
         reports.withColumn("is_first", F.lit(False))
         .unionByName(first_sightings)
         .groupBy(*key)
@@ -161,14 +246,16 @@ def stream_monthly_event_counts(
             F.count_if(~F.col("is_first")).alias("reports"),
             F.count_if("is_first").alias("events"),
         )
-        .writeStream.outputMode("update")
+    )
+    (
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/progress/monthly_counts")
         .trigger(**trigger)
-        .foreachBatch(lambda counts, batch_id: upsert(counts, batch_id, table, key))
+        .foreachBatch(lambda changed, batch_id: upsert(changed, batch_id, table, key))
         .start()
         .awaitTermination()
     )
-    return newest_per_key(spark.read.parquet(latest_folder(spark, table)), key).drop("batch_id")
+    return current_rows(spark, table, counts.schema, key)
 
 
 def stream_latest_reports(
@@ -184,21 +271,23 @@ def stream_latest_reports(
     version = F.struct(
         "submitted_at", "event_date", "latitude", "longitude", "landslide_size", "fatality_count"
     )
-    (
+    latest = (
         spark.readStream.schema(SCHEMAS["slide_reports"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
         .groupBy("event_id")
         .agg(F.max(version).alias("version"))
         .select("event_id", "version.*")
-        .writeStream.outputMode("update")
+    )
+    (
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/progress/latest_reports")
         .trigger(**trigger)
         .foreachBatch(lambda versions, batch_id: upsert(versions, batch_id, table, key))
         .start()
         .awaitTermination()
     )
-    return newest_per_key(spark.read.parquet(latest_folder(spark, table)), key).drop("batch_id")
+    return current_rows(spark, table, latest.schema, key)
 
 
 # Inspected points and field plots
@@ -214,16 +303,19 @@ def stream_point_features(
 ) -> DataFrame:
     """Extend ``feature_table`` with newly inspected points, and quarantine incomplete ones.
 
-    Terrain and rainfall are those in ``data_dir`` when the job starts. The terrain bands are
-    computed once and stored, also for later starts. Both tables get a folder per batch, and a
-    replayed batch is not written where its folder is already finished.
+    Terrain and rainfall are those in ``data_dir`` when the job starts. They are stored once, also
+    for later starts, by tile and by month, and a batch reads only the folders that its points need.
+    Both results get a folder per batch, and a replayed batch is not written where its folder is
+    already finished.
     """
     inputs = fingerprint(spark, [f"{data_dir}/{name}.parquet" for name in TERRAIN_TABLES])
-    bands_table = f"{out_dir}/terrain_bands_{inputs}"
+    bands_table = f"{out_dir}/terrain_tiles_{inputs}"
     if not finished_folders(spark, bands_table):
-        terrain_bands(spark, data_dir).write.parquet(new_folder(spark, bands_table))
-    stored_bands = spark.read.parquet(latest_folder(spark, bands_table))
-    rain = rain_grid(spark, data_dir)
+        tiles = terrain_bands(spark, data_dir).withColumn("tile", tile_number())
+        writer = tiles.hint("rebalance", "tile").write.partitionBy("tile")
+        writer.parquet(new_folder(spark, bands_table))
+    stored_bands = spark.read.schema(BAND_SCHEMA).parquet(latest_folder(spark, bands_table))
+    rain = rain_grid(spark, data_dir, out_dir, by_month=True)
     training, quarantine = f"{out_dir}/feature_table", f"{out_dir}/quarantined_points"
 
     def measure_batch(points: DataFrame, batch_id: int) -> None:
@@ -232,7 +324,9 @@ def stream_point_features(
             F.floor(F.col("latitude") * study.PIXELS_PER_DEGREE).alias("pixel_row"),
             F.floor(F.col("longitude") * study.PIXELS_PER_DEGREE).alias("pixel_col"),
         )
-        bands, point_count = stored_bands, points.count()
+        per_tile = dict(located.groupBy(tile_number()).count().collect())
+        bands = stored_bands.where(F.col("tile").isin(*per_tile))
+        point_count = sum(per_tile.values())
         if point_count <= study.BROADCAST_ROWS:
             bands = bands.join(F.broadcast(located.select(*PIXEL)), PIXEL, "left_semi")
         rained_on = with_rain_features(located, ["point_id"], rain, F.to_date("event_date"))
@@ -256,9 +350,9 @@ def stream_point_features(
         .start()
         .awaitTermination()
     )
-    kept = spark.read.parquet(*finished_folders(spark, f"{training}/batch=*"))
-    quarantined = spark.read.parquet(*finished_folders(spark, f"{quarantine}/batch=*"))
-    return kept.unionByName(quarantined).select(
+    kept, quarantined = (finished_folders(spark, f"{t}/batch=*") for t in (training, quarantine))
+    points = spark.read.schema(FEATURE_SCHEMA).parquet(*kept, *quarantined)
+    return points.select(
         "point_id", "label", *TERRAIN_BANDS, *RAIN_FEATURES, is_complete().alias("complete")
     )
 
@@ -302,7 +396,7 @@ def stream_score_plots(
 
 
 # Rainfall and satellite pixels. Any past reading may be needed again, and all of them are far too
-# many for a state store. Each batch is therefore appended to a table of delivered readings, in
+# many for a state store. Each batch is therefore added to a table of delivered readings, in
 # which repeats do no harm, and only the part of the result that it touches is computed again.
 
 
@@ -320,26 +414,33 @@ def stream_scenario_alerts(
     """
     ensure_checkpoint_dir(spark)
     delivered, alerts = f"{out_dir}/delivered_rain", f"{out_dir}/scenario_alerts"
-    alert_schema = """
-        scenario string, day date, lat double, lon double,
-        rainfall double, rainfall_3d_cum double"""
+    alert_schema = StructType.fromDDL(ALERT_SCHEMA)
     day, reading = F.col("day"), ["day", "lat", "lon"]
+    month = F.year(day) * 100 + F.month(day)
     least_rainfall = min(scenario.rainfall for scenario in study.SCENARIOS)
 
-    def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
-        arrived.write.mode("append").parquet(delivered)
-        first_needed, first_touched, last_touched = arrived.agg(
-            F.date_sub(F.min(day), ANTECEDENT_DAYS),
-            F.min(day),
-            F.date_add(F.max(day), ANTECEDENT_DAYS),
-        ).first()
-        is_touched = day.between(first_touched, last_touched)
-        history = spark.read.parquet(delivered).where(day.between(first_needed, last_touched))
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.withColumn("part", month).checkpoint()
+        if not add_to_parts(arrived, delivered):
+            return
+
+        # A reading bears on the sums of the days after it, which also need the days before it.
+        # Readings lie in the accepted years, which bounds the broadcast.
+        days = arrived.select("day").distinct()
+        first, last = F.date_sub(day, ANTECEDENT_DAYS), F.date_add(day, ANTECEDENT_DAYS)
+        touched = days.select(F.explode(F.sequence(day, last)).alias("day"))
+        ends = days.select(F.explode(F.array(first, last)).alias("day"))
+        months = [part for (part,) in ends.select(month).distinct().collect()]
+        history = stored_parts(spark, delivered, batch.schema, months)
 
         # Few days are wet enough for any scenario, and only they need the days before them.
         spell = F.explode(F.sequence(F.date_sub(day, ANTECEDENT_DAYS), day)).alias("day")
-        wet_days = history.where(is_touched & (F.col("rainfall") >= least_rainfall))
-        needed = wet_days.select(spell, "lat", "lon")
+        needed = (
+            history.where(F.col("rainfall") >= least_rainfall)
+            .join(F.broadcast(touched), "day", "left_semi")
+            .select(spell, "lat", "lon")
+            .checkpoint()
+        )
         # Six decimals absorb the error of adding up readings that meet a threshold exactly.
         is_soaked = F.round("rainfall_3d_cum", 6) >= F.col("level.rainfall_3d_cum")
         due = (
@@ -351,11 +452,9 @@ def stream_scenario_alerts(
             .select("level.scenario", *reading, *RAIN_FEATURES)
         )
 
-        earlier = finished_folders(spark, f"{alerts}/batch=*")
-        raised = spark.read.schema(alert_schema).parquet(*earlier).where(is_touched)
-        fresh = due.join(raised.hint("merge"), ["scenario", *reading], "left_anti").checkpoint()
-        if not fresh.isEmpty():
-            fresh.write.parquet(new_folder(spark, f"{alerts}/batch={batch_id}"))
+        raised = stored_parts(spark, alerts, alert_schema, months)
+        fresh = due.join(raised.hint("merge"), ["scenario", *reading], "left_anti")
+        add_to_parts(fresh.withColumn("part", month).checkpoint(), alerts)
 
     rain_cells = (
         spark.readStream.schema(SCHEMAS["rain_cells"])
@@ -371,7 +470,7 @@ def stream_scenario_alerts(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(alert_schema).parquet(*finished_folders(spark, f"{alerts}/batch=*"))
+    return stored_parts(spark, alerts, alert_schema)
 
 
 def stream_vegetation_index(
@@ -386,25 +485,20 @@ def stream_vegetation_index(
 
     The scene headers are those in ``data_dir`` when the job starts.
     """
+    ensure_checkpoint_dir(spark)
     delivered, table = f"{out_dir}/delivered_pixels", f"{out_dir}/vegetation_index"
     scenes = spark.read.parquet(f"{data_dir}/scenes.parquet")
     clear_ids = scenes.where(is_clear_scene()).select("scene_id")
     scene_count = clear_ids.count()
 
     def update_composite(batch: DataFrame, batch_id: int) -> None:
-        arrived = skewed_lookup(batch, clear_ids, ["scene_id"], "left_semi", scene_count)
-        arrived.write.mode("append").parquet(delivered)
-        row, col = F.col("pixel_row"), F.col("pixel_col")
-        count, south, north, west, east = arrived.agg(
-            F.count("*"), F.min(row), F.max(row), F.min(col), F.max(col)
-        ).first()
-
-        # Scenes are compact, so the batch's bounding box lets the scan skip most stored files.
-        in_box = row.between(south, north) & col.between(west, east)
-        nearby = spark.read.parquet(delivered).where(in_box)
+        clear = skewed_lookup(batch, clear_ids, ["scene_id"], "left_semi", scene_count)
+        arrived = clear.withColumn("part", tile_number()).checkpoint()
+        nearby = stored_parts(spark, delivered, batch.schema, add_to_parts(arrived, delivered))
         touched = arrived.select(*PIXEL).distinct()
-        history = skewed_lookup(nearby, touched, PIXEL, "left_semi", count)
-        upsert(composite_pixels(history, scenes).drop("red", "nir"), batch_id, table, PIXEL)
+        history = skewed_lookup(nearby, touched, PIXEL, "left_semi", arrived.count())
+        composite = composite_pixels(history, scenes).drop("red", "nir")
+        upsert(composite, batch_id, table, PIXEL, tile_number())
 
     (
         spark.readStream.schema(SCHEMAS["scene_pixels"])
@@ -416,4 +510,4 @@ def stream_vegetation_index(
         .start()
         .awaitTermination()
     )
-    return newest_per_key(spark.read.parquet(latest_folder(spark, table)), PIXEL).drop("batch_id")
+    return current_rows(spark, table, StructType.fromDDL(COMPOSITE_SCHEMA), PIXEL)

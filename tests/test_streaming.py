@@ -1,6 +1,7 @@
 """Streaming jobs end with the rows that the same work gives at rest, also after a crash."""
 
-from datetime import date
+import inspect
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -10,15 +11,35 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scarpline import study
+from scarpline.cli import STREAMS
 from scarpline.functions.dates import parse_event_time
 from scarpline.plans import catalog, rainfall, terrain
 from scarpline.plans.features import build_feature_table
 from scarpline.plans.forest import ForestSettings, fit_forest, train_and_evaluate, with_scores
+from scarpline.plans.safe_points import build_training_points
 from scarpline.plans.training_data import training_matrix
 from scarpline.sources.folders import finished_folders
 from scarpline.streaming import deliveries
 from tests.compare import assert_same_rows, rows_of
 
+SMALL = ForestSettings(trees=2, groves=1, max_depth=2)
+CHANGES = "key int, value int"
+RAIN_FILE = {
+    "file_id": 1,
+    "file_name": "2020.nc",
+    "time_units": "2020-01-01",
+    "variable_name": "rf",
+    "dimension_names": ["t", "lat", "lon"],
+}
+
+
+def spoil(out_dir: str, pattern: str) -> None:
+    """Deliberately corrupt stored files, so that any batch which reads them fails."""
+    paths = list(Path(out_dir).glob(f"{pattern}/**/*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_text("Made up for the test: not Parquet.")
+
 
 @pytest.fixture
 def deliver(spark, tmp_path, out_dir):
@@ -95,12 +116,33 @@ def test_point_features(spark, awkward_dir, out_dir, run_with_crash):
 def test_streamed_points_can_be_trained_on(spark, tiny_dir, out_dir, deliver):
     job = partial(deliveries.stream_point_features, data_dir=tiny_dir)
     points = deliver(job, f"{tiny_dir}/survey_points.parquet", slice(None))
-    settings = ForestSettings(trees=2, groves=1, max_depth=2)
-    metrics = train_and_evaluate(spark, tiny_dir, out_dir, staged=True, settings=settings)
+    metrics = train_and_evaluate(spark, tiny_dir, out_dir, staged=True, settings=SMALL)
     counted = sum(row.value for row in metrics.collect() if row.metric == "confusion")
     assert counted == points.where(F.col("complete")).count()
 
 
+def test_points_of_stage_two_and_of_the_stream_are_told_apart(
+    spark, tiny_dir, out_dir, deliver, stored
+):
+    def trained_rows() -> float:
+        metrics = train_and_evaluate(spark, tiny_dir, out_dir, staged=True, settings=SMALL)
+        return sum(row.value for row in metrics.collect() if row.metric == "confusion")
+
+    job = partial(deliveries.stream_point_features, data_dir=tiny_dir)
+    deliver(job, f"{tiny_dir}/survey_points.parquet", slice(None))
+    inspected = build_feature_table(spark, tiny_dir, out_dir).count()
+    assert trained_rows() == inspected
+
+    build_training_points(spark, tiny_dir, out_dir)
+    drawn = build_feature_table(spark, tiny_dir, out_dir, staged=True).count()
+    assert trained_rows() == inspected + drawn
+    rows = stored("explanations").toPandas()
+    by_point = rows.groupby(["point_id", "latitude", "longitude"]).contribution
+    assert list(by_point.size()) == [10] * 300
+    totals = rows.base_value + by_point.transform("sum")
+    assert list(totals) == pytest.approx(list(rows.probability), abs=1e-9)
+
+
 def test_plot_scores_come_from_the_first_stored_forest(spark, awkward_dir, run_with_crash):
     forests = [ForestSettings(trees=6, groves=1, max_depth=4, seed=seed) for seed in range(3)]
     starts = iter(forests)
@@ -167,18 +209,89 @@ def test_vegetation_index(spark, awkward_dir, run_with_crash):
     assert_same_rows(result, at_rest.select(*result.columns))
 
 
-def test_upserts_keep_the_newest_row_also_for_null_keys(table, out_dir, stored):
-    for batch_id, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [("a", None), (None, 2)]]):
-        deliveries.upsert(table(rows, "key string, value int"), batch_id, f"{out_dir}/t", ["key"])
-    newest = deliveries.newest_per_key(stored("t"), ["key"]).drop("batch_id")
-    assert_same_rows(newest, [("a", None), ("b", 1), (None, 2)])
+@pytest.mark.parametrize("job", STREAMS)
+def test_before_any_delivery_there_are_no_rows(spark, tiny_dir, tmp_path, out_dir, job):
+    (tmp_path / "landing").mkdir()
+    known = {"data_dir": tiny_dir, "out_dir": out_dir, "settings": SMALL}
+    options = {name: known[name] for name in inspect.signature(job).parameters if name in known}
+    assert job(spark, f"{tmp_path}/landing", **options).collect() == []
+
+
+def test_pixels_of_one_tile_read_no_other(data_with, deliver, out_dir):
+    data_dir = data_with(
+        scenes=[
+            {"scene_id": n, "acquired_at": datetime(2020, 1, 1), "cloud_cover": 0.0} for n in (1, 2)
+        ],
+        scene_pixels=[
+            {"scene_id": scene, "pixel_row": 0, "pixel_col": col, "sr_b4": red}
+            for scene, col, red in ((1, 0, 10), (1, -1, 20), (2, 0, 30))
+        ],
+    )
+    job = partial(deliveries.stream_vegetation_index, data_dir=data_dir)
+    deliver(job, f"{data_dir}/scene_pixels.parquet", slice(0, 2))
+    spoil(out_dir, "delivered_pixels/*/part=-1")
+    composite = deliver(job, f"{data_dir}/scene_pixels.parquet", slice(2, 3))
+    assert rows_of(composite.select("pixel_col", "observations", "median_b4")) == [
+        (-1, 1, 20.0),
+        (0, 2, 20.0),
+    ]
+
+
+def test_rain_reads_only_the_months_that_it_bears_on(data_with, deliver, out_dir):
+    cells = [
+        {"file_id": 1, "time_offset": offset, "lat": 1.0, "lon": 2.0, "rain_mm": 90.0}
+        for offset in (75, 29, 31, 32, 30)
+    ]
+    data_dir = data_with(rain_files=[RAIN_FILE], rain_cells=cells)
+    job = partial(deliveries.stream_scenario_alerts, data_dir=data_dir)
+    deliver(job, f"{data_dir}/rain_cells.parquet", slice(0, 4))
+    spoil(out_dir, "delivered_rain/*/part=202003")
+    alerts = deliver(job, f"{data_dir}/rain_cells.parquet", slice(4, 5))
+    assert rows_of(alerts) == [("storm_2013", date(2020, 2, 2), 1.0, 2.0, 90.0, 270.0)]
+
+
+def test_points_read_only_their_tile_and_month(data_with, deliver, out_dir):
+    point = {"event_date": datetime(2020, 1, 20), "latitude": 0.0, "longitude": 0.0, "label": 1}
+    data_dir = data_with(
+        survey_points=[{"point_id": n, **point} for n in (1, 2)],
+        dem_pixels=[{"pixel_row": 0, "pixel_col": col, "elevation": 7} for col in (0, 300)],
+        rain_files=[RAIN_FILE],
+        rain_cells=[
+            {"file_id": 1, "time_offset": offset, "lat": 1.0, "lon": 2.0, "rain_mm": 4.0}
+            for offset in (19, 200)
+        ],
+    )
+    job = partial(deliveries.stream_point_features, data_dir=data_dir)
+    deliver(job, f"{data_dir}/survey_points.parquet", slice(0, 1))
+    spoil(out_dir, "terrain_*/*/tile=1")
+    spoil(out_dir, "rain_*/readings/*/period=202007")
+    points = deliver(job, f"{data_dir}/survey_points.parquet", slice(1, 2))
+    found = rows_of(points.select("point_id", "elevation", "rainfall", "rainfall_3d_cum"))
+    assert found == [(1, 7.0, 4.0, 12.0), (2, 7.0, 4.0, 12.0)]
+
+
+def test_upserts_keep_the_newest_row_also_for_null_keys(spark, table, out_dir):
+    for batch_id, rows in enumerate([[(1, 1), (2, 1), (None, 1)], [(1, None), (None, 2)]]):
+        change = table(rows, CHANGES)
+        deliveries.upsert(change, batch_id, out_dir, ["key"])
+    newest = deliveries.current_rows(spark, out_dir, change.schema, ["key"])
+    assert_same_rows(newest, [(1, None), (2, 1), (None, 2)])
+
+
+def test_a_half_written_upsert_is_invisible(spark, table, out_dir):
+    for batch_id in range(2):
+        change = table([(1, batch_id)], CHANGES)
+        deliveries.upsert(change, batch_id, out_dir, ["key"])
+    max(Path(out_dir).glob("*/_SUCCESS")).unlink()
+    assert rows_of(deliveries.current_rows(spark, out_dir, change.schema, ["key"])) == [(1, 0)]
 
 
-def test_upserts_are_compacted(table, out_dir, stored, monkeypatch):
+def test_upserts_are_compacted_part_by_part(spark, table, out_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "COMPACTION_BATCHES", 3)
-    for batch_id in range(7):
-        change = table([(batch_id % 4, batch_id)], "key int, value int")
-        deliveries.upsert(change, batch_id, f"{out_dir}/t", ["key"])
-    assert stored("t").count() == 5
-    newest = deliveries.newest_per_key(stored("t"), ["key"]).drop("batch_id")
-    assert rows_of(newest) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    for batch_id, key in enumerate([10, 0, 1, 0, 1, 0, 1]):
+        change = table([(key, batch_id)], CHANGES)
+        deliveries.upsert(change, batch_id, out_dir, ["key"], F.floor(F.col("key") / 10))
+    assert deliveries.stored_parts(spark, out_dir, change.schema).count() == 4
+    assert len(list(Path(out_dir).glob("*/part=1"))) == 1
+    newest = deliveries.current_rows(spark, out_dir, change.schema, ["key"])
+    assert rows_of(newest) == [(0, 5), (1, 6), (10, 0)]
