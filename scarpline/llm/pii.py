@@ -90,7 +90,14 @@ TELLING_FORMATS = {
         "****.***** (at) *****.example",
         "******* at ****** dot example",
     ),
-    "ip": ("%#.1##.%#.1##", "1##.%.#.%#", "2001:db8:~~~~::~~~", "2001:db8:~~~~:~~:~~~~:~:~~~:~~~~"),
+    "ip": (
+        "%#.%#.%#.%#",
+        "%#.1##.%#.1##",
+        "1##.%.#.%#",
+        "1##.1##.1##.1##",
+        "2001:db8:~~~~::~~~",
+        "2001:db8:~~~~:~~:~~~~:~:~~~:~~~~",
+    ),
     "card": (
         "4##############!",
         "5### #### #### ###!",
