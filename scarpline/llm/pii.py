@@ -313,8 +313,10 @@ def made_up_examples(spark: SparkSession, rows: int = 4000, seed: int = 42) -> D
         .otherwise(pick(FILLERS, "cue"))
     )
     before = F.concat(pick(FILLERS, "opening"), F.lit(" "), cue, pick((" ", ": ", " no. "), "link"))
+    # An expiry date after a card number makes a candidate that is too long to be one.
+    expiry = F.when(F.col("format.kind") == "card", pick(("", " 11 29", " 03/28"), "expiry"))
     after = F.when(setting == "measured", F.concat(F.lit(" "), pick(UNITS, "unit"))).otherwise(
-        F.concat(pick((" ", ". ", ", "), "stop"), pick(FILLERS, "closing"))
+        F.concat_ws("", expiry, pick((" ", ". ", ", "), "stop"), pick(FILLERS, "closing"))
     )
     is_personal = F.col("format.kind").isNotNull() & (
         is_email | (setting == "personal") | (F.col("format.is_telling") & (setting == "plain"))
