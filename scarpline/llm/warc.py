@@ -28,7 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scarpline.operators.skew import skewed_lookup
-from scarpline.sources.folders import ensure_checkpoint_dir, scratch_folder, task_file_system
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    matching_paths,
+    put_marker,
+    scratch_folder,
+    task_file_system,
+)
 
 # The seekable format: a skippable frame with two sizes per data frame, closed by a footer that
 # holds the number of frames, a byte of flags and a second magic number.
@@ -101,9 +107,12 @@ def write_archive(
         .checkpoint()
     )
 
+    # Tasks need the folder with its scheme; without one they would write to their own disks.
+    put_marker(spark, f"{folder}/bundles/_STARTED")
+    (bundles,) = matching_paths(spark, f"{folder}/bundles")
+
     def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, directory = task_file_system(f"{folder}/bundles")
-        files.create_dir(directory)
+        files, directory = task_file_system(bundles)
         compressor = zstandard.ZstdCompressor(write_checksum=True)
         pieces = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
         rows = (row for piece in pieces for row in piece.to_pylist())
@@ -183,11 +192,12 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     the archive lacks are ignored. A damaged seek table, frame or payload raises an error.
     """
     index = spark.read.parquet(f"{folder}/index")
+    (bundles,) = matching_paths(spark, f"{folder}/bundles")
     if wanted is not None:
         index = index.join(wanted.select("record_id"), "record_id", "left_semi")
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, directory = task_file_system(f"{folder}/bundles")
+        files, directory = task_file_system(bundles)
         decompressor = zstandard.ZstdDecompressor()
         frames = (frame for batch in batches for frame in batch.to_pylist())
         for name, frames_of_bundle in groupby(frames, itemgetter("bundle")):
