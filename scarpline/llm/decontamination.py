@@ -12,6 +12,7 @@ That sieve loses nothing, and names no item: every match comes from a shared sig
 """
 
 import logging
+import math
 import string
 from collections.abc import Iterator
 from functools import reduce
@@ -276,7 +277,10 @@ def _item_batches(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes
     batch = []
     for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator():
         item = normalise(pa.array([text], pa.string()))[0].tobytes().rstrip()
-        parts = -(-len(item) // LONGEST_ITEM_BYTES) if len(item) >= SHORTEST_ITEM_BYTES else 0
+        if len(item) < SHORTEST_ITEM_BYTES:
+            log.warning("Benchmark item %s is too short to be looked for.", item_id)
+            continue
+        parts = math.ceil(len(item) / LONGEST_ITEM_BYTES)
         for part in range(parts):
             start, end = part * len(item) // parts, (part + 1) * len(item) // parts
             batch.append((item_id, item[start:end]))
@@ -304,10 +308,10 @@ def mark_leaks(
     ``target_recall`` is found; a warning says so if that is out of reach. An item of over 512 bytes
     is cut into equal parts, any of which counts. The documents are read once per 2,000 items.
 
-    Null and empty texts hold nothing, and items that are null or under 24 bytes are ignored. Null
-    ids, of documents or items, are treated like any other. Repeated items count once, and repeated
-    documents are all marked. Without items nothing leaks, and no documents give an empty table.
-    Other columns of the documents are kept; one named ``leaks`` is replaced.
+    Null and empty texts hold nothing, and items that are null or under 24 bytes are skipped with a
+    warning. Null ids, of documents or items, are treated like any other. Repeated items count once,
+    and repeated documents are all marked. Without items nothing leaks, and no documents give an
+    empty table. Other columns of the documents are kept; one named ``leaks`` is replaced.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
