@@ -465,7 +465,7 @@ def resample_terrain(
 ) -> DataFrame:
     """Average the rasters over the cells of each map step, and derive the bands at that scale.
 
-    This shows the land as a coarser survey would see it: slopes flatten, and topographic position
+    This shows the land as a coarser sensor would see it: slopes flatten, and topographic position
     reaches ten cells. ``factor`` is the side of a cell in pixels of ``pixel_metres``. Elevations
     are rounded to whole metres, and no gap is filled. ``resampled_terrain`` gets one folder per
     factor.
