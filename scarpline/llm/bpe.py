@@ -13,6 +13,7 @@ import json
 import math
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -33,9 +34,17 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 TRIE_TEXT_BYTES = 12 << 20
 OUTPUT_TEXT_BYTES = 1 << 20
 
+# A task remembers for about this many pairs of tokens whether they stay apart.
+MOST_JUDGED_PAIRS = 400_000
+
 # Byte-level symbols lie below this code point. The last symbol of a word is moved up by it.
 WORD_END = 0x200
 
+# Most runs between blanks are some of these letters followed by some of these marks. Asking the
+# library to split each would take longer than all merging.
+PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_MARKS = "!\"#$%&()*+,-./:;=?@_"
+
 
 class Vocabulary:
     """A byte-level vocabulary that marks the ends of words and drops white space."""
@@ -61,6 +70,15 @@ class Vocabulary:
         self.special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+        # The library says how plain characters are spelled, and whether a plain run is two words.
+        self.spelling = {ord(c): "".join(self._words(c)) for c in PLAIN_LETTERS + PLAIN_MARKS}
+        spelled = [part.translate(self.spelling) for part in (PLAIN_LETTERS, PLAIN_MARKS)]
+        plain = re.compile(f"([{PLAIN_LETTERS}]+)([{re.escape(PLAIN_MARKS)}]*)")
+        agrees = self._words(PLAIN_LETTERS + PLAIN_MARKS) == spelled
+        is_hidden = any(set(token) <= set(PLAIN_LETTERS + PLAIN_MARKS) for token in self.special)
+        self.plain_pattern = plain if agrees and not is_hidden else re.compile("(?!)")
+
         names = {token: name for name, token in (ids | self.special).items()}
         self.names = pa.array([names.get(token) for token in range(max(names) + 1)])
 
@@ -80,11 +98,22 @@ class Vocabulary:
         # Every string that begins a token, with that token's id if it is one and else -1.
         self.beginnings = {name[:end]: -1 for name in tokens for end in range(1, len(name))}
         self.beginnings |= tokens
+        self.judged_pairs: dict[int, bool] = {}
 
     def _words(self, text: str) -> list[str]:
         normal = self.splitter.normalizer.normalize_str(text)
         return [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def _pieces(self, run: str) -> list[str | int]:
+        """The words, and the ids of special tokens, in a run of text between blanks."""
+        if plain := self.plain_pattern.fullmatch(run):
+            return [part.translate(self.spelling) for part in plain.groups() if part]
+        return [
+            piece
+            for part in self.special_pattern.split(run)
+            for piece in ([self.special[part]] if part in self.special else self._words(part))
+        ]
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens written together encode as these two tokens.
 
@@ -102,14 +131,16 @@ class Vocabulary:
                 return True
         return False
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The token ids of each distinct word.
 
         Inserting words in sorted order visits their trie depth first, so only the nodes on the
         current path need to exist. Each holds its last token, the depth where that token starts,
         and the least depth from which the path could still grow into a token.
         """
-        beginnings, apart, size = self.beginnings, {}, len(self.names)
+        if len(self.judged_pairs) > MOST_JUDGED_PAIRS:
+            self.judged_pairs.clear()
+        beginnings, apart, size = self.beginnings, self.judged_pairs, len(self.names)
         path, previous, encodings = [(-1, 0, 0)], "", {}
         for word in sorted(words):
             marked = word[:-1] + chr(ord(word[-1]) + WORD_END)
@@ -145,7 +176,7 @@ class Vocabulary:
             while depth:
                 token, depth, _ = path[depth]
                 tokens.append(token)
-            encodings[word], previous = tokens[::-1], marked
+            encodings[word], previous = tuple(reversed(tokens)), marked
         return encodings
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -153,12 +184,11 @@ class Vocabulary:
         runs = pc.ascii_split_whitespace(texts.fill_null(""))
         run_bounds, runs = runs.offsets, runs.flatten().dictionary_encode()
 
-        # Pieces are words, or the ids of special tokens; each is numbered when it is first seen.
+        # Each piece is numbered when it is first seen.
         numbers, pieces, piece_bounds = {}, [], [0]
-        for run in runs.dictionary.to_pylist():
-            for part in self.special_pattern.split(run):
-                for piece in [self.special[part]] if part in self.special else self._words(part):
-                    pieces.append(numbers.setdefault(piece, len(numbers)))
+        for run in runs.dictionary.to_numpy(zero_copy_only=False):
+            for piece in self._pieces(run):
+                pieces.append(numbers.setdefault(piece, len(numbers)))
             piece_bounds.append(len(pieces))
         encodings = self.encode_words(piece for piece in numbers if isinstance(piece, str))
 

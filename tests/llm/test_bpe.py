@@ -45,6 +45,10 @@ def test_the_trie_encodes_like_the_library(vocabulary, library):
     texts += ["".join(draw.choices(names, k=3)) for _ in range(20_000)]
     texts += ["".join(draw.choices("!.*-'s😂", k=12)) for _ in range(2000)]
     texts += ["".join(chr(draw.randrange(0xD000)) for _ in range(8)) for _ in range(2000)]
+    texts += [
+        "".join(draw.choices(bpe.PLAIN_LETTERS, k=4) + draw.choices(bpe.PLAIN_MARKS, k=n % 4))
+        for n in range(5000)
+    ]
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
