@@ -38,7 +38,7 @@ BUCKET_PHRASES = 30_000
 
 PHRASE_SCHEMA = (
     "trigger long, trigger_check long, piece int, doc_key long, text_key int, start int, "
-    "lead int, context binary"
+    "end int, lead int, context binary"
 )
 SPAN_SCHEMA = "doc_key long, text_key int, start int, end int, is_repeat boolean, suffix binary"
 
@@ -72,12 +72,14 @@ def remove_repeats(
 
     # Parse all texts, and tell each document which of its triggers occur more than once.
     parse = documents.select(doc_key.alias("doc_key"), text.alias("text")).mapInArrow(
-        lambda batches: _parse(batches, width), "doc_key long, trigger long"
+        lambda batches: _parse(batches, width), "doc_key long, trigger long, count long"
     )
-    slices = parse.groupBy("trigger").count().where(F.col("count") > 1).checkpoint()
+    counts = parse.groupBy("trigger").agg(F.sum("count").alias("count"))
+    slices = counts.where(F.col("count") > 1).checkpoint()
     pieces = F.ceil(F.col("count") / piece_phrases).alias("pieces")
     shared = (
-        parse.join(slices.hint("merge"), "trigger")
+        parse.drop("count")
+        .join(slices.hint("merge"), "trigger")
         .groupBy("doc_key")
         .agg(F.collect_set(F.struct("trigger", pieces)).alias("triggers"))
     )
@@ -96,7 +98,7 @@ def remove_repeats(
     ordered = (
         phrases.withColumn("bucket", F.pmod(F.xxhash64("trigger", "piece"), F.lit(buckets)))
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _order_suffixes(bucket, width, reach), SPAN_SCHEMA)
+        .applyInArrow(lambda bucket: _find_spans(bucket, width, reach), SPAN_SCHEMA)
     )
 
     # Each piece of a hot slice names its distinct suffixes; one that two pieces name is a repeat.
@@ -141,11 +143,14 @@ def _find_triggers(
 
 
 def _parse(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """How often each document holds each of its triggers."""
     for batch in batches:
         for block in text_blocks(batch["text"], PARSED_BYTES_AT_ONCE):
             _, rows, digests = _find_triggers(*text_bytes(batch["text"][block]), width)
-            doc_keys = batch["doc_key"][block].take(rows)
-            yield pa.record_batch({"doc_key": doc_keys, "trigger": digests[:, 0]})
+            found = {"doc_key": batch["doc_key"][block].take(rows), "trigger": digests[:, 0]}
+            groups = pa.table(found).group_by(list(found), use_threads=False)
+            counts = groups.aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "count"}).to_batches()
 
 
 def _cut_phrases(
@@ -155,6 +160,9 @@ def _cut_phrases(
 
     Its ``context`` holds the ``lead`` bytes of the phrase before the trigger, and then what the
     parse spells after it, as far as a repeat that holds the trigger must reach.
+
+    Runs of one word or line give the same row over and over. It is passed on once, and the stretch
+    that its occurrences cover follows as a row without context, from ``start`` to ``end``.
     """
     for batch in batches:
         for block in (batch[rows] for rows in text_blocks(batch["text"], PARSED_BYTES_AT_ONCE)):
@@ -174,20 +182,55 @@ def _cut_phrases(
                 content[first:at] + content[at + width : end]
                 for first, at, end in zip(phrase_starts.tolist(), starts.tolist(), ends.tolist())
             ]
+            leads, seen = starts - phrase_starts, {}
+            keys = zip(*digests.T.tolist(), leads.tolist(), contexts)
+            firsts = np.array([seen.setdefault(key, at) for at, key in enumerate(keys)], np.int64)
+
             doc_keys, offsets = block["doc_key"].to_numpy()[rows], starts - bounds[rows]
             draws = ((doc_keys * 31 + offsets).view(np.uint64) * GOLDEN) >> np.uint64(33)
-            yield pa.record_batch(
-                {
-                    "trigger": digests[:, 0],
-                    "trigger_check": digests[:, 1],
-                    "piece": pa.array(draws.view(np.int64) % pieces, pa.int32(), mask=pieces == 1),
-                    "doc_key": doc_keys,
-                    "text_key": block["text_key"].take(rows),
-                    "start": offsets.astype(np.int32),
-                    "lead": (starts - phrase_starts).astype(np.int32),
-                    "context": pa.array(contexts, pa.binary()),
-                }
-            )
+            phrases = {
+                "trigger": digests[:, 0],
+                "trigger_check": digests[:, 1],
+                "piece": pa.array(draws.view(np.int64) % pieces, pa.int32(), mask=pieces == 1),
+                "doc_key": doc_keys,
+                "text_key": block["text_key"].take(rows),
+                "start": offsets.astype(np.int32),
+                "end": pa.nulls(len(rows), pa.int32()),
+                "lead": leads.astype(np.int32),
+                "context": pa.array(contexts, pa.binary()),
+            }
+
+            recurs = (np.bincount(firsts)[firsts] > 1) & (ends - phrase_starts >= width + reach)
+            rows, starts, ends = _join_spans(rows[recurs], phrase_starts[recurs], ends[recurs])
+            stretches = {
+                "trigger": block["doc_key"].take(rows),
+                "doc_key": block["doc_key"].take(rows),
+                "text_key": block["text_key"].take(rows),
+                "start": (starts - bounds[rows]).astype(np.int32),
+                "end": (ends - bounds[rows]).astype(np.int32),
+            }
+            distinct = pa.table(phrases).filter(firsts == np.arange(len(firsts)))
+            both = pa.concat_tables([distinct, pa.table(stretches)], promote_options="default")
+            yield from both.to_batches()
+
+
+def _join_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the sorted spans that touch within a text. Positions run on from text to text."""
+    ends = np.maximum.accumulate(ends)
+    opens = (starts > np.append(-1, ends)[:-1]) | (np.diff(rows, prepend=-1) > 0)
+    return rows[opens], starts[opens], ends[np.roll(opens, -1)]
+
+
+def _find_spans(bucket: pa.Table, width: int, reach: int) -> pa.Table:
+    """The stretches of a bucket that are known to repeat, and what ordering its phrases finds."""
+    known = bucket.filter(bucket["context"].is_null())
+    spans = known.select(["doc_key", "text_key", "start", "end"])
+    spans = spans.append_column("is_repeat", pa.repeat(True, len(known)))
+    spans = spans.append_column("suffix", pa.nulls(len(known), pa.binary()))
+    if len(known) == len(bucket):
+        return spans
+    phrases = bucket.filter(bucket["context"].is_valid())
+    return pa.concat_tables([spans, _order_suffixes(phrases, width, reach)])
 
 
 def _as_strings(slices: np.ndarray, matrix: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -277,10 +320,8 @@ def _cut_spans(texts: pa.Array, text_keys: pa.Array, sorted_spans: pa.ListArray)
     # Documents that share an id get each other's spans, which the hash of the text tells apart.
     is_own = spans.field("text_key").to_numpy() == text_keys.to_numpy()[rows]
     spans, rows = spans.filter(is_own), rows[is_own]
-    starts = spans.field("start").to_numpy() + bounds[rows]
-    ends = np.maximum.accumulate(spans.field("end").to_numpy() + bounds[rows])
-    opens = (starts > np.append(-1, ends)[:-1]) | (np.diff(rows, prepend=-1) > 0)
-    rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
+    starts, ends = (spans.field(edge).to_numpy() + bounds[rows] for edge in ("start", "end"))
+    rows, starts, ends = _join_spans(rows, starts, ends)
 
     run_bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     runs = pa.StructArray.from_arrays(
