@@ -16,13 +16,14 @@ import math
 import string
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from scarpline.llm.buffers import GOLDEN, ranges, sliding_words, text_blocks, text_bytes
 from scarpline.operators.skew import skewed_lookup
@@ -63,9 +64,7 @@ _FOLDED = np.array(
     np.uint8,
 )
 
-LEAK_SCHEMA = pa.schema(
-    {"doc_key": pa.int64(), "text_key": pa.int64(), "item_id": pa.int64(), "edits": pa.int32()}
-)
+LEAKS_TYPE = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -306,48 +305,48 @@ def mark_leaks(
     at most ``edit_share`` of the item's bytes in edits away. Every match is verified, and verbatim
     copies are always found. Of copies with all the edits allowed, scattered at random, the share
     ``target_recall`` is found; a warning says so if that is out of reach. An item of over 512 bytes
-    is cut into equal parts, any of which counts. The documents are read once per 2,000 items.
+    is cut into equal parts, any of which counts. Up to 2,000 items are looked for as the documents
+    are read, without a shuffle. More take one pass per 2,000 and a join.
 
     Null and empty texts hold nothing, and items that are null or under 24 bytes are skipped with a
     warning. Null ids, of documents or items, are treated like any other. Repeated items count once,
     and repeated documents are all marked. Without items nothing leaks, and no documents give an
     empty table. Other columns of the documents are kept; one named ``leaks`` is replaced.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    keys = [
-        F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("doc_key"),
-        F.xxhash64(text_column).alias("text_key"),
-    ]
-    texts = documents.select(*keys, F.make_valid_utf8(text_column).alias("text"))
 
-    def search_pass(items: list[tuple[int | None, bytes]]) -> DataFrame:
+    def leaks_among(items: list[tuple[int | None, bytes]]) -> Column:
         item_ids = [item_id for item_id, _ in items]
         index = ItemIndex([item for _, item in items], edit_share, target_recall, seed)
         level = logging.WARNING if index.recall < target_recall else logging.INFO
         log.log(level, "Recall of fully edited items: %.3f by %d walks.", index.recall, index.walks)
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                doc_keys, text_keys = batch["doc_key"].to_numpy(), batch["text_key"].to_numpy()
-                found = [
-                    {
-                        "doc_key": doc_keys[block][row],
-                        "text_key": text_keys[block][row],
-                        "item_id": item_ids[item],
-                        "edits": edits,
-                    }
-                    for block in text_blocks(batch["text"], SIEVED_BYTES_AT_ONCE)
-                    for (row, item), edits in index.search(batch["text"][block]).items()
-                ]
-                yield pa.RecordBatch.from_pylist(found, LEAK_SCHEMA)
-
-        return texts.mapInArrow(search, from_arrow_schema(LEAK_SCHEMA)).checkpoint()
-
-    no_leaks = F.array().cast("array<struct<item_id: long, edits: int>>")
-    passes = [search_pass(items) for items in _item_batches(benchmark)]
-    if not passes:
-        return documents.withColumn("leaks", no_leaks)
+        @F.arrow_udf(from_arrow_type(LEAKS_TYPE))
+        def search(texts: pa.Array) -> pa.Array:
+            least = [{} for _ in range(len(texts))]
+            for block in text_blocks(texts, SIEVED_BYTES_AT_ONCE):
+                for (row, part), edits in index.search(texts[block]).items():
+                    own, item_id = least[block.start + row], item_ids[part]
+                    own[item_id] = min(edits, own.get(item_id, edits))
+            return pa.array([list(own.items()) for own in least], LEAKS_TYPE)
+
+        return F.sort_array(search(F.make_valid_utf8(text_column)))
+
+    no_leaks = F.array().cast(from_arrow_type(LEAKS_TYPE))
+    batches = _item_batches(benchmark)
+    first, second = next(batches, None), next(batches, None)
+    if not second:
+        return documents.withColumn("leaks", leaks_among(first) if first else no_leaks)
+
+    # A task holds one index at a time, so the finds of several passes are joined back.
+    ensure_checkpoint_dir(documents.sparkSession)
+    keys = [
+        F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("doc_key"),
+        F.xxhash64(text_column).alias("text_key"),
+    ]
+    passes = [
+        documents.select(*keys, F.inline(leaks_among(items))).checkpoint()
+        for items in chain([first, second], batches)
+    ]
     matches = reduce(DataFrame.unionByName, passes)
     leaks = (
         matches.groupBy("doc_key", "text_key", "item_id")

@@ -73,8 +73,9 @@ def test_documents_are_judged_like_brute_force(spark, tiny_dir):
     assert any(row.contaminated for row in rows)
 
 
-def test_odd_rows_over_several_passes(table, as_if_large, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 3)
+@pytest.mark.parametrize("items_per_pass", [3, decontamination.ITEMS_PER_PASS])
+def test_odd_rows_in_one_pass_or_several(table, as_if_large, monkeypatch, items_per_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
     item, nameless, long = prose(1, 100), prose(2, 24), prose(3, 1200)
     items = [(1, item), (1, item), (None, nameless), (3, long), (4, None), (5, ""), (6, "the")]
     cases = [
@@ -96,6 +97,12 @@ def test_odd_rows_over_several_passes(table, as_if_large, monkeypatch):
     assert {(row.doc_key, row.salt) for row in rows} == {("own", "own")}
 
 
+def test_one_pass_reads_and_searches_the_texts_once(spark, tiny_dir, capsys):
+    decontamination.contamination_report(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
 def test_empty_tables(table):
     rows = [(1, prose(1, 100))]
     assert mark_leaks(table([], DOCUMENTS), table(rows, ITEMS)).collect() == []
