@@ -267,13 +267,19 @@ def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     )
 
     responses = records.where(F.col("record_type") == "response")
-    originals = responses.select(
-        F.col("record_id").alias("refers_to"),
-        F.col("page_id").alias("original_id"),
-        "payload_bytes",
-    ).distinct()
     revisits = records.where(F.col("record_type") == "revisit").drop("payload_bytes")
-    resolved = skewed_lookup(revisits, originals, ["refers_to"], "left", responses.count())
+    # Most responses are never revisited, and stay out of the lookup.
+    originals = (
+        responses.select(
+            F.col("record_id").alias("refers_to"),
+            F.col("page_id").alias("original_id"),
+            "payload_bytes",
+        )
+        .join(revisits.select("refers_to").distinct().hint("merge"), "refers_to")
+        .distinct()
+        .checkpoint()
+    )
+    resolved = skewed_lookup(revisits, originals, ["refers_to"], "left", originals.count())
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
         "payload_bytes",
