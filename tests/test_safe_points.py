@@ -140,6 +140,19 @@ def test_safe_places_are_the_first_accepted_candidates(spark, table, caplog, hal
     assert ("Found only" in caplog.text) == is_short
 
 
+@pytest.mark.parametrize("quota", [0, 1, 37])
+def test_the_quota_is_met_exactly_when_the_search_takes_several_steps(
+    spark, table, monkeypatch, quota
+):
+    monkeypatch.setattr(safe_points, "COUNTED_STRETCHES", 3)
+    box = Box(-0.06, 0.06, -0.06, 0.06)
+    candidates = np.array(rows_of(safe_points.random_places(spark, box, range(300))))
+    accepted = candidates[distances(candidates[:, 1:], np.zeros((1, 2)))[:, 0] >= RADIUS]
+
+    drawn = safe_points.draw_safe_places(table([(1, 0.0, 0.0)], EVENTS), box, quota)
+    assert rows_of(drawn) == list(map(tuple, accepted[:quota]))
+
+
 def test_given_candidates_count_only_up_to_the_attempt_limit(spark, data_with, caplog):
     places = [safe_point(n * 3, 0.0 if n < 248 else 1.0, 0.0) for n in range(300)]
     data_dir = data_with(slide_reports=[report(1, 0.0, 0.0)], survey_points=places)
