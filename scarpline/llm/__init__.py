@@ -1,6 +1,7 @@
 """Preparing text corpora for training language models.
 
 ``language``         identify languages with a model trained on the corpus
+``quality``          score texts with a classifier trained on labelled ones
 ``near_duplicates``  group documents by the Jaccard similarity of their word shingles
 ``repeats``          cut out passages that occur more than once
 ``decontamination``  find benchmark items in documents, edited or not
@@ -8,9 +9,11 @@
 ``bpe``              turn texts into token ids and back
 ``sharding``         deal records into shards of equal size
 ``search``           find the vectors with the highest inner products
+``whitening``        decorrelate embeddings by their exact principal components
+``conversations``    repair the order of roles in conversations
 ``warc``             write and read seekable web archives
 ``url_filters``      judge URLs by wildcard rules
 
-Each module holds its operators, which take and return DataFrames, and ends with a job that applies
-them to the tables of a data folder. The rest of the library does not depend on this package.
+Each module holds its operators, which take and return DataFrames, and most end with a job that
+applies them to the tables of a data folder. No other part of the library depends on this one.
 """
