@@ -9,6 +9,7 @@ vegetation index is read from a median composite of years of clear scenes.
 import logging
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from scarpline import study
 from scarpline.operators.grids import apply_kernel
 from scarpline.operators.ordering import SKETCH_ACCURACY, exact_medians
+from scarpline.operators.regridding import Grid, at_centres, holds_centre
 from scarpline.operators.skew import hot_keys, skewed_lookup
 from scarpline.sources.folders import (
     ensure_checkpoint_dir,
@@ -33,6 +35,8 @@ log = logging.getLogger(__name__)
 
 TERRAIN_TABLES = ("dem_pixels", "flow_cells", "scenes", "scene_pixels")
 FLOW_CELL = ["flow_row", "flow_col"]
+PIXEL_GRID = Grid(Fraction(1, PIXELS_PER_DEGREE))
+FLOW_GRID = Grid(PIXEL_GRID.step * study.PIXELS_PER_FLOW_CELL)
 ADJACENT = ("east", "west", "north", "south")
 RELIEF = (*ADJACENT, "curvature", "pixels", "circle_sum")
 
@@ -145,7 +149,7 @@ def _flow_cell() -> dict[str, Column]:
     }
 
 
-def _wetness() -> Column:
+def wetness() -> Column:
     """ln(``flow_accum`` / tan(``slope``)); null unless the flow is positive."""
     flow = F.col("flow_accum")
     tangent = F.greatest(F.tan(F.radians("slope")), F.lit(LEAST_TANGENT))
@@ -159,15 +163,16 @@ def wetness_index(spark: SparkSession, data_dir: str) -> DataFrame:
         sloped_pixels(spark, data_dir)
         .withColumns(_flow_cell())
         .join(flow_cells.hint("merge"), FLOW_CELL, "left")
-        .select(*PIXEL, "flow_accum", _wetness().alias("twi"))
+        .select(*PIXEL, "flow_accum", wetness().alias("twi"))
     )
 
 
-def shade_relief(heights: DataFrame, position: Sequence[str], spacing: float) -> DataFrame:
-    """The ``light`` on cells that lie ``spacing`` metres apart, and that stretched to ``shade``.
+def _lit_cells(
+    heights: DataFrame, position: Sequence[str], spacing: float, layer: Sequence[str] = ()
+) -> DataFrame:
+    """The ``light`` on cells ``spacing`` metres apart: the cosine between their normal and the sun.
 
-    Light is the cosine between the ground's normal and the sun. A cell with only one neighbour on
-    an axis takes the gradient towards that neighbour. Shade runs from 0 to 1 over the whole grid.
+    A cell with only one neighbour on an axis takes the gradient towards that neighbour.
     """
     ensure_checkpoint_dir(heights.sparkSession)
     own = F.col("elevation")
@@ -178,18 +183,35 @@ def shade_relief(heights: DataFrame, position: Sequence[str], spacing: float) ->
     rise_to_sun = eastward * math.sin(azimuth) + northward * math.cos(azimuth)
     facing = math.sin(altitude) - rise_to_sun * math.cos(altitude)
     cosine = facing / F.sqrt(eastward * eastward + northward * northward + 1.0)
-    heights = heights.select(*position, "elevation")
-    lit = (
-        apply_kernel(heights, "elevation", 1, _adjacent_heights, ADJACENT, position)
-        .select(*position, F.when(own.isNotNull(), cosine).alias("light"))
+    heights = heights.select(*layer, *position, "elevation")
+    return (
+        apply_kernel(heights, "elevation", 1, _adjacent_heights, ADJACENT, position, layer)
+        .select(*layer, *position, F.when(own.isNotNull(), cosine).alias("light"))
         .checkpoint()
     )
 
-    light = F.col("light")
-    darkest, brightest = lit.agg(F.min(light), F.max(light)).first()
-    if darkest is None or brightest - darkest <= LEAST_CONTRAST:
-        return lit.withColumn("shade", F.when(light < 0, 0.0).when(light > 1, 1.0).otherwise(light))
-    return lit.withColumn("shade", (light - darkest) / (brightest - darkest))
+
+def _shade(darkest: Column, brightest: Column) -> Column:
+    light, contrast = F.col("light"), brightest - darkest
+    stretched = F.when(contrast > LEAST_CONTRAST, (light - darkest) / contrast)
+    return stretched.when(light < 0, 0.0).when(light > 1, 1.0).otherwise(light)
+
+
+def shade_relief(heights: DataFrame, position: Sequence[str], spacing: float) -> DataFrame:
+    """Each cell's ``light``, and that stretched to a ``shade`` from 0 to 1 over the whole grid."""
+    lit = _lit_cells(heights, position, spacing)
+    extremes = lit.agg(F.min("light"), F.max("light")).first()
+    return lit.withColumn("shade", _shade(*(F.lit(light).cast("double") for light in extremes)))
+
+
+def shade_sheets(
+    heights: DataFrame, position: Sequence[str], spacing: float, sheet_count: int
+) -> DataFrame:
+    """As ``shade_relief``, for each ``sheet`` on its own."""
+    lit = _lit_cells(heights, position, spacing, ["sheet"])
+    extremes = lit.groupBy("sheet").agg(F.min("light").alias("low"), F.max("light").alias("high"))
+    beside = skewed_lookup(lit, extremes, ["sheet"], "inner", sheet_count)
+    return beside.select(*lit.columns, _shade(F.col("low"), F.col("high")).alias("shade"))
 
 
 def hillshade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,49 +312,63 @@ def vegetation_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # All seven bands
 
 
+def relief_bands(
+    dem: DataFrame,
+    is_wanted: Column | bool = True,
+    few_pixels: DataFrame | None = None,
+    pixel_metres: float = study.PIXEL_METRES,
+) -> DataFrame:
+    """The five bands that follow from the elevation raster alone, in one pass over its tiles."""
+    reach = study.TPI_RADIUS_PIXELS
+    around = apply_kernel(
+        dem, "elevation", reach, _all_relief, RELIEF, is_wanted=is_wanted, few_cells=few_pixels
+    )
+    tpi = F.col("elevation") - F.try_divide("circle_sum", "pixels")
+    bands = around.withColumns({**_slope_and_aspect(pixel_metres), "tpi": tpi})
+    return bands.select(*PIXEL, "elevation", "slope", "aspect", "curvature", "tpi")
+
+
 def terrain_bands(
-    spark: SparkSession, data_dir: str, stride: int = 1, few_pixels: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    is_wanted: Column | bool = True,
+    few_pixels: DataFrame | None = None,
+    pixel_metres: float = study.PIXEL_METRES,
 ) -> DataFrame:
     """The seven-band terrain raster. A null band never drops a pixel, and nothing is filled in.
 
-    A caller may ask for only the centre pixels of cells ``stride`` pixels wide, or for only
-    ``few_pixels``, which it has counted to be few enough to broadcast. Neighbourhoods still see
-    every pixel, but the others never leave the kernel, and the composite is spared them.
+    A caller may ask for only the pixels whose position ``is_wanted``, or for only ``few_pixels``,
+    which it has counted to be few enough to broadcast. Neighbourhoods still see every pixel, but
+    the others never leave the kernel, and the composite is spared them.
     """
     dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
     flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
     scenes = spark.read.parquet(f"{data_dir}/scenes.parquet")
-    scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet")
-
-    is_wanted = _is_centre_pixel(stride)
-    scene_pixels = scene_pixels.where(is_wanted)
+    scene_pixels = spark.read.parquet(f"{data_dir}/scene_pixels.parquet").where(F.lit(is_wanted))
     if few_pixels is not None:
         scene_pixels = scene_pixels.join(F.broadcast(few_pixels), PIXEL, "left_semi")
-    reach = study.TPI_RADIUS_PIXELS
-    relief = apply_kernel(
-        dem, "elevation", reach, _all_relief, RELIEF, is_wanted=is_wanted, few_cells=few_pixels
-    )
-    tpi = F.col("elevation") - F.try_divide("circle_sum", "pixels")
     return (
-        relief.withColumns({**_slope_and_aspect(), **_flow_cell(), "tpi": tpi})
+        relief_bands(dem, is_wanted, few_pixels, pixel_metres)
+        .withColumns(_flow_cell())
         .join(flow_cells.hint("merge"), FLOW_CELL, "left")
-        .withColumn("twi", _wetness())
+        .withColumn("twi", wetness())
         .join(composite_pixels(scene_pixels, scenes).hint("merge"), PIXEL, "left")
         .select(*PIXEL, *TERRAIN_BANDS)
     )
 
 
+def with_pixel(points: DataFrame) -> DataFrame:
+    """Add the row and column of the pixel in which each point lies."""
+    pixel = PIXEL_GRID.cell_of(F.col("latitude"), F.col("longitude"))
+    return points.withColumns(dict(zip(PIXEL, pixel)))
+
+
 def with_terrain(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
     """Add to each point its pixel and that pixel's bands; null where the raster has no pixel.
 
     While the points are few, only their pixels are worked out, and the points are not shuffled.
     """
-    located = points.withColumns(
-        {
-            "pixel_row": F.floor(F.col("latitude") * PIXELS_PER_DEGREE),
-            "pixel_col": F.floor(F.col("longitude") * PIXELS_PER_DEGREE),
-        }
-    )
+    located = with_pixel(points)
     point_count = points.count()
     few_pixels = located.select(*PIXEL) if point_count <= study.BROADCAST_ROWS else None
     bands = terrain_bands(spark, data_dir, few_pixels=few_pixels)
@@ -374,37 +410,42 @@ class Box(NamedTuple):
     east: float
 
 
-def study_box(dem: DataFrame, margin_pixels: int = 0) -> Box | None:
+def study_box(
+    dem: DataFrame, margin_pixels: int = 0, pixel_grid: Grid = PIXEL_GRID
+) -> Box | None:
     """The box that the elevation raster covers, less a margin; None if it has no pixel."""
     ends = [(F.min(index) + margin_pixels, F.max(index) + 1 - margin_pixels) for index in PIXEL]
     edges = dem.agg(*ends[0], *ends[1]).first()
-    return None if edges[0] is None else Box(*(edge / PIXELS_PER_DEGREE for edge in edges))
+    if edges[0] is None:
+        return None
+    origins = 2 * [pixel_grid.origin_latitude] + 2 * [pixel_grid.origin_longitude]
+    return Box(*(float(origin + edge * pixel_grid.step) for origin, edge in zip(origins, edges)))
 
 
-def stride_of(map_step: float) -> int:
-    """The side in pixels of a map cell that is ``map_step`` degrees wide."""
-    stride = round(map_step * PIXELS_PER_DEGREE)
-    if stride < 1 or not math.isclose(stride, map_step * PIXELS_PER_DEGREE):
-        raise ValueError(f"A map step must be a multiple of {1 / PIXELS_PER_DEGREE} degrees.")
-    return stride
+def metres_across(grid: Grid) -> float:
+    """The side of a grid's cells on the ground."""
+    return float(grid.step * Fraction(study.KM_PER_DEGREE * 1000))
 
 
-def _is_centre_pixel(stride: int) -> Column:
-    row, col = (F.pmod(index, F.lit(stride)) for index in PIXEL)
-    return (row == stride // 2) & (col == stride // 2)
+def stride_of(map_step: float) -> Fraction:
+    """The side in pixels, whole or not, of a map cell that is ``map_step`` degrees wide."""
+    return Grid(map_step).step / PIXEL_GRID.step
 
 
-def at_map_cells(raster: DataFrame, stride: int = study.FINE_ZONING.stride) -> DataFrame:
+def map_cells(stride: Fraction | int = study.FINE_ZONING.stride) -> Grid:
+    """The grid of map cells that are ``stride`` pixels wide."""
+    return Grid(PIXEL_GRID.step * stride)
+
+
+def at_map_cells(
+    raster: DataFrame, stride: Fraction | int = study.FINE_ZONING.stride
+) -> DataFrame:
     """The pixels at the centres of map cells ``stride`` pixels wide, keyed by their map cell."""
-    return raster.where(_is_centre_pixel(stride)).select(
-        F.floor(F.col("pixel_row") / stride).alias("map_row"),
-        F.floor(F.col("pixel_col") / stride).alias("map_col"),
-        *(name for name in raster.columns if name not in PIXEL),
-    )
+    return at_centres(raster, PIXEL, PIXEL_GRID, map_cells(stride), MAP_CELL)
 
 
 def terrain_grid(
-    spark: SparkSession, data_dir: str, stride: int = study.FINE_ZONING.stride
+    spark: SparkSession, data_dir: str, stride: Fraction | int = study.FINE_ZONING.stride
 ) -> DataFrame:
     """The bands at the centre of every map cell, each gap filled with its band's exact median.
 
@@ -412,12 +453,12 @@ def terrain_grid(
     same features on the map as in training.
     """
     ensure_checkpoint_dir(spark)
-    cells = at_map_cells(terrain_bands(spark, data_dir, stride), stride).checkpoint()
+    grid = map_cells(stride)
+    bands = terrain_bands(spark, data_dir, holds_centre(PIXEL, PIXEL_GRID, grid))
+    cells = at_map_cells(bands, stride).checkpoint()
+    latitude, longitude = grid.centre_of(*map(F.col, MAP_CELL))
     return cells.fillna(exact_medians(cells, TERRAIN_BANDS)).select(
-        *MAP_CELL,
-        ((F.col("map_row") + 0.5) * stride / PIXELS_PER_DEGREE).alias("latitude"),
-        ((F.col("map_col") + 0.5) * stride / PIXELS_PER_DEGREE).alias("longitude"),
-        *TERRAIN_BANDS,
+        *MAP_CELL, latitude.alias("latitude"), longitude.alias("longitude"), *TERRAIN_BANDS
     )
 
 
@@ -431,7 +472,7 @@ def build_map_grid(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    stride: int = study.FINE_ZONING.stride,
+    stride: Fraction | int = study.FINE_ZONING.stride,
 ) -> DataFrame:
     """The terrain grid on which maps are scored, built once and then read from ``out_dir``.
 
@@ -439,7 +480,7 @@ def build_map_grid(
     a grid of another size or one made from older data.
     """
     inputs = fingerprint(spark, [f"{data_dir}/{name}.parquet" for name in TERRAIN_TABLES])
-    table = f"{out_dir or scratch_folder(spark)}/map_grid_{stride}px_{inputs}"
+    table = f"{out_dir or scratch_folder(spark)}/map_grid_{float(stride):.12g}px_{inputs}"
     is_stored = bool(finished_folders(spark, table))
     if not is_stored:
         terrain_grid(spark, data_dir, stride).write.parquet(new_folder(spark, table))
@@ -468,11 +509,13 @@ def resample_terrain(
     This shows the land as a coarser sensor would see it: slopes flatten, and topographic position
     reaches ten cells. ``factor`` is the side of a cell in pixels of ``pixel_metres``. Elevations
     are rounded to whole metres, and no gap is filled. ``resampled_terrain`` gets one folder per
-    factor.
+    factor. For steps that are not whole pixels there is ``regrid_rasters``.
     """
     dem = spark.read.parquet(f"{data_dir}/dem_pixels.parquet")
     flow_cells = spark.read.parquet(f"{data_dir}/flow_cells.parquet")
-    factors = sorted({stride_of(step) for step in map_steps})
+    if any(stride_of(step).denominator > 1 for step in map_steps):
+        raise ValueError(f"These steps must be a multiple of {float(PIXEL_GRID.step)} degrees.")
+    factors = sorted({int(stride_of(step)) for step in map_steps})
     cell = ["cell_row", "cell_col"]
     means = (
         dem.withColumns(_flow_cell())
@@ -494,7 +537,7 @@ def resample_terrain(
     bands = (
         apply_kernel(means, "elevation", reach, _all_relief, RELIEF, cell, ["factor"])
         .withColumns({**_slope_and_aspect(cell_metres), "tpi": tpi})
-        .withColumn("twi", _wetness())
+        .withColumn("twi", wetness())
         .select("factor", *cell, cell_metres.alias("cell_m"), *TERRAIN_BANDS)
     )
     folder = new_folder(spark, f"{out_dir or scratch_folder(spark)}/resampled_terrain")

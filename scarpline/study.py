@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from fractions import Fraction
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class Zoning:
     unrated. ``edges`` separate the five risk classes.
     """
 
-    stride: int
+    stride: Fraction | int
     sigma: float
     edges: tuple[float, float, float, float]
     min_slope: float = 5.0
