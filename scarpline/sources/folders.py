@@ -45,6 +45,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute and given its scheme, whether it exists or not."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(location).toString()
+
+
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, to record something about a write."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
