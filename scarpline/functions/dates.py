@@ -3,12 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scarpline.functions.binding import once
+
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _MINUTES_SECONDS = r":[0-5]\d:[0-5]\d"
 _ISO = rf"^{_ISO_DAY}( ([01]\d|2[0-3]){_MINUTES_SECONDS})?\z"
 _MONTH_FIRST = rf"^\d\d/\d\d/{_YEAR} (0[1-9]|1[0-2]){_MINUTES_SECONDS} [AP]M\z"
 
+# Three numbers joined by one separator, and perhaps a time. The second branch takes any other text.
+_ANY_ORDER = (
+    r"(?s)^(?:(\d\d?|\d{4})([-/.])(\d\d?)\2(\d\d?|\d{4})"
+    r"(?:[ T](\d\d):([0-5]\d)(?::([0-5]\d))?(?: ([AP])M)?)?|.*)\z"
+)
+
 
 def parse_event_time(column: str, strict: bool = False) -> Column:
     """Read ``07/31/2020 01:05:00 PM``, ``2020-07-31`` or ``2020-07-31 13:05:00``.
@@ -31,6 +39,36 @@ def parse_event_time(column: str, strict: bool = False) -> Column:
     return F.when(text.isNotNull(), F.coalesce(timestamp, failure))
 
 
+def date_readings(column: str) -> Column:
+    """A date's ``separator``, and its time read ``year_first``, ``month_first``, ``day_first``.
+
+    The year has four digits and stands first or last; day and month have one or two. A space or
+    ``T`` may be followed by ``HH:MM`` or ``HH:MM:SS``, and that by ``AM`` or ``PM``. Surrounding
+    spaces are ignored. A reading that gives no real date and time is null.
+    """
+
+    def read(fields: Column) -> Column:
+        first, separator, middle, last, *clock, half = (fields[place] for place in range(8))
+        hour, minute, second = (F.coalesce(part.try_cast("int"), F.lit(0)) for part in clock)
+        afternoon = F.when(half == "P", 12).otherwise(0)
+        hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon)
+
+        def moment(year: Column, month: Column, day: Column) -> Column:
+            fits = (F.length(year) == 4) & (year != "0000") & (F.length(F.concat(month, day)) <= 4)
+            numbers = (part.try_cast("int") for part in (year, month, day))
+            return F.when(fits, F.try_make_timestamp_ntz(*numbers, hour, minute, second))
+
+        return F.struct(
+            separator.alias("separator"),
+            moment(first, middle, last).alias("year_first"),
+            moment(last, first, middle).alias("month_first"),
+            moment(last, middle, first).alias("day_first"),
+        )
+
+    fields = F.regexp_replace(F.trim(column), _ANY_ORDER, "$1,$2,$3,$4,$5,$6,$7,$8")
+    return once(F.split(fields, ","), read)
+
+
 def parse_epoch(column: str) -> Column:
     """The date in units such as ``days since 1900-12-31 00:00``; null if there is none."""
     day = F.substring(F.trim(F.replace(column, F.lit("days since "))), 1, 10)

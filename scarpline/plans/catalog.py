@@ -6,50 +6,62 @@ and corrections reuse an event's id. Every delivered row counts unless a job say
 
 import logging
 import math
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import chain
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scarpline import study
 from scarpline.functions.dates import parse_event_time
-from scarpline.sources.folders import finished_folders, new_folder, scratch_folder
+from scarpline.operators.date_formats import UNREADABLE, infer_formats
+from scarpline.operators.tallies import Tally
+from scarpline.sources.csv_files import read_csv_text
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    finished_folders,
+    new_folder,
+    scratch_folder,
+)
 from scarpline.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("event_date", "latitude", "longitude", "country_name", "admin_division_name")
 
-# RFC 4180: quotes are doubled, no other character escapes, and spaces belong to the value.
-CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-CSV_EXPORT = {**CSV_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# The catalog as delivered, and the events that were entered by hand.
+CATALOGS = ("slide_reports", "added_reports")
+
+DATE_FORMAT_SCHEMA = "source string, date_format string, rows bigint, share double, votes bigint"
 
 
 # Loading
 
 
-def read_catalog_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def read_catalog_csv(
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda reports: reports.checkpoint(),
+    range_bytes: int | None = None,
+) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as the typed catalog.
 
     Columns are matched by name: unknown ones are left out, and absent optional ones are null, as
-    are empty values. ``event_date`` stays text. Numbers and times that cannot be read also become
-    null; they are counted in a warning, and with an ``out_dir`` their rows are copied as written to
-    ``malformed_reports``. Quoted values may span lines, so Spark cannot split a file: a large
-    catalog should come in many.
+    are empty values. ``event_date`` stays text. Quoted values may span lines; a large file is still
+    read by many tasks, in ranges of ``range_bytes``.
+
+    ``keep`` stores what is needed of the reports and returns that, so the files are parsed once.
+    Numbers and times that cannot be read become null. That pass counts them for a warning, and with
+    an ``out_dir`` their rows are then copied as written to ``malformed_reports``.
     """
-    reader = spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT)
+    ensure_checkpoint_dir(spark)
     try:
-        written = reader.csv(csv_path)
-    except AnalysisException as error:
+        written = read_csv_text(spark, csv_path, range_bytes)
+    except FileNotFoundError as error:
         raise FileNotFoundError(f"The catalog is missing: no CSV files at {csv_path}.") from error
     if missing := [name for name in REQUIRED_COLUMNS if name not in written.columns]:
         raise ValueError(f"{csv_path} lacks the required columns {', '.join(missing)}.")
@@ -74,26 +86,77 @@ def read_catalog_csv(spark: SparkSession, csv_path: str, out_dir: str | None = N
         "fatality_count": whole_number("fatality_count").try_cast("int"),
         "submitted_at": F.coalesce(filed, parse_event_time("submitted_at")),
     }
-    lost = (F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items())
-    checked = written.withColumn("unreadable", F.array_compact(F.array(*lost)))
-    losses = checked.select(F.explode("unreadable").alias("name")).groupBy("name").count().collect()
-    if losses:
-        log.warning("Unreadable values in %s became null: %s.", csv_path, dict(sorted(losses)))
+    is_lost = {name: F.isnotnull(name) & value.isNull() for name, value in sorted(typed.items())}
+    tally = Tally(written, {name: F.count_if(lost) for name, lost in is_lost.items()})
+    kept = keep(tally.rows.withColumns(typed))
+    if losses := {name: count for name, count in tally.totals.items() if count}:
+        log.warning("Unreadable values in %s became null: %s.", csv_path, losses)
         if out_dir:
-            malformed = checked.where(F.size("unreadable") > 0)
+            unreadable = F.array_compact(F.array(*(F.when(is_lost[name], name) for name in typed)))
+            malformed = written.withColumn("unreadable", unreadable).where(F.size("unreadable") > 0)
             malformed.write.parquet(new_folder(spark, f"{out_dir}/malformed_reports"))
-    return written.withColumns(typed)
+    return kept
 
 
-def catalog_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def catalog_csv_load(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, range_bytes: int | None = None
+) -> DataFrame:
     """Load the catalog from CSV files and store it as the typed table ``slide_reports``.
 
-    ``out_dir`` is meant to be a data folder that has no catalog yet; one that has is refused.
+    ``out_dir`` is meant to be a data folder that has no catalog yet; one that has is refused. Even
+    a single large file is read by the whole cluster.
     """
     out_dir = out_dir or scratch_folder(spark)
     table = f"{out_dir}/slide_reports.parquet"
-    read_catalog_csv(spark, csv_path, out_dir).write.parquet(table)
-    return spark.read.parquet(table)
+
+    def store(reports: DataFrame) -> DataFrame:
+        reports.write.parquet(table)
+        return spark.read.parquet(table)
+
+    return read_catalog_csv(spark, csv_path, out_dir, store, range_bytes)
+
+
+def infer_event_dates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    catalogs: Sequence[str] = CATALOGS,
+) -> DataFrame:
+    """Load catalogs whose dates come in unknown, mixed formats, and report each format's share.
+
+    A date is year-month-day, month-day-year or day-month-year, joined by ``-``, ``/`` or ``.``,
+    with or without a time. Each catalog settles the order of day and month by its own vote.
+
+    ``dated_NAME`` gets a catalog's readable rows with their ``event_time``, and ``undated_NAME``
+    the others. ``date_formats`` has the rows, share and votes of each format. Returns every row's
+    ``event_time``, ``date_format`` and that format's share of its ``source``.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    outcomes, lines = [], []
+    for source in catalogs:
+        reports = spark.read.parquet(f"{data_dir}/{source}.parquet")
+        formats = infer_formats(reports, "event_date")
+        shares, votes = formats.shares, formats.votes
+        log.info("Dates in %s: shares %s, votes %s.", source, shares, dict(sorted(votes.items())))
+        lines += [(source, name, formats.rows[name], shares[name], votes[name]) for name in shares]
+
+        reading = formats.read("event_date")
+        dated = reports.withColumn("event_time", reading["event_time"]).dropna(subset="event_time")
+        dated.write.parquet(new_folder(spark, f"{out_dir}/dated_{source}"))
+        undated = reports.where(reading["event_time"].isNull())
+        undated.write.parquet(new_folder(spark, f"{out_dir}/undated_{source}"))
+
+        event_id = F.col("event_id") if "event_id" in reports.columns else F.lit(None)
+        share_of = F.create_map(*map(F.lit, chain(*(shares or {UNREADABLE: 0.0}).items())))
+        outcomes.append(
+            reports.select(event_id.cast("bigint").alias("event_id"), "event_date")
+            .withColumn("reading", reading)
+            .select(F.lit(source).alias("source"), "event_id", "event_date", "reading.*")
+            .withColumn("format_share", share_of[F.col("date_format")])
+        )
+    report = spark.createDataFrame(lines, DATE_FORMAT_SCHEMA).repartition(1)
+    report.write.parquet(new_folder(spark, f"{out_dir}/date_formats"))
+    return reduce(DataFrame.unionByName, outcomes)
 
 
 # Cleaning
@@ -106,29 +169,42 @@ def in_study_region(spark: SparkSession) -> Column:
     return (F.col("country_name") == country) & (F.col("admin_division_name") == division)
 
 
-def clean_events(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+def clean_events(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, infer_dates: bool = False
+) -> DataFrame:
     """The study region's usable events: those with a readable date and both coordinates.
 
-    The catalog is read from the CSV files at ``csv_path`` if given, else from the data folder.
+    The catalog is read from the CSV files at ``csv_path`` if given, else from the data folder. With
+    ``infer_dates``, the whole catalog first votes on how its dates are written.
     """
+    details = ["latitude", "longitude", "landslide_trigger", "landslide_size"]
+
+    def needed(reports: DataFrame) -> DataFrame:
+        voters = reports if infer_dates else reports.where(in_study_region(spark))
+        return voters.select("event_id", *REQUIRED_COLUMNS, *details[2:]).checkpoint()
+
     if csv_path:
-        reports = read_catalog_csv(spark, csv_path)
+        reports = read_catalog_csv(spark, csv_path, keep=needed)
     else:
         reports = spark.read.parquet(f"{data_dir}/slide_reports.parquet")
+    if infer_dates:
+        event_time = infer_formats(reports, "event_date").read("event_date")["event_time"]
+    else:
+        event_time = parse_event_time("event_date")
     return (
         reports.where(in_study_region(spark))
-        .select(
-            "event_id",
-            parse_event_time("event_date").alias("event_time"),
-            "latitude",
-            "longitude",
-            "landslide_trigger",
-            "landslide_size",
-        )
+        .select("event_id", event_time.alias("event_time"), *details)
         .dropna(subset=["event_time", "latitude", "longitude"])
     )
 
 
+def worst_day(spark: SparkSession, data_dir: str) -> date | None:
+    """The day with the most slides in the region, and the earliest of several; None without any."""
+    days = clean_events(spark, data_dir).groupBy(F.to_date("event_time").alias("day")).count()
+    worst = days.orderBy(F.desc("count"), "day").first()
+    return worst.day if worst else None
+
+
 def shifted_day(period: tuple[date, date] = study.DEMO_PERIOD) -> Column:
     """A random day of the period, its end excluded, that stands in for a report's own.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scarpline import study
 from scarpline.plans import catalog
+from scarpline.sources.csv_files import CSV_EXPORT
 from scarpline.sources.folders import finished_folders
 from tests.compare import assert_same_rows, rows_of
 
@@ -24,7 +25,7 @@ def test_the_catalog_survives_csv(spark, request, tmp_path, folder):
     reports = spark.read.parquet(f"{request.getfixturevalue(folder)}/slide_reports.parquet")
     long_text = reports.limit(1).withColumn("event_description", F.repeat(F.lit('",\n\\'), 50_000))
     reports = reports.unionByName(long_text)
-    reports.repartition(3).write.options(**catalog.CSV_EXPORT).csv(f"{tmp_path}/csv")
+    reports.repartition(3).write.options(**CSV_EXPORT).csv(f"{tmp_path}/csv")
 
     loaded = catalog.catalog_csv_load(spark, f"{tmp_path}/csv", f"{tmp_path}/data")
     assert loaded.dtypes == reports.dtypes
@@ -37,7 +38,7 @@ def test_any_text_survives_csv(spark, table, tmp_path):
     pieces = ['"', "'", ",", "\\", "\n", "\r", "\t", " ", "\0", "#", "\ufeff", "\u2028", "a", "😀"]
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product(pieces, repeat=size)]
     reports = table([(text, 1.0, 2.0, text, text) for text in [*texts, "null", "NaN"]], SHORT_CSV)
-    reports.write.options(**catalog.CSV_EXPORT).csv(f"{tmp_path}/csv")
+    reports.write.options(**CSV_EXPORT).csv(f"{tmp_path}/csv")
     loaded = catalog.read_catalog_csv(spark, f"{tmp_path}/csv").select(*reports.columns)
     assert_same_rows(loaded, reports)
 

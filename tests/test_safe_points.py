@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scarpline.plans import catalog, safe_points
 from scarpline.plans.features import catalog_to_training_csv
 from scarpline.plans.terrain import Box
+from scarpline.sources.csv_files import CSV_EXPORT
 from tests.awkward_tables import HOME
 from tests.brute_force import connected_groups, distances
 from tests.compare import assert_same_rows, rows_of
@@ -188,7 +189,7 @@ def test_labelled_points(spark, data_with, out_dir, stored):
 
 def test_training_points_from_csv(spark, tiny_dir, tmp_path, caplog):
     reports = spark.read.parquet(f"{tiny_dir}/slide_reports.parquet")
-    reports.repartition(3).write.options(**catalog.CSV_EXPORT).csv(f"{tmp_path}/csv")
+    reports.repartition(3).write.options(**CSV_EXPORT).csv(f"{tmp_path}/csv")
     labelled = safe_points.build_training_points(spark, tiny_dir, csv_path=f"{tmp_path}/csv")
     events = catalog.clean_events(spark, tiny_dir).select(*labelled.columns[:4])
     assert_same_rows(labelled.where(F.col("label") == 1).drop("label"), events)
