@@ -427,6 +427,7 @@ def with_nearest_reading(
     snapped = points.withColumns({"rain_year": F.year(day), "day_no": F.dayofyear(day) - 1})
     for axis, target in enumerate(["day_no", "latitude", "longitude"]):
         snapped = _snap(snapped, grid, axis, F.col(target), ties_up)
+    snapped = snapped.checkpoint()
 
     # Only the files and months that some point needs are read. While the wanted readings are few,
     # they are picked out of the scan, and nothing large is shuffled.
@@ -471,6 +472,27 @@ def with_rain_features(points: DataFrame, key: list[str], grid: RainGrid, day: C
     )
 
 
+def rain_checks(day: Column) -> dict[str, Column]:
+    """Aggregates over points with a ``rainfall`` that show whether the lookups found anything."""
+    rainfall = F.col("rainfall")
+    return {
+        "points": F.count("*"),
+        "outside_years": F.count_if(~F.year(day).between(*study.RAIN_YEARS)),
+        "zero_rain": F.count_if(rainfall == 0),
+        "wet": F.count_if(rainfall > 0),
+        "null_rain": F.count_if(rainfall.isNull()),
+        "mean_rainfall": F.avg(rainfall),
+    }
+
+
+def warn_of_rain(totals: dict) -> None:
+    """Log what is doubtful in the totals of ``rain_checks``."""
+    if uncovered := totals["outside_years"]:
+        log.warning("%d points lie outside %d-%d and count as dry.", uncovered, *study.RAIN_YEARS)
+    if totals["points"] and totals["zero_rain"] == totals["points"]:
+        log.warning("Rainfall is 0 at every point; check the files' names, years and axes.")
+
+
 def point_rain_nearest(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None
 ) -> DataFrame:
@@ -506,12 +528,7 @@ def rain_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         with_rain_features(points, ["point_id"], rain_grid(spark, data_dir), F.col("event_day"))
         .groupBy("label")
         .agg(
-            F.count("*").alias("points"),
-            F.count_if(~F.year("event_day").between(*study.RAIN_YEARS)).alias("outside_years"),
-            F.count_if(F.col("rainfall") == 0).alias("zero_rain"),
-            F.count_if(F.col("rainfall") > 0).alias("wet"),
-            F.count_if(F.isnull("rainfall")).alias("null_rain"),
-            F.avg("rainfall").alias("mean_rainfall"),
+            *(check.alias(name) for name, check in rain_checks(F.col("event_day")).items()),
             F.avg("rainfall_3d_cum").alias("mean_3d_cum"),
         )
         .withColumn("all_zero", F.col("zero_rain") == F.col("points"))
