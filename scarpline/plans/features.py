@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 from scarpline import study
 from scarpline.functions.dates import parse_epoch, parse_event_time
 from scarpline.operators.skew import skewed_lookup
-from scarpline.plans.catalog import CSV_EXPORT, clean_events, in_study_region, shifted_day
+from scarpline.operators.tallies import Tally
+from scarpline.plans.band_store import stack_terrain_bands, with_stored_terrain
+from scarpline.plans.catalog import clean_events, in_study_region, shifted_day
+from scarpline.plans.cube_rainfall import cube_rain_features
 from scarpline.plans.rainfall import (
     index_cubes,
+    rain_checks,
     rain_grid,
+    warn_of_rain,
     with_nearest_reading,
     with_rain_features,
 )
 from scarpline.plans.safe_points import EVENT_COLUMNS, labelled_points
 from scarpline.plans.terrain import Box, sloped_pixels, study_box, with_terrain
+from scarpline.sources.csv_files import CSV_EXPORT
 from scarpline.sources.folders import (
     ensure_checkpoint_dir,
+    finished_folders,
     latest_folder,
     new_folder,
     scratch_folder,
@@ -58,61 +65,93 @@ def point_features(
     data_dir: str,
     points: DataFrame | None = None,
     cache_dir: str | None = None,
+    cube_dir: str | None = None,
+    band_store: bool = False,
 ) -> DataFrame:
-    """The nine features, gaps included, of the inspected points or of other labelled ``points``."""
+    """The nine features, gaps included, of the inspected points or of other labelled ``points``.
+
+    Rainfall comes from the data folder's tables, or straight from the NetCDF files in ``cube_dir``.
+    With ``band_store``, terrain comes from the stored layers in ``cache_dir``.
+    """
     if points is None:
         points = spark.read.parquet(f"{data_dir}/survey_points.parquet")
-    ground = with_terrain(spark, data_dir, points.select(*POINT_COLUMNS))
-    weather = with_rain_features(
-        points.select("point_id", "event_date", "latitude", "longitude"),
-        ["point_id"],
-        rain_grid(spark, data_dir, cache_dir),
-        F.to_date("event_date"),
-    )
+    points, day = points.select(*POINT_COLUMNS), F.to_date("event_date")
+    if band_store:
+        ground = with_stored_terrain(points, stack_terrain_bands(spark, data_dir, cache_dir))
+    else:
+        ground = with_terrain(spark, data_dir, points)
+    if cube_dir:
+        weather = cube_rain_features(points, "point_id", day, cube_dir)
+    else:
+        grid = rain_grid(spark, data_dir, cache_dir)
+        weather = with_rain_features(points.drop("label"), ["point_id"], grid, day)
     weather = weather.select("point_id", *RAIN_FEATURES)
     measured = ground.join(weather.hint("merge"), "point_id", "left")
     return measured.select(*POINT_COLUMNS, *TERRAIN_BANDS, *RAIN_FEATURES)
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    staged: bool = False,
+    cube_dir: str | None = None,
+    band_store: bool = False,
 ) -> DataFrame:
     """Store the labelled points that have all nine features, as ``feature_table``.
 
     The points are the inspected ones or, if ``staged``, those that stage one left in ``out_dir``.
     A year without rainfall gives 0, which keeps the point; masked rain, a void or a place off the
-    raster drops it.
+    raster drops it. The pass that writes the table also counts those cases, for the one row of
+    ``feature_table_quality``.
+
+    Rainfall may come straight from the NetCDF files in ``cube_dir``. With ``band_store``, the
+    terrain is worked out once and kept in ``out_dir`` for later runs.
     """
-    ensure_checkpoint_dir(spark)
     cache_dir, out_dir = out_dir, out_dir or scratch_folder(spark)
     points = None
     if staged:
         points = spark.read.parquet(latest_folder(spark, f"{out_dir}/training_points"))
-    measured = point_features(spark, data_dir, points, cache_dir).checkpoint()
+    measured = point_features(spark, data_dir, points, cache_dir, cube_dir, band_store)
 
-    folder = new_folder(spark, f"{out_dir}/feature_table")
-    measured.where(is_complete()).write.parquet(folder)
-    _report_losses(measured)
+    folder, quality = new_folder(spark, f"{out_dir}/feature_table"), _quality_tally(measured)
+    quality.rows.where(is_complete()).write.parquet(folder)
+    quality.as_row().write.parquet(new_folder(spark, f"{out_dir}/feature_table_quality"))
+    _report_quality(quality.totals)
     return spark.read.parquet(folder)
 
 
-def _report_losses(measured: DataFrame) -> None:
-    """Log how many points of each label are complete, and warn of rainfall that looks wrong."""
-    complete = is_complete()
-    points, uncovered, dry, slides, safe = measured.agg(
-        F.count("*"),
-        F.count_if(~F.year("event_date").between(*study.RAIN_YEARS)),
-        F.count_if(F.col("rainfall") == 0),
-        F.count_if(complete & (F.col("label") == 1)),
-        F.count_if(complete & (F.col("label") == 0)),
-    ).first()
-    if uncovered:
-        log.warning("%d points lie outside %d-%d and count as dry.", uncovered, *study.RAIN_YEARS)
-    if points and dry == points:
-        log.warning("Rainfall is 0 at every point; the rain_file_audit query may tell why.")
-    dropped = points - slides - safe
-    log.info("Dropped %d incomplete points (%.1f%%).", dropped, 100 * dropped / max(points, 1))
-    log.info("Kept %d slides and %d safe points.", slides, safe)
+def feature_table_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """What the ``feature_table`` in ``out_dir`` kept and lost, as counted while it was written.
+
+    The table is built first if there is none.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    if not finished_folders(spark, f"{out_dir}/feature_table_quality"):
+        build_feature_table(spark, data_dir, out_dir)
+    return spark.read.parquet(latest_folder(spark, f"{out_dir}/feature_table_quality"))
+
+
+def _quality_tally(measured: DataFrame) -> Tally:
+    """The checks on the points' rainfall, and how many points are dropped and kept."""
+    counts = {
+        "without_terrain": ~is_complete(TERRAIN_BANDS),
+        "without_rain": ~is_complete(RAIN_FEATURES),
+        "dropped": ~is_complete(),
+        "slides": is_complete() & (F.col("label") == 1),
+        "safe": is_complete() & (F.col("label") == 0),
+    }
+    counts = {name: F.count_if(condition) for name, condition in counts.items()}
+    return Tally(measured, rain_checks(F.col("event_date")) | counts)
+
+
+def _report_quality(totals: dict) -> None:
+    warn_of_rain(totals)
+    percent = 100 * totals["dropped"] / max(totals["points"], 1)
+    log.info("Dropped %d incomplete points (%.1f%%).", totals["dropped"], percent)
+    log.info("Kept %(slides)d slides and %(safe)d safe points.", totals)
 
 
 def catalog_to_training_csv(
@@ -124,6 +163,8 @@ def catalog_to_training_csv(
     buffer: float = 0.02,
     seed: int = 7,
     box: Sequence[float] | None = None,
+    infer_dates: bool = False,
+    cube_dir: str | None = None,
 ) -> DataFrame:
     """Run stages one and two with one's own sampling settings, handing the tables on as CSV.
 
@@ -137,7 +178,8 @@ def catalog_to_training_csv(
     ensure_checkpoint_dir(spark)
     out_dir = out_dir or scratch_folder(spark)
     columns = [*EVENT_COLUMNS, "label", *TERRAIN_BANDS, *RAIN_FEATURES, "complete"]
-    events = clean_events(spark, data_dir, csv_path).select(*EVENT_COLUMNS).checkpoint()
+    events = clean_events(spark, data_dir, csv_path, infer_dates)
+    events = events.select(*EVENT_COLUMNS).checkpoint()
     if events.isEmpty():
         log.error("The catalog has no usable event in the study region; no points were stored.")
         nothing = spark.createDataFrame([], f"{FEATURE_SCHEMA}, event_id bigint, complete boolean")
@@ -149,15 +191,16 @@ def catalog_to_training_csv(
     drawn = labelled_points(events, Box(*box), ratio, buffer, seed)
     drawn = drawn.withColumnRenamed("event_time", "event_date")
     points_folder = new_folder(spark, f"{out_dir}/training_points_csv")
-    drawn.write.options(**CSV_EXPORT).csv(points_folder)
+    labels = Tally(drawn, {"slides": F.sum("label"), "safe": F.sum(1 - F.col("label"))})
+    labels.rows.write.options(**CSV_EXPORT).csv(points_folder)
+    log.info("Stored %(slides)d slides and %(safe)d safe points.", labels.totals)
 
     points = spark.read.options(**CSV_EXPORT).schema(drawn.schema).csv(points_folder)
-    counts = dict(points.groupBy("label").count().collect())
-    log.info("Stored %d slides and %d safe points.", counts[1], counts.get(0, 0))
-    measured = point_features(spark, data_dir, points).checkpoint()
+    quality = _quality_tally(point_features(spark, data_dir, points, cube_dir=cube_dir))
+    measured = quality.rows.checkpoint()
     features_folder = new_folder(spark, f"{out_dir}/feature_table_csv")
     measured.where(is_complete()).write.options(**CSV_EXPORT).csv(features_folder)
-    _report_losses(measured)
+    _report_quality(quality.totals)
     return (
         measured.join(points.select("point_id", "event_id").hint("merge"), "point_id")
         .withColumns({"event_time": F.col("event_date"), "complete": is_complete()})
