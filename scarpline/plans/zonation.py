@@ -6,14 +6,16 @@ neighbours if they are next to each other on that grid, even where a whole row b
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
 from scarpline.operators.grids import apply_kernel, label_components
+from scarpline.operators.outlines import trace_rings
 from scarpline.plans.catalog import clean_events
 from scarpline.plans.terrain import at_map_cells, sloped_pixels
-from scarpline.sources.folders import ensure_checkpoint_dir
+from scarpline.sources.folders import ensure_checkpoint_dir, new_folder, scratch_folder
+from scarpline.sources.geojson import write_feature_collections
 from scarpline.study import FINE_ZONING, MAP_CELL, MAP_CELLS_PER_DEGREE
 
 GRID_INDEX = ("row_index", "col_index")
@@ -225,6 +227,17 @@ def events_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _touching(cells: DataFrame, alike: list[str]) -> DataFrame:
+    """Links between the cells that share a side and agree in the columns ``alike``."""
+    row, col = F.col("map_row"), F.col("map_col")
+    north = F.struct((row + 1).alias("map_row"), col)
+    east = F.struct(row, (col + 1).alias("map_col"))
+    steps = cells.select(
+        *alike, row.alias("other_row"), col.alias("other_col"), F.inline(F.array(north, east))
+    )
+    return steps.join(cells.hint("merge"), [*alike, *MAP_CELL], "left_semi")
+
+
 def high_risk_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contiguous high-risk areas of each map, with their size and extent.
 
@@ -237,15 +250,8 @@ def high_risk_patches(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("layer", *MAP_CELL, "probability")
         .checkpoint()
     )
-    row, col = F.col("map_row"), F.col("map_col")
-    north = F.struct((row + 1).alias("map_row"), col)
-    east = F.struct(row, (col + 1).alias("map_col"))
-    steps = cells.select(
-        "layer", row.alias("other_row"), col.alias("other_col"), F.inline(F.array(north, east))
-    )
-    links = steps.join(cells.hint("merge"), ["layer", *MAP_CELL], "left_semi")
     return (
-        label_components(cells, links, MAP_CELL, ["layer"])
+        label_components(cells, _touching(cells, ["layer"]), MAP_CELL, ["layer"])
         .groupBy("layer", "component")
         .agg(
             F.min(F.struct(*MAP_CELL)).alias("first"),
@@ -257,3 +263,51 @@ def high_risk_patches(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("layer", "first.*", "cells", "max_row", "min_col", "max_col", "max_probability")
     )
+
+
+def zone_rings(cells: DataFrame) -> DataFrame:
+    """The outline and holes of every zone: the cells of a ``layer`` and ``risk_class`` that touch.
+
+    A zone is named by its first cell. Each ``ring`` lists [longitude, latitude] where the border
+    turns, with the zone on its left, from its southernmost and then westernmost vertex back to it.
+    ``ring_no`` is 0 for the outline, and counts the holes by their first vertex.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.select("layer", *MAP_CELL, "risk_class").checkpoint()
+    links, zone = _touching(cells, ["layer", "risk_class"]), ["layer", "component"]
+    cells = label_components(cells, links, MAP_CELL, ["layer"]).checkpoint()
+    zones = cells.groupBy(*zone, "risk_class").agg(
+        F.min(F.struct(*MAP_CELL)).alias("first"), F.count("*").alias("cells")
+    )
+
+    def in_degrees(corner: Column) -> Column:
+        return F.array(corner["col"] / MAP_CELLS_PER_DEGREE, corner["row"] / MAP_CELLS_PER_DEGREE)
+
+    ring = F.transform(F.concat("corners", F.slice("corners", 1, 1)), in_degrees)
+    ring_no = F.row_number().over(Window.partitionBy(*zone).orderBy(F.col("corners")[0])) - 1
+    return (
+        trace_rings(cells, MAP_CELL, ["layer"])
+        .join(zones.hint("merge"), zone)
+        .withColumns({"ring_no": ring_no, "ring": ring})
+        .select("layer", "first.*", "ring_no", "risk_class", "cells", "ring")
+    )
+
+
+def risk_zone_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the zonation maps on to map software, with every zone as a polygon with its holes.
+
+    ``zone_polygons`` gets GeoJSON FeatureCollections with one Polygon per zone, whose properties
+    are its layer, first cell, risk class and number of cells. ``zone_rings``, which is returned,
+    has the same as one row per ring. Nothing is simplified, or dropped for its size.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    folder = new_folder(spark, f"{out_dir}/zone_rings")
+    zone_rings(risk_zones(spark, data_dir)).write.parquet(folder)
+    rings = spark.read.parquet(folder)
+
+    in_order = F.sort_array(F.collect_list(F.struct("ring_no", "ring")))["ring"]
+    geometry = F.struct(F.lit("Polygon").alias("type"), in_order.alias("coordinates"))
+    properties = F.struct("layer", *MAP_CELL, "risk_class", "cells").alias("properties")
+    polygons = rings.groupBy(properties).agg(geometry.alias("geometry"))
+    write_feature_collections(polygons, new_folder(spark, f"{out_dir}/zone_polygons"))
+    return rings
