@@ -27,11 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.operators.ordering import number_rows
-from scarpline.plans.catalog import CSV_EXPORT
 from scarpline.plans.evaluation import confusion_rows, outcome_counts, report_rows, roc_auc
-from scarpline.plans.features import FEATURE_SCHEMA, POINT_COLUMNS, is_complete, point_features
-from scarpline.plans.training_data import model_input, rows_to_explain, training_matrix, with_folds
+from scarpline.plans.features import POINT_COLUMNS, is_complete, point_features
+from scarpline.plans.training_data import (
+    keyed_examples,
+    model_input,
+    read_feature_csv,
+    rows_to_explain,
+    training_matrix,
+    with_folds,
+)
 from scarpline.sources.folders import (
     ensure_checkpoint_dir,
     finished_folders,
@@ -714,8 +719,8 @@ def train_and_evaluate(
 
     The rows are the field plots, or the feature table in the CSV files at ``training_csv``, or, if
     ``staged``, the ``feature_table`` that stage two and the stream of inspected points left in
-    ``out_dir``. Returns ``model_metrics``, which is stored last: a ``value`` per ``metric`` and
-    ``subject``.
+    ``out_dir``. CSV columns are matched by name; absent features are reported and done without.
+    Returns ``model_metrics``, which is stored last: a ``value`` per ``metric`` and ``subject``.
 
     The areas and the out-of-bag accuracy are measured on unseen rows. Confusion counts, precision,
     recall and F1 describe the fit to the training rows and flatter the model;
@@ -724,8 +729,7 @@ def train_and_evaluate(
     out_dir = out_dir or scratch_folder(spark)
     points = None
     if training_csv:
-        reader = spark.read.options(**CSV_EXPORT, enforceSchema=False, mode="FAILFAST")
-        points = reader.schema(FEATURE_SCHEMA).csv(training_csv)
+        points = read_feature_csv(spark, training_csv)
     elif staged:
         table = f"{out_dir}/feature_table"
         folders = finished_folders(spark, table)[-1:] + finished_folders(spark, f"{table}/batch=*")
@@ -735,10 +739,8 @@ def train_and_evaluate(
     if points is None:
         key, matrix = "plot_id", training_matrix(spark, data_dir)
     else:
-        # Drawn and inspected points are numbered apart, so an id alone does not tell them apart.
-        # A point that came both through stage two and through the stream counts once.
-        points = number_rows(points.dropDuplicates(list(POINT_COLUMNS)), POINT_COLUMNS, "row_id")
-        key, matrix = "row_id", model_input(points, "row_id")
+        points, key = keyed_examples(points)
+        matrix = model_input(points, key)
 
     held_out, figures = cross_validate(matrix, key, settings)
     held_out_report = report_rows(outcome_counts(held_out, "probability"))
@@ -768,7 +770,8 @@ def train_and_evaluate(
     sample = rows_to_explain(matrix, key).checkpoint()
     explained = explain(sample, key, forest)
     if points is not None:
-        explained = points.select(key, *POINT_COLUMNS).join(F.broadcast(explained), key)
+        identity = [name for name in POINT_COLUMNS if name in points.columns]
+        explained = points.select(key, *identity).join(F.broadcast(explained), key)
     explained.write.parquet(explanations_folder)
     explanations = spark.read.parquet(explanations_folder)
     effects = dict(explanations.groupBy("feature").agg(F.avg(F.abs("contribution"))).collect())

@@ -1,6 +1,7 @@
 """Checking labelled rows and preparing them for the model: gaps, weights, folds and samples."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,55 @@ from pyspark.sql import functions as F
 
 from scarpline import study
 from scarpline.operators.ordering import exact_medians, number_rows
-from scarpline.plans.features import is_complete
+from scarpline.plans.features import POINT_COLUMNS, is_complete
+from scarpline.sources.csv_files import read_csv_text
 from scarpline.sources.folders import new_folder, scratch_folder
 from scarpline.study import MEASURED_FEATURES, MODEL_FEATURES
 
 log = logging.getLogger(__name__)
 
 
+def read_feature_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The labelled rows in CSV files, with whichever features and ids their header names.
+
+    Columns are matched by name, in any order, and unknown ones are ignored. A feature that is not a
+    finite number is null. Every row needs a ``label`` of 0 or 1.
+    """
+    written = read_csv_text(spark, csv_path)
+    if "label" not in written.columns:
+        raise ValueError(f"{csv_path} lacks the required column label.")
+    label = F.col("label").try_cast("double")
+    if unlabelled := written.where(~label.isin(0, 1).eqNullSafe(True)).count():
+        raise ValueError(f"{unlabelled} rows of {csv_path} have a label other than 0 or 1.")
+
+    known = {
+        "plot_id": F.col("plot_id").try_cast("bigint"),
+        "point_id": F.col("point_id").try_cast("bigint"),
+        "event_date": F.col("event_date").try_cast("timestamp_ntz"),
+        "label": label.cast("int"),
+    }
+    for name in ("latitude", "longitude", *MEASURED_FEATURES):
+        number = F.col(name).try_cast("double")
+        known[name] = F.when(F.abs(number) < math.inf, number)
+    return written.select(*(known[name].alias(name) for name in known if name in written.columns))
+
+
+def keyed_examples(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Labelled rows with a column that tells them apart, and its name: ``plot_id`` or ``row_id``.
+
+    Drawn and inspected points are numbered apart, so a ``point_id`` alone does not tell them apart.
+    A point that came twice, such as through stage two and through the stream, counts once. Rows
+    without any id all count.
+    """
+    if "plot_id" in rows.columns:
+        return rows, "plot_id"
+    if set(POINT_COLUMNS) <= set(rows.columns):
+        rows, order = rows.dropDuplicates(list(POINT_COLUMNS)), POINT_COLUMNS
+    else:
+        order = rows.columns
+    return number_rows(rows, order, "row_id"), "row_id"
+
+
 def model_input(rows: DataFrame, key: str, wanted: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """``key``, ``label`` and the wanted features of the complete rows.
 
