@@ -1,4 +1,4 @@
-"""Row numbers and exact medians of whole tables, without gathering the rows in one task."""
+"""Row numbers and exact medians, without gathering a table or a group in one task."""
 
 import math
 from collections import defaultdict
@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from scarpline.operators.skew import skewed_lookup
 from scarpline.sources.folders import ensure_checkpoint_dir
 
 # monotonically_increasing_id() keeps the partition above these bits and the row within them.
@@ -46,6 +47,29 @@ def number_rows(
     return ranges.withColumn(name, first_number + F.col(name).bitwiseAND(2**ROW_BITS - 1))
 
 
+def group_medians(rows: DataFrame, key: str, columns: Sequence[str], groups: int) -> DataFrame:
+    """Each ``key`` with the exact medians of its ``columns``; there are at most ``groups`` keys.
+
+    All values are put in one order, by key and column, so a large group spans many tasks. The first
+    and last position of a group then tell where its middle is.
+    """
+    values = F.array(*columns).cast("array<double>")
+    stacked = rows.select(key, F.posexplode(values).alias("column", "value")).dropna()
+    ordered = number_rows(stacked, [key, "column", "value"], "position")
+    ends = F.min("position") + F.max("position")
+    middles = (
+        ordered.groupBy(key, "column")
+        .agg(F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("middles"))
+        .select(F.explode("middles").alias("position"))
+    )
+    medians = [
+        F.avg(F.when(F.col("column") == place, F.col("value"))).alias(name)
+        for place, name in enumerate(columns)
+    ]
+    picked = skewed_lookup(ordered, middles, ["position"], "inner", 2 * groups * len(columns))
+    return picked.groupBy(key).agg(*medians)
+
+
 class _Span(NamedTuple):
     """A column's ``size`` values from ``low`` to ``high``, and the wanted ``ranks`` among them."""
 

@@ -1,6 +1,7 @@
 """Stage three, second half: from the forest to susceptibility maps, their overlays and images."""
 
 import logging
+import math
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
@@ -15,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scarpline import study
-from scarpline.plans.catalog import clean_events
+from scarpline.operators.ordering import number_rows
+from scarpline.operators.regridding import Grid
+from scarpline.operators.skew import skewed_lookup
+from scarpline.plans.catalog import worst_day
 from scarpline.plans.districts import (
-    district_label_points,
     district_rings,
+    label_points,
     outer_rings,
     region_districts,
     ring_edges,
@@ -34,11 +38,15 @@ from scarpline.plans.forest import (
 from scarpline.plans.rainfall import rain_grid, storm_scenarios, with_rain_features
 from scarpline.plans.safe_points import build_training_points
 from scarpline.plans.terrain import (
+    PIXEL_GRID,
     at_map_cells,
     build_map_grid,
     hillshade,
+    map_cells,
+    metres_across,
     shade_relief,
     stride_of,
+    study_box,
     terrain_grid,
 )
 from scarpline.plans.training_data import training_matrix
@@ -49,7 +57,9 @@ from scarpline.plans.zonation import (
     with_risk_classes,
     with_smoothed,
 )
+from scarpline.sources.csv_files import read_csv_columns
 from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
     finished_folders,
     latest_folder,
     matching_paths,
@@ -58,7 +68,7 @@ from scarpline.sources.folders import (
     scratch_folder,
     task_file_system,
 )
-from scarpline.study import COARSE_ZONING, FINE_ZONING, MAP_CELL, MAP_CELLS_PER_DEGREE
+from scarpline.study import COARSE_ZONING, FINE_ZONING, MAP_CELL
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +78,11 @@ MAP_SCHEMA = """
 
 MAP_STEP = FINE_ZONING.stride / study.PIXELS_PER_DEGREE
 
-# Storms become part of the query plan, so one run refuses a longer list than this.
-MOST_STORMS = 1000
 STORM_SCHEMA = "name string, rainfall double, rainfall_3d_cum double"
 
+# A cell is shuffled once per batch of storms, and only then repeated for each storm in the batch.
+STORMS_PER_BATCH = 64
+
 CHANNELS = ("red", "green", "blue")
 
 # Outlines are a dark grey that lets a little of the map through.
@@ -107,6 +118,24 @@ def under_scenarios(
     )
 
 
+def under_storms(cells: DataFrame, storms: DataFrame) -> DataFrame:
+    """Each cell once per row of a table of ``storms``, of any length, with that row's columns.
+
+    The storms are numbered, and each cell unfolds into those numbers and looks them up. The work
+    is spread by cells and by batches of storms, so it suits a large map and a long list alike.
+    """
+    storms = number_rows(storms, ["scenario"], "storm_no")
+    count = storms.count()
+    batches = math.ceil(count / STORMS_PER_BATCH)
+    firsts = F.sequence(F.lit(0), F.lit(max(count - 1, 0)).cast("bigint"), F.lit(STORMS_PER_BATCH))
+    dealt = cells.withColumn("storm_no", F.explode(firsts))
+    if batches > 1:
+        dealt = dealt.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    last = F.least(F.col("storm_no") + STORMS_PER_BATCH, F.lit(count)) - 1
+    numbered = dealt.withColumn("storm_no", F.explode(F.sequence("storm_no", last)))
+    return skewed_lookup(numbered, storms, ["storm_no"], "inner", count).drop("storm_no")
+
+
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every map cell under every rainfall scenario, ready for scoring."""
     return under_scenarios(terrain_grid(spark, data_dir))
@@ -131,14 +160,7 @@ def storm_day_probabilities(
 
     The worst day has the most slides, and is the earliest of several. Without slides there is none.
     """
-    worst = (
-        clean_events(spark, data_dir)
-        .groupBy(F.to_date("event_time").cast("string").alias("day"))
-        .count()
-        .orderBy(F.desc("count"), "day")
-        .first()
-    )
-    storm_day = F.lit(worst.day if worst else None).cast("date")
+    storm_day = F.lit(worst_day(spark, data_dir)).cast("date")
     cells = terrain_grid(spark, data_dir).where(storm_day.isNotNull())
     first_day = F.date_sub(storm_day, study.ANTECEDENT_DAYS)
     years = spark.range(1).select(F.year(first_day), F.year(storm_day)).first()
@@ -159,64 +181,91 @@ def zone_scenarios(
     grid: DataFrame,
     forest: Forest,
     zoning: study.Zoning,
-    scenarios: Sequence[study.Scenario] = study.SCENARIOS,
+    scenarios: Sequence[study.Scenario] | DataFrame = study.SCENARIOS,
 ) -> DataFrame:
-    """Score a terrain grid under every scenario, then smooth, mask and class the scores."""
-    # All scenarios share their axes, so the grid is laid out once, as a single layer.
-    land = grid.withColumn("is_land", F.lit(True))
-    cells = (
-        full_grid(land, "is_land")
-        .drop("is_land")
-        .join(land.hint("merge"), MAP_CELL, "left")
-        .select("*", F.inline(scenario_list(scenarios)))
-        .withColumn("rain_slope_danger", F.col("rainfall_3d_cum") * F.col("slope"))
-    )
+    """Score a terrain grid under every scenario, then smooth, mask and class the scores.
+
+    The scenarios are a short list, or a table of ``scenario`` and the two rainfall features. If the
+    grid has a column ``sheet``, each sheet is a map of its own.
+    """
+    sheet = ["sheet"] if "sheet" in grid.columns else []
+    # All scenarios of a sheet share their axes, so it is laid out once.
+    layer = F.col("sheet") if sheet else F.lit(0)
+    land = grid.withColumns({"layer": layer, "is_land": F.lit(True)})
+    cells = full_grid(land, "layer").join(land.hint("merge"), ["layer", *MAP_CELL], "left")
+    if isinstance(scenarios, DataFrame):
+        cells = under_storms(cells, scenarios)
+    else:
+        cells = cells.select("*", F.inline(scenario_list(scenarios)))
+    cells = cells.withColumn("rain_slope_danger", F.col("rainfall_3d_cum") * F.col("slope"))
     scored = with_scores(cells, forest).select(
-        *("scenario", *MAP_CELL, *GRID_INDEX, "is_land", "slope", "elevation"),
+        F.struct(*sheet, "scenario").alias("layer"),
+        *(*MAP_CELL, *GRID_INDEX, "is_land", "slope", "elevation"),
         F.col("probability").alias("raw_probability"),
     )
-    smoothed = with_smoothed(scored, "scenario", "raw_probability", zoning.sigma)
-    return with_risk_classes(smoothed.where(F.col("is_land")).drop("is_land", *GRID_INDEX), zoning)
+    smoothed = (
+        with_smoothed(scored, "layer", "raw_probability", zoning.sigma)
+        .where(F.col("is_land"))
+        .select("layer.*", *MAP_CELL, "slope", "elevation", "raw_probability", "smoothed")
+    )
+    return with_risk_classes(smoothed, zoning)
 
 
-def _add_district_overlays(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def add_district_overlays(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    districts_geojson: str | None = None,
+    pixel_grid: Grid = PIXEL_GRID,
+) -> None:
     """Store the outlines and their labels. They only decorate the maps, so failing is no error."""
     try:
-        rings, labels = district_rings(spark, data_dir), district_label_points(spark, data_dir)
-        rings.write.parquet(new_folder(spark, f"{out_dir}/district_outlines"))
+        folder = new_folder(spark, f"{out_dir}/district_outlines")
+        district_rings(spark, data_dir, districts_geojson).write.parquet(folder)
+        box = study_box(spark.read.parquet(f"{data_dir}/dem_pixels.parquet"), pixel_grid=pixel_grid)
+        labels = label_points(spark.read.parquet(folder), box)
         labels.write.parquet(new_folder(spark, f"{out_dir}/district_labels"))
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
         log.warning("The maps come without districts, which could not be read: %s", error)
 
 
+def mapping_forest(
+    spark: SparkSession, data_dir: str, out_dir: str, staged: bool, settings: ForestSettings
+) -> Forest:
+    """A forest trained on the field plots or, if ``staged``, the one stored in ``out_dir``."""
+    if staged:
+        return Forest(spark.read.parquet(latest_folder(spark, f"{out_dir}/forest")))
+    return fit_forest(training_matrix(spark, data_dir), "plot_id", settings)
+
+
 def scenario_risk_maps(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     staged: bool = False,
     settings: ForestSettings = ForestSettings(),
-    scenarios: Sequence[study.Scenario] = study.SCENARIOS,
+    scenarios: Sequence[study.Scenario] | DataFrame = study.SCENARIOS,
     zoning: study.Zoning = FINE_ZONING,
+    districts_geojson: str | None = None,
 ) -> DataFrame:
     """Store a susceptibility map per rainfall scenario, with hillshade and district overlays.
 
     The forest is trained on the field plots or, if ``staged``, is the one stored in ``out_dir``.
-    ``risk_maps`` gets one folder per scenario.
+    ``risk_maps`` gets one folder per scenario, and its rows state their ``map_step``. The districts
+    are those of the data folder, or of the FeatureCollections at ``districts_geojson``.
     """
     out_dir = out_dir or scratch_folder(spark)
-    if staged:
-        forest = Forest(spark.read.parquet(latest_folder(spark, f"{out_dir}/forest")))
-    else:
-        forest = fit_forest(training_matrix(spark, data_dir), "plot_id", settings)
-    grid = build_map_grid(spark, data_dir, out_dir, zoning.stride)
+    forest = mapping_forest(spark, data_dir, out_dir, staged, settings)
+    grid, cells = build_map_grid(spark, data_dir, out_dir, zoning.stride), map_cells(zoning.stride)
 
     maps = zone_scenarios(grid, forest, zoning, scenarios)
     folder = new_folder(spark, f"{out_dir}/risk_maps")
-    maps.write.partitionBy("scenario").parquet(folder)
+    with_step = maps.withColumn("map_step", F.lit(float(cells.step)))
+    with_step.write.partitionBy("scenario").parquet(folder)
 
-    relief = shade_relief(grid, MAP_CELL, zoning.stride * study.PIXEL_METRES)
+    relief = shade_relief(grid, MAP_CELL, metres_across(cells))
     relief.write.parquet(new_folder(spark, f"{out_dir}/map_hillshade"))
-    _add_district_overlays(spark, data_dir, out_dir)
+    add_district_overlays(spark, data_dir, out_dir, districts_geojson)
     return spark.read.schema(maps.schema).parquet(folder).select(*maps.columns)
 
 
@@ -228,30 +277,32 @@ def storm_risk_maps(
     map_step: float = MAP_STEP,
     staged: bool = False,
     settings: ForestSettings = ForestSettings(),
+    districts_geojson: str | None = None,
 ) -> DataFrame:
     """Store a susceptibility map for each of one's own storms, in cells of ``map_step`` degrees.
 
-    ``storms_csv`` has a header and the columns ``name``, ``rainfall`` and ``rainfall_3d_cum``.
-    Without it, each year's heaviest day in the rainfall archive is mapped and named by its
-    ``year``. The stored tables are those of ``scenario_risk_maps``, so they can be drawn alike.
+    ``storms_csv`` has a header and the columns ``name``, ``rainfall`` and ``rainfall_3d_cum``, and
+    any number of rows. Without it, each year's heaviest day in the rainfall archive is mapped and
+    named by its ``year``. The step need not be whole pixels. The stored tables are those of
+    ``scenario_risk_maps``, so they can be drawn alike.
     """
+    ensure_checkpoint_dir(spark)
     if storms_csv:
-        reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
-        storms = reader.schema(STORM_SCHEMA).csv(storms_csv)
+        storms = read_csv_columns(spark, storms_csv, STORM_SCHEMA)
     else:
         storms = storm_scenarios(spark, data_dir).select("year", *study.RAIN_FEATURES)
-    listed = storms.limit(MOST_STORMS + 1).collect()
-    if len(listed) > MOST_STORMS:
-        raise ValueError(f"One run maps at most {MOST_STORMS} storms.")
-    if any(None in storm for storm in listed) or len({storm[0] for storm in listed}) < len(listed):
+    name = storms.schema[0]
+    scenario = F.col(name.name).cast("string").alias("scenario")
+    storms = storms.select(scenario, *study.RAIN_FEATURES).checkpoint()
+    count = storms.count()
+    if storms.dropna().select("scenario").distinct().count() < count:
         raise ValueError("Every storm needs a name of its own and both rainfall values.")
 
-    scenarios = [study.Scenario(str(name), *rain) for name, *rain in listed]
     zoning = replace(FINE_ZONING, stride=stride_of(map_step))
-    maps = scenario_risk_maps(spark, data_dir, out_dir, staged, settings, scenarios, zoning)
-    name = storms.schema[0]
-    rain = spark.range(1).select(F.inline(scenario_list(scenarios)))
-    return maps.join(F.broadcast(rain), "scenario").select(
+    maps = scenario_risk_maps(
+        spark, data_dir, out_dir, staged, settings, storms, zoning, districts_geojson
+    )
+    return skewed_lookup(maps, storms, ["scenario"], "inner", count).select(
         F.col("scenario").cast(name.dataType).alias(name.name),
         *(*MAP_CELL, *study.RAIN_FEATURES, "slope", "elevation"),
         *("raw_probability", "probability", "risk_class"),
@@ -263,6 +314,7 @@ def scenario_risk_maps_coarse(
     data_dir: str,
     out_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    districts_geojson: str | None = None,
 ) -> DataFrame:
     """Store overview maps: larger cells, wide smoothing, even classes and no alpine mask.
 
@@ -282,7 +334,7 @@ def scenario_risk_maps_coarse(
     )
     folder = new_folder(spark, f"{out_dir}/coarse_risk_maps")
     maps.write.partitionBy("scenario").parquet(folder)
-    _add_district_overlays(spark, data_dir, out_dir)
+    add_district_overlays(spark, data_dir, out_dir, districts_geojson)
     return spark.read.schema(maps.schema).parquet(folder).select(*maps.columns)
 
 
@@ -292,6 +344,9 @@ def catalog_to_risk_maps(
     out_dir: str | None = None,
     csv_path: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    infer_dates: bool = False,
+    cube_dir: str | None = None,
+    districts_geojson: str | None = None,
 ) -> DataFrame:
     """Run all three stages, from the raw catalog, rasters and rainfall to the scenario maps.
 
@@ -299,18 +354,22 @@ def catalog_to_risk_maps(
     ``out_dir`` is skipped, so a stopped run goes on where it was and ends with the same maps. New
     input or settings therefore need a new ``out_dir``. Without training rows of both labels there
     is nothing to learn, and no maps are made.
+
+    The catalog may come as CSV, the rainfall as NetCDF cubes and the districts as GeoJSON.
     """
     out_dir = out_dir or scratch_folder(spark)
 
     if finished_folders(spark, f"{out_dir}/training_points"):
         log.info("Going on from the stored training_points.")
-    elif build_training_points(spark, data_dir, out_dir, csv_path).isEmpty():
-        return spark.createDataFrame([], MAP_SCHEMA)
+    else:
+        points = build_training_points(spark, data_dir, out_dir, csv_path, infer_dates=infer_dates)
+        if points.isEmpty():
+            return spark.createDataFrame([], MAP_SCHEMA)
 
     if finished_folders(spark, f"{out_dir}/feature_table"):
         log.info("Going on from the stored feature_table.")
     else:
-        build_feature_table(spark, data_dir, out_dir, staged=True)
+        build_feature_table(spark, data_dir, out_dir, staged=True, cube_dir=cube_dir)
     training_rows = spark.read.parquet(latest_folder(spark, f"{out_dir}/feature_table"))
     if training_rows.select("label").distinct().count() < 2:
         log.error("The training table lacks slides or safe points; no maps were made.")
@@ -320,7 +379,9 @@ def catalog_to_risk_maps(
         log.info("Going on from the stored forest.")
     else:
         train_and_evaluate(spark, data_dir, out_dir, staged=True, settings=settings)
-    return scenario_risk_maps(spark, data_dir, out_dir, staged=True)
+    return scenario_risk_maps(
+        spark, data_dir, out_dir, staged=True, districts_geojson=districts_geojson
+    )
 
 
 # Colours and images
@@ -355,18 +416,16 @@ def shaded_risk_map(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.schema(coloured.schema).parquet(folder).drop("map")
 
 
-def outline_cells(rings: DataFrame) -> DataFrame:
+def outline_cells(rings: DataFrame, cells: Grid = map_cells()) -> DataFrame:
     """The map cells that draw the rings as unbroken lines."""
     x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
-    steps = F.ceil(F.greatest(F.abs(x2 - x1), F.abs(y2 - y1)) * MAP_CELLS_PER_DEGREE) + 1
+    steps = F.ceil(F.greatest(F.abs(x2 - x1), F.abs(y2 - y1)) * float(1 / cells.step)) + 1
     along = F.col("step") / steps
     return (
         ring_edges(rings)
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
-        .select(
-            F.floor((y1 + (y2 - y1) * along) * MAP_CELLS_PER_DEGREE).alias("map_row"),
-            F.floor((x1 + (x2 - x1) * along) * MAP_CELLS_PER_DEGREE).alias("map_col"),
-        )
+        .select(*cells.cell_of(y1 + (y2 - y1) * along, x1 + (x2 - x1) * along))
+        .toDF(*MAP_CELL)
         .distinct()
     )
 
@@ -414,24 +473,34 @@ def render_tiles(coloured: DataFrame) -> DataFrame:
 
 
 def risk_map_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, staged: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    staged: bool = False,
+    districts_geojson: str | None = None,
 ) -> DataFrame:
     """Draw zonation maps as PNG tiles: risk classes over the relief, under district outlines.
 
-    The maps are those of the hazard outlooks or, if ``staged``, the scenario maps in ``out_dir``.
-    The tiles are stored as the table ``map_tiles``, and as files in ``map_images``.
+    The maps are those of the hazard outlooks or, if ``staged``, the scenario or storm maps in
+    ``out_dir``, at whatever step they have. The tiles are stored as the table ``map_tiles``, and as
+    files in ``map_images``.
     """
-    out_dir = out_dir or scratch_folder(spark)
+    out_dir, cells = out_dir or scratch_folder(spark), map_cells()
     if staged:
-        zones = spark.read.parquet(latest_folder(spark, f"{out_dir}/risk_maps"))
+        # With a declared schema, storms that are named by numbers keep their names as text.
+        reader = spark.read.schema(f"{MAP_SCHEMA}, map_step double")
+        zones = reader.parquet(latest_folder(spark, f"{out_dir}/risk_maps"))
+        zones = zones.withColumnRenamed("scenario", "layer")
         shades = spark.read.parquet(latest_folder(spark, f"{out_dir}/map_hillshade"))
+        cells = Grid(zones.limit(1).agg(F.max("map_step")).first()[0] or MAP_STEP)
     else:
         zones, shades = risk_zones(spark, data_dir), at_map_cells(hillshade(spark, data_dir))
-    coloured = with_colours(zones.withColumnRenamed("scenario", "layer"), shades)
+    coloured = with_colours(zones, shades)
 
-    if matching_paths(spark, f"{data_dir}/districts.parquet"):
-        shapes = region_districts(spark, data_dir).select("outline", "geometry").distinct()
-        lines = outline_cells(outer_rings(shapes)).withColumn("is_line", F.lit(True))
+    if districts_geojson or matching_paths(spark, f"{data_dir}/districts.parquet"):
+        districts = region_districts(spark, data_dir, districts_geojson)
+        rings = outer_rings(districts.select("outline", "geometry").distinct())
+        lines = outline_cells(rings, cells).withColumn("is_line", F.lit(True))
         ink = F.when(F.col("is_line"), OUTLINE_OPACITY).otherwise(0.0)
         coloured = coloured.join(lines.hint("merge"), MAP_CELL, "left").withColumns(
             {name: F.col(name) * (1 - ink) + ink * OUTLINE_GREY for name in CHANNELS}

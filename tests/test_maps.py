@@ -1,5 +1,7 @@
+import json
 import struct
 import zlib
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,7 @@ from scarpline.plans import maps
 from scarpline.plans.features import build_feature_table
 from scarpline.plans.forest import ForestSettings, train_and_evaluate
 from scarpline.plans.rainfall import storm_scenarios
+from scarpline.plans.terrain import terrain_grid
 from scarpline.sources.folders import finished_folders, new_folder
 from tests.awkward_tables import HOME, rectangle
 from tests.brute_force import blurred
@@ -54,6 +57,47 @@ def test_each_years_heaviest_storm_is_mapped(spark, tiny_dir, out_dir, stored):
     assert set(cells.groupby("scenario").size()) == {stored("map_hillshade").count()}
 
 
+def test_over_a_thousand_storms_are_mapped(spark, tiny_dir, table):
+    forest = maps.mapping_forest(spark, tiny_dir, "unused", False, SMALL)
+    grid = terrain_grid(spark, tiny_dir, stride=12)
+    storms = [(f"{number:04d}", number / 5, 400.0 - number % 400) for number in range(1001)]
+    listed = table(storms, "scenario string, rainfall double, rainfall_3d_cum double")
+    zones = maps.zone_scenarios(grid, forest, study.FINE_ZONING, listed)
+    assert "NestedLoop" not in physical_plan(zones) and "Cartesian" not in physical_plan(zones)
+    cells = rows_of(zones)
+    assert len(cells) == 1001 * grid.count() > 0
+
+    some = [study.Scenario(*storms[number]) for number in (0, 63, 64, 1000)]
+    alone = rows_of(maps.zone_scenarios(grid, forest, study.FINE_ZONING, some))
+    assert [cell for cell in cells if cell[0] in {storm.name for storm in some}] == alone
+
+
+@pytest.mark.parametrize("step", [0.08, 0.025])
+def test_outlines_lie_on_storm_maps_of_any_step(spark, data_with, tmp_path, out_dir, stored, step):
+    outline = {"type": "Polygon", "coordinates": [rectangle(77.53, 28.73, 77.71, 28.91)]}
+    facts = json.dumps({"ADM1_NAME": study.DIVISION})
+    district = {"district_id": 1, "properties": facts, "geometry": json.dumps(outline)}
+    data_dir, storms = data_with(districts=[district]), tmp_path / "storms.csv"
+    storms.write_text("rainfall_3d_cum,name,rainfall\n300,007,100\n")
+    maps.storm_risk_maps(spark, data_dir, out_dir, str(storms), step, settings=SMALL)
+
+    def drawn(folder: str) -> dict[tuple, list]:
+        maps.risk_map_images(spark, folder, out_dir, staged=True)
+        side = study.TILE_SIDE
+        return {
+            (tile.layer, tile.tile_row * side + y, tile.tile_col * side + x): list(pixels[y, x])
+            for tile in stored("map_tiles").collect()
+            for pixels in [decode(tile.png)[::-1]]
+            for y, x in np.argwhere(pixels[:, :, 3])
+        }
+
+    plain, outlined = drawn(data_with(districts=None)), drawn(data_dir)
+    inked = {cell for cell in plain if plain[cell] != outlined[cell]}
+    rows, cols = ([int(edge // step) for edge in ends] for ends in ((28.73, 28.91), (77.53, 77.71)))
+    box = product(range(rows[0], rows[1] + 1), range(cols[0], cols[1] + 1))
+    assert inked == {("007", row, col) for row, col in box if row in rows or col in cols}
+
+
 def test_without_storms_there_are_no_maps(spark, data_with):
     assert maps.storm_risk_maps(spark, data_with(rain_cells=[]), settings=SMALL).collect() == []
 
