@@ -58,13 +58,16 @@ COMPOSITE_SCHEMA = """
 # The copies of one event are spread over at most this many tasks.
 REPEAT_SALTS = 256
 
+# The catalog of latest versions is kept in this many parts, by a hash of the event's id.
+EVENT_PARTS = 16
+
 # A part of a table is written afresh, without superseded rows, before it spans more folders.
 COMPACTION_BATCHES = 16
 ROWS_PER_FILE = 2_000_000
 
 
 # Tables that grow batch by batch. Each batch is one marked write, with a folder for every ``part``
-# that it touches: a tile of the land, or a month. The globe and the calendar bound their number. A
+# that it touches: a tile of the land, a month, or a share of the events. Their number is bounded. A
 # batch reads and compacts only its own parts, so its cost does not grow with the rest of the table.
 
 
@@ -104,7 +107,8 @@ def add_to_parts(
 ) -> list[int]:
     """Add ``rows``, which should be a checkpoint, to their ``part`` of a table; return those parts.
 
-    A part that has grown over many batches is rewritten whole, through ``compact``.
+    A part that has grown over many batches is rewritten whole, through ``compact``, by as many
+    tasks as its stored rows call for, however small the batch is.
     """
     spark = rows.sparkSession
     sizes = dict(rows.groupBy("part").count().collect())
@@ -113,14 +117,16 @@ def add_to_parts(
     live = _live_folders(spark, table, sizes)
     crowded = [part for part, folders in live.items() if len(folders) + 1 >= COMPACTION_BATCHES]
     is_crowded = F.col("part").isin(crowded)
+    row_count = sum(sizes.values())
     if crowded:
-        whole = stored_parts(spark, table, rows.schema, crowded).unionByName(rows.where(is_crowded))
+        earlier = stored_parts(spark, table, rows.schema, crowded)
+        row_count += earlier.count()
+        whole = earlier.unionByName(rows.where(is_crowded))
         rows = rows.where(~is_crowded).unionByName(compact(whole))
 
     # Ranges give a small part one file, and spread a large one over many tasks.
-    batches = COMPACTION_BATCHES if crowded else 1
-    tasks = len(sizes) + batches * sum(sizes.values()) // ROWS_PER_FILE
-    tasks = min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(len(sizes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks += row_count // ROWS_PER_FILE
     (
         rows.repartitionByRange(tasks, "part", F.xxhash64(*rows.columns))
         .withColumn("is_whole", is_crowded)
@@ -279,11 +285,12 @@ def stream_latest_reports(
         .agg(F.max(version).alias("version"))
         .select("event_id", "version.*")
     )
+    part = F.pmod(F.xxhash64("event_id"), F.lit(EVENT_PARTS))
     (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/progress/latest_reports")
         .trigger(**trigger)
-        .foreachBatch(lambda versions, batch_id: upsert(versions, batch_id, table, key))
+        .foreachBatch(lambda versions, batch_id: upsert(versions, batch_id, table, key, part))
         .start()
         .awaitTermination()
     )

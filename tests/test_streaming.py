@@ -295,3 +295,12 @@ def test_upserts_are_compacted_part_by_part(spark, table, out_dir, monkeypatch):
     assert len(list(Path(out_dir).glob("*/part=1"))) == 1
     newest = deliveries.current_rows(spark, out_dir, change.schema, ["key"])
     assert rows_of(newest) == [(0, 5), (1, 6), (10, 0)]
+
+
+def test_compaction_after_a_tiny_batch_is_shared_by_many_tasks(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "COMPACTION_BATCHES", 2)
+    monkeypatch.setattr(deliveries, "ROWS_PER_FILE", 1000)
+    for batch_id, size in enumerate([10_000, 5]):
+        deliveries.upsert(spark.range(size), batch_id, out_dir, ["id"])
+    files = list(Path(out_dir).glob("write=000001/part=0/is_whole=true/*.parquet"))
+    assert len(files) > 10 and spark.read.parquet(*map(str, files)).count() == 10_000
