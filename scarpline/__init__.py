@@ -5,9 +5,9 @@ training points, a random forest and classed risk maps.
 
 ``plans``      the batch jobs and queries, one module per subject
 ``streaming``  jobs that keep stored tables current as data arrives
-``sources``    input schemas, the NetCDF loader, and where results and scratch data go
+``sources``    input schemas; NetCDF, CSV and GeoJSON; and where results and scratch data go
 ``operators``  the few distributed algorithms that several subjects share
-``functions``  column expressions that read dates from text
+``functions``  column expressions that read dates and JSON
 """
 
 import sys

@@ -8,12 +8,19 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from scarpline.operators.regridding import Grid
 from scarpline.plans import (
+    band_store,
+    box_maps,
     catalog,
+    common_grid,
+    cube_rainfall,
     districts,
     evaluation,
+    feature_sets,
     features,
     forest,
+    map_features,
     maps,
     rainfall,
     safe_points,
@@ -21,7 +28,7 @@ from scarpline.plans import (
     training_data,
     zonation,
 )
-from scarpline.sources import rain_cubes
+from scarpline.sources.csv_files import CSV_EXPORT
 from scarpline.streaming import deliveries
 
 log = logging.getLogger("scarpline")
@@ -30,24 +37,34 @@ JOBS = (
     maps.catalog_to_risk_maps,
     safe_points.build_training_points,
     features.build_feature_table,
+    features.feature_table_quality,
     features.catalog_to_training_csv,
     forest.train_and_evaluate,
     forest.forest_fit_predict,
     forest.shap_summary,
+    feature_sets.feature_set_comparison,
     terrain.build_map_grid,
     terrain.resample_terrain,
+    common_grid.regrid_rasters,
+    band_store.stack_terrain_bands,
     maps.scenario_risk_maps,
     maps.storm_risk_maps,
+    box_maps.box_risk_maps,
     maps.scenario_risk_maps_coarse,
     maps.shaded_risk_map,
     maps.risk_map_images,
+    zonation.risk_zone_polygons,
+    map_features.geojson_feature_load,
     training_data.seeded_shuffle,
     catalog.catalog_csv_load,
+    catalog.infer_event_dates,
     catalog.append_reports,
     catalog.merge_new_reports,
     catalog.check_recent_events,
     catalog.seasonality_report,
-    rain_cubes.rain_cube_decode,
+    cube_rainfall.rain_cube_decode,
+    cube_rainfall.rain_cube_import,
+    cube_rainfall.point_rain_from_cubes,
     rainfall.rain_archive_load,
     features.enrich_catalog,
     features.match_rain_by_year,
@@ -58,6 +75,7 @@ QUERIES = (
     catalog.shift_event_dates,
     safe_points.exclude_within_buffer,
     safe_points.nearest_event_distance,
+    safe_points.nearest_slide_anywhere,
     safe_points.first_accepted_points,
     safe_points.exclusion_mask,
     safe_points.event_clusters,
@@ -71,6 +89,8 @@ QUERIES = (
     rainfall.point_rain_nearest,
     rainfall.point_rain_antecedent,
     rainfall.rain_coverage_report,
+    cube_rainfall.rain_cube_headers,
+    cube_rainfall.storm_rain_from_cubes,
     terrain.slope_aspect,
     terrain.terrain_curvature,
     terrain.topographic_position,
@@ -85,6 +105,7 @@ QUERIES = (
     terrain.terrain_grid,
     terrain.coarse_terrain_grid,
     terrain.map_hillshade,
+    common_grid.regridded_bands_at_points,
     features.point_features,
     features.feature_loss_report,
     features.rain_file_years,
@@ -133,6 +154,8 @@ KINDS = {
     "stream": ("keep tables current from arriving files", STREAMS),
 }
 
+_GRID = {"type": Grid.parse, "metavar": "STEP[,LATITUDE,LONGITUDE]"}
+
 # The option for each parameter that a job, query or stream may take.
 OPTIONS = {
     "data_dir": ("--data", {"help": "folder of the input tables"}),
@@ -142,6 +165,20 @@ OPTIONS = {
     "out_dir": ("--out", {"required": True, "help": "folder for the result tables"}),
     "training_csv": ("--training-csv", {"help": "CSV file or folder that holds a feature table"}),
     "storms_csv": ("--storms-csv", {"help": "CSV file of name, rainfall and rainfall_3d_cum"}),
+    "boxes_csv": ("--boxes-csv", {"help": "CSV file of name, south, north, west and east"}),
+    "feature_csvs": (
+        "--feature-csvs",
+        {"type": lambda entry: entry.partition("=")[::2], "nargs": "+", "metavar": "NAME=CSV"},
+    ),
+    "geojson_path": ("--geojson", {"help": "FeatureCollections: a file, folder or glob pattern"}),
+    "districts_geojson": ("--districts-geojson", {"help": "FeatureCollections of the districts"}),
+    "catalogs": ("--catalogs", {"nargs": "+", "metavar": "TABLE", "help": "tables to read"}),
+    "range_bytes": ("--range-bytes", {"type": int, "help": "what a task reads of a large file"}),
+    "target_grids": ("--target-grids", {**_GRID, "nargs": "+", "help": "steps and origins"}),
+    "target_grid": ("--target-grid", {**_GRID, "help": "step and origin to sample at"}),
+    "pixel_grid": ("--pixel-grid", {**_GRID, "help": "step and origin of the elevation raster"}),
+    "flow_grid": ("--flow-grid", {**_GRID, "help": "step and origin of the flow raster"}),
+    "scene_grid": ("--scene-grid", {**_GRID, "help": "step and origin of the scenes' pixels"}),
     "cache_dir": ("--cache", {"help": "folder that keeps the rainfall axes between runs"}),
     "ratio": ("--ratio", {"type": int, "help": "safe points per slide"}),
     "buffer": ("--buffer", {"type": float, "help": "least degrees from a safe point to a slide"}),
@@ -152,6 +189,8 @@ OPTIONS = {
     "years": ("--years", {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}),
     "seed": ("--seed", {"type": int, "help": "seed of the random draws"}),
     "staged": ("--staged", {"action": "store_true", "help": "go on from the stage before"}),
+    "band_store": ("--band-store", {"action": "store_true", "help": "keep the terrain for reuse"}),
+    "infer_dates": ("--infer-dates", {"action": "store_true", "help": "work out the date format"}),
     "demo_dates": ("--demo-dates", {"action": "store_true", "help": "move events to random days"}),
     "strict_dates": ("--strict-dates", {"action": "store_true", "help": "fail on a bad date"}),
     "trigger": (
@@ -253,7 +292,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if to_parquet:
         result.write.parquet(to_parquet)
     elif to_csv:
-        result.write.options(**catalog.CSV_EXPORT).csv(to_csv)
+        result.write.options(**CSV_EXPORT).csv(to_csv)
     else:
         result.show()
     return int(kind == "job" and result.isEmpty())
