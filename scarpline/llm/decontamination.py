@@ -8,15 +8,18 @@ to share. Item-sized windows of the documents are embedded by as many walks as t
 needs, and each window that shares a signature with an item is verified by exact edit distance.
 
 Embedding is costly, so windows that the q-gram lemma proves far from every item are not embedded.
-That sieve loses nothing, and names no item: every match comes from a shared signature.
+That sieve loses nothing, and names no item: every match comes from a shared signature. A long item
+is indexed in parts, which only propose where the whole of it may lie. An item that is too short for
+a window is looked for as it is.
 """
 
 import logging
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
-from itertools import chain
+from functools import cached_property, reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +37,11 @@ log = logging.getLogger(__name__)
 EDIT_SHARE = 0.05
 TARGET_RECALL = 0.95
 
-# Shorter items turn up in any text by chance. Longer ones are looked for in parts.
-SHORTEST_ITEM_BYTES = 24
-LONGEST_ITEM_BYTES = 512
+# A shorter item fills no window, and one edit would turn it into other words.
+SHORTEST_EDITED_BYTES = 24
+LONGEST_PART_BYTES = 512
 
-# The index of one pass over the documents travels with its tasks, at up to 25 kB per item.
+# The index of one pass over the documents travels with its tasks, at up to 25 kB per part.
 ITEMS_PER_PASS = 2000
 
 # Windows start at every few bytes, and items are indexed at as many shifts. An item is compared
@@ -102,8 +105,23 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - TABLE_BITS)).view(np.int64)
 
 
-class ItemIndex:
-    """The signatures of some normalised items, by as many walks as reach the target recall."""
+def _low_bytes(count: int) -> np.uint64:
+    """The mask of the first ``count`` bytes of a word: none below 0, and all above 8."""
+    return np.uint64((1 << 8 * max(0, min(count, 8))) - 1)
+
+
+def _gram_hashes(data: np.ndarray, length: int, starts: np.ndarray | slice) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start, with zeros beyond the end."""
+    words = sliding_words(np.append(data, np.zeros(length, np.uint8)))
+    hashes = (words[starts] & _low_bytes(length)) * GOLDEN
+    for done in range(8, length, 8):
+        hashes ^= words[done:][starts] & _low_bytes(length - done)
+        hashes *= GOLDEN
+    return hashes
+
+
+class WindowIndex:
+    """The signatures of some items of window size, by as many walks as reach the target recall."""
 
     def __init__(self, items: list[bytes], edit_share: float, target_recall: float, seed: int):
         self.items = items
@@ -113,11 +131,11 @@ class ItemIndex:
         fitting = WINDOW_BYTES[np.searchsorted(WINDOW_BYTES, lengths - STRIDE + 1, "right") - 1]
         self.sizes, self.size_of_item = np.unique(fitting, return_inverse=True)
 
-        # An edit spoils at most q of a window's q-grams; all others are q-grams of the item.
-        self.gram_bytes = int(np.clip(round(0.6 / max(edit_share, 0.01)), 8, 16))
-        self.has_gram = np.zeros(1 << TABLE_BITS, bool)
-        self.has_gram[self._gram_slots(data)] = True
+        # An edit spoils at most q of a window's q-grams; all others are q-grams of the item. Sizes
+        # that would have none left take shorter grams.
         most_edits = np.array([self.budgets[fitting == size].max() for size in self.sizes])
+        usual = int(np.clip(round(0.6 / max(edit_share, 0.01)), 6, 16))
+        self.gram_bytes = np.where(self.sizes >= usual * (most_edits + 1), usual, usual * 5 // 6)
         self.least_grams = self.sizes - self.gram_bytes * (most_edits + 1) + 1
 
         # The coin of a step is the top bit of a * byte + b. The first signature of a walk samples
@@ -132,18 +150,29 @@ class ItemIndex:
         # Calibrate on copies with all the edits allowed: take the fewest walks that find enough.
         trials = np.resize(random.permutation(len(items)), CALIBRATION_TRIALS)
         copies = [self._edited(item, data, random) for item in trials]
-        self._index_items(data, bounds, MOST_WALKS)
+        self._index_items(data, bounds, MOST_WALKS, np.unique(trials))
         first_walks = self._first_successful_walks(trials, copies)
         needed = np.quantile(first_walks, target_recall, method="higher") + 1
-        self._index_items(data, bounds, min(int(needed), MOST_WALKS))
+        self._index_items(data, bounds, min(int(needed), MOST_WALKS), np.arange(len(items)))
         self.recall = float(np.mean(first_walks < self.walks))
 
-    def _gram_slots(self, data: np.ndarray) -> np.ndarray:
-        words = sliding_words(np.append(data, np.zeros(8, np.uint8)))
-        hashes = words[: len(data)] * GOLDEN
-        hashes ^= words[self.gram_bytes - 8 :][: len(data)]
-        hashes *= GOLDEN
-        return _slots(hashes)
+    @cached_property
+    def _grams(self) -> dict[int, tuple[np.ndarray, ...]]:
+        """By length: a table of the slots in use, the items' grams, and their sizes as bits."""
+        found = defaultdict(list)
+        for item, size in zip(self.items, self.size_of_item):
+            length = int(self.gram_bytes[size])
+            hashes = _gram_hashes(np.frombuffer(item, "u1"), length, slice(len(item) - length + 1))
+            found[length].append([hashes, np.full_like(hashes, 1 << size)])
+        tables = {}
+        for length, pairs in found.items():
+            hashes, bits = np.hstack(pairs)
+            grams, places = np.unique(hashes, return_inverse=True)
+            sizes, is_used = np.zeros_like(grams), np.zeros(1 << TABLE_BITS, bool)
+            np.bitwise_or.at(sizes, places, bits)
+            is_used[_slots(grams)] = True
+            tables[length] = is_used, grams, sizes.astype(np.int32)
+        return tables
 
     def _embed(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int):
         """The byte that each step of each walk writes for each start. Walks halt at ``ends``."""
@@ -165,10 +194,10 @@ class ItemIndex:
             hashes *= GOLDEN
         return hashes
 
-    def _index_items(self, data: np.ndarray, bounds: np.ndarray, walks: int) -> None:
+    def _index_items(self, data: np.ndarray, bounds: np.ndarray, walks: int, chosen: np.ndarray):
         self.walks = walks
-        owners = np.repeat(np.arange(len(self.items)), STRIDE)
-        starts = bounds[owners] + np.tile(np.arange(STRIDE), len(self.items))
+        owners = np.repeat(chosen, STRIDE)
+        starts = bounds[owners] + np.tile(np.arange(STRIDE), len(chosen))
         sizes = self.size_of_item[owners] == np.arange(len(self.sizes))[:, None]
         keys, items = [], []
         for windows, signatures in self._sign(data, starts, bounds[owners + 1], sizes):
@@ -230,62 +259,135 @@ class ItemIndex:
             np.minimum.at(first_walks, rows[items == trials[rows]], walks[items == trials[rows]])
         return first_walks
 
-    def sieve(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The starts of the windows worth embedding, the ends of their texts, and their sizes."""
-        known = np.zeros(len(data) + 1, np.int32)
-        np.cumsum(self.has_gram.take(self._gram_slots(data)), out=known[1:])
-        counts = np.maximum(0, (np.diff(bounds) - self.gram_bytes) // STRIDE + 1)
-        starts, ends = ranges(bounds[:-1], counts, STRIDE), np.repeat(bounds[1:], counts)
+    def sieve(self, data: np.ndarray, bounds: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        """The windows worth embedding among those that start in one stretch from ``first`` on.
+
+        Gives their starts, the ends of their texts, and their sizes. A window counts only the grams
+        of items of its own size, so many items of other sizes do not let it through.
+        """
+        beyond = min(first + SIEVED_BYTES_AT_ONCE, len(data))
+        piece, passed = data[first : beyond + self.sizes[-1]], {}
+        for length, (is_used, grams, sizes_of_gram) in self._grams.items():
+            hashes = _gram_hashes(piece, length, slice(len(piece)))
+            places = np.flatnonzero(is_used.take(_slots(hashes)))
+            entries = np.minimum(np.searchsorted(grams, hashes[places]), len(grams) - 1)
+            is_known = grams[entries] == hashes[places]
+            places, bits = first + places[is_known], sizes_of_gram[entries[is_known]]
+
+            for size in np.flatnonzero(self.gram_bytes == length):
+                known, needed = places[bits >> size & 1 > 0], self.least_grams[size]
+                if needed > 0:
+                    highs = known[: max(0, len(known) - needed + 1)]
+                    lows = known[needed - 1 :] + length - self.sizes[size]
+                    lows = np.maximum(lows, np.append(first, highs + 1)[:-1])
+                    starts = ranges(lows, np.maximum(0, np.minimum(highs + 1, beyond) - lows))
+                else:
+                    starts = np.arange(first, beyond)
+                rows = np.searchsorted(bounds, starts, "right") - 1
+                last_grams = np.minimum(starts + self.sizes[size], bounds[rows + 1]) - length
+                counts = np.searchsorted(known, last_grams + 1) - np.searchsorted(known, starts)
+                passed[size] = starts[((starts - bounds[rows]) % STRIDE == 0) & (counts >= needed)]
+
+        starts = np.unique(np.concatenate(list(passed.values())))
+        sizes = np.zeros((len(self.sizes), len(starts)), bool)
+        for size, own in passed.items():
+            sizes[size, np.searchsorted(starts, own)] = True
+        return starts, bounds[np.searchsorted(bounds, starts, "right")], sizes
+
+    def candidates(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Each text and item that share a signature, and between what bytes the item may start."""
+        cells = set()
+        for first in range(0, len(data), SIEVED_BYTES_AT_ONCE):
+            for starts, items, _ in self._collisions(data, *self.sieve(data, bounds, first)):
+                rows = np.searchsorted(bounds, starts, "right") - 1
+                near = (starts - bounds[rows]) // self.sizes[self.size_of_item[items]]
+                firsts = np.unique(starts << 24 | items, return_index=True)[1]
+                cells.update(zip(*(part[firsts].tolist() for part in (rows, items, near))))
+        # Windows that start close together count as one, with room to spare on both sides.
+        for row, item, cell in cells:
+            size = int(self.sizes[self.size_of_item[item]])
+            yield row, item, cell * size - size // 2, (cell + 1) * size + size // 2
+
+
+def _part_count(item: bytes) -> int:
+    return math.ceil(len(item) / LONGEST_PART_BYTES)
+
+
+def _shares_enough(item: bytes, stretch: bytes, budget: int) -> bool:
+    """Whether a stretch has as many of an item's 8-grams as ``budget`` edits would leave."""
+    own, others = (sliding_words(np.frombuffer(each, "u1"))[:-7] for each in (item, stretch))
+    return np.isin(own, others, invert=True).sum() <= 8 * budget
 
-        def known_grams(size: np.ndarray) -> np.ndarray:
-            return known[np.minimum(starts + size, ends) - self.gram_bytes + 1] - known[starts]
 
-        is_kept = known_grams(self.sizes[-1]) >= self.least_grams.min()
-        starts, ends = starts[is_kept], ends[is_kept]
-        sizes = known_grams(self.sizes[:, None]) >= self.least_grams[:, None]
-        is_kept = sizes.any(axis=0)
-        return starts[is_kept], ends[is_kept], sizes[:, is_kept]
+class ItemIndex:
+    """Some normalised items of any length, ready to be looked for."""
+
+    def __init__(self, items: list[bytes], edit_share: float, target_recall: float, seed: int):
+        self.items, self.edit_share = items, edit_share
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        # If a copy is within its share of edits, then so is at least one of its parts.
+        parts, self.origins = [], []
+        for number, item in enumerate(items):
+            if len(item) < SHORTEST_EDITED_BYTES:
+                self.short.setdefault(len(item), {}).setdefault(item, []).append(number)
+                continue
+            cuts = np.linspace(0, len(item), _part_count(item) + 1, dtype=int).tolist()
+            parts += [item[start:end] for start, end in pairwise(cuts)]
+            self.origins += [(number, start) for start in cuts[:-1]]
+        self.windows = WindowIndex(parts, edit_share, target_recall, seed) if parts else None
+
+    def _short_matches(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text and short item that it holds as whole words."""
+        is_start, is_end = np.append(True, data == 32), np.append(data == 32, True)
+        is_start[bounds] = is_end[bounds] = True
+        for first in range(0, len(data), SIEVED_BYTES_AT_ONCE):
+            words = np.flatnonzero(is_start[first : first + SIEVED_BYTES_AT_ONCE])
+            piece = data[first : first + SIEVED_BYTES_AT_ONCE + SHORTEST_EDITED_BYTES]
+            for length, items in self.short.items():
+                starts = words[: np.searchsorted(words, len(piece) - length, "right")]
+                starts = starts[is_end[first + length :][starts]]
+                joined = np.frombuffer(b"".join(items), np.uint8)
+                wanted = _gram_hashes(joined, length, slice(0, len(joined), length))
+                is_wanted = pc.is_in(_gram_hashes(piece, length, starts), pa.array(wanted))
+                for start in first + starts[is_wanted.to_numpy(zero_copy_only=False)]:
+                    row = int(np.searchsorted(bounds, start, "right")) - 1
+                    found = data[start : min(start + length, bounds[row + 1])].tobytes()
+                    yield from ((row, item) for item in items.get(found, ()))
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The verified number of edits for each text and item, by position, that match."""
         data, bounds = normalise(texts)
-        candidates = set()
-        for starts, items, _ in self._collisions(data, *self.sieve(data, bounds)):
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            cells = (starts - bounds[rows]) // self.sizes[self.size_of_item[items]]
-            firsts = np.unique(starts << 24 | items, return_index=True)[1]
-            candidates.update(zip(*(part[firsts].tolist() for part in (rows, items, cells))))
-
-        # Windows that start close together are verified as one, with room to spare on both sides.
-        matches, content = {}, data.tobytes()
-        for row, item, cell in candidates:
-            if matches.get((row, item)) == 0:
-                continue
-            size = self.sizes[self.size_of_item[item]]
-            first = bounds[row] + max(0, cell * size - size // 2)
-            last = min(bounds[row + 1], first + 2 * size + len(self.items[item]))
-            edits = least_edits(self.items[item], content[first:last])
-            if edits <= matches.get((row, item), self.budgets[item]):
-                matches[row, item] = edits
+        matches = dict.fromkeys(self._short_matches(data, bounds) if self.short else (), 0)
+        proposals = defaultdict(list)
+        for row, part, low, high in self.windows.candidates(data, bounds) if self.windows else ():
+            item, offset = self.origins[part]
+            proposals[row, item].append((low - offset, high - offset))
+
+        for (row, number), starts in proposals.items():
+            item, text = self.items[number], data[bounds[row] : bounds[row + 1]]
+            budget, stretches = int(len(item) * self.edit_share + 1e-9), []
+            for low, high in sorted(starts):
+                if not stretches or low - budget > stretches[-1][1]:
+                    stretches.append([max(0, low - budget), 0])
+                stretches[-1][1] = max(stretches[-1][1], high + len(item) + budget)
+            for stretch in (text[first:last].tobytes() for first, last in stretches):
+                if item in stretch or _shares_enough(item, stretch, budget):
+                    if (edits := least_edits(item, stretch)) <= budget:
+                        matches[row, number] = budget = edits
         return matches
 
 
 def _item_batches(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
     """The ids and normalised texts of the distinct items, one pass's worth at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    batch = []
+    batch, parts = [], 0
     for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator():
-        item = normalise(pa.array([text], pa.string()))[0].tobytes().rstrip()
-        if len(item) < SHORTEST_ITEM_BYTES:
-            log.warning("Benchmark item %s is too short to be looked for.", item_id)
-            continue
-        parts = math.ceil(len(item) / LONGEST_ITEM_BYTES)
-        for part in range(parts):
-            start, end = part * len(item) // parts, (part + 1) * len(item) // parts
-            batch.append((item_id, item[start:end]))
-            if len(batch) == ITEMS_PER_PASS:
-                yield batch
-                batch = []
+        if item := normalise(pa.array([text], pa.string()))[0].tobytes().rstrip():
+            batch.append((item_id, item))
+            parts += _part_count(item)
+        if parts >= ITEMS_PER_PASS:
+            yield batch
+            batch, parts = [], 0
     if batch:
         yield batch
 
@@ -304,28 +406,31 @@ def mark_leaks(
     Case, ASCII punctuation and spacing are ignored. A document holds an item if a stretch of it is
     at most ``edit_share`` of the item's bytes in edits away. Every match is verified, and verbatim
     copies are always found. Of copies with all the edits allowed, scattered at random, the share
-    ``target_recall`` is found; a warning says so if that is out of reach. An item of over 512 bytes
-    is cut into equal parts, any of which counts. Up to 2,000 items are looked for as the documents
-    are read, without a shuffle. More take one pass per 2,000 and a join.
-
-    Null and empty texts hold nothing, and items that are null or under 24 bytes are skipped with a
-    warning. Null ids, of documents or items, are treated like any other. Repeated items count once,
-    and repeated documents are all marked. Without items nothing leaks, and no documents give an
-    empty table. Other columns of the documents are kept; one named ``leaks`` is replaced.
+    ``target_recall`` is found; a warning says so if that is out of reach. An item counts only as a
+    whole, however long. One of under 24 bytes counts only unedited and as whole words. Up to 2,000
+    items of ordinary length are looked for as the documents are read, without a shuffle. More take
+    one pass per 2,000 and a join. Very long texts are searched whole, a megabyte at a time.
+
+    Null and empty texts hold nothing, and items that are null or have no word match nothing. Null
+    ids, of documents or items, are treated like any other. Repeated items count once, and repeated
+    documents are all marked. Without items nothing leaks, and no documents give an empty table.
+    Other columns of the documents are kept; one named ``leaks`` is replaced.
     """
 
     def leaks_among(items: list[tuple[int | None, bytes]]) -> Column:
         item_ids = [item_id for item_id, _ in items]
         index = ItemIndex([item for _, item in items], edit_share, target_recall, seed)
-        level = logging.WARNING if index.recall < target_recall else logging.INFO
-        log.log(level, "Recall of fully edited items: %.3f by %d walks.", index.recall, index.walks)
+        if index.windows:
+            recall, walks = index.windows.recall, index.windows.walks
+            level = logging.WARNING if recall < target_recall else logging.INFO
+            log.log(level, "Recall of fully edited items: %.3f by %d walks.", recall, walks)
 
         @F.arrow_udf(from_arrow_type(LEAKS_TYPE))
         def search(texts: pa.Array) -> pa.Array:
             least = [{} for _ in range(len(texts))]
             for block in text_blocks(texts, SIEVED_BYTES_AT_ONCE):
-                for (row, part), edits in index.search(texts[block]).items():
-                    own, item_id = least[block.start + row], item_ids[part]
+                for (row, item), edits in index.search(texts[block]).items():
+                    own, item_id = least[block.start + row], item_ids[item]
                     own[item_id] = min(edits, own.get(item_id, edits))
             return pa.array([list(own.items()) for own in least], LEAKS_TYPE)
 

@@ -1,5 +1,8 @@
 import random
+import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +16,17 @@ DOCUMENTS, ITEMS = "doc_id long, text string", "item_id long, text string"
 
 
 def plain(text: str) -> bytes:
-    return normalise(pa.array([text]))[0].tobytes().rstrip()
+    return b" ".join(re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode()))
+
+
+def plain_edits(item: bytes, text: bytes) -> int:
+    """The textbook table of distances to a stretch of the text, one row per byte of the item."""
+    letters, steps = np.frombuffer(text, np.uint8), np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, int)
+    for wanted in item:
+        row = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != wanted), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row.min()
 
 
 def prose(seed: int, length: int) -> str:
@@ -56,6 +69,48 @@ def test_fully_edited_copies_are_found_at_the_target_recall(edit_share):
     assert len(found) >= (0.93 if edit_share else 1) * len(texts)
 
 
+def test_items_of_any_length_match_only_whole_and_at_their_true_distance(monkeypatch):
+    monkeypatch.setattr(decontamination, "SIEVED_BYTES_AT_ONCE", 3001)
+    draw, preamble = random.Random(10), prose(0, 520)
+    items = [prose(n, round(size)) for n, size in enumerate(np.geomspace(5, 5000, 36), start=1)]
+    items += [f"{preamble} {prose(n, 900)}" for n in (50, 51)]
+    texts = []
+    for number, item in enumerate(items):
+        copy = list(item)
+        for at in draw.sample(range(len(item)), len(item) // 20 if len(item) >= 24 else 0):
+            copy[at] = draw.choice(["q", copy[at] + "q"])
+        texts.append(f"{prose(number + 100, 60)}, {''.join(copy).upper()}! {prose(number, 3)}")
+    texts += [preamble, f"{preamble} {prose(52, 900)}", items[35][:4000], f"q{items[1]}"]
+
+    expected = {}
+    for row, text in enumerate(map(plain, texts)):
+        for number, item in enumerate(map(plain, items)):
+            if len(item) < 24:
+                edits = 0 if b" %s " % item in b" %s " % text else len(item)
+            else:
+                edits = plain_edits(item, text)
+            if edits <= len(item) // 20:
+                expected[row, number] = edits
+    found = ItemIndex(list(map(plain, items)), 0.05, 0.95, seed=1).search(pa.array(texts))
+    assert set(expected) == {(number, number) for number in range(len(items))}
+    assert found.items() <= expected.items() and len(found) >= 0.9 * len(expected)
+
+
+def test_many_short_items_let_few_windows_through_and_long_texts_need_little_memory():
+    draw = random.Random(11)
+    items = [prose(n, draw.randint(5, 500)).encode() for n in range(2000)]
+    index, text = ItemIndex(items, 0.05, 0.95, seed=1), prose(9999, 500_000)
+    starts, *_ = index.windows.sieve(*normalise(pa.array([text])), 0)
+    assert len(starts) < len(text) / 1000
+
+    long = pa.array([f"{text * 40} {items[7].decode()}"])
+    tracemalloc.start()
+    found = index.search(long)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[0, 7] == 0 and peak < 8 * long.nbytes
+
+
 def test_documents_are_judged_like_brute_force(spark, tiny_dir):
     documents = pq.read_table(f"{tiny_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     items = pq.read_table(f"{tiny_dir}/benchmark.parquet").sort_by("item_id")["text"].to_pylist()
@@ -81,12 +136,13 @@ def test_odd_rows_in_one_pass_or_several(table, as_if_large, monkeypatch, items_
     cases = [
         (1, item, [(1, 0)]),
         (1, item, [(1, 0)]),
-        (1, "the " + item[:50], []),
+        (1, "The? " + item[:50], [(6, 0)]),
         (2, item[50:], []),
         (None, item.upper().replace(" ", ",\n "), [(1, 0)]),
         (None, f"{nameless} {item[:40]}qq{item[40:]}", [(None, 0), (1, 2)]),
         (3, f"{item[:40]}{'q' * 30}{item[40:]}", []),
-        (4, f"{prose(4, 1_200_000)} {long[390:810]}", [(3, 0)]),
+        (4, f"other {long[390:810]}", []),
+        (4, f"{prose(4, 1_200_000).replace('h', 'b')} {long[:600]}q{long[600:]}", [(3, 1)]),
         (5, None, []),
         (6, "", []),
     ]
