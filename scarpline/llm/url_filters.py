@@ -3,15 +3,22 @@
 Every character of every rule is one bit of a long state, held in as many 64-bit words as it takes.
 Reading a byte shifts the state by one bit and masks it (Shift-And); a ``*`` lets the bit before it
 stay set. All rules thus advance together, in one pass over the URL and without backtracking.
+
+A long list of rules is dealt over many automata by the domain that a rule names. A URL then meets
+only the automata of its own domain, and those of the rules that name none.
 """
 
+import math
 import string
-from collections.abc import Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scarpline.llm.buffers import text_bytes
@@ -38,29 +45,30 @@ PAGE_RULES = (
 # Stands between host and path in a canonical URL; neither part can hold it.
 SEPARATOR = "#"
 
-# The masks travel with every task and take 64 bytes per state.
-MOST_STATES = 1_000_000
+# Tasks build the automata that they need, at about 60 kB each, and keep this many of them.
+RULES_PER_AUTOMATON = 128
+KEPT_AUTOMATA = 4096
 
 # URLs are matched in groups whose states fill at most this many words.
 WORDS_AT_ONCE = 1 << 16
 
+NO_RULE = np.iinfo(np.int32).max
+
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _ANY_BYTE = np.arange(256) != ord(SEPARATOR)
 _CONTINUATION_BYTE = np.arange(256) >> 6 == 0b10
 
 
 class _Automaton:
-    """The masks of a list of rules. Earlier rules take lower bits, and the lowest match wins."""
+    """The masks of some numbered rules. Earlier ones take lower bits, and the lowest match wins."""
 
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[tuple[int, Rule]]):
         globs = [
             (number, f"{lead}{rule.host.translate(_LOWER_CASE)}{SEPARATOR}{rule.path}*".encode())
-            for number, rule in enumerate(rules)
+            for number, rule in rules
             for lead in ("", "*.")
         ]
         states = sum(1 + len(glob) - glob.count(b"*") for _, glob in globs)
-        if states > MOST_STATES:
-            raise ValueError(f"The rules need {states} states; at most {MOST_STATES} fit a task.")
         words = states // 64 + 1
         self.enters, self.stays = np.zeros((2, 256, words), np.uint64)
         self.initial, self.accepting = np.zeros((2, words), np.uint64)
@@ -86,9 +94,15 @@ class _Automaton:
             self.accepting[word] |= bit
             self.rule_of_state[state] = number
 
-    def first_match(self, urls: pa.Array) -> pa.Array:
-        """The number of the first rule that fits each canonical URL, or null."""
+        # Most bytes are in no rule, and share their masks.
+        masks = [mask.tobytes() for mask in np.hstack([self.enters, self.stays])]
+        kept, self.kind_of_byte = np.unique(list(map(masks.index, masks)), return_inverse=True)
+        self.enters, self.stays = self.enters[kept], self.stays[kept]
+
+    def first_match(self, urls: pa.Array) -> np.ndarray:
+        """The number of the first rule that fits each URL, or ``NO_RULE``."""
         data, bounds = text_bytes(urls)
+        data = self.kind_of_byte[data]
         # With the longest URLs first, those that are still being read are always the first rows.
         order = np.argsort(-np.diff(bounds))
         starts, lengths = bounds[order], np.diff(bounds)[order]
@@ -103,7 +117,60 @@ class _Automaton:
         word = (matches != 0).argmax(axis=1)
         bits = matches[np.arange(len(urls)), word]
         lowest_bit = np.frexp((bits & -bits).astype(np.float64))[1] - 1
-        return pa.array(self.rule_of_state[64 * word + lowest_bit], mask=bits == 0)
+        return np.where(bits == 0, NO_RULE, self.rule_of_state[64 * word + lowest_bit])
+
+
+def _domain(host: str) -> str:
+    return ".".join(host.split(".")[-2:])
+
+
+def _first_fitting(rules: Sequence[Rule], host: Column, path: Column) -> Column:
+    """The name ``rule`` and the ``verdict`` of the longest rule that fits; nulls if none does."""
+    rules = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
+    names = pa.array([rule.host + rule.path for rule in rules], pa.string())
+    verdicts = pa.array([rule.verdict for rule in rules], pa.string())
+    shelves, filed = math.ceil(len(rules) / RULES_PER_AUTOMATON), defaultdict(list)
+    for number, rule in enumerate(rules):
+        domain = _domain(rule.host.translate(_LOWER_CASE))
+        is_named = shelves > 1 and "." in domain and not {"*", "?"} & set(domain)
+        filed[zlib.crc32(domain.encode()) % shelves if is_named else None].append((number, rule))
+
+    @F.arrow_udf("rule string, verdict string")
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(KEPT_AUTOMATA)
+        def automaton(shelf: int | None, first: int) -> _Automaton:
+            return _Automaton(filed[shelf][first : first + RULES_PER_AUTOMATON])
+
+        for urls, shelf_of_url in batches:
+            fitting, order = np.full(len(urls), NO_RULE), np.argsort(shelf_of_url.to_numpy())
+            visited, starts = np.unique(shelf_of_url.to_numpy()[order], return_index=True)
+            for shelf, rows in [(None, order), *zip(visited.tolist(), np.split(order, starts[1:]))]:
+                for first in range(0, len(filed.get(shelf, ())), RULES_PER_AUTOMATON):
+                    own = automaton(shelf, first)
+                    group = max(1, WORDS_AT_ONCE // len(own.initial))
+                    for some in np.split(rows, range(group, len(rows), group)):
+                        fitting[some] = np.minimum(fitting[some], own.first_match(urls.take(some)))
+            fitting = pa.array(fitting, mask=fitting == NO_RULE)
+            judged = [names.take(fitting), verdicts.take(fitting)]
+            yield pa.StructArray.from_arrays(judged, ["rule", "verdict"])
+
+    shelf = F.crc32(F.substring_index(host, ".", -2).cast("binary")) % max(shelves, 1)
+    return judge(F.concat_ws(SEPARATOR, host, path), shelf)
+
+
+def canonical(host: Column, path: Column) -> tuple[Column, Column]:
+    """A host without user, port and final dots, and a path without empty or ``.`` steps.
+
+    Escapes are decoded in both, unless one is malformed.
+    """
+
+    def decoded(part: Column) -> Column:
+        plain = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+        return F.replace(F.coalesce(plain, part), F.lit(SEPARATOR), F.lit("%23"))
+
+    host = F.regexp_replace(F.substring_index(host, "@", -1), r":\d*\z", "")
+    path = F.regexp_replace(F.concat(F.lit("/"), decoded(path)), r"/\.?(?=/)", "")
+    return F.rtrim(F.lower(decoded(host)), F.lit(".")), path
 
 
 def judge_urls(
@@ -114,34 +181,31 @@ def judge_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased;
     the path runs from there to the next ``?`` or ``#``. Both are empty for a URL that is null,
     empty or without ``://``. URLs of any length are read whole. Among equally long rules, ``block``
-    wins, and then the one listed first. Without a fitting rule, ``rule`` is null and the verdict is
-    ``default``.
+    wins, and then the one listed first. There may be any number of rules.
+
+    Without a fitting rule, ``rule`` is null and the rules are tried on the URL's ``canonical``
+    form, so that a port or an escape does not get around them. ``canonical_rule`` names the one
+    that then gives the verdict. Without that either, the verdict is ``default``.
 
     Every row is judged on its own, repeated or not, so an empty table gives an empty table. Other
     columns are kept; any that have the name of an added one are replaced.
     """
-    rules = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
-    automaton = _Automaton(rules)
-    names = pa.array([rule.host + rule.path for rule in rules], pa.string())
-    verdicts = pa.array([rule.verdict for rule in rules], pa.string())
-    group = max(1, WORDS_AT_ONCE // len(automaton.initial))
-
-    @F.arrow_udf("rule string, verdict string")
-    def judge(urls: pa.Array) -> pa.Array:
-        fitting = pa.concat_arrays(
-            [automaton.first_match(urls[at : at + group]) for at in range(0, len(urls), group)]
-        )
-        judged = [names.take(fitting), verdicts.take(fitting).fill_null(default)]
-        return pa.StructArray.from_arrays(judged, ["rule", "verdict"])
-
     url, parts = F.coalesce(F.col(url_column), F.lit("")), "://([^/?#]*)([^?#]*)"
     host = F.translate(
         F.regexp_extract(url, parts, 1), string.ascii_uppercase, string.ascii_lowercase
     )
+    written = F.col("host"), F.col("path")
     return (
         pages.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
-        .withColumn("rule", judge(F.concat_ws(SEPARATOR, "host", "path")))
-        .withColumns({"rule": F.col("rule.rule"), "verdict": F.col("rule.verdict")})
+        .withColumn("rule", _first_fitting(rules, *written))
+        .withColumn("verdict", _first_fitting(rules, *canonical(*written)))
+        .withColumns(
+            {
+                "rule": F.col("rule.rule"),
+                "verdict": F.coalesce("rule.verdict", "verdict.verdict", F.lit(default)),
+                "canonical_rule": F.when(F.isnull("rule.rule"), F.col("verdict.rule")),
+            }
+        )
     )
 
 
@@ -161,10 +225,22 @@ WITH rules(verdict, host, path) AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+), decoded AS (
+    SELECT *, regexp_replace(string_split(host, '@')[-1], ':[0-9]*$', '') AS bare_host,
+           rtrim(lower(coalesce(try(url_decode(bare_host)), bare_host)), '.') AS plain_host,
+           regexp_replace('/' || coalesce(try(url_decode(path)), path), '(/[.]?)*/', '/', 'g')
+               AS plain_path
+    FROM urls
+), forms AS (
+    SELECT page_id, true AS as_written, host, path FROM decoded
+    UNION ALL SELECT page_id, false, plain_host, plain_path FROM decoded
+), fits AS (
+    SELECT page_id, as_written, r.host || r.path AS name, verdict
+    FROM forms u JOIN rules r
+      ON (u.host = r.host OR ends_with(u.host, '.' || r.host)) AND starts_with(u.path, r.path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY as_written DESC, length(name) DESC) = 1
 )
-SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
-FROM urls u
-LEFT JOIN rules r
-       ON (u.host = r.host OR ends_with(u.host, '.' || r.host)) AND starts_with(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+SELECT page_id, host, path, CASE WHEN as_written THEN name END AS rule,
+       coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN fits USING (page_id)
 """
