@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scarpline.llm import bpe, decontamination, language, near_duplicates, pii
-from scarpline.sources.folders import new_folder, scratch_folder
+from scarpline.sources.folders import finished_folders, latest_folder, new_folder, scratch_folder
 
 # A language must be likelier than all others together.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -99,13 +99,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each in ``out_dir`` by its name."""
+    """Apply all stages to the documents in ``sf_dir``, storing each in ``out_dir`` by its name.
+
+    A stopped run goes on after the last stage that it finished, so new input needs a new folder.
+    """
     out_dir = out_dir or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    is_stored = True
     for name, stage in STAGES:
-        folder = new_folder(spark, f"{out_dir}/{name}")
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        table = f"{out_dir}/{name}"
+        is_stored = is_stored and bool(finished_folders(spark, table))
+        if not is_stored:
+            stage(spark, docs, sf_dir).write.parquet(new_folder(spark, table))
+        docs = spark.read.parquet(latest_folder(spark, table))
     return docs
 
 
@@ -115,4 +121,5 @@ if __name__ == "__main__":
     parser.add_argument("out", help="folder for the result of each stage")
     arguments = parser.parse_args()
     builder = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     run(builder.getOrCreate(), arguments.data, arguments.out)
