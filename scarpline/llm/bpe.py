@@ -229,27 +229,32 @@ def encode_texts(
     added = StructType().add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
     if decode:
         added.add("decoded", StringType())
-    kept = documents.drop(text_column, *added.names).schema
+    # Arrow steps resolve columns by name, so the others travel under plain names.
+    replaced = {name.lower() for name in (text_column, *added.names)}
+    kept = {f"column_{n}": name for n, name in enumerate(documents.columns)}
+    readable = documents.select("*", F.make_valid_utf8(text_column)).toDF(*kept, "text")
+    kept = {alias: name for alias, name in kept.items() if name.lower() not in replaced}
+    readable = readable.select(*kept, "text")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(
-            [batch[rows] for rows in text_blocks(batch[text_column], TRIE_TEXT_BYTES)]
+            [batch[rows] for rows in text_blocks(batch["text"], TRIE_TEXT_BYTES)]
             for batch in batches
         ):
-            ids = vocabulary.encode(block[text_column])
+            ids = vocabulary.encode(block["text"])
             stored = ids
             if packed:
                 byte_bounds = pa.py_buffer(4 * ids.offsets.to_numpy())
                 buffers = [None, byte_bounds, pa.py_buffer(ids.values.to_numpy())]
                 stored = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-            for rows in text_blocks(block[text_column], OUTPUT_TEXT_BYTES):
-                columns = [*block[rows].select(kept.names).columns, stored[rows]]
+            for rows in text_blocks(block["text"], OUTPUT_TEXT_BYTES):
+                columns = [*block[rows].select(list(kept)).columns, stored[rows]]
                 if decode:
                     columns.append(vocabulary.decode(ids[rows]))
-                yield pa.record_batch(columns, kept.names + added.names)
+                yield pa.record_batch(columns, [*kept, *added.names])
 
-    readable = documents.withColumn(text_column, F.make_valid_utf8(text_column))
-    return readable.mapInArrow(encode_batches, StructType([*kept, *added]))
+    schema = StructType([*readable.drop("text").schema, *added])
+    return readable.mapInArrow(encode_batches, schema).toDF(*kept.values(), *added.names)
 
 
 def decode_tokens(

@@ -5,7 +5,7 @@ import corpus_pipeline
 from scarpline.sources.folders import latest_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ("doc", "score", "lang_pred", "component_id", "leaks", "spans")
+CLASHING = ("doc", "score", "lang_pred", "component_id", "leaks", "spans", "meta.url", "a`b")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tiny_dir, tmp_path):
@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tiny_dir, tmp
     planted += [None, "", "12345 !!!", " ".join(words[::2]) * 60]
     rows += [(1000 + n, text, None, None, None) for n, text in enumerate(planted)]
     rows += [rows[-len(planted)], (None, "the other thing is on the hand", "en", "web", 30)]
-    schema = DOCUMENTS + "".join(f", {name} string" for name in CLASHING)
+    schema = DOCUMENTS + "".join(f", `{name.replace('`', '``')}` string" for name in CLASHING)
     documents = table([row + CLASHING for row in rows], schema)
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     (tmp_path / "benchmark.parquet").symlink_to(f"{tiny_dir}/benchmark.parquet")
@@ -41,6 +41,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tiny_dir, tmp
     assert last[1000].text == clean and None in last and len(last) > 150
     assert {row.doc_id for row in tokens} == set(last)
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in tokens)
+    assert {tuple(row[name] for name in CLASHING) for row in tokens} == {CLASHING}
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, tiny_dir, out_dir, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 3:
+            raise InterruptedError
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcd"])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tiny_dir, out_dir)
+    assert corpus_pipeline.run(spark, tiny_dir, out_dir).count() == 196
+    assert calls == [200, 199, 198, 198, 197]
+
+
+def test_the_last_stages_results_replace_columns_of_their_names(spark, table, tiny_dir):
+    results = ["token_ids", "n_tokens", "decoded", "decoded_sha256"]
+    schema = "text string" + "".join(f", {name} string" for name in results)
+    (row,) = corpus_pipeline.tokenize(spark, table([("a b", *results)], schema), tiny_dir).collect()
+    assert (len(row), len(row.token_ids), row.n_tokens, len(row.decoded_sha256)) == (3, 2, 2, 64)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
