@@ -1,4 +1,4 @@
-"""Find and redact personal data: patterns propose, boosted trees decide.
+"""Find and redact personal data and secrets: patterns propose, boosted trees decide.
 
 Strict and loose patterns propose spans, which may overlap. Gradient-boosted trees score each span
 by its format and the words around it. The scores are calibrated on examples kept out of training,
@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STRICT_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*STRICT_KINDS, "ssn")
+KINDS = (*STRICT_KINDS, "ssn", "secret")
 
 
 class Generator(NamedTuple):
-    """A pattern that proposes spans of one kind, in texts where the cheaper ``hint`` is found."""
+    """A pattern that proposes spans of one kind, and a cheaper ``hint`` that every match holds."""
 
     kind: str
     is_strict: bool
@@ -34,6 +34,7 @@ class Generator(NamedTuple):
 
 # Look-behinds and possessive quantifiers keep these linear, and off the stack, on very long runs.
 _AT, _DOT = r"(?: ?[\[(](?i:at)[\])] ?| (?:at|AT) )", r"(?: ?[\[(](?i:dot)[\])] ?| (?:dot|DOT) )"
+_SPELLED_OUT = r" (?:at|AT) [A-Za-z0-9-]++(?:\.[A-Za-z0-9-]| (?:dot|DOT) )"
 GENERATORS = (
     Generator(
         "email",
@@ -47,7 +48,7 @@ GENERATORS = (
     Generator(
         "email",
         False,
-        r"[ \[(](?i:dot|at[\])])",
+        rf"[\[(](?i:at|dot)|{_SPELLED_OUT}",
         rf"(?<![\w.%+-])[\w.%+-]++{_AT}[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)++",
     ),
     Generator("ip", False, ":", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
@@ -60,12 +61,18 @@ GENERATORS = (
     Generator(
         "phone",
         False,
-        "[0-9]{2}",
+        "[0-9]",
         r"(?<![0-9])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+",
     ),
     Generator("ssn", False, "[0-9]{4}", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
+    Generator(
+        "secret",
+        False,
+        "[0-9]",
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{10,}+={0,2}",
+    ),
 )
-ANY_HINT = r"[0-9@:\[(]|dot|DOT"
+ANY_HINT = rf"[0-9@:\[(]|{_SPELLED_OUT}"
 
 # Words before a span that speak for a kind of data, or against personal data, and units after it.
 CUES = {
@@ -74,14 +81,22 @@ CUES = {
     "card": ("card", "visa", "mastercard", "credit", "karte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "ssn": ("ssn", "social security", "tax id", "taxpayer"),
+    "secret": ("token", "secret", "password", "passwd", "key", "apikey", "bearer", "credentials"),
 }
-IMPERSONAL_CUES = ("order", "invoice", "isbn", "version", "build", "serial", "total", "sku", "ref")
+IMPERSONAL_CUES = (
+    *("order", "invoice", "isbn", "version", "build", "serial", "total", "sku", "ref"),
+    *("commit", "checksum"),
+)
 UNITS = ("eur", "usd", "km", "kg", "bytes", "units", "people", "views")
 CONTEXT_CHARACTERS = 24
 
+# Words, and ends of words, that stand before "at" in a sentence rather than in an address.
+PROSE_WORDS = ("is", "are", "it", "us", "me", "look", "here", "more", "online", "found", "docs")
+PROSE_ENDINGS = ("ed", "ing", "able")
+
 # Formats of the made-up training examples: # is a digit, % one from 1 to 9, ~ a hexadecimal digit,
-# * a letter and ! a Luhn check digit. Ambiguous formats are personal only after a cue of their
-# kind.
+# * a letter, & a letter of either case or a digit, and ! a Luhn check digit. Ambiguous formats are
+# personal only after a cue of their kind.
 TELLING_FORMATS = {
     "email": (
         "*****.***@****.example",
@@ -89,6 +104,8 @@ TELLING_FORMATS = {
         "******[at]*****[dot]example",
         "****.***** (at) *****.example",
         "******* at ****** dot example",
+        "***** at ******.***",
+        "******** at *****.example",
     ),
     "ip": (
         "%#.%#.%#.%#",
@@ -115,10 +132,12 @@ TELLING_FORMATS = {
         "0%#/#######",
     ),
     "ssn": ("%##-%#-%###",),
+    "secret": ("**_#" + "&" * 30, "***-#" + "&" * 38),
 }
 AMBIGUOUS_FORMATS = {
     "phone": ("%#########", "0%#########", "555-####", "%## ### ###", "0%## ######"),
     "ssn": ("%##%#%###", "%## %# %###"),
+    "secret": ("~" * 32, "~" * 40, "~" * 64, "*#" + "&" * 10, "*#" + "&" * 20 + "=="),
 }
 HARMLESS_FORMATS = (
     "20##-0%-1#",
@@ -138,7 +157,11 @@ HARMLESS_FORMATS = (
     "%.%#.%###.%##",
     "**%#########",
     "~~~*%########*~~~~",
-    "***** at *****.*****",
+    "**********_20##",
+    "*****/*******/*****-%#",
+    "****%#-*****-*******",
+    *(f"{word} at ******.***" for word in PROSE_WORDS[::4]),
+    *(f"****{ending} at *****.example" for ending in PROSE_ENDINGS),
 )
 FILLERS = ("", "and", "see", "it was", "und dann", "voir", "de la", "(", "the next is", "at", "or")
 
@@ -180,6 +203,16 @@ def _passes_luhn(digits: Column) -> Column:
     return F.length(digits).between(13, 19) & (total % 10 == 0)
 
 
+def _entropy(match: Column) -> Column:
+    """The bits per character of a string, by the frequencies of its own characters."""
+
+    def add_character(total: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(match, character)) / F.length(match)
+        return total - share * F.log2(share)
+
+    return F.aggregate(F.array_distinct(F.split(match, "")), F.lit(0.0), add_character)
+
+
 def _describe(generator: Column, match: Column, before: Column, after: Column) -> Column:
     """The features of a match. The first says whether it is well-formed for its kind."""
     kind, digits = generator["kind"], F.regexp_replace(match, "[^0-9]+", "")
@@ -205,13 +238,16 @@ def _describe(generator: Column, match: Column, before: Column, after: Column) -
         before.rlike(_cue_pattern(IMPERSONAL_CUES)),
         after.rlike(rf"(?i)^ ?({'|'.join(UNITS)})\b"),
         before.rlike(r"\w\z") | after.rlike(r"^\w"),
+        match.rlike(rf"(?i)^({'|'.join(PROSE_WORDS)}|[a-z]{{3,}}({'|'.join(PROSE_ENDINGS)})) at "),
+        F.when(kind == "secret", 8 * _entropy(match)).otherwise(0),
     ]
     counts = [F.regexp_count(match, F.lit(pattern)) for pattern in counted]
     return F.array(*(feature.cast("int") for feature in features), *counts)
 
 
 def _cue_pattern(words: tuple[str, ...]) -> str:
-    return rf"(?iu)\b({'|'.join(words)})\b"
+    """Any of the words, also as a part of a name such as ``api_key``."""
+    return rf"(?iu)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})"
 
 
 def propose_spans(text: Column) -> Column:
@@ -272,7 +308,7 @@ def propose_spans(text: Column) -> Column:
     return F.flatten(F.array_compact(F.zip_with(generators, _let(plain, cut), spans_of)))
 
 
-def made_up_examples(spark: SparkSession, rows: int = 4000, seed: int = 42) -> DataFrame:
+def made_up_examples(spark: SparkSession, rows: int = 6000, seed: int = 42) -> DataFrame:
     """Snippets of ``text`` around one invented value each, with their true ``spans``.
 
     They stand in for annotated documents where there are none.
@@ -289,6 +325,7 @@ def made_up_examples(spark: SparkSession, rows: int = 4000, seed: int = 42) -> D
         "%": string.digits[1:],
         "~": string.hexdigits[:16],
         "*": string.ascii_lowercase,
+        "&": string.ascii_letters + string.digits,
     }
     alphabets = F.from_json(F.lit(json.dumps(alphabets)), "map<string, string>")
 
@@ -312,7 +349,8 @@ def made_up_examples(spark: SparkSession, rows: int = 4000, seed: int = 42) -> D
         .when(setting == "impersonal", pick(IMPERSONAL_CUES, "cue"))
         .otherwise(pick(FILLERS, "cue"))
     )
-    before = F.concat(pick(FILLERS, "opening"), F.lit(" "), cue, pick((" ", ": ", " no. "), "link"))
+    link = pick((" ", ": ", " no. ", ' = "'), "link")
+    before = F.concat(pick(FILLERS, "opening"), F.lit(" "), cue, link)
     # An expiry date after a card number makes a candidate that is too long to be one.
     expiry = F.when(F.col("format.kind") == "card", pick(("", " 11 29", " 03/28"), "expiry"))
     after = F.when(setting == "measured", F.concat(F.lit(" "), pick(UNITS, "unit"))).otherwise(
