@@ -5,15 +5,17 @@ the n-grams of their shapes (case, length, and whether a word repeats the one be
 over to words that no example had, so shouting or stuttering is recognised in any language.
 
 The regression is trained online by follow-the-regularised-leader (FTRL-Proximal, McMahan et al.
-2013), whose L1 penalty leaves most weights at exactly zero. Each task learns from its own share of
-the examples, and the tasks' states are averaged after every epoch. A score is then one sparse dot
-product, worked out where the text is read.
+2013), whose L1 penalty leaves most weights at exactly zero. The examples are dealt into shares of a
+few megabytes, which are learned side by side, and the shares' states are averaged after every
+epoch. A score is then one sparse dot product, worked out where the text is read.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +41,7 @@ FEATURES = 1 << 18
 LONGEST_WORD_BYTES = 64
 BYTES_AT_ONCE = 1 << 18
 
-# The tasks' states are averaged in this many slices, side by side.
+# The shares' states are averaged in this many slices, side by side.
 STATE_SLICES = 8
 
 # Kinds of bytes: white space, ASCII punctuation, and the rest, which makes up words.
@@ -55,13 +57,13 @@ _TRAITS = np.array([b.islower() | b.isupper() << 1 | b.isdigit() << 2 for b in _
 class Training:
     """How the model is fitted.
 
-    ``most_examples`` bounds the distinct labelled texts that it learns from. A task takes about
-    ``bytes_per_task`` of them. ``alpha`` and ``beta`` set the learning rate of each weight, and
+    ``most_examples`` bounds the distinct labelled texts that it learns from. A share holds about
+    ``bytes_per_share`` of them. ``alpha`` and ``beta`` set the learning rate of each weight, and
     ``l1`` and ``l2`` the penalties.
     """
 
     most_examples: int = 40_000
-    bytes_per_task: int = 8 << 20
+    bytes_per_share: int = 8 << 20
     epochs: int = 3
     alpha: float = 2.0
     beta: float = 0.05
@@ -202,7 +204,7 @@ def _probability(margins: np.ndarray) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The ``text`` and ``label`` to learn from, one partition per task, in the order of learning.
+    """The ``text`` and ``label`` to learn from, each with its ``share`` and a random ``draw``.
 
     The choice is made on hashes, so only the chosen texts are ever shuffled.
     """
@@ -220,50 +222,56 @@ def _examples(texts: DataFrame, labels: DataFrame, training: Training) -> DataFr
     )
     count, size = chosen.agg(F.count("*"), F.sum("size")).first()
     log.info("Learning quality from %d labelled texts.", count)
+    shares = math.ceil((size or 1) / training.bytes_per_share)
     return (
         texts.join(F.broadcast(chosen), "digest")
         .select("draw", "text", "label")
         .dropDuplicates(["draw"])
-        .repartition(math.ceil((size or 1) / training.bytes_per_task), "draw")
-        .sortWithinPartitions("draw")
+        .withColumn("share", F.pmod("draw", F.lit(shares)))
+        .repartition(2 * shares, "share")
         .checkpoint()
     )
 
 
+def _labelled_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Example by example: its share and label, and its vector's features and values."""
+    for batch in batches:
+        shares, labels = batch["share"].to_numpy(), batch["label"].to_numpy()
+        for block, firsts, *entries in sparse_vectors(batch["text"]):
+            vectors = (np.split(part, firsts[1:]) for part in entries)
+            yield from zip(shares[block], labels[block], *vectors)
+
+
 def _run_epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
-    """Let every task go on from ``state`` through its examples, and average where they end.
+    """Let every share go on from ``state`` through its examples, and average where they end.
 
     The state has two rows: each weight's ``pull``, the sum of its gradients less the proximal
     terms, and the sum of their ``squares``.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, task = state.copy(), None
-        pull, squares = own
-        for batch in batches:
-            task, labels = batch["draw"][0], batch["label"].to_numpy()
-            for block, firsts, *entries in sparse_vectors(batch["text"]):
-                vectors = (np.split(part, firsts[1:]) for part in entries)
-                for label, features, values in zip(labels[block], *vectors):
-                    before = squares[features]
-                    weights = training.leader(pull[features], before)
-                    gradients = (_probability((values * weights).sum()) - label) * values
-                    after = before + gradients * gradients
-                    proximal = (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-                    pull[features] += gradients - proximal
-                    squares[features] = after
-        if task is not None:
-            slices = list(own.reshape(STATE_SLICES, -1))
-            tasks = pa.repeat(task, STATE_SLICES)
-            yield pa.record_batch({"slice": range(STATE_SLICES), "task": tasks, "state": slices})
+        for share, own_examples in groupby(_labelled_vectors(batches), itemgetter(0)):
+            own = state.copy()
+            pull, squares = own
+            for _, label, features, values in own_examples:
+                before = squares[features]
+                weights = training.leader(pull[features], before)
+                gradients = (_probability((values * weights).sum()) - label) * values
+                after = before + gradients * gradients
+                proximal = (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
+                pull[features] += gradients - proximal
+                squares[features] = after
+            slices, shares = list(own.reshape(STATE_SLICES, -1)), [share] * STATE_SLICES
+            yield pa.record_batch({"slice": range(STATE_SLICES), "share": shares, "state": slices})
 
     def average(states: pa.Table) -> pa.Table:
-        # A fixed order of tasks makes the sum the same in every run.
-        stacked = np.stack(states.sort_by("task")["state"].to_numpy())
+        # A fixed order of the shares makes the sum the same in every run.
+        stacked = np.stack(states.sort_by("share")["state"].to_numpy())
         return pa.table({"slice": states["slice"][:1], "state": [stacked.mean(axis=0)]})
 
     means = (
-        examples.mapInArrow(learn, "slice long, task long, state array<float>")
+        examples.sortWithinPartitions("share", "draw")
+        .mapInArrow(learn, "slice long, share long, state array<float>")
         .groupBy("slice")
         .applyInArrow(average, "slice long, state array<float>")
         .toArrow()
