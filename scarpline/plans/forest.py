@@ -66,8 +66,9 @@ CONTRIBUTION_STEP = 2.0**-48
 # Spark ML seeds each partition with the seed plus its number, so groves keep far apart.
 SEED_GAP = 1_000_003
 
-# Every partition ships statistics for every open node, so partitions should not be smaller.
-FITTED_ROWS_PER_TASK = 6_000
+# Every partition ships statistics for every open node, and the nodes grow with the rows. Small
+# partitions would thus make a fit quadratic; the groves keep the cluster busy instead.
+FITTED_ROWS_PER_TASK = 200_000
 
 # The most nodes that are collected and broadcast, at 38 bytes each. With the default settings a
 # forest has about 20 nodes per fitted row.
