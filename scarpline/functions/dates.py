@@ -47,16 +47,21 @@ def date_readings(column: str) -> Column:
     spaces are ignored. A reading that gives no real date and time is null.
     """
 
+    # A try_ function that fails costs an exception, so the common failures are ruled out before.
+    def number(digits: Column) -> Column:
+        return F.concat(F.lit("0"), digits).cast("int")
+
     def read(fields: Column) -> Column:
         first, separator, middle, last, *clock, half = (fields[place] for place in range(8))
-        hour, minute, second = (F.coalesce(part.try_cast("int"), F.lit(0)) for part in clock)
+        hour, minute, second = map(number, clock)
         afternoon = F.when(half == "P", 12).otherwise(0)
         hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon)
 
         def moment(year: Column, month: Column, day: Column) -> Column:
-            fits = (F.length(year) == 4) & (year != "0000") & (F.length(F.concat(month, day)) <= 4)
-            numbers = (part.try_cast("int") for part in (year, month, day))
-            return F.when(fits, F.try_make_timestamp_ntz(*numbers, hour, minute, second))
+            fits = (F.length(year) == 4) & (F.length(F.concat(month, day)) <= 4)
+            is_possible = fits & (number(year) > 0) & (number(month) <= 12)
+            numbers = *map(number, (year, month, day)), hour, minute, second
+            return F.when(is_possible, F.try_make_timestamp_ntz(*numbers))
 
         return F.struct(
             separator.alias("separator"),
