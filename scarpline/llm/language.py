@@ -7,6 +7,7 @@ averaged after each epoch. One temperature, fitted on examples kept out of train
 probabilities.
 """
 
+import codecs
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scarpline.llm.buffers import text_blocks, text_bytes
+from scarpline.llm.buffers import ranges, text_blocks, text_bytes
 from scarpline.sources.folders import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
@@ -27,8 +28,9 @@ LONGEST_GRAM = 3
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 
-# The weights travel with every task and take 1 MB per language.
-MOST_LANGUAGES = 256
+# An example moves the weights of the languages that it is most wrong about, and no more than this
+# many. That keeps the state sparse however many languages there are.
+UPDATED_LANGUAGES = 16
 
 # A row's number and a feature share 32 bits, which limits the texts that are counted together.
 COUNTED_TEXTS_AT_ONCE = 1 << (32 - FEATURE_BITS)
@@ -61,21 +63,65 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, each feature's inverse document frequency, and its weight per language."""
+    """The languages, each feature's inverse document frequency, and the weights that are not zero.
+
+    The ``weights`` are sorted by feature, with ``offsets`` to where each feature's begin.
+    ``owners`` has the number of each one's language.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    offsets: np.ndarray
+    owners: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         logits = np.zeros((len(texts), len(self.languages)))
         for rows, starts, features, values in _tf_idf(texts, self.idf):
-            products = self.weights.take(features, axis=0) * values[:, None]
-            logits[rows] = np.add.reduceat(products, starts, dtype=np.float64)
+            firsts = self.offsets.take(features)
+            counts = self.offsets.take(features + 1) - firsts
+            entries, own = ranges(firsts, counts), logits[rows[0] : rows[-1] + 1]
+            cells = np.repeat((rows - rows[0]) * own.shape[1], np.add.reduceat(counts, starts))
+            products = self.weights.take(entries) * np.repeat(values, counts)
+            own.flat = np.bincount(cells + self.owners.take(entries), products, own.size)
         return logits / self.temperature
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _single_blanks(letters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters and their rows, with one blank for each run of other ASCII characters."""
+    is_blank = (letters < ord("a")) | ((letters > ord("z")) & (letters < 128))
+    is_kept = np.append(True, ~(is_blank[1:] & is_blank[:-1]) | (rows[1:] != rows[:-1]))
+    return np.where(is_blank, np.uint32(32), letters)[is_kept], rows[is_kept]
+
+
+def _gram_keys(letters: np.ndarray, rows: np.ndarray, counted: int = 0) -> np.ndarray:
+    """The row and feature of each n-gram that ends after the first ``counted`` letters."""
+    keys, hashes = [], np.zeros(len(letters) + 1, np.uint32)
+    for size in range(LONGEST_GRAM):
+        hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ letters[size:]) * _MULTIPLIER
+        is_wanted = rows[: len(hashes)] == rows[size:]
+        is_wanted[: max(0, counted - size)] = False
+        keys.append((rows[size:] | hashes >> (32 - FEATURE_BITS))[is_wanted])
+    return np.concatenate(keys)
+
+
+def _count_piece_by_piece(data: np.ndarray) -> np.ndarray:
+    """How often each feature occurs in one long text, in memory that does not grow with it."""
+    counts, carried = np.zeros(FEATURES, np.int64), _code_points("")
+    pieces = np.split(data, range(COUNTED_BYTES_AT_ONCE, len(data), COUNTED_BYTES_AT_ONCE))
+    for text in codecs.iterdecode(map(bytes, pieces), "utf-8"):
+        letters = np.append(carried, _code_points(text))
+        letters, rows = _single_blanks(letters, np.zeros_like(letters))
+        counts += np.bincount(_gram_keys(letters, rows, len(carried)), minlength=FEATURES)
+        carried = letters[1 - LONGEST_GRAM :]
+    return counts
+
+
 def _count_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Arrays of row, feature and count, sorted by row and feature.
 
@@ -86,23 +132,16 @@ def _count_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         for block in text_blocks(part, COUNTED_BYTES_AT_ONCE):
             lowered = pc.utf8_lower(part[block].cast(pa.string()).fill_null(""))
             spaced = pc.binary_join_element_wise("", lowered, "", " ")
-            content = text_bytes(spaced)[0].tobytes().decode().encode("utf-32-le")
-            letters = np.frombuffer(content, "<u4")
-            is_blank = (letters < ord("a")) | ((letters > ord("z")) & (letters < 128))
-            lengths = pc.utf8_length(spaced).to_numpy()
-            rows = np.repeat(np.arange(len(spaced), dtype=np.uint32) << FEATURE_BITS, lengths)
-            is_kept = np.append(True, ~(is_blank[1:] & is_blank[:-1]) | (rows[1:] != rows[:-1]))
-            letters, rows = np.where(is_blank, np.uint32(32), letters)[is_kept], rows[is_kept]
-
-            keys, hashes = [], np.zeros(len(letters) + 1, np.uint32)
-            for size in range(LONGEST_GRAM):
-                hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ letters[size:]) * _MULTIPLIER
-                is_inside = rows[: len(hashes)] == rows[size:]
-                keys.append((rows[size:] | hashes >> (32 - FEATURE_BITS))[is_inside])
-            keys = np.sort(np.concatenate(keys))
-            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            distinct = keys[firsts].astype(np.int64)
-            counts = np.diff(firsts, append=len(keys))
+            data, _ = text_bytes(spaced)
+            if len(spaced) == 1 and len(data) > COUNTED_BYTES_AT_ONCE:
+                counts = _count_piece_by_piece(data)
+                distinct, counts = np.flatnonzero(counts), counts[counts > 0]
+            else:
+                lengths = pc.utf8_length(spaced).to_numpy()
+                rows = np.repeat(np.arange(len(spaced), dtype=np.uint32) << FEATURE_BITS, lengths)
+                keys = np.sort(_gram_keys(*_single_blanks(_code_points(str(data, "utf-8")), rows)))
+                firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                distinct, counts = keys[firsts].astype(np.int64), np.diff(firsts, append=len(keys))
             yield first + block.start + (distinct >> FEATURE_BITS), distinct & FEATURES - 1, counts
 
 
@@ -142,13 +181,14 @@ def fit_language_model(
         F.make_valid_utf8(text_column).alias("text"), F.col(label_column).alias("label")
     ).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text", "label", F.lit(training.seed))
-    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(draw)).limit(MOST_LANGUAGES + 1)
-    sizes = dict(sorted(sizes.collect()))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"A model can tell at most {MOST_LANGUAGES} languages apart.")
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(draw))
+    sizes = dict(sorted(sizes.take(training.most_examples + 1)))
+    if len(sizes) > training.most_examples:
+        raise ValueError("Every language needs an example; raise Training.most_examples.")
     languages = tuple(sizes)
     if not languages:
-        return LanguageModel((), np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32))
+        nothing = np.zeros(0, np.int64)
+        return LanguageModel((), np.ones(FEATURES), np.zeros(FEATURES + 1, int), nothing, nothing)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FEATURES, np.int64)
@@ -184,45 +224,52 @@ def fit_language_model(
     is_spare = F.pmod(F.xxhash64("draw"), F.lit(1000)) < 1000 * training.calibration_share
     tasks = max(1, math.ceil(count * (1 - training.calibration_share) / training.examples_per_task))
     weights = _train(examples.where(~(is_common & is_spare)), languages, idf, tasks, training)
-    model = LanguageModel(languages, idf, weights)
+    model = LanguageModel(languages, idf, *weights)
     return replace(model, temperature=_temperature(examples.where(is_common & is_spare), model))
 
 
 def _train(
     examples: DataFrame, languages: tuple[str, ...], idf: np.ndarray, tasks: int, training: Training
-) -> np.ndarray:
-    """The weights after some epochs of FTRL-Proximal, by feature and language.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offsets, owners and weights of a model after some epochs of FTRL-Proximal.
 
     The state of a weight is its ``pull``, the sum of its gradients less the proximal terms, and the
-    sum of their ``squares``. Only the weights that some example has touched are passed around.
+    sum of their ``squares``. Only the weights that some example has touched are passed around, and
+    a task unpacks only those of the features in its own examples.
     """
+    width = len(languages)
 
-    def unpack(state: pa.Table | None) -> np.ndarray:
-        dense = np.zeros((2, FEATURES * len(languages)), np.float32)
-        if state is not None:
-            touched, pull, squares = (column.to_numpy() for column in state.columns)
-            dense[:, touched] = pull, squares
-        return dense.reshape(2, FEATURES, len(languages))
-
-    def run_epoch(state: pa.Table | None, epoch: int) -> pa.Table:
+    def run_epoch(state: pa.Table, epoch: int) -> pa.Table:
         def learn(share: pa.Table) -> pa.Table:
-            pull, squares = unpack(state)
             share = share.sort_by("turn")
             labels = [languages.index(label) for label in share["label"].to_pylist()]
-            for rows, starts, *entries in _tf_idf(share["text"].combine_chunks(), idf):
-                for row, features, values in zip(rows, *(np.split(e, starts[1:]) for e in entries)):
-                    own_pull, before = pull[features], squares[features]
+            vectors = list(_tf_idf(share["text"].combine_chunks(), idf))
+            is_used = np.zeros(FEATURES, bool)
+            for _, _, features, _ in vectors:
+                is_used[features] = True
+            slots, used = np.cumsum(is_used) - 1, np.flatnonzero(is_used)
+
+            is_unpacked = is_used[state["weight"].to_numpy() // width]
+            numbers, *known = (column.to_numpy() for column in state.filter(is_unpacked).columns)
+            unpacked = np.zeros((2, len(used), width), np.float32)
+            unpacked[:, slots[numbers // width], numbers % width] = known
+            pull, squares = unpacked
+            for rows, starts, features, values in vectors:
+                entries = (np.split(part, starts[1:]) for part in (slots[features], values))
+                for row, own, values in zip(rows, *entries):
+                    own_pull, before = pull[own], squares[own]
                     weights = _leader(own_pull, before, training)
                     errors = _softmax(values @ weights)
                     errors[labels[row]] -= 1
+                    errors[np.argsort(np.abs(errors))[:-UPDATED_LANGUAGES]] = 0
                     gradients = values[:, None] * errors
                     after = before + gradients * gradients
                     proximal = (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-                    pull[features], squares[features] = own_pull + gradients - proximal, after
-            touched = np.flatnonzero(squares)
-            return pa.table(
-                {"weight": touched, "pull": pull.take(touched), "squares": squares.take(touched)}
-            )
+                    pull[own], squares[own] = own_pull + gradients - proximal, after
+            touched = np.nonzero(squares)
+            moved = [used[touched[0]] * width + touched[1], pull[touched], squares[touched]]
+            moved = pa.table(moved, schema=state.schema)
+            return pa.concat_tables([moved, state.filter(~is_unpacked)])
 
         # Sums of decimals do not depend on the order in which the tasks' states arrive.
         means = [
@@ -240,10 +287,14 @@ def _train(
             .toArrow()
         )
 
-    state = None
+    state = pa.schema({"weight": "int64", "pull": "float32", "squares": "float32"}).empty_table()
     for epoch in range(training.epochs):
         state = run_epoch(state, epoch)
-    return _leader(*unpack(state), training)
+    numbers, pull, squares = (column.to_numpy() for column in state.sort_by("weight").columns)
+    weights = _leader(pull, squares, training)
+    features, owners = np.divmod(numbers[weights != 0], width)
+    offsets = np.searchsorted(features, np.arange(FEATURES + 1))
+    return offsets.astype(np.int32), owners.astype(np.int32), weights[weights != 0]
 
 
 def _temperature(examples: DataFrame, model: LanguageModel) -> float:
@@ -280,8 +331,9 @@ def identify_languages(
 
     A text that is null or has no letter gets ``und`` and score 0, and so does every text if the
     model knows no language. Ties go to the language that sorts first. Every row is judged on its
-    own, repeated or not, so an empty table gives an empty table. Other columns are kept; any that
-    have the name of an added one are replaced.
+    own, repeated or not, so an empty table gives an empty table. A very long text is counted piece
+    by piece, with the same result. Other columns are kept; any that have the name of an added one
+    are replaced.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
