@@ -8,9 +8,9 @@ of another.
 
 *Ordering.* A suffix of the corpus is a suffix of a phrase followed by a suffix of the parse. Its
 place in corpus order thus follows from two ranks: that of the phrase suffix in the dictionary,
-which is sorted once however often the phrase occurs, and that of the parse suffix. Suffixes are
-compared no deeper than the least length, and one that agrees so far with its neighbour starts a
-repeat.
+which is sorted once however often the phrase occurs, and that of the parse suffix, which is sorted
+as a sequence of phrase ranks. Suffixes are compared no deeper than the least length, and one that
+agrees so far with its neighbour starts a repeat.
 
 *Distribution.* Equal stretches share their first trigger, so the order falls into independent
 slices, one per trigger. A slice with a single phrase needs no sorting, and its bytes are never
@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scarpline.llm.buffers import GOLDEN, sliding_words, text_blocks, text_bytes
+from scarpline.llm.buffers import GOLDEN, ranges, sliding_words, text_blocks, text_bytes
 from scarpline.sources.folders import ensure_checkpoint_dir
 
 LEAST_REPEAT_BYTES = 200
@@ -38,7 +39,7 @@ BUCKET_PHRASES = 30_000
 
 PHRASE_SCHEMA = (
     "trigger long, trigger_check long, piece int, doc_key long, text_key int, start int, "
-    "end int, lead int, context binary"
+    "end int, lead int, context binary, cuts binary"
 )
 SPAN_SCHEMA = "doc_key long, text_key int, start int, end int, is_repeat boolean, suffix binary"
 
@@ -60,6 +61,7 @@ def remove_repeats(
     A null text is empty, and shorter texts than ``least_bytes`` stay whole. Every row is a document
     of its own, even if its id is null or shared, so repeated rows remove each other. An empty table
     gives an empty table. Other columns are kept; any named ``removed`` or ``kept`` are replaced.
+    A very long text is hashed piece by piece and judged whole; one task holds it and its phrases.
     """
     if least_bytes < 2 * HASHED_BYTES:
         raise ValueError(f"Repeats must be at least {2 * HASHED_BYTES} bytes long.")
@@ -124,10 +126,8 @@ def remove_repeats(
     )
 
 
-def _find_triggers(
-    data: np.ndarray, bounds: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each trigger starts, which text holds it, and its 128-bit digest as two integers."""
+def _trigger_starts(data: np.ndarray, width: int) -> np.ndarray:
+    """Where a string of ``width`` bytes starts whose smallest hash lies at one of its ends."""
     hashes = ((sliding_words(data) * GOLDEN) >> np.uint64(32)).astype(np.uint32)
     span = width - HASHED_BYTES + 1
     least, covered = hashes, 1
@@ -135,6 +135,19 @@ def _find_triggers(
         shift = min(covered, span - covered)
         least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
     starts = np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[span - 1 :]))
+    return starts[starts + width <= len(data)]
+
+
+def _find_triggers(
+    data: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each trigger starts, which text holds it, and its 128-bit digest as two integers."""
+    starts = np.concatenate(
+        [
+            at + _trigger_starts(data[at : at + PARSED_BYTES_AT_ONCE + width - 1], width)
+            for at in range(0, len(data) + 1, PARSED_BYTES_AT_ONCE)
+        ]
+    )
     rows = np.searchsorted(bounds, starts, "right") - 1
     is_inside = starts + width <= bounds[rows + 1]
     starts, rows, content = starts[is_inside], rows[is_inside], data.tobytes()
@@ -158,8 +171,8 @@ def _cut_phrases(
 ) -> Iterator[pa.RecordBatch]:
     """One row per phrase that ends in one of the shared ``triggers``.
 
-    Its ``context`` holds the ``lead`` bytes of the phrase before the trigger, and then what the
-    parse spells after it, as far as a repeat that holds the trigger must reach.
+    Its ``context`` holds the ``lead`` bytes of the phrase before the trigger, and then the phrases
+    after it, as far as a repeat that holds the trigger must reach. The ``cuts`` tell these apart.
 
     Runs of one word or line give the same row over and over. It is passed on once, and the stretch
     that its occurrences cover follows as a row without context, from ``start`` to ``end``.
@@ -169,6 +182,7 @@ def _cut_phrases(
             data, bounds = text_bytes(block["text"])
             starts, rows, digests = _find_triggers(data, bounds, width)
             phrase_starts = np.maximum(np.append(-1, starts)[:-1] + 1, bounds[rows])
+            phrase_ends = starts + width
 
             shared = block["triggers"].flatten().sort(by="trigger")
             triggers, pieces = (field.to_numpy() for field in shared.flatten())
@@ -199,6 +213,9 @@ def _cut_phrases(
                 "lead": leads.astype(np.int32),
                 "context": pa.array(contexts, pa.binary()),
             }
+            is_first = firsts == np.arange(len(firsts))
+            cuts = _cuts_between(phrase_ends, starts[is_first] + width, ends[is_first], reach)
+            distinct = pa.table(phrases).filter(is_first).append_column("cuts", cuts)
 
             recurs = (np.bincount(firsts)[firsts] > 1) & (ends - phrase_starts >= width + reach)
             rows, starts, ends = _join_spans(rows[recurs], phrase_starts[recurs], ends[recurs])
@@ -209,11 +226,23 @@ def _cut_phrases(
                 "start": (starts - bounds[rows]).astype(np.int32),
                 "end": (ends - bounds[rows]).astype(np.int32),
             }
-            distinct = pa.table(phrases).filter(firsts == np.arange(len(firsts)))
             both = pa.concat_tables([distinct, pa.table(stretches)], promote_options="default")
             yield from both.to_batches()
 
 
+def _cuts_between(
+    phrase_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, reach: int
+) -> pa.Array:
+    """For each stretch, the offsets at which phrases end inside it, packed as bytes."""
+    firsts = np.searchsorted(phrase_ends, starts, "right")
+    counts = np.maximum(np.searchsorted(phrase_ends, ends) - firsts, 0)
+    cuts = phrase_ends[ranges(firsts, counts)] - np.repeat(starts, counts)
+    cuts = cuts.astype(np.min_scalar_type(reach))
+    offsets = (np.append(0, np.cumsum(counts)) * cuts.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(cuts.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _join_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join the sorted spans that touch within a text. Positions run on from text to text."""
     ends = np.maximum.accumulate(ends)
@@ -239,6 +268,54 @@ def _as_strings(slices: np.ndarray, matrix: np.ndarray, lengths: np.ndarray) ->
     return np.hstack([first, matrix, last]).view(f"S{matrix.shape[1] + 8}").ravel()
 
 
+def _rank_phrases(
+    data: np.ndarray, seams: np.ndarray, tails: np.ndarray, cuts: pa.Array, reach: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The sorted dictionary of the phrases after the seams, and each parse suffix as their ranks.
+
+    Two phrases are compared only behind equal triggers, so each is held without the trigger that it
+    shares with the phrase before. Rank 0 is the empty phrase, which fills up the shorter suffixes.
+    """
+    packed, bounds = text_bytes(cuts)
+    offsets = packed.view(np.min_scalar_type(reach))
+    offsets, bounds = offsets.astype(np.int64), bounds // offsets.itemsize
+    counts = np.diff(bounds) + 1
+    edges = [np.insert(offsets, bounds[:-1], 0), np.insert(offsets, bounds[1:], tails)]
+    edges = np.append([0, 0], np.stack(edges, axis=1) + np.repeat(seams, counts)[:, None])
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    phrases = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)[::2]
+
+    encoded = phrases.dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    parse = np.zeros((len(seams), counts.max()), ">u4")
+    ranks = np.argsort(order)[encoded.indices.to_numpy()[1:]]
+    parse[np.arange(counts.max()) < counts[:, None]] = ranks
+    return encoded.dictionary.take(order), parse
+
+
+def _sort_parse(
+    slices: np.ndarray, dictionary: pa.Array, parse: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of the parse, and how many bytes each entry shares with the one before.
+
+    No whole phrase is a prefix of another, so the order of the ranks is that of the bytes.
+    Neighbours share their equal phrases, and the common start of the first two that differ.
+    """
+    order = np.argsort(_as_strings(slices, parse.view(np.uint8), np.count_nonzero(parse, axis=1)))
+    earlier, later = parse[order[:-1]], parse[order[1:]]
+    agrees = np.logical_and.accumulate(earlier == later, axis=1)
+    parting = np.arange(len(agrees)), agrees.argmin(axis=1)
+    one, other = (np.where(agrees[:, -1], 0, side[parting]) for side in (earlier, later))
+
+    letters, bounds = text_bytes(dictionary)
+    sizes = np.diff(bounds)
+    depth = sizes.max() + 1
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(letters, (0, depth)), depth)
+    is_beyond = np.arange(depth) >= np.minimum(sizes[one], sizes[other])[:, None]
+    differs = (windows[bounds[one]] != windows[bounds[other]]) | is_beyond
+    return order, sizes[earlier].sum(axis=1, where=agrees) + differs.argmax(axis=1)
+
+
 def _order_suffixes(bucket: pa.Table, width: int, reach: int) -> pa.Table:
     """The spans that repeats cover in some slices, and the distinct suffixes of hot ones."""
     data, bounds = text_bytes(bucket["context"].combine_chunks())
@@ -248,13 +325,8 @@ def _order_suffixes(bucket: pa.Table, width: int, reach: int) -> pa.Table:
     slices = np.unique(digests.view("S16").ravel(), return_inverse=True)[1]
     windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, reach), reach)
     backward = windows[seams][:, ::-1] * (np.arange(reach) < leads[:, None])
-    forward = windows[seams + reach] * (np.arange(reach) < tails[:, None])
-
-    # The suffix array of the parse, and how many bytes each entry shares with the one before.
-    parse_order = np.argsort(_as_strings(slices, forward, tails))
-    differs = forward[parse_order[1:]] != forward[parse_order[:-1]]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), reach)
-    common = np.minimum(common, np.minimum(tails[parse_order[1:]], tails[parse_order[:-1]]))
+    cuts = bucket["cuts"].combine_chunks()
+    parse_order, common = _sort_parse(slices, *_rank_phrases(data, seams, tails, cuts, reach))
 
     # The dictionary holds each distinct phrase once. Its suffixes are ranked by rising length,
     # each length from the one before; suffixes of different lengths never agree far enough.

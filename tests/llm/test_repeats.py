@@ -1,12 +1,17 @@
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scarpline.llm import repeats
+from scarpline.llm.buffers import text_bytes
 from scarpline.llm.repeats import remove_repeats, repeat_removal_report
 from tests.compare import assert_same_rows
 
@@ -45,7 +50,7 @@ def patchwork(least: int, seed: int) -> list[str]:
     return ["".join(cutting() for _ in range(draw.randrange(4))) for _ in range(60)]
 
 
-@pytest.mark.parametrize(("least", "piece_phrases"), [(16, 1000), (33, 2), (200, 5)])
+@pytest.mark.parametrize(("least", "piece_phrases"), [(16, 1000), (33, 2), (200, 5), (700, 3)])
 def test_patchwork_equals_brute_force(table, least, piece_phrases):
     texts = patchwork(least, seed=least)
     documents = table(list(enumerate(texts)), DOCUMENTS)
@@ -53,6 +58,33 @@ def test_patchwork_equals_brute_force(table, least, piece_phrases):
     assert [(list(map(tuple, row.removed)), row.kept) for row in rows] == brute_force(texts, least)
 
 
+@pytest.mark.parametrize(("width", "reach"), [(12, 4), (21, 12), (104, 96), (354, 346)])
+def test_phrase_ranks_order_the_parse_as_its_bytes_would(width, reach):
+    data, bounds = text_bytes(pa.array(patchwork(width + reach, seed=width)))
+    starts, rows, digests = repeats._find_triggers(data, bounds, width)
+    slices = np.unique(digests, axis=0, return_inverse=True)[1].ravel()
+    seams, ends = starts + width, np.minimum(starts + width + reach, bounds[rows + 1])
+    cuts = repeats._cuts_between(seams, seams, ends, reach)
+    dictionary, parse = repeats._rank_phrases(data, seams, ends - seams, cuts, reach)
+    phrases = dictionary.to_pylist()
+    spelled = [data[seam:end].tobytes() for seam, end in zip(seams, ends)]
+    assert phrases == sorted(set(phrases))
+    assert [b"".join(phrases[rank] for rank in ranks) for ranks in parse.tolist()] == spelled
+
+    order, common = repeats._sort_parse(slices, dictionary, parse)
+    suffixes = [(slices[row], spelled[row]) for row in order]
+    assert suffixes == sorted(suffixes)
+    for (own, earlier), (other, later), shared in zip(suffixes, suffixes[1:], common):
+        assert own != other or shared == len(os.path.commonprefix([earlier, later]))
+
+
+def test_hashing_in_pieces_finds_the_same_triggers(monkeypatch):
+    texts = text_bytes(pa.array(patchwork(33, seed=1)))
+    whole = repeats._find_triggers(*texts, 21)
+    monkeypatch.setattr(repeats, "PARSED_BYTES_AT_ONCE", 50)
+    assert all(map(np.array_equal, repeats._find_triggers(*texts, 21), whole))
+
+
 def test_null_and_shared_ids_and_clashing_names(table):
     passage, other = "a passage that is told twice", "another line, said just once"
     rows = [(None, f"<{passage}>"), (None, "x"), (1, f"({passage})"), (1, other)]
