@@ -37,6 +37,9 @@ PARSED_BYTES_AT_ONCE = 1 << 18
 # A task orders slices of about this many phrases together.
 BUCKET_PHRASES = 30_000
 
+# A trigger is hot if it ends more than one in this many shared phrases, so no more can be hot.
+MOST_HOT_TRIGGERS = 100_000
+
 PHRASE_SCHEMA = (
     "trigger long, trigger_check long, piece int, doc_key long, text_key int, start int, "
     "end int, lead int, context binary, cuts binary"
@@ -78,12 +81,11 @@ def remove_repeats(
     )
     counts = parse.groupBy("trigger").agg(F.sum("count").alias("count"))
     slices = counts.where(F.col("count") > 1).checkpoint()
-    pieces = F.ceil(F.col("count") / piece_phrases).alias("pieces")
+    phrase_count = slices.agg(F.sum("count")).first()[0] or 0
     shared = (
-        parse.drop("count")
-        .join(slices.hint("merge"), "trigger")
+        _with_pieces(parse, slices, phrase_count, piece_phrases)
         .groupBy("doc_key")
-        .agg(F.collect_set(F.struct("trigger", pieces)).alias("triggers"))
+        .agg(F.collect_set(F.struct("trigger", "pieces")).alias("triggers"))
     )
 
     # Both joins with the documents use the same key, so that they can share one shuffle.
@@ -96,7 +98,7 @@ def remove_repeats(
         .mapInArrow(lambda batches: _cut_phrases(batches, width, reach), PHRASE_SCHEMA)
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(tasks, math.ceil((slices.agg(F.sum("count")).first()[0] or 0) / BUCKET_PHRASES))
+    buckets = max(tasks, math.ceil(phrase_count / BUCKET_PHRASES))
     ordered = (
         phrases.withColumn("bucket", F.pmod(F.xxhash64("trigger", "piece"), F.lit(buckets)))
         .groupBy("bucket")
@@ -126,6 +128,28 @@ def remove_repeats(
     )
 
 
+def _with_pieces(
+    parse: DataFrame, slices: DataFrame, phrase_count: int, piece_phrases: int
+) -> DataFrame:
+    """Each document's triggers that have a slice, and in how many ``pieces`` that is ordered.
+
+    The documents of a hot trigger are dealt over as many salts as it has pieces. The salt is folded
+    into the join key; should two keys collide, a document is only told of a trigger that it lacks.
+    """
+    is_hot = F.col("count") > max(piece_phrases, phrase_count // MOST_HOT_TRIGGERS)
+    pieces = F.ceil(F.col("count") / piece_phrases)
+    key = F.col("trigger").bitwiseXOR(F.col("salt")).alias("key")
+    hot = slices.where(is_hot).select("trigger", pieces.alias("salts"))
+    dealt = (
+        parse.join(F.broadcast(hot), "trigger", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("doc_key"), F.coalesce("salts", F.lit(1))))
+        .select("doc_key", key)
+    )
+    salts = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
+    copied = slices.withColumn("salt", F.explode(salts))
+    return dealt.join(copied.select(key, "trigger", pieces.alias("pieces")).hint("merge"), "key")
+
+
 def _trigger_starts(data: np.ndarray, width: int) -> np.ndarray:
     """Where a string of ``width`` bytes starts whose smallest hash lies at one of its ends."""
     hashes = ((sliding_words(data) * GOLDEN) >> np.uint64(32)).astype(np.uint32)

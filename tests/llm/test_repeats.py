@@ -85,6 +85,15 @@ def test_hashing_in_pieces_finds_the_same_triggers(monkeypatch):
     assert all(map(np.array_equal, repeats._find_triggers(*texts, 21), whole))
 
 
+def test_a_trigger_of_every_document_is_joined_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
+    parse = spark.range(4000).select(F.col("id").alias("doc_key"), F.lit(7).alias("trigger"))
+    joined = repeats._with_pieces(parse, parse.groupBy("trigger").count(), 4000, 10)
+    loads = joined.groupBy(F.spark_partition_id(), "trigger", "pieces").count().toPandas()
+    assert set(zip(loads.trigger, loads.pieces)) == {(7, 400)}
+    assert loads["count"].sum() == 4000 and loads["count"].max() < 4000 / 8
+
+
 def test_null_and_shared_ids_and_clashing_names(table):
     passage, other = "a passage that is told twice", "another line, said just once"
     rows = [(None, f"<{passage}>"), (None, "x"), (1, f"({passage})"), (1, other)]
