@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scarpline.operators.skew import skewed_lookup
+
 CELL = ["cell_row", "cell_col"]
 
 # A float stands for the nearest fraction with no larger denominator, so that 0.025 is 1/40.
@@ -24,6 +26,9 @@ MOST_UNITS = 10**13
 # Pixels are dealt to tasks in squares of this side before each unfolds into many finer cells.
 DEALT_SIDE = 8
 
+# A pixel with no more weight is ignored: the place is level with the next centre, but for rounding.
+LEAST_WEIGHT = 1e-9
+
 
 @dataclass(frozen=True, order=True)
 class Grid:
@@ -53,14 +58,18 @@ class Grid:
         """A name for the grid's tables."""
         return "_".join(repr(float(measure)) for measure in astuple(self))
 
-    def cell_of(self, latitude: Column, longitude: Column) -> list[Column]:
-        """The row and column of the cell that holds a place."""
+    def position_of(self, latitude: Column, longitude: Column) -> list[Column]:
+        """How many cells north and east of the origin a place lies, with the fraction."""
         units = _units_per_degree(self)
         return [
-            F.floor((degrees * units - axis.origin) / axis.step)
+            (degrees * units - axis.origin) / axis.step
             for degrees, axis in zip((latitude, longitude), _axes(self, units))
         ]
 
+    def cell_of(self, latitude: Column, longitude: Column) -> list[Column]:
+        """The row and column of the cell that holds a place."""
+        return [F.floor(cells) for cells in self.position_of(latitude, longitude)]
+
     def centre_of(self, row: Column, col: Column) -> list[Column]:
         """The latitude and longitude of a cell's centre, each as the nearest double."""
         units = 2 * _units_per_degree(self)
@@ -113,6 +122,27 @@ def _paired_axes(source: Grid, target: Grid) -> list[tuple[_Axis, _Axis]]:
     return list(zip(_axes(source, units), _axes(target, units)))
 
 
+def _overlaps(
+    raster: DataFrame, position: Sequence[str], source: Grid, target: Grid
+) -> tuple[DataFrame, Column, float]:
+    """Each pixel once per cell that it meets; the area that they share; and that of a whole cell."""
+    pieces = raster
+    if target.step < source.step:
+        tasks = int(raster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        squares = (F.floor(F.col(index) / DEALT_SIDE) for index in position)
+        pieces = pieces.repartition(tasks, *squares)
+
+    area, cell_area = F.lit(1.0), 1.0
+    for index, name, (own, other) in zip(position, CELL, _paired_axes(source, target)):
+        start, end = own.edge(F.col(index)), own.edge(F.col(index) + 1)
+        met = F.sequence(other.index_at(start), other.index_at(end - 1))
+        pieces = pieces.withColumn(name, F.explode(met))
+        cell_start, cell_end = other.edge(F.col(name)), other.edge(F.col(name) + 1)
+        area *= F.least(end, cell_end) - F.greatest(start, cell_start)
+        cell_area *= other.step
+    return pieces, area, cell_area
+
+
 def regrid(
     raster: DataFrame, position: Sequence[str], value: str, source: Grid, target: Grid
 ) -> DataFrame:
@@ -125,27 +155,93 @@ def regrid(
     Towards a coarser grid, pixels are summed where they are read and only the sums are shuffled.
     Towards a finer one, the pixels are first spread over the cluster, since each makes many rows.
     """
-    pieces = raster.select(*position, F.col(value).cast("double")).toDF("row", "col", "value")
-    pieces = pieces.dropna()
-    if target.step < source.step:
-        tasks = int(raster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        squares = (F.floor(F.col(index) / DEALT_SIDE) for index in ("row", "col"))
-        pieces = pieces.repartition(tasks, *squares)
-
-    area, cell_area = F.lit(1.0), 1.0
-    for index, name, (own, other) in zip(("row", "col"), CELL, _paired_axes(source, target)):
-        start, end = own.edge(F.col(index)), own.edge(F.col(index) + 1)
-        met = F.sequence(other.index_at(start), other.index_at(end - 1))
-        pieces = pieces.withColumn(name, F.explode(met))
-        cell_start, cell_end = other.edge(F.col(name)), other.edge(F.col(name) + 1)
-        area *= F.least(end, cell_end) - F.greatest(start, cell_start)
-        cell_area *= other.step
+    pixels = raster.select(*position, F.col(value).cast("double")).toDF("row", "col", "value")
+    pieces, area, cell_area = _overlaps(pixels.dropna(), ("row", "col"), source, target)
     return pieces.groupBy(*CELL).agg(
         (F.sum(area * F.col("value")) / F.sum(area)).alias("value"),
         (F.sum(area) / cell_area).alias("coverage"),
     )
 
 
+def regrid_bands(
+    raster: DataFrame,
+    position: Sequence[str],
+    bands: Sequence[str],
+    source: Grid,
+    target: Grid,
+    layer: Sequence[str] = (),
+) -> DataFrame:
+    """Several ``bands`` of every ``layer``, such as a scene, regridded as by ``regrid`` in one go.
+
+    Each band is the mean of its own known pixels, and null in a cell that meets none of these.
+    """
+    pieces, area, _ = _overlaps(raster.select(*layer, *position, *bands), position, source, target)
+    means = (
+        (F.sum(area * F.col(band)) / F.sum(F.when(F.isnotnull(band), area))).alias(band)
+        for band in bands
+    )
+    return pieces.groupBy(*layer, *CELL).agg(*means)
+
+
+def regrid_classes(
+    raster: DataFrame,
+    position: Sequence[str],
+    label: Column,
+    source: Grid,
+    target: Grid,
+    layer: Sequence[str] = (),
+) -> DataFrame:
+    """A raster of classes on another grid. Classes cannot be averaged, so they vote by area.
+
+    Each cell of each ``layer`` gets the ``commonest`` label, or the greatest of several as common;
+    that label's ``share`` of the labelled area; the ``greatest`` label that it meets at all; and
+    its ``coverage`` by labelled pixels. Pixels with a null label are skipped.
+    """
+    pixels = raster.select(*layer, *position, label).toDF(*layer, "row", "col", "label")
+    pixels = pixels.where(F.isnotnull("label"))
+    pieces, area, cell_area = _overlaps(pixels, ("row", "col"), source, target)
+    votes = pieces.groupBy(*layer, *CELL, "label").agg(F.sum(area).alias("area"))
+    return votes.groupBy(*layer, *CELL).agg(
+        F.max(F.struct("area", "label"))["label"].alias("commonest"),
+        (F.max("area") / F.sum("area")).alias("share"),
+        F.max("label").alias("greatest"),
+        (F.sum("area") / cell_area).alias("coverage"),
+    )
+
+
+def interpolate(
+    raster: DataFrame,
+    position: Sequence[str],
+    value: str,
+    grid: Grid,
+    places: DataFrame,
+    place_count: int,
+) -> DataFrame:
+    """A raster's ``value`` at places, bilinear between the centres of the four pixels around each.
+
+    ``places`` are ``place_count`` distinct rows of ``latitude`` and ``longitude``. Null and absent
+    pixels leave their weight to the others, so the value levels off towards a void or the raster's
+    edge. A place without any known pixel around it has no row.
+
+    While the places are few, the raster is filtered where it is read and is never shuffled.
+    """
+    pixel, corners, weight = ["row", "col"], places.select("latitude", "longitude"), F.lit(1.0)
+    for name, cells in zip(pixel, grid.position_of(F.col("latitude"), F.col("longitude"))):
+        before = F.floor(cells - 0.5)
+        corners = corners.withColumn(name, F.explode(F.array(before, before + 1)))
+        weight *= 1 - F.abs(cells - 0.5 - F.col(name))
+    corners = corners.where(weight > LEAST_WEIGHT)
+
+    known = raster.select(*position, F.col(value).cast("double")).toDF(*pixel, "value").dropna()
+    wanted, most_pixels = corners.select(*pixel).distinct(), 4 * place_count
+    known = skewed_lookup(known, wanted, pixel, "left_semi", most_pixels)
+    return (
+        skewed_lookup(corners, known, pixel, "inner", most_pixels)
+        .groupBy("latitude", "longitude")
+        .agg((F.sum(weight * F.col("value")) / F.sum(weight)).alias("value"))
+    )
+
+
 def _centred_cells(position: Sequence[str], source: Grid, target: Grid) -> list[list[Column]]:
     """For each axis, the first cell whose centre lies in a pixel, and the first beyond it."""
     return [

@@ -1,16 +1,44 @@
 """Bringing rasters of different resolutions onto one grid, and reading that grid at points."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from scarpline.operators.regridding import CELL, Grid, regrid
+from pyspark.sql.types import StructType
+
+from scarpline import study
+from scarpline.operators.nearest import PLACE
+from scarpline.operators.regridding import (
+    CELL,
+    Grid,
+    interpolate,
+    regrid,
+    regrid_bands,
+    regrid_classes,
+)
 from scarpline.operators.skew import skewed_lookup
-from scarpline.plans.terrain import FLOW_CELL, FLOW_GRID, PIXEL_GRID, vegetation_index
-from scarpline.sources.folders import ensure_checkpoint_dir, new_folder, scratch_folder
-from scarpline.study import PIXEL
+from scarpline.plans.terrain import (
+    FLOW_CELL,
+    FLOW_GRID,
+    PIXEL_GRID,
+    TERRAIN_TABLES,
+    relief_bands,
+    vegetation_index,
+    wetness,
+)
+from scarpline.plans.zonation import risk_zones
+from scarpline.sources.folders import (
+    ensure_checkpoint_dir,
+    matching_paths,
+    new_folder,
+    scratch_folder,
+)
+from scarpline.sources.schemas import SCHEMAS
+from scarpline.study import MAP_CELL, PIXEL, TERRAIN_BANDS
+
+MAP_GRID = Grid(Fraction(1, study.MAP_CELLS_PER_DEGREE))
 
 # A grid coarser than the pixels, and a finer one whose origin lies inside a pixel.
 TARGET_GRIDS = (Grid(0.025), Grid(0.008, 0.003, 0.005))
@@ -40,6 +68,11 @@ def on_grid(rasters: Rasters, target: Grid) -> DataFrame:
     return reduce(DataFrame.unionByName, bands)
 
 
+def _by_band(rasters: Rasters) -> list[Column]:
+    """Aggregates that turn rows of ``band`` and ``value`` into one column per band."""
+    return [F.max(F.when(F.col("band") == band, F.col("value"))).alias(band) for band in rasters]
+
+
 def regrid_rasters(
     spark: SparkSession,
     data_dir: str,
@@ -91,7 +124,124 @@ def regridded_bands_at_points(
     )
     visited = points.select(*CELL).distinct().checkpoint()
     cell_count = visited.count()
-    bands = (F.max(F.when(F.col("band") == band, F.col("value"))).alias(band) for band in rasters)
+    bands = _by_band(rasters)
     cells = skewed_lookup(on_grid(rasters, target_grid), visited, CELL, "left_semi", cell_count)
     sampled = skewed_lookup(points, cells.groupBy(*CELL).agg(*bands), CELL, "left", cell_count)
     return sampled.select("point_id", *CELL, *rasters)
+
+
+def interpolated_bands_at_points(
+    spark: SparkSession,
+    data_dir: str,
+    pixel_grid: Grid = PIXEL_GRID,
+    flow_grid: Grid = FLOW_GRID,
+    scene_grid: Grid = PIXEL_GRID,
+) -> DataFrame:
+    """Elevation, flow and vegetation at every inspected point, bilinear between pixel centres.
+
+    Each raster is read on its own grid. Unlike the value of a point's pixel, these do not jump when
+    the point moves a few metres. A band is null where none of the four pixels around is known.
+    """
+    rasters = source_rasters(spark, data_dir, pixel_grid, flow_grid, scene_grid)
+    points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select("point_id", *PLACE)
+    places = points.select(*PLACE).distinct().checkpoint()
+    count = places.count()
+    values = [
+        interpolate(raster, position, band, grid, places, count).withColumn("band", F.lit(band))
+        for band, (raster, position, grid) in rasters.items()
+    ]
+    found = reduce(DataFrame.unionByName, values).groupBy(*PLACE).agg(*_by_band(rasters))
+    return skewed_lookup(points, found, PLACE, "left", count).select("point_id", *rasters)
+
+
+def regridded_terrain_bands(
+    spark: SparkSession,
+    data_dir: str,
+    target_grid: Grid = TARGET_GRIDS[0],
+    pixel_grid: Grid = PIXEL_GRID,
+    flow_grid: Grid = FLOW_GRID,
+    scene_grid: Grid = PIXEL_GRID,
+) -> DataFrame:
+    """The seven terrain bands on a grid of any step and origin, from rasters of any other.
+
+    Elevation, flow and vegetation are averaged by area. Slope, aspect, wetness, curvature and
+    position are then derived at the size of the new cells. Only cells with an elevation have a row.
+    """
+    rasters = source_rasters(spark, data_dir, pixel_grid, flow_grid, scene_grid)
+    elevation, flow, vegetation = (
+        regrid(raster, position, band, grid, target_grid).select(*CELL, "value").toDF(*PIXEL, band)
+        for band, (raster, position, grid) in rasters.items()
+    )
+    cell_metres = float(target_grid.step * 1000) * study.KM_PER_DEGREE
+    return (
+        relief_bands(elevation, pixel_metres=cell_metres)
+        .join(flow.hint("merge"), PIXEL, "left")
+        .join(vegetation.hint("merge"), PIXEL, "left")
+        .withColumn("twi", wetness())
+        .select(*PIXEL, *TERRAIN_BANDS)
+        .toDF(*CELL, *TERRAIN_BANDS)
+    )
+
+
+def regridded_risk_zones(
+    spark: SparkSession, data_dir: str, target_grid: Grid = TARGET_GRIDS[0]
+) -> DataFrame:
+    """The zonation maps on a grid of any step and origin, such as another agency's.
+
+    A cell takes the class with the largest ``share`` of its area, and the higher risk in a tie. A
+    majority can hide a small danger, so ``worst_class`` is the highest that it meets anywhere.
+    """
+    classes = F.lit([study.MASKED_CLASS, *study.RISK_COLOURS])
+    level = F.array_position(classes, F.col("risk_class")).cast("int")
+    zones = risk_zones(spark, data_dir)
+    return regrid_classes(zones, MAP_CELL, level, MAP_GRID, target_grid, ["layer"]).select(
+        "layer",
+        *CELL,
+        F.element_at(classes, F.col("commonest")).alias("risk_class"),
+        "share",
+        F.element_at(classes, F.col("greatest")).alias("worst_class"),
+        "coverage",
+    )
+
+
+def raster_import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pixel_grid: Grid = PIXEL_GRID,
+    flow_grid: Grid = FLOW_GRID,
+    scene_grid: Grid = PIXEL_GRID,
+) -> DataFrame:
+    """Make the four terrain tables from rasters of any step and origin, for all other jobs to use.
+
+    ``out_dir`` is meant to be a data folder that has no terrain yet; one that has is refused.
+    Heights and each scene's readings are averaged by area and rounded. Flow counts upstream cells,
+    so its mean is also rescaled to cells of the new size, and stays positive where it was. Returns
+    the number of ``rows`` in each ``table``.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    if any(matching_paths(spark, f"{out_dir}/{name}.parquet") for name in TERRAIN_TABLES):
+        raise ValueError(f"{out_dir} already has terrain tables; import into a folder without.")
+    dem, flow, scenes, seen = (
+        spark.read.parquet(f"{data_dir}/{name}.parquet") for name in TERRAIN_TABLES
+    )
+
+    readings = ["sr_b4", "sr_b5"]
+    seen = seen.select("scene_id", *PIXEL, *readings).distinct()
+    dem = regrid_bands(dem, PIXEL, ["elevation"], pixel_grid, PIXEL_GRID)
+    flow = regrid_bands(flow, FLOW_CELL, ["flow_accum"], flow_grid, FLOW_GRID)
+    seen = regrid_bands(seen, PIXEL, readings, scene_grid, PIXEL_GRID, ["scene_id"])
+    upstream = F.col("flow_accum") * float((flow_grid.step / FLOW_GRID.step) ** 2)
+    tables = [
+        dem.withColumn("elevation", F.rint("elevation")),
+        flow.withColumn("flow_accum", F.greatest(F.rint(upstream), F.signum(upstream))),
+        scenes.select(*StructType.fromDDL(SCHEMAS["scenes"]).names),
+        seen.withColumns({band: F.rint(band) for band in readings}),
+    ]
+
+    counts = []
+    for name, rows in zip(TERRAIN_TABLES, tables, strict=True):
+        declared, path = StructType.fromDDL(SCHEMAS[name]), f"{out_dir}/{name}.parquet"
+        rows.toDF(*declared.names).to(declared).write.parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.lit(name), F.count("*")).toDF("table", "rows"))
+    return reduce(DataFrame.unionByName, counts)
