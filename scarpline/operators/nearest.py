@@ -7,7 +7,8 @@ crowd, and no box has more than ``FAN_OUT`` parts.
 All places descend the tree together, one equi-join per level. Every edge of a box touches a site,
 so a box promises a site within some distance. A place keeps the best promise made to it, and opens
 only the boxes that are no farther than that. It thus meets a few hundred parts per level, whether
-its nearest site is next door or on another continent.
+its nearest site is next door or on another continent. Boxes of one level share no site, so a place
+that wants its k nearest keeps the k-th best promise instead.
 """
 
 import math
@@ -82,19 +83,26 @@ def _pack(sites: DataFrame, within: Sequence[str]) -> list[tuple[DataFrame, int]
     return [(roots, total), *reversed(levels)]
 
 
-def nearest_sites(
+def _bounds(promises: DataFrame, place: Sequence[str], count: int, tasks: int) -> DataFrame:
+    """Each place's open ``node``s, with the ``bound`` within which it is promised ``count`` sites."""
+    nodes, same_place = promises.groupBy(*place, "node"), Window.partitionBy(*place)
+    if count == 1:
+        best, bound = F.min("promise"), F.min("bound").over(same_place)
+    else:
+        best = F.slice(F.sort_array(F.collect_list("promise")), 1, count)
+        rising = F.sort_array(F.flatten(F.collect_list("bound").over(same_place)))
+        bound = F.coalesce(F.get(rising, count - 1), F.lit(math.inf))
+    return nodes.agg(best.alias("bound")).repartition(tasks, *place).withColumn("bound", bound)
+
+
+def _candidates(
     places: DataFrame,
     sites: DataFrame,
-    within: Sequence[str] = (),
-    length: Callable[[Column, Column], Column] = planar_length,
+    count: int,
+    within: Sequence[str],
+    length: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """For each distinct place, its ``distance`` to the nearest site, and that row as ``site``.
-
-    Both tables have a ``latitude`` and a ``longitude``. A place considers only the sites that share
-    its ``within`` columns, and has no row if there are none. Of sites that are equally near, the
-    least wins, comparing their columns in order. ``length`` turns the differences of latitude and
-    longitude into a distance, and must not fall as either grows in size.
-    """
+    """Each distinct place's ``count`` nearest sites, and any that tie with the last of them."""
     ensure_checkpoint_dir(places.sparkSession)
     place, node = [*within, *PLACE], [*within, "node"]
     latitude, longitude = map(F.col, PLACE)
@@ -112,17 +120,49 @@ def nearest_sites(
     opened = searches.withColumn("part", F.lit(0).cast("bigint")).checkpoint()
     for parts, size in _pack(sites, within):
         frontier = opened.select(*place, F.col("part").alias("node"))
-        bounded = (
-            skewed_lookup(frontier, parts, node, "inner", size)
-            .groupBy(*place, "node")
-            .agg(F.min(promise).alias("bound"))
-            .repartition(tasks, *place)
-            .withColumn("bound", F.min("bound").over(Window.partitionBy(*place)))
-            .checkpoint()
-        )
+        met = skewed_lookup(frontier, parts, node, "inner", size)
+        bounded = _bounds(met.withColumn("promise", promise), place, count, tasks).checkpoint()
         opened = skewed_lookup(bounded, parts, node, "inner", size).where(gap <= F.col("bound"))
+    return opened.select(*place, gap.alias("distance"), "site")
+
+
+def nearest_sites(
+    places: DataFrame,
+    sites: DataFrame,
+    within: Sequence[str] = (),
+    length: Callable[[Column, Column], Column] = planar_length,
+) -> DataFrame:
+    """For each distinct place, its ``distance`` to the nearest site, and that row as ``site``.
+
+    Both tables have a ``latitude`` and a ``longitude``. A place considers only the sites that share
+    its ``within`` columns, and has no row if there are none. Of sites that are equally near, the
+    least wins, comparing their columns in order. ``length`` turns the differences of latitude and
+    longitude into a distance, and must not fall as either grows in size.
+    """
+    return (
+        _candidates(places, sites, 1, within, length)
+        .groupBy(*within, *PLACE)
+        .agg(F.min(F.struct("distance", "site")).alias("nearest"))
+        .select(*within, *PLACE, "nearest.*")
+    )
+
+
+def ranked_sites(
+    places: DataFrame,
+    sites: DataFrame,
+    count: int,
+    within: Sequence[str] = (),
+    length: Callable[[Column, Column], Column] = planar_length,
+) -> DataFrame:
+    """As ``nearest_sites``, but the ``count`` nearest, each with its ``rank`` from 1.
+
+    Of the sites at one position only the least takes part, so a crowd fills a single rank.
+    """
+    if count < 1:
+        raise ValueError("Ask for at least one neighbour.")
+    by_distance = Window.partitionBy(*within, *PLACE).orderBy("distance", "site")
     return (
-        opened.groupBy(*place)
-        .agg(F.min(F.struct(gap.alias("distance"), "site")).alias("nearest"))
-        .select(*place, "nearest.*")
+        _candidates(places, sites, count, within, length)
+        .withColumn("rank", F.row_number().over(by_distance))
+        .where(F.col("rank") <= count)
     )
