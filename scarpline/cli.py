@@ -15,6 +15,7 @@ from scarpline.plans import (
     catalog,
     common_grid,
     cube_rainfall,
+    district_areas,
     districts,
     evaluation,
     feature_sets,
@@ -22,6 +23,7 @@ from scarpline.plans import (
     forest,
     map_features,
     maps,
+    neighbours,
     rainfall,
     safe_points,
     terrain,
@@ -46,6 +48,7 @@ JOBS = (
     terrain.build_map_grid,
     terrain.resample_terrain,
     common_grid.regrid_rasters,
+    common_grid.raster_import,
     band_store.stack_terrain_bands,
     maps.scenario_risk_maps,
     maps.storm_risk_maps,
@@ -79,6 +82,8 @@ QUERIES = (
     safe_points.first_accepted_points,
     safe_points.exclusion_mask,
     safe_points.event_clusters,
+    neighbours.nearest_slides_ranked,
+    neighbours.slide_spacing,
     rainfall.rain_year_files,
     rainfall.rain_file_audit,
     rainfall.daily_rain,
@@ -106,6 +111,9 @@ QUERIES = (
     terrain.coarse_terrain_grid,
     terrain.map_hillshade,
     common_grid.regridded_bands_at_points,
+    common_grid.interpolated_bands_at_points,
+    common_grid.regridded_terrain_bands,
+    common_grid.regridded_risk_zones,
     features.point_features,
     features.feature_loss_report,
     features.rain_file_years,
@@ -138,6 +146,8 @@ QUERIES = (
     districts.district_label_points,
     districts.district_event_counts,
     districts.district_risk_summary,
+    district_areas.district_terrain_summary,
+    district_areas.district_risk_areas,
 )
 STREAMS = (
     deliveries.stream_clean_events,
@@ -182,6 +192,7 @@ OPTIONS = {
     "cache_dir": ("--cache", {"help": "folder that keeps the rainfall axes between runs"}),
     "ratio": ("--ratio", {"type": int, "help": "safe points per slide"}),
     "buffer": ("--buffer", {"type": float, "help": "least degrees from a safe point to a slide"}),
+    "neighbours": ("--neighbours", {"type": int, "help": "nearest slide sites per point"}),
     "box": ("--box", {"type": float, "nargs": 4, "metavar": ("SOUTH", "NORTH", "WEST", "EAST")}),
     "map_step": ("--map-step", {"type": float, "help": "side of a map cell in degrees"}),
     "map_steps": ("--map-steps", {"type": float, "nargs": "+", "metavar": "DEGREES"}),
