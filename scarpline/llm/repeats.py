@@ -97,10 +97,13 @@ def remove_repeats(
         )
         .mapInArrow(lambda batches: _cut_phrases(batches, width, reach), PHRASE_SCHEMA)
     )
+    # Buckets go to the tasks in turn. Hashing so few would give some tasks several times as many.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(tasks, math.ceil(phrase_count / BUCKET_PHRASES))
+    buckets = tasks * max(1, math.ceil(phrase_count / (tasks * BUCKET_PHRASES)))
+    bucket_no = F.pmod(F.xxhash64("trigger", "piece"), F.lit(buckets)).cast("int")
     ordered = (
-        phrases.withColumn("bucket", F.pmod(F.xxhash64("trigger", "piece"), F.lit(buckets)))
+        phrases.withColumn("bucket", bucket_no)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _find_spans(bucket, width, reach), SPAN_SCHEMA)
     )
