@@ -42,6 +42,10 @@ PRIMES_AT_ONCE = 16
 ROOT_BITS = 128
 INVERSE_ITERATIONS = 3
 
+MODEL_SCHEMA = """
+    rows long, sums array<string>, eigenvalues array<double>, explained array<double>,
+    components array<double>"""
+
 
 class Whitening(NamedTuple):
     """What was fitted: the number of ``rows``, their ``sums``, and the leading components.
@@ -56,6 +60,20 @@ class Whitening(NamedTuple):
     explained: np.ndarray
     components: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored. The sums may outgrow a long, so they are text."""
+        row = {name: np.ravel(value).tolist() for name, value in self._asdict().items()}
+        row |= {"rows": self.rows, "sums": list(map(str, self.sums))}
+        return spark.createDataFrame([row], MODEL_SCHEMA)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitening":
+        """The model in a table that ``to_table`` made, to whiten later vectors the same way."""
+        rows, sums, *arrays = table.select(*cls._fields).first()
+        eigenvalues, explained, components = map(np.array, arrays)
+        components = components.reshape(len(eigenvalues), len(sums))
+        return cls(rows, tuple(map(int, sums)), eigenvalues, explained, components)
+
 
 def quantised(vector: Column, scale: int = QUANTA_PER_UNIT, offset: int = 0) -> Column:
     """``floor(scale * c) + offset`` of each entry; null if that is not finite or fits no long."""
@@ -349,6 +367,29 @@ def whiten(vectors: DataFrame, model: Whitening, vector_column: str = "vector")
     return vectors.withColumn("whitened", project(F.when(_is_usable(vector, dimension), vector)))
 
 
+def scaled_deviation(vector: Column, model: Whitening, whole_type: str = "long") -> Column:
+    """Exactly ``rows ** 2`` times a usable vector's squared distance from the fitted mean.
+
+    It is null where that does not fit ``whole_type``. For unit vectors a long is enough for some
+    forty million rows, and ``decimal(38, 0)`` for any corpus.
+    """
+    rows = F.lit(model.rows).cast(whole_type)
+    wholes, remainders = (
+        F.lit(np.array([divmod(total, model.rows)[part] for total in model.sums], np.int64))
+        for part in (0, 1)
+    )
+
+    def from_mean(entry: Column, place: Column) -> Column:
+        scaled = F.try_multiply(rows, F.try_subtract(entry.cast(whole_type), F.get(wholes, place)))
+        return F.try_subtract(scaled, F.get(remainders, place))
+
+    return F.aggregate(
+        F.transform(vector, from_mean),
+        F.lit(0).cast(whole_type),
+        lambda total, step: F.try_add(total, F.try_multiply(step, step)),
+    )
+
+
 def identity_error(whitened: DataFrame, width: int) -> float:
     """The largest absolute entry of the covariance of the ``whitened`` rows less the identity."""
 
@@ -379,29 +420,13 @@ def identity_error(whitened: DataFrame, width: int) -> float:
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable embedding's whitened value on each of the leading components.
 
-    ``deviation`` is exactly ``n ** 2`` times a vector's squared distance from the mean. It is null
-    where that does not fit a long, which for unit vectors begins at some forty million rows.
+    ``deviation`` is the vector's ``scaled_deviation`` as a long.
     """
     vector = quantised(F.col("embedding"), QUANTA_PER_UNIT, QUANTUM_OFFSET).alias("vector")
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", vector)
     model = fit_whitening(vectors)
     whitened = whiten(vectors, model)
-
-    rows = F.lit(model.rows).cast("long")
-    wholes, remainders = (
-        F.lit(np.array([divmod(total, model.rows)[part] for total in model.sums], np.int64))
-        for part in (0, 1)
-    )
-
-    def from_mean(entry: Column, place: Column) -> Column:
-        scaled = F.try_multiply(rows, F.try_subtract(entry, F.get(wholes, place)))
-        return F.try_subtract(scaled, F.get(remainders, place))
-
-    deviation = F.aggregate(
-        F.transform("vector", from_mean),
-        F.lit(0).cast("long"),
-        lambda total, step: F.try_add(total, F.try_multiply(step, step)),
-    )
+    deviation = scaled_deviation(F.col("vector"), model)
     return (
         whitened.select("vec_id", deviation.alias("deviation"), "whitened")
         .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
@@ -409,7 +434,7 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
-            rows.alias("n"),
+            F.lit(model.rows).cast("long").alias("n"),
             "deviation",
             "whitened",
             F.get(F.lit(model.explained), "place").alias("explained"),

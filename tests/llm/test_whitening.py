@@ -118,3 +118,22 @@ def test_without_variance_there_is_no_component(spark, table, tmp_path, rows):
     stored = table(list(enumerate(rows)), "vec_id long, embedding array<float>")
     stored.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 9])
+def test_a_stored_model_comes_back_to_the_last_bit(spark, table, out_dir, count):
+    entries = np.random.default_rng(4).integers(-99, 99, (count, 3)) + 2**62
+    model = fit_whitening(vectors(table, entries), components=2)
+    model.to_table(spark).write.parquet(out_dir)
+    again = whitening.Whitening.from_table(spark.read.parquet(out_dir))
+    assert again.sums == model.sums
+    assert all(np.array_equal(ours, theirs) for ours, theirs in zip(model, again))
+
+
+def test_deviations_beyond_a_long_are_exact_as_decimals(table):
+    entries = np.random.default_rng(5).integers(-(10**16), 10**16, (7, 3)).astype(object)
+    rows, vector = vectors(table, entries), F.col("vector")
+    model = fit_whitening(rows)
+    both = (whitening.scaled_deviation(vector, model, kind) for kind in ("long", "decimal(38, 0)"))
+    expected = ((7 * entries - entries.sum(axis=0)) ** 2).sum(axis=1)
+    assert rows.select(*both).collect() == [(None, exact) for exact in expected]
