@@ -428,6 +428,32 @@ def repair_conversations(messages: DataFrame, grammar: Grammar = CHAT) -> DataFr
     return whole.unionByName(_repaired(_conversations_in_parts(of_large, grammar), grammar))
 
 
+def repaired_messages(repaired: DataFrame) -> DataFrame:
+    """The repaired conversations as one row per message again, ready to be stored or trained on.
+
+    ``turn`` counts from 0 without gaps. ``given_turn`` is the turn that the message came with, and
+    null if it was inserted. Only the sizes of a large conversation's parts meet, not their texts.
+    """
+    parts = repaired.select(F.struct("conv_id").alias("key"), "part", "is_whole", "messages")
+    whole, cut = parts.where(F.col("is_whole")), parts.where(~F.col("is_whole"))
+    so_far = F.sum("size").over(Window.partitionBy("key").orderBy("part"))
+    sizes = cut.select("key", "part", F.size("messages").alias("size"))
+    starts = sizes.select("key", "part", (so_far - F.col("size")).alias("start"))
+    return (
+        whole.withColumn("start", F.lit(0).cast("long"))
+        .unionByName(cut.join(starts.hint("merge"), ["key", "part"]))
+        .select("key.conv_id", "start", F.posexplode_outer("messages").alias("place", "message"))
+        .where(F.isnotnull("place"))
+        .select(
+            "conv_id",
+            (F.col("start") + F.col("place")).alias("turn"),
+            "message.role",
+            "message.text",
+            F.col("message.turn").alias("given_turn"),
+        )
+    )
+
+
 def repair_summaries(repaired: DataFrame) -> DataFrame:
     """One row per repaired conversation: its counts, its ``audit`` and ``repaired_sha256``.
 

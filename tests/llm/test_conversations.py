@@ -157,3 +157,17 @@ def test_an_empty_table_and_unusable_grammars(table):
         Grammar((END,), {"agent": (END,), "assistant": (END,)}, ())
     with pytest.raises(ValueError, match="empty conversation"):
         Grammar(("user",), {"user": (END,)}, ())
+
+
+@pytest.mark.parametrize("part_messages", [3, conversations.PART_MESSAGES])
+def test_repaired_messages_are_renumbered_across_parts(table, monkeypatch, part_messages):
+    monkeypatch.setattr(conversations, "PART_MESSAGES", part_messages)
+    rows, lines = random_messages(seed=7), defaultdict(list)
+    found = conversations.repaired_messages(repair_conversations(table(rows, MESSAGES))).collect()
+    given = {(conv_id, turn, text) for conv_id, turn, _, text in rows}
+    for conv_id, turn, role, text, given_turn in sorted(found, key=lambda row: row.turn):
+        assert turn == len(lines[conv_id])
+        assert (conv_id, given_turn, text) in given or (given_turn, text) == (None, "")
+        lines[conv_id].append(f"{role}:{text}")
+    for conv_id, *_, digest in plain_summaries(rows):
+        assert hashlib.sha256("\n".join(lines[conv_id]).encode()).hexdigest() == digest
