@@ -66,3 +66,18 @@ def test_documents_are_sized_in_bytes_and_stored_by_shard(spark, table, tmp_path
     ]
     stored = write_document_shards(spark, str(tmp_path), f"{tmp_path}/out", shards=2).collect()
     assert [row.text for row in sorted(stored)] == texts
+
+
+def test_sampled_splitters_cut_where_a_full_sort_would(table):
+    draw, shards = random.Random(2), 7
+    given = [(n, draw.randrange(-500, 500) ** 3, draw.randint(1, 99)) for n in range(8000)]
+    total, before, middles = sum(size for *_, size in given), 0, {}
+    for doc_id, _, size in sorted(given, key=lambda row: (row[1], row[0])):
+        middles[doc_id], before = before + size / 2, before + size
+    slack = max(0.01 * total / shards, 99) / 2
+
+    rows = assign_shards(table(given, RECORDS), shards, F.col("key"), F.col("size")).collect()
+    assert len(rows) == len(given)
+    for row in rows:
+        around = (middles[row.doc_id] + off for off in (-slack, slack))
+        assert row.shard in {place * shards // total for place in around}

@@ -3,6 +3,7 @@ import hashlib
 import random
 import struct
 
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.errors import PythonException
@@ -34,6 +35,14 @@ def test_odd_pages_come_back_with_their_revisits(spark, table, tmp_path, as_if_l
     assert_same_rows(archived_pages(spark, str(tmp_path)), expected)
 
 
+def test_the_pages_come_back_as_a_plain_grouping_says(spark, small_dir):
+    stored = pq.read_table(f"{small_dir}/pages.parquet").to_pylist()
+    pages = sorted((page["page_id"], page["html"] or "") for page in stored)
+    last = {html: page_id for page_id, html in pages}
+    expected = [described(n, html, last[html] if last[html] != n else None) for n, html in pages]
+    assert_same_rows(archived_pages(spark, small_dir), expected)
+
+
 def test_no_pages_give_an_empty_archive(spark, table, tmp_path):
     table([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archived_pages(spark, str(tmp_path)).collect() == []
