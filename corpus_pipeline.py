@@ -53,9 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     whole = docs.select(F.struct("*").alias("doc"))
-    marked = decontamination.mark_leaks(
-        whole, benchmark, id_column="doc.doc_id", text_column="doc.text"
-    )
+    marked = decontamination.mark_leaks(whole, benchmark, text_column="doc.text")
     return marked.where(F.size("leaks") == 0).select("doc.*")
 
 
