@@ -16,21 +16,23 @@ a window is looked for as it is.
 import logging
 import math
 import string
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, reduce
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scarpline.llm.buffers import GOLDEN, ranges, sliding_words, text_blocks, text_bytes
-from scarpline.operators.skew import skewed_lookup
-from scarpline.sources.folders import ensure_checkpoint_dir
+from scarpline.sources.folders import put_marker, qualified, scratch_folder, task_file_system
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +43,8 @@ TARGET_RECALL = 0.95
 SHORTEST_EDITED_BYTES = 24
 LONGEST_PART_BYTES = 512
 
-# The index of one pass over the documents travels with its tasks, at up to 25 kB per part.
-ITEMS_PER_PASS = 2000
+# A task holds the index of one share of the items at a time, at up to 25 kB per part.
+PARTS_PER_SHARE = 2000
 
 # Windows start at every few bytes, and items are indexed at as many shifts. An item is compared
 # over the largest of these window sizes that fits it at every shift.
@@ -377,19 +379,61 @@ class ItemIndex:
         return matches
 
 
-def _item_batches(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The ids and normalised texts of the distinct items, one pass's worth at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    batch, parts = [], 0
-    for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator():
-        if item := normalise(pa.array([text], pa.string()))[0].tobytes().rstrip():
-            batch.append((item_id, item))
-            parts += _part_count(item)
-        if parts >= ITEMS_PER_PASS:
-            yield batch
-            batch, parts = [], 0
-    if batch:
-        yield batch
+class _Share(NamedTuple):
+    """Some of a benchmark's items: the ids of those that have a word, and their index."""
+
+    item_ids: list[int | None]
+    index: ItemIndex
+
+    @property
+    def recall(self) -> float:
+        return self.index.windows.recall if self.index.windows else 1.0
+
+
+def _index_share(items: pa.Table, tuning: tuple) -> _Share:
+    items = items.sort_by([(name, "ascending") for name in ("item_id", "text")])
+    data, bounds = normalise(items["text"].combine_chunks())
+    texts = [data[start:end].tobytes().rstrip() for start, end in pairwise(bounds)]
+    item_ids = [item_id for item_id, text in zip(items["item_id"].to_pylist(), texts) if text]
+    return _Share(item_ids, ItemIndex(list(filter(None, texts)), *tuning))
+
+
+def _store_shares(items: DataFrame, shares: int, tuning: tuple) -> dict[str, float]:
+    """Let tasks index the items share by share, into the shared folder; give each file's recall.
+
+    Every attempt writes under a name of its own, so what a lost task left is never read.
+    """
+    spark = items.sparkSession
+    folder = qualified(spark, scratch_folder(spark, "indexes"))
+    put_marker(spark, f"{folder}/_STARTED")
+
+    def store(own: pa.Table) -> pa.Table:
+        share, path = _index_share(own, tuning), f"{folder}/{uuid.uuid4().hex}"
+        file_system, location = task_file_system(path)
+        with file_system.open_output_stream(location) as file:
+            file.write(cloudpickle.dumps(share))
+        return pa.table({"path": [path], "recall": [share.recall]})
+
+    share_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)).cast("int")
+    dealt = items.withColumn("share", share_no).repartitionById(shares, "share")
+    return dict(dealt.groupBy("share").applyInArrow(store, "path string, recall double").collect())
+
+
+def _load_share(path: str) -> _Share:
+    file_system, location = task_file_system(path)
+    with file_system.open_input_file(location) as file:
+        return cloudpickle.loads(file.read())
+
+
+def _find_leaks(texts: pa.Array, shares: Iterable[_Share]) -> pa.Array:
+    """For each text, the ids of the items that it holds, each with its fewest edits."""
+    least = [{} for _ in range(len(texts))]
+    for item_ids, index in shares:
+        for block in text_blocks(texts, SIEVED_BYTES_AT_ONCE):
+            for (row, item), edits in index.search(texts[block]).items():
+                own, item_id = least[block.start + row], item_ids[item]
+                own[item_id] = min(edits, own.get(item_id, edits))
+    return pa.array([list(own.items()) for own in least], LEAKS_TYPE)
 
 
 def mark_leaks(
@@ -397,7 +441,6 @@ def mark_leaks(
     benchmark: DataFrame,
     edit_share: float = EDIT_SHARE,
     target_recall: float = TARGET_RECALL,
-    id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 42,
 ) -> DataFrame:
@@ -407,62 +450,35 @@ def mark_leaks(
     at most ``edit_share`` of the item's bytes in edits away. Every match is verified, and verbatim
     copies are always found. Of copies with all the edits allowed, scattered at random, the share
     ``target_recall`` is found; a warning says so if that is out of reach. An item counts only as a
-    whole, however long. One of under 24 bytes counts only unedited and as whole words. Up to 2,000
-    items of ordinary length are looked for as the documents are read, without a shuffle. More take
-    one pass per 2,000 and a join. Very long texts are searched whole, a megabyte at a time.
+    whole, however long. One of under 24 bytes counts only unedited and as whole words. Very long
+    texts are searched whole, a megabyte at a time.
+
+    The documents are read once and never shuffled. The index of up to 2,000 items of ordinary
+    length travels with the tasks. More are indexed by the executors in shares of about that size,
+    and every batch of texts is searched with one share after another.
 
     Null and empty texts hold nothing, and items that are null or have no word match nothing. Null
     ids, of documents or items, are treated like any other. Repeated items count once, and repeated
     documents are all marked. Without items nothing leaks, and no documents give an empty table.
     Other columns of the documents are kept; one named ``leaks`` is replaced.
     """
-
-    def leaks_among(items: list[tuple[int | None, bytes]]) -> Column:
-        item_ids = [item_id for item_id, _ in items]
-        index = ItemIndex([item for _, item in items], edit_share, target_recall, seed)
-        if index.windows:
-            recall, walks = index.windows.recall, index.windows.walks
-            level = logging.WARNING if recall < target_recall else logging.INFO
-            log.log(level, "Recall of fully edited items: %.3f by %d walks.", recall, walks)
-
-        @F.arrow_udf(from_arrow_type(LEAKS_TYPE))
-        def search(texts: pa.Array) -> pa.Array:
-            least = [{} for _ in range(len(texts))]
-            for block in text_blocks(texts, SIEVED_BYTES_AT_ONCE):
-                for (row, item), edits in index.search(texts[block]).items():
-                    own, item_id = least[block.start + row], item_ids[item]
-                    own[item_id] = min(edits, own.get(item_id, edits))
-            return pa.array([list(own.items()) for own in least], LEAKS_TYPE)
-
-        return F.sort_array(search(F.make_valid_utf8(text_column)))
-
-    no_leaks = F.array().cast(from_arrow_type(LEAKS_TYPE))
-    batches = _item_batches(benchmark)
-    first, second = next(batches, None), next(batches, None)
-    if not second:
-        return documents.withColumn("leaks", leaks_among(first) if first else no_leaks)
-
-    # A task holds one index at a time, so the finds of several passes are joined back.
-    ensure_checkpoint_dir(documents.sparkSession)
-    keys = [
-        F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("doc_key"),
-        F.xxhash64(text_column).alias("text_key"),
-    ]
-    passes = [
-        documents.select(*keys, F.inline(leaks_among(items))).checkpoint()
-        for items in chain([first, second], batches)
-    ]
-    matches = reduce(DataFrame.unionByName, passes)
-    leaks = (
-        matches.groupBy("doc_key", "text_key", "item_id")
-        .agg(F.min("edits").alias("edits"))
-        .groupBy("doc_key", "text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("leaks"))
-    )
-    keyed = documents.drop("leaks").select(F.struct("*").alias("document"), *keys)
-    return skewed_lookup(keyed, leaks, ["doc_key", "text_key"], "left", matches.count()).select(
-        "document.*", F.coalesce("leaks", no_leaks).alias("leaks")
-    )
+    tuning = edit_share, target_recall, seed
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.where(F.col("text") != "").distinct()
+    parts = items.agg(F.sum(F.ceil(F.octet_length("text") / LONGEST_PART_BYTES))).first()[0] or 0
+    if parts <= PARTS_PER_SHARE:
+        carried, stored = [_index_share(items.toArrow(), tuning)], {}
+    else:
+        carried, stored = [], _store_shares(items, math.ceil(parts / PARTS_PER_SHARE), tuning)
+    recall = min([share.recall for share in carried] + list(stored.values()))
+    level = logging.WARNING if recall < target_recall else logging.INFO
+    log.log(level, "Recall of fully edited items: %.3f.", recall)
+
+    @F.arrow_udf(from_arrow_type(LEAKS_TYPE))
+    def search(texts: pa.Array) -> pa.Array:
+        return _find_leaks(texts, carried or map(_load_share, stored))
+
+    return documents.withColumn("leaks", F.sort_array(search(F.make_valid_utf8(text_column))))
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:

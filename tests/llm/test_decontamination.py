@@ -128,9 +128,9 @@ def test_documents_are_judged_like_brute_force(spark, tiny_dir):
     assert any(row.contaminated for row in rows)
 
 
-@pytest.mark.parametrize("items_per_pass", [3, decontamination.ITEMS_PER_PASS])
-def test_odd_rows_in_one_pass_or_several(table, as_if_large, monkeypatch, items_per_pass):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
+@pytest.mark.parametrize("parts_per_share", [3, decontamination.PARTS_PER_SHARE])
+def test_odd_rows_with_one_share_or_several(table, as_if_large, monkeypatch, parts_per_share):
+    monkeypatch.setattr(decontamination, "PARTS_PER_SHARE", parts_per_share)
     item, nameless, long = prose(1, 100), prose(2, 24), prose(3, 1200)
     items = [(1, item), (1, item), (None, nameless), (3, long), (4, None), (5, ""), (6, "the")]
     cases = [
@@ -159,6 +159,16 @@ def test_one_pass_reads_and_searches_the_texts_once(spark, tiny_dir, capsys):
     assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
 
 
+def test_many_shares_find_the_same_leaks_in_one_scan(spark, tiny_dir, monkeypatch, capsys):
+    expected = decontamination.contamination_report(spark, tiny_dir).collect()
+    monkeypatch.setattr(decontamination, "PARTS_PER_SHARE", 30)
+    report = decontamination.contamination_report(spark, tiny_dir)
+    report.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+    assert sorted(report.collect()) == sorted(expected)
+
+
 def test_empty_tables(table):
     rows = [(1, prose(1, 100))]
     assert mark_leaks(table([], DOCUMENTS), table(rows, ITEMS)).collect() == []
