@@ -44,7 +44,7 @@ def _edges(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
 
 
 def _pieces(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each edge cell by cell, with what it adds ``inside`` that cell and to all cells ``onward``."""
+    """Each edge cell by cell, with what it adds ``inside`` that cell and to those ``onward``."""
     x1, y1, x2, y2, row, col = map(F.col, ("x1", "y1", "x2", "y2", *CELL))
     south, north = F.least(y1, y2), F.greatest(y1, y2)
     low, high = F.greatest(south, row), F.least(north, row + 1)

@@ -84,7 +84,7 @@ def _pack(sites: DataFrame, within: Sequence[str]) -> list[tuple[DataFrame, int]
 
 
 def _bounds(promises: DataFrame, place: Sequence[str], count: int, tasks: int) -> DataFrame:
-    """Each place's open ``node``s, with the ``bound`` within which it is promised ``count`` sites."""
+    """Each place's open nodes, with the ``bound`` within which it is promised ``count`` sites."""
     nodes, same_place = promises.groupBy(*place, "node"), Window.partitionBy(*place)
     if count == 1:
         best, bound = F.min("promise"), F.min("bound").over(same_place)

@@ -125,7 +125,7 @@ def _paired_axes(source: Grid, target: Grid) -> list[tuple[_Axis, _Axis]]:
 def _overlaps(
     raster: DataFrame, position: Sequence[str], source: Grid, target: Grid
 ) -> tuple[DataFrame, Column, float]:
-    """Each pixel once per cell that it meets; the area that they share; and that of a whole cell."""
+    """Each pixel once per cell that it meets; their shared area; and that of a whole cell."""
     pieces = raster
     if target.step < source.step:
         tasks = int(raster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
