@@ -11,7 +11,8 @@ components are known to more digits than a double holds. Each step is a Spark jo
 3. Tasks isolate one real root each by exact bisection, and find the null space of the scatter less
    that root by inverse iteration in long decimals.
 
-Only the first step grows with the rows. The others grow with the dimension alone.
+Only the first step grows with the rows. The others grow with the dimension alone. Its sums can be
+stored with ``moment_table``, so a corpus that gains or loses vectors is not read again.
 """
 
 import decimal
@@ -36,7 +37,8 @@ DIGIT_BITS = 31
 
 # Residues of this size can be multiplied, and 2 ** 13 of the products added, within 64 bits.
 PRIME_BITS = 25
-PRIMES_AT_ONCE = 16
+# Primes share a reduction only while their matrices together have no more entries than this.
+RESIDUES_AT_ONCE = 1 << 16
 
 # Roots are found to this many bits. Roots that agree in all of them count as one repeated root.
 ROOT_BITS = 128
@@ -108,10 +110,14 @@ def _exact_products(rows: np.ndarray) -> np.ndarray:
     return sum(products[i, :, j] << LIMB_BITS * (i + j) for i in places for j in places)
 
 
-def exact_moments(vectors: DataFrame, dimension: int) -> np.ndarray:
-    """The sum of ``y y'`` over all rows, where ``y`` is a ``vector`` with a 1 appended.
+def moment_table(
+    vectors: DataFrame, dimension: int, vector_column: str = "vector", removed: bool = False
+) -> DataFrame:
+    """All that a fit needs to know of the vectors of one length, in a table that does not grow.
 
-    Its last row holds the sums and the number of the vectors.
+    It holds the digits of ``exact_moments``. The union of several such tables stands for all their
+    vectors, less those of the tables made as ``removed``; see ``fit_to_moments``. Vectors that are
+    null, hold a null or have another length are ignored, and without any the table is empty.
     """
     upper = np.triu_indices(dimension + 1)
 
@@ -127,13 +133,23 @@ def exact_moments(vectors: DataFrame, dimension: int) -> np.ndarray:
             entries, shifts = np.arange(len(digits)), np.full(len(digits), shift)
             yield pa.record_batch({"entry": entries, "shift": shifts, "digit": digits})
 
-    summed = (
-        vectors.mapInArrow(add_up, "entry long, shift long, digit long")
+    return (
+        vectors.select(F.col(vector_column).cast("array<long>").alias("vector"))
+        .where(_is_usable(F.col("vector"), dimension))
+        .mapInArrow(add_up, "entry long, shift long, digit long")
         .groupBy("entry", "shift")
-        .agg(F.sum("digit"))
-        .toArrow()
+        .agg((F.sum("digit") * (-1 if removed else 1)).alias("digit"))
+        .withColumn("dimension", F.lit(dimension))
     )
-    entries, shifts, digits = (column.to_numpy() for column in summed.columns)
+
+
+def _merged_moments(tables: DataFrame) -> np.ndarray:
+    summed = tables.groupBy("dimension", "entry", "shift").agg(F.sum("digit")).toArrow()
+    dimensions, entries, shifts, digits = (column.to_numpy() for column in summed.columns)
+    dimension = int(dimensions.max(initial=0))
+    if (dimensions != dimension).any():
+        raise ValueError("Moments of vectors of different lengths cannot be merged.")
+    upper = np.triu_indices(dimension + 1)
     totals = np.zeros(len(upper[0]), object)
     np.add.at(totals, entries, digits.astype(object) << shifts.astype(object))
     moments = np.zeros((dimension + 1, dimension + 1), object)
@@ -141,6 +157,14 @@ def exact_moments(vectors: DataFrame, dimension: int) -> np.ndarray:
     return moments
 
 
+def exact_moments(vectors: DataFrame, dimension: int) -> np.ndarray:
+    """The sum of ``y y'`` over all rows, where ``y`` is a ``vector`` with a 1 appended.
+
+    Its last row holds the sums and the number of the vectors. Without any, it is a single 0.
+    """
+    return _merged_moments(moment_table(vectors, dimension))
+
+
 # Its characteristic polynomial
 
 
@@ -201,15 +225,16 @@ def characteristic_polynomial(spark: SparkSession, scatter: np.ndarray) -> list[
     """
     size = len(scatter)
     primes = _primes_beyond(2 * (scatter.trace() // size + 2) ** size)
+    at_once = max(1, RESIDUES_AT_ONCE // size**2)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item in batch["id"].to_pylist():
-                own = primes[item * PRIMES_AT_ONCE :][:PRIMES_AT_ONCE]
+                own = primes[item * at_once :][:at_once]
                 residues = list(_polynomials_modulo(scatter, own))
                 yield pa.record_batch({"prime": own, "residues": residues})
 
-    items = _work_items(spark, math.ceil(len(primes) / PRIMES_AT_ONCE))
+    items = _work_items(spark, math.ceil(len(primes) / at_once))
     coefficients, modulus = np.zeros(size + 1, object), 1
     for prime, residues in items.mapInArrow(solve, "prime long, residues array<long>").collect():
         missing = (np.array(residues, object) - coefficients) % prime
@@ -309,13 +334,29 @@ def fit_whitening(
     vectors = vectors.select(F.col(vector_column).cast("array<long>").alias("vector"))
     lengths = vectors.where(_is_usable(vector, F.size(vector)) & (F.size(vector) > 0))
     dimension = -(lengths.agg(F.mode(-F.size(vector), deterministic=True)).first()[0] or 0)
-    if not dimension:
+    return _fit(spark, exact_moments(vectors, dimension), components)
+
+
+def fit_to_moments(tables: DataFrame, components: int = COMPONENTS) -> Whitening:
+    """Fit to a union of ``moment_table``s: to the last bit, as if the vectors that stay were read.
+
+    Only vectors that were added may be removed. Where that leaves a negative count or variance, or
+    the tables are of different lengths, the fit is refused.
+    """
+    return _fit(tables.sparkSession, _merged_moments(tables), components)
+
+
+def _fit(spark: SparkSession, moments: np.ndarray, components: int) -> Whitening:
+    dimension, rows, sums = len(moments) - 1, moments[-1, -1], moments[-1, :-1]
+    if not dimension or not moments.any():
         return Whitening(0, (), np.zeros(0), np.zeros(0), np.zeros((0, 0)))
 
-    moments = exact_moments(vectors.where(_is_usable(vector, dimension)), dimension)
-    rows, sums = moments[-1, -1], moments[-1, :-1]
     scatter = rows * moments[:-1, :-1] - np.outer(sums, sums)
-    polynomial = characteristic_polynomial(spark, scatter)
+    is_possible = rows > 0 and scatter.diagonal().min() >= 0
+    polynomial = characteristic_polynomial(spark, scatter) if is_possible else []
+    # The signs of the coefficients alternate just if no eigenvalue is negative.
+    if not is_possible or any((-1) ** n * value < 0 for n, value in enumerate(polynomial[::-1])):
+        raise ValueError("No vectors have these moments; some were removed that were never added.")
     wanted = min(components, dimension - next(n for n, value in enumerate(polynomial) if value))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

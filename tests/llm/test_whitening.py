@@ -137,3 +137,32 @@ def test_deviations_beyond_a_long_are_exact_as_decimals(table):
     both = (whitening.scaled_deviation(vector, model, kind) for kind in ("long", "decimal(38, 0)"))
     expected = ((7 * entries - entries.sum(axis=0)) ** 2).sum(axis=1)
     assert rows.select(*both).collect() == [(None, exact) for exact in expected]
+
+
+def test_stored_moments_gain_and_lose_vectors_to_the_last_bit(spark, table, out_dir):
+    draw = np.random.default_rng(6)
+    first, second = draw.integers(-99, 99, (2, 30, 4))
+    outliers = draw.integers(-(2**62), 2**62, (3, 4)).tolist()
+    odd = [[None, 1, 2, 3], [1], None]
+    changes = [([*first.tolist(), *outliers, *odd], False), (second, False), (outliers, True)]
+    for rows, removed in changes:
+        moments = whitening.moment_table(vectors(table, rows), 4, removed=removed)
+        moments.write.mode("append").parquet(out_dir)
+    model = whitening.fit_to_moments(spark.read.parquet(out_dir))
+    afresh = fit_whitening(vectors(table, np.vstack([first, second])))
+    assert model.rows == 60
+    assert all(np.array_equal(ours, theirs) for ours, theirs in zip(model, afresh))
+
+
+def test_moments_that_cancel_or_that_no_vectors_have(table):
+    rows = [[0, 0], [9, 9], [-9, -9], [4, 4]]
+    added = whitening.moment_table(vectors(table, rows), 2)
+
+    def fit_without(others: list):
+        gone = whitening.moment_table(vectors(table, others), len(others[0]), removed=True)
+        return whitening.fit_to_moments(added.union(gone))
+
+    assert fit_without(rows).rows == 0
+    for never_added in ([[1, -1]], [[99, 0]], rows * 2, [[1, 2, 3]]):
+        with pytest.raises(ValueError):
+            fit_without(never_added)
