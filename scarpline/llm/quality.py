@@ -7,7 +7,8 @@ over to words that no example had, so shouting or stuttering is recognised in an
 The regression is trained online by follow-the-regularised-leader (FTRL-Proximal, McMahan et al.
 2013), whose L1 penalty leaves most weights at exactly zero. The examples are dealt into shares of a
 few megabytes, which are learned side by side, and the shares' states are averaged after every
-epoch. A score is then one sparse dot product, worked out where the text is read.
+epoch. A stored state goes on learning when more labels come. A score is one sparse dot product,
+worked out where the text is read.
 """
 
 import logging
@@ -95,6 +96,31 @@ class QualityModel(NamedTuple):
         return cls(rows["feature"].to_numpy(), rows["weight"].to_numpy())
 
 
+class Learner(NamedTuple):
+    """All that training remembers of its examples, for every feature; see ``_run_epoch``."""
+
+    pull: np.ndarray
+    squares: np.ndarray
+
+    def model(self, training: Training = Training()) -> QualityModel:
+        """The weights under the ``training`` that led here. A larger ``l1`` gives fewer."""
+        weights = training.leader(*self)
+        return QualityModel(np.flatnonzero(weights), weights[weights != 0])
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The state of each ``feature`` that was met, to be stored."""
+        met = np.flatnonzero(np.any(self, axis=0))
+        rows = pa.table({"feature": met, "pull": self.pull[met], "squares": self.squares[met]})
+        return spark.createDataFrame(rows, "feature long, pull float, squares float")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Learner":
+        """The state in a table that ``to_table`` made."""
+        rows, state = table.toArrow(), np.zeros((2, FEATURES), np.float32)
+        state[:, rows["feature"].to_numpy()] = [rows[name].to_numpy() for name in cls._fields]
+        return cls(*state)
+
+
 # From texts to sparse vectors
 
 
@@ -295,6 +321,25 @@ def fit_quality_model(
     Of more than ``training.most_examples``, a seeded sample is taken. The model does not depend on
     the order or partitioning of the rows. Without examples it scores every text 0.5.
     """
+    columns = id_column, text_column, label_column
+    return learn_quality(documents, labels, None, training, *columns).model(training)
+
+
+def learn_quality(
+    documents: DataFrame,
+    labels: DataFrame,
+    earlier: Learner | None = None,
+    training: Training = Training(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+) -> Learner:
+    """Train as ``fit_quality_model`` does, going on from an ``earlier`` state if there is one.
+
+    Weights that earlier examples settled move little, and those of unseen n-grams move fast. So a
+    new kind of junk is learned from its own labels, without the texts of before. The bound on
+    examples holds for each call. Without examples the state stays as it was.
+    """
     ensure_checkpoint_dir(documents.sparkSession)
     row_id, label = F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")
     examples = _examples(
@@ -302,11 +347,10 @@ def fit_quality_model(
         labels.select(row_id, label).where(F.col("label").isin(0, 1)),
         training,
     )
-    state = np.zeros((2, FEATURES), np.float32)
+    state = np.stack(earlier) if earlier else np.zeros((2, FEATURES), np.float32)
     for _ in range(training.epochs):
         state = _run_epoch(examples, state, training)
-    weights = training.leader(*state)
-    return QualityModel(np.flatnonzero(weights), weights[weights != 0])
+    return Learner(*state)
 
 
 # Scoring
