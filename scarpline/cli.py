@@ -24,6 +24,7 @@ from scarpline.plans import (
     map_features,
     maps,
     neighbours,
+    rain_series,
     rainfall,
     safe_points,
     terrain,
@@ -31,7 +32,7 @@ from scarpline.plans import (
     zonation,
 )
 from scarpline.sources.csv_files import CSV_EXPORT
-from scarpline.streaming import deliveries
+from scarpline.streaming import cube_arrivals, deliveries
 
 log = logging.getLogger("scarpline")
 
@@ -68,6 +69,7 @@ JOBS = (
     cube_rainfall.rain_cube_decode,
     cube_rainfall.rain_cube_import,
     cube_rainfall.point_rain_from_cubes,
+    rain_series.daily_rain_from_cubes,
     rainfall.rain_archive_load,
     features.enrich_catalog,
     features.match_rain_by_year,
@@ -96,6 +98,9 @@ QUERIES = (
     rainfall.rain_coverage_report,
     cube_rainfall.rain_cube_headers,
     cube_rainfall.storm_rain_from_cubes,
+    rain_series.regridded_daily_rain,
+    rain_series.scenario_recurrence,
+    rain_series.rain_product_comparison,
     terrain.slope_aspect,
     terrain.terrain_curvature,
     terrain.topographic_position,
@@ -157,6 +162,7 @@ STREAMS = (
     deliveries.stream_score_plots,
     deliveries.stream_scenario_alerts,
     deliveries.stream_vegetation_index,
+    cube_arrivals.stream_rain_mosaic,
 )
 KINDS = {
     "job": ("run a batch job and store its results", JOBS),
