@@ -15,7 +15,6 @@ import os
 import re
 import string
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +29,7 @@ from scarpline.llm.buffers import text_blocks
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-# One trie holds the words of this much text; results leave a task in smaller pieces.
+# One trie holds the words of this much text; it is split, and its results made, in smaller parts.
 TRIE_TEXT_BYTES = 12 << 20
 OUTPUT_TEXT_BYTES = 1 << 20
 
@@ -46,6 +45,12 @@ PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, rang
 PLAIN_MARKS = "!\"#$%&()*+,-./:;=?@_"
 
 
+def _joined(lists: pa.ListArray, members: Iterable[int], bounds: Iterable[int]) -> pa.ListArray:
+    """The ``lists`` that ``members`` name, joined into one between every two ``bounds``."""
+    taken = lists.take(pa.array(members, pa.int32()))
+    return pa.ListArray.from_arrays(taken.offsets.take(bounds), taken.values)
+
+
 class Vocabulary:
     """A byte-level vocabulary that marks the ends of words and drops white space."""
 
@@ -180,23 +185,37 @@ class Vocabulary:
         return encodings
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Each distinct run between blanks is looked at only once."""
-        runs = pc.ascii_split_whitespace(texts.fill_null(""))
-        run_bounds, runs = runs.offsets, runs.flatten().dictionary_encode()
+        """The token ids of each text."""
+        parts = [ids for _, ids in self.encode_in_parts(texts)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+    def encode_in_parts(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        """A few rows at a time, with their token ids. All rows share one trie.
+
+        Each distinct run between blanks is looked at only once. Of the others, only a number is
+        kept until their rows' turn comes.
+        """
+        parts, run_bounds, coded = list(text_blocks(texts, OUTPUT_TEXT_BYTES)), [], []
+        if not parts:
+            return
+        for rows in parts:
+            runs = pc.ascii_split_whitespace(texts[rows].fill_null(""))
+            run_bounds.append(runs.offsets)
+            coded.append(runs.flatten().dictionary_encode())
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
 
         # Each piece is numbered when it is first seen.
         numbers, pieces, piece_bounds = {}, [], [0]
-        for run in runs.dictionary.to_numpy(zero_copy_only=False):
+        for run in coded[0].dictionary.to_numpy(zero_copy_only=False):
             for piece in self._pieces(run):
                 pieces.append(numbers.setdefault(piece, len(numbers)))
             piece_bounds.append(len(pieces))
         encodings = self.encode_words(piece for piece in numbers if isinstance(piece, str))
 
         ids = pa.array([encodings.get(piece) or [piece] for piece in numbers], pa.list_(pa.int32()))
-        for members, bounds in (pieces, piece_bounds), (runs.indices, run_bounds):
-            ids = ids.take(pa.array(members, pa.int32()))
-            ids = pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
-        return ids
+        ids = _joined(ids, pieces, piece_bounds)
+        for rows, runs, bounds in zip(parts, coded, run_bounds, strict=True):
+            yield rows, _joined(ids, runs.indices, bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The names of each list's tokens, joined by blanks. Null and unknown ids are skipped."""
@@ -209,6 +228,12 @@ class Vocabulary:
         return pc.binary_join(names, " ")
 
 
+def _give_back_memory() -> None:
+    """Allocators keep what was freed, in a reused worker also what earlier stages freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def encode_texts(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -237,21 +262,22 @@ def encode_texts(
     readable = readable.select(*kept, "text")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in chain.from_iterable(
-            [batch[rows] for rows in text_blocks(batch["text"], TRIE_TEXT_BYTES)]
-            for batch in batches
-        ):
-            ids = vocabulary.encode(block["text"])
-            stored = ids
-            if packed:
-                byte_bounds = pa.py_buffer(4 * ids.offsets.to_numpy())
-                buffers = [None, byte_bounds, pa.py_buffer(ids.values.to_numpy())]
-                stored = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-            for rows in text_blocks(block["text"], OUTPUT_TEXT_BYTES):
-                columns = [*block[rows].select(list(kept)).columns, stored[rows]]
+        blocks = (
+            batch[rows] for batch in batches for rows in text_blocks(batch["text"], TRIE_TEXT_BYTES)
+        )
+        for block in blocks:
+            _give_back_memory()
+            for rows, ids in vocabulary.encode_in_parts(block["text"]):
+                stored = ids
+                if packed:
+                    byte_bounds = pa.py_buffer(4 * ids.offsets.to_numpy())
+                    buffers = [None, byte_bounds, pa.py_buffer(ids.values.to_numpy())]
+                    stored = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+                columns = [*block[rows].select(list(kept)).columns, stored]
                 if decode:
-                    columns.append(vocabulary.decode(ids[rows]))
+                    columns.append(vocabulary.decode(ids))
                 yield pa.record_batch(columns, [*kept, *added.names])
+        _give_back_memory()
 
     schema = StructType([*readable.drop("text").schema, *added])
     return readable.mapInArrow(encode_batches, schema).toDF(*kept.values(), *added.names)

@@ -84,3 +84,11 @@ def test_decoding_skips_what_is_no_token(table, vocabulary):
 def test_a_vocabulary_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_parts_of_single_rows_encode_as_one_part_does(vocabulary, monkeypatch):
+    texts = pa.array(ODD_TEXTS)
+    at_once = vocabulary.encode(texts)
+    monkeypatch.setattr(bpe, "OUTPUT_TEXT_BYTES", 1)
+    assert len(list(vocabulary.encode_in_parts(texts))) == len(texts)
+    assert vocabulary.encode(texts) == at_once and len(vocabulary.encode(texts[:0])) == 0
