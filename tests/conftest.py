@@ -1,5 +1,6 @@
 import logging
 import os
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -145,3 +146,24 @@ def as_if_large(configure, monkeypatch):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
+
+
+@pytest.fixture
+def stages_of(spark):
+    """Run some work, and give the metrics of every stage that it ran."""
+    context = spark.sparkContext
+
+    def run(work) -> list:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+        return [stage for stage in stages if stage.numCompleteTasks()]
+
+    return run
