@@ -336,3 +336,17 @@ def test_the_full_forest_agrees_with_a_textbook_forest(spark, small_dir):
     assert (scored.probability - probabilities).abs().mean() < 0.04
     found = dict(rank_importances(forest).select("feature", "importance").collect())
     assert found == pytest.approx(dict(zip(forest.features, importances)), abs=0.06)
+
+
+def test_a_fit_takes_as_few_stages_however_deep_the_trees(matrix, stages_of):
+    def stages(depth: int) -> int:
+        settings = replace(SMALL, max_depth=depth, min_leaf_rows=1)
+        return len(stages_of(lambda: fit_forest(matrix, "id", settings)))
+
+    assert stages(30) == stages(1) < 12
+
+
+def test_a_forest_is_not_loaded_again_to_tell_its_size(forest):
+    stored = Forest(forest.nodes)
+    assert stored.size == SMALL.trees
+    assert "groves" not in vars(stored)
