@@ -36,8 +36,8 @@ def nearest_slides_ranked(
     has fewer rows only if the region has fewer sites.
     """
     points = spark.read.parquet(f"{data_dir}/survey_points.parquet").select("point_id", *PLACE)
-    found = ranked_sites(points, _slide_sites(spark, data_dir), neighbours).checkpoint()
-    return skewed_lookup(points, found, PLACE, "inner", found.count()).select(
+    found = ranked_sites(points, _slide_sites(spark, data_dir), neighbours)
+    return skewed_lookup(points, found, PLACE, "inner", points.count() * neighbours).select(
         "point_id",
         "rank",
         "site.event_id",
