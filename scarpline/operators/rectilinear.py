@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scarpline.operators.regridding import CELL, LEAST_WEIGHT, Grid
-from scarpline.operators.skew import skewed_lookup
+from scarpline.operators.skew import skewed_lookup, task_count
 from scarpline.sources.folders import ensure_checkpoint_dir
 
 COORDINATES = ["lat", "lon"]
 
+# Readings are summed before the shuffle only if a cell spans so many of them along an axis.
+SUMMED_PER_AXIS = 4
+
 
 def axis_shares(readings: DataFrame, source: str, target: Grid, lone_step: float) -> DataFrame:
     """For each ``centre`` on an ``axis`` of a source: its ``share`` of each target ``index``.
@@ -66,22 +69,28 @@ def area_sums(
     """For each ``layer``, such as a day, and cell: the area-weighted ``total`` and ``coverage``.
 
     ``readings`` have ``lat`` and ``lon``, and those with equal ``source`` lie on one grid. They are
-    read twice, so they should be cheap to compute. A null or NaN value keeps its place on the axes
+    read thrice, so they should be cheap to compute. A null or NaN value keeps its place on the axes
     but covers nothing; a row without a source or coordinate is ignored. Where sources overlap each
     counts, so coverage may exceed 1. Sums over different sources merge through ``area_means``.
 
-    While the axes are short enough to broadcast, only each task's sums are shuffled.
+    Towards a much coarser grid, only each task's sums are shuffled. Otherwise there are about as
+    many sums as readings, so the readings are first dealt to as many tasks as they call for.
     """
     ensure_checkpoint_dir(readings.sparkSession)
     placed = readings.dropna(subset=[source, *COORDINATES])
     shares = axis_shares(placed, source, target, lone_step).checkpoint()
-    share_count = shares.count()
+    share_count, centres, indexes = shares.agg(
+        F.count("*"), *(F.count_distinct(source, "axis", name) for name in ("centre", "index"))
+    ).first()
 
     pieces = placed.select(source, *layer, *COORDINATES, value).dropna(subset=value)
     for axis, (coordinate, index) in enumerate(zip(COORDINATES, CELL)):
         own = shares.where(F.col("axis") == axis).select(source, "centre", "index", "share")
         own = own.toDF(source, coordinate, index, f"{coordinate}_share")
         pieces = skewed_lookup(pieces, own, [source, coordinate], "inner", share_count)
+    if centres < SUMMED_PER_AXIS * indexes:
+        piece_count = placed.count() * (share_count / centres) ** 2
+        pieces = pieces.repartition(task_count(readings.sparkSession, piece_count), *layer, *CELL)
     weight = F.col("lat_share") * F.col("lon_share")
     return pieces.groupBy(*layer, *CELL).agg(
         F.sum(weight * F.col(value)).alias("total"), F.sum(weight).alias("coverage")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scarpline import study
 from scarpline.operators.rectilinear import COORDINATES, area_means, area_sums
 from scarpline.operators.regridding import Grid
+from scarpline.operators.skew import dealt_by, task_count
 from scarpline.plans.maps import scenario_list
 from scarpline.plans.rainfall import antecedent_total, clean_rainfall, daily_rain
 from scarpline.sources.folders import ensure_checkpoint_dir, new_folder, scratch_folder
@@ -30,6 +31,9 @@ FEWEST_DAYS = 90
 # Depths that differ by less are equal but for the rounding of a weighted mean.
 DEPTH_TOLERANCE = 1e-6
 
+# One task can stream through a slab of the cubes, but it takes several to hold the slab's sums.
+TASKS_PER_SLAB = 4
+
 
 # From the rainfall tables
 
@@ -39,6 +43,12 @@ def _daily_means(spark: SparkSession, data_dir: str, grid: Grid) -> DataFrame:
     return area_means(sums, "rainfall", grid, ["day"])
 
 
+def _cell_tasks(spark: SparkSession, data_dir: str, grid: Grid) -> int:
+    """How many tasks the daily means need; on a finer grid they outnumber the readings."""
+    readings = spark.read.parquet(f"{data_dir}/rain_cells.parquet").count()
+    return task_count(spark, readings * max(1, USUAL_STEP / grid.step) ** 2)
+
+
 def regridded_daily_rain(
     spark: SparkSession, data_dir: str, target_grid: Grid = RAIN_GRID
 ) -> DataFrame:
@@ -48,7 +58,8 @@ def regridded_daily_rain(
     stand for. A cell without any has no row that day, which makes the next three totals null.
     """
     means = _daily_means(spark, data_dir, target_grid)
-    return means.withColumn("rainfall_3d_cum", antecedent_total())
+    series = dealt_by(means, _cell_tasks(spark, data_dir, target_grid), COORDINATES)
+    return series.withColumn("rainfall_3d_cum", antecedent_total("deal")).drop("deal")
 
 
 def scenario_recurrence(
@@ -89,11 +100,20 @@ def in_years(years: tuple[int, int]) -> Column:
     return F.col("day").between(date(years[0], 1, 1), date(years[1], 12, 31))
 
 
+def _cube_tasks(values: DataFrame) -> int:
+    """How many tasks it takes to sum the values of cubes, which have about as many sums."""
+    return TASKS_PER_SLAB * values.rdd.getNumPartitions()
+
+
 def cube_sums(values: DataFrame, grid: Grid) -> DataFrame:
     """The daily ``area_sums`` of rows of ``read_cube_values``. The files are read only once."""
     ensure_checkpoint_dir(values.sparkSession)
-    days = values.groupBy("cube_id", "day", *COORDINATES).agg(
-        F.sum(clean_rainfall(F.col("rain_mm"))).alias("rainfall")
+    day = ["cube_id", "day", *COORDINATES]
+    days = (
+        dealt_by(values, _cube_tasks(values), day)
+        .groupBy("deal", *day)
+        .agg(F.sum(clean_rainfall(F.col("rain_mm"))).alias("rainfall"))
+        .drop("deal")
     )
     return area_sums(days.checkpoint(), "cube_id", "rainfall", grid, USUAL_STEP, ["day"])
 
@@ -127,16 +147,21 @@ def rain_product_comparison(
     are of cells and days. The other figures are over those that both products have, and null if
     there is none; ``correlation`` also if either product does not vary there.
     """
-    sums = cube_sums(read_cube_values(spark, cube_dir, in_years(study.RAIN_YEARS)), target_grid)
-    of_cubes = area_means(sums, "cube_rain", target_grid, ["day"])
+    values = read_cube_values(spark, cube_dir, in_years(study.RAIN_YEARS))
+    of_cubes = area_means(cube_sums(values, target_grid), "cube_rain", target_grid, ["day"])
     of_tables = _daily_means(spark, data_dir, target_grid)
     table_rain, cube_rain = F.col("rainfall"), F.col("cube_rain")
     excess = cube_rain - table_rain
     shared = [F.when(excess.isNotNull(), rain) for rain in (table_rain, cube_rain)]
     spreads = [F.stddev_pop(rain) for rain in shared]
     spread = F.when(F.least(*spreads) > DEPTH_TOLERANCE, spreads[0] * spreads[1])
+    # Each product has at most one row per cell and day, so grouping them is a full join.
+    tasks = _cell_tasks(spark, data_dir, target_grid) + _cube_tasks(values)
+    both, day = of_tables.unionByName(of_cubes, allowMissingColumns=True), ["day", *COORDINATES]
     return (
-        of_tables.join(of_cubes.hint("merge"), ["day", *COORDINATES], "full")
+        dealt_by(both, tasks, day)
+        .groupBy("deal", *day)
+        .agg(F.max(table_rain).alias("rainfall"), F.max(cube_rain).alias("cube_rain"))
         .groupBy(F.year("day").alias("year"))
         .agg(
             F.count(excess).alias("in_both"),
