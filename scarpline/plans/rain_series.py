@@ -84,7 +84,7 @@ def scenario_recurrence(
         maxima.select(*COORDINATES, "maximum", F.inline(scenario_list()))
         .groupBy(*COORDINATES, "scenario", "rainfall")
         .agg(
-            F.count("*").alias("years"),
+            F.count("maximum").alias("years"),
             F.count_if(F.col("maximum") > depth - DEPTH_TOLERANCE).alias("years_reached"),
             F.avg("maximum").alias("mean_maximum"),
             (-F.expm1(-expected_storms)).alias("yearly_chance"),

@@ -3,7 +3,7 @@ WITH maxima AS (
     SELECT lat, lon, if(count(*) >= 90, max(rainfall), NULL) AS maximum
     FROM regridded_daily_rain GROUP BY lat, lon, year(day)
 ), fits AS (
-    SELECT lat, lon, scenario, rainfall, count(*) AS years,
+    SELECT lat, lon, scenario, rainfall, count(maximum) AS years,
         count(*) FILTER (maximum > rainfall - 1e-6) AS years_reached, avg(maximum) AS mean_maximum,
         if(stddev_samp(maximum) > 1e-6, stddev_samp(maximum) * sqrt(6) / pi(), NULL) AS scale
     FROM maxima, rain_scenarios GROUP BY lat, lon, scenario, rainfall
