@@ -163,7 +163,9 @@ def stages_of(spark):
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+        # In a long session, Spark soon forgets the stages that it skipped.
+        known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        stages = map(store.lastStageAttempt, known)
         return [stage for stage in stages if stage.numCompleteTasks()]
 
     return run
