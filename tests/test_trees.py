@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from scarpline.operators import trees
 from scarpline.operators.trees import bin_edges, grow_tree
 
 
@@ -40,3 +41,19 @@ def test_every_node_has_its_rows_weight_and_their_best_split(seed):
             assert gains[tree["threshold"][node]] == pytest.approx(tree["gain"][node])
             pending += zip((tree["left"][node], tree["right"][node]), cuts[tree["threshold"][node]])
     assert len(pending) == len(tree["node"]) > 20
+
+
+def test_empty_bins_are_not_weighed(monkeypatch):
+    weighed, impurity = [], trees._impurity
+
+    def counted(safe: np.ndarray, slides: np.ndarray) -> np.ndarray:
+        weighed.append(safe.size)
+        return impurity(safe, slides)
+
+    monkeypatch.setattr(trees, "_impurity", counted)
+    random = np.random.default_rng(0)
+    bins = random.integers(64, size=(4000, 9), dtype=np.uint8)
+    labels, edges = random.integers(2, size=4000), np.tile(np.arange(64.0), (9, 1))
+    tree = grow_tree(bins, edges, labels, np.ones(4000, int), np.ones(2), 5, 30, random)
+    both_sides_of_every_cut = 2 * 3 * 64 * np.count_nonzero(tree["gain"])
+    assert sum(weighed) < 0.6 * both_sides_of_every_cut
