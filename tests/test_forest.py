@@ -1,6 +1,8 @@
 import math
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -350,3 +352,11 @@ def test_a_forest_is_not_loaded_again_to_tell_its_size(forest):
     stored = Forest(forest.nodes)
     assert stored.size == SMALL.trees
     assert "groves" not in vars(stored)
+
+
+def test_fitted_trees_are_kept_in_few_bytes_per_node(spark, matrix, forest):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.iterdir())
+    fitted = fit_forest(matrix, "id", ForestSettings(trees=20, min_leaf_rows=1))
+    (kept,) = set(folder.iterdir()) - earlier
+    assert sum(file.stat().st_size for file in kept.glob("part-*")) < 65 * fitted.nodes.count()
