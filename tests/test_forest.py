@@ -360,3 +360,19 @@ def test_fitted_trees_are_kept_in_few_bytes_per_node(spark, matrix, forest):
     fitted = fit_forest(matrix, "id", ForestSettings(trees=20, min_leaf_rows=1))
     (kept,) = set(folder.iterdir()) - earlier
     assert sum(file.stat().st_size for file in kept.glob("part-*")) < 65 * fitted.nodes.count()
+
+
+def test_a_large_forest_passes_through_the_driver_grove_by_grove(matrix, forest, monkeypatch):
+    expected, collected = rows_of(with_scores(matrix, forest)), []
+    to_arrow = type(matrix).toArrow
+
+    def counted(rows) -> pa.Table:
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(matrix), "toArrow", counted)
+        patch.setattr("scarpline.plans.forest.COLLECTED_NODES", 10)
+        scored = with_scores(matrix, Forest(forest.nodes))
+    assert [part["grove"].unique().to_pylist() for part in collected] == [[0], [1]]
+    assert rows_of(scored) == expected
