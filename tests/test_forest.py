@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from scarpline.plans import forest as forest_plan
 from scarpline.plans.features import build_feature_table
 from scarpline.plans.forest import (
     Forest,
@@ -376,3 +377,22 @@ def test_a_large_forest_passes_through_the_driver_grove_by_grove(matrix, forest,
         scored = with_scores(matrix, Forest(forest.nodes))
     assert [part["grove"].unique().to_pylist() for part in collected] == [[0], [1]]
     assert rows_of(scored) == expected
+
+
+@pytest.mark.parametrize("most_sets", [0, 3, 128])
+def test_rows_reach_the_same_leaves_as_sets_of_bits(
+    matrix, forest, monkeypatch, configure, most_sets
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 110})
+    rows = matrix.withColumn("copy", F.explode(F.lit([0, 1, 2]))).withColumns(
+        {
+            "weak": F.when(F.col("id") % 50 > 0, F.col("weak") + F.col("copy") / 20),
+            "strong": F.when(F.col("copy") > 0, F.col("strong")).otherwise(1.5),
+        }
+    )
+    monkeypatch.setattr(forest_plan, "FEWEST_ROWS_AS_SETS", math.inf)
+    one_by_one = rows_of(with_scores(rows, forest))
+    sizes = {"FEWEST_ROWS_AS_SETS": 1, "SCORED_PIECE_ROWS": 130, "SCORED_BLOCK_ROWS": 300}
+    for name, size in (sizes | {"MOST_SETS": most_sets}).items():
+        monkeypatch.setattr(forest_plan, name, size)
+    assert rows_of(with_scores(rows, forest)) == one_by_one
