@@ -396,3 +396,23 @@ def test_rows_reach_the_same_leaves_as_sets_of_bits(
     for name, size in (sizes | {"MOST_SETS": most_sets}).items():
         monkeypatch.setattr(forest_plan, name, size)
     assert rows_of(with_scores(rows, forest)) == one_by_one
+
+
+def test_out_of_bag_rows_walk_only_the_trees_that_left_them_out(spark, matrix, monkeypatch):
+    settings = ForestSettings(trees=10, groves=10, max_depth=4)
+    voted = forest_plan.with_votes(matrix, fit_forest(matrix, "id", settings, shared_draws=True))
+    copies = F.array(*(bootstrap_copies("id", grove, settings.seed) for grove in range(10)))
+    expected = []
+    for number, votes, drawn in voted.select("id", "votes", copies).collect():
+        unseen = [vote for vote, count in zip(votes, drawn) if not count]
+        expected.append((number, len(unseen), sum(unseen) / len(unseen) if unseen else None))
+
+    walks, grove_votes = spark.sparkContext.accumulator(0), forest_plan._grove_votes
+
+    def counted(grove, values: np.ndarray) -> np.ndarray:
+        walks.add(len(values))
+        return grove_votes(grove, values)
+
+    monkeypatch.setattr(forest_plan, "_grove_votes", counted)
+    assert_same_rows(out_of_bag(matrix, "id", settings)[0].drop("label"), expected)
+    assert walks.value == sum(trees for _, trees, _ in expected)
