@@ -416,3 +416,21 @@ def test_out_of_bag_rows_walk_only_the_trees_that_left_them_out(spark, matrix, m
     monkeypatch.setattr(forest_plan, "_grove_votes", counted)
     assert_same_rows(out_of_bag(matrix, "id", settings)[0].drop("label"), expected)
     assert walks.value == sum(trees for _, trees, _ in expected)
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_leaves_that_are_solved_together_get_their_own_shapley_values(width):
+    random = np.random.default_rng(width)
+    shares, passing = random.random(40), random.uniform(0.01, 1.3, (40, width)).clip(max=1)
+    solved = forest_plan._leaf_answers(shares, passing)
+    for share, parts, answers in zip(shares, passing, solved, strict=True):
+        missed = random.integers(2**width)
+        met, expected = 1 - (missed >> np.arange(width) & 1), np.zeros(width)
+        for feature in range(width):
+            others = [other for other in range(width) if other != feature]
+            for size in range(width):
+                for known in combinations(others, size):
+                    rest = math.prod(met[j] if j in known else parts[j] for j in others)
+                    gain = share * rest * (met[feature] - parts[feature])
+                    expected[feature] += gain / width / math.comb(width - 1, size)
+        assert answers[missed] == pytest.approx(expected, abs=1e-12)
