@@ -434,3 +434,11 @@ def test_leaves_that_are_solved_together_get_their_own_shapley_values(width):
                     gain = share * rest * (met[feature] - parts[feature])
                     expected[feature] += gain / width / math.comb(width - 1, size)
         assert answers[missed] == pytest.approx(expected, abs=1e-12)
+
+
+def test_merged_subtrees_explain_as_their_leaves_do(matrix, forest, monkeypatch):
+    monkeypatch.setattr(forest_plan, "LOOKED_UP_ROWS", 250)
+    by_subtrees = explain(matrix, "id", forest).toPandas().sort_values(["id", "feature"])
+    monkeypatch.setattr(forest_plan, "MOST_MERGED_LINES", 0)
+    by_leaves = explain(matrix, "id", forest).toPandas().sort_values(["id", "feature"])
+    assert list(by_subtrees.contribution) == pytest.approx(list(by_leaves.contribution), abs=1e-13)
