@@ -57,3 +57,15 @@ def test_empty_bins_are_not_weighed(monkeypatch):
     tree = grow_tree(bins, edges, labels, np.ones(4000, int), np.ones(2), 5, 30, random)
     both_sides_of_every_cut = 2 * 3 * 64 * np.count_nonzero(tree["gain"])
     assert sum(weighed) < 0.6 * both_sides_of_every_cut
+
+
+def test_rows_that_are_carried_beyond_their_leaf_change_no_node(monkeypatch):
+    def grown(idle_share: float) -> dict[str, list]:
+        monkeypatch.setattr(trees, "MOST_IDLE_SHARE", idle_share)
+        random = np.random.default_rng(0)
+        bins, copies = random.integers(64, size=(3000, 9)), random.poisson(size=3000)
+        labels, edges = random.random(3000) < bins[:, 0] / 90, np.tile(np.arange(64.0), (9, 1))
+        tree = grow_tree(bins, edges, labels, copies, np.array([0.7, 1.9]), 5, 30, random)
+        return {name: values.tolist() for name, values in tree.items()}
+
+    assert grown(0.0) == grown(0.2) == grown(1.0)
