@@ -442,3 +442,9 @@ def test_merged_subtrees_explain_as_their_leaves_do(matrix, forest, monkeypatch)
     monkeypatch.setattr(forest_plan, "MOST_MERGED_LINES", 0)
     by_leaves = explain(matrix, "id", forest).toPandas().sort_values(["id", "feature"])
     assert list(by_subtrees.contribution) == pytest.approx(list(by_leaves.contribution), abs=1e-13)
+
+
+def test_a_fresh_forest_loads_in_one_scan_and_scores_as_its_nodes_do(matrix, stages_of):
+    fresh = fit_forest(matrix, "id", SMALL)
+    assert len(stages_of(lambda: fresh.groves)) == 1
+    assert rows_of(with_scores(matrix, fresh)) == rows_of(with_scores(matrix, Forest(fresh.nodes)))
