@@ -448,3 +448,10 @@ def test_a_fresh_forest_loads_in_one_scan_and_scores_as_its_nodes_do(matrix, sta
     fresh = fit_forest(matrix, "id", SMALL)
     assert len(stages_of(lambda: fresh.groves)) == 1
     assert rows_of(with_scores(matrix, fresh)) == rows_of(with_scores(matrix, Forest(fresh.nodes)))
+
+
+def test_a_stored_grove_is_loaded_without_reading_the_others(spark, matrix, stages_of, tmp_path):
+    fitted = fit_forest(matrix, "id", replace(SMALL, trees=30, groves=3))
+    fitted.nodes.write.parquet(f"{tmp_path}/forest")
+    grove = spark.read.parquet(f"{tmp_path}/forest").where("grove = 1")
+    assert sum(stage.inputRecords() for stage in stages_of(grove.collect)) == grove.count()
