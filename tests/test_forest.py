@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import numpy as np
@@ -455,3 +456,14 @@ def test_a_stored_grove_is_loaded_without_reading_the_others(spark, matrix, stag
     fitted.nodes.write.parquet(f"{tmp_path}/forest")
     grove = spark.read.parquet(f"{tmp_path}/forest").where("grove = 1")
     assert sum(stage.inputRecords() for stage in stages_of(grove.collect)) == grove.count()
+
+
+def test_the_seven_fits_of_an_evaluation_run_side_by_side(spark, tiny_dir, monkeypatch):
+    all_begun = Barrier(7, timeout=120)
+
+    def fit_together(*arguments, **options) -> Forest:
+        all_begun.wait()
+        return fit_forest(*arguments, **options)
+
+    monkeypatch.setattr(forest_plan, "fit_forest", fit_together)
+    assert train_and_evaluate(spark, tiny_dir, settings=SMALL).count() == 38
