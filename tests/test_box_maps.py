@@ -7,7 +7,7 @@ import pytest
 from scarpline import study
 from scarpline.operators.ordering import group_medians
 from scarpline.operators.regridding import Grid
-from scarpline.plans.box_maps import box_risk_maps
+from scarpline.plans.box_maps import BLOCK, box_risk_maps, on_sheets
 from scarpline.plans.districts import district_rings
 from scarpline.plans.forest import Forest, fit_forest, with_scores
 from scarpline.plans.maps import under_scenarios
@@ -114,3 +114,13 @@ def test_group_medians_also_of_one_crowded_group(spark, as_if_large):
     rows["tied"], rows["rare"] = draw.integers(0, 4, 600), draw.choice([np.nan, 1.5, -2.0], 600)
     medians = group_medians(spark.createDataFrame(rows), "key", ["tied", "rare"], 40).toPandas()
     assert medians.set_index("key").sort_index().equals(rows.groupby("key").median())
+
+
+def test_sheets_of_many_values_are_not_broadcast(spark, table, monkeypatch):
+    schema = ", ".join(f"{name} bigint" for name in ("sheet", *BLOCK))
+    sheets = table([(n, n, n, 0, 0) for n in range(10)], schema)
+    cells = table([(n, 0) for n in range(12)], "map_row bigint, map_col bigint")
+    monkeypatch.setattr(study, "BROADCAST_ROWS", 20)
+    found = on_sheets(cells, sheets)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found.select("sheet", "map_row"), [(n, n) for n in range(10)])
