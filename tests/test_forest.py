@@ -467,3 +467,8 @@ def test_the_seven_fits_of_an_evaluation_run_side_by_side(spark, tiny_dir, monke
 
     monkeypatch.setattr(forest_plan, "fit_forest", fit_together)
     assert train_and_evaluate(spark, tiny_dir, settings=SMALL).count() == 38
+
+
+def test_a_fit_shuffles_its_values_in_arrays(matrix, plots, stages_of):
+    stages = stages_of(lambda: fit_forest(matrix.coalesce(2), "id", SMALL))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(plots)
