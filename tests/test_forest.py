@@ -472,3 +472,11 @@ def test_the_seven_fits_of_an_evaluation_run_side_by_side(spark, tiny_dir, monke
 def test_a_fit_shuffles_its_values_in_arrays(matrix, plots, stages_of):
     stages = stages_of(lambda: fit_forest(matrix.coalesce(2), "id", SMALL))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(plots)
+
+
+def test_ranks_answer_every_question_as_the_values_do():
+    features, thresholds = np.array([0, 0, 0, 2, 2]), np.array([-1.0, 0.0, 2.5, -np.inf, 1.0])
+    values = np.array([-np.inf, -1.0, -0.0, 0.5, 1.0, 2.5, 3.0, np.inf, np.nan])
+    values = np.column_stack([values] * 3)
+    ranks = forest_plan._ranks((features, thresholds, []), values)
+    assert ((ranks[:, features] > np.arange(5)) == (values[:, features] > thresholds)).all()
