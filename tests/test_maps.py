@@ -3,6 +3,7 @@ import struct
 import zlib
 from itertools import product
 from pathlib import Path
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -215,3 +216,18 @@ def test_images_of_stored_scenario_maps_without_districts(spark, table, out_dir)
     maps.risk_map_images(spark, out_dir, out_dir, staged=True)
     (path,) = Path(out_dir).glob("map_images/*/monsoon_0_0.png")
     assert decode(path.read_bytes())[-1, 0].tolist() == [140, 16, 18, 255]
+
+
+def test_the_forest_is_fitted_while_the_storm_day_is_prepared(spark, tiny_dir, monkeypatch):
+    both_begun = Barrier(2, timeout=120)
+
+    def together(work):
+        def run(*arguments):
+            both_begun.wait()
+            return work(*arguments)
+
+        return run
+
+    for name in ("fit_forest", "terrain_grid"):
+        monkeypatch.setattr(maps, name, together(getattr(maps, name)))
+    assert maps.storm_day_probabilities(spark, tiny_dir, SMALL).dropna().count() > 0
