@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from scarpline import study
-from scarpline.plans import maps
+from scarpline.plans import maps, rainfall
 from scarpline.plans.features import build_feature_table
 from scarpline.plans.forest import ForestSettings, train_and_evaluate
 from scarpline.plans.rainfall import storm_scenarios
@@ -231,3 +231,16 @@ def test_the_forest_is_fitted_while_the_storm_day_is_prepared(spark, tiny_dir, m
     for name in ("fit_forest", "terrain_grid"):
         monkeypatch.setattr(maps, name, together(getattr(maps, name)))
     assert maps.storm_day_probabilities(spark, tiny_dir, SMALL).dropna().count() > 0
+
+
+def test_the_storm_days_rain_is_looked_up_per_grid_point(spark, tiny_dir, monkeypatch):
+    lookups, look_up = [], rainfall.with_nearest_reading
+
+    def counted(points, *arguments):
+        lookups.append(points.count())
+        return look_up(points, *arguments)
+
+    monkeypatch.setattr(rainfall, "with_nearest_reading", counted)
+    cells = maps.storm_day_probabilities(spark, tiny_dir, SMALL).count()
+    assert cells == terrain_grid(spark, tiny_dir).count()
+    assert 0 < sum(lookups) < cells

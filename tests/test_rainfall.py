@@ -1,5 +1,6 @@
 import math
 from datetime import date
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -113,3 +114,28 @@ def test_axes_are_stored_once_for_each_state_of_the_rainfall(
         assert len(list(tmp_path.glob("*/axes/write=*"))) == 1
     rainfall.rain_grid(spark, awkward_dir, str(tmp_path))
     assert len(list(tmp_path.glob("*/axes/write=*"))) == 2
+
+
+@pytest.mark.parametrize("day", [date(2021, 1, 2), date(2020, 1, 2), date(1999, 6, 1)], ids=str)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_points_that_share_a_lookup_keep_their_own_rain(table, request, day, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    # The two years have different axes, and each lacks one reading.
+    axes = {2020: ([30.0, 30.5], [78.0, 79.0]), 2021: ([29.75, 30.25, 31.0], [78.25, 78.5])}
+    readings = [
+        (year, offset, lat, lon, offset + lat * 8 + lon * 64)
+        for year, (lats, lons) in axes.items()
+        for offset, lat, lon in list(product([0, 1, 364, 365], lats, lons))[1:]
+    ]
+    schema = "file_id bigint, time_offset int, lat double, lon double, rain_mm double"
+    cells = table(readings, schema)
+    files = table([(year, year, date(year, 1, 1), "ok") for year in axes], YEARS)
+    grid = rainfall.index_cubes(cells, files.where(F.col("year").between(day.year - 1, day.year)))
+    places = product(range(14), repeat=2)
+    points = table(
+        [(n, 29.5 + row / 8, 77.75 + col / 8) for n, (row, col) in enumerate(places)],
+        "id int, latitude double, longitude double",
+    )
+    one_by_one = rainfall.with_rain_features(points, ["id"], grid, F.lit(day))
+    assert rows_of(rainfall.with_rain_of_day(points, grid, F.lit(day))) == rows_of(one_by_one)
